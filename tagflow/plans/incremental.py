@@ -1,0 +1,174 @@
+"""Bringing the derived tables up to date from new log rows alone.
+
+The published tables are not enough to do that from. An untagged winner is missing from the clean
+table but must still beat late rows, and a pair under the threshold must keep its totals. So two
+tables of state are kept, every artist's winner and every pair's totals:
+
+    new rows -> winners -> clean table
+                        -> pair totals -> pair table
+
+Each table is updated from the stored changes of the one before it, under the same batch name. A
+batch that stopped halfway is completed before the next one starts.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tagflow.config import MIN_PAIR_ARTISTS
+from tagflow.functions.json_text import parsed_once
+from tagflow.functions.tags import parse_tags
+from tagflow.operators.cleaning import (
+    artist_key,
+    describe_winners,
+    precedence,
+    tagged_or_seed,
+    valid_observations,
+    winner_type,
+)
+from tagflow.operators.cooccurrence import PAIR, PAIR_TOTALS, pair_totals, with_average
+from tagflow.operators.skew import prefilter
+from tagflow.plans.warehouse import Warehouse
+from tagflow.schemas import ARTISTS_CLEAN, FLAG, LONG, TEXT, columns
+from tagflow.sources.scratch import write_scratch
+from tagflow.sources.stored import DELETED, KeyedTable, new_batch_name
+
+_REPLACED = columns(listeners=LONG, tags=TEXT)
+_WINNERS = columns(artist_key=TEXT, winner=winner_type(), replaced=_REPLACED)
+_TOTALS = columns(tag_a=TEXT, tag_b=TEXT, **dict.fromkeys(PAIR_TOTALS, LONG), was_listed=FLAG)
+
+
+class IncrementalRefresh:
+    """Applies batches of log rows to a warehouse's clean table, its pair table, or both.
+
+    The first batch must hold the whole log so far; the tables it maintains are replaced by it.
+    """
+
+    def __init__(self, warehouse: Warehouse, clean: bool = True, pairs: bool = True):
+        spark = warehouse.spark
+        self.clean = warehouse.clean if clean else None
+        self.pairs = warehouse.pairs if pairs else None
+        state = warehouse.state_path("_and_".join(["clean"] * clean + ["pairs"] * pairs))
+        self.winners = KeyedTable(spark, f"{state}/winners", _WINNERS, ["artist_key"])
+        self.totals = KeyedTable(spark, f"{state}/pair_totals", _TOTALS, PAIR)
+
+    def apply(self, rows: DataFrame, batch: str | None = None) -> str:
+        """Apply log rows and return the batch name. Rows that were applied before change nothing."""
+        for unfinished in self.winners.batches()[-1:]:
+            self._propagate(unfinished)
+        batch = batch or new_batch_name()
+        self._update_winners(rows, batch)
+        self._propagate(batch)
+        return batch
+
+    def _update_winners(self, rows: DataFrame, batch: str) -> None:
+        best = valid_observations(rows).groupBy(artist_key()).agg(F.max(precedence()).alias("winner"))
+        if not self.winners.exists():
+            self.winners.merge(best.withColumn("replaced", F.lit(None).cast(_REPLACED)), batch)
+            return
+        contenders = write_scratch(best)
+        touched = contenders.rows.select("artist_key")
+        holders = prefilter(self.winners.read(), F.col("artist_key"), touched, contenders.count)
+        improved = (
+            contenders.rows.join(
+                holders.select("artist_key", F.col("winner").alias("holder")), "artist_key", "left"
+            )
+            .where(F.isnull("holder") | (F.col("winner") > F.col("holder")))
+            .withColumn("replaced", F.struct("holder.listeners", "holder.tags"))
+        )
+        self.winners.merge(improved, batch)
+        contenders.discard()
+
+    def _propagate(self, batch: str) -> None:
+        applied = self.winners.batches()
+        if batch not in applied:
+            return
+
+        def is_behind(table: KeyedTable | None) -> bool:
+            return table is not None and batch not in table.batches()
+
+        def publish(table: KeyedTable, rows: DataFrame, listed: Column) -> None:
+            if batch == applied[0]:
+                table.replace(rows.where(listed), batch)
+            else:
+                table.merge(rows, batch, deleted=~listed)
+
+        if is_behind(self.clean):
+            winners = describe_winners(self.winners.changes(batch).select("winner.*"))
+            publish(self.clean, winners, tagged_or_seed())
+        if is_behind(self.pairs):
+            if is_behind(self.totals):
+                self._update_totals(batch)
+            listed = F.col("artist_count") >= MIN_PAIR_ARTISTS
+            affected = self.totals.changes(batch).where(listed | F.col("was_listed"))
+            publish(self.pairs, with_average(affected), listed)
+
+    def _update_totals(self, batch: str) -> None:
+        """Add the pairs of the batch's new winners and take back those of the rows they replaced."""
+        signed = F.create_map(
+            F.lit(1), F.struct("winner.listeners", "winner.tags"), F.lit(-1), "replaced"
+        )
+        artists = (
+            self.winners.changes(batch)
+            .select(F.explode(signed).alias("sign", "row"))
+            .select("sign", "row.listeners", parsed_once(parse_tags(F.col("row.tags"))).alias("tags"))
+        )
+        differences = pair_totals(artists, F.col("sign")).withColumn("was_listed", F.lit(False))
+        if not self.totals.exists():
+            self.totals.merge(differences, batch)
+            return
+        moved = write_scratch(differences.where(F.greatest(*map(F.abs, PAIR_TOTALS)) > 0))
+        pair = F.struct(*PAIR)
+        stored = prefilter(self.totals.read(), pair, moved.rows.select(pair), moved.count)
+        before = stored.join(moved.rows, list(PAIR), "left_semi").withColumn(
+            "was_listed", F.col("artist_count") >= MIN_PAIR_ARTISTS
+        )
+        after = (
+            before.unionByName(moved.rows)
+            .groupBy(*PAIR)
+            .agg(
+                *(F.sum(name).alias(name) for name in PAIR_TOTALS),
+                F.bool_or("was_listed").alias("was_listed"),
+            )
+        )
+        self.totals.merge(after, batch, deleted=F.col("artist_count") == 0)
+        moved.discard()
+
+
+def clean_changes(clean: KeyedTable, batch: str) -> DataFrame:
+    """The inserts, updates and deletes that a batch made to the clean table, with both sides."""
+    row = F.struct(*ARTISTS_CLEAN.names)
+    written = write_scratch(
+        clean.changes(batch).select(artist_key(), F.when(~F.col(DELETED), row).alias("new"))
+    )
+    touched = written.rows.select("artist_key")
+    before = prefilter(clean.read(before=batch), artist_key(), touched, written.count)
+    sides = [
+        F.col(side)[name].alias(f"{side}_{name}")
+        for name in ("artist_name", "listeners", "tags", "run_ts")
+        for side in ("old", "new")
+    ]
+    return (
+        written.rows.join(before.select(artist_key(), row.alias("old")), "artist_key", "left")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select("artist_key", _change("old", "new").otherwise("update").alias("change"), *sides)
+    )
+
+
+def pair_changes(pairs: KeyedTable, batch: str) -> DataFrame:
+    """Every pair that was listed before or after the last batch, and what the batch did to it."""
+    compared = ("artist_count", "total_listeners")
+    before = pairs.read(before=batch).select(
+        *PAIR, *(F.col(name).alias(f"old_{name}") for name in compared)
+    )
+    count_differs, audience_differs = (F.col(name) != F.col(f"old_{name}") for name in compared)
+    change = (
+        _change("old_artist_count", "artist_count")
+        .when(count_differs | audience_differs, "update")
+        .otherwise("same")
+    )
+    both = before.join(pairs.read(), list(PAIR), "full")
+    return both.select(*PAIR, change.alias("change"), *both.columns[len(PAIR) :])
+
+
+def _change(old: str, new: str) -> Column:
+    return F.when(F.isnull(old), "insert").when(F.isnull(new), "delete")
