@@ -32,11 +32,11 @@ def pack(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(row_type, len(matrix), buffers).cast(pa.binary())
 
 
-def unpack(rows: Iterable[bytes] | pa.Array | pa.ChunkedArray, dtype: type = np.float32) -> np.ndarray:
+def unpack(rows: Iterable, dtype: type = np.float32) -> np.ndarray:
     """One or more packed vectors of equal length as a matrix in double precision."""
     packed = rows.to_pylist() if isinstance(rows, pa.Array | pa.ChunkedArray) else list(rows)
     values = np.frombuffer(b"".join(packed), dtype)
-    return values.reshape(len(packed), -1).astype(np.float64)
+    return values.reshape(len(packed), -1).astype(np.float64, copy=False)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
@@ -51,14 +51,6 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-def sum_by_key(keys: pa.Array, matrix: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct keys in order of appearance, and the sum of the rows under each."""
-    encoded = keys.dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    groups = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-    return encoded.dictionary, np.array([matrix[group].sum(axis=0) for group in groups])
-
-
 def closeness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each unit vector, scores that order the centres by Euclidean distance, nearest highest."""
+    """For each unit vector, a score per centre that is highest for the nearest one."""
     return units @ centres.T - 0.5 * np.einsum("ij,ij->i", centres, centres)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.json_text import json_whole_number, read_json
 from tagflow.operators.skew import salted_join
-from tagflow.operators.snowball import ARTIST, CrawlPages
 from tagflow.operators.traversal import breadth_first
+from tagflow.session import concurrently
 from tagflow.sources.responses import (
     ARTIST_INFO,
     DISCOVERY_PHASE,
     REQUEST,
     TAG_ARTISTS,
+    CrawlPages,
     carries_data,
     decides_request,
 )
@@ -53,19 +54,15 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 def next_fetch_list(responses: DataFrame) -> DataFrame:
     """The artists and tags that a crawl has heard of but has no answer for, good or bad."""
     pages = CrawlPages.decode(responses)
-    heard_of = (
-        pages.starts()
-        .select("run_id", "kind", "name")
-        .union(pages.links().select("run_id", "to_kind", "to_name"))
+    mentions = (
+        pages.seed_artists.select("run_id", F.lit(ARTIST_INFO), "artist_name")
+        .union(pages.tag_artists.select("run_id", F.lit(ARTIST_INFO), "artist_name"))
+        .union(pages.seed_tags.select("run_id", F.lit(TAG_ARTISTS), "tag"))
+        .union(pages.documents.select("run_id", F.lit(TAG_ARTISTS), F.explode("leads")))
+        .toDF("run_id", "method", "request_key")
     )
-    mentions = heard_of.select(
-        "run_id",
-        F.when(F.col("kind") == ARTIST, ARTIST_INFO).otherwise(TAG_ARTISTS).alias("method"),
-        F.col("name").alias("request_key"),
-    )
-    attempts = responses.where(
-        (F.col("phase") == DISCOVERY_PHASE) & (F.col("page") == 1)
-    ).select("run_id", "method", "request_key", decides_request().eqNullSafe(True).alias("decides"))
+    asked = responses.where((F.col("phase") == DISCOVERY_PHASE) & (F.col("page") == 1))
+    attempts = asked.select(*mentions.columns, decides_request().eqNullSafe(True).alias("decides"))
     requests = (
         mentions.unionByName(attempts, allowMissingColumns=True)
         .groupBy("run_id", "method", "request_key")
@@ -93,11 +90,39 @@ def name_corrections(documents: DataFrame) -> DataFrame:
 
 
 def crawl_reach(responses: DataFrame) -> DataFrame:
-    """Every artist and tag that a crawl could reach without budgets, and in how few `hops`."""
-    pages, node = CrawlPages.decode(responses), ["run_id", "kind", "name"]
-    links = materialize(pages.links().drop("pos"))
+    """Every artist and tag that a crawl could reach without budgets, and in how few `hops`.
+
+    The search runs over tags alone, two links at a time, because they are far fewer than artists.
+    An artist then lies one link beyond the nearest tag that lists it.
+    """
+    pages, artist, tag = CrawlPages.decode(responses), ["run_id", "artist_name"], ["run_id", "tag"]
+    seeds, listings, leads = concurrently(
+        responses.sparkSession,
+        lambda: materialize(pages.seed_artists.select(*artist, F.lit(0).alias("hops"))),
+        lambda: materialize(pages.tag_artists.drop("pos")),
+        lambda: materialize(pages.documents.select("run_id", "requested", "leads")),
+    )
+
+    def tags_of(artists: DataFrame) -> DataFrame:
+        answered = artists.join(leads.toDF(*artist, "leads"), artist)
+        return answered.withColumn("lead", F.explode("leads"))
+
+    def nearest(nodes: DataFrame) -> DataFrame:
+        return nodes.groupBy(*nodes.columns[:2]).agg(F.min(nodes.columns[2]).alias("hops"))
+
+    shortcuts = materialize(tags_of(listings).select(*tag, "lead").distinct())
 
     def step(level: DataFrame) -> DataFrame:
-        return level.join(links, node).select("run_id", "to_kind", "to_name").toDF(*node).distinct()
+        beyond = level.join(shortcuts, tag).select("run_id", "lead", F.col("hops") + 2)
+        return nearest(beyond.toDF(*tag, "hops"))
 
-    return read_together(breadth_first(pages.starts().select(*node), step, node))
+    start = pages.seed_tags.select(*tag, F.lit(0).alias("hops"))
+    start = nearest(start.union(tags_of(seeds).select("run_id", "lead", F.lit(1))))
+    tags = read_together(breadth_first(start, step, tag))
+    listed = tags.join(listings, tag).select(*artist, F.col("hops") + 1)
+    artists = nearest(seeds.union(listed))
+    return (
+        tags.select("run_id", F.lit("tag"), "tag", "hops")
+        .union(artists.select("run_id", F.lit("artist"), "artist_name", "hops"))
+        .toDF("run_id", "kind", "name", "hops")
+    )

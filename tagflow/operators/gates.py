@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.functions.times import DAY, instant, shifted, utc_date, utc_midnight, within
+from tagflow.functions.times import DAY, instant, period_no, shifted, utc_date, utc_midnight, within
 from tagflow.operators.quality import DUPLICATE_NAMES, MONITORED_TABLES
 from tagflow.operators.skew import top_per_group
 from tagflow.schemas import METRIC_RESULTS
@@ -129,9 +129,9 @@ def gate_history(
         return utc_date(shifted(time, until_next_day)).alias("check_day")
 
     times = ledger.select("run_ts").union(results.select("measurement_time"))
-    span = times.agg(utc_date(F.min("run_ts")).alias("low"), utc_date(F.max("run_ts")).alias("high"))
-    day_numbers = F.sequence(F.unix_date("low"), F.unix_date("high"))
-    days = span.select(F.explode(day_numbers).alias("number")).select(
+    day_no = period_no("run_ts", DAY).cast("int")
+    span = times.agg(F.sequence(F.min(day_no), F.max(day_no)).alias("numbers"))
+    days = span.select(F.explode("numbers").alias("number")).select(
         F.date_from_unix_date("number").alias("check_day")
     )
     successes = (

@@ -1,35 +1,38 @@
 """A vector for each tag, and a two-dimensional map of all tags, learned from co-occurrence."""
 
+import hashlib
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.functions.matrices import pack, unit_rows, unpack
 from tagflow.functions.tags import tag_set
 from tagflow.operators.cooccurrence import pair_up
 from tagflow.operators.network.graph import Network
 from tagflow.operators.tag_stats import artists_per_tag
 from tagflow.operators.vectors.index import all_neighbours, learn_cells, nearest_cells
-from tagflow.operators.vectors.packed import usable_vectors
-from tagflow.sources.scratch import fresh_location, materialize, write_scratch
+from tagflow.operators.vectors.packed import unpacked
+from tagflow.operators.vectors.sums import Terms, sum_vectors
+from tagflow.sources.scratch import Scratch, materialize, write_scratch
 
 TAG_DIMS = 64
 MAX_REGIONS = 400
 
 _DIFFUSION_STEPS = 4
-_OWN_SHARE = 0.3
-_ALIKE_CANDIDATES = 50
+_OWN_PULL = 0.1
+_ALIKE_CANDIDATES = 20
 
 
 @dataclass(frozen=True)
 class TagSpace:
-    """Every tag of the clean table with its `artists` and unit `vector`, and the network behind."""
+    """Every clean `tag` with its `artists`, the tags' packed unit vectors, and their links."""
 
     tags: DataFrame
-    size: int
+    vectors: Scratch
     network: Network
 
     @classmethod
@@ -41,51 +44,53 @@ class TagSpace:
         pairs however long its list is, and ubiquitous partners count for less.
         """
         lists = materialize(clean.select(tag_set("tags").alias("tags")))
+        tags = materialize(artists_per_tag(lists))
         share = F.try_divide(F.lit(1), F.array_size("tags") - 1)
         pairs = pair_up(lists, F.col("tags"), {"weight": share})
         network = Network.of(pairs.groupBy("a", "b").agg(F.sum("weight")))
 
-        draw = "xxhash64(tag, axis) / 9.3e18"
-        noise = _unit(f"transform(sequence(1, {TAG_DIMS}), axis -> {draw})")
-        state = write_scratch(artists_per_tag(lists).selectExpr("*", f"{noise} AS vector"))
-        sums = ", ".join(f"sum(pull * vector[{axis}])" for axis in range(TAG_DIMS))
-        mixed = f"zip_with(vector, company, (a, b) -> {_OWN_SHARE}D * a + {1 - _OWN_SHARE}D * b)"
-        for _ in range(_DIFFUSION_STEPS):
-            company = (
-                network.send(state.rows.join(network.tags, "tag").select("tag", "strength", "vector"))
-                .withColumn("pull", F.col("weight") / F.sqrt("strength"))
-                .groupBy(F.col("other").alias("tag"))
-                .agg(F.expr(f"array({sums})").alias("company"))
-                .selectExpr("tag", f"{_unit('company')} AS company")
-            )
-            moved = state.rows.join(company, "tag", "left").selectExpr(
-                "tag", "artists", f"coalesce({_unit(mixed)}, vector) AS vector"
-            )
-            earlier, state = state, write_scratch(moved)
-            earlier.discard()
-        tags = state.rows.withColumn("vector", F.col("vector").cast("array<float>"))
-        return cls(tags, state.count, network)
-
-    def packed(self) -> DataFrame:
-        """The vectors in the form that search and clustering take."""
-        return usable_vectors(self.tags, "tag", "vector", TAG_DIMS)
-
-
-def _unit(values: str) -> str:
-    """SQL that scales a list to unit length, evaluating the list and its length once each."""
-    length = "sqrt(aggregate(list, 0D, (total, value) -> total + value * value))"
-    scaled = f"transform(array({length}), length -> transform(list, value -> value / length))[0]"
-    return f"transform(array({values}), list -> {scaled})[0]"
+        pulls = F.transform("weights", lambda weight: weight / F.sqrt("strength")).alias("pulls")
+        to_itself = tags.select("tag", F.array("tag"), F.array(_OWN_PULL * F.sqrt("artists")))
+        links = materialize(network.link_lists().select("tag", "others", pulls).union(to_itself))
+
+        def terms(chunk: pa.Table) -> Terms:
+            if "total" in chunk.column_names:
+                vectors = unpack(chunk["total"], np.float64)
+            else:
+                vectors = _random_vectors(chunk["tag"].to_pylist())
+            return Terms.listed(vectors, chunk["others"], chunk["pulls"])
+
+        mixed = sum_vectors(links, terms, finish=unit_rows)
+        for _ in range(_DIFFUSION_STEPS - 1):
+            senders = links.join(mixed.withColumnRenamed("key", "tag"), "tag")
+            mixed = sum_vectors(senders, terms, finish=unit_rows)
+
+        @F.arrow_udf("binary")
+        def single_precision(totals: pa.Array) -> pa.Array:
+            return pack(unpack(totals, np.float64).astype(np.float32))
+
+        vectors = mixed.select("key", single_precision("total")).toDF("name", "vector")
+        return cls(tags, write_scratch(vectors), network)
+
+    def listed(self) -> DataFrame:
+        """Each `tag` with its `artists` and its `vector` as a list."""
+        vectors = self.vectors.rows.select("name", unpacked("vector")).toDF("tag", "vector")
+        return self.tags.join(vectors, "tag")
+
+
+def _random_vectors(tags: list[str]) -> np.ndarray:
+    """For each tag, a random direction that depends on nothing but its text."""
+    digests = (hashlib.shake_128(tag.encode()).digest(TAG_DIMS) for tag in tags)
+    return unit_rows(unpack(digests, np.int8) + 0.5)
 
 
 def tag_vectors(clean: DataFrame) -> DataFrame:
     """Each tag's vector, and the most similar tag with which it shares no artist.
 
-    `alike_tag` and its cosine `alike_score` are null if all the tag's 50 nearest occur with it.
+    `alike_tag` and its cosine `alike_score` are null if all the tag's 20 nearest occur with it.
     """
     space = TagSpace.learn(clean)
-    location = fresh_location(clean.sparkSession, "tag-index")
-    neighbours = all_neighbours(space.packed(), location, _ALIKE_CANDIDATES)
+    neighbours = all_neighbours(space.vectors.rows, _ALIKE_CANDIDATES, recall=0.8)
     alike = (
         neighbours.toDF("tag", "rank", "other", "score")
         .join(space.network.links, ["tag", "other"], "left_anti")
@@ -96,7 +101,7 @@ def tag_vectors(clean: DataFrame) -> DataFrame:
             F.min_by("score", "rank").alias("alike_score"),
         )
     )
-    return space.tags.join(alike, "tag", "left")
+    return space.listed().join(alike, "tag", "left")
 
 
 def tag_map_layout(clean: DataFrame) -> DataFrame:
@@ -106,33 +111,38 @@ def tag_map_layout(clean: DataFrame) -> DataFrame:
     are arranged by the links between them. Each tag then moves from its region halfway towards its
     partners, and is set off a little by its own vector so that no two coincide.
     """
-    spark, space = clean.sparkSession, TagSpace.learn(clean)
-    network, vectors = space.network, materialize(space.packed())
-    wanted = min(math.ceil(4 * math.sqrt(space.size)), MAX_REGIONS)
-    centres = learn_cells(vectors, space.size, wanted, passes=1)
-    regions = materialize(vectors.select("name", nearest_cells(spark, centres, 1)[0]).toDF("tag", "group"))
-
-    affinity = np.zeros((len(centres), len(centres)))
-    between = network.between(regions).groupBy("group", "other_group").agg(F.sum("weight")).toArrow()
-    affinity[between[0].to_numpy(), between[1].to_numpy()] = between[2].to_numpy().round(6)
-    places = _arrange(affinity)
-    numbers = np.arange(len(places), dtype=np.int32)
-    anchors = spark.createDataFrame(pa.table({"group": numbers, "x": places[:, 0], "y": places[:, 1]}))
-    anchored = regions.join(F.broadcast(anchors), "group").drop("group")
-
+    space = TagSpace.learn(clean)
+    region_count = min(math.ceil(4 * math.sqrt(space.vectors.count)), MAX_REGIONS)
+    anchored = _region_places(space, region_count)
     weight = F.col("weight")
     partners = (
-        network.send(anchored)
+        space.network.send(anchored)
         .groupBy(F.col("other").alias("tag"))
         .agg(*((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(f"to_{axis}") for axis in "xy"))
     )
-    offset = 2 / math.sqrt(max(len(centres), 1))
-    coordinates = [
-        ((F.col(axis) + F.coalesce(f"to_{axis}", axis)) / 2 + offset * F.col("vector")[place]).alias(axis)
-        for place, axis in enumerate("xy")
-    ]
-    placed = space.tags.join(anchored, "tag").join(partners, "tag", "left")
-    return placed.select("tag", "artists", *coordinates)
+
+    def coordinate(place: int, axis: str) -> Column:
+        halfway = (F.col(axis) + F.coalesce(f"to_{axis}", axis)) / 2
+        return (halfway + F.col("vector")[place] * 2 / math.sqrt(region_count or 1)).alias(axis)
+
+    placed = space.listed().join(anchored, "tag").join(partners, "tag", "left")
+    return placed.select("tag", "artists", coordinate(0, "x"), coordinate(1, "y"))
+
+
+def _region_places(space: TagSpace, region_count: int) -> DataFrame:
+    """Each `tag` with the `x` and `y` of its region."""
+    vectors, spark = space.vectors.rows, space.tags.sparkSession
+    centres = learn_cells(vectors, space.vectors.count, region_count, passes=1)
+    region = nearest_cells(spark, centres, 1)[0]
+    regions = materialize(vectors.select("name", region).toDF("tag", "group"))
+
+    between = space.network.between(regions).groupBy("group", "other_group").sum("weight")
+    starts, ends, weights = (column.to_numpy() for column in between.toArrow().columns)
+    affinity = np.zeros((len(centres), len(centres)))
+    affinity[starts, ends] = weights.astype(np.float32)
+    x, y = _arrange(affinity).T
+    places = pa.table({"group": np.arange(len(centres), dtype=np.int32), "x": x, "y": y})
+    return regions.join(F.broadcast(spark.createDataFrame(places)), "group").drop("group")
 
 
 def _arrange(affinity: np.ndarray) -> np.ndarray:

@@ -43,7 +43,8 @@ def predict_main_tag(clean: DataFrame, class_count: int = 20) -> DataFrame:
     )
     shown = ("artist_name", "main_tag", "split")
     is_training = F.col("split") == "train"
-    taught = sorted(tag for (tag,) in examples.where(is_training).select("main_tag").distinct().collect())
+    labels = examples.where(is_training).select("main_tag").distinct()
+    taught = sorted(row.main_tag for row in labels.take(class_count))
     if not taught:
         return examples.select(*shown, F.lit(None).cast("string").alias("predicted_tag"))
 
@@ -57,7 +58,9 @@ def predict_main_tag(clean: DataFrame, class_count: int = 20) -> DataFrame:
     return model.transform(features).select(*shown, predicted.alias("predicted_tag"))
 
 
-def suggest_missing_tags(clean: DataFrame, count: int = 5, min_confidence: float = 0.04) -> DataFrame:
+def suggest_missing_tags(
+    clean: DataFrame, count: int = 5, min_confidence: float = 0.05
+) -> DataFrame:
     """Further tags for every tagged artist, by association rules between two tags.
 
     A rule says which share of one tag's artists also hold another, and a suggestion scores the sum
@@ -72,7 +75,7 @@ def suggest_missing_tags(clean: DataFrame, count: int = 5, min_confidence: float
         .withColumn("tags", F.array_except("tags", F.array("hidden_tag"))),
         longest=F.max(F.array_size("tags")),
     )
-    overlaps = TagOverlaps.count(artists.rows, min_artists=1)
+    overlaps = TagOverlaps.count(artists.rows, min_artists=2)
 
     # A tag's confidences add up to the mean length of its artists' lists, which bounds its rules.
     rules = (
@@ -82,8 +85,10 @@ def suggest_missing_tags(clean: DataFrame, count: int = 5, min_confidence: float
         .agg(F.collect_list(F.struct("other", "confidence")).alias("rules"))
     )
     held = artists.rows.select("artist_name", "tags", F.explode("tags").alias("tag"))
+    # One shuffle of whole rule lists serves all three groupings by artist below.
     scores = (
         salted_join(held, materialize(rules), ["tag"], weight="artists", spread_by="artist_name")
+        .repartition("artist_name")
         .select("artist_name", "tags", F.inline("rules"))
         .where(~F.array_contains("tags", F.col("other")))
         .groupBy("artist_name", "other")
@@ -97,12 +102,13 @@ def suggest_missing_tags(clean: DataFrame, count: int = 5, min_confidence: float
 
     by_use = F.struct((-F.col("artists")).alias("order"), "tag")
     enough = count + (artists.measured["longest"] or 0)
-    commonest = overlaps.sizes.orderBy(by_use).limit(enough)
+    in_order = F.sort_array(F.collect_list(by_use))["tag"]
+    commonest = overlaps.sizes.orderBy(by_use).limit(enough).agg(in_order)
     fallback = F.slice("commonest", 1, count + F.array_size("tags"))
     proposals = F.array_except(F.concat(F.coalesce("learned", no_tags()), fallback), "tags")
     return (
         artists.rows.join(learned, "artist_name", "left")
-        .withColumn("commonest", commonest.agg(F.sort_array(F.collect_list(by_use))["tag"]).scalar())
+        .withColumn("commonest", commonest.scalar())
         .select("artist_name", "hidden_tag", F.slice(proposals, 1, count).alias("suggestions"))
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.network.graph import Network, both_ways
+from tagflow.operators.network.graph import Network
 from tagflow.operators.traversal import breadth_first
 from tagflow.sources.scratch import materialize, read_together, write_scratch
 
@@ -22,15 +22,16 @@ def tag_pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-
     # reads the step before only once.
     loops = network.tags.select("tag", F.col("tag").alias("other"), F.lit(0).alias("weight"))
     links = materialize(network.links.unionByName(loops))
-    own = F.col("tag") == F.col("other")
+    own, carried = F.col("tag") == F.col("other"), ("strength", "score", "last")
+    kept = [F.max(F.when(own, F.col(name))).alias(name) for name in carried]
+    inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+    plain_step = (teleport + damping * inflow).alias("plain")
 
     def advance(state: DataFrame, momentum: float) -> DataFrame:
-        kept = (F.max(F.when(own, F.col(name))).alias(name) for name in ("strength", "score", "last"))
-        inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
         received = (
             network.attach(links, state)
             .groupBy(F.col("other").alias("tag"))
-            .agg(*kept, (teleport + damping * inflow).alias("plain"))
+            .agg(*kept, plain_step)
         )
         return received.select(
             "tag",
@@ -59,7 +60,7 @@ def tag_pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-
         if earlier:
             earlier.discard()
         state, worst = written.rows, written.measured
-        # Residuals under a constant, or under a multiple of strength, each bound the relative error.
+        # Residuals under a constant, or under a multiple of strength, both bound the error.
         if not written.count or tolerance * teleport >= min(
             worst["residual"], worst["per_strength"] * worst["leverage"]
         ):
@@ -68,16 +69,16 @@ def tag_pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-
 
 
 def tag_hops(network: Network) -> DataFrame:
-    """Each tag's distance from the tag with most links, and the next tag on a shortest way there."""
+    """Each tag's distance from the tag with most links, and the next tag on the way there."""
     hub = network.tags.orderBy(F.desc("degree"), "tag").limit(1)
-    start = hub.select("tag", F.lit(None).cast("string").alias("via_tag"))
+    start = hub.select("tag", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via_tag"))
 
     def step(level: DataFrame) -> DataFrame:
-        reached = network.send(level.select("tag")).groupBy("other").agg(F.min("tag"))
-        return reached.toDF("tag", "via_tag")
+        reached = network.send(level).groupBy("other", F.col("hops") + 1).agg(F.min("tag"))
+        return reached.toDF(*start.columns)
 
     routes = read_together(breadth_first(start, step, ["tag"], undirected=True))
-    return network.tags.join(routes, "tag", "left").select("tag", "hops", "via_tag")
+    return network.tags.select("tag").join(routes, "tag", "left")
 
 
 def tag_triangles(network: Network) -> DataFrame:
@@ -96,7 +97,9 @@ def tag_triangles(network: Network) -> DataFrame:
         .agg(F.collect_list("higher").alias("above"))
     )
     lower_ends = outgoing.select(
-        F.col("tag").alias("other"), F.col("above").alias("above_other"), F.explode("above").alias("tag")
+        F.col("tag").alias("other"),
+        F.col("above").alias("above_other"),
+        F.explode("above").alias("tag"),
     )
     closed = network.attach(lower_ends, outgoing).select(
         "tag", "other", F.explode(F.array_intersect("above", "above_other")).alias("third")
@@ -108,46 +111,3 @@ def tag_triangles(network: Network) -> DataFrame:
     return counted.select(
         "tag", "degree", triangles.alias("triangles"), clustering.alias("clustering")
     )
-
-
-def bridge_tags(pairs: DataFrame, sources: int = 512) -> DataFrame:
-    """An estimate of each tag's betweenness: its share of the shortest chains between other tags.
-
-    Brandes' algorithm runs from `sources` tags at once, drawn by hash, and is exact where the
-    network has no more tags than that. A source's contribution lies between 0 and 1, so the standard
-    error is under 0.5 / sqrt(sources) in a network of any size.
-    """
-    edges = materialize(pairs.select("tag_a", "tag_b"))
-    network = Network.of(edges.select(F.xxhash64("tag_a"), F.xxhash64("tag_b"), F.lit(1)))
-    start = network.tags.orderBy("tag").limit(sources)
-    visit = ["source", "tag"]
-
-    def pass_on(level: DataFrame, value: str) -> DataFrame:
-        sent = network.send(level.select(*visit, value))
-        return sent.groupBy("source", F.col("other").alias("tag")).agg(F.sum(value).alias(value))
-
-    levels = breadth_first(
-        start.select(F.col("tag").alias("source"), "tag", F.lit(1.0).alias("paths")),
-        lambda level: pass_on(level, "paths"),
-        visit,
-        undirected=True,
-    )
-
-    # From the far end back, a tag's dependency is its share of the chains that go on through it.
-    settled = [write_scratch(levels[-1].rows.withColumn("dependency", F.lit(0.0)))]
-    for level in reversed(levels[1:-1]):
-        per_path = (1 + F.col("dependency")) / F.col("paths")
-        beyond = pass_on(settled[-1].rows.withColumn("share", per_path), "share")
-        dependency = F.col("paths") * F.coalesce("share", F.lit(0.0))
-        joined = level.rows.join(beyond, visit, "left")
-        settled.append(write_scratch(joined.withColumn("dependency", dependency).drop("share")))
-    for level in levels:
-        level.discard()
-
-    chains = max(min(sources, network.size) * (network.size - 1) * (network.size - 2), 1)
-    estimate = F.least(F.sum("dependency") * (network.size / chains), F.lit(1.0))
-    estimates = read_together(settled).groupBy(F.col("tag").alias("id")).agg(estimate.alias("value"))
-    tags = both_ways(edges).groupBy("tag").agg(F.count("*").alias("degree"))
-    return tags.join(estimates, F.xxhash64("tag") == F.col("id"), "left").select(
-        "tag", "degree", F.coalesce("value", F.lit(0.0)).alias("betweenness")
-    )

@@ -63,7 +63,7 @@ def _merge_groups(network: Network, level: int = 0) -> DataFrame:
 
 
 def _move_single_tags(network: Network, groups: DataFrame) -> DataFrame:
-    """Correct early merges: in every sweep, about half of the tags that have a better group move."""
+    """Correct early merges: in every sweep, half of the tags that have a better group move."""
     first = best = sweep = _evaluate(network, groups, 0)
     number = fruitless = 0
     while (sweep.measured["gain"] or 0) >= _MIN_MOVE_GAIN and fruitless < _MAX_FRUITLESS_SWEEPS:
@@ -87,7 +87,9 @@ def _move_single_tags(network: Network, groups: DataFrame) -> DataFrame:
 def _evaluate(network: Network, groups: DataFrame, seed: int) -> Scratch:
     """Every tag's best move, with the grouping's `modularity` and the `gain` of all good moves."""
     members = groups.join(network.tags, "tag")
-    masses = members.groupBy("group").agg(F.sum("strength").alias("mass"), F.count("*").alias("tags"))
+    masses = members.groupBy("group").agg(
+        F.sum("strength").alias("mass"), F.count("*").alias("tags")
+    )
     weighed = salted_join(members, masses, ["group"], weight="tags", spread_by="tag")
     total = float(max(network.total_strength, 1))
     return write_scratch(

@@ -19,7 +19,7 @@ EDGES_PER_CHUNK = 500_000
 def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each `node` of a two-column table of string edges, with a `label` shared by its component.
 
-    Every pass contracts the graph. Tasks collapse each chunk of edges into stars, every node takes
+    Every pass shrinks the graph. Tasks collapse each chunk of edges into stars, every node takes
     the first of its stars' centres in a random order, and the edges left between different centres
     are the next graph. That removes a constant share of the nodes on average, so even a long chain
     takes a logarithmic number of passes (randomised contraction; Bögeholz et al., 2020).
@@ -75,7 +75,7 @@ def _stars(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.R
             np.minimum.at(centre, np.maximum(*pair), np.minimum(*pair))
             while (centre != centre[centre]).any():
                 centre = centre[centre]
-        yield pa.record_batch([nodes.take(by_rank), nodes.take(by_rank[centre])], ["node", "centre"])
+        yield pa.record_batch({"node": nodes.take(by_rank), "centre": nodes.take(by_rank[centre])})
 
 
 def tag_components(network: Network) -> DataFrame:

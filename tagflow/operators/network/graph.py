@@ -9,9 +9,10 @@ from tagflow.operators.skew import HotKeys
 from tagflow.sources.scratch import materialize, write_scratch
 
 LINKS_PER_SALT = 50_000
+_LINKS_PER_LIST = 1_000
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
     """Undirected edges, whose first two columns are their ends, as links from `tag` to `other`."""
     first, second, *rest = edges.columns
     directions = [
@@ -38,9 +39,10 @@ class Network:
     @classmethod
     def of(cls, edges: DataFrame, links_per_salt: int = LINKS_PER_SALT) -> "Network":
         """Build it from one row per edge: its two ends, then its weight."""
-        links = materialize(both_ways(edges.toDF("a", "b", "weight")))
+        links = materialize(_both_ways(edges.toDF("a", "b", "weight")))
+        degree, strength = F.count("*").alias("degree"), F.sum("weight").alias("strength")
         tags = write_scratch(
-            links.groupBy("tag").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
+            links.groupBy("tag").agg(degree, strength),
             top_degree=F.coalesce(F.max("degree"), F.lit(0)),
             strength=F.coalesce(F.sum("strength"), F.lit(0)),
         )
@@ -61,9 +63,20 @@ class Network:
         return self.hubs.join(self.hubs.deal(rows, spread_by="other"), values)
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Each row of `values` once per link of its `tag`, with that link's `other` and `weight`."""
+        """Each row of `values` once per link of its `tag`, with the link's `other` and `weight`."""
         return self.attach(self.links, values)
 
+    def link_lists(self) -> DataFrame:
+        """Each tag's links as lists of `others` and `weights`; a hub has several such rows."""
+        part = F.pmod(F.xxhash64("other"), F.ceil(F.col("degree") / _LINKS_PER_LIST))
+        lists = self.send(self.tags).groupBy("tag", "strength", part)
+        return lists.agg(F.collect_list(F.struct("other", "weight")).alias("links")).select(
+            "tag",
+            "strength",
+            F.col("links.other").alias("others"),
+            F.col("links.weight").alias("weights"),
+        )
+
     def between(self, groups: DataFrame) -> DataFrame:
         """The links with the `group` of `tag` and the `other_group` of `other`."""
         turned = self.send(groups).select(

@@ -1,10 +1,13 @@
-"""Free-text search of biographies that also finds those which say the same in other words."""
+"""Free-text search of biographies, by their words or by their vectors."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.text import has_text, words
 from tagflow.operators.skew import top_per_group
+from tagflow.operators.vectors.embedding import Encoder, embed_biographies, embed_text, hashed_words
+from tagflow.operators.vectors.packed import usable_vectors
+from tagflow.operators.vectors.search import nearest
 from tagflow.sources.scratch import materialize, write_scratch
 
 # The usual BM25 parameters: how fast repeats of a word saturate, and how much length matters.
@@ -20,14 +23,12 @@ def bio_phrase_search(clean: DataFrame, requests: DataFrame, count: int = 10) ->
     """For each request with a phrase, the artists whose biographies match it best.
 
     Biographies are ranked by BM25. The rare words that the best ones have in common stand for what
-    the phrase is about; they join it at a lower weight, and the ranking is repeated (pseudo-relevance
-    feedback). `matched_words` lists the phrase's own words in the biography, `related_words` the
-    added ones.
+    the phrase is about; they join it at a lower weight, and the ranking is repeated
+    (pseudo-relevance feedback). `matched_words` lists the phrase's own words in the biography,
+    `related_words` the added ones.
     """
-    bios = write_scratch(
-        clean.where(has_text("bio_summary")).select("artist_name", words("bio_summary").alias("words")),
-        length=F.avg(F.array_size("words")),
-    )
+    split = clean.where(has_text("bio_summary")).withColumn("words", words("bio_summary"))
+    bios = write_scratch(split.select("artist_name", "words"), length=F.avg(F.array_size("words")))
     average_length = bios.measured["length"] or 1.0
     postings = bios.rows.withColumn("word", F.explode(F.array_distinct("words")))
     holders = F.count("*")
@@ -38,21 +39,15 @@ def bio_phrase_search(clean: DataFrame, requests: DataFrame, count: int = 10) ->
     )
 
     def best_bios(terms: DataFrame, wanted: int) -> DataFrame:
+        """Scores are summed as whole numbers, so that equal biographies tie exactly."""
         length = F.array_size("words")
         repeats = length - F.array_size(F.array_remove("words", F.col("word")))
         damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * length / average_length)
         relevance = F.col("weight") * repeats * (_SATURATION + 1) / (repeats + damping)
-        found = {"matched_words": F.col("asked"), "related_words": ~F.col("asked")}
         scored = (
             postings.join(terms, "word")
             .groupBy("request_id", "artist_name")
-            .agg(
-                F.round(F.sum(relevance), 9).alias("score"),
-                *(
-                    F.sort_array(F.collect_list(F.when(kind, F.col("word")))).alias(name)
-                    for name, kind in found.items()
-                ),
-            )
+            .agg((F.sum((relevance * 1e9).cast("bigint")) / 1e9).alias("score"))
         )
         return top_per_group(scored, ["request_id"], [F.desc("score"), "artist_name"], wanted)
 
@@ -80,6 +75,33 @@ def bio_phrase_search(clean: DataFrame, requests: DataFrame, count: int = 10) ->
         (_FEEDBACK_SHARE * share * F.col("rarity")).alias("weight"),
         F.lit(False).alias("asked"),
     )
-    return best_bios(materialize(asked.unionByName(added)), count).select(
-        "request_id", "rank", "artist_name", "score", "matched_words", "related_words"
+    terms = materialize(asked.unionByName(added))
+    kinds = {"matched_words": F.col("asked"), "related_words": ~F.col("asked")}
+    searched = terms.groupBy("request_id").agg(
+        *(F.collect_list(F.when(kind, F.col("word"))).alias(name) for name, kind in kinds.items())
+    )
+    found = [F.sort_array(F.array_intersect(name, "words")).alias(name) for name in kinds]
+    return (
+        materialize(best_bios(terms, count))
+        .join(bios.rows, "artist_name")
+        .join(searched, "request_id")
+        .select("request_id", "rank", "artist_name", "score", *found)
+    )
+
+
+def bio_vector_search(
+    clean: DataFrame, requests: DataFrame, encoder: Encoder = hashed_words, count: int = 10
+) -> DataFrame:
+    """For each request with a phrase, the biographies whose vectors are nearest to the phrase's.
+
+    Both go through the same encoder, so this understands as much of their meaning as that does.
+    """
+    phrases = requests.where(has_text("phrase")).select(
+        F.col("request_id").cast("string"), embed_text("phrase", encoder).alias("embedding")
+    )
+    # A phrase is no artist, so it goes by a name that excludes none from its matches.
+    queries = usable_vectors(phrases, "request_id", "embedding").select(
+        F.col("name").cast("bigint").alias("query"), F.lit("").alias("name"), "vector"
     )
+    matches = nearest(queries, usable_vectors(embed_biographies(clean, encoder)), count)
+    return matches.toDF("request_id", "rank", "artist_name", "score")

@@ -37,11 +37,10 @@ PAIR_VISIBILITY = RowPolicy(
 def apply_row_policy(table: DataFrame, policy: RowPolicy, view: str) -> None:
     """Offer the table as a temporary view that applies the policy on every read.
 
-    The role is the one last given to `use_role` in this session; until then there is none.
+    The session has no role afterwards, until `use_role` gives it one.
     """
     spark = table.sparkSession
-    if spark.conf.get("tagflow.roleDeclared", None) is None:
-        use_role(spark, None)
+    use_role(spark, None)
     table.createOrReplaceTempView(f"{view}_unfiltered")
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {view} AS "
@@ -53,4 +52,3 @@ def use_role(spark: SparkSession, role: str | None) -> None:
     """Set the role under which this session reads policy views from now on."""
     spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING")
     spark.sql(f"SET VARIABLE {ROLE_VARIABLE} = :role", args={"role": role})
-    spark.conf.set("tagflow.roleDeclared", "true")

@@ -4,11 +4,11 @@ The walk is defined by two first-in-first-out queues. It takes the next artist o
 the next tag; an artist queues its unseen tags, and a tag its unseen artists. Two facts turn this
 into joins:
 
-* Such a walk is breadth-first, so a node's turn follows from its `path`, the list positions that
-  led to it. Shorter paths go first, and paths of one length in their natural order.
+* Such a walk is breadth-first, so the `turn` of an artist or tag follows from its path, the list
+  positions that led to it. Shorter paths go first, and paths of one length in their natural order.
 * A budget only ends the walk early and never reorders it, so budgets are applied afterwards.
 
-All crawls are walked together, and nothing is ever grouped by crawl alone.
+All crawls are walked together, and no step gathers a crawl in one task.
 """
 
 from dataclasses import dataclass
@@ -19,61 +19,16 @@ from pyspark.sql import functions as F
 from tagflow.config import CHART_SEED, DEFAULT_CRAWL, SNOWBALL, CrawlSettings
 from tagflow.operators.skew import number_rows
 from tagflow.operators.traversal import breadth_first
-from tagflow.sources import responses as decode
+from tagflow.session import concurrently
+from tagflow.sources.responses import CrawlPages
 from tagflow.sources.scratch import materialize, read_together
 
-ARTIST = "artist"
-TAG = "tag"
-_NODE = ("run_id", "kind", "key")
+_ARTIST = ("run_id", "name_key")
 
-# Seed tags are queued before the tags of any chart artist. They hang off a node of their own that
-# takes its turn ahead of the chart.
-_TAG_LIST = "tag list"
-_BEFORE_CHART = -(2**63)
-
-
-@dataclass(frozen=True)
-class CrawlPages:
-    """What the discovery phase of some crawls has landed, decoded."""
-
-    seed_artists: DataFrame
-    seed_tags: DataFrame
-    tag_artists: DataFrame
-    documents: DataFrame
-
-    @classmethod
-    def decode(cls, responses: DataFrame, settings: CrawlSettings = DEFAULT_CRAWL) -> "CrawlPages":
-        """Decode responses. Documents under the listener floor lead nowhere and are left out."""
-        landed = responses.where(F.col("phase") == decode.DISCOVERY_PHASE)
-        documents = decode.decode_artist_info(landed)
-        return cls(
-            seed_artists=decode.seed_rows(decode.decode_chart(landed), settings.min_listeners),
-            seed_tags=decode.decode_top_tags(landed),
-            tag_artists=decode.decode_tag_artists(landed, settings.artists_per_tag),
-            documents=documents.where(F.col("listeners") >= settings.min_listeners),
-        )
-
-    def starts(self) -> DataFrame:
-        """The `kind` and `name` of each node that a crawl starts from, in the order of `pos`."""
-        pos = (F.shiftleft(F.col("page").cast("bigint"), 32) + F.col("pos")).alias("pos")
-
-        def nodes(rows: DataFrame, kind: str, name: str) -> DataFrame:
-            return rows.select("run_id", F.lit(kind).alias("kind"), F.col(name).alias("name"), pos)
-
-        artists = nodes(self.seed_artists, ARTIST, "artist_name")
-        return artists.unionByName(nodes(self.seed_tags, TAG, "tag"))
-
-    def links(self) -> DataFrame:
-        """One-way links from (`kind`, `name`) to (`to_kind`, `to_name`), in the order of `pos`."""
-        to_artists = self.tag_artists.select(
-            "run_id", F.lit(TAG), "tag", F.lit(ARTIST), "pos", "artist_name"
-        )
-        tags = F.array_remove(F.array_distinct("tags"), "")
-        to_tags = self.documents.select(
-            "run_id", F.lit(ARTIST), "requested", F.lit(TAG), F.posexplode(tags)
-        )
-        names = ("run_id", "kind", "name", "to_kind", "pos", "to_name")
-        return to_artists.toDF(*names).unionByName(to_tags.toDF(*names))
+# The first step of a path: the top tags are queued before anything that the chart leads to.
+_FROM_TOP_TAGS = 0
+_FROM_CHART = 1
+_START_LENGTH = 3
 
 
 @dataclass(frozen=True)
@@ -92,25 +47,29 @@ class Walk:
 def snowball(
     crawls: DataFrame, responses: DataFrame, settings: CrawlSettings = DEFAULT_CRAWL
 ) -> Walk:
-    """Walk each crawl's own responses until `max_new_artists` rows or nothing more is found."""
-    landed = CrawlPages.decode(responses.join(crawls, "run_id", "left_semi"), settings)
-    pages = CrawlPages(
-        materialize(landed.seed_artists),
-        landed.seed_tags,
-        landed.tag_artists,
-        materialize(landed.documents),
+    """Walk each crawl's own responses until it has `max_new_artists` rows or finds nothing more."""
+    pages = CrawlPages.decode(responses.join(crawls, "run_id", "left_semi"), settings)
+    seeds, documents, tag_artists = concurrently(
+        crawls.sparkSession,
+        lambda: materialize(pages.seed_artists),
+        lambda: materialize(pages.documents),
+        lambda: materialize(pages.tag_artists),
+    )
+    visits, budgets = concurrently(
+        crawls.sparkSession,
+        lambda: _walk_without_budgets(CrawlPages(seeds, pages.seed_tags, tag_artists, documents)),
+        lambda: materialize(_room_after_seeds(crawls, seeds)),
     )
-    visits = _visit_everything(crawls, pages)
-    turns = materialize(_number_turns(visits, pages.documents))
-    stops = materialize(_find_stops(crawls, pages.seed_artists, turns))
+    turns = materialize(_number_turns(visits))
+    stops = materialize(_find_stops(budgets, turns))
 
     emitted = (
-        turns.where(F.col("kind") == ARTIST)
+        turns.where(~F.col("is_tag"))
         .join(stops, "run_id")
         .where((F.col("seq") <= F.col("room")) & _within_tag_budget())
-        .select("run_id", F.col("name").alias("requested"), "seq", "run_ts", "found_by")
+        .select("run_id", "requested", "seq", "run_ts", "discovery_tag")
     )
-    discovered = emitted.join(pages.documents, ["run_id", "requested"]).select(
+    discovered = emitted.join(documents, ["run_id", "requested"]).select(
         "run_id",
         "seq",
         "run_ts",
@@ -121,74 +80,86 @@ def snowball(
         "tags",
         "bio_summary",
         F.lit(SNOWBALL).alias("source"),
-        F.col("found_by").alias("discovery_tag"),
+        "discovery_tag",
     )
-    seed_rows = pages.seed_artists.join(stops.select("run_id", "run_ts"), "run_id")
-    return Walk(seed_rows, discovered, _count_queued(visits, stops))
+    seed_rows = seeds.join(budgets.select("run_id", "run_ts"), "run_id")
+    return Walk(seed_rows, discovered, _count_queued(visits, turns, stops))
 
 
-def _visit_everything(crawls: DataFrame, pages: CrawlPages) -> DataFrame:
-    """Every node that a walk without budgets queues, with its `turn` and what it was `found_by`."""
-    starts, is_artist = pages.starts(), F.col("kind") == ARTIST
-    tag_list = [F.lit(_TAG_LIST).alias("kind"), F.lit("").alias("name")]
-    to_seed_tags = starts.where(~is_artist).select(
-        "run_id", *tag_list, F.lit(TAG).alias("to_kind"), "pos", F.col("name").alias("to_name")
+def _walk_without_budgets(pages: CrawlPages) -> DataFrame:
+    """Every artist that is ever queued, with its `turn`, its `leads` and its `corrected_key`.
+
+    An artist is queued once whatever its case, and is `requested` as it was first spelled. Each
+    seed tag enters as the only lead of a nameless artist.
+    """
+    answers = pages.documents.select(
+        "run_id", "requested", "leads", F.lower("artist_name").alias("corrected_key")
     )
-    links = materialize(pages.links().unionByName(to_seed_tags))
-
-    # An artist is queued once whatever its case, and is looked up as it was first spelled.
-    key = F.when(is_artist, F.lower("name")).otherwise(F.col("name")).alias("key")
-    first_level = (
-        crawls.select("run_id", *tag_list, F.lit(_BEFORE_CHART).alias("pos"))
-        .unionByName(starts.where(is_artist))
-        .withColumns({"path": F.array("pos"), "found_by": F.lit(CHART_SEED)})
-        .select("run_id", "kind", key, "path", "name", "found_by")
+
+    def looked_up(listed: DataFrame) -> DataFrame:
+        named = listed.withColumnRenamed("artist_name", "requested")
+        answered = named.join(answers, ["run_id", "requested"], "left")
+        return answered.withColumn("name_key", F.lower("requested"))
+
+    def start(origin: int) -> Column:
+        return _turn(F.array(F.lit(origin), "page", "pos"))
+
+    chart = pages.seed_artists.select(
+        "run_id", "artist_name", start(_FROM_CHART), F.lit(CHART_SEED).alias("discovery_tag")
     )
+    top_tags = pages.seed_tags.select(
+        "run_id", start(_FROM_TOP_TAGS), F.array("tag").alias("leads")
+    )
+    listings = materialize(looked_up(pages.tag_artists))
 
-    def step(level: DataFrame) -> DataFrame:
-        offers = level.join(links, ["run_id", "kind", "name"]).select(
-            "run_id",
-            F.col("to_kind").alias("kind"),
-            F.col("to_name").alias("name"),
-            F.array_append("path", F.col("pos")).alias("path"),
-            F.col("name").alias("found_by"),
-        )
-        first = F.min(F.struct("path", "name", "found_by")).alias("first")
-        return offers.groupBy("run_id", "kind", key).agg(first).select(*_NODE, "first.*")
+    def expand_tags(artists: DataFrame) -> DataFrame:
+        found_by = F.col("tag").alias("discovery_tag")
+        offer = F.struct(_turn_of_entry(), found_by, "requested", "corrected_key", "leads")
+        offers = _discover_tags(artists).join(listings, ["run_id", "tag"])
+        return offers.groupBy(*_ARTIST).agg(F.min(offer).alias("first")).select(*_ARTIST, "first.*")
+
+    first_level = looked_up(chart).unionByName(top_tags, allowMissingColumns=True)
+    return read_together(breadth_first(first_level, expand_tags, _ARTIST))
+
+
+def _discover_tags(artists: DataFrame) -> DataFrame:
+    """Each tag that the artists lead to, with the `turn` that it gets from the first of them."""
+    leads = artists.select("run_id", "turn", F.posexplode("leads").alias("pos", "tag"))
+    return leads.groupBy("run_id", "tag").agg(F.min(_turn_of_entry()).alias("turn"))
 
-    visits = read_together(breadth_first(first_level, step, _NODE))
-    turn = F.struct("hops", "path").alias("turn")
-    return visits.select("run_id", "kind", "name", "found_by", turn)
 
+def _room_after_seeds(crawls: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The crawls with `room`, the rows that each may emit besides its seed rows."""
+    counted = crawls.join(seeds.groupBy("run_id").count(), "run_id", "left")
+    room = F.greatest("max_new_artists", F.lit(0)) - F.coalesce("count", F.lit(0))
+    return counted.select("run_id", "run_ts", "max_tags", room.alias("room"))
 
-def _number_turns(visits: DataFrame, documents: DataFrame) -> DataFrame:
+
+def _number_turns(visits: DataFrame) -> DataFrame:
     """The turns that budgets count, numbered in `seq`: all tags, and the artists that emit a row.
 
-    An artist emits unless an earlier one was corrected to the same name.
+    An artist with a document emits unless an earlier one was corrected to the same name.
     """
-    corrected = documents.select("run_id", F.col("requested").alias("name"), "artist_name")
+    first = F.min(F.struct("turn", "requested", "discovery_tag")).alias("first")
     emitting = (
-        visits.where(F.col("kind") == ARTIST)
-        .join(corrected, ["run_id", "name"])
-        .groupBy("run_id", "kind", F.lower("artist_name"))
-        .agg(F.min(F.struct("turn", "name", "found_by")).alias("first"))
-        .select("run_id", "kind", "first.*")
+        visits.where(F.isnotnull("corrected_key"))
+        .groupBy("run_id", "corrected_key")
+        .agg(first)
+        .select("run_id", "first.*", F.lit(False).alias("is_tag"))
     )
-    counted = emitting.unionByName(visits.where(F.col("kind") == TAG))
-    return number_rows(counted, ["run_id", "kind"], "turn", "seq")
+    tags = _discover_tags(visits).select("run_id", "turn", F.lit(True).alias("is_tag"))
+    counted = emitting.unionByName(tags, allowMissingColumns=True)
+    return number_rows(counted, ["run_id", "is_tag"], "turn", "seq")
 
 
-def _find_stops(crawls: DataFrame, seed_artists: DataFrame, turns: DataFrame) -> DataFrame:
+def _find_stops(budgets: DataFrame, turns: DataFrame) -> DataFrame:
     """Where each crawl's budgets end its walk.
 
-    `room` is how many rows it may emit, `last_tag` the turn of the last tag that fits its queue,
-    and `last_artist` the turn that fills the room, or null if none does.
+    `last_tag` is the turn of the last tag that fits its queue, and `last_artist` the turn that
+    fills its room, or null if none does.
     """
-    seeds = seed_artists.groupBy("run_id").agg(F.count("*").alias("seeds"))
-    room = F.greatest("max_new_artists", F.lit(0)) - F.coalesce("seeds", F.lit(0))
-    budgets = materialize(crawls.join(seeds, "run_id", "left").withColumn("room", room))
-    fits = (F.col("kind") == TAG) & (_is_seed_tag() | (F.col("seq") <= F.col("max_tags")))
-    fills = (F.col("kind") == ARTIST) & (F.col("seq") == F.col("room"))
+    fits = F.col("is_tag") & (_is_seed_tag() | (F.col("seq") <= F.col("max_tags")))
+    fills = ~F.col("is_tag") & (F.col("seq") == F.col("room"))
     ends = (
         turns.join(budgets, "run_id")
         .groupBy("run_id")
@@ -197,41 +168,53 @@ def _find_stops(crawls: DataFrame, seed_artists: DataFrame, turns: DataFrame) ->
             F.max(F.when(fills, F.col("turn"))).alias("last_artist"),
         )
     )
-    return budgets.select("run_id", "run_ts", "room").join(ends, "run_id", "left")
+    return budgets.join(ends, "run_id", "left")
 
 
-def _count_queued(visits: DataFrame, stops: DataFrame) -> DataFrame:
+def _count_queued(visits: DataFrame, turns: DataFrame, stops: DataFrame) -> DataFrame:
     """How many artists and tags each crawl had queued when it stopped."""
+    artists = visits.where(F.isnotnull("name_key")).select("run_id", "turn", F.lit(False))
+    ever_queued = turns.where("is_tag").select("run_id", "turn", "is_tag").union(artists)
+
     started, never_filled = F.col("room") > 0, F.isnull("last_artist")
     finder = _finders_turn("turn")
     artist_in_time = started & (never_filled | (finder <= _finders_turn("last_artist")))
     tag_in_time = started & (never_filled | (finder <= F.col("last_artist")))
-    artist = _is_chart_artist() | (artist_in_time & _within_tag_budget())
-    tag = _is_seed_tag() | (tag_in_time & (F.col("turn") <= F.col("last_tag")))
-    return (
-        visits.join(stops, "run_id")
+    artist_counts = _is_chart_artist() | (artist_in_time & _within_tag_budget())
+    tag_counts = _is_seed_tag() | (tag_in_time & (F.col("turn") <= F.col("last_tag")))
+    counts = (
+        ever_queued.join(stops, "run_id")
         .groupBy("run_id")
         .agg(
-            F.count_if((F.col("kind") == ARTIST) & artist).alias("artists_queued"),
-            F.count_if((F.col("kind") == TAG) & tag).alias("tags_queued"),
+            F.count_if(~F.col("is_tag") & artist_counts).alias("artists_queued"),
+            F.count_if(F.col("is_tag") & tag_counts).alias("tags_queued"),
         )
     )
+    return stops.select("run_id").join(counts, "run_id", "left").fillna(0)
+
+
+def _turn(path: Column) -> Column:
+    return F.struct(F.array_size(path).alias("length"), path.alias("path")).alias("turn")
+
+
+def _turn_of_entry() -> Column:
+    """The turn of what stands at `pos` in the list of the artist or tag whose `turn` it is."""
+    return _turn(F.array_append("turn.path", F.col("pos")))
 
 
 def _finders_turn(turn: str) -> Column:
-    """The turn of the node that queued this one: the same path, one step shorter."""
-    hops = F.col(f"{turn}.hops")
-    return F.struct((hops - 1).alias("hops"), F.slice(f"{turn}.path", 1, hops).alias("path"))
+    """The turn of the artist or tag that queued this one: the same path, one step shorter."""
+    return _turn(F.slice(f"{turn}.path", 1, F.col(f"{turn}.length") - 1))
 
 
 def _is_chart_artist() -> Column:
-    return F.col("turn.hops") == 0
+    return F.col("turn.length") == _START_LENGTH
 
 
 def _is_seed_tag() -> Column:
-    return (F.col("turn.hops") == 1) & (F.get("turn.path", 0) == _BEFORE_CHART)
+    return (F.col("turn.length") == _START_LENGTH + 1) & (F.get("turn.path", 0) == _FROM_TOP_TAGS)
 
 
 def _within_tag_budget() -> Column:
-    """Whether an artist is reached in spite of the tag budget."""
+    """Whether an artist comes from the chart or from a tag that fits the queue."""
     return _is_chart_artist() | (_finders_turn("turn") <= F.col("last_tag"))

@@ -146,7 +146,8 @@ def similar_artists_by_tags(clean: DataFrame, requests: DataFrame, count: int =
         contenders.withColumn("tag", F.explode("tags"))
         .join(probes, "tag")
         .withColumn("shared", F.array_intersect("tags", "probe_tags"))
-        .where((F.col("tag") == F.array_min("shared")) & (F.col("artist_name") != F.col("probe_name")))
+        .where(F.col("tag") == F.array_min("shared"))
+        .where(F.col("artist_name") != F.col("probe_name"))
         .withColumns({"shared_tags": shared, "jaccard": shared / either})
     )
     return top_per_group(scored, ["request_id"], [F.desc("jaccard"), *order], count).select(

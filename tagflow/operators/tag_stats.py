@@ -1,12 +1,12 @@
 """What the clean table says about each tag."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagflow.config import MIN_PAIR_ARTISTS, TIERS
 from tagflow.functions.measures import popularity_tier
 from tagflow.functions.tags import tag_set
-from tagflow.operators.skew import running_total, salted_join, top_per_group
+from tagflow.operators.skew import salted_join, top_per_group
 from tagflow.sources.scratch import materialize, read_together, write_scratch
 
 # The characters in which spellings of one tag differ, besides case.
@@ -31,47 +31,53 @@ def artists_per_tag(clean: DataFrame) -> DataFrame:
 
 
 def tag_profile(clean: DataFrame) -> DataFrame:
-    """Each tag's artists, audience, plays, exact median audience and mix of tiers.
+    """Each tag's artists, audience, plays, median audience and mix of tiers.
 
-    Spark's own median gathers a group's values in one task. Here each audience size learns the
-    places it takes from a running count, and the middle places are picked from those.
+    The median is exact, though no task sees all of a tag's artists.
     """
-    listeners, artists = F.col("listeners"), F.col("artists")
+    listeners, holders = F.col("listeners"), F.col("holders")
     sizes = materialize(
         holdings(clean)
         .groupBy("tag", "listeners")
         .agg(F.count("*").alias("holders"), F.sum("playcount").alias("plays"))
     )
-    in_tier = {
-        tier: F.when(popularity_tier(listeners) == tier, F.col("holders")).otherwise(0)
-        for tier in TIERS
-    }
+    in_tier = {tier: F.when(popularity_tier(listeners) == tier, holders) for tier in TIERS}
     totals = sizes.groupBy("tag").agg(
-        F.sum("holders").alias("artists"),
-        F.sum(listeners * F.col("holders")).alias("total_listeners"),
-        F.coalesce(F.sum("plays"), F.lit(0)).alias("total_playcount"),
-        *(F.sum(holders).alias(tier) for tier, holders in in_tier.items()),
+        F.sum(holders).alias("artists"),
+        F.sum(listeners * holders).alias("total_listeners"),
+        F.sum("plays").alias("total_playcount"),
+        *(F.sum(artists).alias(tier) for tier, artists in in_tier.items()),
     )
-    placed = running_total(
-        sizes.drop("plays"),
-        ["tag"],
-        ["listeners"],
-        bucket=F.floor(F.log2(listeners) * 16),
-        value=F.col("holders"),
-        name="last_place",
-    )
-    through, before = F.col("last_place"), F.col("last_place") - F.col("holders")
-    medians = (
-        salted_join(
-            placed, totals.select("tag", "artists"), ["tag"], weight="artists", spread_by="listeners"
-        )
-        .where((2 * through >= artists) & (2 * before <= artists))
-        .groupBy("tag")
-        .agg(F.avg(listeners).alias("median_listeners"))
+    return (
+        totals.fillna(0)
+        .join(_median_listeners(sizes), "tag")
+        .select("tag", "artists", "total_listeners", "total_playcount", "median_listeners", *TIERS)
     )
-    return totals.join(medians, "tag").select(
-        "tag", "artists", "total_listeners", "total_playcount", "median_listeners", *TIERS
+
+
+def _median_listeners(sizes: DataFrame) -> DataFrame:
+    """Each tag's median, from the number of `holders` of each audience size.
+
+    Spark's own median gathers a group's values in one task. Here a histogram of under a thousand
+    logarithmic bins finds where the middle lies, and only the sizes in that bin are sorted.
+    """
+    binned = sizes.withColumn("bin", F.floor(F.log2("listeners") * 16))
+
+    def around_middle(rows: DataFrame, order: WindowSpec, start: Column) -> DataFrame:
+        holders, below, artists = F.col("holders"), F.col("below"), F.col("artists")
+        placed = rows.withColumn("below", start + F.sum(holders).over(order) - holders)
+        return placed.where((2 * below <= artists) & (2 * (below + holders) >= artists))
+
+    per_tag = Window.partitionBy("tag")
+    histogram = (
+        binned.groupBy("tag", "bin")
+        .agg(F.sum("holders").alias("holders"))
+        .withColumn("artists", F.sum("holders").over(per_tag))
     )
+    middle_bins = around_middle(histogram, per_tag.orderBy("bin"), F.lit(0)).drop("holders")
+    per_bin = Window.partitionBy("tag", "bin").orderBy("listeners")
+    middle = around_middle(binned.join(middle_bins, ["tag", "bin"]), per_bin, F.col("below"))
+    return middle.groupBy("tag").agg(F.avg("listeners").alias("median_listeners"))
 
 
 def top_artists_per_tag(clean: DataFrame, count: int = 100) -> DataFrame:
@@ -119,8 +125,8 @@ def frequent_tag_sets(
     """The sets of 2 to `max_size` tags held by at least one tagged artist in `one_in`.
 
     Sets grow one tag at a time, and only frequent ones are extended (Apriori). The last tag of a
-    larger set must itself be frequent together with the same prefix, so a long list loses nearly all
-    its tags after the first step.
+    larger set must itself be frequent together with the same prefix, so a long list loses nearly
+    all its tags after the first step.
     """
     baskets = write_scratch(
         clean.groupBy(tag_set("tags").alias("tags"))
@@ -136,11 +142,10 @@ def frequent_tag_sets(
     found, open_lists = [], baskets.rows
     for size in range(1, max_size + 1):
         offers = open_lists.withColumn("tag", F.explode("tags"))
-        frequent = write_scratch(
-            offers.groupBy("prefix", "tag")
-            .agg(F.sum("artists").alias("artist_count"), F.sum("listeners").alias("total_listeners"))
-            .where(is_frequent)
+        counted = offers.groupBy("prefix", "tag").agg(
+            F.sum("artists").alias("artist_count"), F.sum("listeners").alias("total_listeners")
         )
+        frequent = write_scratch(counted.where(is_frequent))
         found.append(frequent)
         if size == max_size or not frequent.count:
             break

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagflow.sources.scratch import Scratch, read_together, write_scratch
 
@@ -14,17 +13,17 @@ def breadth_first(
     node: Sequence[str],
     undirected: bool = False,
 ) -> list[Scratch]:
-    """The levels of a search from `start`, each written down with its number in `hops`.
+    """The levels of a search from `start`, each written to the shared folder.
 
     `step` turns a level into one row per node that it links to, in the columns of `start`. Nodes
     that were reached before are dropped, and the search ends when none is left. Where links are
     `undirected`, only the last two levels can hold such nodes, so only these are read again.
     """
-    levels = [write_scratch(start.withColumn("hops", F.lit(0)))]
+    levels = [write_scratch(start)]
     while levels[-1].count:
         reached = read_together(levels[-2:] if undirected else levels).select(*node)
-        linked = step(levels[-1].rows.drop("hops")).join(reached, list(node), "left_anti")
-        level = write_scratch(linked.select(*start.columns, F.lit(len(levels)).alias("hops")))
+        linked = step(levels[-1].rows).join(reached, list(node), "left_anti")
+        level = write_scratch(linked.select(*start.columns))
         if not level.count:
             level.discard()
             break

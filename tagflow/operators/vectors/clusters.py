@@ -4,26 +4,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import closeness, in_chunks, unit_rows, unpack
 from tagflow.functions.tags import tag_set
 from tagflow.operators.skew import salted_join
-from tagflow.operators.vectors.packed import (
-    CHUNK_ROWS,
-    sample_vectors,
-    sum_unit_vectors,
-    usable_vectors,
-)
+from tagflow.operators.vectors.packed import CHUNK_ROWS, sample_vectors, usable_vectors
+from tagflow.operators.vectors.sums import Terms, sum_vectors
 from tagflow.sources.scratch import materialize
 
 _SEED_SAMPLE = 1_024
 _SEED_ATTEMPTS = 8
 
 
-def artist_clusters(embeddings: DataFrame, clusters: int = 12, max_moving: float = 0.01) -> DataFrame:
+def artist_clusters(
+    embeddings: DataFrame, clusters: int = 12, max_moving: float = 0.01
+) -> DataFrame:
     """Each artist's k-means cluster and its distance from that cluster's mean.
 
     Lloyd's iteration runs over all vectors until at most `max_moving` of them would still change
@@ -66,12 +63,13 @@ def _regroup(
     """
     count = len(new)
 
-    def by_move(chunk: pa.Table, units: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    def by_move(chunk: pa.Table) -> Terms:
+        units = unit_rows(unpack(chunk["vector"]))
         move = _nearest_centre(units, old) * count + _nearest_centre(units, new)
-        return np.arange(chunk.num_rows), pa.array(move)
+        return Terms.one_each(units, move)
 
     flows, totals = np.zeros((count, count), np.int64), np.zeros_like(new)
-    for row in sorted(sum_unit_vectors(vectors, by_move, "int").collect()):
+    for row in sorted(sum_vectors(vectors, by_move, "int").collect()):
         flows[divmod(row.key, count)] = row.members
         totals[row.key % count] += unpack([row.total], np.float64)[0]
     arrived = flows.sum(axis=0)
@@ -105,16 +103,15 @@ def _seed_centres(sample: np.ndarray, clusters: int) -> np.ndarray:
 
 
 def tag_fit_scores(embeddings: DataFrame, clean: DataFrame, min_members: int = 3) -> DataFrame:
-    """The cosine between each artist's vector and the mean of the other artists of each of its tags.
+    """Per artist and tag, the cosine between its vector and the mean of the tag's other artists.
 
     A tag's vectors are summed once, and each member subtracts its own from that total.
     """
     tagged = clean.select(F.col("artist_name").alias("name"), tag_set("tags").alias("tags"))
     artists = materialize(usable_vectors(embeddings).join(tagged, "name"))
 
-    def by_tag(chunk: pa.Table, units: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        tags = chunk["tags"].combine_chunks()
-        return pc.list_parent_indices(tags).to_numpy(), pc.list_flatten(tags)
+    def by_tag(chunk: pa.Table) -> Terms:
+        return Terms.listed(unit_rows(unpack(chunk["vector"])), chunk["tags"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, CHUNK_ROWS):
@@ -122,9 +119,10 @@ def tag_fit_scores(embeddings: DataFrame, clean: DataFrame, min_members: int = 3
             others = unpack(chunk["total"], np.float64) - own
             cancelled = np.abs(others).max(axis=1) <= 1e-14 * chunk["members"].to_numpy()
             fit = pa.array(np.einsum("ij,ij->i", own, unit_rows(others)), mask=cancelled)
-            yield from chunk.select(["name", "tag", "members"]).append_column("fit", fit).to_batches()
+            scored = chunk.select(["name", "tag", "members"]).append_column("fit", fit)
+            yield from scored.to_batches()
 
-    totals = sum_unit_vectors(artists, by_tag, "string").withColumnRenamed("key", "tag")
+    totals = sum_vectors(artists, by_tag).withColumnRenamed("key", "tag")
     members = salted_join(
         artists.select("name", "vector", F.explode("tags").alias("tag")),
         materialize(totals.where(F.col("members") >= min_members)),

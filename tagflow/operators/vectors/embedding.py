@@ -4,6 +4,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +28,24 @@ _WORD = re.compile(r"\w+")
 def hashed_words(texts: Sequence[str]) -> np.ndarray:
     """The default encoder: signed feature hashing of distinct words (Weinberger et al., 2009).
 
-    It needs no model, and measures shared words rather than meaning.
+    It needs no model, and measures shared words rather than meaning. A text without words, or whose
+    words cancel out, is hashed whole.
     """
-    matrix = np.zeros((len(texts), EMBEDDING_DIMS))
-    for vector, text in zip(matrix, texts):
-        hashes = [zlib.crc32(word.encode()) for word in set(_WORD.findall(text.casefold()))]
-        high_bits, slots = np.divmod(np.array(hashes, np.int64), EMBEDDING_DIMS)
-        vector[:] = np.bincount(slots, 1 - 2 * (high_bits % 2), EMBEDDING_DIMS)
-        if not vector.any():
-            vector[zlib.crc32(text.encode()) % EMBEDDING_DIMS] = 1
+    matrix = np.zeros((len(texts), EMBEDDING_DIMS), np.float32)
+    distinct_words = [set(_WORD.findall(text.casefold())) for text in texts]
+    hashes = map(zlib.crc32, map(str.encode, chain.from_iterable(distinct_words)))
+    high_bits, slots = np.divmod(np.fromiter(hashes, np.int64), EMBEDDING_DIMS)
+    rows = np.repeat(np.arange(len(texts)), [len(words) for words in distinct_words])
+    np.add.at(matrix, (rows, slots), np.float32(1 - 2 * (high_bits % 2)))
+    for row in np.flatnonzero(~matrix.any(axis=1)):
+        matrix[row, zlib.crc32(texts[row].encode()) % EMBEDDING_DIMS] = 1
     return unit_rows(matrix)
 
 
 def embed_text(
     text: Column | str, encoder: Encoder = hashed_words, dims: int = EMBEDDING_DIMS
 ) -> Column:
-    """The vector of a non-null text. The job fails unless the encoder gives `dims` finite values."""
+    """The vector of a non-null text. The job fails unless it has `dims` finite values."""
 
     @F.arrow_udf(VECTOR)
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -77,7 +80,7 @@ def missing_bios(clean: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def outdated_bios(clean: DataFrame, stored: DataFrame) -> DataFrame:
-    """The biographies that are new or changed. One stored without a hash never counts as changed."""
+    """The biographies that are new or changed. One stored without a hash never is."""
     compared = embeddable_bios(clean).join(_stored_hashes(stored), "artist_name", "left")
     return compared.where(F.isnull("is_stored") | (F.col("stored_hash") != F.col("bio_hash")))
 

@@ -1,8 +1,9 @@
 """Approximate nearest-neighbour search with an inverted-file index.
 
-Vectors are stored by their nearest k-means centre, their cell, and a query looks only into the cells
-nearest to it. How many cells that takes is not guessed: when the index is built, sampled vectors are
-searched exactly, and the index records which share of their true neighbours each depth finds.
+Vectors are stored by their nearest k-means centre, their cell, and a query looks only into the
+cells nearest to it. How many cells that takes is not guessed: when the index is built, sampled
+vectors are searched exactly, and the index records which share of their true neighbours each depth
+finds.
 """
 
 import math
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import closeness, pack, unit_rows, unpack
 from tagflow.operators.skew import top_per_group
-from tagflow.operators.vectors.packed import sample_vectors, sum_unit_vectors
+from tagflow.operators.vectors.packed import sample_vectors
 from tagflow.operators.vectors.search import match_cells, nearest, rank_matches
+from tagflow.operators.vectors.sums import Terms, sum_vectors
 from tagflow.schemas import BYTES, DOUBLE, INT, LONG, TEXT, columns
-from tagflow.sources.scratch import materialize, write_scratch
+from tagflow.sources.scratch import materialize, scratch_folder, write_scratch
 
 # The centres are broadcast; at 768 dimensions this many take 96 MiB.
 MAX_CELLS = 32_768
@@ -28,7 +30,6 @@ _VECTORS = columns(name=TEXT, vector=BYTES, cell=INT)
 # Row n also holds the recall that looking into the n + 1 nearest cells achieves.
 _CELLS = columns(cell=INT, centre=BYTES, candidates=LONG, recall=DOUBLE)
 
-_MIN_CELL_ROWS = 256
 _TRAINING_ROWS_PER_CELL = 64
 _CALIBRATION_QUERIES = 256
 _CALIBRATION_NEIGHBOURS = 10
@@ -41,15 +42,22 @@ def learn_cells(vectors: DataFrame, rows: int, cells: int, passes: int = 2) -> n
     one_in = max(rows // (_TRAINING_ROWS_PER_CELL * max(cells, 1)), 1)
     training = vectors.where(F.xxhash64("name") % one_in == 0)
     for _ in range(passes if len(centres) > 1 else 0):
-        shared = vectors.sparkSession.sparkContext.broadcast(centres)
+        centres = _move_to_means(training, centres)
+    return centres
 
-        def by_cell(chunk: pa.Table, units: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-            return np.arange(chunk.num_rows), pa.array(_rank_cells(units, shared.value, 1).ravel())
 
-        for row in sum_unit_vectors(training, by_cell, "int").collect():
-            centres[row.key] = unpack([row.total], np.float64)[0] / row.members
-        shared.unpersist()
-    return centres
+def _move_to_means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def by_cell(chunk: pa.Table) -> Terms:
+        units = unit_rows(unpack(chunk["vector"]))
+        return Terms.one_each(units, _rank_cells(units, shared.value, 1).ravel())
+
+    means = centres.copy()
+    for row in sum_vectors(vectors, by_cell, "int").collect():
+        means[row.key] = unpack([row.total], np.float64)[0] / row.members
+    shared.unpersist()
+    return means
 
 
 def nearest_cells(spark: SparkSession, centres: np.ndarray, depth: int) -> Column:
@@ -62,7 +70,7 @@ def nearest_cells(spark: SparkSession, centres: np.ndarray, depth: int) -> Colum
             cells = _rank_cells(unit_rows(unpack(vectors)), shared.value, depth)
             yield pa.ListArray.from_arrays(np.arange(0, cells.size + 1, depth), cells.ravel())
 
-    return route.asNondeterministic()("vector")
+    return route("vector")
 
 
 def _rank_cells(units: np.ndarray, centres: np.ndarray, depth: int) -> np.ndarray:
@@ -87,9 +95,7 @@ class VectorIndex:
     def build(cls, vectors: DataFrame, location: str, cells: int | None = None) -> "VectorIndex":
         """Index packed vectors in a location that holds no index yet."""
         spark, given = vectors.sparkSession, write_scratch(vectors)
-        if cells is None:
-            cells = math.ceil(min(given.count / _MIN_CELL_ROWS, 2 * math.sqrt(given.count)))
-        centres = learn_cells(given.rows, given.count, min(cells, MAX_CELLS))
+        centres = learn_cells(given.rows, given.count, cells or _cell_count(given.count))
         placed = given.rows.withColumn("cell", nearest_cells(spark, centres, 1)[0])
         placed.hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(
             f"{location}/vectors"
@@ -138,18 +144,27 @@ class VectorIndex:
             candidates = candidates.where(F.col("cell").isin(visited.tolist()))
         matches = match_cells(
             visits.join(F.broadcast(sizes), "cell"),
-            candidates.join(F.broadcast(sizes.toDF(*sizes.columns)), "cell"),
+            candidates.join(F.broadcast(sizes), "cell"),
             count,
         )
         return rank_matches(matches, count)
 
 
+def _cell_count(rows: int) -> int:
+    """Balances finding a query's cells against searching them.
+
+    Sending a query to a cell costs as much as comparing it with a thousand vectors, so only small
+    tables get smaller cells than that.
+    """
+    worthwhile = max(rows / 1_024, min(rows / 64, 16))
+    return math.ceil(min(worthwhile, 2 * math.sqrt(rows), MAX_CELLS))
+
+
 def _measure_recall(stored: DataFrame, centres: np.ndarray) -> np.ndarray:
     """For each depth, the share of sampled vectors' true neighbours that lie within it."""
     drawn = stored.select("name").orderBy(F.xxhash64("name", F.lit(1))).limit(_CALIBRATION_QUERIES)
-    queries = materialize(
-        stored.join(F.broadcast(drawn), "name").select(F.col("name").alias("query"), "name", "vector")
-    )
+    sample = stored.join(F.broadcast(drawn), "name")
+    queries = materialize(sample.select(F.col("name").alias("query"), "name", "vector"))
     matches = nearest(queries, stored.drop("cell"), _CALIBRATION_NEIGHBOURS)
     homes = (
         stored.select(F.col("name").alias("similar_name"), "cell")
@@ -164,8 +179,8 @@ def _measure_recall(stored: DataFrame, centres: np.ndarray) -> np.ndarray:
     return np.cumsum(found) / max(found.sum(), 1)
 
 
-def all_neighbours(vectors: DataFrame, location: str, count: int = 10, recall: float = 0.92) -> DataFrame:
-    """About the `count` nearest others of every packed vector, through an index built in `location`.
+def all_neighbours(vectors: DataFrame, count: int = 10, recall: float = 0.92) -> DataFrame:
+    """About the `count` nearest others of every packed vector, through a temporary index.
 
     Ties go to the smallest names, so of any number of equal vectors only the first `count` + 1 can
     be anyone's neighbour. Only those are indexed, while every vector is searched for.
@@ -173,5 +188,5 @@ def all_neighbours(vectors: DataFrame, location: str, count: int = 10, recall: f
     everyone = materialize(vectors)
     copies = everyone.withColumn("digest", F.unhex(F.md5("vector")))
     contenders = top_per_group(copies, ["digest"], ["name"], count + 1).select("name", "vector")
-    index = VectorIndex.build(contenders, location)
+    index = VectorIndex.build(contenders, scratch_folder(vectors.sparkSession).path)
     return index.search(everyone.withColumn("query", F.col("name")), count, recall)

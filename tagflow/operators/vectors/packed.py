@@ -3,22 +3,20 @@
 Such a table has a unique `name` and a `vector`: the bytes of its single-precision values.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.config import EMBEDDING_DIMS
-from tagflow.functions.matrices import in_chunks, pack, sum_by_key, unit_rows, unpack
+from tagflow.functions.matrices import as_lists, pack, unit_rows, unpack
+from tagflow.schemas import VECTOR
 
 CHUNK_ROWS = 2_048
 
-# Takes a chunk of rows and their unit vectors; returns row numbers, and a group key for each.
-Grouping = Callable[[pa.Table, np.ndarray], tuple[np.ndarray, pa.Array]]
-
 
 def usable_vectors(
     rows: DataFrame,
@@ -33,7 +31,7 @@ def usable_vectors(
             values = pc.list_flatten(batch[1]).to_numpy(zero_copy_only=False)
             matrix = values.astype(np.float32, copy=False).reshape(-1, dims)
             usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
-            yield pa.record_batch([batch[0].filter(usable), pack(matrix[usable])], ["name", "vector"])
+            yield pa.record_batch({"name": batch[0].filter(usable), "vector": pack(matrix[usable])})
 
     sized = rows.where(F.array_size(vector) == dims).select(name, vector)
     return sized.mapInArrow(keep_usable, "name string, vector binary")
@@ -47,34 +45,11 @@ def sample_vectors(vectors: DataFrame, count: int, seed: int = 0) -> np.ndarray:
     return unit_rows(unpack(row.vector for row in sorted(rows))) if rows else np.empty((0, 0))
 
 
-def sum_unit_vectors(vectors: DataFrame, grouping: Grouping, key_type: str) -> DataFrame:
-    """Per group `key`, the number of `members` and the `total` of their unit vectors.
-
-    Totals are packed in double precision. Each chunk is summed where it is read, and the partial
-    sums of a key stream past in sorted order, so no group is ever held whole.
-    """
-    schema = f"key {key_type}, members bigint, total binary"
-
-    def as_batch(keys: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
-        fields = [keys, sums[:, 0].astype(np.int64), pack(sums[:, 1:])]
-        return pa.record_batch(fields, ["key", "members", "total"])
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, 4 * CHUNK_ROWS):
-            units = unit_rows(unpack(chunk["vector"]))
-            rows, keys = grouping(chunk, units)
-            if len(keys):
-                yield as_batch(*sum_by_key(keys, np.insert(units, 0, 1, axis=1)[rows]))
+def unpacked(vector: str) -> Column:
+    """A packed vector as a list of floats."""
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished: list[pa.RecordBatch] = []
-        for chunk in in_chunks(batches, CHUNK_ROWS):
-            parts = pa.Table.from_batches(unfinished + chunk.to_batches())
-            counted = np.column_stack([parts["members"], unpack(parts["total"], np.float64)])
-            summed = as_batch(*sum_by_key(parts["key"].combine_chunks(), counted))
-            yield summed.slice(0, summed.num_rows - 1)
-            unfinished = [summed.slice(summed.num_rows - 1)]
-        yield from unfinished
+    @F.arrow_udf(VECTOR)
+    def as_list(packed: pa.Array) -> pa.Array:
+        return as_lists(unpack(packed))
 
-    partial = vectors.mapInArrow(partial_sums, schema)
-    return partial.repartition("key").sortWithinPartitions("key").mapInArrow(totals, schema)
+    return as_list(vector)

@@ -76,10 +76,11 @@ def match_cells(
     left = left.withColumn("candidate_block", every_block("candidates"))
     right = candidates.withColumn("candidate_block", one_block("candidates", "name"))
     right = right.withColumn("query_block", every_block("queries"))
-    return (
-        left.groupBy(*group)
-        .cogroup(right.groupBy(*group))
-        .applyInArrow(lambda asked, block: _best_matches(asked, block, count), _match_schema(queries))
+    # If both sides come from one table, a cogroup loses the columns that they have in common.
+    right = right.toDF(*right.columns)
+    meetings = left.groupBy(*group).cogroup(right.groupBy(*group))
+    return meetings.applyInArrow(
+        lambda asked, block: _best_matches(asked, block, count), _match_schema(queries)
     )
 
 

@@ -22,7 +22,7 @@ def bootstrap_embeddings(
     encoder: Encoder = hashed_words,
     batch: str | None = None,
 ) -> int:
-    """Embed the artists that are not stored yet, creating the table if need be; returns how many."""
+    """Embed the artists not stored yet, creating the table if need be; returns how many."""
     return table.merge(vector_rows(missing_bios(clean, table.read()), clock, encoder), batch)
 
 
@@ -41,7 +41,9 @@ def merge_actions(table: KeyedTable, batch: str) -> DataFrame:
     """The vector table, with the `action` that its last merge took on each row."""
     known = table.read(before=batch).select("artist_name", F.lit(True).alias("known"))
     written = table.changes(batch).select("artist_name", F.lit(True).alias("written"))
-    action = F.when(F.isnull("written"), "kept").when(F.col("known"), "updated").otherwise("inserted")
+    action = (
+        F.when(F.isnull("written"), "kept").when(F.col("known"), "updated").otherwise("inserted")
+    )
     sized = table.read().withColumn("dims", F.array_size("bio_embedding")).drop("bio_embedding")
     return (
         sized.join(written, "artist_name", "left")

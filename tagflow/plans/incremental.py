@@ -52,7 +52,7 @@ class IncrementalRefresh:
         self.totals = KeyedTable(spark, f"{state}/pair_totals", _TOTALS, PAIR)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> str:
-        """Apply log rows and return the batch name. Rows that were applied before change nothing."""
+        """Apply log rows and return the batch name. Rows applied before change nothing."""
         for unfinished in self.winners.batches()[-1:]:
             self._propagate(unfinished)
         batch = batch or new_batch_name()
@@ -61,7 +61,8 @@ class IncrementalRefresh:
         return batch
 
     def _update_winners(self, rows: DataFrame, batch: str) -> None:
-        best = valid_observations(rows).groupBy(artist_key()).agg(F.max(precedence()).alias("winner"))
+        winner = F.max(precedence()).alias("winner")
+        best = valid_observations(rows).groupBy(artist_key()).agg(winner)
         if not self.winners.exists():
             self.winners.merge(best.withColumn("replaced", F.lit(None).cast(_REPLACED)), batch)
             return
@@ -84,7 +85,7 @@ class IncrementalRefresh:
             return
 
         def is_behind(table: KeyedTable | None) -> bool:
-            return table is not None and batch not in table.batches()
+            return table is not None and not table.has_batch(batch)
 
         def publish(table: KeyedTable, rows: DataFrame, listed: Column) -> None:
             if batch == applied[0]:
@@ -103,14 +104,15 @@ class IncrementalRefresh:
             publish(self.pairs, with_average(affected), listed)
 
     def _update_totals(self, batch: str) -> None:
-        """Add the pairs of the batch's new winners and take back those of the rows they replaced."""
+        """Add the pairs of the batch's new winners and take back those of the old ones."""
         signed = F.create_map(
             F.lit(1), F.struct("winner.listeners", "winner.tags"), F.lit(-1), "replaced"
         )
         artists = (
             self.winners.changes(batch)
             .select(F.explode(signed).alias("sign", "row"))
-            .select("sign", "row.listeners", parsed_once(parse_tags(F.col("row.tags"))).alias("tags"))
+            .select("sign", "row.*")
+            .withColumn("tags", parsed_once(parse_tags(F.col("tags"))))
         )
         differences = pair_totals(artists, F.col("sign")).withColumn("was_listed", F.lit(False))
         if not self.totals.exists():

@@ -1,8 +1,9 @@
 """Writing to the log: landed crawls with their ledger rows, and staged batches.
 
-Ingesting crawls takes two writes that cannot be one. The ledger rows are therefore put down first as
-a receipt, under the name of the log batch they describe. Whoever comes next finds receipts whose log
-rows are stored and completes them, so a crawl is never compared with its own rows or written twice.
+Ingesting crawls takes two writes that cannot be one. The ledger rows are therefore put down first
+as a receipt, under the name of the log batch they describe. Whoever comes next finds receipts whose
+log rows are stored and completes them, so a crawl is never compared with its own rows or written
+twice.
 """
 
 import time
@@ -17,6 +18,7 @@ from tagflow.operators.gates import SUCCESS
 from tagflow.operators.snowball import snowball
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import ARTISTS_RAW, RUN_LEDGER
+from tagflow.session import concurrently
 from tagflow.sources.scratch import materialize, write_scratch
 from tagflow.sources.staging import accepted_rows, conform_rows
 from tagflow.sources.stored import AppendLog, new_batch_name
@@ -62,9 +64,11 @@ def append_crawl_rows(
     pending = write_scratch(crawls.join(warehouse.ledger.read(), "run_id", "left_anti"))
     if not pending.count:
         return 0
-    walk = snowball(pending.rows, responses, settings)
-    refreshed = refresh_existing(
-        pending.rows, responses, warehouse.log.read(), settings.listener_drift_pct
+    log, drift = warehouse.log.read(), settings.listener_drift_pct
+    walk, refreshed = concurrently(
+        warehouse.spark,
+        lambda: snowball(pending.rows, responses, settings),
+        lambda: materialize(refresh_existing(pending.rows, responses, log, drift)),
     )
     rows = materialize(union_run_rows(refreshed, walk.seed_rows, walk.discovered))
     summary = run_summary(pending.rows, rows, walk.queued, time.monotonic() - started, settings)
@@ -79,7 +83,7 @@ def append_runs(warehouse: Warehouse) -> list[str]:
     recorded = []
     for batch in sorted(set(receipts.batches()) - set(ledger.batches())):
         runs = receipts.read_batches([batch])
-        if batch not in warehouse.log.batches():
+        if not warehouse.log.has_batch(batch):
             runs = runs.where(F.col("rows_written") == 0).join(ledger.read(), "run_id", "left_anti")
         if ledger.append(runs, batch):
             recorded.append(batch)
@@ -127,7 +131,7 @@ def run_summary(
 
 def append_observations(log: AppendLog, staged: DataFrame, batch: str | None = None) -> Appended:
     """Append the staged rows that fit the log's types. A stored batch name is not written again."""
-    if batch in log.batches():
+    if batch and log.has_batch(batch):
         return Appended(written=0, discarded=0)
     judged = Observation()
     conformed = conform_rows(staged).observe(judged, F.count("reject_reason").alias("discarded"))

@@ -28,7 +28,11 @@ def refresh_derived(warehouse: Warehouse, log: DataFrame) -> None:
 
 
 def record_metrics(
-    warehouse: Warehouse, log: DataFrame, clean: DataFrame, clock: datetime, batch: str | None = None
+    warehouse: Warehouse,
+    log: DataFrame,
+    clean: DataFrame,
+    clock: datetime,
+    batch: str | None = None,
 ) -> DataFrame:
     """Measure every attached metric, append the values to the metric history and return them."""
     tables = {LOG_TABLE: log, CLEAN_TABLE: clean}

@@ -1,6 +1,7 @@
 """The stored tables of one deployment, and the rules attached to them."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ from tagflow.operators.cooccurrence import PAIR
 from tagflow.operators.gates import STANDARD_ROW_RULES, RowCountRule
 from tagflow.operators.policy import PAIR_VISIBILITY, RowPolicy
 from tagflow.operators.quality import STANDARD_METRICS, AttachedMetric
+from tagflow.session import concurrently
 from tagflow.sources.stored import AppendLog, KeyedTable
 from tagflow.sources.tables import scan_table
 
@@ -20,8 +22,8 @@ INITIAL_LOAD = "initial"
 class Warehouse:
     """All tables under one location.
 
-    The `raw` layer holds what ingestion wrote, `analytics` what is derived from it, and `state` what
-    jobs need in order to resume. Nothing is read or written until a job asks for it.
+    The `raw` layer holds what ingestion wrote, `analytics` what is derived from it, and `state`
+    what jobs need in order to resume. Nothing is read or written until a job asks for it.
     """
 
     def __init__(
@@ -61,9 +63,14 @@ class Warehouse:
 
         A table that already holds something is left alone, and a missing input loads nothing.
         """
-        logs = {"artists_raw": self.log, "run_ledger": self.ledger, "metric_results": self.measurements}
-        for name in names:
-            table = self.embeddings if name == "artist_embeddings" else logs[name]
-            if not table.exists():
-                write = table.replace if table is self.embeddings else table.append
-                write(scan_table(self.spark, data_dir, name, missing_ok=True), INITIAL_LOAD)
+        concurrently(self.spark, *(partial(self._load, data_dir, name) for name in names))
+
+    def _load(self, data_dir: str, name: str) -> None:
+        table, write = {
+            "artists_raw": (self.log, self.log.append),
+            "run_ledger": (self.ledger, self.ledger.append),
+            "metric_results": (self.measurements, self.measurements.append),
+            "artist_embeddings": (self.embeddings, self.embeddings.replace),
+        }[name]
+        if not table.exists():
+            write(scan_table(self.spark, data_dir, name, missing_ok=True), INITIAL_LOAD)

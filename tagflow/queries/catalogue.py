@@ -14,6 +14,7 @@ from tagflow.plans.deploy import Deployment
 from tagflow.plans.refresh import refresh_clean, refresh_derived
 from tagflow.queries.common import LAST_MONTH, fresh_warehouse, read_log, read_tagged
 from tagflow.schemas import ARTISTS_RAW
+from tagflow.sources.scratch import materialize
 
 # Every log row with its artist, parsed tags and tier, and its place among all rows, best first.
 RANKED_LOG_SQL = """
@@ -89,7 +90,7 @@ def refresh_derived_tables(
     builds = [log.where(F.col("run_ts") < instant(first_build_before)), log]
     for build_no, rows in enumerate(builds, start=1):
         refresh_derived(warehouse, rows)
-        sizes += [
+        stored = [
             table.read().agg(
                 F.lit(build_no).alias("build_no"),
                 F.lit(name).alias("table_name"),
@@ -98,6 +99,7 @@ def refresh_derived_tables(
             )
             for name, (table, listeners) in audiences.items()
         ]
+        sizes.append(materialize(reduce(DataFrame.unionByName, stored)))
     return reduce(DataFrame.unionByName, sizes)
 
 

@@ -65,14 +65,14 @@ def snowball_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the landed crawls into copies of the log and ledger, and return the new ledger rows."""
+    """Ingest landed crawls into copies of the log and ledger, and return the new ledger rows."""
     warehouse = fresh_warehouse(spark, data_dir, "artists_raw", "run_ledger")
     ingested = ingest.ingest_run(warehouse, *_landed(spark, data_dir))
     return ingested.ledger_rows.drop("elapsed_seconds", "config")
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop before the ledger write, start twice more, and count what is stored."""
+    """A recovery drill: stop before the ledger write, start twice more, and count the rows."""
     warehouse = fresh_warehouse(spark, data_dir, "artists_raw", "run_ledger")
     crawls, responses = _landed(spark, data_dir)
     ingest.append_crawl_rows(warehouse, crawls, responses)
@@ -80,7 +80,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest.ingest_run(Warehouse(spark, warehouse.location), crawls, responses)
 
     counters = {"seed_rows": CHART_SEED, "snowball_rows": SNOWBALL, "refresh_rows": REFRESH}
-    counts = [F.count_if(F.col("source") == source).alias(name) for name, source in counters.items()]
+    counts = [F.count_if(F.col("source") == kind).alias(name) for name, kind in counters.items()]
     logged = warehouse.log.read().groupBy("run_id").agg(*counts)
     entered = warehouse.ledger.read().groupBy("run_id").agg(F.count("*").alias("ledger_rows"))
     stored = crawls.select("run_id").join(logged, "run_id", "left").join(entered, "run_id", "left")

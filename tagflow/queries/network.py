@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.operators.cooccurrence import tag_co_occurrence
-from tagflow.operators.network import centrality, communities, components
+from tagflow.operators.network import betweenness, centrality, communities, components
 from tagflow.operators.network.graph import Network
 from tagflow.queries.common import read_log, read_tagged, strip_sql
 from tagflow.queries.tags import LINKS_SQL
@@ -95,4 +95,4 @@ FROM (SELECT tag, count(*) AS degree FROM links GROUP BY tag) LEFT JOIN closed U
 
 def bridge_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of which tags bridge otherwise distant genres."""
-    return centrality.bridge_tags(tag_co_occurrence(read_tagged(spark, data_dir)))
+    return betweenness.bridge_tags(_network(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Quality metrics and the gates that judge them."""
+"""Quality metrics and the gates that act on them."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime

@@ -47,7 +47,7 @@ FROM ({_HELD_SQL}) GROUP BY tag"""
 
 
 def approx_listener_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of audience sizes within each tag, by which to judge the fixed tier limits."""
+    """The spread of audience sizes within each tag, by which to check the fixed tier limits."""
     return sketches.approx_listener_quantiles(read_tagged(spark, data_dir))
 
 

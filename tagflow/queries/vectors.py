@@ -45,10 +45,11 @@ def embed_biographies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_bootstrap(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Embed the artists missing from a copy of the vector table, and list the inserted rows."""
-    table, batch = fresh_warehouse(spark, data_dir, "artist_embeddings").embeddings, new_batch_name()
+    table = fresh_warehouse(spark, data_dir, "artist_embeddings").embeddings
+    batch = new_batch_name()
     bootstrap_embeddings(table, read_clean(spark, data_dir), clock, batch=batch)
-    dims = F.array_size("bio_embedding").alias("dims")
-    return table.changes(batch).select("artist_name", "bio_hash", "embedded_at", "source_run_id", dims)
+    inserted = table.changes(batch).withColumn("dims", F.array_size("bio_embedding"))
+    return inserted.select("artist_name", "bio_hash", "embedded_at", "source_run_id", "dims")
 
 
 EMBEDDING_BOOTSTRAP_SQL = f"""
@@ -58,7 +59,8 @@ FROM ({EMBEDDABLE_BIOS_SQL}) ANTI JOIN artist_embeddings USING (artist_name)"""
 
 def embedding_merge(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Upsert new and changed biographies into a copy of the vector table, and list all its rows."""
-    table, batch = fresh_warehouse(spark, data_dir, "artist_embeddings").embeddings, new_batch_name()
+    table = fresh_warehouse(spark, data_dir, "artist_embeddings").embeddings
+    batch = new_batch_name()
     merge_embeddings(table, read_clean(spark, data_dir), clock, batch=batch)
     return merge_actions(table, batch)
 
@@ -141,9 +143,9 @@ def similar_artists_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return about the ten most similar artists of every artist with a usable vector."""
+    neighbours = all_neighbours(usable_vectors(_stored(spark, data_dir)))
     location = fresh_location(spark, "neighbours")
-    neighbours = all_neighbours(usable_vectors(_stored(spark, data_dir)), f"{location}/index")
-    table = KeyedTable(spark, f"{location}/table", NEIGHBOURS, ["artist_name", "rank"])
+    table = KeyedTable(spark, location, NEIGHBOURS, ["artist_name", "rank"])
     table.replace(neighbours.withColumnRenamed("query", "artist_name"))
     return table.read()
 
@@ -175,3 +177,8 @@ FROM parts JOIN totals USING (tag, axis) WHERE members >= 3 GROUP BY ALL"""
 def bio_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists whose biographies best match each request's free-text phrase."""
     return phrase_search.bio_phrase_search(read_clean(spark, data_dir), _requests(spark, data_dir))
+
+
+def bio_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The biographies nearest to each request's phrase, both embedded by the default encoder."""
+    return phrase_search.bio_vector_search(read_clean(spark, data_dir), _requests(spark, data_dir))

@@ -1,5 +1,6 @@
 """Folder operations on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,10 +30,16 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted entries that Spark would read: none that start with `_` or `.`."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries())
+
+    def holds_data(self) -> bool:
+        """Whether the path is a file, or a folder with an entry that Spark would read."""
+        return any(self._entries())
+
+    def _entries(self) -> Iterator[str]:
+        for status in self._fs.listStatus(self._path) if self.exists() else ():
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                yield name
 
 
 class OwnFolder(Folder):

@@ -1,9 +1,11 @@
 """Decoding the web service's responses, as the fetcher landed them: one row per attempt."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.config import CHART_SEED, DEFAULT_CRAWL, MIN_LISTENERS
+from tagflow.config import CHART_SEED, DEFAULT_CRAWL, MIN_LISTENERS, CrawlSettings
 from tagflow.functions.json_text import is_valid_json, json_string, parsed_once, read_json
 from tagflow.functions.tags import no_tags, normalize_tags
 from tagflow.functions.text import clean_bio, strip_text, to_count
@@ -133,6 +135,32 @@ def decode_artist_info(responses: DataFrame) -> DataFrame:
     return flatten_artist_bodies(usable_responses(artist_lookups(responses)))
 
 
+@dataclass(frozen=True)
+class CrawlPages:
+    """What the discovery phase of some crawls has landed, decoded.
+
+    Documents under the listener floor lead nowhere and are left out. The others have `leads`: the
+    distinct, non-empty tags that a crawl follows from them, in order.
+    """
+
+    seed_artists: DataFrame
+    seed_tags: DataFrame
+    tag_artists: DataFrame
+    documents: DataFrame
+
+    @classmethod
+    def decode(cls, responses: DataFrame, settings: CrawlSettings = DEFAULT_CRAWL) -> "CrawlPages":
+        """Decode landed responses; nothing is read until one of the four tables is."""
+        landed = responses.where(F.col("phase") == DISCOVERY_PHASE)
+        documents = decode_artist_info(landed).where(F.col("listeners") >= settings.min_listeners)
+        return cls(
+            seed_artists=seed_rows(decode_chart(landed), settings.min_listeners),
+            seed_tags=decode_top_tags(landed),
+            tag_artists=decode_tag_artists(landed, settings.artists_per_tag),
+            documents=documents.withColumn("leads", F.array_remove(F.array_distinct("tags"), "")),
+        )
+
+
 def _list_entries(
     responses: DataFrame, method: str, holder: str, field: str, entry_type: str = "variant"
 ) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tagflow.sources.folders import Folder, OwnFolder
 
+# Small enough that what one task has written can be read by several.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -32,6 +35,13 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(shared_folder(spark), f"tagflow-{purpose}").path
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new, empty folder in the shared one that is removed when the application ends."""
+    folder = OwnFolder(shared_folder(spark), "tagflow-scratch")
+    folder.remove_at_exit()
+    return folder
+
+
 @dataclass(frozen=True)
 class Scratch:
     """A written intermediate table, with what was measured while writing it."""
@@ -49,12 +59,11 @@ class Scratch:
 def write_scratch(rows: DataFrame, **aggregates: Column) -> Scratch:
     """Write rows for the rest of the application, and aggregate them in the same pass."""
     spark = rows.sparkSession
-    folder = OwnFolder(shared_folder(spark), "tagflow-scratch")
-    folder.remove_at_exit()
-    observation = Observation()
+    folder, observation = scratch_folder(spark), Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     observed = rows.observe(observation, F.count("*").alias("_rows"), *named)
-    observed.write.mode("append").parquet(folder.path)
+    writer = observed.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(folder.path, mode="append")
     measured = dict(observation.get)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     return Scratch(stored, measured.pop("_rows"), measured, folder)

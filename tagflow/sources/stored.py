@@ -34,7 +34,7 @@ class _ParquetTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self.folder.names())
+        return self.folder.holds_data()
 
     def check_schema(self) -> None:
         """Raise SchemaMismatch if what an earlier run stored lacks the declared columns."""
@@ -79,13 +79,17 @@ class AppendLog(_ParquetTable):
         """The names of the stored batches."""
         return [name.removeprefix(self._PREFIX) for name in self.folder.names()]
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether the batch is stored."""
+        return (self.folder / f"{self._PREFIX}{batch}").exists()
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._scan(self.schema, *([self.folder.path] if self.exists() else []))
 
     def read_batches(self, batches: Collection[str]) -> DataFrame:
         """The rows of those of the named batches that are stored."""
-        paths = [self._path(self._PREFIX + name) for name in self.batches() if name in batches]
+        paths = [self._path(self._PREFIX + name) for name in batches if self.has_batch(name)]
         return self._scan(self.schema, *paths)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
@@ -141,6 +145,10 @@ class KeyedTable(_ParquetTable):
         """The names of the stored batches, oldest first."""
         return list(dict.fromkeys(version.batch for version in self._versions()))
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether the batch is stored. One that changed nothing never is."""
+        return batch in self.batches()
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the named batch was stored."""
         full, change_sets = self._layers(before)
@@ -154,8 +162,8 @@ class KeyedTable(_ParquetTable):
         changes = changes.withColumns({**keys, "_version": F.col("_metadata.file_path")})
         untouched = rows.withColumns(keys).join(changes.select(*keys), list(keys), "left_anti")
         if len(change_sets) > 1:
-            newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
         changed = changes.where(~F.col(DELETED))
         return untouched.select(self.schema.names).unionByName(changed.select(self.schema.names))
 
@@ -179,14 +187,14 @@ class KeyedTable(_ParquetTable):
         Returns the number of rows written, which is 0 for a batch that is already stored.
         """
         batch = batch or new_batch_name()
-        if batch in self.batches():
+        if self.has_batch(batch):
             return 0
         changes = rows.withColumn(DELETED, F.lit(False) if deleted is None else deleted)
         full, change_sets = self._layers()
         if full is None:
             return self.replace(changes.where(~F.col(DELETED)), batch)
         count = self._store(changes, self._change_schema, "changes", batch)
-        if len(change_sets) + 1 >= self.max_change_sets:
+        if count and len(change_sets) + 1 >= self.max_change_sets:
             self.compact()
         return count
 
@@ -217,6 +225,9 @@ class KeyedTable(_ParquetTable):
         versions = self._versions()
         version = _Version(versions[-1].number + 1 if versions else 0, kind, batch)
         hidden, count = self._write_hidden(rows, schema, required=self.key)
+        if kind == "changes" and not count:
+            hidden.remove()
+            return 0
         hidden.publish(self.folder / version.name)
         self._written[version] = hidden
         if kind == "full":

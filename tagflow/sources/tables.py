@@ -34,7 +34,7 @@ def scan_table(
     With `missing_ok`, a table that nobody has written yet is empty. Every other error is raised.
     """
     schema, path = INPUT_TABLES[name], table_path(data_dir, name)
-    if missing_ok and not Folder(spark, path).names():
+    if missing_ok and not Folder(spark, path).holds_data():
         return empty_table(spark, schema)
     return scan_parquet(spark, schema, path)
 

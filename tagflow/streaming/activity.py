@@ -13,7 +13,7 @@ from tagflow.plans.warehouse import ANALYTICS, Warehouse
 from tagflow.schemas import DATE, INSTANT, LONG, TEXT, columns
 from tagflow.sources.scratch import write_scratch
 from tagflow.sources.stored import KeyedTable
-from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, upsert_into
+from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates
 
 DAILY_ACTIVITY = columns(
     run_day=DATE, source=TEXT, row_count=LONG, invalid_rows=LONG, artists=LONG, runs=LONG
@@ -39,37 +39,49 @@ def stream_daily_activity(
 ) -> StreamingQuery:
     """Count rows, invalid rows, distinct artists and distinct runs per UTC day and source.
 
-    Streams have no distinct count. Each artist and run passes a deduplication once per day and
-    source instead, whose state is spread by those values and not by the day.
+    Streams have no distinct count, and a deduplication would send all rows of a busy run to one
+    task. An aggregation notes instead when each artist and run of a day first and last arrived;
+    those for which both are the current batch are new, and are added to the stored counts.
     """
-    group = ["run_day", "source"]
-    rows = log.withColumns(
-        {
-            "run_day": utc_date("run_ts"),
-            "source": F.coalesce("source", F.lit("unknown")),
-            "valid": is_valid_observation(),
-        }
-    )
+    summary, group = activity_table(warehouse), ["run_day", "source"]
+    valid = is_valid_observation()
     members = F.create_map(
-        F.lit("artists"), F.when(F.col("valid"), artist_key()), F.lit("runs"), "run_id"
+        F.lit("rows"),
+        F.lit(""),
+        F.lit("artists"),
+        F.when(valid, artist_key()),
+        F.lit("runs"),
+        "run_id",
     )
-    firsts = (
-        rows.select(*group, F.explode(members).alias("counter", "member"))
+    tallies = (
+        log.select(
+            utc_date("run_ts").alias("run_day"),
+            F.coalesce("source", F.lit("unknown")).alias("source"),
+            valid.alias("valid"),
+            F.current_timestamp().alias("arrived"),
+            F.explode(members).alias("counter", "member"),
+        )
         .where(F.isnotnull("member"))
-        .dropDuplicates()
-    )
-    summary = (
-        rows.select(*group, "valid")
-        .unionByName(firsts.drop("member"), allowMissingColumns=True)
-        .groupBy(*group)
+        .groupBy(*group, "counter", "member")
         .agg(
-            F.count("valid").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_if(~F.col("valid")).alias("invalid_rows"),
-            *(F.count_if(F.col("counter") == name).alias(name) for name in ("artists", "runs")),
+            (F.min("arrived") == F.max("arrived")).alias("is_new"),
         )
     )
-    checkpoint = warehouse.state_path("activity_stream")
-    return upsert_into(summary, activity_table(warehouse), checkpoint, lag)
+
+    def apply(updated: DataFrame, batch: str) -> None:
+        running, distinct = ("row_count", "invalid_rows"), ("artists", "runs")
+        counter = F.col("counter")
+        news = updated.groupBy(*group).agg(
+            *(F.max(F.when(counter == "rows", F.col(name))).alias(name) for name in running),
+            *(F.count_if((counter == name) & F.col("is_new")).alias(name) for name in distinct),
+        )
+        stored = summary.read().select(*group, F.struct(*distinct).alias("stored"))
+        totals = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in distinct}
+        merge_updates(news.join(stored, group, "left").withColumns(totals), summary, batch)
+
+    return for_each_batch(tallies, apply, warehouse.state_path("activity_stream"), lag)
 
 
 def stream_change_events(
@@ -99,9 +111,8 @@ def stream_change_events(
                 (~F.greatest("winner", "arrived").eqNullSafe(F.col("winner"))).alias("is_new"),
             )
         )
-        steps = timeline_steps(
-            entries.rows.select("artist_key", "winner.*", "was_known", "is_new"), "was_known", "is_new"
-        )
+        flags = ("was_known", "is_new")
+        steps = timeline_steps(entries.rows.select("artist_key", "winner.*", *flags), *flags)
         listed = F.isnotnull("previous") & is_change()
         revised = (F.col("is_new") | F.col("previous.is_new")) & (listed | F.col("was_known"))
         # The timelines go last: once they hold the batch, a replay finds nothing new in it.

@@ -26,7 +26,7 @@ from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import ARTISTS_RAW
 from tagflow.sources.scratch import write_scratch
 from tagflow.sources.stored import AppendLog
-from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, upsert_into
+from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates
 
 Clock = Callable[[], datetime]
 
@@ -43,8 +43,11 @@ def stream_artists_clean(
     log: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG
 ) -> StreamingQuery:
     """Keep the clean table current. A batch reads and writes only the artists that it touches."""
-    checkpoint = warehouse.state_path("clean_stream")
-    return upsert_into(_changed_winners(log), warehouse.clean, checkpoint, lag, ~tagged_or_seed())
+
+    def apply(winners: DataFrame, batch: str) -> None:
+        merge_updates(winners, warehouse.clean, batch, deleted=~tagged_or_seed())
+
+    return for_each_batch(_changed_winners(log), apply, warehouse.state_path("clean_stream"), lag)
 
 
 def stream_tag_co_occurrence(
@@ -70,7 +73,7 @@ def stream_metrics(
 
     def apply(rows: DataFrame, batch: str) -> None:
         received.append(rows, batch)
-        if batch in received.batches():
+        if received.has_batch(batch):
             refresh.apply(rows, batch)
             record_metrics(warehouse, received.read(), warehouse.clean.read(), clock(), batch)
 

@@ -15,7 +15,7 @@ from tagflow.sources.responses import (
 )
 from tagflow.sources.staging import conform_rows, reject_reason
 from tagflow.sources.stored import AppendLog, KeyedTable
-from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, upsert_into
+from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates
 
 ARTIST_DOCUMENTS = columns(
     run_id=TEXT,
@@ -56,10 +56,14 @@ def stream_artist_documents(
     An earlier attempt that arrives late replaces the stored document, or removes it if it is an
     error.
     """
-    answers = settled_requests(artist_lookups(responses))
-    documents = flatten_artist_bodies(answers, carries_data().alias("usable"))
-    checkpoint = warehouse.state_path("document_stream")
-    return upsert_into(documents, documents_table(warehouse), checkpoint, lag, ~F.col("usable"))
+    stored = documents_table(warehouse)
+
+    def apply(answers: DataFrame, batch: str) -> None:
+        documents = flatten_artist_bodies(answers, carries_data().alias("usable"))
+        merge_updates(documents, stored, batch, deleted=~F.col("usable"))
+
+    settled = settled_requests(artist_lookups(responses))
+    return for_each_batch(settled, apply, warehouse.state_path("document_stream"), lag)
 
 
 def stream_append_observations(

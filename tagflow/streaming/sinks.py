@@ -27,20 +27,12 @@ def for_each_batch(
     return writer.trigger(**trigger).foreachBatch(run).start()
 
 
-def upsert_into(
-    changes: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    lag: str | None,
-    deleted: Column | None = None,
-) -> StreamingQuery:
-    """Start merging the rows that a streaming aggregation updates into a keyed table."""
-
-    def apply(rows: DataFrame, batch: str) -> None:
-        if batch in table.batches():
-            # The aggregation commits its state only if the replayed batch is read again.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.merge(rows, batch, deleted)
-
-    return for_each_batch(changes, apply, checkpoint, lag)
+def merge_updates(
+    rows: DataFrame, table: KeyedTable, batch: str, deleted: Column | None = None
+) -> None:
+    """Merge a batch of rows that a streaming aggregation has updated into a keyed table."""
+    if table.has_batch(batch):
+        # The aggregation commits its state only if the replayed batch is read again.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.merge(rows, batch, deleted)
