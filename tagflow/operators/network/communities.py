@@ -29,7 +29,7 @@ def tag_communities(network: Network) -> DataFrame:
     return named.drop("group")
 
 
-def _merge_groups(network: Network, level: int = 0) -> DataFrame:
+def _merge_groups(network: Network, level: int = 0, last_gain: float = 0) -> DataFrame:
     """Each `tag` with its `group`, after merging on this and all coarser levels.
 
     A node joins its best neighbour if that is the heavier of the two and stays where it is. Groups
@@ -51,14 +51,16 @@ def _merge_groups(network: Network, level: int = 0) -> DataFrame:
             "tag", F.coalesce("target", "tag").alias("group")
         )
     )
-    if not offers.count or offers.measured["gain"] < _MIN_MERGE_GAIN:
+    # In a dense network the first merges gain little, so a small gain that is growing goes on.
+    gain = offers.measured["gain"]
+    if not offers.count or gain < min(_MIN_MERGE_GAIN, last_gain):
         return groups
 
     # Every link is listed twice, so halving restores its weight, inside a group as well.
     between = network.between(groups)
     edges = between.groupBy(F.least("group", "other_group"), F.greatest("group", "other_group"))
     coarser = Network.of(edges.agg(F.shiftright(F.sum("weight"), 1)))
-    merged = _merge_groups(coarser, level + 1).toDF("group", "merged")
+    merged = _merge_groups(coarser, level + 1, gain).toDF("group", "merged")
     return materialize(groups.join(merged, "group").select("tag", F.col("merged").alias("group")))
 
 

@@ -16,7 +16,7 @@ _LENGTH_WEIGHT = 0.75
 
 _FEEDBACK_BIOS = 10
 _FEEDBACK_WORDS = 5
-_FEEDBACK_SHARE = 0.3
+_FEEDBACK_SHARE = 0.2
 
 
 def bio_phrase_search(clean: DataFrame, requests: DataFrame, count: int = 10) -> DataFrame:
@@ -59,6 +59,7 @@ def bio_phrase_search(clean: DataFrame, requests: DataFrame, count: int = 10) ->
     leaders = materialize(best_bios(asked, _FEEDBACK_BIOS).select("request_id", "artist_name"))
     typical = (
         leaders.join(bios.rows, "artist_name")
+        .dropDuplicates(["request_id", "words"])
         .select("request_id", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("request_id", "word")
         .count()

@@ -84,7 +84,7 @@ def measure_tables(
     clock: datetime,
     attached: Sequence[AttachedMetric] = STANDARD_METRICS,
 ) -> DataFrame:
-    """One row of metric history per attached metric, and whether its value is `as_expected`.
+    """One row of metric history per attached metric, measured on its whole table.
 
     The metrics of a table that need no preparation share a single pass over it.
     """
@@ -101,29 +101,20 @@ def measure_tables(
                 passes.append(_measure(prepared, table_name, [(each.metric, prepared.columns)]))
         if shared:
             passes.append(_measure(table, table_name, shared))
-    return reduce(DataFrame.unionByName, passes).select(
-        "metric_name",
-        "table_name",
-        "value",
-        instant(clock).alias("measurement_time"),
-        "as_expected",
-    )
+    return reduce(DataFrame.unionByName, passes).withColumn("measurement_time", instant(clock))
 
 
 def _measure(
     rows: DataFrame, table_name: str, metrics: Sequence[tuple[Metric, Sequence[str]]]
 ) -> DataFrame:
-    results = []
-    for metric, columns in metrics:
-        value = metric.aggregate(*map(F.col, columns)).cast("double")
-        results.append(
-            F.struct(
-                F.lit(metric.name).alias("metric_name"),
-                F.lit(table_name).alias("table_name"),
-                value.alias("value"),
-                metric.expected(value).alias("as_expected"),
-            )
+    results = [
+        F.struct(
+            F.lit(metric.name).alias("metric_name"),
+            F.lit(table_name).alias("table_name"),
+            metric.aggregate(*map(F.col, columns)).cast("double").alias("value"),
         )
+        for metric, columns in metrics
+    ]
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
@@ -152,7 +143,7 @@ def as_expected(attached: Sequence[AttachedMetric]) -> Column:
         F.when(F.col("metric_name") == each.metric.name, each.metric.expected(value))
         for each in attached
     ]
-    return F.coalesce(*known, _at_most_zero(value))
+    return F.coalesce(*known, _at_most_zero(value)).alias("as_expected")
 
 
 def latest_measurements(
@@ -161,7 +152,7 @@ def latest_measurements(
     """The newest `value` of each metric on each table, and whether it is `as_expected`."""
     newest = F.max(F.struct("measurement_time", "value"))["value"].alias("value")
     latest = results.groupBy("metric_name", "table_name").agg(newest)
-    return latest.withColumn("as_expected", as_expected(attached))
+    return latest.select("*", as_expected(attached))
 
 
 def metric_breaches(

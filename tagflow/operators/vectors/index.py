@@ -37,7 +37,11 @@ _SCORES_AT_ONCE = 4_000_000
 
 
 def learn_cells(vectors: DataFrame, rows: int, cells: int, passes: int = 2) -> np.ndarray:
-    """Up to `cells` k-means centres for a table of `rows` packed vectors, learned from a sample."""
+    """Up to `cells` k-means centres for a table of `rows` packed vectors.
+
+    The centres only decide how evenly vectors are later spread over cells, never which of them are
+    stored, so some dozens per cell are enough to learn them from.
+    """
     centres = sample_vectors(vectors, cells).astype(np.float32)
     one_in = max(rows // (_TRAINING_ROWS_PER_CELL * max(cells, 1)), 1)
     training = vectors.where(F.xxhash64("name") % one_in == 0)

@@ -11,6 +11,8 @@ Each table is updated from the stored changes of the one before it, under the sa
 batch that stopped halfway is completed before the next one starts.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,10 @@ from tagflow.schemas import ARTISTS_CLEAN, FLAG, LONG, TEXT, columns
 from tagflow.sources.scratch import write_scratch
 from tagflow.sources.stored import DELETED, KeyedTable, new_batch_name
 
+CLEAN = "clean"
+PAIRS = "pairs"
+
 _REPLACED = columns(listeners=LONG, tags=TEXT)
-_WINNERS = columns(artist_key=TEXT, winner=winner_type(), replaced=_REPLACED)
 _TOTALS = columns(tag_a=TEXT, tag_b=TEXT, **dict.fromkeys(PAIR_TOTALS, LONG), was_listed=FLAG)
 
 
@@ -43,13 +47,14 @@ class IncrementalRefresh:
     The first batch must hold the whole log so far; the tables it maintains are replaced by it.
     """
 
-    def __init__(self, warehouse: Warehouse, clean: bool = True, pairs: bool = True):
-        spark = warehouse.spark
-        self.clean = warehouse.clean if clean else None
-        self.pairs = warehouse.pairs if pairs else None
-        state = warehouse.state_path("_and_".join(["clean"] * clean + ["pairs"] * pairs))
-        self.winners = KeyedTable(spark, f"{state}/winners", _WINNERS, ["artist_key"])
-        self.totals = KeyedTable(spark, f"{state}/pair_totals", _TOTALS, PAIR)
+    def __init__(self, warehouse: Warehouse, tables: Collection[str] = (CLEAN, PAIRS)):
+        self.clean = warehouse.clean if CLEAN in tables else None
+        self.pairs = warehouse.pairs if PAIRS in tables else None
+        self._through = "source" if CLEAN in tables else "tags"
+        state = warehouse.state_path("_and_".join(sorted(tables)))
+        winners = columns(artist_key=TEXT, winner=winner_type(self._through), replaced=_REPLACED)
+        self.winners = KeyedTable(warehouse.spark, f"{state}/winners", winners, ["artist_key"])
+        self.totals = KeyedTable(warehouse.spark, f"{state}/pair_totals", _TOTALS, PAIR)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> str:
         """Apply log rows and return the batch name. Rows applied before change nothing."""
@@ -61,7 +66,7 @@ class IncrementalRefresh:
         return batch
 
     def _update_winners(self, rows: DataFrame, batch: str) -> None:
-        winner = F.max(precedence()).alias("winner")
+        winner = F.max(precedence(self._through)).alias("winner")
         best = valid_observations(rows).groupBy(artist_key()).agg(winner)
         if not self.winners.exists():
             self.winners.merge(best.withColumn("replaced", F.lit(None).cast(_REPLACED)), batch)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.cooccurrence import tag_co_occurrence
-from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, measure_tables
+from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, as_expected, measure_tables
 from tagflow.plans.warehouse import Warehouse
-from tagflow.sources.scratch import materialize
+from tagflow.sources.stored import new_batch_name
 
 
 def refresh_clean(warehouse: Warehouse, log: DataFrame) -> int:
@@ -35,7 +35,7 @@ def record_metrics(
     batch: str | None = None,
 ) -> DataFrame:
     """Measure every attached metric, append the values to the metric history and return them."""
-    tables = {LOG_TABLE: log, CLEAN_TABLE: clean}
-    measured = materialize(measure_tables(tables, clock, warehouse.metrics))
-    warehouse.measurements.append(measured.coalesce(1), batch)
-    return measured
+    history, batch = warehouse.measurements, batch or new_batch_name()
+    measured = measure_tables({LOG_TABLE: log, CLEAN_TABLE: clean}, clock, warehouse.metrics)
+    history.append(measured.coalesce(1), batch)
+    return history.read_batches([batch]).select("*", as_expected(warehouse.metrics))

@@ -61,7 +61,7 @@ class Warehouse:
     def load(self, data_dir: str, *names: str) -> None:
         """Copy the named input tables in as the first contents of their stored tables.
 
-        A table that already holds something is left alone, and a missing input loads nothing.
+        A table that already holds rows is left alone, and a missing input loads nothing.
         """
         concurrently(self.spark, *(partial(self._load, data_dir, name) for name in names))
 
@@ -72,5 +72,5 @@ class Warehouse:
             "metric_results": (self.measurements, self.measurements.append),
             "artist_embeddings": (self.embeddings, self.embeddings.replace),
         }[name]
-        if not table.exists():
+        if table.read().isEmpty():
             write(scan_table(self.spark, data_dir, name, missing_ok=True), INITIAL_LOAD)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.plans import ingest
-from tagflow.plans.incremental import IncrementalRefresh, clean_changes, pair_changes
+from tagflow.plans.incremental import CLEAN, PAIRS, IncrementalRefresh, clean_changes, pair_changes
 from tagflow.plans.warehouse import INITIAL_LOAD
 from tagflow.queries.catalogue import ARTISTS_CLEAN_SQL, TAG_CO_OCCURRENCE_SQL, with_log_sql
 from tagflow.queries.common import fresh_warehouse, read_log
@@ -80,7 +80,7 @@ def _apply_staged_batch(spark: SparkSession, data_dir: str, refresh: Incremental
 def incremental_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the staged batch to a stored clean table, and list the artists that it changes."""
     warehouse = fresh_warehouse(spark, data_dir)
-    batch = _apply_staged_batch(spark, data_dir, IncrementalRefresh(warehouse, pairs=False))
+    batch = _apply_staged_batch(spark, data_dir, IncrementalRefresh(warehouse, [CLEAN]))
     return clean_changes(warehouse.clean, batch)
 
 
@@ -100,7 +100,7 @@ FROM gone FULL JOIN come ON upper(gone.artist_name) = upper(come.artist_name)"""
 def incremental_pair_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the staged batch to a stored pair table, and list every pair before and after."""
     warehouse = fresh_warehouse(spark, data_dir)
-    batch = _apply_staged_batch(spark, data_dir, IncrementalRefresh(warehouse, clean=False))
+    batch = _apply_staged_batch(spark, data_dir, IncrementalRefresh(warehouse, [PAIRS]))
     return pair_changes(warehouse.pairs, batch)
 
 

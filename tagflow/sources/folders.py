@@ -55,6 +55,7 @@ class OwnFolder(Folder):
         self.path, self._path = target.path, target._path
 
     def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

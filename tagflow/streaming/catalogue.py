@@ -20,7 +20,7 @@ from tagflow.operators.cleaning import (
 from tagflow.operators.quality import LOG_TABLE
 from tagflow.operators.vectors.embedding import Encoder, hashed_words
 from tagflow.plans.embeddings import merge_embeddings
-from tagflow.plans.incremental import IncrementalRefresh
+from tagflow.plans.incremental import CLEAN, PAIRS, IncrementalRefresh
 from tagflow.plans.refresh import record_metrics
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import ARTISTS_RAW
@@ -54,7 +54,7 @@ def stream_tag_co_occurrence(
     log: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG
 ) -> StreamingQuery:
     """Keep the pair table current, taking back what retagged or removed artists had added."""
-    refresh = IncrementalRefresh(warehouse, clean=False)
+    refresh = IncrementalRefresh(warehouse, [PAIRS])
     return for_each_batch(log, refresh.apply, warehouse.state_path("pair_stream"), lag)
 
 
@@ -69,7 +69,7 @@ def stream_metrics(
     watched = {"run_id"}.union(*(m.columns for m in warehouse.metrics if m.table_name == LOG_TABLE))
     schema = StructType([field for field in ARTISTS_RAW if field.name in watched])
     received = AppendLog(warehouse.spark, warehouse.state_path("measured_rows"), schema)
-    refresh = IncrementalRefresh(warehouse, pairs=False)
+    refresh = IncrementalRefresh(warehouse, [CLEAN])
 
     def apply(rows: DataFrame, batch: str) -> None:
         received.append(rows, batch)

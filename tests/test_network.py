@@ -152,3 +152,9 @@ def test_communities_recover_planted_groups_from_noise(spark):
     labels = in_order(tag_communities(Network.of(pairs_of(spark, edges))), names, "community")
     assert_connected_and_named(names, weights, labels)
     assert modularity(weights, labels) > modularity(weights, np.arange(90) // 30) - 0.03
+
+
+def test_large_cliques_become_communities_although_their_first_merges_gain_little(spark):
+    edges = [(f"{c}{a}", f"{c}{b}", 3) for c in "xy" for a, b in combinations(range(260), 2)]
+    communities = tag_communities(Network.of(pairs_of(spark, edges))).drop("tag").distinct()
+    assert tuples(communities) == [("x0", 260), ("y0", 260)]

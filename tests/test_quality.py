@@ -6,15 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagflow.operators import gates
-from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, Metric, measure_tables
+from tagflow.operators.quality import (
+    CLEAN_TABLE,
+    LOG_TABLE,
+    STANDARD_METRICS,
+    Metric,
+    as_expected,
+    measure_tables,
+)
 from tagflow.queries import quality
 from tagflow.schemas import ARTISTS_CLEAN, METRIC_RESULTS, RUN_LEDGER
 from tests.rows import day, sighting, table, tuples
 
 
-def measured(spark, log, clean, **options):
+def measured(spark, log, clean, attached=STANDARD_METRICS):
     tables = {LOG_TABLE: table(spark, log), CLEAN_TABLE: table(spark, clean, ARTISTS_CLEAN)}
-    return tuples(measure_tables(tables, day(0), **options), "metric_name", "value", "as_expected")
+    results = measure_tables(tables, day(0), attached)
+    return tuples(results.select("metric_name", "value", as_expected(attached)))
 
 
 def reading(value, on, metric="DMF_DUPLICATE_ARTISTS", table_name="ARTISTS_CLEAN"):
