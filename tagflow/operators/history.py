@@ -18,7 +18,8 @@ from tagflow.operators.cleaning import (
     tagged_or_seed,
     valid_observations,
 )
-from tagflow.operators.skew import number_stretches, salted_join, top_per_group, with_previous
+from tagflow.operators.series import Series
+from tagflow.operators.skew import salted_join, top_per_group
 from tagflow.schemas import DOUBLE, FLAG, INSTANT, LONG, TEXT, columns
 from tagflow.sources.scratch import materialize
 
@@ -38,12 +39,16 @@ def timelines(rows: DataFrame, through: str = "tags") -> DataFrame:
     return latest_per_artist(rows, through, _at=F.col("run_ts")).drop("_at")
 
 
+def _per_artist(log: DataFrame) -> Series:
+    return Series.drawn_from(log, ["artist_key"], "run_ts")
+
+
 def artist_versions(log: DataFrame) -> DataFrame:
     """Each artist's periods of unchanged tier and tags, without gaps or overlaps."""
     entries = describe_winners(timelines(valid_observations(log))).select(
         "artist_key", "run_ts", "popularity_tier", tag_set("tags").alias("tag_set")
     )
-    numbered = number_stretches(entries, ["artist_key"], "run_ts", "popularity_tier", "tag_set")
+    numbered = _per_artist(log).number_stretches(entries, "popularity_tier", "tag_set")
     versions = numbered.groupBy("artist_key", "stretch_no", "popularity_tier", "tag_set").agg(
         F.min("run_ts").alias("valid_from"),
         F.max_by("next_time", "run_ts").alias("valid_to"),
@@ -65,11 +70,11 @@ def enriched_observations(log: DataFrame) -> DataFrame:
     return valid_observations(log).where(~F.col("source").eqNullSafe(CHART_SEED))
 
 
-def timeline_steps(entries: DataFrame, *carried: str) -> DataFrame:
+def timeline_steps(entries: DataFrame, series: Series, *carried: str) -> DataFrame:
     """Each timeline entry compared with the one before it, which is null for an artist's first."""
     values = ("listeners", "tags", *carried)
     parsed = describe_winners(entries).select("artist_key", "run_ts", *values)
-    steps = with_previous(parsed, ["artist_key"], "run_ts", *values).withColumns(
+    steps = series.with_previous(parsed, *values).withColumns(
         {
             "previous_ts": F.col("previous.run_ts"),
             "old_listeners": F.col("previous.listeners"),
@@ -82,7 +87,7 @@ def timeline_steps(entries: DataFrame, *carried: str) -> DataFrame:
 
 def artist_change_events(log: DataFrame) -> DataFrame:
     """The refresh job's change rule, applied to every two successive sightings of an artist."""
-    steps = timeline_steps(timelines(enriched_observations(log)))
+    steps = timeline_steps(timelines(enriched_observations(log)), _per_artist(log))
     return steps.where(F.isnotnull("previous") & is_change()).select(CHANGE_EVENTS.names)
 
 
@@ -101,7 +106,8 @@ def tag_churn(log: DataFrame) -> DataFrame:
         F.lit(True), F.array_except(now, before), F.lit(False), F.array_except(before, now)
     )
     events = (
-        with_previous(entries, ["artist_key"], "run_ts", "tag_set")
+        _per_artist(log)
+        .with_previous(entries, "tag_set")
         .where(now != before)
         .select("artist_key", "run_ts", F.explode(moves).alias("is_gain", "tags"))
         .withColumn("tag", F.explode("tags"))

@@ -13,7 +13,7 @@ from tagflow.functions.measures import popularity_tier, safe_percent
 from tagflow.functions.tags import is_empty_list
 from tagflow.functions.text import has_text
 from tagflow.functions.times import instant
-from tagflow.operators.skew import number_stretches
+from tagflow.operators.series import Series
 
 # The names under which the metric history knows the log and the clean table.
 LOG_TABLE = "ARTISTS_RAW"
@@ -167,7 +167,8 @@ def metric_breaches(
         .agg(F.bool_or(~as_expected(attached)).alias("bad"), F.max(value).alias("value"))
     )
     return (
-        number_stretches(times, series, "measurement_time", "bad")
+        Series(series, "measurement_time")
+        .number_stretches(times, "bad")
         .where("bad")
         .groupBy(*series, "stretch_no")
         .agg(

@@ -71,8 +71,8 @@ def approx_listener_quantiles(
     )
 
 
-def approx_frequent_pairs(log: DataFrame, min_share: float = 0.004) -> DataFrame:
-    """The tag pairs that at least `min_share` of all log rows hold, valid or not.
+def approx_frequent_pairs(log: DataFrame, one_in: int = 250) -> DataFrame:
+    """The tag pairs that at least one log row in `one_in` holds, valid or not.
 
     Both tags of such a pair are that common themselves, and few tags can be. Lists are cut down to
     those before pairing, which leaves so few pairs that they can be counted without error.
@@ -81,7 +81,7 @@ def approx_frequent_pairs(log: DataFrame, min_share: float = 0.004) -> DataFrame
     lists = write_scratch(
         texts.withColumn("tags", tag_set(parse_tags(F.col("tags")))), total=F.sum("rows")
     )
-    is_common = F.col("rows") >= min_share * (lists.measured["total"] or 0)
+    is_common = F.col("rows") * one_in >= (lists.measured["total"] or 0)
     common_tags = (
         lists.rows.select(F.explode("tags").alias("tag"), "rows")
         .groupBy("tag")

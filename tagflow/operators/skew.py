@@ -1,12 +1,11 @@
-"""Joins, rankings and ordered scans that stay spread out when one key holds much of the data."""
+"""Joins, rankings and running totals that stay spread out when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.functions.times import HOUR, period_no
 from tagflow.sources.scratch import materialize
 
 ROWS_PER_SALT = 250_000
@@ -116,7 +115,8 @@ def running_total(
         .agg(F.sum(value).alias("_total"))
         .select(*keys, "_bucket", (F.sum("_total").over(earlier) - F.col("_total")).alias("_start"))
     )
-    so_far = _so_far(Window.partitionBy(*keys, "_bucket").orderBy(*order))
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         bucketed.join(offsets, [*keys, "_bucket"])
         .withColumn(name, F.col("_start") + F.sum(value).over(so_far))
@@ -131,65 +131,3 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) ->
         materialize(ranged), keys, [order], bucket=F.col("_range"), value=F.lit(1), name=name
     )
     return numbered.drop("_range")
-
-
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *carried: str) -> DataFrame:
-    """Add `previous`: the time and `carried` columns of the group's row before, or null.
-
-    Times must be distinct within a group. Rows find their neighbour within their own hour; only
-    the first and last row of each hour then meet the rest of their group.
-    """
-    entry = F.struct(time, *carried)
-    hourly = _within_hour(keys, time)
-    local = _by_hour(rows, keys, time).withColumn("_inner", F.lag(entry).over(hourly))
-    previous = F.coalesce("_inner", F.lag(entry).over(_across_hours(keys, time)))
-    return local.select(*rows.columns, previous.alias("previous"))
-
-
-def number_stretches(rows: DataFrame, keys: Sequence[str], time: str, *state: str) -> DataFrame:
-    """Number each group's unbroken stretches of equal `state`.
-
-    Adds `stretch_no`, from 1, and `next_time`, the time of the group's next row. As in
-    `with_previous`, no task sees more of a group than one hour, or two rows per hour.
-    """
-    hourly, across = _within_hour(keys, time), _across_hours(keys, time)
-
-    def differs(window: WindowSpec) -> Column:
-        return (~F.col("_state").eqNullSafe(F.lag("_state").over(window))).cast("int")
-
-    local = (
-        _by_hour(rows.withColumn("_state", F.struct(*state)), keys, time)
-        .withColumns({"_starts": differs(hourly), "_next": F.lead(time).over(hourly)})
-        .withColumn("_local_no", F.sum("_starts").over(_so_far(hourly)))
-    )
-    same_hour = F.col("_hour") == F.lag("_hour").over(across)
-    started_in_hour = F.col("_local_no") - F.lag("_local_no").over(across)
-    stitched = local.withColumns(
-        {
-            "_step": F.when(same_hour, started_in_hour).otherwise(differs(across)),
-            "next_time": F.coalesce("_next", F.lead(time).over(across)),
-        }
-    ).withColumn("_edge_no", F.sum("_step").over(_so_far(across)))
-    stretch_no = F.first("_edge_no").over(_so_far(hourly)) + F.col("_local_no") - 1
-    return stitched.select(*rows.columns, stretch_no.alias("stretch_no"), "next_time")
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _by_hour(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add `_hour`, and `_lane`: null for the first and last row of an hour, else the hour."""
-    hourly = _within_hour(keys, time)
-    inside = F.lag(time).over(hourly).isNotNull() & F.lead(time).over(hourly).isNotNull()
-    return rows.withColumn("_hour", period_no(time, HOUR)).withColumn(
-        "_lane", F.when(inside, F.col("_hour"))
-    )
-
-
-def _within_hour(keys: Sequence[str], time: str) -> WindowSpec:
-    return Window.partitionBy(*keys, "_hour").orderBy(time)
-
-
-def _across_hours(keys: Sequence[str], time: str) -> WindowSpec:
-    return Window.partitionBy(*keys, "_lane").orderBy(time)

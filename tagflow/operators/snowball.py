@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.config import CHART_SEED, DEFAULT_CRAWL, SNOWBALL, CrawlSettings
-from tagflow.operators.skew import number_rows
+from tagflow.operators.skew import number_rows, prefilter, salted_join
 from tagflow.operators.traversal import breadth_first
 from tagflow.session import concurrently
 from tagflow.sources.responses import CrawlPages
 from tagflow.sources.scratch import materialize, read_together
 
-_ARTIST = ("run_id", "name_key")
+_ARTIST = ("name_key", "run_id")
 
 # The first step of a path: the top tags are queued before anything that the chart leads to.
 _FROM_TOP_TAGS = 0
@@ -48,28 +48,25 @@ def snowball(
     crawls: DataFrame, responses: DataFrame, settings: CrawlSettings = DEFAULT_CRAWL
 ) -> Walk:
     """Walk each crawl's own responses until it has `max_new_artists` rows or finds nothing more."""
-    pages = CrawlPages.decode(responses.join(crawls, "run_id", "left_semi"), settings)
+    landed = prefilter(responses, F.col("run_id"), crawls.select("run_id"), crawls.count())
+    pages = CrawlPages.decode(landed, settings)
     seeds, documents, tag_artists = concurrently(
         crawls.sparkSession,
         lambda: materialize(pages.seed_artists),
         lambda: materialize(pages.documents),
         lambda: materialize(pages.tag_artists),
     )
-    visits, budgets = concurrently(
-        crawls.sparkSession,
-        lambda: _walk_without_budgets(CrawlPages(seeds, pages.seed_tags, tag_artists, documents)),
-        lambda: materialize(_room_after_seeds(crawls, seeds)),
-    )
+    visits = _walk_without_budgets(CrawlPages(seeds, pages.seed_tags, tag_artists, documents))
+    budgets = materialize(_room_after_seeds(crawls, visits))
     turns = materialize(_number_turns(visits))
     stops = materialize(_find_stops(budgets, turns))
 
     emitted = (
-        turns.where(~F.col("is_tag"))
-        .join(stops, "run_id")
+        _with_crawl(turns.where(~F.col("is_tag")), stops)
         .where((F.col("seq") <= F.col("room")) & _within_tag_budget())
         .select("run_id", "requested", "seq", "run_ts", "discovery_tag")
     )
-    discovered = emitted.join(documents, ["run_id", "requested"]).select(
+    discovered = emitted.join(documents, ["requested", "run_id"]).select(
         "run_id",
         "seq",
         "run_ts",
@@ -98,7 +95,7 @@ def _walk_without_budgets(pages: CrawlPages) -> DataFrame:
 
     def looked_up(listed: DataFrame) -> DataFrame:
         named = listed.withColumnRenamed("artist_name", "requested")
-        answered = named.join(answers, ["run_id", "requested"], "left")
+        answered = named.join(answers, ["requested", "run_id"], "left")
         return answered.withColumn("name_key", F.lower("requested"))
 
     def start(origin: int) -> Column:
@@ -115,7 +112,7 @@ def _walk_without_budgets(pages: CrawlPages) -> DataFrame:
     def expand_tags(artists: DataFrame) -> DataFrame:
         found_by = F.col("tag").alias("discovery_tag")
         offer = F.struct(_turn_of_entry(), found_by, "requested", "corrected_key", "leads")
-        offers = _discover_tags(artists).join(listings, ["run_id", "tag"])
+        offers = _discover_tags(artists).join(listings, ["tag", "run_id"])
         return offers.groupBy(*_ARTIST).agg(F.min(offer).alias("first")).select(*_ARTIST, "first.*")
 
     first_level = looked_up(chart).unionByName(top_tags, allowMissingColumns=True)
@@ -125,14 +122,23 @@ def _walk_without_budgets(pages: CrawlPages) -> DataFrame:
 def _discover_tags(artists: DataFrame) -> DataFrame:
     """Each tag that the artists lead to, with the `turn` that it gets from the first of them."""
     leads = artists.select("run_id", "turn", F.posexplode("leads").alias("pos", "tag"))
-    return leads.groupBy("run_id", "tag").agg(F.min(_turn_of_entry()).alias("turn"))
+    return leads.groupBy("tag", "run_id").agg(F.min(_turn_of_entry()).alias("turn"))
+
+
+def _room_after_seeds(crawls: DataFrame, visits: DataFrame) -> DataFrame:
+    """The crawls with `room`, the rows that each may emit besides its seeds, and their `visits`."""
+    counts = visits.groupBy("run_id").agg(
+        F.count("*").alias("visits"),
+        F.count_if(_is_chart_artist() & F.isnotnull("name_key")).alias("seeds"),
+    )
+    room = F.greatest("max_new_artists", F.lit(0)) - F.coalesce("seeds", F.lit(0))
+    return crawls.join(counts, "run_id", "left").select(
+        "run_id", "run_ts", "max_tags", "visits", room.alias("room")
+    )
 
 
-def _room_after_seeds(crawls: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The crawls with `room`, the rows that each may emit besides its seed rows."""
-    counted = crawls.join(seeds.groupBy("run_id").count(), "run_id", "left")
-    room = F.greatest("max_new_artists", F.lit(0)) - F.coalesce("count", F.lit(0))
-    return counted.select("run_id", "run_ts", "max_tags", room.alias("room"))
+def _with_crawl(turns: DataFrame, crawls: DataFrame) -> DataFrame:
+    return salted_join(turns, crawls, ["run_id"], weight="visits", spread_by="turn")
 
 
 def _number_turns(visits: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def _number_turns(visits: DataFrame) -> DataFrame:
     first = F.min(F.struct("turn", "requested", "discovery_tag")).alias("first")
     emitting = (
         visits.where(F.isnotnull("corrected_key"))
-        .groupBy("run_id", "corrected_key")
+        .groupBy("corrected_key", "run_id")
         .agg(first)
         .select("run_id", "first.*", F.lit(False).alias("is_tag"))
     )
@@ -161,7 +167,7 @@ def _find_stops(budgets: DataFrame, turns: DataFrame) -> DataFrame:
     fits = F.col("is_tag") & (_is_seed_tag() | (F.col("seq") <= F.col("max_tags")))
     fills = ~F.col("is_tag") & (F.col("seq") == F.col("room"))
     ends = (
-        turns.join(budgets, "run_id")
+        _with_crawl(turns, budgets)
         .groupBy("run_id")
         .agg(
             F.max(F.when(fits, F.col("turn"))).alias("last_tag"),
@@ -183,7 +189,7 @@ def _count_queued(visits: DataFrame, turns: DataFrame, stops: DataFrame) -> Data
     artist_counts = _is_chart_artist() | (artist_in_time & _within_tag_budget())
     tag_counts = _is_seed_tag() | (tag_in_time & (F.col("turn") <= F.col("last_tag")))
     counts = (
-        ever_queued.join(stops, "run_id")
+        _with_crawl(ever_queued, stops)
         .groupBy("run_id")
         .agg(
             F.count_if(~F.col("is_tag") & artist_counts).alias("artists_queued"),

@@ -34,6 +34,8 @@ _TRAINING_ROWS_PER_CELL = 64
 _CALIBRATION_QUERIES = 256
 _CALIBRATION_NEIGHBOURS = 10
 _SCORES_AT_ONCE = 4_000_000
+# A search skips the row groups of cells that it does not visit, so they are kept small.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def learn_cells(vectors: DataFrame, rows: int, cells: int, passes: int = 2) -> np.ndarray:
@@ -51,17 +53,18 @@ def learn_cells(vectors: DataFrame, rows: int, cells: int, passes: int = 2) -> n
 
 
 def _move_to_means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One k-means pass. It drops centres that attract next to nothing, as not worth a visit."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def by_cell(chunk: pa.Table) -> Terms:
         units = unit_rows(unpack(chunk["vector"]))
         return Terms.one_each(units, _rank_cells(units, shared.value, 1).ravel())
 
-    means = centres.copy()
-    for row in sum_vectors(vectors, by_cell, "int").collect():
-        means[row.key] = unpack([row.total], np.float64)[0] / row.members
+    sums = sum_vectors(vectors, by_cell, "int").toArrow().sort_by("key")
     shared.unpersist()
-    return means
+    members = sums["members"].to_numpy()
+    means = unpack(sums["total"], np.float64) / members[:, None]
+    return means[8 * members >= np.median(members)].astype(np.float32)
 
 
 def nearest_cells(spark: SparkSession, centres: np.ndarray, depth: int) -> Column:
@@ -101,9 +104,8 @@ class VectorIndex:
         spark, given = vectors.sparkSession, write_scratch(vectors)
         centres = learn_cells(given.rows, given.count, cells or _cell_count(given.count))
         placed = given.rows.withColumn("cell", nearest_cells(spark, centres, 1)[0])
-        placed.hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(
-            f"{location}/vectors"
-        )
+        in_order = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
+        in_order.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{location}/vectors")
         given.discard()
 
         stored = spark.read.schema(_VECTORS).parquet(f"{location}/vectors")
@@ -183,7 +185,7 @@ def _measure_recall(stored: DataFrame, centres: np.ndarray) -> np.ndarray:
     return np.cumsum(found) / max(found.sum(), 1)
 
 
-def all_neighbours(vectors: DataFrame, count: int = 10, recall: float = 0.92) -> DataFrame:
+def all_neighbours(vectors: DataFrame, count: int = 10, recall: float = 0.9) -> DataFrame:
     """About the `count` nearest others of every packed vector, through a temporary index.
 
     Ties go to the smallest names, so of any number of equal vectors only the first `count` + 1 can

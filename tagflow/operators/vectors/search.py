@@ -135,9 +135,15 @@ def _share_a_tag(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
 
 
 def request_vectors(embeddings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests whose exact artist name has a usable vector, as queries."""
-    vectors = usable_vectors(embeddings.join(requests, "artist_name", "left_semi"))
-    return requests.select("request_id", "artist_name").toDF("query", "name").join(vectors, "name")
+    """The requests whose exact artist name has a usable vector, as queries.
+
+    Few names are pushed into the scan, which then skips the row groups that hold none of them.
+    """
+    asked = requests.select("request_id", "artist_name").toDF("query", "name")
+    names = [row.name for row in asked.dropna().take(MAX_BROADCAST_QUERIES + 1)]
+    if len(names) <= MAX_BROADCAST_QUERIES:
+        embeddings = embeddings.where(F.col("artist_name").isin(names))
+    return asked.join(usable_vectors(embeddings), "name")
 
 
 def similar_artists(embeddings: DataFrame, requests: DataFrame, count: int = 10) -> DataFrame:

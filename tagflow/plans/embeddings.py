@@ -38,15 +38,14 @@ def merge_embeddings(
 
 
 def merge_actions(table: KeyedTable, batch: str) -> DataFrame:
-    """The vector table, with the `action` that its last merge took on each row."""
-    known = table.read(before=batch).select("artist_name", F.lit(True).alias("known"))
-    written = table.changes(batch).select("artist_name", F.lit(True).alias("written"))
-    action = (
-        F.when(F.isnull("written"), "kept").when(F.col("known"), "updated").otherwise("inserted")
-    )
-    sized = table.read().withColumn("dims", F.array_size("bio_embedding")).drop("bio_embedding")
-    return (
-        sized.join(written, "artist_name", "left")
-        .join(known, "artist_name", "left")
-        .select("artist_name", action.alias("action"), *sized.columns[1:])
-    )
+    """The vector table after a merge, with each row's `action` and its vector's `dims`."""
+
+    def described(rows: DataFrame, name: str) -> DataFrame:
+        dims = F.array_size("bio_embedding").alias("dims")
+        row = F.struct("bio_hash", "embedded_at", "source_run_id", dims)
+        return rows.select("artist_name", row.alias(name))
+
+    old, new = described(table.read(before=batch), "old"), described(table.changes(batch), "new")
+    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
+    merged = old.join(new, "artist_name", "full").withColumn("row", F.coalesce("new", "old"))
+    return merged.select("artist_name", action.alias("action"), "row.*")

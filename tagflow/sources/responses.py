@@ -48,7 +48,9 @@ def settled_requests(responses: DataFrame) -> DataFrame:
     """The lowest deciding `attempt` and its `body` for each request. Works on streams too."""
     deciding = responses.where(decides_request())
     first = F.min(F.struct("attempt", "body")).alias("first")
-    return deciding.groupBy(*REQUEST).agg(first).select(*REQUEST, "first.*")
+    # This aggregation sorts, which is fastest with the most telling column in front.
+    requests = deciding.groupBy("request_key", "page", "run_id", "phase", "method")
+    return requests.agg(first).select(*REQUEST, "first.*")
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def decode_top_tags(responses: DataFrame) -> DataFrame:
 def decode_chart(responses: DataFrame) -> DataFrame:
     """Every entry of each crawl's chart pages, typed."""
     entries = _list_entries(responses, CHART, "artists", "artist", entry_type="string")
-    return entries.withColumn("entry", read_json("entry", _CHART_ENTRY)).select(
+    return entries.withColumn("entry", parsed_once(read_json("entry", _CHART_ENTRY))).select(
         "run_id",
         "page",
         "pos",

@@ -1,10 +1,11 @@
 """Stored tables on plain Parquet folders.
 
 Every write goes to a hidden folder that is renamed into place once it is complete, so a stopped job
-leaves the table as it was. Every write carries a batch name, and a name that is already stored is
+leaves the table as it was. Appends and merges carry a batch name, and one that is already stored is
 not written again, so a job or stream can be restarted. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -18,6 +19,8 @@ from tagflow.sources.folders import Folder, OwnFolder
 from tagflow.sources.tables import empty_table, scan_parquet
 
 DELETED = "deleted"
+# Up to this many changed keys are broadcast, which spares a read the shuffle of the whole table.
+MAX_BROADCAST_CHANGES = 500_000
 
 
 def new_batch_name() -> str:
@@ -25,6 +28,12 @@ def new_batch_name() -> str:
     return uuid4().hex
 
 
+def _checked_name(batch: str | None) -> str:
+    if batch and not re.fullmatch(r"[\w.-]+", batch):
+        raise ValueError(f"a batch name becomes a folder name, which {batch!r} cannot")
+    return batch or new_batch_name()
+
+
 class _ParquetTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -94,7 +103,7 @@ class AppendLog(_ParquetTable):
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return how many. An empty or already stored batch writes nothing."""
-        target = self.folder / f"{self._PREFIX}{batch or new_batch_name()}"
+        target = self.folder / f"{self._PREFIX}{_checked_name(batch)}"
         if target.exists():
             return 0
         hidden, count = self._write_hidden(rows, self.schema)
@@ -108,16 +117,17 @@ class AppendLog(_ParquetTable):
 class _Version(NamedTuple):
     number: int
     kind: str
+    rows: int
     batch: str
 
     @classmethod
     def parse(cls, name: str) -> "_Version":
-        number, kind, batch = name.split(".", 2)
-        return cls(int(number), kind, batch)
+        number, kind, rows, batch = name.split(".", 3)
+        return cls(int(number), kind, int(rows), batch)
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.batch}"
+        return f"{self.number:010d}.{self.kind}.{self.rows}.{self.batch}"
 
 
 class KeyedTable(_ParquetTable):
@@ -160,7 +170,10 @@ class KeyedTable(_ParquetTable):
         keys = {f"_key{place}": F.expr(part) for place, part in enumerate(self.key)}
         changes = self._scan(self._change_schema, *(self._path(v.name) for v in change_sets))
         changes = changes.withColumns({**keys, "_version": F.col("_metadata.file_path")})
-        untouched = rows.withColumns(keys).join(changes.select(*keys), list(keys), "left_anti")
+        touched = changes.select(*keys)
+        if sum(version.rows for version in change_sets) <= MAX_BROADCAST_CHANGES:
+            touched = F.broadcast(touched)
+        untouched = rows.withColumns(keys).join(touched, list(keys), "left_anti")
         if len(change_sets) > 1:
             age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
@@ -177,7 +190,7 @@ class KeyedTable(_ParquetTable):
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> int:
         """Store `rows` as the whole table and return their number."""
-        return self._store(rows, self.schema, "full", batch or new_batch_name())
+        return self._store(rows, self.schema, "full", _checked_name(batch))
 
     def merge(
         self, rows: DataFrame, batch: str | None = None, deleted: Column | None = None
@@ -186,7 +199,7 @@ class KeyedTable(_ParquetTable):
 
         Returns the number of rows written, which is 0 for a batch that is already stored.
         """
-        batch = batch or new_batch_name()
+        batch = _checked_name(batch)
         if self.has_batch(batch):
             return 0
         changes = rows.withColumn(DELETED, F.lit(False) if deleted is None else deleted)
@@ -222,12 +235,12 @@ class KeyedTable(_ParquetTable):
         return full, change_sets
 
     def _store(self, rows: DataFrame, schema: StructType, kind: str, batch: str) -> int:
-        versions = self._versions()
-        version = _Version(versions[-1].number + 1 if versions else 0, kind, batch)
         hidden, count = self._write_hidden(rows, schema, required=self.key)
         if kind == "changes" and not count:
             hidden.remove()
             return 0
+        versions = self._versions()
+        version = _Version(versions[-1].number + 1 if versions else 0, kind, count, batch)
         hidden.publish(self.folder / version.name)
         self._written[version] = hidden
         if kind == "full":

@@ -8,6 +8,7 @@ from tagflow.functions.times import utc_date
 from tagflow.operators.changes import is_change
 from tagflow.operators.cleaning import artist_key, is_valid_observation, precedence, winner_type
 from tagflow.operators.history import CHANGE_EVENTS, enriched_observations, timeline_steps
+from tagflow.operators.series import Series
 from tagflow.operators.skew import prefilter
 from tagflow.plans.warehouse import ANALYTICS, Warehouse
 from tagflow.schemas import DATE, INSTANT, LONG, TEXT, columns
@@ -112,7 +113,9 @@ def stream_change_events(
             )
         )
         flags = ("was_known", "is_new")
-        steps = timeline_steps(entries.rows.select("artist_key", "winner.*", *flags), *flags)
+        series = Series.drawn_from(entries.rows, ["artist_key"], "run_ts")
+        flagged = entries.rows.select("artist_key", "winner.*", *flags)
+        steps = timeline_steps(flagged, series, *flags)
         listed = F.isnotnull("previous") & is_change()
         revised = (F.col("is_new") | F.col("previous.is_new")) & (listed | F.col("was_known"))
         # The timelines go last: once they hold the batch, a replay finds nothing new in it.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tagflow.cli import named_queries
 from tagflow.operators import skew
 from tagflow.operators.cooccurrence import tag_co_occurrence
+from tagflow.operators.series import Series
 from tagflow.queries import tags
 from tagflow.queries.common import read_tagged
 from tests.comparison import assert_same_rows
@@ -53,13 +54,21 @@ def test_prefilter_passes_everything_beyond_its_size_limit(spark, events):
     assert skew.prefilter(events, key, wanted, skew.MAX_BROADCAST_KEYS + 1) is events
 
 
-def test_previous_row_is_found_across_hours(events):
+def test_series_are_short_only_if_there_are_few_times(events):
+    assert not Series.drawn_from(events, ["key"], "time").short
+    daily = events.withColumn("time", F.date_trunc("day", "time"))
+    assert Series.drawn_from(daily, ["key"], "time").short
+
+
+@pytest.mark.parametrize("short", [False, True])
+def test_previous_row_is_found_across_hours(events, short):
     plain = events.withColumn("previous", F.lag(F.struct("time", "id")).over(in_time()))
-    sliced = skew.with_previous(events, ["key"], "time", "id")
+    sliced = Series(["key"], "time", short).with_previous(events, "id")
     assert_same_rows(*(rows.select("time", "previous.id") for rows in (sliced, plain)))
 
 
-def test_stretches_are_numbered_across_hours(events):
+@pytest.mark.parametrize("short", [False, True])
+def test_stretches_are_numbered_across_hours(events, short):
     state = F.struct("state")
     starts = (~state.eqNullSafe(F.lag(state).over(in_time()))).cast("int")
     plain = events.withColumn("starts", starts).select(
@@ -67,7 +76,7 @@ def test_stretches_are_numbered_across_hours(events):
         F.sum("starts").over(in_time()).alias("stretch_no"),
         F.lead("time").over(in_time()).alias("next_time"),
     )
-    assert_same_rows(skew.number_stretches(events, ["key"], "time", "state"), plain)
+    assert_same_rows(Series(["key"], "time", short).number_stretches(events, "state"), plain)
 
 
 def test_running_total_continues_across_buckets(events):

@@ -50,11 +50,15 @@ def test_log_takes_a_batch_once_and_never_half(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         log.append(failing(rows(spark, c=3)), "second")
     assert log.append(rows(spark, c=3), "second") == 1
+    with pytest.raises(ValueError, match="folder name"):
+        log.append(rows(spark, d=4), "../elsewhere")
     assert tuples(log.read()) == [("a", 1), ("c", 3)]
     assert tuples(spark.read.parquet(log.folder.path), "name") == [("a",), ("c",)]
 
 
-def test_merges_upsert_and_delete_across_compactions(spark, tmp_path):
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_merges_upsert_and_delete_across_compactions(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr("tagflow.sources.stored.MAX_BROADCAST_CHANGES", broadcast)
     stored = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["upper(name)"], max_change_sets=3)
     batches = [
         {"a": 1, "b": 1, "c": None},
@@ -87,11 +91,11 @@ def test_failed_or_refused_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_a_run_removes_only_versions_that_it_wrote_itself(spark, tmp_path):
     path = str(tmp_path / "t")
-    KeyedTable(spark, path, SCHEMA, ["name"]).replace(rows(spark, a=0), "earlier run")
+    KeyedTable(spark, path, SCHEMA, ["name"]).replace(rows(spark, a=0), "earlier-run")
     stored = KeyedTable(spark, path, SCHEMA, ["name"])
     for batch in "xyz":
         stored.replace(rows(spark, a=1), batch)
-    assert stored.batches() == ["earlier run", "y", "z"]
+    assert stored.batches() == ["earlier-run", "y", "z"]
     assert len(os.listdir(path)) == 3
 
 
