@@ -12,6 +12,8 @@ TIER_FLOORS = {"mega": 1_000_000, "major": 100_000, "mid": 10_000}
 NICHE = "niche"
 TIERS = (*TIER_FLOORS, NICHE)
 
+# Limits: the smallest audience kept, the artists that make a pair, the change in audience that
+# passes as none, the longest stored biography, and the length of a biography's vector.
 MIN_LISTENERS = 100
 MIN_PAIR_ARTISTS = 3
 MAX_LISTENER_DRIFT = 0.10
@@ -21,9 +23,11 @@ EMBEDDING_DIMS = 768
 
 @dataclass(frozen=True)
 class CrawlSettings:
-    """How crawls are fetched and ingested; every ledger row records these settings.
+    """How crawls are fetched and ingested.
 
-    The time limit and the page counts bind the fetcher. Ingestion reads every page that has landed.
+    The time limit and the page counts bind the fetcher, and are only recorded in the ledger:
+    ingestion reads every page that has landed. It can be bounded by `max_levels`, the number of
+    times that the walk goes from tags to their artists.
     """
 
     run_time_limit_s: int = 7_200
@@ -33,6 +37,7 @@ class CrawlSettings:
     top_artists_pages: int = 5
     top_tags_pages: int = 20
     artists_per_tag: int = 100
+    max_levels: int | None = None
 
 
 DEFAULT_CRAWL = CrawlSettings()

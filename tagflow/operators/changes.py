@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.config import DEFAULT_CRAWL, MAX_LISTENER_DRIFT, REFRESH
-from tagflow.functions.json_text import parsed_once
 from tagflow.functions.measures import listener_drift
 from tagflow.functions.tags import no_tags, parse_tags, tags_changed
 from tagflow.operators.cleaning import precedence
@@ -37,7 +36,7 @@ def latest_baseline(log: DataFrame) -> DataFrame:
         "name_key",
         "artist_name",
         F.coalesce("listeners", F.lit(0)).alias("listeners"),
-        parsed_once(F.coalesce(parse_tags(F.col("tags")), no_tags())).alias("tags"),
+        F.coalesce(parse_tags(F.col("tags")), no_tags()).alias("tags"),
     )
 
 

@@ -16,7 +16,7 @@ from tagflow.sources.responses import (
     carries_data,
     decides_request,
 )
-from tagflow.sources.scratch import materialize, read_together
+from tagflow.sources.scratch import Scratch, materialize, read_together
 
 # The service's error code for an artist or tag that it does not know.
 NOT_FOUND_CODE = 6
@@ -112,8 +112,8 @@ def crawl_reach(responses: DataFrame) -> DataFrame:
 
     shortcuts = materialize(tags_of(listings).select(*tag, "lead").distinct())
 
-    def step(level: DataFrame) -> DataFrame:
-        beyond = level.join(shortcuts, tag).select("run_id", "lead", F.col("hops") + 2)
+    def step(level: Scratch) -> DataFrame:
+        beyond = level.rows.join(shortcuts, tag).select("run_id", "lead", F.col("hops") + 2)
         return nearest(beyond.toDF(*tag, "hops"))
 
     start = pages.seed_tags.select(*tag, F.lit(0).alias("hops"))

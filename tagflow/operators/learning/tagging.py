@@ -48,7 +48,7 @@ def predict_main_tag(clean: DataFrame, class_count: int = 20) -> DataFrame:
     if not taught:
         return examples.select(*shown, F.lit(None).cast("string").alias("predicted_tag"))
 
-    feature_bits = min(max(math.ceil(math.log2(4 * artists.count)), 14), 19)
+    feature_bits = min(max(math.ceil(math.log2(4 * artists.count)), 14), 18)
     features = HashingTF(
         inputCol="words", outputCol="features", numFeatures=2**feature_bits, binary=True
     ).transform(examples)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagflow.operators.network.graph import Network
 from tagflow.operators.traversal import breadth_first
-from tagflow.sources.scratch import materialize, read_together, write_scratch
+from tagflow.sources.scratch import Scratch, materialize, read_together, write_scratch
 
 _STEPS_PER_JOB = 7
 
@@ -73,8 +73,8 @@ def tag_hops(network: Network) -> DataFrame:
     hub = network.tags.orderBy(F.desc("degree"), "tag").limit(1)
     start = hub.select("tag", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via_tag"))
 
-    def step(level: DataFrame) -> DataFrame:
-        reached = network.send(level).groupBy("other", F.col("hops") + 1).agg(F.min("tag"))
+    def step(level: Scratch) -> DataFrame:
+        reached = network.send(level.rows).groupBy("other", F.col("hops") + 1).agg(F.min("tag"))
         return reached.toDF(*start.columns)
 
     routes = read_together(breadth_first(start, step, ["tag"], undirected=True))

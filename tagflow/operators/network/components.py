@@ -98,12 +98,13 @@ def tag_components(network: Network) -> DataFrame:
 def artist_identity_clusters(log: DataFrame) -> DataFrame:
     """The groups of names that chains of shared outside ids connect."""
     name, outside_id = F.upper(strip_text("artist_name")), strip_text("mbid")
+    known_as = log.where(F.col("mbid") != "").select("artist_name", "mbid").distinct()
     # A prefix keeps a name apart from an id with the same text.
-    edges = log.where((name != "") & (outside_id != "")).select(
+    edges = known_as.where((name != "") & (outside_id != "")).select(
         F.concat(F.lit("n"), name), F.concat(F.lit("i"), outside_id)
     )
     name_key = F.when(F.col("node").startswith("n"), F.substr("node", F.lit(2)))
-    nodes = connected_components(edges.distinct()).select("label", name_key.alias("name_key"))
+    nodes = connected_components(edges).select("label", name_key.alias("name_key"))
     clusters = nodes.groupBy("label").agg(
         F.min("name_key").alias("cluster_name"),
         F.count("name_key").alias("cluster_names"),

@@ -58,6 +58,7 @@ def _rows_per_name(names: DataFrame) -> DataFrame:
     return names.groupBy(F.upper(names[0])).count().select("count")
 
 
+# The four standard metrics, under the names by which the metric history knows them.
 BLANK_NAMES = Metric("DMF_NULL_ARTIST_NAME", lambda name: F.count_if(~has_text(name)))
 DUPLICATE_NAMES = Metric(
     "DMF_DUPLICATE_ARTISTS", lambda rows: F.count_if(rows > 1), prepare=_rows_per_name

@@ -6,7 +6,8 @@ into joins:
 
 * Such a walk is breadth-first, so the `turn` of an artist or tag follows from its path, the list
   positions that led to it. Shorter paths go first, and paths of one length in their natural order.
-* A budget only ends the walk early and never reorders it, so budgets are applied afterwards.
+* A budget only ends the walk early and never reorders it, so whole levels are walked and the
+  exact place to stop is found afterwards.
 
 All crawls are walked together, and no step gathers a crawl in one task.
 """
@@ -21,7 +22,7 @@ from tagflow.operators.skew import number_rows, prefilter, salted_join
 from tagflow.operators.traversal import breadth_first
 from tagflow.session import concurrently
 from tagflow.sources.responses import CrawlPages
-from tagflow.sources.scratch import materialize, read_together
+from tagflow.sources.scratch import Scratch, materialize, read_together
 
 _ARTIST = ("name_key", "run_id")
 
@@ -30,6 +31,9 @@ _FROM_TOP_TAGS = 0
 _FROM_CHART = 1
 _START_LENGTH = 3
 
+# From this size on, a level is worth searching for crawls that have used up their budget.
+LARGE_LEVEL = 200_000
+
 
 @dataclass(frozen=True)
 class Walk:
@@ -56,7 +60,8 @@ def snowball(
         lambda: materialize(pages.documents),
         lambda: materialize(pages.tag_artists),
     )
-    visits = _walk_without_budgets(CrawlPages(seeds, pages.seed_tags, tag_artists, documents))
+    pages = CrawlPages(seeds, pages.seed_tags, tag_artists, documents)
+    visits = _walk_levels(crawls, pages, settings.max_levels)
     budgets = materialize(_room_after_seeds(crawls, visits))
     turns = materialize(_number_turns(visits))
     stops = materialize(_find_stops(budgets, turns))
@@ -83,8 +88,8 @@ def snowball(
     return Walk(seed_rows, discovered, _count_queued(visits, turns, stops))
 
 
-def _walk_without_budgets(pages: CrawlPages) -> DataFrame:
-    """Every artist that is ever queued, with its `turn`, its `leads` and its `corrected_key`.
+def _walk_levels(crawls: DataFrame, pages: CrawlPages, max_levels: int | None) -> DataFrame:
+    """Every artist that may be queued, with its `turn`, its `leads` and its `corrected_key`.
 
     An artist is queued once whatever its case, and is `requested` as it was first spelled. Each
     seed tag enters as the only lead of a nameless artist.
@@ -109,14 +114,22 @@ def _walk_without_budgets(pages: CrawlPages) -> DataFrame:
     )
     listings = materialize(looked_up(pages.tag_artists))
 
-    def expand_tags(artists: DataFrame) -> DataFrame:
+    def expand_tags(level: Scratch) -> DataFrame:
+        artists = level.rows if level.count < LARGE_LEVEL else _with_budget_left(level.rows, crawls)
         found_by = F.col("tag").alias("discovery_tag")
         offer = F.struct(_turn_of_entry(), found_by, "requested", "corrected_key", "leads")
         offers = _discover_tags(artists).join(listings, ["tag", "run_id"])
         return offers.groupBy(*_ARTIST).agg(F.min(offer).alias("first")).select(*_ARTIST, "first.*")
 
     first_level = looked_up(chart).unionByName(top_tags, allowMissingColumns=True)
-    return read_together(breadth_first(first_level, expand_tags, _ARTIST))
+    return read_together(breadth_first(first_level, expand_tags, _ARTIST, max_steps=max_levels))
+
+
+def _with_budget_left(level: DataFrame, crawls: DataFrame) -> DataFrame:
+    """A level without the crawls whose artists in it would fill their whole budget."""
+    emitting = level.groupBy("run_id").agg(F.count_distinct("corrected_key").alias("rows"))
+    spent = emitting.join(crawls, "run_id").where(F.col("rows") >= F.col("max_new_artists"))
+    return level.join(materialize(spent.select("run_id")), "run_id", "left_anti")
 
 
 def _discover_tags(artists: DataFrame) -> DataFrame:

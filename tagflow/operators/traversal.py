@@ -9,9 +9,10 @@ from tagflow.sources.scratch import Scratch, read_together, write_scratch
 
 def breadth_first(
     start: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
+    step: Callable[[Scratch], DataFrame],
     node: Sequence[str],
     undirected: bool = False,
+    max_steps: int | None = None,
 ) -> list[Scratch]:
     """The levels of a search from `start`, each written to the shared folder.
 
@@ -20,9 +21,9 @@ def breadth_first(
     `undirected`, only the last two levels can hold such nodes, so only these are read again.
     """
     levels = [write_scratch(start)]
-    while levels[-1].count:
+    while levels[-1].count and (max_steps is None or len(levels) <= max_steps):
         reached = read_together(levels[-2:] if undirected else levels).select(*node)
-        linked = step(levels[-1].rows).join(reached, list(node), "left_anti")
+        linked = step(levels[-1]).join(reached, list(node), "left_anti")
         level = write_scratch(linked.select(*start.columns))
         if not level.count:
             level.discard()

@@ -191,8 +191,10 @@ def all_neighbours(vectors: DataFrame, count: int = 10, recall: float = 0.9) ->
     Ties go to the smallest names, so of any number of equal vectors only the first `count` + 1 can
     be anyone's neighbour. Only those are indexed, while every vector is searched for.
     """
-    everyone = materialize(vectors)
-    copies = everyone.withColumn("digest", F.unhex(F.md5("vector")))
+    everyone = write_scratch(vectors)
+    copies = everyone.rows.withColumn("digest", F.unhex(F.md5("vector")))
     contenders = top_per_group(copies, ["digest"], ["name"], count + 1).select("name", "vector")
     index = VectorIndex.build(contenders, scratch_folder(vectors.sparkSession).path)
-    return index.search(everyone.withColumn("query", F.col("name")), count, recall)
+    matches = index.search(everyone.rows.withColumn("query", F.col("name")), count, recall)
+    everyone.discard()
+    return matches

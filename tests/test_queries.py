@@ -1,6 +1,7 @@
 """Every named query against its plain SQL statement."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -37,23 +38,54 @@ NEED_SAMPLE_TABLES = (
 )
 
 
+def run_selected(request, spark, data_dir):
+    """Run the queries of all selected tests that use a fixture; tiny jobs leave most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, ()))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql_on_odd_rows(spark, odd_dir, name):
+def test_query_equals_its_sql_on_odd_rows(on_odd_rows, odd_dir, name):
     expected = run_sql(STATEMENTS[name], odd_dir)
     assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(on_odd_rows[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path, **dict.fromkeys(INPUT_TABLES, ()))
-    result = QUERIES[name](spark, data_dir).toArrow()
+def test_query_runs_on_empty_tables(on_empty_tables, empty_dir, name):
+    result = on_empty_tables[name].result()
     if name == "stream_quality_metrics":
         assert not result.num_rows, "nothing is measured before the first row arrives"
     elif name in STATEMENTS:
-        assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
+        assert_same_rows(result, run_sql(STATEMENTS[name], empty_dir))
 
 
 @pytest.mark.parametrize("name", NEED_SAMPLE_TABLES)
-def test_query_equals_its_sql_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(STATEMENTS[name], sample_dir))
+def test_query_equals_its_sql_on_sample_tables(on_sample_tables, sample_dir, name):
+    assert_same_rows(on_sample_tables[name].result(), run_sql(STATEMENTS[name], sample_dir))

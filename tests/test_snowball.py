@@ -3,6 +3,9 @@
 import random
 from itertools import product
 
+import pytest
+
+from tagflow.config import DEFAULT_CRAWL, CrawlSettings
 from tagflow.operators.snowball import snowball
 from tagflow.schemas import API_RESPONSES, CRAWL_RUNS
 from tagflow.sources.tables import scan_table
@@ -29,9 +32,9 @@ PAGES = [
 ]
 
 
-def outcomes(crawls, responses):
+def outcomes(crawls, responses, settings=DEFAULT_CRAWL):
     """Per crawl: its (artist, discovery tag) rows in order, and the artists and tags it queued."""
-    walk = snowball(crawls, responses)
+    walk = snowball(crawls, responses, settings)
     found = {row["run_id"]: [] for row in records(crawls)}
     for row in sorted(records(walk.discovered), key=lambda row: row["seq"]):
         found[row["run_id"]].append((row["artist_name"], row["discovery_tag"]))
@@ -56,7 +59,16 @@ def test_hand_worked_crawl_under_each_budget(spark):
     }
 
 
-def test_random_crawls_under_all_combinations_of_budgets(spark):
+def test_walk_can_be_bounded_in_depth(spark):
+    landed = table(spark, [crawl()], CRAWL_RUNS), table(spark, PAGES, API_RESPONSES)
+    found, _, _ = outcomes(*landed, CrawlSettings(max_levels=1))["crawl"]
+    assert [name for name, _ in found] == ["A", "B", "C", "D"], "only E is two levels away"
+
+
+@pytest.mark.parametrize("stop_early", [False, True])
+def test_random_crawls_under_all_combinations_of_budgets(spark, monkeypatch, stop_early):
+    if stop_early:
+        monkeypatch.setattr("tagflow.operators.snowball.LARGE_LEVEL", 0)
     draw = random.Random(3)
     limits = product([-1, 0, 2, 3, 4, 6, 9, 2**62], [0, 2, 3, 5, 8, 2**62], range(3))
     budgets = [crawl(str(limit), *limit[:2]) for limit in limits]
