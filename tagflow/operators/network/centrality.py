@@ -7,7 +7,7 @@ from tagflow.operators.network.graph import Network
 from tagflow.operators.traversal import breadth_first
 from tagflow.sources.scratch import Scratch, materialize, read_together, write_scratch
 
-_STEPS_PER_JOB = 7
+_STEPS_PER_JOB = 6
 
 
 def tag_pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
