@@ -17,20 +17,22 @@ EDGES_PER_CHUNK = 500_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Each `node` of a two-column table of string edges, with a `label` shared by its component.
+    """Each `node` of a two-column table of edges, with a `label` shared by its component.
 
     Every pass shrinks the graph. Tasks collapse each chunk of edges into stars, every node takes
     the first of its stars' centres in a random order, and the edges left between different centres
     are the next graph. That removes a constant share of the nodes on average, so even a long chain
     takes a logarithmic number of passes (randomised contraction; Bögeholz et al., 2020).
     """
+    node_type = edges.schema[0].dataType.simpleString()
     passes: list[DataFrame] = []
     while True:
         seed = F.lit(len(passes))
         ranked = edges.toDF("a", "b").select("a", "b", F.xxhash64("a", seed), F.xxhash64("b", seed))
         stars = write_scratch(
             ranked.mapInArrow(
-                lambda batches: _stars(batches, chunk_edges), "node string, centre string"
+                lambda batches: _stars(batches, chunk_edges),
+                f"node {node_type}, centre {node_type}",
             )
         )
         labels = write_scratch(
@@ -44,7 +46,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
         if not labels.measured["bridges"]:
             break
         edges = (
-            stars.rows.join(passes[-1], "node")
+            stars.rows.join(labels.rows.where("bridges"), "node")
+            .select("centre", "label")
+            .distinct()
             .join(passes[-1].toDF("centre", "other"), "centre")
             .where(F.col("label") != F.col("other"))
             .select(F.least("label", "other"), F.greatest("label", "other"))
@@ -53,7 +57,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
 
     final = passes.pop()
     for earlier in reversed(passes):
-        relabelled = earlier.join(final.toDF("label", "final"), "label", "left")
+        sizes = earlier.groupBy("label").count()
+        renamed = materialize(final.toDF("label", "final").join(sizes, "label"))
+        relabelled = salted_join(
+            earlier, renamed, ["label"], weight="count", spread_by="node", how="left"
+        )
         final = materialize(relabelled.select("node", F.coalesce("final", "label").alias("label")))
     return final
 
@@ -67,17 +75,21 @@ def _stars(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.R
         ranks = np.empty(len(nodes), np.int64)
         ranks[end_ids] = np.concatenate([chunk[2].to_numpy(), chunk[3].to_numpy()])
         by_rank = np.argsort(ranks)
-        left, right = np.split(np.argsort(by_rank)[end_ids], 2)
-
-        centre = np.arange(len(nodes))
-        while (centre[left] != centre[right]).any():
-            pair = centre[left], centre[right]
-            np.minimum.at(centre, np.maximum(*pair), np.minimum(*pair))
-            while (centre != centre[centre]).any():
-                centre = centre[centre]
+        centre = lowest_connected(len(nodes), *np.split(np.argsort(by_rank)[end_ids], 2))
         yield pa.record_batch({"node": nodes.take(by_rank), "centre": nodes.take(by_rank[centre])})
 
 
+def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1, the lowest one that the edges connect it to."""
+    lowest = np.arange(count)
+    while (lowest[left] != lowest[right]).any():
+        pair = lowest[left], lowest[right]
+        np.minimum.at(lowest, np.maximum(*pair), np.minimum(*pair))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def tag_components(network: Network) -> DataFrame:
     """Each tag's island, named after its smallest tag, with the island's tags and links."""
     edges = network.links.where(F.col("tag") < F.col("other")).select("tag", "other")

@@ -5,7 +5,8 @@ size, so that later joins broadcast it only if it really is small.
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +17,7 @@ from tagflow.sources.folders import Folder, OwnFolder
 
 # Small enough that what one task has written can be read by several.
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -78,3 +80,17 @@ def read_together(parts: Sequence[Scratch]) -> DataFrame:
     """Tables of one schema as a single scan, so that a plan does not grow with their number."""
     first = parts[0].rows
     return first.sparkSession.read.schema(first.schema).parquet(*(p.folder.path for p in parts))
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each write's shuffle files when it ends, not at some garbage collection.
+
+    A chain of intermediate tables then needs the disk of its largest step instead of their sum.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
