@@ -1,19 +1,22 @@
 """Tokenising whole documents and cutting them into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagflow.llm.batches import cut_bytes, in_slices, offsets_of, ranges, text_of
+from tagflow.llm.batches import cut_bytes, flat_bytes, in_slices, offsets_of, ranges, text_of
 
 CACHED_WORDS = 1_000_000
+_CACHED_WORD_BYTES = 40
 _ID_TYPE = np.dtype("<u4")
-_SLICE_BYTES = 256 * 1024
+_SLICE_BYTES = 6 * 1024 * 1024
 
 # Shows whether a tokenizer's ids depend on the white space around a word.
 _PROBE = " It's  a\tprobe,\n\nof 12\x0bwhite\x0ćspaces\r\n(ΟΔΟΣ é) "
@@ -46,10 +49,9 @@ def token_pieces(
         encoder = None
         for batch in in_slices(batches, "text", _SLICE_BYTES):
             encoder = encoder or Encoder(*shared.value)
-            encoded = encoder.encode(batch["text"].to_pylist())
-            yield _pieces(batch["id"], encoded, capacity, end_id)
+            yield _pieces(batch["id"], encoder.encode(batch["text"]), capacity, end_id)
 
-    texts = docs.select(F.col(id_column), text_of(text_column).cast("binary")).toDF("id", "text")
+    texts = docs.select(F.col(id_column), text_of(text_column)).toDF("id", "text")
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
@@ -65,23 +67,29 @@ class Encoder:
         probe = _PROBE.encode()
         self.by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return [self._from_words(text) for text in texts] if self.by_word else self._encode(texts)
-
-    def _from_words(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        packed = b"".join(map(self.known.__getitem__, words))
-        # The commonest words are met first, so a full cache forgets the latest.
-        while len(self.known) > CACHED_WORDS:
-            self.known.popitem()
-        return packed
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if not self.by_word:
+            return self._encode(texts.cast(pa.binary()).to_pylist())
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        data, ends = flat_bytes(self._look_up(distinct).take(words.indices))
+        return cut_bytes(data, ends[offsets_of(split.value_lengths().to_numpy())]).to_pylist()
+
+    def _look_up(self, words: np.ndarray) -> pa.Array:
+        ids = np.fromiter(map(self.known.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(ids, None))
+        ids[new] = np.fromiter(self._encode(words[new]), object, len(new))
+        # The commonest words are met first, so a full cache takes no more.
+        short = new[np.fromiter(map(len, words[new]), int) <= _CACHED_WORD_BYTES]
+        kept = short[: CACHED_WORDS - len(self.known)]
+        self.known.update(zip(words[kept], ids[kept]))
+        return pa.array(ids, pa.large_binary())
+
+    def _encode(self, texts: Iterable[bytes]) -> list[bytes]:
         encode = self.tokenizer.encode
         encoded = (encode(text.decode(), add_special_tokens=False).ids for text in texts)
-        return [np.array(ids, _ID_TYPE).tobytes() for ids in encoded]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
 
 
 def _pieces(keys: pa.Array, encoded: list[bytes], capacity: int, end_id: int) -> pa.RecordBatch:
