@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.json_text import json_whole_number, read_json
-from tagflow.operators.skew import salted_join
+from tagflow.operators.skew import salted_join, spread_join
 from tagflow.operators.traversal import breadth_first
 from tagflow.session import concurrently
 from tagflow.sources.responses import (
@@ -103,21 +103,21 @@ def crawl_reach(responses: DataFrame) -> DataFrame:
         lambda: materialize(pages.documents.select("run_id", "requested", "leads")),
     )
 
-    def tags_of(artists: DataFrame) -> DataFrame:
-        answered = artists.join(leads.toDF(*artist, "leads"), artist)
-        return answered.withColumn("lead", F.explode("leads"))
+    leads = leads.toDF(*artist, "leads")
 
     def nearest(nodes: DataFrame) -> DataFrame:
         return nodes.groupBy(*nodes.columns[:2]).agg(F.min(nodes.columns[2]).alias("hops"))
 
-    shortcuts = materialize(tags_of(listings).select(*tag, "lead").distinct())
+    answered = spread_join(listings, leads, artist, spread_by="tag")
+    shortcuts = materialize(answered.select(*tag, F.explode("leads").alias("lead")).distinct())
 
     def step(level: Scratch) -> DataFrame:
         beyond = level.rows.join(shortcuts, tag).select("run_id", "lead", F.col("hops") + 2)
         return nearest(beyond.toDF(*tag, "hops"))
 
     start = pages.seed_tags.select(*tag, F.lit(0).alias("hops"))
-    start = nearest(start.union(tags_of(seeds).select("run_id", "lead", F.lit(1))))
+    from_chart = seeds.join(leads, artist).select("run_id", F.explode("leads"), F.lit(1))
+    start = nearest(start.union(from_chart))
     tags = read_together(breadth_first(start, step, tag))
     listed = tags.join(listings, tag).select(*artist, F.col("hops") + 1)
     artists = nearest(seeds.union(listed))

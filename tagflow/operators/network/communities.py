@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagflow.operators.network.components import connected_components
 from tagflow.operators.network.graph import Network
-from tagflow.operators.skew import salted_join
+from tagflow.operators.skew import salted_join, spread_join
 from tagflow.sources.scratch import Scratch, materialize, write_scratch
 
 # Merging and moving end once all that is on offer would add less modularity than this.
@@ -45,7 +45,8 @@ def _merge_groups(network: Network, level: int = 0, last_gain: float = 0) -> Dat
     upward = (F.col("gain") > 0) & (weight("target_mass", "target") > weight("mass", "tag"))
     offers = write_scratch(_best_moves(network, alone, level).where(upward), gain=F.sum("gain"))
     moves = offers.rows.select("tag", "target")
-    accepted = moves.join(moves.select(F.col("tag").alias("target")), "target", "left_anti")
+    leaving = moves.select(F.col("tag").alias("target"))
+    accepted = spread_join(moves, leaving, ["target"], spread_by="tag", how="left_anti")
     groups = materialize(
         network.tags.join(accepted, "tag", "left").select(
             "tag", F.coalesce("target", "tag").alias("group")
@@ -61,7 +62,8 @@ def _merge_groups(network: Network, level: int = 0, last_gain: float = 0) -> Dat
     edges = between.groupBy(F.least("group", "other_group"), F.greatest("group", "other_group"))
     coarser = Network.of(edges.agg(F.shiftright(F.sum("weight"), 1)))
     merged = _merge_groups(coarser, level + 1, gain).toDF("group", "merged")
-    return materialize(groups.join(merged, "group").select("tag", F.col("merged").alias("group")))
+    regrouped = spread_join(groups, merged, ["group"], spread_by="tag")
+    return materialize(regrouped.select("tag", F.col("merged").alias("group")))
 
 
 def _move_single_tags(network: Network, groups: DataFrame) -> DataFrame:

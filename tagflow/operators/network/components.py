@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.matrices import in_chunks
 from tagflow.functions.text import strip_text
 from tagflow.operators.network.graph import Network
-from tagflow.operators.skew import salted_join
+from tagflow.operators.skew import salted_join, spread_join
 from tagflow.sources.scratch import materialize, write_scratch
 
 EDGES_PER_CHUNK = 500_000
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
         if not labels.measured["bridges"]:
             break
         edges = (
-            stars.rows.join(labels.rows.where("bridges"), "node")
+            stars.rows.join(passes[-1], "node")
             .select("centre", "label")
             .distinct()
             .join(passes[-1].toDF("centre", "other"), "centre")
@@ -57,11 +57,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
 
     final = passes.pop()
     for earlier in reversed(passes):
-        sizes = earlier.groupBy("label").count()
-        renamed = materialize(final.toDF("label", "final").join(sizes, "label"))
-        relabelled = salted_join(
-            earlier, renamed, ["label"], weight="count", spread_by="node", how="left"
-        )
+        renamed = final.toDF("label", "final")
+        relabelled = spread_join(earlier, renamed, ["label"], spread_by="node", how="left")
         final = materialize(relabelled.select("node", F.coalesce("final", "label").alias("label")))
     return final
 

@@ -41,10 +41,13 @@ class HotKeys:
         """Give each row one of its key's salts, by the hash of the column `spread_by`."""
         return self._salted(rows, lambda salts: F.pmod(F.xxhash64(spread_by), salts))
 
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._salted(lookup, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
     def join(self, dealt: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join of dealt rows to `lookup`, whose rows are copied to every salt."""
-        copied = self._salted(lookup, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        """Inner or any left join of dealt rows to `lookup`."""
+        return dealt.join(self.copy(lookup), [*self.keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         marked = rows.join(F.broadcast(self.salts), self.keys, "left")
@@ -70,6 +73,20 @@ def salted_join(
     return hot.join(hot.deal(rows, spread_by), lookup, how)
 
 
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """As `salted_join` where no weights are at hand: the keys of `rows` are counted first."""
+    hot = HotKeys.of(rows.groupBy(*keys).count(), keys, "count", rows_per_salt)
+    return hot.join(hot.deal(rows, spread_by), lookup, how)
+
+
 def prefilter(rows: DataFrame, key: Column, wanted: DataFrame, wanted_count: int) -> DataFrame:
     """Drop, before any shuffle, rows whose key is not in the single column of `wanted`.
 

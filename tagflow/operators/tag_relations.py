@@ -9,7 +9,7 @@ from tagflow.config import MIN_PAIR_ARTISTS
 from tagflow.functions.tags import tag_set
 from tagflow.operators.cleaning import artist_key
 from tagflow.operators.cooccurrence import pair_up
-from tagflow.operators.skew import salted_join, top_per_group
+from tagflow.operators.skew import salted_join, spread_join, top_per_group
 from tagflow.sources.scratch import materialize, write_scratch
 
 
@@ -106,7 +106,7 @@ def tag_hierarchy(clean: DataFrame) -> DataFrame:
         ancestors = tree.rows.select(
             F.col("tag").alias("root"), F.struct("root", "depth", "at_root").alias("above")
         )
-        jumped = tree.rows.join(ancestors, "root").select(
+        jumped = spread_join(tree.rows, ancestors, ["root"], spread_by="tag").select(
             "tag",
             "artists",
             "parent",
@@ -142,9 +142,9 @@ def similar_artists_by_tags(clean: DataFrame, requests: DataFrame, count: int =
     # A candidate meets a request once per shared tag, and is scored at the first of these only.
     shared = F.array_size("shared")
     either = F.array_size("tags") + F.array_size("probe_tags") - shared
+    holders = materialize(contenders).withColumn("tag", F.explode("tags"))
     scored = (
-        contenders.withColumn("tag", F.explode("tags"))
-        .join(probes, "tag")
+        spread_join(holders, probes, ["tag"], spread_by="artist_name")
         .withColumn("shared", F.array_intersect("tags", "probe_tags"))
         .where(F.col("tag") == F.array_min("shared"))
         .where(F.col("artist_name") != F.col("probe_name"))

@@ -42,6 +42,13 @@ def test_salted_join_equals_a_plain_join(events, how, monkeypatch):
     assert_same_rows(joined, events.join(sizes, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_spread_join_equals_a_plain_join(events, how):
+    lookup = events.where("id < 12").select("key", F.col("id").alias("partner"))
+    joined = skew.spread_join(events, lookup, ["key"], spread_by="id", how=how, rows_per_salt=4)
+    assert_same_rows(joined, events.join(lookup, "key", how))
+
+
 def test_hot_key_is_dealt_out_evenly(events):
     hot = skew.HotKeys.of(events.groupBy("key").count(), ["key"], "count", rows_per_salt=30)
     largest = hot.deal(events, "id").groupBy("key", "_salt").count().agg(F.max("count")).first()[0]
