@@ -34,10 +34,13 @@ def is_valid_json(text: Column) -> Column:
     return F.get(read_json(wrapped, "array<string>"), 1).eqNullSafe(checksum)
 
 
-def json_string(value: Column, path: str = "$") -> Column:
-    """The JSON string at `path` in a variant; null where there is any other kind of value."""
-    is_string = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
-    return F.when(is_string, F.try_variant_get(value, path, "string"))
+def json_string(value: Column) -> Column:
+    """The JSON string that a variant holds; null for any other kind of value.
+
+    The variant is looked at twice, so it is passed through a list to be parsed only once.
+    """
+    strings = F.filter(F.array(value), lambda held: F.schema_of_variant(held) == "STRING")
+    return F.get(strings, 0).cast("string")
 
 
 def json_whole_number(value: Column) -> Column:

@@ -21,13 +21,14 @@ REFRESH_PHASE = "refresh"
 REQUEST = ("run_id", "phase", "method", "request_key", "page")
 MAX_ATTEMPTS = 4
 
-# Counts are read as text because they come both as numbers and as strings. Text fields and list
-# entries are read as variants, so that one of the wrong kind can be told apart and spoils no other.
+# Counts are read as text because they come both as numbers and as strings. Text fields are read as
+# variants, so that one of the wrong kind can be told apart. List entries are read as text and
+# parsed one by one, so that an odd entry spoils no other.
 _ARTIST_BODY = """artist struct<
     name: variant,
     mbid: variant,
     stats: struct<listeners: string, playcount: string>,
-    tags: struct<tag: array<variant>>,
+    tags: struct<tag: array<string>>,
     bio: struct<summary: variant>>"""
 _CHART_ENTRY = "name variant, mbid variant, listeners string, playcount string"
 
@@ -61,14 +62,14 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 def decode_top_tags(responses: DataFrame) -> DataFrame:
     """Each crawl's seed tags, with the `page` and `pos` at which they first occur."""
     entries = _list_entries(responses, TOP_TAGS, "toptags", "tag")
-    tags = entries.withColumn("tag", F.lower(_entry_name())).where(F.col("tag") != "")
+    tags = entries.withColumn("tag", parsed_once(F.lower(_entry_name()))).where(F.col("tag") != "")
     first = F.min(F.struct("page", "pos")).alias("first")
     return tags.groupBy("run_id", "tag").agg(first).select("run_id", "tag", "first.*")
 
 
 def decode_chart(responses: DataFrame) -> DataFrame:
     """Every entry of each crawl's chart pages, typed."""
-    entries = _list_entries(responses, CHART, "artists", "artist", entry_type="string")
+    entries = _list_entries(responses, CHART, "artists", "artist")
     return entries.withColumn("entry", parsed_once(read_json("entry", _CHART_ENTRY))).select(
         "run_id",
         "page",
@@ -102,7 +103,10 @@ def decode_tag_artists(
     first_pages = responses.where(F.col("page") == 1)
     entries = _list_entries(first_pages, TAG_ARTISTS, "topartists", "artist")
     links = entries.where(F.col("pos") <= width).select(
-        "run_id", F.col("request_key").alias("tag"), "pos", _entry_name().alias("artist_name")
+        "run_id",
+        F.col("request_key").alias("tag"),
+        "pos",
+        parsed_once(_entry_name()).alias("artist_name"),
     )
     return links.where(F.col("artist_name") != "")
 
@@ -116,7 +120,7 @@ def flatten_artist_bodies(answers: DataFrame, *also: Column) -> DataFrame:
     """Typed document columns of settled artist lookups; an absent field takes its default."""
     artist = F.col("artist")
     name = F.coalesce(json_string(artist["name"]), F.col("request_key"))
-    tag_names = F.transform(artist["tags"]["tag"], lambda entry: json_string(entry, "$.name"))
+    tag_names = F.transform(artist["tags"]["tag"], _name_of)
     parsed = answers.withColumn("artist", parsed_once(read_json("body", _ARTIST_BODY)["artist"]))
     return parsed.select(
         "run_id",
@@ -163,12 +167,10 @@ class CrawlPages:
         )
 
 
-def _list_entries(
-    responses: DataFrame, method: str, holder: str, field: str, entry_type: str = "variant"
-) -> DataFrame:
+def _list_entries(responses: DataFrame, method: str, holder: str, field: str) -> DataFrame:
     """Each `entry` of the list `holder.field` in a method's discovery answers, `pos` from 1."""
     asked = responses.where((F.col("method") == method) & (F.col("phase") == DISCOVERY_PHASE))
-    entries = read_json("body", f"{holder} struct<{field}: array<{entry_type}>>")[holder][field]
+    entries = read_json("body", f"{holder} struct<{field}: array<string>>")[holder][field]
     return (
         usable_responses(asked)
         .select("run_id", "request_key", "page", F.posexplode(entries).alias("pos", "entry"))
@@ -176,5 +178,9 @@ def _list_entries(
     )
 
 
+def _name_of(entry: Column) -> Column:
+    return json_string(read_json(entry, "name variant")["name"])
+
+
 def _entry_name() -> Column:
-    return strip_text(json_string(F.col("entry"), "$.name"))
+    return strip_text(_name_of(F.col("entry")))

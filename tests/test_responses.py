@@ -55,3 +55,17 @@ def test_tag_lists_end_at_the_requested_width_counting_dropped_entries(spark):
     landed = table(spark, [tag_page("rock", ["a", None, "a", "b"])], API_RESPONSES)
     links = responses.decode_tag_artists(landed, width=3)
     assert tuples(links, "pos", "artist_name") == [(1, "a"), (3, "a")]
+
+
+def test_an_entry_that_repeats_a_key_spoils_no_list(spark):
+    entries = '[{"name": "x"}, {"name": "y", "url": "1", "url": "2"}, {"name": "z"}]'
+    bodies = {
+        "tag.getTopTags": '{"toptags": {"tag": %s}}',
+        "tag.getTopArtists": '{"topartists": {"artist": %s}}',
+        "artist.getInfo": '{"artist": {"tags": {"tag": %s}}}',
+    }
+    pages = [response(method, "key", body % entries) for method, body in bodies.items()]
+    landed, names = table(spark, pages, API_RESPONSES), [("x",), ("y",), ("z",)]
+    assert tuples(responses.decode_top_tags(landed), "tag") == names
+    assert tuples(responses.decode_tag_artists(landed), "artist_name") == names
+    assert tuples(responses.decode_artist_info(landed), "tags") == [(["x", "y", "z"],)]
