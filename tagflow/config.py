@@ -26,8 +26,7 @@ class CrawlSettings:
     """How crawls are fetched and ingested.
 
     The time limit and the page counts bind the fetcher, and are only recorded in the ledger:
-    ingestion reads every page that has landed. It can be bounded by `max_levels`, the number of
-    times that the walk goes from tags to their artists.
+    ingestion reads every page that has landed.
     """
 
     run_time_limit_s: int = 7_200
@@ -37,7 +36,6 @@ class CrawlSettings:
     top_artists_pages: int = 5
     top_tags_pages: int = 20
     artists_per_tag: int = 100
-    max_levels: int | None = None
 
 
 DEFAULT_CRAWL = CrawlSettings()

@@ -12,27 +12,30 @@ into joins:
 All crawls are walked together, and no step gathers a crawl in one task.
 """
 
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.config import CHART_SEED, DEFAULT_CRAWL, SNOWBALL, CrawlSettings
-from tagflow.operators.skew import number_rows, prefilter, salted_join
-from tagflow.operators.traversal import breadth_first
+from tagflow.operators.skew import number_rows, salted_join, spread_join
 from tagflow.session import concurrently
 from tagflow.sources.responses import CrawlPages
-from tagflow.sources.scratch import Scratch, materialize, read_together
+from tagflow.sources.scratch import Scratch, materialize, read_together, write_scratch
 
-_ARTIST = ("name_key", "run_id")
+# Every row carries its crawl's budgets, which spares the joins on a key as hot as the crawl.
+_CRAWL = ("run_id", "run_ts", "max_new_artists", "max_tags")
 
 # The first step of a path: the top tags are queued before anything that the chart leads to.
 _FROM_TOP_TAGS = 0
 _FROM_CHART = 1
 _START_LENGTH = 3
 
-# From this size on, a level is worth searching for crawls that have used up their budget.
-LARGE_LEVEL = 200_000
+# Up to this many crawls are named in the scan's filter and have their rows tallied level by level.
+# More than that are walked to their ends, with the same result.
+MAX_TALLIED_CRAWLS = 10_000
 
 
 @dataclass(frozen=True)
@@ -52,23 +55,24 @@ def snowball(
     crawls: DataFrame, responses: DataFrame, settings: CrawlSettings = DEFAULT_CRAWL
 ) -> Walk:
     """Walk each crawl's own responses until it has `max_new_artists` rows or finds nothing more."""
-    landed = prefilter(responses, F.col("run_id"), crawls.select("run_id"), crawls.count())
-    pages = CrawlPages.decode(landed, settings)
-    seeds, documents, tag_artists = concurrently(
+    named = crawls.select("run_id", "max_new_artists").take(MAX_TALLIED_CRAWLS + 1)
+    budgets = dict(named) if len(named) <= MAX_TALLIED_CRAWLS else None
+    if budgets is not None:
+        responses = responses.where(F.col("run_id").isin(list(budgets)))
+    pages = CrawlPages.decode(responses, settings)
+    documents, listed = concurrently(
         crawls.sparkSession,
-        lambda: materialize(pages.seed_artists),
         lambda: materialize(pages.documents),
-        lambda: materialize(pages.tag_artists),
+        lambda: materialize(_list_entries(pages).join(crawls, "run_id")),
     )
-    pages = CrawlPages(seeds, pages.seed_tags, tag_artists, documents)
-    visits = _walk_levels(crawls, pages, settings.max_levels)
-    budgets = materialize(_room_after_seeds(crawls, visits))
+    visits = _walk_levels(listed, documents, budgets)
     turns = materialize(_number_turns(visits))
-    stops = materialize(_find_stops(budgets, turns))
+    stops = materialize(_find_stops(turns))
 
     emitted = (
-        _with_crawl(turns.where(~F.col("is_tag")), stops)
-        .where((F.col("seq") <= F.col("room")) & _within_tag_budget())
+        _with_stops(turns.where(F.isnotnull("requested")), stops)
+        .where((F.col("seq") <= F.col("max_new_artists")) & _within_tag_budget())
+        .withColumn("seq", F.col("seq") - F.col("seeds"))
         .select("run_id", "requested", "seq", "run_ts", "discovery_tag")
     )
     discovered = emitted.join(documents, ["requested", "run_id"]).select(
@@ -84,110 +88,137 @@ def snowball(
         F.lit(SNOWBALL).alias("source"),
         "discovery_tag",
     )
-    seed_rows = seeds.join(budgets.select("run_id", "run_ts"), "run_id")
-    return Walk(seed_rows, discovered, _count_queued(visits, turns, stops))
+    seeds = listed.where(F.col("source") == CHART_SEED)
+    seed_rows = seeds.select(*pages.seed_artists.columns, "run_ts")
+    queued = crawls.select("run_id").join(_count_queued(visits, turns, stops), "run_id", "left")
+    return Walk(seed_rows, discovered, queued.fillna(0))
 
 
-def _walk_levels(crawls: DataFrame, pages: CrawlPages, max_levels: int | None) -> DataFrame:
-    """Every artist that may be queued, with its `turn`, its `leads` and its `corrected_key`.
+def _list_entries(pages: CrawlPages) -> DataFrame:
+    """The artists listed under each `tag`, and without a tag the starting points with their `turn`.
 
-    An artist is queued once whatever its case, and is `requested` as it was first spelled. Each
-    seed tag enters as the only lead of a nameless artist.
+    Each seed tag enters as the only lead of a nameless artist.
     """
-    answers = pages.documents.select(
-        "run_id", "requested", "leads", F.lower("artist_name").alias("corrected_key")
-    )
-
-    def looked_up(listed: DataFrame) -> DataFrame:
-        named = listed.withColumnRenamed("artist_name", "requested")
-        answered = named.join(answers, ["requested", "run_id"], "left")
-        return answered.withColumn("name_key", F.lower("requested"))
 
     def start(origin: int) -> Column:
         return _turn(F.array(F.lit(origin), "page", "pos"))
 
-    chart = pages.seed_artists.select(
-        "run_id", "artist_name", start(_FROM_CHART), F.lit(CHART_SEED).alias("discovery_tag")
-    )
+    chart = pages.seed_artists.select("*", start(_FROM_CHART))
     top_tags = pages.seed_tags.select(
-        "run_id", start(_FROM_TOP_TAGS), F.array("tag").alias("leads")
+        "run_id", start(_FROM_TOP_TAGS), F.array("tag").alias("seed_tags")
     )
-    listings = materialize(looked_up(pages.tag_artists))
+    starts = chart.unionByName(top_tags, allowMissingColumns=True)
+    return starts.unionByName(pages.tag_artists, allowMissingColumns=True)
 
-    def expand_tags(level: Scratch) -> DataFrame:
-        artists = level.rows if level.count < LARGE_LEVEL else _with_budget_left(level.rows, crawls)
-        found_by = F.col("tag").alias("discovery_tag")
-        offer = F.struct(_turn_of_entry(), found_by, "requested", "corrected_key", "leads")
-        offers = _discover_tags(artists).join(listings, ["tag", "run_id"])
-        return offers.groupBy(*_ARTIST).agg(F.min(offer).alias("first")).select(*_ARTIST, "first.*")
-
-    first_level = looked_up(chart).unionByName(top_tags, allowMissingColumns=True)
-    return read_together(breadth_first(first_level, expand_tags, _ARTIST, max_steps=max_levels))
 
+def _walk_levels(
+    listed: DataFrame, documents: DataFrame, budgets: Mapping[str, int | None] | None
+) -> DataFrame:
+    """Every artist that may be queued, with its `turn`, its `leads` and its `corrected_key`.
 
-def _with_budget_left(level: DataFrame, crawls: DataFrame) -> DataFrame:
-    """A level without the crawls whose artists in it would fill their whole budget."""
-    emitting = level.groupBy("run_id").agg(F.count_distinct("corrected_key").alias("rows"))
-    spent = emitting.join(crawls, "run_id").where(F.col("rows") >= F.col("max_new_artists"))
-    return level.join(materialize(spent.select("run_id")), "run_id", "left_anti")
+    An artist is queued once whatever its case, and is `requested` as it was first spelled. A crawl
+    is walked no further once it has queued as many artists under their own name as its budget
+    allows, since each of those stands for a different row.
+    """
+    answers = documents.select(
+        "run_id", "requested", "leads", F.lower("artist_name").alias("corrected_key")
+    )
+    asked = listed.select(
+        *_CRAWL, "tag", "pos", "turn", "discovery_tag", "seed_tags", "artist_name"
+    ).withColumnRenamed("artist_name", "requested")
+    listings = materialize(
+        spread_join(asked, answers, ["requested", "run_id"], spread_by="tag", how="left")
+        .withColumns({"name_key": F.lower("requested"), "leads": F.coalesce("seed_tags", "leads")})
+        .drop("seed_tags")
+    )
+    certain = F.when(F.col("corrected_key") == F.col("name_key"), F.col("run_id"))
+    # With room for every crawl, this sketch counts exactly.
+    tally = F.call_function("approx_top_k", certain, *[F.lit(len(budgets or ()) + 1)] * 2)
+
+    level = listings.where(F.isnotnull("turn")).drop("tag", "pos").withColumn("level", F.lit(0))
+    levels: list[Scratch] = [write_scratch(level, tally=tally)]
+    rows: Counter[str] = Counter()
+    while levels[-1].count:
+        reached = read_together(levels)
+        if budgets is not None:
+            rows.update(dict(levels[-1].measured["tally"]))
+            unspent = [run for run, budget in budgets.items() if rows[run] < (budget or 0)]
+            if not unspent:
+                break
+            reached = reached.where(F.col("run_id").isin(unspent))
+        following = _expand_tags(reached, listings, len(levels)).select(level.columns)
+        levels.append(write_scratch(following, tally=tally))
+    return read_together(levels)
+
+
+def _expand_tags(reached: DataFrame, listings: DataFrame, level: int) -> DataFrame:
+    """The artists not yet reached that are listed under a tag first met on the level before."""
+    new_tags = _discover_tags(reached).where(F.col("level") == level - 1)
+    offer = F.struct(
+        _turn_of_entry(), F.col("tag").alias("discovery_tag"), "requested", "corrected_key", "leads"
+    )
+    offers = (
+        new_tags.select("tag", "run_id", "turn")
+        .join(listings.drop("turn"), ["tag", "run_id"])
+        .select("name_key", *_CRAWL, F.lit(level).alias("level"), offer.alias("offer"))
+    )
+    return (
+        offers.unionByName(reached.select("name_key", *_CRAWL, "level"), allowMissingColumns=True)
+        .groupBy("name_key", *_CRAWL)
+        .agg(F.min("level").alias("level"), F.min("offer").alias("offer"))
+        .where(F.col("level") == level)
+        .select("*", "offer.*")
+    )
 
 
 def _discover_tags(artists: DataFrame) -> DataFrame:
-    """Each tag that the artists lead to, with the `turn` that it gets from the first of them."""
-    leads = artists.select("run_id", "turn", F.posexplode("leads").alias("pos", "tag"))
-    return leads.groupBy("tag", "run_id").agg(F.min(_turn_of_entry()).alias("turn"))
-
-
-def _room_after_seeds(crawls: DataFrame, visits: DataFrame) -> DataFrame:
-    """The crawls with `room`, the rows that each may emit besides its seeds, and their `visits`."""
-    counts = visits.groupBy("run_id").agg(
-        F.count("*").alias("visits"),
-        F.count_if(_is_chart_artist() & F.isnotnull("name_key")).alias("seeds"),
-    )
-    room = F.greatest("max_new_artists", F.lit(0)) - F.coalesce("seeds", F.lit(0))
-    return crawls.join(counts, "run_id", "left").select(
-        "run_id", "run_ts", "max_tags", "visits", room.alias("room")
+    """Each tag that the artists lead to, with the `turn` and `level` of the first of them."""
+    leads = artists.select(*_CRAWL, "turn", "level", F.posexplode("leads").alias("pos", "tag"))
+    return leads.groupBy("tag", *_CRAWL).agg(
+        F.min(_turn_of_entry()).alias("turn"), F.min("level").alias("level")
     )
 
 
-def _with_crawl(turns: DataFrame, crawls: DataFrame) -> DataFrame:
-    return salted_join(turns, crawls, ["run_id"], weight="visits", spread_by="turn")
+def _with_stops(turns: DataFrame, stops: DataFrame) -> DataFrame:
+    return salted_join(turns, stops, ["run_id"], weight="turns", spread_by="turn")
 
 
 def _number_turns(visits: DataFrame) -> DataFrame:
-    """The turns that budgets count, numbered in `seq`: all tags, and the artists that emit a row.
+    """What budgets count, numbered in `seq`: all tags, and the seed rows and then the emitted ones.
 
-    An artist with a document emits unless an earlier one was corrected to the same name.
+    An artist with a document emits unless an earlier one was corrected to the same name. Only such
+    rows have a `requested` name, and only seed rows have no `turn`.
     """
     first = F.min(F.struct("turn", "requested", "discovery_tag")).alias("first")
     emitting = (
         visits.where(F.isnotnull("corrected_key"))
-        .groupBy("corrected_key", "run_id")
+        .groupBy("corrected_key", *_CRAWL)
         .agg(first)
-        .select("run_id", "first.*", F.lit(False).alias("is_tag"))
+        .select(*_CRAWL, "first.*")
     )
-    tags = _discover_tags(visits).select("run_id", "turn", F.lit(True).alias("is_tag"))
-    counted = emitting.unionByName(tags, allowMissingColumns=True)
+    seeds = visits.where(_is_chart_artist() & F.isnotnull("name_key")).select(*_CRAWL)
+    rows = emitting.unionByName(seeds, allowMissingColumns=True).withColumn("is_tag", F.lit(False))
+    tags = _discover_tags(visits).select(*_CRAWL, "turn", F.lit(True).alias("is_tag"))
+    counted = rows.unionByName(tags, allowMissingColumns=True)
     return number_rows(counted, ["run_id", "is_tag"], "turn", "seq")
 
 
-def _find_stops(budgets: DataFrame, turns: DataFrame) -> DataFrame:
+def _find_stops(turns: DataFrame) -> DataFrame:
     """Where each crawl's budgets end its walk.
 
-    `last_tag` is the turn of the last tag that fits its queue, and `last_artist` the turn that
-    fills its room, or null if none does.
+    `room` is the number of rows that it may emit besides its `seeds`. `last_tag` is the turn of the
+    last tag that fits its queue, and `last_artist` the turn that fills its room, if any does.
     """
     fits = F.col("is_tag") & (_is_seed_tag() | (F.col("seq") <= F.col("max_tags")))
-    fills = ~F.col("is_tag") & (F.col("seq") == F.col("room"))
-    ends = (
-        _with_crawl(turns, budgets)
-        .groupBy("run_id")
-        .agg(
-            F.max(F.when(fits, F.col("turn"))).alias("last_tag"),
-            F.max(F.when(fills, F.col("turn"))).alias("last_artist"),
-        )
+    fills = ~F.col("is_tag") & (F.col("seq") == F.col("max_new_artists"))
+    seeds = F.count_if(F.isnull("turn"))
+    return turns.groupBy("run_id").agg(
+        F.count("*").alias("turns"),
+        seeds.alias("seeds"),
+        (F.greatest(F.max("max_new_artists"), F.lit(0)) - seeds).alias("room"),
+        F.max(F.when(fits, F.col("turn"))).alias("last_tag"),
+        F.max(F.when(fills, F.col("turn"))).alias("last_artist"),
     )
-    return budgets.join(ends, "run_id", "left")
 
 
 def _count_queued(visits: DataFrame, turns: DataFrame, stops: DataFrame) -> DataFrame:
@@ -201,15 +232,14 @@ def _count_queued(visits: DataFrame, turns: DataFrame, stops: DataFrame) -> Data
     tag_in_time = started & (never_filled | (finder <= F.col("last_artist")))
     artist_counts = _is_chart_artist() | (artist_in_time & _within_tag_budget())
     tag_counts = _is_seed_tag() | (tag_in_time & (F.col("turn") <= F.col("last_tag")))
-    counts = (
-        _with_crawl(ever_queued, stops)
+    return (
+        _with_stops(ever_queued, stops)
         .groupBy("run_id")
         .agg(
             F.count_if(~F.col("is_tag") & artist_counts).alias("artists_queued"),
             F.count_if(F.col("is_tag") & tag_counts).alias("tags_queued"),
         )
     )
-    return stops.select("run_id").join(counts, "run_id", "left").fillna(0)
 
 
 def _turn(path: Column) -> Column:

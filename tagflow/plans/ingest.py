@@ -70,11 +70,14 @@ def append_crawl_rows(
         lambda: snowball(pending.rows, responses, settings),
         lambda: materialize(refresh_existing(pending.rows, responses, log, drift)),
     )
-    rows = materialize(union_run_rows(refreshed, walk.seed_rows, walk.discovered))
-    summary = run_summary(pending.rows, rows, walk.queued, time.monotonic() - started, settings)
+    rows = write_scratch(union_run_rows(refreshed, walk.seed_rows, walk.discovered))
+    seconds_per_row = (time.monotonic() - started) / max(rows.count, 1)
+    summary = run_summary(
+        pending.rows, responses, rows.rows, walk.queued, seconds_per_row, settings
+    )
     batch = new_batch_name()
     _receipts(warehouse).append(summary, batch)
-    return warehouse.log.append(rows, batch)
+    return warehouse.log.append(rows.rows, batch)
 
 
 def append_runs(warehouse: Warehouse) -> list[str]:
@@ -97,16 +100,26 @@ def union_run_rows(refreshed: DataFrame, seeds: DataFrame, discovered: DataFrame
 
 
 def run_summary(
-    crawls: DataFrame, rows: DataFrame, queued: DataFrame, seconds: float, settings: CrawlSettings
+    crawls: DataFrame,
+    responses: DataFrame,
+    rows: DataFrame,
+    queued: DataFrame,
+    seconds_per_row: float,
+    settings: CrawlSettings,
 ) -> DataFrame:
     """One ledger row per crawl.
 
     `new_artists_added` counts every seed and snowball row, known artists too, and
     `artists_seen_total` counts an emitted artist once as queued and once as written.
+    `elapsed_seconds` is the time from the crawl's first response to its last, plus its rows' share
+    of the ingestion.
     """
     sources = (REFRESH, CHART_SEED, SNOWBALL)
-    counts = rows.groupBy("run_id").agg(
-        *(F.count_if(F.col("source") == source).alias(source) for source in sources)
+    fetched = responses.select("run_id", F.unix_seconds("fetched_at").alias("second"))
+    events = rows.select("run_id", "source").unionByName(fetched, allowMissingColumns=True)
+    counts = events.groupBy("run_id").agg(
+        (F.max("second") - F.min("second")).alias("fetching"),
+        *(F.count_if(F.col("source") == source).alias(source) for source in sources),
     )
     added = F.col(CHART_SEED) + F.col(SNOWBALL)
     written = added + F.col(REFRESH)
@@ -123,7 +136,7 @@ def run_summary(
             F.col(REFRESH).alias("updates_written"),
             (F.col("artists_queued") + F.col(SNOWBALL)).alias("artists_seen_total"),
             F.col("tags_queued").alias("tags_discovered"),
-            F.lit(int(seconds)).cast("bigint").alias("elapsed_seconds"),
+            (F.col("fetching") + F.ceil(written * seconds_per_row)).alias("elapsed_seconds"),
             _config_json(settings).alias("config"),
         )
     )

@@ -20,6 +20,7 @@ from tests.rows import (
     crawl,
     day,
     records,
+    response,
     sighting,
     table,
     tuples,
@@ -165,3 +166,11 @@ def test_refresh_sample_takes_all_of_a_small_baseline(spark, known):
     baseline = latest_baseline(table(spark, [sighting(str(number)) for number in range(known)]))
     drawn = refresh_sample(table(spark, [crawl()], CRAWL_RUNS), baseline)
     assert tuples(drawn, "name_key") == [(str(number),) for number in range(known)]
+
+
+def test_each_ledger_row_has_its_own_crawls_time(warehouse, tmp_path):
+    landed = [response("artist.getInfo", "A", None, fetched_at=day(on)) for on in (100, 100.5)]
+    crawls = [crawl(), crawl("idle")]
+    data_dir = write_tables(tmp_path / "input", crawl_runs=crawls, api_responses=landed)
+    ledger_rows = ingest_landed(warehouse, data_dir).ledger_rows
+    assert tuples(ledger_rows, "run_id", "elapsed_seconds") == [("crawl", 43_200), ("idle", 0)]

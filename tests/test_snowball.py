@@ -2,11 +2,11 @@
 
 import random
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
-from tagflow.config import DEFAULT_CRAWL, CrawlSettings
-from tagflow.operators.snowball import snowball
+from tagflow.operators import snowball
 from tagflow.schemas import API_RESPONSES, CRAWL_RUNS
 from tagflow.sources.tables import scan_table
 from tests.odd_tables import odd_crawl
@@ -32,9 +32,9 @@ PAGES = [
 ]
 
 
-def outcomes(crawls, responses, settings=DEFAULT_CRAWL):
+def outcomes(crawls, responses):
     """Per crawl: its (artist, discovery tag) rows in order, and the artists and tags it queued."""
-    walk = snowball(crawls, responses, settings)
+    walk = snowball.snowball(crawls, responses)
     found = {row["run_id"]: [] for row in records(crawls)}
     for row in sorted(records(walk.discovered), key=lambda row: row["seq"]):
         found[row["run_id"]].append((row["artist_name"], row["discovery_tag"]))
@@ -59,16 +59,21 @@ def test_hand_worked_crawl_under_each_budget(spark):
     }
 
 
-def test_walk_can_be_bounded_in_depth(spark):
-    landed = table(spark, [crawl()], CRAWL_RUNS), table(spark, PAGES, API_RESPONSES)
-    found, _, _ = outcomes(*landed, CrawlSettings(max_levels=1))["crawl"]
-    assert [name for name, _ in found] == ["A", "B", "C", "D"], "only E is two levels away"
+def test_a_spent_crawl_is_walked_no_further(spark, monkeypatch):
+    chain = [top_tags_page(["0"])]
+    for link in range(30):
+        chain += [tag_page(str(link), [f"A{link}"]), artist_page(f"A{link}", 500, [str(link + 1)])]
+    expand = Mock(wraps=snowball._expand_tags)
+    monkeypatch.setattr(snowball, "_expand_tags", expand)
+    landed = table(spark, [crawl("crawl", 2)], CRAWL_RUNS), table(spark, chain, API_RESPONSES)
+    assert outcomes(*landed) == {"crawl": ([("A0", "0"), ("A1", "1")], 2, 3)}
+    assert expand.call_count == 2
 
 
 @pytest.mark.parametrize("stop_early", [False, True])
 def test_random_crawls_under_all_combinations_of_budgets(spark, monkeypatch, stop_early):
-    if stop_early:
-        monkeypatch.setattr("tagflow.operators.snowball.LARGE_LEVEL", 0)
+    if not stop_early:
+        monkeypatch.setattr(snowball, "MAX_TALLIED_CRAWLS", 0)
     draw = random.Random(3)
     limits = product([-1, 0, 2, 3, 4, 6, 9, 2**62], [0, 2, 3, 5, 8, 2**62], range(3))
     budgets = [crawl(str(limit), *limit[:2]) for limit in limits]
