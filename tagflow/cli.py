@@ -10,11 +10,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow import queries
-from tagflow.plans.deploy import BASE_TABLES, DERIVED_TABLES, Deployment
+from tagflow.plans.deploy import Deployment
 from tagflow.plans.embeddings import merge_embeddings
 from tagflow.plans.ingest import append_observations
 from tagflow.plans.nightly import has_failed, nightly_run
-from tagflow.plans.warehouse import Warehouse
+from tagflow.plans.warehouse import DEFAULT_BUCKETS, Warehouse
 from tagflow.schemas import API_RESPONSES, ARTISTS_RAW, STAGED_ARTISTS
 from tagflow.session import build_session
 from tagflow.sources.tables import scan_table
@@ -67,7 +67,6 @@ def _deploy(options: argparse.Namespace) -> None:
 def _nightly(options: argparse.Namespace) -> int:
     """Ingest landed crawls, rebuild the derived tables and apply the gates."""
     report = nightly_run(build_session(), options.data, options.location, options.clock)
-    _update_catalog(options)
     for step_no, step, status, value in report:
         print(f"{step_no} {step:<14}{status:<8}{'' if value is None else value}")
     return int(has_failed(report))
@@ -86,17 +85,25 @@ def _embed(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     clean = warehouse.clean.read()
     count = merge_embeddings(warehouse.embeddings, clean, options.clock, options.encoder)
-    _update_catalog(options)
     print(f"embedded {count} biographies")
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    warehouse, (start, schema) = _warehouse(options), STREAMS[options.job]
+    warehouse = Warehouse(build_session(), options.location, buckets=options.buckets)
+    start, schema = STREAMS[options.job]
     rows = stream_folder(warehouse.spark, options.source, schema, options.files_per_batch)
     start(rows, warehouse, lag=None if options.once else options.lag).awaitTermination()
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the version folders that earlier runs left behind and no reader needs."""
+    warehouse = _warehouse(options)
+    for table in (warehouse.clean, warehouse.pairs, warehouse.embeddings):
+        for path in table.superseded_paths():
+            print(path)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or store all of them."""
     result = named_queries()[options.name](build_session(), options.data)
@@ -116,11 +123,6 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.location)
 
 
-def _update_catalog(options: argparse.Namespace) -> None:
-    if options.catalog is not None:
-        Deployment(_warehouse(options), options.catalog).register(*BASE_TABLES, *DERIVED_TABLES)
-
-
 def _clock(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -133,12 +135,6 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder of the input tables"},
         "--location": {"required": True, "help": "folder of the stored tables"},
         "--clock": {"type": _clock, "default": datetime.now(UTC), "help": "ISO time; default now"},
-        "--catalog": {
-            "nargs": "?",
-            "const": "",
-            "metavar": "PREFIX",
-            "help": "afterwards point the deployed catalog tables at the new contents",
-        },
     }
 
     def command(run: Callable, *options: str) -> argparse.ArgumentParser:
@@ -151,11 +147,11 @@ def _parser() -> argparse.ArgumentParser:
     deploy = command(_deploy, "--location")
     deploy.add_argument("--data", help="folder of tables to load into base tables that are empty")
     deploy.add_argument("--prefix", default="", help="put before the two namespaces' names")
-    command(_nightly, "--data", "--location", "--clock", "--catalog")
+    command(_nightly, "--data", "--location", "--clock")
     command(_append, "--data", "--location").add_argument(
         "--batch", help="a name under which the rows are appended at most once"
     )
-    command(_embed, "--location", "--clock", "--catalog").add_argument(
+    command(_embed, "--location", "--clock").add_argument(
         "--encoder",
         type=pkgutil.resolve_name,
         default="tagflow.operators.vectors.embedding:hashed_words",
@@ -166,9 +162,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--lag", default=DEFAULT_LAG, help="time between batches")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="a power of two")
     stream.add_argument("--once", action="store_true", help="work off what is there, then stop")
     query = command(_query, "--data")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="a new folder for the result")
+    command(_superseded, "--location")
     command(_list)
     return parser

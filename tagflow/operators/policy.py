@@ -35,16 +35,20 @@ PAIR_VISIBILITY = RowPolicy(
 
 
 def apply_row_policy(table: DataFrame, policy: RowPolicy, view: str) -> None:
-    """Offer the table as a temporary view that applies the policy on every read.
+    """As `policy_view`, for rows that have no name in the catalog."""
+    table.createOrReplaceTempView(f"{view}_unfiltered")
+    policy_view(table.sparkSession, f"{view}_unfiltered", policy, view)
+
+
+def policy_view(spark: SparkSession, table_name: str, policy: RowPolicy, view: str) -> None:
+    """Offer a table as a temporary view that applies the policy on every read.
 
     The session has no role afterwards, until `use_role` gives it one.
     """
-    spark = table.sparkSession
     use_role(spark, None)
-    table.createOrReplaceTempView(f"{view}_unfiltered")
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {view} AS "
-        f"SELECT * FROM {view}_unfiltered WHERE {policy.condition(ROLE_VARIABLE)}"
+        f"SELECT * FROM {table_name} WHERE {policy.condition(ROLE_VARIABLE)}"
     )
 
 

@@ -33,12 +33,14 @@ class Metric:
 
     `aggregate` gets the columns by position and returns an aggregate expression. A metric that
     first has to group or filter does so in `prepare`, and `aggregate` gets that result's columns.
+    The value of an `additive` metric for a table is the sum of its values for the table's parts.
     """
 
     name: str
     aggregate: Callable[..., Column]
     expected: Callable[[Column], Column] = _at_most_zero
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    additive: bool = False
 
     def on(self, table_name: str, *columns: str) -> "AttachedMetric":
         """Attach the metric to columns of a table."""
@@ -59,7 +61,9 @@ def _rows_per_name(names: DataFrame) -> DataFrame:
 
 
 # The four standard metrics, under the names by which the metric history knows them.
-BLANK_NAMES = Metric("DMF_NULL_ARTIST_NAME", lambda name: F.count_if(~has_text(name)))
+BLANK_NAMES = Metric(
+    "DMF_NULL_ARTIST_NAME", lambda name: F.count_if(~has_text(name)), additive=True
+)
 DUPLICATE_NAMES = Metric(
     "DMF_DUPLICATE_ARTISTS", lambda rows: F.count_if(rows > 1), prepare=_rows_per_name
 )

@@ -1,15 +1,17 @@
 """Setting up a warehouse and naming its tables in the Spark catalog, for readers who use SQL."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.operators.policy import policy_view
 from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE
 from tagflow.plans.refresh import refresh_derived
 from tagflow.plans.warehouse import ANALYTICS, RAW, Warehouse
-from tagflow.schemas import require_columns
-from tagflow.sources.stored import AppendLog, KeyedTable
+from tagflow.sources import catalog
+from tagflow.sources.folders import Folder
 
 BASE_TABLES = ("artists_raw", "run_ledger", "artist_embeddings")
 DERIVED_TABLES = ("artists_clean", "tag_co_occurrence")
@@ -23,13 +25,6 @@ class Deployment:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.prefix = prefix
-        self._tables: dict[str, tuple[str, AppendLog | KeyedTable]] = {
-            "artists_raw": (RAW, warehouse.log),
-            "run_ledger": (RAW, warehouse.ledger),
-            "artist_embeddings": (ANALYTICS, warehouse.embeddings),
-            "artists_clean": (ANALYTICS, warehouse.clean),
-            "tag_co_occurrence": (ANALYTICS, warehouse.pairs),
-        }
 
     def deploy(self, data_dir: str | None = None) -> None:
         """Create what is absent, loading base tables from `data_dir`, and rebuild derived tables.
@@ -38,50 +33,32 @@ class Deployment:
         """
         if data_dir:
             self.warehouse.load(data_dir, *BASE_TABLES)
-        self.register(*BASE_TABLES)
+        for layer in (RAW, ANALYTICS):
+            path = catalog.quoted(Folder(self.spark, f"{self.warehouse.location}/{layer}").uri)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {path}")
+        self._register(BASE_TABLES)
         refresh_derived(self.warehouse, self.warehouse.log.read())
-        self.register(*DERIVED_TABLES)
-        visible = self.warehouse.pair_policy.condition("current_user()")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._namespace(ANALYTICS)}.{VISIBLE_PAIRS} AS "
-            f"SELECT * FROM {self.full_name('tag_co_occurrence')} WHERE {visible}"
-        )
+        self._register(DERIVED_TABLES)
+        self.warehouse.record_deployment(self.prefix)
+        self.attach_policy()
 
-    def register(self, *names: str) -> None:
-        """Point the catalog at the current contents of tables, creating their entries if absent.
+    def attach_policy(self) -> None:
+        """Offer the pair table to this session as `visible_tag_pairs`, behind the prefix.
 
-        An entry or stored data with another schema raises SchemaMismatch and is left as it is.
+        A role belongs to a session, and Spark lets only temporary views depend on one. Readers'
+        sessions therefore call this once, and then `use_role`.
         """
-        for name in names:
-            layer, table = self._tables[name]
-            full_name = self.full_name(name)
-            table.check_schema()
-            table.folder.create()
-            path = _quoted(table.compact() if isinstance(table, KeyedTable) else table.folder.path)
-            if self.spark.catalog.tableExists(full_name):
-                require_columns(self.spark.table(full_name).schema, table.schema, full_name)
-                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {path}")
-            else:
-                layer_path = _quoted(f"{self.warehouse.location}/{layer}")
-                self.spark.sql(
-                    f"CREATE DATABASE IF NOT EXISTS {self._namespace(layer)} LOCATION {layer_path}"
-                )
-                self.spark.sql(
-                    f"CREATE TABLE {full_name} ({table.schema.toDDL()}) USING parquet "
-                    f"OPTIONS (recursiveFileLookup 'true') LOCATION {path}"
-                )
-            if properties := self._attachments(name):
-                listed = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in properties.items())
-                self.spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ({listed})")
+        pairs = self.full_name("tag_co_occurrence")
+        policy_view(self.spark, pairs, self.warehouse.pair_policy, self.prefix + VISIBLE_PAIRS)
 
     def full_name(self, name: str) -> str:
         """A table's name in SQL."""
-        return f"{self._namespace(self._tables[name][0])}.{name}"
+        return self.warehouse.sql_name(self.prefix, name)
 
     def describe(self) -> DataFrame:
         """One row per column of the tables as the catalog has them, with the table's row count."""
         described = []
-        for name, (layer, _) in self._tables.items():
+        for name, (layer, _) in self.warehouse.published.items():
             table = self.spark.table(self.full_name(name))
             types = F.create_map(*(F.lit(text) for column in table.dtypes for text in column))
             described.append(
@@ -97,8 +74,10 @@ class Deployment:
             "layer", "table_name", "column_name", column_no, "data_type", "row_count"
         )
 
-    def _namespace(self, layer: str) -> str:
-        return f"`{self.prefix}{layer}`"
+    def _register(self, names: Sequence[str]) -> None:
+        for name in names:
+            _, table = self.warehouse.published[name]
+            catalog.enter(table, self.full_name(name), self._attachments(name))
 
     def _attachments(self, name: str) -> dict[str, str]:
         """Table properties that tell SQL readers which metrics and policy the jobs apply."""
@@ -111,7 +90,3 @@ class Deployment:
         if name == "tag_co_occurrence":
             properties["tagflow.rowPolicy"] = self.warehouse.pair_policy.condition("role")
         return properties
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -8,7 +8,8 @@ tables of state are kept, every artist's winner and every pair's totals:
                         -> pair totals -> pair table
 
 Each table is updated from the stored changes of the one before it, under the same batch name. A
-batch that stopped halfway is completed before the next one starts.
+batch that stopped halfway is completed before the next one starts. State is read only in the
+buckets that a batch touches.
 """
 
 from collections.abc import Collection
@@ -31,6 +32,7 @@ from tagflow.operators.cooccurrence import PAIR, PAIR_TOTALS, pair_totals, with_
 from tagflow.operators.skew import prefilter
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import ARTISTS_CLEAN, FLAG, LONG, TEXT, columns
+from tagflow.sources.buckets import slots_of
 from tagflow.sources.scratch import write_scratch
 from tagflow.sources.stored import DELETED, KeyedTable, new_batch_name
 
@@ -41,39 +43,71 @@ _REPLACED = columns(listeners=LONG, tags=TEXT)
 _TOTALS = columns(tag_a=TEXT, tag_b=TEXT, **dict.fromkeys(PAIR_TOTALS, LONG), was_listed=FLAG)
 
 
+class StateOutOfReach(RuntimeError):
+    """The published tables hold rows that neither the state nor the stored log accounts for."""
+
+
 class IncrementalRefresh:
     """Applies batches of log rows to a warehouse's clean table, its pair table, or both.
 
-    The first batch must hold the whole log so far; the tables it maintains are replaced by it.
+    If another job wrote one of these last, as a full refresh does, the state is first rebuilt from
+    the warehouse's log. Should that log lack published rows, nothing is changed and
+    `StateOutOfReach` is raised.
     """
 
     def __init__(self, warehouse: Warehouse, tables: Collection[str] = (CLEAN, PAIRS)):
-        self.clean = warehouse.clean if CLEAN in tables else None
+        self.warehouse, self.name = warehouse, "_and_".join(sorted(tables))
+        self.clean = warehouse.clean.in_buckets(warehouse.buckets) if CLEAN in tables else None
         self.pairs = warehouse.pairs if PAIRS in tables else None
         self._through = "source" if CLEAN in tables else "tags"
-        state = warehouse.state_path("_and_".join(sorted(tables)))
         winners = columns(artist_key=TEXT, winner=winner_type(self._through), replaced=_REPLACED)
-        self.winners = KeyedTable(warehouse.spark, f"{state}/winners", winners, ["artist_key"])
-        self.totals = KeyedTable(warehouse.spark, f"{state}/pair_totals", _TOTALS, PAIR)
+        self.winners = warehouse.state_table(f"{self.name}/winners", winners, ["artist_key"])
+        self.totals = warehouse.state_table(f"{self.name}/pair_totals", _TOTALS, PAIR)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> str:
-        """Apply log rows and return the batch name. Rows applied before change nothing."""
+        """Apply log rows, and return the name under which the tables have stored the changes.
+
+        Rows applied before change nothing.
+        """
+        maintained = [table for table in (self.clean, self.pairs) if table]
+        last_writes = [name for table in maintained for name in table.batches()[-1:]]
+        if not all(name.startswith(f"{self.name}-") for name in last_writes):
+            self._start_from_log()
         for unfinished in self.winners.batches()[-1:]:
             self._propagate(unfinished)
-        batch = batch or new_batch_name()
+        batch = f"{self.name}-{batch or new_batch_name()}"
         self._update_winners(rows, batch)
         self._propagate(batch)
         return batch
 
-    def _update_winners(self, rows: DataFrame, batch: str) -> None:
+    def _start_from_log(self) -> None:
+        log, sighting = self.warehouse.log.read(), ["artist_name", "run_ts"]
+        unexplained = self.warehouse.clean.read().select(sighting).subtract(log.select(sighting))
+        if not unexplained.isEmpty() or log.isEmpty() and not self.warehouse.pairs.read().isEmpty():
+            raise StateOutOfReach(
+                f"the tables in {self.warehouse.location} were built from rows that its log lacks"
+            )
+        batch = f"{self.name}-{new_batch_name()}"
+        self.winners.replace(self._best(log), batch)
+        if self.clean:
+            self.clean.replace(self._described(batch).where(tagged_or_seed()), batch)
+        if self.pairs:
+            self.totals.replace(self._differences(batch), batch)
+            self.pairs.replace(with_average(self.totals.read().where(_is_listed())), batch)
+
+    def _best(self, rows: DataFrame) -> DataFrame:
         winner = F.max(precedence(self._through)).alias("winner")
         best = valid_observations(rows).groupBy(artist_key()).agg(winner)
+        return best.withColumn("replaced", F.lit(None).cast(_REPLACED))
+
+    def _update_winners(self, rows: DataFrame, batch: str) -> None:
         if not self.winners.exists():
-            self.winners.merge(best.withColumn("replaced", F.lit(None).cast(_REPLACED)), batch)
+            self.winners.merge(self._best(rows), batch)
             return
-        contenders = write_scratch(best)
+        contenders = write_scratch(self._best(rows), slots=slots_of("artist_key"))
+        stored = self.winners.read(slots=contenders.measured["slots"])
         touched = contenders.rows.select("artist_key")
-        holders = prefilter(self.winners.read(), F.col("artist_key"), touched, contenders.count)
+        holders = prefilter(stored, F.col("artist_key"), touched, contenders.count)
         improved = (
             contenders.rows.join(
                 holders.select("artist_key", F.col("winner").alias("holder")), "artist_key", "left"
@@ -85,31 +119,24 @@ class IncrementalRefresh:
         contenders.discard()
 
     def _propagate(self, batch: str) -> None:
-        applied = self.winners.batches()
-        if batch not in applied:
-            return
-
         def is_behind(table: KeyedTable | None) -> bool:
             return table is not None and not table.has_batch(batch)
 
-        def publish(table: KeyedTable, rows: DataFrame, listed: Column) -> None:
-            if batch == applied[0]:
-                table.replace(rows.where(listed), batch)
-            else:
-                table.merge(rows, batch, deleted=~listed)
-
+        if is_behind(self.winners):
+            return
         if is_behind(self.clean):
-            winners = describe_winners(self.winners.changes(batch).select("winner.*"))
-            publish(self.clean, winners, tagged_or_seed())
+            self.clean.merge(self._described(batch), batch, deleted=~tagged_or_seed())
         if is_behind(self.pairs):
             if is_behind(self.totals):
                 self._update_totals(batch)
-            listed = F.col("artist_count") >= MIN_PAIR_ARTISTS
-            affected = self.totals.changes(batch).where(listed | F.col("was_listed"))
-            publish(self.pairs, with_average(affected), listed)
+            affected = self.totals.changes(batch).where(_is_listed() | F.col("was_listed"))
+            self.pairs.merge(with_average(affected), batch, deleted=~_is_listed())
 
-    def _update_totals(self, batch: str) -> None:
-        """Add the pairs of the batch's new winners and take back those of the old ones."""
+    def _described(self, batch: str) -> DataFrame:
+        return describe_winners(self.winners.changes(batch).select("winner.*"))
+
+    def _differences(self, batch: str) -> DataFrame:
+        """The pairs of the batch's new winners, less those of the old ones."""
         signed = F.create_map(
             F.lit(1), F.struct("winner.listeners", "winner.tags"), F.lit(-1), "replaced"
         )
@@ -119,15 +146,20 @@ class IncrementalRefresh:
             .select("sign", "row.*")
             .withColumn("tags", parsed_once(parse_tags(F.col("tags"))))
         )
-        differences = pair_totals(artists, F.col("sign")).withColumn("was_listed", F.lit(False))
+        return pair_totals(artists, F.col("sign")).withColumn("was_listed", F.lit(False))
+
+    def _update_totals(self, batch: str) -> None:
+        differences = self._differences(batch)
         if not self.totals.exists():
             self.totals.merge(differences, batch)
             return
-        moved = write_scratch(differences.where(F.greatest(*map(F.abs, PAIR_TOTALS)) > 0))
-        pair = F.struct(*PAIR)
-        stored = prefilter(self.totals.read(), pair, moved.rows.select(pair), moved.count)
-        before = stored.join(moved.rows, list(PAIR), "left_semi").withColumn(
-            "was_listed", F.col("artist_count") >= MIN_PAIR_ARTISTS
+        nonzero = differences.where(F.greatest(*map(F.abs, PAIR_TOTALS)) > 0)
+        moved, pair = write_scratch(nonzero, slots=slots_of("tag_a")), F.struct(*PAIR)
+        stored = self.totals.read(slots=moved.measured["slots"])
+        before = (
+            prefilter(stored, pair, moved.rows.select(pair), moved.count)
+            .join(moved.rows, list(PAIR), "left_semi")
+            .withColumn("was_listed", _is_listed())
         )
         after = (
             before.unionByName(moved.rows)
@@ -145,10 +177,12 @@ def clean_changes(clean: KeyedTable, batch: str) -> DataFrame:
     """The inserts, updates and deletes that a batch made to the clean table, with both sides."""
     row = F.struct(*ARTISTS_CLEAN.names)
     written = write_scratch(
-        clean.changes(batch).select(artist_key(), F.when(~F.col(DELETED), row).alias("new"))
+        clean.changes(batch).select(artist_key(), F.when(~F.col(DELETED), row).alias("new")),
+        slots=slots_of("artist_key"),
     )
+    stored = clean.read(before=batch, slots=written.measured["slots"])
     touched = written.rows.select("artist_key")
-    before = prefilter(clean.read(before=batch), artist_key(), touched, written.count)
+    before = prefilter(stored, artist_key(), touched, written.count)
     sides = [
         F.col(side)[name].alias(f"{side}_{name}")
         for name in ("artist_name", "listeners", "tags", "run_ts")
@@ -177,5 +211,9 @@ def pair_changes(pairs: KeyedTable, batch: str) -> DataFrame:
     return both.select(*PAIR, change.alias("change"), *both.columns[len(PAIR) :])
 
 
+def _is_listed() -> Column:
+    return F.col("artist_count") >= MIN_PAIR_ARTISTS
+
+
 def _change(old: str, new: str) -> Column:
     return F.when(F.isnull(old), "insert").when(F.isnull(new), "delete")

@@ -28,14 +28,10 @@ def refresh_derived(warehouse: Warehouse, log: DataFrame) -> None:
 
 
 def record_metrics(
-    warehouse: Warehouse,
-    log: DataFrame,
-    clean: DataFrame,
-    clock: datetime,
-    batch: str | None = None,
+    warehouse: Warehouse, log: DataFrame, clean: DataFrame, clock: datetime
 ) -> DataFrame:
     """Measure every attached metric, append the values to the metric history and return them."""
-    history, batch = warehouse.measurements, batch or new_batch_name()
+    history, batch = warehouse.measurements, new_batch_name()
     measured = measure_tables({LOG_TABLE: log, CLEAN_TABLE: clean}, clock, warehouse.metrics)
     history.append(measured.coalesce(1), batch)
     return history.read_batches([batch]).select("*", as_expected(warehouse.metrics))

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tagflow import schemas
 from tagflow.operators.cooccurrence import PAIR
@@ -11,12 +12,17 @@ from tagflow.operators.gates import STANDARD_ROW_RULES, RowCountRule
 from tagflow.operators.policy import PAIR_VISIBILITY, RowPolicy
 from tagflow.operators.quality import STANDARD_METRICS, AttachedMetric
 from tagflow.session import concurrently
+from tagflow.sources import catalog
+from tagflow.sources.folders import Folder
 from tagflow.sources.stored import AppendLog, KeyedTable
 from tagflow.sources.tables import scan_table
 
 RAW = "raw"
 ANALYTICS = "analytics"
 INITIAL_LOAD = "initial"
+DEFAULT_BUCKETS = 16
+
+_PREFIX_MARK = "prefix="
 
 
 class Warehouse:
@@ -24,6 +30,9 @@ class Warehouse:
 
     The `raw` layer holds what ingestion wrote, `analytics` what is derived from it, and `state`
     what jobs need in order to resume. Nothing is read or written until a job asks for it.
+
+    Tables that are maintained batch by batch are split into `buckets`, a power of two. A batch
+    reads only the buckets of its keys, so a large catalogue should have many.
     """
 
     def __init__(
@@ -33,12 +42,14 @@ class Warehouse:
         metrics: Sequence[AttachedMetric] = STANDARD_METRICS,
         row_rules: Mapping[str, RowCountRule] = STANDARD_ROW_RULES,
         pair_policy: RowPolicy = PAIR_VISIBILITY,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.location = location
         self.metrics = metrics
         self.row_rules = row_rules
         self.pair_policy = pair_policy
+        self.buckets = buckets
 
         raw, analytics = f"{location}/{RAW}", f"{location}/{ANALYTICS}"
         self.log = AppendLog(spark, f"{raw}/artists_raw", schemas.ARTISTS_RAW)
@@ -53,6 +64,28 @@ class Warehouse:
         self.embeddings = KeyedTable(
             spark, f"{analytics}/artist_embeddings", schemas.ARTIST_EMBEDDINGS, ["artist_name"]
         )
+        self.published: dict[str, tuple[str, AppendLog | KeyedTable]] = {
+            "artists_raw": (RAW, self.log),
+            "run_ledger": (RAW, self.ledger),
+            "artist_embeddings": (ANALYTICS, self.embeddings),
+            "artists_clean": (ANALYTICS, self.clean),
+            "tag_co_occurrence": (ANALYTICS, self.pairs),
+        }
+        self._deployments = Folder(spark, self.state_path("deployments"))
+        for name, (_, table) in self.published.items():
+            table.after_write = partial(self._update_catalog, name)
+
+    def sql_name(self, prefix: str, name: str) -> str:
+        """What a published table is called in the deployment with this prefix."""
+        return f"`{prefix}{self.published[name][0]}`.{name}"
+
+    def record_deployment(self, prefix: str) -> None:
+        """From now on, every job that writes a published table keeps its catalog entry current."""
+        (self._deployments / f"{_PREFIX_MARK}{prefix}").create()
+
+    def state_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        """A table that a job keeps for itself and reads bucket by bucket."""
+        return KeyedTable(self.spark, self.state_path(name), schema, key).in_buckets(self.buckets)
 
     def state_path(self, name: str) -> str:
         """Where a job keeps a table or checkpoint of its own."""
@@ -65,6 +98,12 @@ class Warehouse:
         """
         concurrently(self.spark, *(partial(self._load, data_dir, name) for name in names))
 
+    def _update_catalog(self, name: str) -> None:
+        for mark in self._deployments.names():
+            entry = self.sql_name(mark.removeprefix(_PREFIX_MARK), name)
+            if self.spark.catalog.tableExists(entry):
+                catalog.update(self.published[name][1], entry)
+
     def _load(self, data_dir: str, name: str) -> None:
         table, write = {
             "artists_raw": (self.log, self.log.append),

@@ -1,0 +1,45 @@
+"""Partitioning a table by the hash of its key, so that a batch reads only what it touches."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from tagflow.sources.folders import Folder
+
+# Keys hash to this many slots, and any number of buckets that divides it is a grouping of those.
+SLOTS = 65_536
+_COLUMN = "bucket_of_"
+
+
+def slots_of(key: Column | str) -> Column:
+    """An aggregate: the distinct slots of some keys, of which there are `SLOTS` at most."""
+    return F.collect_set(F.pmod(F.xxhash64(key), F.lit(SLOTS)))
+
+
+def bucketed_writer(rows: DataFrame, key: Column, buckets: int) -> DataFrameWriter:
+    """A writer that makes one sub-folder per bucket, whose names tell how many there are."""
+    if buckets < 1 or SLOTS % buckets:
+        raise ValueError(f"the number of buckets must divide {SLOTS}")
+    if buckets == 1:
+        return rows.write
+    column = f"{_COLUMN}{buckets}"
+    placed = rows.withColumn(column, F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return placed.hint("rebalance", column).write.partitionBy(column)
+
+
+def bucket_names(folder: Folder) -> list[str]:
+    """The sub-folders that `bucketed_writer` made."""
+    return [name for name in folder.names() if name.startswith(_COLUMN)]
+
+
+def paths_holding(folder: Folder, slots: Collection[int] | None) -> list[str]:
+    """What has to be read of a written folder to find all keys of these slots, or all keys."""
+    names = [] if slots is None else bucket_names(folder)
+    if not names:
+        return [folder.path]
+    column = names[0].split("=")[0]
+    wanted = {f"{column}={slot % int(column.removeprefix(_COLUMN))}" for slot in slots}
+    if wanted.issuperset(names):
+        return [folder.path]
+    return [f"{folder.path}/{name}" for name in names if name in wanted]

@@ -6,7 +6,9 @@ not written again, so a job or stream can be restarted. A table has one writer a
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from copy import copy
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -15,12 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagflow.schemas import FLAG, require_columns
+from tagflow.sources.buckets import bucket_names, bucketed_writer, paths_holding
 from tagflow.sources.folders import Folder, OwnFolder
 from tagflow.sources.tables import empty_table, scan_parquet
 
 DELETED = "deleted"
-# Up to this many changed keys are broadcast, which spares a read the shuffle of the whole table.
-MAX_BROADCAST_CHANGES = 500_000
+# Changed keys up to this size are broadcast, which spares a read the shuffle of the whole table.
+MAX_BROADCAST_KEY_BYTES = 32 * 1024 * 1024
+_KEY_OVERHEAD_BYTES = 32
+
+# The versions that this run has written, by path. No others are ever removed.
+_written: dict[str, OwnFolder] = {}
 
 
 def new_batch_name() -> str:
@@ -39,6 +46,7 @@ class _ParquetTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self.after_write: Callable[[], None] = lambda: None
         self._schema_checked = False
 
     def exists(self) -> bool:
@@ -62,21 +70,31 @@ class _ParquetTable:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write_hidden(
-        self, rows: DataFrame, schema: StructType, required: Sequence[str] = ()
-    ) -> tuple[OwnFolder, int]:
-        """Write rows where no reader sees them, refusing nulls in the `required` expressions."""
+        self, rows: DataFrame, schema: StructType, key: Sequence[str] = (), buckets: int = 1
+    ) -> tuple[OwnFolder, int, int]:
+        """Write rows out of sight, refusing null keys. Also counts them and their key bytes."""
         self.check_schema()
         require_columns(rows.schema, schema, f"rows for {self.folder.path}")
         hidden, written = OwnFolder(self.folder, "_pending"), Observation()
-        filled = [F.count(F.expr(part)).alias(part) for part in required]
-        observed = rows.select(schema.names).observe(written, F.count("*").alias("*"), *filled)
-        observed.write.parquet(hidden.path)
+        parts = [F.expr(part) for part in key]
+        size = F.octet_length(F.concat_ws("", *(part.cast("string") for part in parts)))
+        observed = rows.select(schema.names).observe(
+            written,
+            F.count("*").alias("*"),
+            F.sum(size + _KEY_OVERHEAD_BYTES).alias("*bytes"),
+            *(F.count(part).alias(name) for name, part in zip(key, parts)),
+        )
+        writer = bucketed_writer(observed, parts[0], buckets) if key else observed.write
+        writer.parquet(hidden.path)
+        if not hidden.holds_data():
+            empty_table(self.spark, schema).write.parquet(hidden.path, mode="append")
+            return hidden, 0, 0
         counts = written.get
-        for part in required:
+        for part in key:
             if counts[part] < counts["*"]:
                 hidden.remove()
                 raise ValueError(f"{part} must not be null in {self.folder.path}")
-        return hidden, counts["*"]
+        return hidden, counts["*"], counts["*bytes"] or 0
 
 
 class AppendLog(_ParquetTable):
@@ -106,9 +124,10 @@ class AppendLog(_ParquetTable):
         target = self.folder / f"{self._PREFIX}{_checked_name(batch)}"
         if target.exists():
             return 0
-        hidden, count = self._write_hidden(rows, self.schema)
+        hidden, count, _ = self._write_hidden(rows, self.schema)
         if count:
             hidden.publish(target)
+            self.after_write()
         else:
             hidden.remove()
         return count
@@ -117,24 +136,36 @@ class AppendLog(_ParquetTable):
 class _Version(NamedTuple):
     number: int
     kind: str
-    rows: int
+    key_bytes: int
     batch: str
 
     @classmethod
     def parse(cls, name: str) -> "_Version":
-        number, kind, rows, batch = name.split(".", 3)
-        return cls(int(number), kind, int(rows), batch)
+        number, kind, key_bytes, batch = name.split(".", 3)
+        return cls(int(number), kind, int(key_bytes), batch)
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.rows}.{self.batch}"
+        return f"{self.number:010d}.{self.kind}.{self.key_bytes}.{self.batch}"
+
+
+def _layers_of(versions: Iterable[_Version]) -> tuple[_Version | None, list[_Version]]:
+    """The last full copy and the change sets that apply to it."""
+    full, change_sets = None, []
+    for version in versions:
+        if version.kind == "full":
+            full, change_sets = version, []
+        else:
+            change_sets = [version] if version.kind == "folded" else [*change_sets, version]
+    return full, change_sets
 
 
 class KeyedTable(_ParquetTable):
     """A table with one row per key: a full copy, followed by folders of changed rows.
 
-    A merge writes only what changed. After `max_change_sets` merges the changes are folded into a
-    new full copy, which bounds the work of a read. `key` holds SQL expressions over the columns.
+    A merge writes only what changed. After `max_change_sets` merges the changes are folded into
+    one set, or into a new full copy once they have grown to half its size. `key` holds SQL
+    expressions over the columns.
     """
 
     def __init__(
@@ -149,7 +180,13 @@ class KeyedTable(_ParquetTable):
         self.key = tuple(key)
         self.max_change_sets = max_change_sets
         self._change_schema = StructType(list(schema)).add(DELETED, FLAG)
-        self._written: dict[_Version, OwnFolder] = {}
+        self._buckets = 1
+
+    def in_buckets(self, buckets: int) -> "KeyedTable":
+        """The same table, written in buckets of the first key, which reads can then skip."""
+        table = copy(self)
+        table._buckets = buckets
+        return table
 
     def batches(self) -> list[str]:
         """The names of the stored batches, oldest first."""
@@ -159,25 +196,26 @@ class KeyedTable(_ParquetTable):
         """Whether the batch is stored. One that changed nothing never is."""
         return batch in self.batches()
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the named batch was stored."""
+    def read(self, before: str | None = None, slots: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the named batch was stored.
+
+        Given the `slots_of` some first keys, buckets without any of these are left out.
+        """
         full, change_sets = self._layers(before)
         if full is None:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(self.schema, self._path(full.name))
-        if not change_sets:
+        rows = self._scan(self.schema, *paths_holding(self.folder / full.name, slots))
+        paths = [path for v in change_sets for path in paths_holding(self.folder / v.name, slots)]
+        if not paths:
             return rows
         keys = {f"_key{place}": F.expr(part) for place, part in enumerate(self.key)}
-        changes = self._scan(self._change_schema, *(self._path(v.name) for v in change_sets))
-        changes = changes.withColumns({**keys, "_version": F.col("_metadata.file_path")})
-        touched = changes.select(*keys)
-        if sum(version.rows for version in change_sets) <= MAX_BROADCAST_CHANGES:
+        changes = self._scan(self._change_schema, *paths)
+        touched = changes.withColumns(keys).select(*keys)
+        if sum(version.key_bytes for version in change_sets) <= MAX_BROADCAST_KEY_BYTES:
             touched = F.broadcast(touched)
         untouched = rows.withColumns(keys).join(touched, list(keys), "left_anti")
-        if len(change_sets) > 1:
-            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        changed = changes.where(~F.col(DELETED))
+        newest = self._newest(changes) if len(change_sets) > 1 else changes
+        changed = newest.where(~F.col(DELETED))
         return untouched.select(self.schema.names).unionByName(changed.select(self.schema.names))
 
     def changes(self, batch: str) -> DataFrame:
@@ -186,7 +224,7 @@ class KeyedTable(_ParquetTable):
         if version is None:
             return empty_table(self.spark, self._change_schema)
         rows = self._scan(self._change_schema, self._path(version.name))
-        return rows if version.kind == "changes" else rows.withColumn(DELETED, F.lit(False))
+        return rows.withColumn(DELETED, F.lit(False)) if version.kind == "full" else rows
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> int:
         """Store `rows` as the whole table and return their number."""
@@ -208,47 +246,59 @@ class KeyedTable(_ParquetTable):
             return self.replace(changes.where(~F.col(DELETED)), batch)
         count = self._store(changes, self._change_schema, "changes", batch)
         if count and len(change_sets) + 1 >= self.max_change_sets:
-            self.compact()
+            self._fold(batch)
         return count
 
-    def compact(self) -> str:
-        """Fold pending changes into a full copy and return its path, for plain Parquet readers."""
+    def compact(self) -> None:
+        """Store the current rows as a single full copy."""
+        self.replace(self.read(), next(reversed(self.batches()), None))
+
+    def is_bucketed(self) -> bool:
+        """Whether reads can skip parts of the full copy."""
+        full, _ = self._layers()
+        return full is not None and bool(bucket_names(self.folder / full.name))
+
+    def current_paths(self) -> list[str]:
+        """The folders of the full copy and of the change sets after it."""
+        full, change_sets = self._layers()
+        return [(self.folder / version.name).uri for version in (full, *change_sets) if version]
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that neither the current contents need nor the previous ones."""
+        versions = self._versions()
+        newest = max((n for n, v in enumerate(versions) if v.kind != "changes"), default=0)
+        full, change_sets = _layers_of(versions[:newest])
+        return [self._path(v.name) for v in versions[:newest] if v not in (full, *change_sets)]
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        by_age = Window.partitionBy(*map(F.expr, self.key)).orderBy(F.desc("_version"))
+        dated = changes.withColumn("_version", F.col("_metadata.file_path"))
+        return dated.withColumn("_age", F.row_number().over(by_age)).where(F.col("_age") == 1)
+
+    def _fold(self, batch: str) -> None:
         full, change_sets = self._layers()
-        if full is None or change_sets:
-            self.replace(self.read(), change_sets[-1].batch if change_sets else None)
-            full, _ = self._layers()
-        return self._path(full.name)
+        if 2 * sum(version.key_bytes for version in change_sets) >= full.key_bytes:
+            self.compact()
+        else:
+            changes = self._scan(self._change_schema, *(self._path(v.name) for v in change_sets))
+            self._store(self._newest(changes), self._change_schema, "folded", batch)
 
     def _versions(self) -> list[_Version]:
         return [_Version.parse(name) for name in self.folder.names()]
 
     def _layers(self, before: str | None = None) -> tuple[_Version | None, list[_Version]]:
-        """The last full copy and the change sets after it."""
-        full, change_sets = None, []
-        for version in self._versions():
-            if version.batch == before:
-                break
-            if version.kind == "full":
-                full, change_sets = version, []
-            else:
-                change_sets.append(version)
-        return full, change_sets
+        return _layers_of(takewhile(lambda version: version.batch != before, self._versions()))
 
     def _store(self, rows: DataFrame, schema: StructType, kind: str, batch: str) -> int:
-        hidden, count = self._write_hidden(rows, schema, required=self.key)
+        hidden, count, key_bytes = self._write_hidden(rows, schema, self.key, self._buckets)
         if kind == "changes" and not count:
             hidden.remove()
             return 0
-        versions = self._versions()
-        version = _Version(versions[-1].number + 1 if versions else 0, kind, count, batch)
-        hidden.publish(self.folder / version.name)
-        self._written[version] = hidden
-        if kind == "full":
-            self._remove_superseded(versions)
+        number = max((version.number + 1 for version in self._versions()), default=0)
+        hidden.publish(self.folder / _Version(number, kind, key_bytes, batch).name)
+        _written[hidden.path] = hidden
+        self.after_write()
+        for path in self.superseded_paths():
+            if own := _written.pop(path, None):
+                own.remove()
         return count
-
-    def _remove_superseded(self, earlier: Sequence[_Version]) -> None:
-        """Remove what this run wrote before the previous full copy, which readers may still use."""
-        previous = max((v.number for v in earlier if v.kind == "full"), default=0)
-        for version in [v for v in self._written if v.number < previous]:
-            self._written.pop(version).remove()

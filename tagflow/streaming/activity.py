@@ -12,6 +12,7 @@ from tagflow.operators.series import Series
 from tagflow.operators.skew import prefilter
 from tagflow.plans.warehouse import ANALYTICS, Warehouse
 from tagflow.schemas import DATE, INSTANT, LONG, TEXT, columns
+from tagflow.sources.buckets import slots_of
 from tagflow.sources.scratch import write_scratch
 from tagflow.sources.stored import KeyedTable
 from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates
@@ -94,16 +95,18 @@ def stream_change_events(
     of the entry after it, so only those are written.
     """
     events = events_table(warehouse)
-    timelines = KeyedTable(warehouse.spark, warehouse.state_path("timelines"), _TIMELINES, _ENTRY)
+    timelines = warehouse.state_table("timelines", _TIMELINES, _ENTRY)
 
     def apply(rows: DataFrame, batch: str) -> None:
         arrived = write_scratch(
             enriched_observations(rows)
             .groupBy(artist_key(), "run_ts")
-            .agg(F.max(precedence("tags")).alias("arrived"))
+            .agg(F.max(precedence("tags")).alias("arrived")),
+            slots=slots_of("artist_key"),
         )
+        stored = timelines.read(slots=arrived.measured["slots"])
         touched = arrived.rows.select("artist_key")
-        known = prefilter(timelines.read(), F.col("artist_key"), touched, arrived.count)
+        known = prefilter(stored, F.col("artist_key"), touched, arrived.count)
         entries = write_scratch(
             known.join(arrived.rows, list(_ENTRY), "full").select(
                 *_ENTRY,

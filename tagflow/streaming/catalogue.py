@@ -6,30 +6,35 @@ watermarks: no row is too late. State is one row per artist.
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tagflow.functions.times import instant
 from tagflow.operators.cleaning import (
     describe_winners,
     latest_per_artist,
     tagged_or_seed,
     valid_observations,
 )
-from tagflow.operators.quality import LOG_TABLE
-from tagflow.operators.vectors.embedding import Encoder, hashed_words
-from tagflow.plans.embeddings import merge_embeddings
+from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, measure_tables
+from tagflow.operators.skew import prefilter
+from tagflow.operators.vectors.embedding import Encoder, hashed_words, outdated_bios, vector_rows
 from tagflow.plans.incremental import CLEAN, PAIRS, IncrementalRefresh
-from tagflow.plans.refresh import record_metrics
 from tagflow.plans.warehouse import Warehouse
-from tagflow.schemas import ARTISTS_RAW
+from tagflow.schemas import ARTISTS_RAW, METRIC_RESULTS
+from tagflow.sources.buckets import slots_of
 from tagflow.sources.scratch import write_scratch
-from tagflow.sources.stored import AppendLog
+from tagflow.sources.stored import AppendLog, KeyedTable
 from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates
 
 Clock = Callable[[], datetime]
 
+_METRIC = ("metric_name", "table_name")
+
 
 def _now() -> datetime:
     return datetime.now(UTC)
@@ -64,18 +69,34 @@ def stream_metrics(
     """After each batch with rows, measure the attached metrics over everything received so far.
 
     This stream keeps the clean table current itself, so it takes the place of
-    `stream_artists_clean`. Of the log it retains only the columns that have a metric attached.
+    `stream_artists_clean`. Additive metrics of the log are running totals. Log rows are retained
+    only for other metrics, and only in their columns.
     """
-    watched = {"run_id"}.union(*(m.columns for m in warehouse.metrics if m.table_name == LOG_TABLE))
+    spark, refresh = warehouse.spark, IncrementalRefresh(warehouse, [CLEAN])
+    summed = [m for m in warehouse.metrics if m.table_name == LOG_TABLE and m.metric.additive]
+    others = [m for m in warehouse.metrics if m not in summed]
+    watched = {name for m in others if m.table_name == LOG_TABLE for name in ("run_id", *m.columns)}
     schema = StructType([field for field in ARTISTS_RAW if field.name in watched])
-    received = AppendLog(warehouse.spark, warehouse.state_path("measured_rows"), schema)
-    refresh = IncrementalRefresh(warehouse, [CLEAN])
+    received = AppendLog(spark, warehouse.state_path("measured_rows"), schema)
+    totals = KeyedTable(spark, warehouse.state_path("metric_totals"), METRIC_RESULTS, _METRIC)
 
     def apply(rows: DataFrame, batch: str) -> None:
-        received.append(rows, batch)
-        if received.has_batch(batch):
-            refresh.apply(rows, batch)
-            record_metrics(warehouse, received.read(), warehouse.clean.read(), clock(), batch)
+        if rows.isEmpty():
+            return
+        now, results = clock(), []
+        refresh.apply(rows, batch)
+        if watched:
+            received.append(rows, batch)
+        if summed:
+            if not totals.has_batch(batch):
+                parts = totals.read().unionByName(measure_tables({LOG_TABLE: rows}, now, summed))
+                sums = parts.groupBy(*_METRIC).agg(F.sum("value").alias("value"))
+                totals.replace(sums.withColumn("measurement_time", instant(now)), batch)
+            results.append(totals.read().withColumn("measurement_time", instant(now)))
+        if others:
+            tables = {LOG_TABLE: received.read(), CLEAN_TABLE: warehouse.clean.read()}
+            results.append(measure_tables(tables, now, others))
+        warehouse.measurements.append(reduce(DataFrame.unionByName, results).coalesce(1), batch)
 
     return for_each_batch(log, apply, warehouse.state_path("metric_stream"), lag)
 
@@ -88,12 +109,17 @@ def stream_embedding_merge(
     clock: Clock = _now,
 ) -> StreamingQuery:
     """Keep the vector table current, embedding only the biographies that a batch changes."""
+    table = warehouse.embeddings.in_buckets(warehouse.buckets)
+    if warehouse.buckets > 1 and table.exists() and not table.is_bucketed():
+        table.compact()
 
     def apply(winners: DataFrame, batch: str) -> None:
-        touched = write_scratch(
-            winners.where(tagged_or_seed()).select("artist_name", "bio_summary", "run_id")
-        )
-        merge_embeddings(warehouse.embeddings, touched.rows, clock(), encoder, batch)
+        bios = winners.where(tagged_or_seed()).select("artist_name", "bio_summary", "run_id")
+        touched = write_scratch(bios, slots=slots_of("artist_name"))
+        names = touched.rows.select("artist_name")
+        stored = table.read(slots=touched.measured["slots"])
+        known = prefilter(stored, F.col("artist_name"), names, touched.count)
+        table.merge(vector_rows(outdated_bios(touched.rows, known), clock(), encoder), batch)
         touched.discard()
 
     checkpoint = warehouse.state_path("embedding_stream")

@@ -6,11 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tagflow.operators.policy import use_role
 from tagflow.plans.deploy import Deployment
+from tagflow.plans.incremental import IncrementalRefresh
+from tagflow.plans.refresh import refresh_derived
+from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import LONG, TEXT, SchemaMismatch, columns
 from tagflow.sources.scratch import shared_folder, write_scratch
 from tagflow.sources.stored import AppendLog, KeyedTable
 from tagflow.sources.tables import scan_table
+from tests.comparison import assert_same_rows
 from tests.rows import sighting, table, tuples, write_tables
 
 SCHEMA = columns(name=TEXT, value=LONG)
@@ -56,9 +61,9 @@ def test_log_takes_a_batch_once_and_never_half(spark, tmp_path):
     assert tuples(spark.read.parquet(log.folder.path), "name") == [("a",), ("c",)]
 
 
-@pytest.mark.parametrize("broadcast", [0, 100])
+@pytest.mark.parametrize("broadcast", [0, 10_000])
 def test_merges_upsert_and_delete_across_compactions(spark, tmp_path, monkeypatch, broadcast):
-    monkeypatch.setattr("tagflow.sources.stored.MAX_BROADCAST_CHANGES", broadcast)
+    monkeypatch.setattr("tagflow.sources.stored.MAX_BROADCAST_KEY_BYTES", broadcast)
     stored = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["upper(name)"], max_change_sets=3)
     batches = [
         {"a": 1, "b": 1, "c": None},
@@ -89,14 +94,28 @@ def test_failed_or_refused_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(stored.read()) == [("a", 1)]
 
 
-def test_a_run_removes_only_versions_that_it_wrote_itself(spark, tmp_path):
+def test_a_run_removes_only_versions_that_it_wrote_itself(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "t")
     KeyedTable(spark, path, SCHEMA, ["name"]).replace(rows(spark, a=0), "earlier-run")
-    stored = KeyedTable(spark, path, SCHEMA, ["name"])
-    for batch in "xyz":
+    monkeypatch.setattr("tagflow.sources.stored._written", {})
+    for batch in "vwxyz":
+        stored = KeyedTable(spark, path, SCHEMA, ["name"])
         stored.replace(rows(spark, a=1), batch)
     assert stored.batches() == ["earlier-run", "y", "z"]
     assert len(os.listdir(path)) == 3
+    assert stored.superseded_paths() == [f"{path}/{min(os.listdir(path))}"]
+
+
+def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["name"], 2).in_buckets(4)
+    expected = {f"n{number}": 0 for number in range(50)}
+    stored.replace(rows(spark, **expected))
+    full_copy = stored.current_paths()[0]
+    for batch in {"n1": 1}, {"n2": None}, {"n1": 2}, {"new": 3}:
+        stored.merge(rows(spark, **batch), deleted=F.isnull("value"))
+        expected |= batch
+    assert stored.current_paths()[0] == full_copy and len(stored.current_paths()) == 2
+    assert dict(tuples(stored.read())) == {k: v for k, v in expected.items() if v is not None}
 
 
 def test_deploying_again_keeps_base_tables_and_rebuilds_derived_ones(spark, warehouse, tmp_path):
@@ -114,11 +133,28 @@ def test_deploying_again_keeps_base_tables_and_rebuilds_derived_ones(spark, ware
         ("raw", "artists_raw", "run_id", 3),
         ("raw", "run_ledger", "run_id", 0),
     ]
-    assert spark.table("twice_analytics.visible_tag_pairs").isEmpty()
+    for role, visible in {"ACCOUNTADMIN": 1, "ANALYST": 0, None: 0}.items():
+        use_role(spark, role)
+        assert spark.table("twice_visible_tag_pairs").count() == visible
     properties = dict(tuples(spark.sql("SHOW TBLPROPERTIES twice_analytics.artists_clean")))
     assert properties["tagflow.metric.DMF_UNTAGGED_NON_SEEDS"] == "tag_count,source"
 
 
+def test_sql_readers_see_every_later_write(spark, warehouse):
+    Deployment(warehouse, prefix="live_").deploy()
+    use_role(spark, "ACCOUNTADMIN")
+    later = Warehouse(spark, warehouse.location)
+    for count, name in enumerate("wxyz", start=1):
+        later.log.append(table(spark, [sighting(name, tags=["a", "b"])]))
+        refresh_derived(later, later.log.read())
+        for entry in ("live_raw.artists_raw", "live_analytics.artists_clean"):
+            assert spark.table(entry).count() == count
+    for batch in [sighting("W", 1, [])], [sighting("X", 1, ["a", "b"], listeners=5_000)]:
+        IncrementalRefresh(later).apply(table(spark, batch))
+    assert_same_rows(spark.table("live_analytics.artists_clean"), later.clean.read())
+    assert tuples(spark.table("live_visible_tag_pairs"), "total_listeners") == [(7_000,)]
+
+
 def test_deploying_over_another_schema_fails_and_drops_nothing(spark, warehouse):
     other = AppendLog(spark, warehouse.log.folder.path, SCHEMA)
     other.append(rows(spark, a=1))

@@ -5,14 +5,18 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.cooccurrence import tag_co_occurrence
 from tagflow.operators.history import artist_change_events
-from tagflow.plans.incremental import IncrementalRefresh
+from tagflow.operators.quality import LOG_TABLE, STANDARD_METRICS, Metric
+from tagflow.plans.incremental import IncrementalRefresh, StateOutOfReach
+from tagflow.plans.refresh import refresh_derived
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import API_RESPONSES, ARTISTS_RAW, STAGED_ARTISTS
 from tagflow.sources.folders import OwnFolder
+from tagflow.sources.stored import KeyedTable
 from tagflow.streaming import activity, catalogue, landing
 from tagflow.streaming.sources import stream_folder
 from tests.comparison import assert_same_rows
@@ -51,7 +55,7 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
         source.mkdir()
 
         def start():
-            restarted = Warehouse(spark, warehouse.location)
+            restarted = Warehouse(spark, warehouse.location, warehouse.metrics)
             job(stream_folder(spark, str(source), schema), restarted, lag=None).awaitTermination()
 
         for number, batch in enumerate(batches):
@@ -79,9 +83,13 @@ def test_pairs_vanish_and_appear_with_their_full_totals(feed, warehouse):
 
 
 def test_metrics_are_recorded_once_per_batch_with_rows(feed, warehouse):
-    feed(catalogue.stream_metrics, [*BATCHES, []])
+    distinct_runs = Metric("RUNS", F.count_distinct).on(LOG_TABLE, "run_id")
+    warehouse.metrics = [*STANDARD_METRICS, distinct_runs]
+    feed(catalogue.stream_metrics, [*BATCHES, [], [sighting(None, 1)]])
     blank_names = warehouse.measurements.read().where("metric_name = 'DMF_NULL_ARTIST_NAME'")
-    assert tuples(blank_names, "value") == [(0,), (0,), (1,)]
+    assert tuples(blank_names, "value") == [(0,), (0,), (1,), (2,)]
+    runs = warehouse.measurements.read().where("metric_name = 'RUNS'")
+    assert tuples(runs, "value") == [(2,), (3,), (6,), (6,)]
 
 
 def test_late_sighting_moves_an_event(feed, warehouse, whole_log):
@@ -156,3 +164,50 @@ def test_half_applied_batch_is_completed_before_the_next(spark, warehouse, monke
     written = warehouse.clean.batches(), warehouse.pairs.batches()
     refresh.apply(second)
     assert (warehouse.clean.batches(), warehouse.pairs.batches()) == written
+
+
+def test_batches_and_full_refreshes_can_alternate(spark, warehouse):
+    log, refresh = odd_log(random.Random(6), rows=400), IncrementalRefresh(warehouse)
+    for step in range(4):
+        rows = table(spark, log[step::4])
+        warehouse.log.append(rows)
+        if step % 2:
+            refresh.apply(rows)
+        else:
+            refresh_derived(warehouse, warehouse.log.read())
+        rebuilt = artists_clean(warehouse.log.read())
+        assert_same_rows(warehouse.clean.read(), rebuilt)
+        assert_same_rows(warehouse.pairs.read(), tag_co_occurrence(rebuilt))
+
+
+def test_tables_built_from_an_unknown_log_are_left_alone(spark, warehouse):
+    refresh_derived(warehouse, table(spark, BATCHES[0]))
+    with pytest.raises(StateOutOfReach):
+        IncrementalRefresh(warehouse).apply(table(spark, BATCHES[1]))
+    assert (warehouse.clean.read().count(), warehouse.pairs.read().count()) == (4, 1)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        catalogue.stream_tag_co_occurrence,
+        catalogue.stream_embedding_merge,
+        activity.stream_change_events,
+    ],
+)
+def test_a_batch_of_one_artist_reads_one_bucket(spark, warehouse, tmp_path, monkeypatch, job):
+    def run(name, rows):
+        pq.write_table(arrow_table(rows, ARTISTS_RAW), source / name)
+        job(stream_folder(spark, str(source), ARTISTS_RAW), warehouse, lag=None).awaitTermination()
+
+    def read_and_note(stored, **options):
+        rows = read(stored, **options)
+        shares.append(len(rows.inputFiles()) / len(read(stored).inputFiles()))
+        return rows
+
+    source, read, shares = tmp_path / "source", KeyedTable.read, []
+    source.mkdir()
+    run("all", [sighting(f"act {n}", tags=[f"a{n}", "z"], bio_summary="old") for n in range(200)])
+    monkeypatch.setattr(KeyedTable, "read", read_and_note)
+    run("one", [sighting("act 7", 1, ["a7", "y"], bio_summary="new")])
+    assert shares and 0 < min(shares) <= max(shares) <= 1 / warehouse.buckets
