@@ -1,12 +1,11 @@
-"""A vector for each tag, and a two-dimensional map of all tags, learned from co-occurrence."""
+"""A vector for each tag, learned from co-occurrence."""
 
 import hashlib
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import pack, unit_rows, unpack
@@ -14,17 +13,17 @@ from tagflow.functions.tags import tag_set
 from tagflow.operators.cooccurrence import pair_up
 from tagflow.operators.network.graph import Network
 from tagflow.operators.tag_stats import artists_per_tag
-from tagflow.operators.vectors.index import all_neighbours, learn_cells, nearest_cells
+from tagflow.operators.vectors.index import all_neighbours
 from tagflow.operators.vectors.packed import unpacked
+from tagflow.operators.vectors.search import nearest
 from tagflow.operators.vectors.sums import Terms, sum_vectors
 from tagflow.sources.scratch import Scratch, materialize, write_scratch
 
 TAG_DIMS = 64
-MAX_REGIONS = 400
 
 _DIFFUSION_STEPS = 4
 _OWN_PULL = 0.1
-_ALIKE_CANDIDATES = 20
+_INDEXED_NEIGHBOURS = 20
 
 
 @dataclass(frozen=True)
@@ -87,13 +86,16 @@ def _random_vectors(tags: list[str]) -> np.ndarray:
 def tag_vectors(clean: DataFrame) -> DataFrame:
     """Each tag's vector, and the most similar tag with which it shares no artist.
 
-    `alike_tag` and its cosine `alike_score` are null if all the tag's 20 nearest occur with it.
+    Most tags find that one among their nearest in an index. The others are compared with all tags
+    but their partners. So `alike_tag` and its cosine `alike_score` are null only for a tag that has
+    no partner, or no other tag that is none.
     """
     space = TagSpace.learn(clean)
-    neighbours = all_neighbours(space.vectors.rows, _ALIKE_CANDIDATES, recall=0.8)
-    alike = (
+    vectors, links = space.vectors.rows, space.network.links.select("tag", "other")
+    neighbours = all_neighbours(vectors, _INDEXED_NEIGHBOURS, recall=0.8)
+    indexed = materialize(
         neighbours.toDF("tag", "rank", "other", "score")
-        .join(space.network.links, ["tag", "other"], "left_anti")
+        .join(links, ["tag", "other"], "left_anti")
         .join(space.network.tags, "tag", "left_semi")
         .groupBy("tag")
         .agg(
@@ -101,65 +103,8 @@ def tag_vectors(clean: DataFrame) -> DataFrame:
             F.min_by("score", "rank").alias("alike_score"),
         )
     )
-    return space.listed().join(alike, "tag", "left")
-
-
-def tag_map_layout(clean: DataFrame) -> DataFrame:
-    """Coordinates `x` and `y` for every tag, close together for tags that occur together.
-
-    The layout has two levels. Tags with similar vectors form at most `MAX_REGIONS` regions, which
-    are arranged by the links between them. Each tag then moves from its region halfway towards its
-    partners, and is set off a little by its own vector so that no two coincide.
-    """
-    space = TagSpace.learn(clean)
-    region_count = min(math.ceil(4 * math.sqrt(space.vectors.count)), MAX_REGIONS)
-    anchored = _region_places(space, region_count)
-    weight = F.col("weight")
-    partners = (
-        space.network.send(anchored)
-        .groupBy(F.col("other").alias("tag"))
-        .agg(*((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(f"to_{axis}") for axis in "xy"))
-    )
-
-    def coordinate(place: int, axis: str) -> Column:
-        halfway = (F.col(axis) + F.coalesce(f"to_{axis}", axis)) / 2
-        return (halfway + F.col("vector")[place] * 2 / math.sqrt(region_count or 1)).alias(axis)
-
-    placed = space.listed().join(anchored, "tag").join(partners, "tag", "left")
-    return placed.select("tag", "artists", coordinate(0, "x"), coordinate(1, "y"))
-
-
-def _region_places(space: TagSpace, region_count: int) -> DataFrame:
-    """Each `tag` with the `x` and `y` of its region."""
-    vectors, spark = space.vectors.rows, space.tags.sparkSession
-    centres = learn_cells(vectors, space.vectors.count, region_count, passes=1)
-    region = nearest_cells(spark, centres, 1)[0]
-    regions = materialize(vectors.select("name", region).toDF("tag", "group"))
-
-    between = space.network.between(regions).groupBy("group", "other_group").sum("weight")
-    starts, ends, weights = (column.to_numpy() for column in between.toArrow().columns)
-    affinity = np.zeros((len(centres), len(centres)))
-    affinity[starts, ends] = weights.astype(np.float32)
-    x, y = _arrange(affinity).T
-    places = pa.table({"group": np.arange(len(centres), dtype=np.int32), "x": x, "y": y})
-    return regions.join(F.broadcast(spark.createDataFrame(places)), "group").drop("group")
-
-
-def _arrange(affinity: np.ndarray) -> np.ndarray:
-    """Places for a few hundred regions: linked ones attract and all repel, as in t-SNE."""
-    count = len(affinity)
-    places = np.random.default_rng(0).normal(0, 0.01, (count, 2))
-    if count < 2:
-        return places
-    attraction = affinity / np.maximum(affinity.sum(axis=1, keepdims=True), 1e-12)
-    attraction = (attraction + attraction.T) / (2 * count) + 0.02 / count**2
-    speed = np.zeros_like(places)
-    for step in range(300):
-        squares = (places**2).sum(axis=1)
-        kernel = 1 / (1 + squares[:, None] + squares - 2 * places @ places.T)
-        np.fill_diagonal(kernel, 0)
-        force = ((8 if step < 100 else 2) * attraction - kernel / kernel.sum()) * kernel
-        speed = 0.8 * speed - count / 8 * (force.sum(axis=1)[:, None] * places - force @ places)
-        places = places + speed
-    centred = places - places.mean(axis=0)
-    return centred / centred.std()
+    surrounded = materialize(space.network.tags.join(indexed, "tag", "left_anti").select("tag"))
+    queries = vectors.join(surrounded.toDF("name"), "name").withColumn("query", F.col("name"))
+    partners = space.network.attach(links, surrounded).toDF("query", "name")
+    compared = nearest(queries, vectors, 1, excluded=materialize(partners)).drop("rank")
+    return space.listed().join(indexed.union(compared), "tag", "left")

@@ -4,8 +4,6 @@ Both models hold out the same fixed share of artists, so that their accuracy can
 result.
 """
 
-import math
-
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
@@ -24,11 +22,11 @@ def is_held_out() -> Column:
     return F.substring(F.sha2("artist_name", 256), 1, 1).isin("0", "1", "2")
 
 
-def predict_main_tag(clean: DataFrame, class_count: int = 20) -> DataFrame:
+def predict_main_tag(clean: DataFrame, class_count: int = 20, feature_bits: int = 14) -> DataFrame:
     """Each biography's most likely tag among the commonest ones, by naive Bayes over its words.
 
     An artist's `main_tag` is the commonest of these tags that it holds. The model learns from the
-    `train` split alone; words are hashed, so its size does not grow with the vocabulary.
+    `train` split alone; words are hashed to 2 ** `feature_bits` features at any size of table.
     """
     artists = write_scratch(clean.select("artist_name", "bio_summary", "tags"))
     commonest = artists_per_tag(artists.rows).orderBy(F.desc("artists"), "tag").take(class_count)
@@ -48,7 +46,6 @@ def predict_main_tag(clean: DataFrame, class_count: int = 20) -> DataFrame:
     if not taught:
         return examples.select(*shown, F.lit(None).cast("string").alias("predicted_tag"))
 
-    feature_bits = min(max(math.ceil(math.log2(4 * artists.count)), 14), 18)
     features = HashingTF(
         inputCol="words", outputCol="features", numFeatures=2**feature_bits, binary=True
     ).transform(examples)

@@ -4,18 +4,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.functions.matrices import closeness, in_chunks, unit_rows, unpack
+from tagflow.functions.matrices import in_chunks, unit_rows, unpack
 from tagflow.functions.tags import tag_set
-from tagflow.operators.skew import salted_join
-from tagflow.operators.vectors.packed import CHUNK_ROWS, sample_vectors, usable_vectors
+from tagflow.operators.skew import HotKeys
+from tagflow.operators.vectors.packed import CHUNK_ROWS, usable_vectors
+from tagflow.operators.vectors.seeding import draw_far_vectors, nearest_centre, seed_centres
 from tagflow.operators.vectors.sums import Terms, sum_vectors
 from tagflow.sources.scratch import materialize
 
-_SEED_SAMPLE = 1_024
-_SEED_ATTEMPTS = 8
+_MEMBERS_PER_SALT = 10_000
 
 
 def artist_clusters(
@@ -24,16 +25,14 @@ def artist_clusters(
     """Each artist's k-means cluster and its distance from that cluster's mean.
 
     Lloyd's iteration runs over all vectors until at most `max_moving` of them would still change
-    their cluster. Only the starting centres come from a sample.
+    their cluster. The starting centres are drawn from all rows, so copies of a vector count.
     """
     vectors = materialize(usable_vectors(embeddings))
-    sample = sample_vectors(vectors, _SEED_SAMPLE)
-    centres = means = sample
-    if len(sample):
-        centres = _seed_centres(sample, clusters)
-        means, _, _ = _regroup(vectors, sample, centres, centres)
+    centres = means = seed_centres(vectors, clusters)
+    if len(centres):
+        means, _, _ = _regroup(vectors, centres, centres)
         while True:
-            next_means, sizes, moving = _regroup(vectors, sample, centres, means)
+            next_means, sizes, moving = _regroup(vectors, centres, means)
             if sizes.all() and moving <= max_moving * sizes.sum():
                 break
             centres, means = means, next_means
@@ -41,7 +40,7 @@ def artist_clusters(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, CHUNK_ROWS):
             units = unit_rows(unpack(chunk["vector"]))
-            cluster = _nearest_centre(units, centres)
+            cluster = nearest_centre(units, centres)
             distance = np.linalg.norm(units - means[cluster], axis=1)
             fields = {"artist_name": chunk["name"], "cluster_no": cluster, "distance": distance}
             yield from pa.table(fields).to_batches()
@@ -49,23 +48,18 @@ def artist_clusters(
     return vectors.mapInArrow(place, "artist_name string, cluster_no int, distance double")
 
 
-def _nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    # Dropping the last digits keeps equal vectors together when two centres tie.
-    return closeness(units, centres).round(12).argmax(axis=1).astype(np.int32)
-
-
 def _regroup(
-    vectors: DataFrame, sample: np.ndarray, old: np.ndarray, new: np.ndarray
+    vectors: DataFrame, old: np.ndarray, new: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """One pass: the means around the `new` centres, the sizes around the `old`, and who moves.
 
-    A centre that attracts nothing restarts at the sampled vector farthest from all other means.
+    A centre that attracts nothing restarts at a vector of the table that is far from all means.
     """
     count = len(new)
 
     def by_move(chunk: pa.Table) -> Terms:
         units = unit_rows(unpack(chunk["vector"]))
-        move = _nearest_centre(units, old) * count + _nearest_centre(units, new)
+        move = nearest_centre(units, old) * count + nearest_centre(units, new)
         return Terms.one_each(units, move)
 
     flows, totals = np.zeros((count, count), np.int64), np.zeros_like(new)
@@ -75,37 +69,16 @@ def _regroup(
     arrived = flows.sum(axis=0)
     means, placed = totals / np.maximum(arrived, 1)[:, None], arrived > 0
     for empty in np.flatnonzero(~placed):
-        means[empty] = sample[closeness(sample, means[placed]).max(axis=1).argmin()]
+        means[empty] = draw_far_vectors(vectors, means[placed], 1, seed=int(empty))[0]
         placed[empty] = True
     return means, flows.sum(axis=1), int(flows.sum() - flows.trace())
 
 
-def _seed_centres(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of a few k-means++ runs on the sample; fewer centres if it has fewer directions."""
-    generator = np.random.default_rng(0)
-
-    def squared_gaps(centres: np.ndarray) -> np.ndarray:
-        gaps = 1 - 2 * closeness(sample, centres).max(axis=1)
-        return np.where(gaps > 1e-10, gaps, 0)
-
-    def attempt() -> np.ndarray:
-        centres = sample[generator.integers(len(sample), size=1)]
-        while len(centres) < clusters and (gaps := squared_gaps(centres)).any():
-            centres = np.vstack([centres, generator.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(10):
-            members = np.eye(len(centres))[_nearest_centre(sample, centres)].T
-            sizes = members.sum(axis=1, keepdims=True)
-            centres = np.where(sizes > 0, members @ sample / np.maximum(sizes, 1), centres)
-        return centres
-
-    attempts = [attempt() for _ in range(_SEED_ATTEMPTS)]
-    return min(attempts, key=lambda centres: squared_gaps(centres).sum())
-
-
 def tag_fit_scores(embeddings: DataFrame, clean: DataFrame, min_members: int = 3) -> DataFrame:
     """Per artist and tag, the cosine between its vector and the mean of the tag's other artists.
 
-    A tag's vectors are summed once, and each member subtracts its own from that total.
+    A tag's vectors are summed once, and each member subtracts its own from that total. The total
+    travels once per tag and salt, as the row that is sorted ahead of the members.
     """
     tagged = clean.select(F.col("artist_name").alias("name"), tag_set("tags").alias("tags"))
     artists = materialize(usable_vectors(embeddings).join(tagged, "name"))
@@ -113,23 +86,36 @@ def tag_fit_scores(embeddings: DataFrame, clean: DataFrame, min_members: int = 3
     def by_tag(chunk: pa.Table) -> Terms:
         return Terms.listed(unit_rows(unpack(chunk["vector"])), chunk["tags"])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, CHUNK_ROWS):
-            own = unit_rows(unpack(chunk["vector"]))
-            others = unpack(chunk["total"], np.float64) - own
-            cancelled = np.abs(others).max(axis=1) <= 1e-14 * chunk["members"].to_numpy()
-            fit = pa.array(np.einsum("ij,ij->i", own, unit_rows(others)), mask=cancelled)
-            scored = chunk.select(["name", "tag", "members"]).append_column("fit", fit)
-            yield from scored.to_batches()
-
     totals = sum_vectors(artists, by_tag).withColumnRenamed("key", "tag")
-    members = salted_join(
-        artists.select("name", "vector", F.explode("tags").alias("tag")),
-        materialize(totals.where(F.col("members") >= min_members)),
-        ["tag"],
-        weight="members",
-        spread_by="name",
-        rows_per_salt=10_000,
+    totals = materialize(totals.where(F.col("members") >= min_members))
+    hot = HotKeys.of(totals, ["tag"], "members", _MEMBERS_PER_SALT)
+    members = hot.deal(artists.select("name", "vector", F.explode("tags").alias("tag")), "name")
+    return (
+        members.unionByName(hot.copy(totals), allowMissingColumns=True)
+        .repartition("tag", "_salt")
+        .sortWithinPartitions("tag", F.isnull("members"))
+        .mapInArrow(_score_members, "artist_name string, tag string, members bigint, fit double")
     )
-    scores = members.mapInArrow(score, "name string, tag string, members bigint, fit double")
-    return scores.withColumnRenamed("name", "artist_name")
+
+
+def _score_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score each member against the last total before it, if that is its own tag's."""
+    carried: list[pa.Table] = []
+    for chunk in in_chunks(batches, CHUNK_ROWS):
+        rows = pa.concat_tables([*carried, chunk])
+        is_total = rows["members"].is_valid().to_numpy()
+        totals, members = rows.filter(is_total), rows.filter(~is_total)
+        if not totals.num_rows:
+            continue
+        carried = [totals.slice(totals.num_rows - 1)]
+        owners = np.maximum(np.cumsum(is_total)[~is_total] - 1, 0)
+        listed = pc.equal(members["tag"], totals["tag"].take(owners)).to_numpy()
+        members, owners = members.filter(listed), owners[listed]
+        if not members.num_rows:
+            continue
+        own, sizes = unit_rows(unpack(members["vector"])), totals["members"].to_numpy()[owners]
+        others = unpack(totals["total"], np.float64)[owners] - own
+        cancelled = np.abs(others).max(axis=1) <= 1e-14 * sizes
+        fit = pa.array(np.einsum("ij,ij->i", own, unit_rows(others)), mask=cancelled)
+        scored = [members["name"], members["tag"], sizes, fit]
+        yield from pa.table(scored, ["artist_name", "tag", "members", "fit"]).to_batches()

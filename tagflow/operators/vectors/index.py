@@ -3,98 +3,43 @@
 Vectors are stored by their nearest k-means centre, their cell, and a query looks only into the
 cells nearest to it. How many cells that takes is not guessed: when the index is built, sampled
 vectors are searched exactly, and the index records which share of their true neighbours each depth
-finds.
+finds, less two standard errors.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.functions.matrices import closeness, pack, unit_rows, unpack
+from tagflow.functions.matrices import pack, unit_rows, unpack
 from tagflow.operators.skew import top_per_group
-from tagflow.operators.vectors.packed import sample_vectors
-from tagflow.operators.vectors.search import match_cells, nearest, rank_matches
-from tagflow.operators.vectors.sums import Terms, sum_vectors
+from tagflow.operators.vectors.cells import Cells
+from tagflow.operators.vectors.search import BLOCK_ROWS, match_cells, nearest, rank_matches
 from tagflow.schemas import BYTES, DOUBLE, INT, LONG, TEXT, columns
 from tagflow.sources.scratch import materialize, scratch_folder, write_scratch
 
-# The centres are broadcast; at 768 dimensions this many take 96 MiB.
-MAX_CELLS = 32_768
-
 _VECTORS = columns(name=TEXT, vector=BYTES, cell=INT)
-# Row n also holds the recall that looking into the n + 1 nearest cells achieves.
-_CELLS = columns(cell=INT, centre=BYTES, candidates=LONG, recall=DOUBLE)
+# Row n also holds the n-th centre of each level, if there is one, and the recall that looking into
+# the n + 1 nearest cells achieves.
+_CELLS = columns(cell=INT, coarse=BYTES, fine=BYTES, candidates=LONG, recall=DOUBLE)
 
-_TRAINING_ROWS_PER_CELL = 64
+# Up to this depth the index is used however few blocks the table has.
+_SHALLOW = 4
 _CALIBRATION_QUERIES = 256
 _CALIBRATION_NEIGHBOURS = 10
-_SCORES_AT_ONCE = 4_000_000
 # A search skips the row groups of cells that it does not visit, so they are kept small.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
-def learn_cells(vectors: DataFrame, rows: int, cells: int, passes: int = 2) -> np.ndarray:
-    """Up to `cells` k-means centres for a table of `rows` packed vectors.
-
-    The centres only decide how evenly vectors are later spread over cells, never which of them are
-    stored, so some dozens per cell are enough to learn them from.
-    """
-    centres = sample_vectors(vectors, cells).astype(np.float32)
-    one_in = max(rows // (_TRAINING_ROWS_PER_CELL * max(cells, 1)), 1)
-    training = vectors.where(F.xxhash64("name") % one_in == 0)
-    for _ in range(passes if len(centres) > 1 else 0):
-        centres = _move_to_means(training, centres)
-    return centres
-
-
-def _move_to_means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One k-means pass. It drops centres that attract next to nothing, as not worth a visit."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def by_cell(chunk: pa.Table) -> Terms:
-        units = unit_rows(unpack(chunk["vector"]))
-        return Terms.one_each(units, _rank_cells(units, shared.value, 1).ravel())
-
-    sums = sum_vectors(vectors, by_cell, "int").toArrow().sort_by("key")
-    shared.unpersist()
-    members = sums["members"].to_numpy()
-    means = unpack(sums["total"], np.float64) / members[:, None]
-    return means[8 * members >= np.median(members)].astype(np.float32)
-
-
-def nearest_cells(spark: SparkSession, centres: np.ndarray, depth: int) -> Column:
-    """The `depth` cells nearest to each row's packed `vector`, in no particular order."""
-    shared = spark.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<int>")
-    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            cells = _rank_cells(unit_rows(unpack(vectors)), shared.value, depth)
-            yield pa.ListArray.from_arrays(np.arange(0, cells.size + 1, depth), cells.ravel())
-
-    return route("vector")
-
-
-def _rank_cells(units: np.ndarray, centres: np.ndarray, depth: int) -> np.ndarray:
-    pieces = math.ceil(len(units) * len(centres) / _SCORES_AT_ONCE)
-    best = [
-        np.argpartition(-closeness(piece, centres), depth - 1, axis=1)[:, :depth].astype(np.int32)
-        for piece in np.array_split(units.astype(np.float32), pieces)
-    ]
-    return np.vstack(best)
-
-
 @dataclass(frozen=True)
 class VectorIndex:
     """A stored index: all vectors in the order of their cells, and a small table of the cells."""
 
     vectors: DataFrame
-    centres: np.ndarray
+    cells: Cells
     cell_sizes: np.ndarray
     recall_by_depth: np.ndarray
 
@@ -102,18 +47,22 @@ class VectorIndex:
     def build(cls, vectors: DataFrame, location: str, cells: int | None = None) -> "VectorIndex":
         """Index packed vectors in a location that holds no index yet."""
         spark, given = vectors.sparkSession, write_scratch(vectors)
-        centres = learn_cells(given.rows, given.count, cells or _cell_count(given.count))
-        placed = given.rows.withColumn("cell", nearest_cells(spark, centres, 1)[0])
-        in_order = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
-        in_order.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{location}/vectors")
+        learned = Cells.learn(given.rows, cells or _cell_count(given.count))
+        with learned.routing(spark, 1) as nearest_cells:
+            placed = given.rows.withColumn("cell", nearest_cells[0]).hint("rebalance", "cell")
+            writer = placed.sortWithinPartitions("cell").write
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{location}/vectors")
         given.discard()
 
         stored = spark.read.schema(_VECTORS).parquet(f"{location}/vectors")
-        sizes = np.zeros(len(centres), np.int64)
-        for cell, size in stored.groupBy("cell").count().collect():
-            sizes[cell] = size
-        numbers = np.arange(len(centres), dtype=np.int32)
-        fields = [numbers, pack(centres), sizes, _measure_recall(stored, centres)]
+        sizes, numbers = np.zeros(len(learned), np.int64), np.arange(len(learned), dtype=np.int32)
+        counted = stored.groupBy("cell").count().toArrow()
+        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        levels = [
+            pa.concat_arrays([pack(centres), pa.nulls(len(learned), pa.binary())])[: len(learned)]
+            for centres in (learned.coarse, learned.fine)
+        ]
+        fields = [numbers, *levels, sizes, _measure_recall(stored, learned)]
         summary = spark.createDataFrame(pa.table(fields, _CELLS.names), _CELLS)
         summary.coalesce(1).write.parquet(f"{location}/cells")
         return cls.open(spark, location)
@@ -122,9 +71,11 @@ class VectorIndex:
     def open(cls, spark: SparkSession, location: str) -> "VectorIndex":
         """Read an index that `build` has stored."""
         cells = spark.read.schema(_CELLS).parquet(f"{location}/cells").toArrow().sort_by("cell")
+        levels = [cells[level].drop_null() for level in ("coarse", "fine")]
+        centres = [unpack(rows) if len(rows) else np.empty((0, 0)) for rows in levels]
         return cls(
             spark.read.schema(_VECTORS).parquet(f"{location}/vectors"),
-            unpack(cells["centre"]).astype(np.float32) if cells.num_rows else np.empty((0, 0)),
+            Cells(*(matrix.astype(np.float32) for matrix in centres)),
             cells["candidates"].to_numpy(),
             cells["recall"].to_numpy(),
         )
@@ -133,20 +84,26 @@ class VectorIndex:
         """The cells to look into for that recall, and so that any query finds `count` others."""
         for_recall = np.searchsorted(self.recall_by_depth, recall)
         for_count = np.searchsorted(np.cumsum(np.sort(self.cell_sizes)), count + 1)
-        return int(min(max(for_recall, for_count) + 1, len(self.centres)))
+        return int(min(max(for_recall, for_count) + 1, len(self.cells)))
 
     def search(self, queries: DataFrame, count: int, recall: float) -> DataFrame:
-        """As the exact search, finding about the share `recall` of its matches."""
+        """As the exact search, finding at least about the share `recall` of its matches.
+
+        A query travels once to each cell that it visits. Where vectors have so little structure
+        that it would travel less to every block of the table, the search is exact instead.
+        """
         spark, depth = queries.sparkSession, self.depth_for(recall, count)
-        if not depth:
-            return nearest(queries, self.vectors, count)
-        routed = materialize(queries.withColumn("cells", nearest_cells(spark, self.centres, depth)))
+        blocks = math.ceil(self.cell_sizes.sum() / BLOCK_ROWS)
+        if not depth or depth > max(blocks, _SHALLOW):
+            return nearest(queries, self.vectors.drop("cell"), count)
+        with self.cells.routing(spark, depth) as nearest_cells:
+            routed = materialize(queries.withColumn("cells", nearest_cells))
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
         load = visits.groupBy("cell").agg(F.count("*").alias("queries")).toArrow()
         visited = load["cell"].to_numpy()
         sizes = spark.createDataFrame(load.append_column("candidates", [self.cell_sizes[visited]]))
         candidates = self.vectors
-        if 2 * len(visited) < len(self.centres):
+        if 2 * len(visited) < len(self.cells):
             candidates = candidates.where(F.col("cell").isin(visited.tolist()))
         matches = match_cells(
             visits.join(F.broadcast(sizes), "cell"),
@@ -163,11 +120,11 @@ def _cell_count(rows: int) -> int:
     tables get smaller cells than that.
     """
     worthwhile = max(rows / 1_024, min(rows / 64, 16))
-    return math.ceil(min(worthwhile, 2 * math.sqrt(rows), MAX_CELLS))
+    return math.ceil(min(worthwhile, 2 * math.sqrt(rows)))
 
 
-def _measure_recall(stored: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """For each depth, the share of sampled vectors' true neighbours that lie within it."""
+def _measure_recall(stored: DataFrame, cells: Cells) -> np.ndarray:
+    """For each depth, a lower confidence bound on the share of true neighbours within it."""
     drawn = stored.select("name").orderBy(F.xxhash64("name", F.lit(1))).limit(_CALIBRATION_QUERIES)
     sample = stored.join(F.broadcast(drawn), "name")
     queries = materialize(sample.select(F.col("name").alias("query"), "name", "vector"))
@@ -178,11 +135,17 @@ def _measure_recall(stored: DataFrame, centres: np.ndarray) -> np.ndarray:
         .groupBy("query")
         .agg(F.collect_list("cell").alias("cells"))
     )
-    found = np.zeros(len(centres))
-    for row in homes.join(queries, "query").collect():
-        nearness = closeness(unit_rows(unpack([row.vector])).astype(np.float32), centres)[0]
-        np.add.at(found, np.argsort(np.argsort(-nearness))[row.cells], 1)
-    return np.cumsum(found) / max(found.sum(), 1)
+    # At each depth, what the queries' recalls gain in their sum and in the sum of their squares.
+    gains, probes = np.zeros((2, len(cells))), homes.join(queries, "query").collect()
+    for row in probes:
+        [nearness] = next(cells.closeness(unit_rows(unpack([row.vector]))))
+        depths = np.sort([np.count_nonzero(nearness >= nearness[cell]) - 1 for cell in row.cells])
+        shares = np.linspace(0, 1, len(depths) + 1)
+        for power, gain in enumerate(gains, start=1):
+            np.add.at(gain, depths, np.diff(shares**power) / len(probes))
+    mean, mean_square = gains.cumsum(axis=1)
+    error = np.sqrt(np.maximum(mean_square - mean**2, 0) / max(len(probes), 1))
+    return np.maximum.accumulate(mean - 2 * error).round(6)
 
 
 def all_neighbours(vectors: DataFrame, count: int = 10, recall: float = 0.9) -> DataFrame:

@@ -17,7 +17,7 @@ from tagflow.config import NICHE
 from tagflow.functions.matrices import in_chunks, unit_rows, unpack
 from tagflow.functions.tags import tag_set
 from tagflow.operators.cleaning import artist_key
-from tagflow.operators.skew import top_per_group
+from tagflow.operators.skew import spread_join, top_per_group
 from tagflow.operators.vectors.packed import CHUNK_ROWS, usable_vectors
 from tagflow.sources.scratch import materialize, write_scratch
 
@@ -32,29 +32,36 @@ def nearest(
     candidates: DataFrame,
     count: int,
     max_broadcast: int = MAX_BROADCAST_QUERIES,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """The `count` best candidates of each query, as `query`, `rank`, `similar_name` and `score`.
 
     If both sides have a `tags` column, only candidates that share a tag with the query compete.
+    The pairs of `query` and candidate `name` in `excluded` do not compete.
     """
     asked = write_scratch(queries)
-    if asked.count <= max_broadcast:
-        shared = queries.sparkSession.sparkContext.broadcast(asked.rows.toArrow())
+    if asked.count <= max_broadcast and excluded is None:
+        # Spark broadcasts what a function refers to, and frees it with the plan.
+        shared = asked.rows.toArrow()
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in in_chunks(batches, BLOCK_ROWS):
-                yield from _best_matches(shared.value, block, count).to_batches()
+                yield from _best_matches(shared, block, count).to_batches()
 
         return rank_matches(candidates.mapInArrow(scan, _match_schema(queries)), count)
 
     offered = write_scratch(candidates)
     sizes = {"cell": F.lit(0), "queries": F.lit(asked.count), "candidates": F.lit(offered.count)}
-    matches = match_cells(asked.rows.withColumns(sizes), offered.rows.withColumns(sizes), count)
-    return rank_matches(matches, count)
+    sides = asked.rows.withColumns(sizes), offered.rows.withColumns(sizes)
+    return rank_matches(match_cells(*sides, count, excluded=excluded), count)
 
 
 def match_cells(
-    queries: DataFrame, candidates: DataFrame, count: int, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    count: int,
+    block_rows: int = BLOCK_ROWS,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """The best matches of each query among the candidates with the same `cell`.
 
@@ -74,6 +81,16 @@ def match_cells(
     group = ("cell", "query_block", "candidate_block")
     left = queries.withColumn("query_block", one_block("queries", "query"))
     left = left.withColumn("candidate_block", every_block("candidates"))
+    if excluded is not None:
+        # A query takes to each block only the names that could be in it.
+        visit, sizes = ["query", "cell", "candidate_block"], queries.drop("name", "vector")
+        barred = (
+            spread_join(excluded, sizes, ["query"], spread_by="name")
+            .withColumn("candidate_block", one_block("candidates", "name"))
+            .groupBy(*visit)
+            .agg(F.collect_list("name").alias("barred"))
+        )
+        left = left.join(barred, visit, "left")
     right = candidates.withColumn("candidate_block", one_block("candidates", "name"))
     right = right.withColumn("query_block", every_block("queries"))
     # If both sides come from one table, a cogroup loses the columns that they have in common.
@@ -109,6 +126,8 @@ def _best_matches(queries: pa.Table, block: pa.Table, count: int) -> pa.Table:
             cost = name_order - np.rint(cosines * 10**_SCORE_DECIMALS)
             if "tags" in block.column_names:
                 cost[~_share_a_tag(part["tags"], block["tags"])] = np.inf
+            if "barred" in part.column_names:
+                cost[_places_of(part["barred"], block["name"])] = np.inf
             rows = np.repeat(np.arange(part.num_rows), keep)
             columns = np.argpartition(cost, keep - 1, axis=1)[:, :keep].ravel()
             allowed = np.isfinite(cost[rows, columns])
@@ -121,6 +140,14 @@ def _best_matches(queries: pa.Table, block: pa.Table, count: int) -> pa.Table:
     return pa.table(matches).filter(pc.not_equal(askers["name"], names))
 
 
+def _places_of(lists: pa.ChunkedArray, names: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of the list and the place among `names` of every listed name that is among them."""
+    combined = lists.combine_chunks()
+    places = pc.index_in(pc.list_flatten(combined), names.combine_chunks())
+    rows = pc.list_parent_indices(combined).filter(places.is_valid())
+    return rows.to_numpy(), places.drop_null().to_numpy()
+
+
 def _share_a_tag(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """For every list on the left and every list on the right, whether they overlap."""
     vocabulary = pc.unique(pc.list_flatten(left))

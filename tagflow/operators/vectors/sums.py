@@ -1,8 +1,8 @@
 """Summing long vectors by key.
 
-Spark can only sum vectors as one column or one row per dimension, which is slow for hundreds of
-them. This is the same two-phase aggregation on packed vectors: each chunk is summed where it is
-read, and the partial sums of a key stream past in sorted order, so no group is ever held whole.
+Spark's `Summarizer.sum` needs one row per vector and key, so a vector that goes to a thousand keys
+would be copied a thousand times. Here each chunk is summed where it is read, and the partial sums
+of a key stream past in sorted order, so no group is ever held whole.
 """
 
 from collections.abc import Callable, Iterator

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.operators.learning import forecast, tag_space, tagging
+from tagflow.operators.learning import forecast, tag_map, tag_space, tagging
 from tagflow.queries.common import AS_OF, LAST_MONTH, read_clean, read_log, read_tagged
 
 FORECAST_HORIZON = AS_OF.replace(hour=0)
@@ -37,4 +37,4 @@ def tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_map_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A two-dimensional map of all tags, on which tags that occur together lie close."""
-    return tag_space.tag_map_layout(read_tagged(spark, data_dir))
+    return tag_map.tag_map_layout(read_tagged(spark, data_dir))
