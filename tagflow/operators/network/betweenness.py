@@ -6,40 +6,59 @@ for each tag at that distance from some source, and its `paths` count the shorte
 such source and are 0 for the others.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.functions.matrices import pack, unpack
+from tagflow.functions.matrices import in_chunks, pack, unpack
 from tagflow.operators.network.graph import Network
 from tagflow.operators.vectors.sums import Terms, sum_vectors
 from tagflow.sources.scratch import Scratch, materialize, read_together, write_scratch
 
+# A tag's vector has this many values at most; more sources are searched one group after another.
+_SOURCES_AT_ONCE = 1_024
+
+
+def sources_needed(tags: int, tolerance: float, risk: float) -> int:
+    """Enough sources to bring all tags within `tolerance` at once, but for a chance of `risk`.
+
+    A source contributes between 0 and 1 to a tag, so this is Hoeffding's bound, summed over tags.
+    """
+    return min(tags, math.ceil(math.log(2 * max(tags, 1) / risk) / (2 * tolerance**2)))
+
 
-def bridge_tags(network: Network, sources: int = 512) -> DataFrame:
+def bridge_tags(network: Network, tolerance: float = 0.05, risk: float = 0.01) -> DataFrame:
     """An estimate of each tag's betweenness: its share of the shortest chains between other tags.
 
-    The `sources` are drawn by hash, and the result is exact if there are no more tags than that. A
-    source contributes between 0 and 1, so the standard error is under 0.5 / sqrt(sources) in a
-    network of any size.
+    The `sources_needed` are drawn by hash: about 3,800 for a million tags. The result is exact if
+    there are no more tags than that.
     """
     # Levels are mostly zeros, so their size on disk is no guide to whether they can be broadcast.
     links = materialize(network.link_lists().select("tag", "others")).hint("merge")
+    size, sources = network.size, sources_needed(network.size, tolerance, risk)
     drawn = network.tags.select("tag").orderBy(F.xxhash64("tag"), "tag").limit(sources).toArrow()
-    start = drawn.append_column("paths", pack(np.eye(drawn.num_rows)))
-    levels = _count_paths(links, links.sparkSession.createDataFrame(start).coalesce(1))
-    if len(levels) < 3:
-        return network.tags.select("tag", "degree", F.lit(0.0).alias("betweenness"))
 
     @F.arrow_udf("double")
     def dependency(paths: pa.Array, onward: pa.Array) -> pa.Array:
         return pa.array(np.einsum("ij,ij->i", _values(paths), _values(onward)))
 
-    size = network.size
-    share = F.sum(dependency("paths", "onward")) * (size / drawn.num_rows / (size - 1) / (size - 2))
-    passed = read_together(_trace_back(links, levels)).where(F.isnotnull("onward"))
-    estimates = passed.groupBy("tag").agg(F.least(share, F.lit(1.0)).alias("betweenness"))
+    sums: list[Scratch] = []
+    for group in in_chunks(drawn.to_batches(), _SOURCES_AT_ONCE):
+        start = group.append_column("paths", pack(np.eye(group.num_rows)))
+        levels = _count_paths(links, links.sparkSession.createDataFrame(start).coalesce(1))
+        if traced := _trace_back(links, levels):
+            passed = read_together(traced).where(F.isnotnull("onward")).groupBy("tag")
+            total = F.sum(dependency("paths", "onward")).alias("sum")
+            sums.append(write_scratch(passed.agg(total)))
+        for level in traced:
+            level.discard()
+    if not sums:
+        return network.tags.select("tag", "degree", F.lit(0.0).alias("betweenness"))
+    share = F.least(F.sum("sum") * (size / sources / (size - 1) / (size - 2)), F.lit(1.0))
+    estimates = read_together(sums).groupBy("tag").agg(share.alias("betweenness"))
     return network.tags.select("tag", "degree").join(estimates, "tag", "left").fillna(0.0)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from tagflow.operators.cooccurrence import tag_co_occurrence
 from tagflow.operators.network import centrality
-from tagflow.operators.network.betweenness import bridge_tags
+from tagflow.operators.network.betweenness import bridge_tags, sources_needed
 from tagflow.operators.network.communities import tag_communities
 from tagflow.operators.network.components import connected_components
 from tagflow.operators.network.graph import Network
@@ -107,16 +107,21 @@ def test_triangles_around_a_salted_hub(spark):
     assert tuples(counted.where("triangles = 1"), "tag") == [("",), ("leaf0",), ("leaf1",)]
 
 
-@pytest.mark.parametrize(("sources", "error"), [(512, 1e-6), (100, 0.05)])
-def test_betweenness(spark, sample_edges, sources, error):
+@pytest.mark.parametrize(("tolerance", "error"), [(0.05, 1e-12), (0.2, 0.05)])
+def test_betweenness(spark, sample_edges, monkeypatch, tolerance, error):
+    monkeypatch.setattr("tagflow.operators.network.betweenness._SOURCES_AT_ONCE", 150)
     names, weights = dense(sample_edges)
     exact = betweenness(weights)
-    result = bridge_tags(Network.of(pairs_of(spark, sample_edges)), sources)
+    result = bridge_tags(Network.of(pairs_of(spark, sample_edges)), tolerance)
     estimates = in_order(result, names, "betweenness")
     np.testing.assert_allclose(estimates, exact, atol=error)
     assert not estimates[exact == 0].any()
 
 
+def test_sources_follow_from_the_error_bound():
+    assert [sources_needed(tags, 0.05, 0.01) for tags in (0, 900, 10**6)] == [0, 900, 3_823]
+
+
 def test_two_tags_have_nothing_between_them(spark):
     result = bridge_tags(Network.of(pairs_of(spark, [("a", "b", 3)])))
     assert tuples(result) == [("a", 1, 0.0), ("b", 1, 0.0)]
