@@ -11,6 +11,10 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The service ends each biography with a link back to itself.
 LINK_START = "<a href"
 
+# Scripts that are written without spaces between words, and English endings that a search ignores.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー\p{IsThai}\p{IsLao}\p{IsKhmer}]"
+_ENDING = r"(?<=[a-z]{3})(?:ings?|ies|ied|es|ed|e|(?<![aeiou])y|(?<![su])s)(?![\p{L}\p{M}\p{N}])"
+
 
 def strip_text(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
@@ -46,3 +50,14 @@ def bio_hash(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The lower-cased words of a text in any script, in order and with repeats."""
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def search_terms(text: Column | str) -> Column:
+    """What a text is found by, with repeats.
+
+    These are its words without their endings and, in scripts without spaces, every pair of
+    neighbouring characters and every ideograph.
+    """
+    stems = F.regexp_replace(F.regexp_replace(F.lower(text), f"{_UNSPACED}+", " "), _ENDING, "")
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=({_UNSPACED}{{2}}))"))
+    return F.concat(words(stems), pairs, F.regexp_extract_all(text, F.lit(r"(\p{IsHan})")))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.functions.text import has_text, words
-from tagflow.operators.skew import top_per_group
+from tagflow.functions.text import has_text, search_terms, words
+from tagflow.operators.skew import ROWS_PER_SALT, HotKeys, top_per_group
 from tagflow.operators.vectors.embedding import Encoder, embed_biographies, embed_text, hashed_words
 from tagflow.operators.vectors.packed import usable_vectors
 from tagflow.operators.vectors.search import nearest
@@ -22,37 +22,45 @@ _FEEDBACK_SHARE = 0.2
 def bio_phrase_search(clean: DataFrame, requests: DataFrame, count: int = 10) -> DataFrame:
     """For each request with a phrase, the artists whose biographies match it best.
 
-    Biographies are ranked by BM25. The rare words that the best ones have in common stand for what
-    the phrase is about; they join it at a lower weight, and the ranking is repeated
-    (pseudo-relevance feedback). `matched_words` lists the phrase's own words in the biography,
-    `related_words` the added ones.
+    Biographies are ranked by BM25 over `search_terms`, so a word finds its inflections. The rare
+    terms that the best ones have in common stand for what the phrase is about; they join it at a
+    lower weight, and the ranking is repeated (pseudo-relevance feedback). `matched_words` lists
+    the phrase's own words that the biography matches, `related_words` the added terms.
     """
-    split = clean.where(has_text("bio_summary")).withColumn("words", words("bio_summary"))
+    split = clean.where(has_text("bio_summary")).withColumn("words", search_terms("bio_summary"))
     bios = write_scratch(split.select("artist_name", "words"), length=F.avg(F.array_size("words")))
-    average_length = bios.measured["length"] or 1.0
-    postings = bios.rows.withColumn("word", F.explode(F.array_distinct("words")))
+    average_length, length = bios.measured["length"] or 1.0, F.array_size("words")
+    postings = materialize(
+        bios.rows.withColumn("word", F.explode(F.array_distinct("words"))).select(
+            "word",
+            "artist_name",
+            (length - F.array_size(F.array_remove("words", F.col("word")))).alias("repeats"),
+            length.alias("length"),
+        )
+    )
     holders = F.count("*")
     rarities = materialize(
         postings.groupBy("word").agg(
-            F.log1p((bios.count - holders + 0.5) / (holders + 0.5)).alias("rarity")
+            holders.alias("holders"),
+            F.log1p((bios.count - holders + 0.5) / (holders + 0.5)).alias("rarity"),
         )
     )
+    common = HotKeys.of(rarities, ["word"], "holders", ROWS_PER_SALT)
 
     def best_bios(terms: DataFrame, wanted: int) -> DataFrame:
         """Scores are summed as whole numbers, so that equal biographies tie exactly."""
-        length = F.array_size("words")
-        repeats = length - F.array_size(F.array_remove("words", F.col("word")))
+        length, repeats = F.col("length"), F.col("repeats")
         damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * length / average_length)
         relevance = F.col("weight") * repeats * (_SATURATION + 1) / (repeats + damping)
         scored = (
-            postings.join(terms, "word")
+            common.join(common.deal(postings, "artist_name"), terms)
             .groupBy("request_id", "artist_name")
             .agg((F.sum((relevance * 1e9).cast("bigint")) / 1e9).alias("score"))
         )
         return top_per_group(scored, ["request_id"], [F.desc("score"), "artist_name"], wanted)
 
     asked = materialize(
-        requests.select("request_id", F.explode(F.array_distinct(words("phrase"))).alias("word"))
+        requests.withColumn("word", F.explode(F.array_distinct(search_terms("phrase"))))
         .join(rarities, "word")
         .select("request_id", "word", F.col("rarity").alias("weight"), F.lit(True).alias("asked"))
     )
@@ -77,16 +85,23 @@ def bio_phrase_search(clean: DataFrame, requests: DataFrame, count: int = 10) ->
         F.lit(False).alias("asked"),
     )
     terms = materialize(asked.unionByName(added))
-    kinds = {"matched_words": F.col("asked"), "related_words": ~F.col("asked")}
-    searched = terms.groupBy("request_id").agg(
-        *(F.collect_list(F.when(kind, F.col("word"))).alias(name) for name, kind in kinds.items())
-    )
-    found = [F.sort_array(F.array_intersect(name, "words")).alias(name) for name in kinds]
+    extensions = terms.where("NOT asked").groupBy("request_id").agg(F.collect_list("word"))
+    matched = F.filter(words("phrase"), lambda word: F.arrays_overlap(search_terms(word), "words"))
     return (
         materialize(best_bios(terms, count))
         .join(bios.rows, "artist_name")
-        .join(searched, "request_id")
-        .select("request_id", "rank", "artist_name", "score", *found)
+        .join(requests.select("request_id", "phrase"), "request_id")
+        .join(extensions.toDF("request_id", "added"), "request_id", "left")
+        .select(
+            "request_id",
+            "rank",
+            "artist_name",
+            "score",
+            F.sort_array(F.array_distinct(matched)).alias("matched_words"),
+            F.sort_array(F.array_intersect(F.coalesce("added", F.array()), "words")).alias(
+                "related_words"
+            ),
+        )
     )
 
 
@@ -96,6 +111,7 @@ def bio_vector_search(
     """For each request with a phrase, the biographies whose vectors are nearest to the phrase's.
 
     Both go through the same encoder, so this understands as much of their meaning as that does.
+    A biography with a cosine of 0 or less is no match.
     """
     phrases = requests.where(has_text("phrase")).select(
         F.col("request_id").cast("string"), embed_text("phrase", encoder).alias("embedding")
@@ -105,4 +121,4 @@ def bio_vector_search(
         F.col("name").cast("bigint").alias("query"), F.lit("").alias("name"), "vector"
     )
     matches = nearest(queries, usable_vectors(embed_biographies(clean, encoder)), count)
-    return matches.toDF("request_id", "rank", "artist_name", "score")
+    return matches.toDF("request_id", "rank", "artist_name", "score").where(F.round("score", 6) > 0)

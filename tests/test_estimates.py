@@ -141,6 +141,14 @@ def test_tags_that_keep_the_same_company_are_alike_without_meeting(spark, tmp_pa
         assert rows[f"{scene} one"]["alike_tag"] == f"{scene} two"
 
 
+def test_a_tag_surrounded_by_partners_still_finds_one_it_has_not_met(spark, tmp_path):
+    scene = [f"scene {number}" for number in range(40)]
+    log = [sighting("all", tags=[*scene, "hub"]), sighting("other", tags=["hub", "outsider"])]
+    result = learning.tag_vectors(spark, write_tables(tmp_path, artists_raw=log))
+    alike = dict(tuples(result, "tag", "alike_tag"))
+    assert {alike[tag] for tag in scene} == {"outsider"} and alike["hub"] is None
+
+
 def test_map_holds_every_tag_and_keeps_partners_close(spark, sample_dir, artists):
     layout = learning.tag_map_layout(spark, sample_dir)
     places = {tag: complex(x, y) for tag, x, y in tuples(layout, "tag", "x", "y")}
@@ -172,3 +180,19 @@ def test_phrase_search_also_finds_the_same_thing_in_other_words(spark, tmp_path)
         ("One", ["gong"]),
         ("Other words", []),
     ]
+
+
+def test_phrase_search_finds_inflections_and_words_of_scripts_without_spaces(spark, tmp_path):
+    bios = {"Rock": "loud guitars", "Trio": "東京のジャズバンドです", "Pop": "She danced to a melody"}
+    phrases = ["guitar", "ジャズ", "Dancing melodies"]
+    data_dir = write_tables(
+        tmp_path,
+        artists_raw=[sighting(name, bio_summary=bio) for name, bio in bios.items()],
+        search_requests=[{"request_id": n, "phrase": phrase} for n, phrase in enumerate(phrases)],
+    )
+    found = vectors.bio_phrase_search(spark, data_dir)
+    assert tuples(found, "request_id", "artist_name", "matched_words") == [
+        (0, "Rock", ["guitar"]),
+        (1, "Trio", ["ジャズ"]),
+        (2, "Pop", ["dancing", "melodies"]),
+    ]

@@ -92,7 +92,17 @@ def test_phrases_are_searched_with_the_users_encoder(spark):
 
     phrases = [{"request_id": 7, "phrase": "xyz"}, {"request_id": 8, "phrase": " "}]
     requests, clean = table(spark, phrases, SEARCH_REQUESTS), clean_with(spark, a="ab", b="abc")
-    assert tuples(bio_vector_search(clean, requests, by_length)) == [(7, 1, "b", 1), (7, 2, "a", 0)]
+    assert tuples(bio_vector_search(clean, requests, by_length)) == [(7, 1, "b", 1)]
+
+
+def test_a_phrase_that_shares_nothing_finds_nothing(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        artists_raw=[sighting(name, bio_summary=f"loud {name}") for name in ("brass", "drums")],
+        search_requests=[{"request_id": 1, "phrase": "drums"}, {"request_id": 2, "phrase": "harp"}],
+    )
+    found = vectors.bio_vector_search(spark, data_dir)
+    assert tuples(found, "request_id", "artist_name") == [(1, "drums")]
 
 
 def test_blocked_search_equals_the_broadcast_one(spark, odd_dir):
@@ -117,6 +127,28 @@ def test_index_looks_deeper_where_vectors_have_no_structure(spark, tmp_path, spr
     assert hits >= 0.9 and answered == 900
 
 
+def test_index_with_two_levels_of_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tagflow.operators.vectors.cells.MAX_FLAT_CELLS", 20)
+    monkeypatch.setattr("tagflow.operators.vectors.index._SHALLOW", 99)
+    matrix = blobs(900, centres=30, spread=1.0)
+    packed = usable_vectors(table(spark, stored_rows(matrix), ARTIST_EMBEDDINGS))
+    index = VectorIndex.build(packed, str(tmp_path / "index"), cells=60)
+    assert len(index.cells.fine) > 1 and index.depth_for(0.95, 10) < len(index.cells) / 2
+    matches = index.search(packed.withColumn("query", F.col("name")), 10, 0.95)
+    hits, answered = share_of_hits(matches, matrix)
+    assert hits >= 0.9 and answered == 900
+
+
+def test_excluded_pairs_do_not_compete_in_any_block(spark):
+    matrix = blobs(60, centres=3, spread=1.0)
+    packed = usable_vectors(table(spark, stored_rows(matrix), ARTIST_EMBEDDINGS))
+    sized = packed.withColumns({"cell": F.lit(0), "queries": F.lit(1), "candidates": F.lit(60)})
+    query = sized.where("name = '0000'").withColumn("query", F.lit("q"))
+    excluded = packed.where("name < '0058'").select(F.lit("q").alias("query"), "name")
+    matches = search.match_cells(query, sized, 1, block_rows=10, excluded=excluded)
+    assert tuples(matches, "similar_name") == [("0058",), ("0059",)]
+
+
 def test_indexed_search_answers_the_same_requests(spark, sample_dir):
     exact = records(vectors.similar_artists(spark, sample_dir))
     found = records(vectors.similar_artists_indexed(spark, sample_dir))
@@ -157,6 +189,31 @@ def test_clusters_are_settled_tight_and_repeatable(spark):
     assert_same_rows(clusters.artist_clusters(stored.repartition(5)), result)
 
 
+def test_copies_of_a_few_vectors_get_clusters_beside_a_crowd(spark):
+    crowd = np.eye(768)[0] + np.random.default_rng(0).normal(0, 0.02 / 768**0.5, (8_000, 768))
+    matrix = np.vstack([crowd, np.repeat(np.eye(768)[1:12], 100, axis=0)])
+    placed = clusters.artist_clusters(table(spark, stored_rows(matrix), ARTIST_EMBEDDINGS))
+    assert np.square(tuples(placed, "distance")).sum() < 1.25 * 8_000 * 0.02**2
+
+
+def test_no_cluster_is_empty_when_rare_directions_make_twelve(spark):
+    multiples = np.eye(768)[np.arange(6_000) % 4] * np.arange(1, 6_001)[:, None]
+    matrix = np.vstack([multiples, np.eye(768)[4:12]])
+    placed = clusters.artist_clusters(table(spark, stored_rows(matrix), ARTIST_EMBEDDINGS))
+    assert set(tuples(placed, "cluster_no", "distance")) == {(number, 0) for number in range(12)}
+
+
+def test_fit_of_a_tag_that_spans_salts_and_chunks(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_MEMBERS_PER_SALT", 20)
+    monkeypatch.setattr(clusters, "CHUNK_ROWS", 7)
+    units = unit_rows(blobs(90, centres=2, spread=1.0).astype(float))
+    log = [sighting(f"{number:04}", tags=["all", f"own {number}"]) for number in range(90)]
+    stored = table(spark, stored_rows(units), ARTIST_EMBEDDINGS)
+    scores = tuples(clusters.tag_fit_scores(stored, artists_clean(table(spark, log))))
+    expected = (units * unit_rows(units.sum(axis=0) - units)).sum(axis=1)
+    assert scores == [(f"{n:04}", "all", 90, pytest.approx(fit)) for n, fit in enumerate(expected)]
+
+
 def test_fit_is_null_where_the_other_members_cancel_out(spark):
     own, other = blobs(2, centres=2, spread=1.0)
     stored = table(spark, stored_rows([own, other, -other]), ARTIST_EMBEDDINGS)
