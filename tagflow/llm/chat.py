@@ -73,7 +73,7 @@ def merge_turns(turns: Column) -> Column:
 
 
 def _segments(messages: Column, trained_role: str) -> Column:
-    """For each turn, its escaped `text`, the markers `before` and `after` it, and if it is `trained`."""
+    """Per turn: its escaped `text`, the markers `before` and `after` it, and `trained`."""
 
     def of_message(message: Column) -> Column:
         role = F.replace(escape(message["role"]), F.lit("\n"), F.lit("<\\n"))

@@ -52,7 +52,7 @@ class Words:
 
 
 def _character_tables(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By code point: the lower-case form of a letter or mark, else 0, and whether it is a letter."""
+    """By code point: the lower case of a letter or mark, else 0, and whether it is a letter."""
     is_letter = np.zeros(codes.max() + 1, bool)
     lower = np.zeros(len(is_letter), np.uint32)
     for code in np.flatnonzero(np.bincount(codes)).tolist():
@@ -91,7 +91,7 @@ def _extended(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weights of the field. Row i of `listed` tells which languages list word i of `lexicon`."""
+    """The field's weights. Row i of `listed` tells which languages list word i of `lexicon`."""
 
     languages: list[str]
     lexicon: pa.Array
@@ -147,7 +147,8 @@ def forward_backward(
         here /= here.dot(add_up, out=totals[start:stop])
     odds /= totals
     for before, start, stop in reversed(steps):
-        ahead, earlier = odds[start:stop] * backward[start:stop], slice(before, before + stop - start)
+        ahead = odds[start:stop] * backward[start:stop]
+        earlier = slice(before, before + stop - start)
         backward[earlier] = ahead.dot(moves.T)
         if count_moves:
             expected += forward[earlier].T.dot(ahead)
@@ -157,7 +158,7 @@ def forward_backward(
 
 
 def fit(texts: Sequence[str], labels: Sequence[str], steps: int, seed: int) -> LanguageModel:
-    """Maximise the likelihood of code-switched chains, spliced from monolingual texts, by AdaGrad."""
+    """Maximise by AdaGrad the likelihood of chains spliced from monolingual texts."""
     languages, label_of_text = np.unique(np.array(labels, object), return_inverse=True)
     words, count = Words.of(texts), len(languages)
     label_of_word = np.repeat(label_of_text, words.counts)

@@ -45,7 +45,7 @@ def nearest_codes(
     """
     code, size = F.nullif(F.col(code_column), F.lit(b"")), F.length("code")
     tables = [
-        write_scratch(one_per_id(rows, id_column, code, "code"), least=F.min(size), most=F.max(size))
+        write_scratch(one_per_id(rows, id_column, code, "code"), low=F.min(size), high=F.max(size))
         for rows in (items, queries)
     ]
     if len({size for table in tables for size in table.measured.values()} - {None}) > 1:

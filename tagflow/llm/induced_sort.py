@@ -266,7 +266,11 @@ def _name_stretches(
 
 
 def _extend(
-    text: np.ndarray, left: np.ndarray, right: np.ndarray, known: np.ndarray, limit: np.ndarray | int
+    text: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    known: np.ndarray,
+    limit: np.ndarray | int,
 ) -> np.ndarray:
     """Lengthen the known common prefixes of pairs of suffixes by comparing symbols."""
     common, limits = known.astype(np.int64), np.broadcast_to(limit, known.shape)

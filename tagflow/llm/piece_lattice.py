@@ -65,12 +65,13 @@ class Vocabulary:
         )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes that each list spells, less the space put before a text. Unknown ids are empty."""
+        """The bytes that each list spells, less the leading space. Unknown ids spell nothing."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = (flat >= 0) & (flat < len(self.surfaces))
         data, ends = flat_bytes(self.surfaces.take(pa.array(flat, mask=~known)))
         texts = cut_bytes(data, ends[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
-        bare = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        trimmed = pc.binary_replace_slice(texts, 0, 1, "")
+        bare = pc.if_else(pc.starts_with(texts, " "), trimmed, texts)
         return bare.cast(pa.binary())
 
 
@@ -97,7 +98,8 @@ class Sampler:
     def __init__(self, vocabulary: Vocabulary, alpha: float):
         self.vocabulary = vocabulary
         self.trie = pd.Index(vocabulary.trie_edges)
-        self.weights = np.where(vocabulary.is_fallback, _FALLBACK_WEIGHT, alpha * vocabulary.log_probs)
+        self.weights = alpha * vocabulary.log_probs
+        self.weights[vocabulary.is_fallback] = _FALLBACK_WEIGHT
 
     def sample(self, texts: pa.Array, seeds: np.ndarray) -> pa.ListArray:
         """The piece ids of each text, which depend on its bytes and its seed alone."""

@@ -92,7 +92,7 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 HAMMING_NEIGHBOURS_SQL = """
 WITH codes AS (
     SELECT vec_id,
-           min(array_to_string([CASE WHEN x > 0 THEN '1' ELSE '0' END FOR x IN embedding], '')) AS code
+           min(array_to_string([if(x > 0, '1', '0') FOR x IN embedding], '')) AS code
     FROM embeddings
     WHERE vec_id IS NOT NULL
       AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)

@@ -16,7 +16,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 def read_back(formatted):
     """Per conversation, its turns (role, text) and its trained texts."""
     text = F.col("formatted")
-    parsed = formatted.select("conv_id", parse_turns(text), trained_texts(text, F.col("loss_spans")))
+    under_mask = trained_texts(text, F.col("loss_spans"))
+    parsed = formatted.select("conv_id", parse_turns(text), under_mask)
     return {
         key: ([tuple(turn.values()) for turn in turns], trained)
         for key, turns, trained in tuples(parsed.toDF("key", "turns", "trained"))
@@ -41,7 +42,9 @@ def test_hostile_texts_and_roles_come_back_exactly(spark):
         return "".join(draw.choices(bits, k=draw.randrange(7)))
 
     given = {
-        key: [(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(1 + key % 7)]
+        key: [
+            (draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(1 + key % 7)
+        ]
         for key in range(400)
     }
     rows = [(key, n, *turn) for key, turns in given.items() for n, turn in enumerate(turns)]
@@ -53,7 +56,7 @@ def test_hostile_texts_and_roles_come_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeats(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(1, 1, "assistant", None), (1, 2, None, "who"), (None, 0, "user", "lost")]
     turns = with_clashing(frame(spark, rows, TURNS), "turns formatted part")
     users = [("user", text) for text in "aab"]

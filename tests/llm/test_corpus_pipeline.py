@@ -43,7 +43,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     assert identified.dtypes == distinct.dtypes == stripped.dtypes == given.dtypes
 
     assert_same_rows(identified, given.where("doc_id IS NULL OR doc_id NOT IN (30, 31, 32)"))
-    assert_same_rows(distinct, identified.where("doc_id IS NULL OR doc_id NOT IN (34, 35)").distinct())
+    originals = identified.where("doc_id IS NULL OR doc_id NOT IN (34, 35)")
+    assert_same_rows(distinct, originals.distinct())
     expected = dict(tuples(distinct, "doc_id", "text")) | {36: f"{BEFORE}:", 37: f";{AFTER}"}
     assert dict(tuples(stripped, "doc_id", "text")) == expected
     assert stripped.where("n_chars <> length(text)").isEmpty()

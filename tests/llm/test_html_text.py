@@ -55,7 +55,7 @@ def test_only_the_article_is_left(layout):
     ("html", "expected"),
     [
         ("<p> a \n\t b&amp;c &#233;&eacute; &lt;p&gt;</p>", "a b&c éé <p>"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a> stays<p><b>next<br>line", "unbroken link stays\nnext\nline"),
+        ("<p>un<b>bro</b>ken <a href=x>link</a><p><b>next<br>line", "unbroken link\nnext\nline"),
         ("<p>seen <span hidden><span>not</span> this</span>too<!-- no --></p>", "seen too"),
         ("<p>a<![bogus]>b &#" + "9" * 5_000 + ";</p>", "ab �"),
         ("no markup at all", "no markup at all"),
@@ -92,7 +92,8 @@ def test_every_row_stays_with_its_other_columns(spark):
     rows = [(1, None), (2, ""), (None, "<p>a</p>"), (3, "<p>b</p>"), (3, "<p>b</p>")]
     pages = with_clashing(frame(spark, rows, "page_id long, html string"), "text input0")
     assert tuples(extract_main_text(pages).drop("html")) == [
-        (page_id, "extra", text) for page_id, text in [(1, ""), (2, ""), (3, "b"), (3, "b"), (None, "a")]
+        (page_id, "extra", text)
+        for page_id, text in [(1, ""), (2, ""), (3, "b"), (3, "b"), (None, "a")]
     ]
     assert extract_main_text(pages.limit(0)).isEmpty()
 

@@ -82,7 +82,8 @@ def test_odd_rows_and_a_very_long_text(spark, model):
 
 
 def test_without_labelled_rows_nothing_is_identified_or_rejected(spark):
-    nothing, docs = train_language_model(documents(spark, [])), documents(spark, [(1, "a"), (2, "")])
+    nothing = train_language_model(documents(spark, []))
+    docs = documents(spark, [(1, "a"), (2, "")])
     assert tuples(identify_languages(docs, nothing), "lang_pred", "score") == [("und", 0)] * 2
     assert tuples(keep_identified(docs, nothing), "doc_id") == [(1,)]
     assert identify_languages(docs.limit(0), nothing).isEmpty()

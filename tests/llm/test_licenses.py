@@ -19,7 +19,7 @@ def as_comment(text, width):
 def test_every_licence_is_found_however_it_is_wrapped(spark):
     statement = "/* Copyright (c) 2031 Nobody & Co.\r\n * All rights reserved.\n"
     cases = [(name, width) for name in TEXTS for width in (45, 60, 77)]
-    rows = [(n, statement + as_comment(TEXTS[name], width)) for n, (name, width) in enumerate(cases)]
+    rows = enumerate(statement + as_comment(TEXTS[name], width) for name, width in cases)
     found = dict(tuples(scan_licenses(documents(spark, rows)), "doc_id", "license"))
     assert found == {number: name for number, (name, _) in enumerate(cases)}
 

@@ -89,7 +89,8 @@ def test_odd_rows_end_up_in_assembled_sequences(spark):
 
     packed = pack_best_fit(with_clashing(pieces, "offset sequence_id"), 64, pieces_per_shard=200)
     sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
-    assert count_gapless_sequences(packed, 64) == len(sequences) and packed.count() == pieces.count()
+    assert count_gapless_sequences(packed, 64) == len(sequences)
+    assert packed.count() == pieces.count()
     for row in records(packed):
         assert sequences[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"])
 

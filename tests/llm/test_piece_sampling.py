@@ -42,9 +42,11 @@ def test_draws_follow_the_enumerated_distribution(vocabulary, alpha):
     paths = list(segmentations(" thé on".encode(), pieces))
     odds = np.array([np.exp(alpha * vocabulary.log_probs[list(path)].sum()) for path in paths])
     texts = pa.array(["thé on".encode()] * 40_000)
-    drawn = Counter(map(tuple, Sampler(vocabulary, alpha).sample(texts, np.arange(40_000)).to_pylist()))
+    sampled = Sampler(vocabulary, alpha).sample(texts, np.arange(40_000))
+    drawn = Counter(map(tuple, sampled.to_pylist()))
     assert len(paths) > 15 and set(drawn) <= set(paths)
-    np.testing.assert_allclose([drawn[path] / 40_000 for path in paths], odds / odds.sum(), atol=0.008)
+    shares = [drawn[path] / 40_000 for path in paths]
+    np.testing.assert_allclose(shares, odds / odds.sum(), atol=0.008)
 
 
 @settings(deadline=None, database=None)
@@ -67,7 +69,8 @@ def test_sample_decodes_with_the_sentencepiece_library(spark, sample_dir, sample
 def test_draw_depends_on_key_and_seed_alone(spark, model_file):
     text = prose(random.Random(0), 50)
     docs = documents(spark, [(1, text), (1, text), (2, text), (None, text)])
-    first, repeated, other, keyless = drawn = tuples(sample_pieces(docs, model_file), "doc_id", "ids")
+    drawn = tuples(sample_pieces(docs, model_file), "doc_id", "ids")
+    first, repeated, other, keyless = drawn
     assert first == repeated and first[1] != other[1] != keyless[1]
     assert tuples(sample_pieces(docs.repartition(3), model_file), "doc_id", "ids") == drawn
     assert tuples(sample_pieces(docs, model_file, seed=1), "doc_id", "ids")[0] != first

@@ -71,7 +71,7 @@ def test_top_k_is_exact_across_shards_when_a_third_are_copies(spark):
 
 
 def test_top_k_of_odd_rows(spark):
-    rows = [(1, b"\x00"), (1, b"\xff"), (2, b"\x03"), (2, b"\x03"), (3, None), (4, b""), (None, b"a")]
+    rows = [(1, b"\x00"), (1, b"\xff"), *[(2, b"\x03")] * 2, (3, None), (4, b""), (None, b"a")]
     items = with_clashing(frame(spark, rows, CODES), "id tile shard distance rank")
     assert tuples(nearest_codes(items, items)) == [(1, 1, 2, 2), (2, 1, 1, 2)]
     assert nearest_codes(items.limit(0), items).isEmpty()
@@ -88,7 +88,8 @@ def test_signs_are_packed_from_the_highest_bit(spark):
 
 def test_sample_top_k_equals_its_sql(spark, sample_dir):
     with duckdb.connect() as database:
-        database.register("embeddings", queries.read_table(spark, sample_dir, "embeddings").toArrow())
+        stored = queries.read_table(spark, sample_dir, "embeddings")
+        database.register("embeddings", stored.toArrow())
         expected = pa.table(database.sql(queries.HAMMING_NEIGHBOURS_SQL))
     assert_same_rows(queries.hamming_neighbours(spark, sample_dir), expected)
 
