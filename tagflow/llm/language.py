@@ -14,6 +14,7 @@ HAS_LETTER = r"\p{L}"
 
 # A model holds half a megabyte of weights per language and is broadcast.
 MAX_LANGUAGES = 256
+_LOTS = 2**52
 
 
 def train_language_model(
@@ -37,20 +38,22 @@ def train_language_model(
     rows = labelled.select(
         F.col(label_column).cast("string").alias("label"),
         text_of(text_column).alias("text"),
-        F.xxhash64(id_column, text_column, F.lit(seed)).alias("draw"),
+        F.pmod(F.xxhash64(id_column, text_column, F.lit(seed)), F.lit(_LOTS)).alias("draw"),
     ).where(F.isnotnull("label") & F.col("text").rlike(HAS_LETTER))
+    counts = rows.groupBy("label").count().take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"{label_column} holds more than {MAX_LANGUAGES} languages")
+
+    # Only draws low enough to have a real chance leave their task, however common their language.
+    enough = 1.25 * docs_per_language + 50
+    chances = F.create_map(*(F.lit(part) for label, n in counts for part in (label, enough / n)))
+    likely = rows.where(F.col("draw") / _LOTS < chances.cast("map<string, double>")[F.col("label")])
     places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod("draw", places) + 1).cast("int"), excerpt_chars)
-    excerpts = rows.select("label", "draw", excerpt.alias("excerpt"))
+    excerpt = F.substring("text", (F.col("draw") % places + 1).cast("int"), excerpt_chars)
+    excerpts = likely.select("label", "draw", excerpt.alias("excerpt"))
     drawn = top_per_group(excerpts, ["label"], ["draw"], docs_per_language)
-
-    # The limit is reached only with too many labels, and then ends in the error below.
-    bounded = drawn.select("label", "excerpt").limit((MAX_LANGUAGES + 1) * docs_per_language)
-    sample = sorted(set(map(tuple, bounded.collect())))
-    labels = [label for label, _ in sample]
-    if len(set(labels)) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} holds more than {MAX_LANGUAGES} languages")
-    return fit([text for _, text in sample], labels, steps, seed)
+    sample = sorted({(row.label, row.excerpt) for row in drawn.collect()})
+    return fit([text for _, text in sample], [label for label, _ in sample], steps, seed)
 
 
 def identify_languages(
