@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from tagflow.functions.matrices import in_chunks
 from tagflow.llm.batches import annotate, bytes_of, in_slices, ranges, row_key, unused_name
 from tagflow.llm.golay import MAX_DISTANCE, fuzzy_keys
-from tagflow.operators.network.components import connected_components, lowest_connected
+from tagflow.operators.network.components import (
+    EDGES_PER_CHUNK,
+    connected_components,
+    lowest_connected,
+)
 from tagflow.operators.skew import salted_join
-from tagflow.sources.scratch import materialize, releasing_shuffles
+from tagflow.sources.scratch import materialize, releasing_shuffles, write_scratch
 
 HASH_SEED = 42
 BLOCK_ROWS = 2048
@@ -157,7 +161,9 @@ def _with_leaders(
                 F.min(F.struct(F.isnull("key.id").alias("no_id"), "key")).alias("first"),
             )
         )
-        labels = connected_components(spanning_links(distinct, max_distance))
+        # A link is found under many keys. Once each and in full chunks, they contract fastest.
+        links = write_scratch(spanning_links(distinct, max_distance).distinct())
+        labels = connected_components(links.rows.coalesce(1 + links.count // EDGES_PER_CHUNK))
         labelled = materialize(
             distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left").withColumn(
                 "label", F.coalesce("label", "fingerprint")
