@@ -43,9 +43,9 @@ class Sharding:
     with more than `fragments_per_anchor` different fragments is split by wider anchors.
     """
 
-    shard_bytes: int = 4 * 1024 * 1024
+    shard_bytes: int = 6 * 1024 * 1024
     max_shards: int = 100_000
-    fragments_per_anchor: int = 4096
+    fragments_per_anchor: int = 512
     space: Workspace = Workspace()
 
 
