@@ -15,11 +15,12 @@ from tagflow.llm.batches import cut_bytes, flat_bytes, in_slices, offsets_of, ra
 
 CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 40
+_WORDS_PER_CALL = 256
 _ID_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 6 * 1024 * 1024
 
 # Shows whether a tokenizer's ids depend on the white space around a word.
-_PROBE = " It's  a\tprobe,\n\nof 12\x0bwhite\x0ćspaces\r\n(ΟΔΟΣ é) "
+_PROBE = " It's  a\tprobe,\n\nof 12\x0bwhite\x0c\u0301spaces\r\n(ΟΔΟΣ é) "
 
 
 def token_pieces(
@@ -65,7 +66,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         probe = _PROBE.encode()
-        self.by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
+        apart, together = self._encode(probe.split()), self._encode_together(probe.split())
+        self.by_word = self._encode([probe]) == [b"".join(apart)] and together.to_pylist() == apart
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
@@ -79,13 +81,23 @@ class Encoder:
     def _look_up(self, words: np.ndarray) -> pa.Array:
         ids = np.fromiter(map(self.known.get, words), object, len(words))
         new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = np.fromiter(self._encode(words[new]), object, len(new))
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            some = new[start : start + _WORDS_PER_CALL]
+            ids[some] = self._encode_together(words[some]).to_numpy(zero_copy_only=False)
         # The commonest words are met first, so a full cache takes no more.
         short = new[np.fromiter(map(len, words[new]), int) <= _CACHED_WORD_BYTES]
         kept = short[: CACHED_WORDS - len(self.known)]
         self.known.update(zip(words[kept], ids[kept]))
         return pa.array(ids, pa.large_binary())
 
+    def _encode_together(self, words: Iterable[bytes]) -> pa.Array:
+        """Encode words as one text, which is faster, and deal its ids back by their offsets."""
+        text = b" ".join(words).decode()
+        encoding = self.tokenizer.encode(text, add_special_tokens=False)
+        word_starts = offsets_of([len(word) + 1 for word in text.split(" ")])
+        firsts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return cut_bytes(np.array(encoding.ids, _ID_TYPE), firsts)
+
     def _encode(self, texts: Iterable[bytes]) -> list[bytes]:
         encode = self.tokenizer.encode
         encoded = (encode(text.decode(), add_special_tokens=False).ids for text in texts)
