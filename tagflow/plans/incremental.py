@@ -87,13 +87,14 @@ class IncrementalRefresh:
             raise StateOutOfReach(
                 f"the tables in {self.warehouse.location} were built from rows that its log lacks"
             )
+        # All state goes first: until a published table is replaced, a restart comes back here.
         batch = f"{self.name}-{new_batch_name()}"
         self.winners.replace(self._best(log), batch)
-        if self.clean:
-            self.clean.replace(self._described(batch).where(tagged_or_seed()), batch)
         if self.pairs:
             self.totals.replace(self._differences(batch), batch)
             self.pairs.replace(with_average(self.totals.read().where(_is_listed())), batch)
+        if self.clean:
+            self.clean.replace(self._described(batch).where(tagged_or_seed()), batch)
 
     def _best(self, rows: DataFrame) -> DataFrame:
         winner = F.max(precedence(self._through)).alias("winner")

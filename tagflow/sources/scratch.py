@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,19 +28,21 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tagflow-"))
+        local = OwnFolder(Folder(spark, Path(tempfile.gettempdir()).as_uri()), "tagflow")
+        local.remove_at_exit()
+        context.setCheckpointDir(local.path)
         path = context.getCheckpointDir()
     return Folder(spark, path)
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output location."""
-    return OwnFolder(shared_folder(spark), f"tagflow-{purpose}").path
+    """A place that lasts until the application ends, for a job that was given no location."""
+    return scratch_folder(spark, purpose).path
 
 
-def scratch_folder(spark: SparkSession) -> OwnFolder:
+def scratch_folder(spark: SparkSession, purpose: str = "scratch") -> OwnFolder:
     """A new, empty folder in the shared one that is removed when the application ends."""
-    folder = OwnFolder(shared_folder(spark), "tagflow-scratch")
+    folder = OwnFolder(shared_folder(spark), f"tagflow-{purpose}")
     folder.remove_at_exit()
     return folder
 

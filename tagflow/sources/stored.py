@@ -199,7 +199,8 @@ class KeyedTable(_ParquetTable):
     def read(self, before: str | None = None, slots: Collection[int] | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the named batch was stored.
 
-        Given the `slots_of` some first keys, buckets without any of these are left out.
+        Given the `slots_of` some first keys, buckets without any of these are not read. Rows of
+        other keys may then be missing or out of date, and are for the caller to drop.
         """
         full, change_sets = self._layers(before)
         if full is None:
