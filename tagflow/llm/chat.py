@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
-_SUMS_PER_BLOCK = 256
+# Each step of an aggregation copies the array built so far, so long arrays are taken in blocks.
+_BLOCK = 128
+_MESSAGES = "array<struct<role: string, texts: array<string>>>"
 
 
 def escape(text: Column) -> Column:
@@ -56,20 +58,23 @@ def format_conversations(
 
 def merge_turns(turns: Column) -> Column:
     """A non-empty array of turns as messages (role, texts), one per run of the same role."""
-    count = F.size(turns)
 
-    def is_edge(i: Column) -> Column:
-        return ~F.get(turns, i - 1)["role"].eqNullSafe(F.get(turns, i)["role"])
+    def message(role: Column, texts: Column) -> Column:
+        return F.array(F.struct(role.alias("role"), texts.alias("texts")))
 
-    def message(first: Column, stop: Column) -> Column:
-        texts = F.slice(turns, first + 1, stop - first)["text"]
-        return F.struct(turns[first]["role"].alias("role"), texts.alias("texts"))
+    def joined(done: Column, more: Column) -> Column:
+        last, first = F.try_element_at(done, F.lit(-1)), more[0]
+        fused = message(first["role"], F.concat(last["texts"], first["texts"]))
+        merged = F.concat(F.slice(done, 1, F.size(done) - 1), fused, F.slice(more, 2, F.size(more)))
+        return F.when(last["role"] == first["role"], merged).otherwise(F.concat(done, more))
 
-    def messages(edges: Column) -> Column:
-        runs = F.size(edges) - 1
-        return F.zip_with(F.slice(edges, 1, runs), F.slice(edges, 2, runs), message)
+    def fold(lists: Column) -> Column:
+        return F.aggregate(lists, F.array().cast(_MESSAGES), joined)
 
-    return _let(F.filter(F.sequence(F.lit(0), count), is_edge), messages)
+    lists = F.transform(turns, lambda turn: message(turn["role"], F.array(turn["text"])))
+    for _ in range(2):
+        lists = F.transform(_let(lists, _in_blocks), fold)
+    return fold(lists)
 
 
 def _segments(messages: Column, trained_role: str) -> Column:
@@ -106,7 +111,7 @@ def _render(segments: Column) -> Column:
 
 
 def _offsets(sizes: Column) -> Column:
-    """The sum of the sizes before each. Appending copies an array, so they are added in blocks."""
+    """The sum of the sizes before each."""
 
     def scan(values: Column, origin: Column) -> Column:
         return F.aggregate(
@@ -115,15 +120,11 @@ def _offsets(sizes: Column) -> Column:
             lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value),
         )
 
-    def in_blocks(values: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMS_PER_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(values, first, _SUMS_PER_BLOCK))
-
     def scan_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
         return F.flatten(F.zip_with(blocks, scan(totals, F.lit(0)), scan))
 
-    return _let(_let(sizes, in_blocks), scan_blocks)
+    return _let(_let(sizes, _in_blocks), scan_blocks)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -150,6 +151,11 @@ def trained_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _in_blocks(values: Column) -> Column:
+    firsts = F.sequence(F.lit(1), F.size(values), F.lit(_BLOCK))
+    return F.transform(firsts, lambda first: F.slice(values, first, _BLOCK))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, even if `body` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

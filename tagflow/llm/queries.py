@@ -151,6 +151,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one text, with the spans to train on."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and trained texts read back from the output."""
     formatted = F.col("formatted")

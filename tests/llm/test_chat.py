@@ -5,8 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from tagflow.llm.__main__ import main
 from tagflow.llm.chat import format_conversations, parse_turns, trained_texts
-from tagflow.llm.queries import conversation_digests
+from tagflow.llm.queries import conversation_digests, read_table
 from tests.llm.corpus import frame, with_clashing
 from tests.rows import records, tuples
 
@@ -72,7 +73,9 @@ def test_a_very_long_conversation_whole_and_in_parts(spark):
     turns[7] = ("assistant", "x" * 2_000_000)
     rows = frame(spark, ((1, n, *turn) for n, turn in enumerate(turns)), TURNS)
     trained = [text for role, text in turns if role == "assistant"]
-    assert read_back(format_conversations(rows)) == {1: (turns, trained)}
+    whole = format_conversations(rows)
+    assert read_back(whole) == {1: (turns, trained)}
+    assert whole.first().formatted.count("<|im_start|>") == 20_000
     parts = format_conversations(rows, turns_per_part=1_000).withColumn("conv_id", F.col("part"))
     by_part = read_back(parts)
     assert [turn for part in range(30) for turn in by_part[part][0]] == turns
@@ -85,3 +88,11 @@ def test_digests_need_no_python_on_the_executors(spark):
     sums = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained)]
     assert tuples(digests) == [(1, 3, sums[0], 4, sums[1], 77)]
     assert "Python" not in digests._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_command_line_stores_a_jobs_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tagflow.llm.__main__.build_session", lambda: spark)
+    main(["formatted_chats", sample_dir, str(tmp_path / "chats")])
+    stored = spark.read.parquet(str(tmp_path / "chats"))
+    given = read_table(spark, sample_dir, "conversations")
+    assert tuples(stored, "conv_id") == tuples(given.select("conv_id").distinct())
