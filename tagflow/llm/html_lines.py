@@ -46,6 +46,8 @@ FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 
+# Names that tell what an element has or is about, not what it is.
+_QUALIFYING_NAME = re.compile(r"\b(?:has|no|with|without|tag|category|layout)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -172,7 +174,7 @@ class LineReader(HTMLParser):
 
 def _names(given: dict[str, str]) -> set[str]:
     names = f"{given.get('class', '')} {given.get('id', '')}"
-    return {word.lower() for word in _WORD.findall(names)}
+    return {word.lower() for word in _WORD.findall(_QUALIFYING_NAME.sub("", names))}
 
 
 def _is_furniture(given: dict[str, str]) -> bool:

@@ -19,6 +19,7 @@ SIGMA = 1.0
 
 # How much more a region counts if it is marked as the article, and if it follows the title.
 _MARKED_WEIGHT, _TITLED_WEIGHT = 50, 8
+_FORM_LINES = 8
 
 # Decimal references with more digits than Python converts; they name no character.
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
@@ -50,7 +51,8 @@ def extract_main_text(
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The article of one page."""
     reader = LineReader()
-    reader.feed(_ENDLESS_NUMBER.sub("�", html.removeprefix("﻿")))
+    unmarked = html.removeprefix("\N{BYTE ORDER MARK}")
+    reader.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", unmarked))
     reader.close()
     lines, places = reader.lines, _places(reader.blocks, reader.lines)
     prose = [places[line.block].allows(line) for line in lines]
@@ -106,11 +108,14 @@ def _places(blocks: list[Block], lines: list[Line]) -> dict[Block, _Place]:
     main = next((block for block in blocks if block.tag == "main"), None)
 
     def wraps_article(block: Block) -> bool:
-        """A form, or a name like `has-sidebar`, around the main part or the title and most text."""
+        """Whether a block that looks like furniture holds the main part, or the title and more."""
         if main and block.first <= main.first < main.stop <= block.stop:
             return True
         mostly = 2 * (plain[block.stop] - plain[block.first]) > plain[-1]
-        return titles[block.stop] > titles[block.first] and (mostly or block.is_main)
+        if titles[block.stop] > titles[block.first]:
+            return mostly or block.is_main
+        # Some frameworks put the whole page into one form.
+        return block.tag == "form" and mostly and block.stop - block.first > _FORM_LINES
 
     places = {blocks[0]: _Place(blocks[0])}
     for block in blocks[1:]:

@@ -57,7 +57,7 @@ def test_only_the_article_is_left(layout):
         ("<p> a \n\t b&amp;c &#233;&eacute; &lt;p&gt;</p>", "a b&c éé <p>"),
         ("<p>un<b>bro</b>ken <a href=x>link</a><p><b>next<br>line", "unbroken link\nnext\nline"),
         ("<p>seen <span hidden><span>not</span> this</span>too<!-- no --></p>", "seen too"),
-        ("<p>a<![bogus]>b &#" + "9" * 5_000 + ";</p>", "ab �"),
+        ("<p>a<![bogus]>b &#" + "9" * 5_000 + ";</p>", "ab \ufffd"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
     ],
@@ -67,6 +67,11 @@ def test_text_of_blocks(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="has-sidebar tag-social">', "<form>"])
+def test_a_wrapper_around_an_article_without_a_title_is_no_furniture(wrapper):
+    assert main_text(f"{wrapper}{LINKS}<div>{BODY}</div>") == ARTICLE.removeprefix("Title\n")
+
+
 def test_smoothing_carries_a_short_line_but_not_a_distant_one():
     ratios = np.array([0.5, 0, 0, 0, 5, 0.5, 5, 0, 0])
     assert np.flatnonzero(upper_cluster(smooth(ratios, 1.0), ratios > 0)).tolist() == [4, 5, 6]
