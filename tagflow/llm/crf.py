@@ -137,16 +137,15 @@ def forward_backward(
     forward, backward, totals = odds.copy(), np.ones_like(odds), np.ones_like(odds)
     add_up, expected = np.ones_like(moves), np.zeros_like(moves)
     edges = bases.tolist()
-    steps = list(zip(edges, edges[1:], edges[2:]))
 
     heads = forward[: np.count_nonzero(lengths)]
     heads /= heads.dot(add_up)
-    for before, start, stop in steps:
+    for before, start, stop in zip(edges, edges[1:], edges[2:]):
         here = forward[start:stop]
         here *= forward[before : before + stop - start].dot(moves)
         here /= here.dot(add_up, out=totals[start:stop])
     odds /= totals
-    for before, start, stop in reversed(steps):
+    for before, start, stop in zip(edges[-3::-1], edges[-2::-1], reversed(edges)):
         ahead = odds[start:stop] * backward[start:stop]
         earlier = slice(before, before + stop - start)
         backward[earlier] = ahead.dot(moves.T)

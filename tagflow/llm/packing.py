@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from tagflow.sources.scratch import write_scratch
 
@@ -62,7 +62,7 @@ def pack_best_fit(
     Pieces are dealt evenly into shards, so that each has the corpus's mix of lengths, and packed
     longest first. A shard wastes about one sequence more than a single packing would.
 
-    Equal lengths are taken in the order of the other columns, and repeated rows each get a place.
+    Equal lengths are taken in the order of the simple columns, and repeated rows each get a place.
     A length that is null, below 1 or above `capacity` is refused. Columns of the two names are
     replaced, and an empty table gives no rows.
     """
@@ -71,7 +71,8 @@ def pack_best_fit(
     if stored.measured["misfits"]:
         raise ValueError(f"every length must lie between 1 and {capacity}")
     shards = stored.rows.repartition(max(1, ceil(stored.count / pieces_per_shard)))
-    ordered = shards.sortWithinPartitions(F.desc("length"), *shards.drop("length").columns)
+    simple = [field.name for field in shards.schema if isinstance(field.dataType, AtomicType)]
+    ordered = shards.sortWithinPartitions(F.desc("length"), *simple)
     schema = StructType([*ordered.schema, *StructType.fromDDL("sequence_id long, offset long")])
     return ordered.mapInArrow(partial(_pack_shard, capacity=capacity), schema)
 

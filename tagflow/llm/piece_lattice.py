@@ -5,6 +5,7 @@ last piece in proportion to its share of that sum, then the piece before it, and
 first cut wherever no piece could span the cut, so that equal words share one forward pass.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tagflow.llm.batches import cut_bytes, flat_bytes, offsets_of, ranges, scramble
 
 _SPACE_MARK = "▁"
+_WORDS_PER_LATTICE = 500_000
 
 # So unlikely that a byte stands for itself only where no piece covers it.
 _FALLBACK_WEIGHT = -1000.0
@@ -111,23 +113,32 @@ class Sampler:
         is_cut[1:-1] = ~self.vocabulary.spanned.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        lattice = _Lattice(words.dictionary, self)
 
         # The draw for a piece depends on the row's seed and on where in the row the piece ends.
         streams = scramble(seeds.view(np.uint64)) - offsets[:-1].astype(np.uint64)
         streams = np.repeat(streams, np.diff(np.searchsorted(cuts, offsets)))
-        nodes, ends = lattice.last_nodes[words.indices.to_numpy()], cuts[1:]
         chosen = np.full(len(data), -1, np.int32)
+        for first in range(0, len(streams), _WORDS_PER_LATTICE):
+            stop = first + _WORDS_PER_LATTICE
+            for starts, pieces in self._draw(data, cuts[first : stop + 1], streams[first:stop]):
+                chosen[starts] = pieces
+        starts = np.flatnonzero(chosen >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), chosen[starts])
+
+    def _draw(
+        self, data: np.ndarray, cuts: np.ndarray, streams: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The starts and ids of the last pieces of the words between the cuts, then backwards."""
+        words = cut_bytes(data, cuts).dictionary_encode()
+        lattice = _Lattice(words.dictionary, self)
+        nodes, ends = lattice.last_nodes[words.indices.to_numpy()], cuts[1:]
         while len(nodes):
             draws = (scramble(streams + ends.view(np.uint64)) >> np.uint64(11)) * 2.0**-53
             edges = lattice.draw_edges(nodes, draws)
             nodes, ends = lattice.sources[edges], ends - lattice.lengths[edges]
-            chosen[ends] = lattice.pieces[edges]
+            yield ends, lattice.pieces[edges]
             unfinished = np.flatnonzero(nodes >= 0)
             nodes, ends, streams = nodes[unfinished], ends[unfinished], streams[unfinished]
-        starts = np.flatnonzero(chosen >= 0)
-        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), chosen[starts])
 
 
 class _Lattice:

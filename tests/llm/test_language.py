@@ -44,7 +44,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
 
 
 def test_words_are_letters_with_their_marks():
-    words = Words.of(["Ab1c", "", "́ 7", "😀 हिन्दी"])
+    words = Words.of(["Ab1c", "", "\u0301 7", "😀 हिन्दी"])
     assert words.counts.tolist() == [2, 0, 0, 1]
     assert list(zip(words.starts, words.ends)) == [(0, 2), (3, 4), (2, 8)]
 

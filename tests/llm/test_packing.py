@@ -54,7 +54,7 @@ def test_each_piece_goes_into_the_tightest_bin(case):
         rooms[number] = tightest - length
 
 
-TRICKY = [*" \t\n\x1c\x85\xa0'sΣİé́1.", "<|endoftext|>", "<|startoftext|>", "word"]
+TRICKY = [*" \t\n\x1c\x85\xa0'sΣİé\u03011.", "<|endoftext|>", "<|startoftext|>", "word"]
 
 
 @settings(deadline=None, database=None, max_examples=300)

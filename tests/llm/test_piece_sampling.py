@@ -77,7 +77,7 @@ def test_draw_depends_on_key_and_seed_alone(spark, model_file):
 
 
 def test_odd_rows_survive_the_round_trip(spark, model_file):
-    texts = [None, "", "  ", "a▁b", "𓀀\0", "a" * 5_000, prose(random.Random(1), 400_000)]
+    texts = [None, "", "  ", "a▁b", "𓀀\0", "a" * 5_000, prose(random.Random(1), 600_000)]
     docs = with_clashing(documents(spark, enumerate(texts)), "ids lossless")
     decoded = decode_pieces(sample_pieces(docs, model_file), model_file)
     expected = [(number, text or "", True) for number, text in enumerate(texts)]
@@ -89,4 +89,4 @@ def test_ids_that_spell_nothing(spark, model_file):
     lone_byte = SentencePieceProcessor(model_file).piece_to_id("<0xFF>")
     lists = [None, [], [1, None, -5, 99_999, 2], [lone_byte]]
     decoded = decode_pieces(frame(spark, enumerate(lists), "n int, ids array<int>"), model_file)
-    assert tuples(decoded, "n", "text") == [(0, ""), (1, ""), (2, ""), (3, "�")]
+    assert tuples(decoded, "n", "text") == [(0, ""), (1, ""), (2, ""), (3, "\ufffd")]
