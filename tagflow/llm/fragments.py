@@ -34,12 +34,14 @@ def cut_fragments(
         rows = np.searchsorted(offsets, starts, "right") - 1
         stops = np.minimum(np.append(starts[1:], len(data)), offsets[rows + 1] - width + 1)
 
-        # Only periodic text keeps its anchor for longer; it is cut into fragments that repeat.
+        # Only periodic text keeps its anchor for longer. Cut at whole periods, it gives copies.
         most = width - anchor_width + 1
-        counts = np.maximum(0, -((starts - stops) // most))
-        rows, stops = np.repeat(rows, counts), np.repeat(stops, counts)
-        starts = np.repeat(starts, counts) + ranges(0, counts) * most
-        lengths = np.minimum(stops - starts, most) + width - 1
+        recurs_at = np.append(recurrences, len(data))[np.searchsorted(recurrences, starts, "right")]
+        strides = most - most % np.minimum(recurs_at - starts, most)
+        counts = np.maximum(0, -((starts - stops) // strides))
+        rows, starts, stops, strides = np.repeat([rows, starts, stops, strides], counts, axis=1)
+        starts += ranges(0, counts) * strides
+        lengths = np.minimum(stops - starts, strides) + width - 1
 
         view, bounds = memoryview(data), zip(starts.tolist(), (starts + lengths).tolist())
         digests = [xxhash.xxh3_128_digest(view[start:end]) for start, end in bounds]
