@@ -12,7 +12,6 @@ the memory in use does not depend on the size of the shard.
 
 import os
 import tempfile
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import IO
 
@@ -135,28 +134,58 @@ class SuffixQueue:
         self.before[places] = self.text.take(starts - 1)
         self.common[places] = common
 
-    def _pop_runs(self) -> Iterator[slice]:
-        """Pop, again and again, all tuples before the first place that is still awaited."""
-        front, reach = 0, 64
-        while front < len(self.before):
-            waiting = self.before[front : front + reach]
-            gap = int(waiting.argmin())
-            count = gap if waiting[gap] == _AWAITED else len(waiting)
-            yield slice(front, front + count)
-            front, reach = front + count, min(self.space.block, 64 + max(2 * count, reach // 2))
+    def _ready(self, front: int, reach: int) -> slice:
+        """The places from `front` that can be popped: all before the first still awaited."""
+        waiting = self.before[front : front + reach]
+        gap = int(waiting.argmin())
+        return slice(front, front + (gap if waiting[gap] == _AWAITED else len(waiting)))
 
     def _drain(self, kind: int) -> None:
         """Pop every suffix, and push the one that starts just before it if it is of this kind."""
-        last_place = np.full(self.limit + 1, -1)
-        for run in self._pop_runs():
+        last_place, front, reach = np.full(self.limit + 1, -1), 0, 1
+        while front < len(self.text):
+            run = self._ready(front, reach)
+            symbol = int(self.text[self.start[front]])
+            if awaited := self._awaited_repetitions(run, symbol, kind):
+                self._push_repetitions(run, symbol, awaited, last_place)
+                run = slice(front, run.stop + awaited)
             before = self.before[run]
-            sources = ((before & 1) == kind).nonzero()[0]
+            inducing = (before & 1) == kind
+            sources = (inducing & (before != symbol) if awaited else inducing).nonzero()[0]
             if len(sources):
                 sources, symbols, edges = _group(before[sources], sources)
                 common = self.limit and self._prefixes(run, sources, symbols, edges, last_place)
                 self._push(symbols, edges, self.start[run][sources] - 1, common)
             if self.limit:
                 last_place[self.common[run]] = np.arange(run.start, run.stop)
+            front, reach = run.stop, min(self.space.block, 64 + max(2 * len(before), reach // 2))
+
+    def _awaited_repetitions(self, run: slice, symbol: int, kind: int) -> int:
+        """How many places of a symbol only this run can fill, if one block has room for that."""
+        low, high = self.bounds[symbol : symbol + 2].tolist()
+        if kind == RISING:
+            low, high = len(self.text) - high, len(self.text) - low
+        alone = symbol & 1 == kind and low <= run.start and self.tail[symbol] == run.stop
+        awaited = high - run.stop
+        return awaited if alone and awaited * (run.stop - run.start) <= self.space.block else 0
+
+    def _push_repetitions(
+        self, run: slice, symbol: int, awaited: int, last_place: np.ndarray
+    ) -> None:
+        """Push at once all suffixes that put more of the same symbol before those of the run.
+
+        Row d of the grid is the run with d + 1 more of it, and so with prefixes longer by as many.
+        """
+        symbols, depths = np.array([symbol]), np.arange(awaited)[:, None]
+        grid = self.start[run] - 1 - depths
+        real = np.flatnonzero(np.logical_and.accumulate(self.text[grid] == symbol))
+        common = 0
+        if self.limit:
+            everyone = np.arange(run.stop - run.start)
+            row = self._prefixes(run, everyone, symbols, np.array([0, len(everyone)]), last_place)
+            prefixes = np.minimum(row + depths, self.limit).ravel()[: real[-1] + 1]
+            common = np.minimum.reduceat(prefixes, np.append(0, real[:-1] + 1))
+        self._push(symbols, np.array([0, awaited]), grid.ravel()[real], common)
 
     def _prefixes(
         self,
