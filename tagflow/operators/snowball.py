@@ -13,7 +13,7 @@ All crawls are walked together, and no step gathers a crawl in one task.
 """
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -135,48 +135,53 @@ def _walk_levels(
     # With room for every crawl, this sketch counts exactly.
     tally = F.call_function("approx_top_k", certain, *[F.lit(len(budgets or ()) + 1)] * 2)
 
-    level = listings.where(F.isnotnull("turn")).drop("tag", "pos").withColumn("level", F.lit(0))
-    levels: list[Scratch] = [write_scratch(level, tally=tally)]
-    rows: Counter[str] = Counter()
+    start = listings.where(F.isnotnull("turn")).drop("tag", "pos")
+    levels, rows, walking = [write_scratch(start, tally=tally)], Counter(), F.lit(True)
     while levels[-1].count:
-        reached = read_together(levels)
         if budgets is not None:
             rows.update(dict(levels[-1].measured["tally"]))
             unspent = [run for run, budget in budgets.items() if rows[run] < (budget or 0)]
             if not unspent:
                 break
-            reached = reached.where(F.col("run_id").isin(unspent))
-        following = _expand_tags(reached, listings, len(levels)).select(level.columns)
+            walking = F.col("run_id").isin(unspent)
+        following = _expand_tags(levels, listings).where(walking).select(start.columns)
         levels.append(write_scratch(following, tally=tally))
     return read_together(levels)
 
 
-def _expand_tags(reached: DataFrame, listings: DataFrame, level: int) -> DataFrame:
-    """The artists not yet reached that are listed under a tag first met on the level before."""
-    new_tags = _discover_tags(reached).where(F.col("level") == level - 1)
+def _expand_tags(levels: Sequence[Scratch], listings: DataFrame) -> DataFrame:
+    """The artists not yet reached that are listed under a tag first met on the last level.
+
+    What was met before enters the same aggregations without a turn, which spares two anti-joins.
+    """
+    leads = _leads(levels[-1].rows)
+    if len(levels) > 1:
+        earlier = _leads(read_together(levels[:-1])).drop("turn")
+        leads = leads.unionByName(earlier, allowMissingColumns=True)
     offer = F.struct(
         _turn_of_entry(), F.col("tag").alias("discovery_tag"), "requested", "corrected_key", "leads"
     )
     offers = (
-        new_tags.select("tag", "run_id", "turn")
+        _first_unless_seen(leads, "tag", "turn")
+        .select("tag", "run_id", "turn")
         .join(listings.drop("turn"), ["tag", "run_id"])
-        .select("name_key", *_CRAWL, F.lit(level).alias("level"), offer.alias("offer"))
-    )
-    return (
-        offers.unionByName(reached.select("name_key", *_CRAWL, "level"), allowMissingColumns=True)
-        .groupBy("name_key", *_CRAWL)
-        .agg(F.min("level").alias("level"), F.min("offer").alias("offer"))
-        .where(F.col("level") == level)
-        .select("*", "offer.*")
+        .select("name_key", *_CRAWL, offer.alias("offer"))
+        .unionByName(read_together(levels).select("name_key", *_CRAWL), allowMissingColumns=True)
     )
+    return _first_unless_seen(offers, "name_key", "offer").select("*", "offer.*")
 
 
-def _discover_tags(artists: DataFrame) -> DataFrame:
-    """Each tag that the artists lead to, with the `turn` and `level` of the first of them."""
-    leads = artists.select(*_CRAWL, "turn", "level", F.posexplode("leads").alias("pos", "tag"))
-    return leads.groupBy("tag", *_CRAWL).agg(
-        F.min(_turn_of_entry()).alias("turn"), F.min("level").alias("level")
-    )
+def _leads(artists: DataFrame) -> DataFrame:
+    """Each `tag` of each artist, with the `turn` that it would get from that artist."""
+    listed = artists.select(*_CRAWL, "turn", F.posexplode("leads").alias("pos", "tag"))
+    return listed.select("tag", *_CRAWL, _turn_of_entry())
+
+
+def _first_unless_seen(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The least `value` of each key and crawl, leaving out those for which a row has none."""
+    grouped = rows.groupBy(key, *_CRAWL)
+    first = grouped.agg(F.min(value).alias(value), F.bool_or(F.isnull(value)).alias("seen"))
+    return first.where(~F.col("seen")).drop("seen")
 
 
 def _with_stops(turns: DataFrame, stops: DataFrame) -> DataFrame:
@@ -198,7 +203,7 @@ def _number_turns(visits: DataFrame) -> DataFrame:
     )
     seeds = visits.where(_is_chart_artist() & F.isnotnull("name_key")).select(*_CRAWL)
     rows = emitting.unionByName(seeds, allowMissingColumns=True).withColumn("is_tag", F.lit(False))
-    tags = _discover_tags(visits).select(*_CRAWL, "turn", F.lit(True).alias("is_tag"))
+    tags = _first_unless_seen(_leads(visits), "tag", "turn").withColumn("is_tag", F.lit(True))
     counted = rows.unionByName(tags, allowMissingColumns=True)
     return number_rows(counted, ["run_id", "is_tag"], "turn", "seq")
 
