@@ -25,7 +25,10 @@ def bucketed_writer(rows: DataFrame, key: Column, buckets: int) -> DataFrameWrit
         return rows.write
     column = f"{_COLUMN}{buckets}"
     placed = rows.withColumn(column, F.pmod(F.xxhash64(key), F.lit(buckets)))
-    return placed.hint("rebalance", column).write.partitionBy(column)
+    # Rebalancing also splits large buckets, but stateful streams run without adaptive execution.
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    gathered = placed.hint("rebalance", column) if adaptive else placed.repartition(column)
+    return gathered.write.partitionBy(column)
 
 
 def bucket_names(folder: Folder) -> list[str]:
