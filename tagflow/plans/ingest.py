@@ -6,7 +6,6 @@ log rows are stored and completes them, so a crawl is never compared with its ow
 twice.
 """
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,6 +15,7 @@ from tagflow.config import CHART_SEED, DEFAULT_CRAWL, REFRESH, SNOWBALL, CrawlSe
 from tagflow.operators.changes import refresh_existing
 from tagflow.operators.gates import SUCCESS
 from tagflow.operators.snowball import snowball
+from tagflow.operators.timing import elapsed_seconds
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import ARTISTS_RAW, RUN_LEDGER
 from tagflow.session import concurrently
@@ -60,7 +60,6 @@ def append_crawl_rows(
     settings: CrawlSettings = DEFAULT_CRAWL,
 ) -> int:
     """First half of an ingestion: store the receipt, then the log rows, and return their number."""
-    started = time.monotonic()
     pending = write_scratch(crawls.join(warehouse.ledger.read(), "run_id", "left_anti"))
     if not pending.count:
         return 0
@@ -71,10 +70,7 @@ def append_crawl_rows(
         lambda: materialize(refresh_existing(pending.rows, responses, log, drift)),
     )
     rows = write_scratch(union_run_rows(refreshed, walk.seed_rows, walk.discovered))
-    seconds_per_row = (time.monotonic() - started) / max(rows.count, 1)
-    summary = run_summary(
-        pending.rows, responses, rows.rows, walk.queued, seconds_per_row, settings
-    )
+    summary = run_summary(pending.rows, responses, rows.rows, walk.queued, settings)
     batch = new_batch_name()
     _receipts(warehouse).append(summary, batch)
     return warehouse.log.append(rows.rows, batch)
@@ -104,21 +100,19 @@ def run_summary(
     responses: DataFrame,
     rows: DataFrame,
     queued: DataFrame,
-    seconds_per_row: float,
     settings: CrawlSettings,
 ) -> DataFrame:
     """One ledger row per crawl.
 
     `new_artists_added` counts every seed and snowball row, known artists too, and
     `artists_seen_total` counts an emitted artist once as queued and once as written.
-    `elapsed_seconds` is the time from the crawl's first response to its last, plus its rows' share
-    of the ingestion.
+    `elapsed_seconds` is the time from the crawl's start to its last attempt.
     """
     sources = (REFRESH, CHART_SEED, SNOWBALL)
-    fetched = responses.select("run_id", F.unix_seconds("fetched_at").alias("second"))
+    fetched = responses.select("run_id", "fetched_at")
     events = rows.select("run_id", "source").unionByName(fetched, allowMissingColumns=True)
     counts = events.groupBy("run_id").agg(
-        (F.max("second") - F.min("second")).alias("fetching"),
+        F.max("fetched_at").alias("ended"),
         *(F.count_if(F.col("source") == source).alias(source) for source in sources),
     )
     added = F.col(CHART_SEED) + F.col(SNOWBALL)
@@ -136,7 +130,7 @@ def run_summary(
             F.col(REFRESH).alias("updates_written"),
             (F.col("artists_queued") + F.col(SNOWBALL)).alias("artists_seen_total"),
             F.col("tags_queued").alias("tags_discovered"),
-            (F.col("fetching") + F.ceil(written * seconds_per_row)).alias("elapsed_seconds"),
+            elapsed_seconds("run_ts", "ended").alias("elapsed_seconds"),
             _config_json(settings).alias("config"),
         )
     )

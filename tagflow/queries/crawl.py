@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.operators import crawl_reports
+from tagflow.operators import crawl_reports, timing
 from tagflow.queries.common import strip_sql
 from tagflow.sources import responses
 from tagflow.sources.tables import scan_table
@@ -128,6 +128,27 @@ FROM asked LEFT JOIN ({_SETTLED_SQL}) USING (run_id, phase, method, request_key,
 GROUP BY run_id, method"""
 
 
+def crawl_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawl's own elapsed time, and the waiting that its rate limit and retries call for."""
+    return timing.crawl_timing(scan_table(spark, data_dir, "crawl_runs"), _landed(spark, data_dir))
+
+
+CRAWL_TIMING_SQL = f"""
+WITH attempts AS (
+    SELECT DISTINCT run_id, phase, method, request_key, page, a.attempt, fetched_at,
+           CASE WHEN a.attempt < 0 OR a.attempt >= coalesce(s.attempt, 4) THEN 0
+                WHEN http_status = 429 THEN 15 * (a.attempt + 1) ELSE 2 ** a.attempt END AS wait
+    FROM api_responses a
+    LEFT JOIN ({_SETTLED_SQL}) s USING (run_id, phase, method, request_key, page))
+SELECT run_id,
+       greatest(floor(round((epoch_us(max(fetched_at)) - epoch_us(run_ts)) / 1e5) / 10), 0)::BIGINT
+           AS elapsed_seconds,
+       count(DISTINCT (phase, method, request_key, page)) FILTER (page IS NOT NULL) / 4
+           AS pause_seconds,
+       coalesce(sum(wait), 0)::BIGINT AS backoff_seconds
+FROM crawl_runs LEFT JOIN attempts USING (run_id) GROUP BY run_id, run_ts"""
+
+
 def next_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists and tags that a crawl has heard of but has no answer for."""
     return crawl_reports.next_fetch_list(_landed(spark, data_dir))
