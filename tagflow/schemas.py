@@ -107,6 +107,16 @@ ARTISTS_CLEAN = columns(
     popularity_tier=TEXT,
 )
 
+MERGED_CATALOGUE = columns(
+    artist_name=TEXT,
+    names=ArrayType(TEXT),
+    listeners=LONG,
+    playcount=LONG,
+    popularity_tier=TEXT,
+    run_ts=INSTANT,
+    tags=TAG_LIST,
+)
+
 TAG_CO_OCCURRENCE = columns(
     tag_a=TEXT, tag_b=TEXT, artist_count=LONG, total_listeners=LONG, avg_listeners=DOUBLE
 )
