@@ -12,7 +12,7 @@ from tagflow.operators.vectors.embedding import (
     outdated_bios,
     vector_rows,
 )
-from tagflow.sources.stored import KeyedTable
+from tagflow.sources.stored import AppendLog, KeyedTable
 
 
 def bootstrap_embeddings(
@@ -37,6 +37,13 @@ def merge_embeddings(
     return table.merge(vector_rows(outdated_bios(clean, table.read()), clock, encoder), batch)
 
 
+def set_aside(quarantine: AppendLog, vectors: DataFrame) -> int:
+    """Keep rows that are about to leave the vector table, unless an earlier attempt kept them."""
+    identity = F.struct("artist_name", "bio_hash", "embedded_at", "source_run_id").alias("identity")
+    kept = quarantine.read().select(identity)
+    return quarantine.append(vectors.select("*", identity).join(kept, "identity", "left_anti"))
+
+
 def merge_actions(table: KeyedTable, batch: str) -> DataFrame:
     """The vector table after a merge, with each row's `action` and its vector's `dims`."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.cooccurrence import tag_co_occurrence
+from tagflow.operators.merging import merged_catalogue
 from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, as_expected, measure_tables
 from tagflow.plans.warehouse import Warehouse
 from tagflow.sources.stored import new_batch_name
@@ -27,6 +28,11 @@ def refresh_derived(warehouse: Warehouse, log: DataFrame) -> None:
     refresh_pairs(warehouse)
 
 
+def refresh_merged(warehouse: Warehouse, log: DataFrame, documents: DataFrame) -> int:
+    """Replace the merged catalogue from the stored clean table and return its number of rows."""
+    return warehouse.merged.replace(merged_catalogue(warehouse.clean.read(), log, documents))
+
+
 def record_metrics(
     warehouse: Warehouse, log: DataFrame, clean: DataFrame, clock: datetime
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tagflow.operators.policy import PAIR_VISIBILITY, RowPolicy
 from tagflow.operators.quality import STANDARD_METRICS, AttachedMetric
 from tagflow.session import concurrently
 from tagflow.sources import catalog
+from tagflow.sources.editions import EditedLog
 from tagflow.sources.folders import Folder
 from tagflow.sources.stored import AppendLog, KeyedTable
 from tagflow.sources.tables import scan_table
@@ -28,8 +29,9 @@ _PREFIX_MARK = "prefix="
 class Warehouse:
     """All tables under one location.
 
-    The `raw` layer holds what ingestion wrote, `analytics` what is derived from it, and `state`
-    what jobs need in order to resume. Nothing is read or written until a job asks for it.
+    The `raw` layer holds what ingestion wrote, `analytics` what is derived from it, `quarantine`
+    the rows that were taken out of either, and `state` what jobs need in order to resume. Nothing
+    is read or written until a job asks for it.
 
     Tables that are maintained batch by batch are split into `buckets`, a power of two. A batch
     reads only the buckets of its keys, so a large catalogue should have many.
@@ -52,7 +54,7 @@ class Warehouse:
         self.buckets = buckets
 
         raw, analytics = f"{location}/{RAW}", f"{location}/{ANALYTICS}"
-        self.log = AppendLog(spark, f"{raw}/artists_raw", schemas.ARTISTS_RAW)
+        self.log = EditedLog(spark, f"{raw}/artists_raw", schemas.ARTISTS_RAW)
         self.ledger = AppendLog(spark, f"{raw}/run_ledger", schemas.RUN_LEDGER)
         self.measurements = AppendLog(spark, f"{analytics}/metric_results", schemas.METRIC_RESULTS)
         self.clean = KeyedTable(
@@ -64,6 +66,13 @@ class Warehouse:
         self.embeddings = KeyedTable(
             spark, f"{analytics}/artist_embeddings", schemas.ARTIST_EMBEDDINGS, ["artist_name"]
         )
+        self.merged = KeyedTable(
+            spark, f"{analytics}/merged_catalogue", schemas.MERGED_CATALOGUE, ["artist_name"]
+        )
+        quarantine, vectors = f"{location}/quarantine", schemas.ARTIST_EMBEDDINGS
+        self.retracted_rows = AppendLog(spark, f"{quarantine}/retracted_rows", schemas.ARTISTS_RAW)
+        self.retracted_vectors = AppendLog(spark, f"{quarantine}/retracted_vectors", vectors)
+        self.lost_vectors = AppendLog(spark, f"{quarantine}/lost_vectors", vectors)
         self.published: dict[str, tuple[str, AppendLog | KeyedTable]] = {
             "artists_raw": (RAW, self.log),
             "run_ledger": (RAW, self.ledger),

@@ -42,6 +42,7 @@ def update(table: AppendLog | KeyedTable, name: str) -> None:
     if isinstance(table, KeyedTable):
         table.spark.sql(f"ALTER VIEW {name} AS {_current_rows(table)}")
     else:
+        table.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(table.folder.uri)}")
         table.spark.catalog.refreshTable(name)
 
 

@@ -1,0 +1,52 @@
+"""A log from which rows can be taken back, by writing a new edition of it beside the old one."""
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tagflow.schemas import TEXT
+from tagflow.sources.folders import Folder, OwnFolder
+from tagflow.sources.stored import AppendLog
+
+
+class EditedLog(AppendLog):
+    """An append log that lives in `path` until it is edited, then in `path.1`, `path.2` and so on.
+
+    Each edition is a whole log that any Parquet reader can read. Earlier ones are left as they are.
+    """
+
+    @property
+    def folder(self) -> Folder:
+        return self._folder_of(self.edition())
+
+    def edition(self) -> int:
+        """How often the log has been edited."""
+        return max(self._editions(), default=0)
+
+    def edit(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish the rows that `keep` lets through as the next edition, all at once.
+
+        Every batch keeps its name, even if none of its rows is left, so a replay stores nothing.
+        """
+        current, hidden = self.folder, OwnFolder(self._home.parent, "_pending")
+        with_batch = StructType(list(self.schema)).add("batch", TEXT)
+        rows = self.spark.read.schema(with_batch).parquet(current.path)
+        keep(rows).select(with_batch.names).write.partitionBy("batch").parquet(hidden.path)
+        for name in current.names():
+            (hidden / name).create()
+        hidden.publish(self._folder_of(self.edition() + 1))
+        self.after_write()
+
+    def superseded_paths(self) -> list[str]:
+        """The folders of the earlier editions."""
+        return [self._folder_of(number).path for number in sorted(self._editions())[:-1]]
+
+    def _editions(self) -> list[int]:
+        pattern = re.compile(rf"{re.escape(self._home.name)}(?:\.(\d+))?")
+        matches = map(pattern.fullmatch, self._home.parent.names())
+        return [int(match[1] or 0) for match in matches if match]
+
+    def _folder_of(self, edition: int) -> Folder:
+        return Folder(self.spark, f"{self._home.path}.{edition}") if edition else self._home

@@ -18,6 +18,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     @property
     def uri(self) -> str:
         """The path in a form that means the same from any working directory."""

@@ -44,11 +44,16 @@ def _checked_name(batch: str | None) -> str:
 class _ParquetTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self._home = Folder(spark, path)
         self.schema = schema
         self.after_write: Callable[[], None] = lambda: None
         self._schema_checked = False
 
+    @property
+    def folder(self) -> Folder:
+        """Where the table's current contents lie."""
+        return self._home
+
     def exists(self) -> bool:
         """Whether anything has been stored."""
         return self.folder.holds_data()
@@ -56,8 +61,9 @@ class _ParquetTable:
     def check_schema(self) -> None:
         """Raise SchemaMismatch if what an earlier run stored lacks the declared columns."""
         if not self._schema_checked:
-            for name in self.folder.names()[-1:]:
-                scan_parquet(self.spark, self.schema, self._path(name))
+            newest_first = (self.folder / name for name in reversed(self.folder.names()))
+            if filled := next(filter(Folder.holds_data, newest_first), None):
+                scan_parquet(self.spark, self.schema, filled.path)
             self._schema_checked = True
 
     def _path(self, name: str) -> str:
