@@ -48,8 +48,12 @@ class Deployment:
         A role belongs to a session, and Spark lets only temporary views depend on one. Readers'
         sessions therefore call this once, and then `use_role`.
         """
-        pairs = self.full_name("tag_co_occurrence")
-        policy_view(self.spark, pairs, self.warehouse.pair_policy, self.prefix + VISIBLE_PAIRS)
+        pairs, view = self.full_name("tag_co_occurrence"), self.served_name("tag_co_occurrence")
+        policy_view(self.spark, pairs, self.warehouse.pair_policy, view)
+
+    def served_name(self, name: str) -> str:
+        """The SQL name that readers are given for a table: that of its policy view, if any."""
+        return self.prefix + VISIBLE_PAIRS if name == "tag_co_occurrence" else self.full_name(name)
 
     def full_name(self, name: str) -> str:
         """A table's name in SQL."""

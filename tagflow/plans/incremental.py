@@ -33,6 +33,7 @@ from tagflow.operators.skew import prefilter
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import ARTISTS_CLEAN, FLAG, LONG, TEXT, columns
 from tagflow.sources.buckets import slots_of
+from tagflow.sources.folders import Folder
 from tagflow.sources.scratch import write_scratch
 from tagflow.sources.stored import DELETED, KeyedTable, new_batch_name
 
@@ -69,9 +70,7 @@ class IncrementalRefresh:
 
         Rows applied before change nothing.
         """
-        maintained = [table for table in (self.clean, self.pairs) if table]
-        last_writes = [name for table in maintained for name in table.batches()[-1:]]
-        if not all(name.startswith(f"{self.name}-") for name in last_writes):
+        if not self._wrote_last():
             self._start_from_log()
         for unfinished in self.winners.batches()[-1:]:
             self._propagate(unfinished)
@@ -80,6 +79,27 @@ class IncrementalRefresh:
         self._propagate(batch)
         return batch
 
+    def catch_up(self) -> None:
+        """Apply whatever has been appended to the warehouse's log since this last succeeded.
+
+        It does not matter who appended it, or whether an earlier update stopped halfway.
+        """
+        log = self.warehouse.log
+        applied = Folder(log.spark, self.warehouse.state_path(f"{self.name}/applied"))
+        marks = set(applied.names())
+        waiting = [name for name in log.batches() if f"batch={name}" not in marks]
+        if self._wrote_last():
+            self.apply(log.read_batches(waiting))
+        else:
+            self._start_from_log()
+        for name in waiting:
+            (applied / f"batch={name}").create()
+
+    def _wrote_last(self) -> bool:
+        maintained = [table for table in (self.clean, self.pairs) if table]
+        last_writes = [name for table in maintained for name in table.batches()[-1:]]
+        return all(name.startswith(f"{self.name}-") for name in last_writes)
+
     def _start_from_log(self) -> None:
         log, sighting = self.warehouse.log.read(), ["artist_name", "run_ts"]
         unexplained = self.warehouse.clean.read().select(sighting).subtract(log.select(sighting))

@@ -24,6 +24,7 @@ from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, measure_tables
 from tagflow.operators.skew import prefilter
 from tagflow.operators.vectors.embedding import Encoder, hashed_words, outdated_bios, vector_rows
 from tagflow.plans.incremental import CLEAN, PAIRS, IncrementalRefresh
+from tagflow.plans.migration import require_encoder
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import ARTISTS_RAW, METRIC_RESULTS
 from tagflow.sources.buckets import slots_of
@@ -63,6 +64,22 @@ def stream_tag_co_occurrence(
     return for_each_batch(log, refresh.apply, warehouse.state_path("pair_stream"), lag)
 
 
+def stream_catalogue(
+    sightings: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG
+) -> StreamingQuery:
+    """Append arriving rows to the warehouse's log, and keep both derived tables current.
+
+    Its state is that of incremental batches, so it can take turns with them and full refreshes.
+    """
+    refresh = IncrementalRefresh(warehouse)
+
+    def apply(rows: DataFrame, batch: str) -> None:
+        warehouse.log.append(rows, batch)
+        refresh.catch_up()
+
+    return for_each_batch(sightings, apply, warehouse.state_path("catalogue_stream"), lag)
+
+
 def stream_metrics(
     log: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG, clock: Clock = _now
 ) -> StreamingQuery:
@@ -109,6 +126,7 @@ def stream_embedding_merge(
     clock: Clock = _now,
 ) -> StreamingQuery:
     """Keep the vector table current, embedding only the biographies that a batch changes."""
+    require_encoder(warehouse, encoder)
     table = warehouse.embeddings.in_buckets(warehouse.buckets)
     if warehouse.buckets > 1 and table.exists() and not table.is_bucketed():
         table.compact()

@@ -34,3 +34,10 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
         files = batches * math.ceil(Folder(spark, path).size() / (batches * _REPLAY_FILE_BYTES))
         path = write_scratch(table.repartition(files)).folder.path
     return stream_folder(spark, path, INPUT_TABLES[name], math.ceil(files / batches))
+
+
+def replay_rows(rows: DataFrame, batches: int = 2) -> DataFrame:
+    """Any rows as a stream: one file per task, in `batches` batches if there are enough files."""
+    written = write_scratch(rows)
+    files_per_batch = math.ceil(len(written.folder.names()) / batches)
+    return stream_folder(rows.sparkSession, written.folder.path, rows.schema, files_per_batch)
