@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow import queries
 from tagflow.plans.deploy import Deployment
 from tagflow.plans.embeddings import merge_embeddings
+from tagflow.plans.incremental import IncrementalRefresh
 from tagflow.plans.ingest import append_observations
+from tagflow.plans.migration import migrate_embeddings, require_encoder
 from tagflow.plans.nightly import has_failed, nightly_run
+from tagflow.plans.refresh import refresh_derived, refresh_merged
+from tagflow.plans.retraction import retract_runs
 from tagflow.plans.warehouse import DEFAULT_BUCKETS, Warehouse
 from tagflow.schemas import API_RESPONSES, ARTISTS_RAW, STAGED_ARTISTS
 from tagflow.session import build_session
+from tagflow.sources.responses import decode_artist_info
 from tagflow.sources.tables import scan_table
 from tagflow.streaming import activity, catalogue, landing
 from tagflow.streaming.sinks import DEFAULT_LAG
@@ -26,6 +31,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 # Each streaming job, and the schema of the files it follows.
 STREAMS = {
+    "catalogue": (catalogue.stream_catalogue, ARTISTS_RAW),
     "clean": (catalogue.stream_artists_clean, ARTISTS_RAW),
     "pairs": (catalogue.stream_tag_co_occurrence, ARTISTS_RAW),
     "metrics": (catalogue.stream_metrics, ARTISTS_RAW),
@@ -80,9 +86,39 @@ def _append(options: argparse.Namespace) -> None:
     print(f"appended {outcome.written} rows, discarded {outcome.discarded}")
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Bring the clean and pair tables up to date with the stored log."""
+    warehouse = Warehouse(build_session(), options.location, buckets=options.buckets)
+    if options.full:
+        refresh_derived(warehouse, warehouse.log.read())
+    else:
+        IncrementalRefresh(warehouse).catch_up()
+
+
+def _retract(options: argparse.Namespace) -> None:
+    """Move the rows of some runs to quarantine, and repair the tables built on them."""
+    retract_runs(_warehouse(options), options.runs).show(truncate=False)
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Store one record per real artist, joining clean rows that are confirmed aliases."""
+    warehouse = _warehouse(options)
+    documents = decode_artist_info(scan_table(warehouse.spark, options.data, "api_responses"))
+    print(f"stored {refresh_merged(warehouse, warehouse.log.read(), documents)} artists")
+
+
+def _migrate(options: argparse.Namespace) -> None:
+    """Embed every row of the vector table again with another encoder."""
+    warehouse = _warehouse(options)
+    clean, log = warehouse.clean.read(), warehouse.log.read()
+    origins = migrate_embeddings(warehouse, clean, log, options.clock, options.encoder)
+    origins.groupBy("origin").count().show()
+
+
 def _embed(options: argparse.Namespace) -> None:
     """Embed the new and changed biographies of the stored clean table."""
     warehouse = _warehouse(options)
+    require_encoder(warehouse, options.encoder)
     clean = warehouse.clean.read()
     count = merge_embeddings(warehouse.embeddings, clean, options.clock, options.encoder)
     print(f"embedded {count} biographies")
@@ -93,13 +129,14 @@ def _stream(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.location, buckets=options.buckets)
     start, schema = STREAMS[options.job]
     rows = stream_folder(warehouse.spark, options.source, schema, options.files_per_batch)
-    start(rows, warehouse, lag=None if options.once else options.lag).awaitTermination()
+    own = {"encoder": options.encoder} if options.job == "embeddings" else {}
+    start(rows, warehouse, lag=None if options.once else options.lag, **own).awaitTermination()
 
 
 def _superseded(options: argparse.Namespace) -> None:
     """List the version folders that earlier runs left behind and no reader needs."""
     warehouse = _warehouse(options)
-    for table in (warehouse.clean, warehouse.pairs, warehouse.embeddings):
+    for table in (warehouse.log, warehouse.clean, warehouse.pairs, warehouse.embeddings):
         for path in table.superseded_paths():
             print(path)
 
@@ -135,6 +172,12 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder of the input tables"},
         "--location": {"required": True, "help": "folder of the stored tables"},
         "--clock": {"type": _clock, "default": datetime.now(UTC), "help": "ISO time; default now"},
+        "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "a power of two"},
+        "--encoder": {
+            "type": pkgutil.resolve_name,
+            "default": "tagflow.operators.vectors.embedding:hashed_words",
+            "help": "module:function that turns texts into vectors",
+        },
     }
 
     def command(run: Callable, *options: str) -> argparse.ArgumentParser:
@@ -151,18 +194,22 @@ def _parser() -> argparse.ArgumentParser:
     command(_append, "--data", "--location").add_argument(
         "--batch", help="a name under which the rows are appended at most once"
     )
-    command(_embed, "--location", "--clock").add_argument(
-        "--encoder",
-        type=pkgutil.resolve_name,
-        default="tagflow.operators.vectors.embedding:hashed_words",
-        help="module:function that turns texts into vectors",
+    command(_refresh, "--location", "--buckets").add_argument(
+        "--full", action="store_true", help="rebuild from the whole log"
+    )
+    chosen = command(_retract, "--location").add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--runs", nargs="+", metavar="RUN_ID", help="the runs to retract")
+    chosen.add_argument("--crashed", action="store_true", help="all runs that the ledger lacks")
+    command(_merge, "--data", "--location")
+    command(_embed, "--location", "--clock", "--encoder")
+    command(_migrate, "--location", "--clock").add_argument(
+        "--encoder", **shared["--encoder"], required=True
     )
-    stream = command(_stream, "--location")
+    stream = command(_stream, "--location", "--buckets", "--encoder")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--source", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--lag", default=DEFAULT_LAG, help="time between batches")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="a power of two")
     stream.add_argument("--once", action="store_true", help="work off what is there, then stop")
     query = command(_query, "--data")
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -16,6 +16,8 @@ from tagflow.queries.common import LAST_MONTH, fresh_warehouse, read_log, read_t
 from tagflow.schemas import ARTISTS_RAW
 from tagflow.sources.scratch import materialize
 
+READER_ROLES = (*PRIVILEGED_ROLES, "ANALYST")
+
 # Every log row with its artist, parsed tags and tier, and its place among all rows, best first.
 RANKED_LOG_SQL = """
 SELECT *, upper(artist_name) AS artist_key,
@@ -131,7 +133,7 @@ def deploy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visible_pairs_by_role(
-    spark: SparkSession, data_dir: str, roles: tuple[str, ...] = (*PRIVILEGED_ROLES, "ANALYST")
+    spark: SparkSession, data_dir: str, roles: tuple[str, ...] = READER_ROLES
 ) -> DataFrame:
     """The pair table as each role sees it through the row policy's view."""
     warehouse, view = fresh_warehouse(spark, data_dir), "visible_tag_pairs"

@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow.operators.cooccurrence import tag_co_occurrence
 from tagflow.operators.network import betweenness, centrality, communities, components
 from tagflow.operators.network.graph import Network
-from tagflow.queries.common import read_log, read_tagged, strip_sql
-from tagflow.queries.tags import LINKS_SQL
+from tagflow.plans.refresh import refresh_clean, refresh_merged
+from tagflow.queries.audit import SEED_HIDDEN_TAGS_SQL
+from tagflow.queries.catalogue import WINNERS_SQL
+from tagflow.queries.common import fresh_warehouse, read_log, read_tagged, strip_sql
+from tagflow.queries.crawl import NAME_CORRECTIONS_SQL, artist_documents
+from tagflow.queries.tags import LINKS_SQL, TAG_SPELLING_VARIANTS_SQL
 
 
 def _network(spark: SparkSession, data_dir: str) -> Network:
@@ -52,6 +56,39 @@ SELECT DISTINCT tag AS name_key, label AS cluster_name,
 FROM labels JOIN known_as USING (tag)"""
 
 
+def merged_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return one record per real artist, with all its names and its united tags."""
+    warehouse, log = fresh_warehouse(spark, data_dir), read_log(spark, data_dir)
+    refresh_clean(warehouse, log)
+    refresh_merged(warehouse, log, artist_documents(spark, data_dir))
+    return warehouse.merged.read()
+
+
+MERGED_CATALOGUE_SQL = f"""
+WITH clusters AS MATERIALIZED ({ARTIST_IDENTITY_CLUSTERS_SQL}),
+confirmed AS MATERIALIZED (
+    SELECT a.name_key AS tag, b.name_key AS other FROM ({NAME_CORRECTIONS_SQL})
+    JOIN clusters a ON a.name_key = upper({strip_sql("requested")})
+    JOIN clusters b ON b.name_key = upper({strip_sql("artist_name")})
+    WHERE a.cluster_name = b.cluster_name),
+aliases AS (
+    WITH RECURSIVE links AS (FROM confirmed UNION SELECT other, tag FROM confirmed), {_LABELS_SQL}
+    SELECT tag AS alias_key, label FROM labels),
+members AS MATERIALIZED (
+    SELECT w.*, coalesce(label, name_key) AS artist, list_concat(tag_list, recovered_tags) AS known
+    FROM (SELECT *, upper({strip_sql("artist_name")}) AS name_key FROM ({WINNERS_SQL})) w
+    LEFT JOIN aliases ON alias_key = name_key LEFT JOIN ({SEED_HIDDEN_TAGS_SQL}) USING (artist_name)
+    WHERE source = 'chart_seed' OR len(tag_list) > 0),
+united AS (
+    SELECT artist, list_sort(list(DISTINCT coalesce(canonical_tag, tag))) AS united_tags
+    FROM (SELECT artist, unnest(known) AS tag FROM members)
+    LEFT JOIN ({TAG_SPELLING_VARIANTS_SQL}) USING (tag) WHERE tag IS NOT NULL GROUP BY artist)
+SELECT artist_name, list_sort(list(artist_name) OVER (PARTITION BY artist)) AS names, listeners,
+       playcount, popularity_tier, run_ts, coalesce(united_tags, []) AS tags
+FROM members LEFT JOIN united USING (artist)
+QUALIFY place = min(place) OVER (PARTITION BY artist)"""
+
+
 def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each tag is in the network, weighted by shared artists."""
     return centrality.tag_pagerank(_network(spark, data_dir))

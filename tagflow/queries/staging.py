@@ -46,7 +46,7 @@ _ACCEPTED_SQL = f"""
 SELECT * EXCLUDE (staged_id, reject_reason) FROM ({CONFORM_STAGED_ROWS_SQL})
 WHERE reject_reason IS NULL"""
 
-_GROWN_LOG_SQL = f"SELECT * FROM artists_raw UNION ALL {_ACCEPTED_SQL}"
+GROWN_LOG_SQL = f"SELECT * FROM artists_raw UNION ALL {_ACCEPTED_SQL}"
 
 
 def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def incremental_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCREMENTAL_CLEAN_CHANGES_SQL = f"""
-WITH o AS ({ARTISTS_CLEAN_SQL}), n AS ({with_log_sql(ARTISTS_CLEAN_SQL, _GROWN_LOG_SQL)}),
+WITH o AS ({ARTISTS_CLEAN_SQL}), n AS ({with_log_sql(ARTISTS_CLEAN_SQL, GROWN_LOG_SQL)}),
      gone AS (FROM o EXCEPT FROM n), come AS (FROM n EXCEPT FROM o)
 SELECT upper(coalesce(gone.artist_name, come.artist_name)) AS artist_key,
        CASE WHEN gone.artist_name IS NULL THEN 'insert' WHEN come.artist_name IS NULL THEN 'delete'
@@ -112,4 +112,4 @@ SELECT tag_a, tag_b,
        o.artist_count AS old_artist_count, o.total_listeners AS old_total_listeners,
        n.artist_count, n.total_listeners, n.avg_listeners
 FROM ({TAG_CO_OCCURRENCE_SQL}) o
-FULL JOIN ({with_log_sql(TAG_CO_OCCURRENCE_SQL, _GROWN_LOG_SQL)}) n USING (tag_a, tag_b)"""
+FULL JOIN ({with_log_sql(TAG_CO_OCCURRENCE_SQL, GROWN_LOG_SQL)}) n USING (tag_a, tag_b)"""

@@ -46,7 +46,8 @@ def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_measurements(warehouse.measurements.read(), warehouse.metrics)
 
 
-STREAM_QUALITY_METRICS_SQL = f"SELECT * EXCLUDE (measurement_time) FROM ({QUALITY_METRICS_SQL})"
+STREAM_QUALITY_METRICS_SQL = f"""
+SELECT * EXCLUDE (measurement_time) FROM ({QUALITY_METRICS_SQL}) WHERE EXISTS (FROM artists_raw)"""
 
 
 def stream_embedding_merge(spark: SparkSession, data_dir: str) -> DataFrame:
