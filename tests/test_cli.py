@@ -3,7 +3,9 @@
 import pytest
 
 from tagflow import cli
-from tests.rows import day, sighting, write_tables
+from tagflow.config import EMBEDDING_DIMS
+from tagflow.plans.migration import EncoderMismatch
+from tests.rows import day, sighting, table, write_tables
 
 
 @pytest.fixture
@@ -43,3 +45,23 @@ def test_jobs_share_a_location_and_a_failed_gate_sets_the_exit_code(run, tmp_pat
     assert run("nightly", *data, *location, "--clock", "2025-01-02")[0] == 0
     assert run("embed", *location) == (0, "embedded 1 biographies\n")
     assert run("append", *data, *location) == (0, "appended 0 rows, discarded 1\n")
+
+
+def other_encoder(texts):
+    return [[1.0] * EMBEDDING_DIMS for _ in texts]
+
+
+def test_upkeep_commands_work_on_the_stored_tables(spark, run, warehouse, tmp_path):
+    rows = [sighting("A", bio_summary="loud"), sighting("B", run_id="bad")]
+    warehouse.log.append(table(spark, rows))
+    location = ("--location", warehouse.location)
+    run("refresh", *location)
+    assert warehouse.clean.read().count() == 2
+    run("retract", *location, "--runs", "bad")
+    assert run("superseded", *location)[1] == f"{warehouse.location}/raw/artists_raw\n"
+    data = ("--data", write_tables(tmp_path / "input", api_responses=[]))
+    assert run("merge", *data, *location) == (0, "stored 1 artists\n")
+    run("embed", *location)
+    run("migrate", *location, "--encoder", f"{__name__}:other_encoder")
+    with pytest.raises(EncoderMismatch, match="other_encoder"):
+        run("embed", *location)

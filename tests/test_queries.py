@@ -28,7 +28,10 @@ STATEMENTS = {
 NEED_SAMPLE_TABLES = (
     "artist_documents",
     "artists_clean",
+    "crawl_timing",
     "frequent_tag_sets",
+    "merged_catalogue",
+    "retract_runs",
     "tag_co_occurrence",
     "tag_components",
     "tag_hierarchy",
@@ -82,7 +85,7 @@ def test_query_runs_on_empty_tables(on_empty_tables, empty_dir, name):
     result = on_empty_tables[name].result()
     if name == "stream_quality_metrics":
         assert not result.num_rows, "nothing is measured before the first row arrives"
-    elif name in STATEMENTS:
+    if name in STATEMENTS:
         assert_same_rows(result, run_sql(STATEMENTS[name], empty_dir))
 
 
