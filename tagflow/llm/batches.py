@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tagflow.llm.worker_memory import limit_batches, then_release
+
 SLICE_SIZE = 2 * 1024 * 1024
 
 
@@ -49,13 +51,17 @@ def annotate(
     schema = StructType.fromDDL(outputs)
     fields = list(to_arrow_type(schema))
 
-    @F.arrow_udf(schema)
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in in_slices(map(pa.RecordBatch.from_struct_array, batches), 0, slice_size):
             values = zip(compute(*part.columns), fields, strict=True)
             arrays = [pa.array(column, field.type) for column, field in values]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
+    @F.arrow_udf(schema)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(by_slice(batches))
+
+    limit_batches(rows.sparkSession)
     arguments = F.struct(*(column.alias(f"input{i}") for i, column in enumerate(inputs)))
     names = {unused_name(): name for name in schema.names}
     # Behind a generator, a later filter on an output cannot make Spark compute it twice.
@@ -63,6 +69,16 @@ def annotate(
     return rows.select("*", added).drop(*schema.names).withColumnsRenamed(names)
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """`mapInArrow` over batches of bounded size, in workers that shrink again after each task."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: then_release(function(batches)), schema)
+
+
 def in_slices(
     batches: Iterable[pa.RecordBatch], column: str | int, size: int
 ) -> Iterator[pa.RecordBatch]:

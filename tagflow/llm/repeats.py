@@ -21,6 +21,7 @@ from tagflow.llm.batches import (
     bytes_of,
     flat_bytes,
     in_slices,
+    map_batches,
     offsets_of,
     row_key,
     unused_name,
@@ -137,7 +138,7 @@ def _fragments_sharing_anchors(texts: DataFrame, width: int, anchor_width: int)
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, start int, length int, anchor long, digest binary"
     cut = partial(cut_fragments, width=width, anchor_width=anchor_width)
-    fragments = write_scratch(texts.mapInArrow(cut, schema))
+    fragments = write_scratch(map_batches(texts, cut, schema))
     shared = write_scratch(fragments.rows.groupBy("anchor").count().where(F.col("count") > 1))
     sharing = salted_join(fragments.rows, shared.rows, ["anchor"], weight="count", spread_by="key")
     stored = write_scratch(sharing.drop("count"))
@@ -182,14 +183,10 @@ def _match(
     """
     hot = F.col("hot") & F.lit(bool(wider_anchors))
     shards = min(1 + (contested.measured["size"] or 0) // sharding.shard_bytes, sharding.max_shards)
-    matched = (
-        contested.rows.where(~hot)
-        .repartition(shards, "anchor")
-        .select("digest", "bytes")
-        .mapInArrow(
-            partial(_match_shard, width=width, space=sharding.space),
-            f"digest binary, ranges {_RANGES}",
-        )
+    matched = map_batches(
+        contested.rows.where(~hot).repartition(shards, "anchor").select("digest", "bytes"),
+        partial(_match_shard, width=width, space=sharding.space),
+        f"digest binary, ranges {_RANGES}",
     )
     if not (wider_anchors and contested.measured["hot"]):
         return matched

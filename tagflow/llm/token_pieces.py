@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagflow.llm.batches import cut_bytes, flat_bytes, in_slices, offsets_of, ranges, text_of
+from tagflow.llm.batches import (
+    cut_bytes,
+    flat_bytes,
+    in_slices,
+    map_batches,
+    offsets_of,
+    ranges,
+    text_of,
+)
 
 CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 40
@@ -55,7 +63,7 @@ def token_pieces(
     texts = docs.select(F.col(id_column), text_of(text_column)).toDF("id", "text")
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
+    return map_batches(texts, cut, schema).withColumnRenamed("id", id_column)
 
 
 class Encoder:
