@@ -32,7 +32,7 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# What surrounds an article, as told by a tag, an ARIA role, or a word in a class or id.
+# What surrounds an article, as told by a tag, an ARIA role, or a word in one of its names.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
@@ -49,6 +49,7 @@ FURNITURE_WORDS = frozenset(
 # Names that tell what an element has or is about, not what it is.
 _QUALIFYING_NAME = re.compile(r"\b(?:has|no|with|without|tag|category|layout)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ADVERT_SLOT = re.compile(r"data-ad(?:-?(?:client|slot|unit))?$")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -144,7 +145,7 @@ class LineReader(HTMLParser):
         if tag in HEADINGS:
             given.pop("id", None)
         block = Block(tag, self._open[-1], len(self.lines), classes=given.get("class", ""))
-        names = _names(given)
+        names = _names(given) | _declared_names(given) if tag in CONTAINERS else _names(given)
         block.furniture = tag in FURNITURE_TAGS or _is_furniture(given)
         block.suspect = tag == "form" or bool(names & FURNITURE_WORDS)
         block.is_header = tag == "header" or "header" in names
@@ -177,6 +178,13 @@ def _names(given: dict[str, str]) -> set[str]:
     return {word.lower() for word in _WORD.findall(_QUALIFYING_NAME.sub("", names))}
 
 
+def _declared_names(given: dict[str, str]) -> set[str]:
+    """What a container calls itself in microdata, in a one-word label, or as an advert's slot."""
+    kinds = f"{given.get('itemprop', '')} {given.get('itemtype', '').rpartition('/')[2]}"
+    names = {word.lower() for word in (*_WORD.findall(kinds), given.get("aria-label", "").strip())}
+    return names | {"ad"} if any(map(_ADVERT_SLOT.match, given)) else names
+
+
 def _is_furniture(given: dict[str, str]) -> bool:
     return (
         "hidden" in given

@@ -72,6 +72,23 @@ def test_a_wrapper_around_an_article_without_a_title_is_no_furniture(wrapper):
     assert main_text(f"{wrapper}{LINKS}<div>{BODY}</div>") == ARTICLE.removeprefix("Title\n")
 
 
+@pytest.mark.parametrize(
+    ("attribute", "stays"),
+    [
+        ('data-ad-slot="7"', False),
+        ('aria-label="Advertisement"', False),
+        ('itemprop="comment"', False),
+        ('itemtype="https://schema.org/UserComments"', False),
+        ('data-address="7"', True),
+        ('aria-label="A history of social dance"', True),
+        ('itemprop="articleBody"', True),
+    ],
+)
+def test_a_container_without_a_class_is_known_by_what_it_declares(attribute, stays):
+    page = f"<article><p>{ONE}</p><div {attribute}><p>{OTHER}</p></div><p>{TWO}</p></article>"
+    assert main_text(page).split("\n") == ([ONE, OTHER, TWO] if stays else [ONE, TWO])
+
+
 def test_smoothing_carries_a_short_line_but_not_a_distant_one():
     ratios = np.array([0.5, 0, 0, 0, 5, 0.5, 5, 0, 0])
     assert np.flatnonzero(upper_cluster(smooth(ratios, 1.0), ratios > 0)).tolist() == [4, 5, 6]
