@@ -1,7 +1,7 @@
 """Data-quality metrics: defining them, attaching them to tables and measuring them."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -33,7 +33,8 @@ class Metric:
 
     `aggregate` gets the columns by position and returns an aggregate expression. A metric that
     first has to group or filter does so in `prepare`, and `aggregate` gets that result's columns.
-    The value of an `additive` metric for a table is the sum of its values for the table's parts.
+    The aggregate of an `additive` metric over a table is the sum of those over the table's parts.
+    That of a `percent` metric counts rows, and its value is their share of all rows.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Metric:
     expected: Callable[[Column], Column] = _at_most_zero
     prepare: Callable[[DataFrame], DataFrame] | None = None
     additive: bool = False
+    percent: bool = False
 
     def on(self, table_name: str, *columns: str) -> "AttachedMetric":
         """Attach the metric to columns of a table."""
@@ -68,17 +70,22 @@ DUPLICATE_NAMES = Metric(
     "DMF_DUPLICATE_ARTISTS", lambda rows: F.count_if(rows > 1), prepare=_rows_per_name
 )
 UNTAGGED_NON_SEEDS = Metric(
-    "DMF_UNTAGGED_NON_SEEDS", lambda tags, source: F.count_if((tags == 0) & (source != CHART_SEED))
+    "DMF_UNTAGGED_NON_SEEDS",
+    lambda tags, source: F.count_if((tags == 0) & (source != CHART_SEED)),
+    additive=True,
 )
 NICHE_RATE = Metric(
     "DMF_NICHE_RATE",
-    lambda tier: safe_percent(F.count_if(tier == NICHE), F.count("*")),
+    lambda tier: F.count_if(tier == NICHE),
     expected=lambda rate: rate < MAX_NICHE_RATE,
+    additive=True,
+    percent=True,
 )
 
 STANDARD_METRICS = (
     BLANK_NAMES.on(LOG_TABLE, "artist_name"),
-    DUPLICATE_NAMES.on(CLEAN_TABLE, "artist_name"),
+    # The clean table is only ever divided between names, so there its duplicates add up.
+    replace(DUPLICATE_NAMES, additive=True).on(CLEAN_TABLE, "artist_name"),
     UNTAGGED_NON_SEEDS.on(CLEAN_TABLE, "tag_count", "source"),
     NICHE_RATE.on(CLEAN_TABLE, "popularity_tier"),
 )
@@ -89,7 +96,27 @@ def measure_tables(
     clock: datetime,
     attached: Sequence[AttachedMetric] = STANDARD_METRICS,
 ) -> DataFrame:
-    """One row of metric history per attached metric, measured on its whole table.
+    """One row of metric history per attached metric, measured on its whole table."""
+    return as_measurements(metric_totals(tables, attached), clock, attached)
+
+
+def as_measurements(
+    totals: DataFrame, clock: datetime, attached: Sequence[AttachedMetric]
+) -> DataFrame:
+    """Rows of `metric_totals` as rows of metric history."""
+    value = amount = F.col("amount")
+    for each in attached:
+        if each.metric.percent:
+            named = F.col("metric_name") == each.metric.name
+            share = safe_percent(amount.cast("long"), F.col("rows")).cast("double")
+            value = F.when(named & (F.col("table_name") == each.table_name), share).otherwise(value)
+    return totals.select(
+        "metric_name", "table_name", value.alias("value"), instant(clock).alias("measurement_time")
+    )
+
+
+def metric_totals(tables: Mapping[str, DataFrame], attached: Sequence[AttachedMetric]) -> DataFrame:
+    """Per attached metric: its aggregate as `amount`, and the number of `rows` behind it.
 
     The metrics of a table that need no preparation share a single pass over it.
     """
@@ -106,7 +133,7 @@ def measure_tables(
                 passes.append(_measure(prepared, table_name, [(each.metric, prepared.columns)]))
         if shared:
             passes.append(_measure(table, table_name, shared))
-    return reduce(DataFrame.unionByName, passes).withColumn("measurement_time", instant(clock))
+    return reduce(DataFrame.unionByName, passes)
 
 
 def _measure(
@@ -116,7 +143,8 @@ def _measure(
         F.struct(
             F.lit(metric.name).alias("metric_name"),
             F.lit(table_name).alias("table_name"),
-            metric.aggregate(*map(F.col, columns)).cast("double").alias("value"),
+            metric.aggregate(*map(F.col, columns)).cast("double").alias("amount"),
+            F.count("*").alias("rows"),
         )
         for metric, columns in metrics
     ]

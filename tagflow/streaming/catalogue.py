@@ -13,29 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tagflow.functions.times import instant
 from tagflow.operators.cleaning import (
     describe_winners,
     latest_per_artist,
     tagged_or_seed,
     valid_observations,
 )
-from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, measure_tables
+from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, as_measurements, metric_totals
 from tagflow.operators.skew import prefilter
 from tagflow.operators.vectors.embedding import Encoder, hashed_words, outdated_bios, vector_rows
 from tagflow.plans.incremental import CLEAN, PAIRS, IncrementalRefresh
 from tagflow.plans.migration import require_encoder
+from tagflow.plans.running_metrics import clean_totals, log_totals
 from tagflow.plans.warehouse import Warehouse
-from tagflow.schemas import ARTISTS_RAW, METRIC_RESULTS
+from tagflow.schemas import ARTISTS_RAW
 from tagflow.sources.buckets import slots_of
 from tagflow.sources.scratch import write_scratch
-from tagflow.sources.stored import AppendLog, KeyedTable
+from tagflow.sources.stored import AppendLog
 from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates
 
 Clock = Callable[[], datetime]
 
-_METRIC = ("metric_name", "table_name")
-
 
 def _now() -> datetime:
     return datetime.now(UTC)
@@ -86,34 +84,35 @@ def stream_metrics(
     """After each batch with rows, measure the attached metrics over everything received so far.
 
     This stream keeps the clean table current itself, so it takes the place of
-    `stream_artists_clean`. Additive metrics of the log are running totals. Log rows are retained
-    only for other metrics, and only in their columns.
+    `stream_artists_clean`. Additive metrics, as all standard ones are, come from running totals.
+    Any other reads its whole table after each batch; log rows are retained only in its columns.
     """
-    spark, refresh = warehouse.spark, IncrementalRefresh(warehouse, [CLEAN])
-    summed = [m for m in warehouse.metrics if m.table_name == LOG_TABLE and m.metric.additive]
-    others = [m for m in warehouse.metrics if m not in summed]
+    refresh = IncrementalRefresh(warehouse, [CLEAN])
+    of_log, of_clean = (
+        [m for m in warehouse.metrics if m.table_name == name and m.metric.additive]
+        for name in (LOG_TABLE, CLEAN_TABLE)
+    )
+    others = [m for m in warehouse.metrics if m not in of_log + of_clean]
     watched = {name for m in others if m.table_name == LOG_TABLE for name in ("run_id", *m.columns)}
     schema = StructType([field for field in ARTISTS_RAW if field.name in watched])
-    received = AppendLog(spark, warehouse.state_path("measured_rows"), schema)
-    totals = KeyedTable(spark, warehouse.state_path("metric_totals"), METRIC_RESULTS, _METRIC)
+    received = AppendLog(warehouse.spark, warehouse.state_path("measured_rows"), schema)
 
     def apply(rows: DataFrame, batch: str) -> None:
         if rows.isEmpty():
             return
-        now, results = clock(), []
-        refresh.apply(rows, batch)
+        now, totals = clock(), []
+        merged = refresh.apply(rows, batch)
         if watched:
             received.append(rows, batch)
-        if summed:
-            if not totals.has_batch(batch):
-                parts = totals.read().unionByName(measure_tables({LOG_TABLE: rows}, now, summed))
-                sums = parts.groupBy(*_METRIC).agg(F.sum("value").alias("value"))
-                totals.replace(sums.withColumn("measurement_time", instant(now)), batch)
-            results.append(totals.read().withColumn("measurement_time", instant(now)))
+        if of_log:
+            totals.append(log_totals(warehouse, of_log, rows, batch))
+        if of_clean:
+            totals.append(clean_totals(warehouse, of_clean, merged))
         if others:
             tables = {LOG_TABLE: received.read(), CLEAN_TABLE: warehouse.clean.read()}
-            results.append(measure_tables(tables, now, others))
-        warehouse.measurements.append(reduce(DataFrame.unionByName, results).coalesce(1), batch)
+            totals.append(metric_totals(tables, others))
+        measured = as_measurements(reduce(DataFrame.unionByName, totals), now, warehouse.metrics)
+        warehouse.measurements.append(measured.coalesce(1), batch)
 
     return for_each_batch(log, apply, warehouse.state_path("metric_stream"), lag)
 
