@@ -19,6 +19,9 @@ JOBS = {
         queries.packed_documents,
         queries.repeated_passages,
         queries.formatted_chats,
+        queries.benchmark_matches,
+        queries.document_manifest,
+        queries.token_round_trips,
     )
 }
 

@@ -1,16 +1,20 @@
 """Each corpus operator applied, with production parameters, to a whole table of a data folder."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.llm.bpe import decode_ids, encode_texts
 from tagflow.llm.chat import format_conversations, parse_turns, trained_texts
 from tagflow.llm.crf import LanguageModel
 from tagflow.llm.hamming_search import nearest_codes, sign_code
 from tagflow.llm.html_text import extract_main_text
 from tagflow.llm.language import identify_languages, train_language_model
+from tagflow.llm.lexical_search import TERM, rank_documents
 from tagflow.llm.licenses import scan_licenses
+from tagflow.llm.merkle import build_manifest, fold_proof, leaf_hash, proof_digest
 from tagflow.llm.packing import pack_best_fit
 from tagflow.llm.piece_sampling import sample_pieces
 from tagflow.llm.repeats import remove_repeats
@@ -26,6 +30,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+# The columns that a document's leaf covers before its text.
+LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -174,3 +181,73 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items, k=10)
+
+
+_TERMS_SQL = f"""
+unnest(regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{TERM}'))"""
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH counts AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM counts),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, docs),
+lengths AS (
+    SELECT doc_id, 25 + 75 * sum(tf) * docs // terms AS m
+    FROM counts, corpus GROUP BY doc_id, docs, terms),
+asked AS (SELECT item_id, {_TERMS_SQL} AS term FROM (SELECT DISTINCT item_id, text FROM benchmark)),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf, its source's subroot, the corpus's root and the proof between them."""
+    leaf = leaf_hash(*LEAF_COLUMNS, "text").alias("leaf")
+    return build_manifest(read_table(spark, data_dir, "documents").select("doc_id", "source", leaf))
+
+
+def verify_delivery(docs: DataFrame, delivered_column: str) -> DataFrame:
+    """Build the documents' manifest, and check by its proofs the text delivered for each."""
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        leaf_hash(*LEAF_COLUMNS, "text").alias("leaf"),
+        leaf_hash(*LEAF_COLUMNS, delivered_column).alias("delivered"),
+    )
+    folded = build_manifest(leaves).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest().alias("proof_sha256"),
+        fold_proof(F.col("delivered")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of the text they decode to."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
+    return decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        F.floor(F.length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
