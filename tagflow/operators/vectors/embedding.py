@@ -4,7 +4,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +25,20 @@ Encoder = Callable[[Sequence[str]], ArrayLike]
 _WORD = re.compile(r"\w+")
 
 
-def hashed_words(texts: Sequence[str]) -> np.ndarray:
+def hashed_words(texts: Sequence[str], seed: int = 0) -> np.ndarray:
     """The default encoder: signed feature hashing of distinct words (Weinberger et al., 2009).
 
     It needs no model, and measures shared words rather than meaning. A text without words, or whose
-    words cancel out, is hashed whole.
+    words cancel out, is hashed whole. Each `seed` makes another encoder.
     """
     matrix = np.zeros((len(texts), EMBEDDING_DIMS), np.float32)
     distinct_words = [set(_WORD.findall(text.casefold())) for text in texts]
-    hashes = map(zlib.crc32, map(str.encode, chain.from_iterable(distinct_words)))
+    hashes = map(zlib.crc32, map(str.encode, chain.from_iterable(distinct_words)), repeat(seed))
     high_bits, slots = np.divmod(np.fromiter(hashes, np.int64), EMBEDDING_DIMS)
     rows = np.repeat(np.arange(len(texts)), [len(words) for words in distinct_words])
     np.add.at(matrix, (rows, slots), np.float32(1 - 2 * (high_bits % 2)))
     for row in np.flatnonzero(~matrix.any(axis=1)):
-        matrix[row, zlib.crc32(texts[row].encode()) % EMBEDDING_DIMS] = 1
+        matrix[row, zlib.crc32(texts[row].encode(), seed) % EMBEDDING_DIMS] = 1
     return unit_rows(matrix)
 
 
