@@ -10,20 +10,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow import queries
+from tagflow.operators.policy import RowPolicy
+from tagflow.operators.vectors.evaluation import compare_encoders
 from tagflow.plans.deploy import Deployment
-from tagflow.plans.embeddings import merge_embeddings
-from tagflow.plans.incremental import IncrementalRefresh
+from tagflow.plans.embeddings import bootstrap_embeddings, merge_embeddings
 from tagflow.plans.ingest import append_observations
-from tagflow.plans.migration import migrate_embeddings, require_encoder
+from tagflow.plans.migration import migrate_embeddings
 from tagflow.plans.nightly import has_failed, nightly_run
 from tagflow.plans.refresh import refresh_derived, refresh_merged
 from tagflow.plans.retraction import retract_runs
-from tagflow.plans.warehouse import DEFAULT_BUCKETS, Warehouse
+from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import API_RESPONSES, ARTISTS_RAW, STAGED_ARTISTS
 from tagflow.session import build_session
 from tagflow.sources.responses import decode_artist_info
 from tagflow.sources.tables import scan_table
 from tagflow.streaming import activity, catalogue, landing
+from tagflow.streaming.follower import LogFollower, abandoned_states
 from tagflow.streaming.sinks import DEFAULT_LAG
 from tagflow.streaming.sources import stream_folder
 
@@ -32,6 +34,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 # Each streaming job, and the schema of the files it follows.
 STREAMS = {
     "catalogue": (catalogue.stream_catalogue, ARTISTS_RAW),
+    "derived": (catalogue.stream_derived_tables, ARTISTS_RAW),
     "clean": (catalogue.stream_artists_clean, ARTISTS_RAW),
     "pairs": (catalogue.stream_tag_co_occurrence, ARTISTS_RAW),
     "metrics": (catalogue.stream_metrics, ARTISTS_RAW),
@@ -41,6 +44,8 @@ STREAMS = {
     "documents": (landing.stream_artist_documents, API_RESPONSES),
     "staged": (landing.stream_append_observations, STAGED_ARTISTS),
 }
+# The streams whose input is not in a stored log yet.
+LANDING_STREAMS = ("catalogue", "documents", "staged")
 
 
 def named_queries() -> dict[str, Query]:
@@ -70,6 +75,36 @@ def _deploy(options: argparse.Namespace) -> None:
     deployment.describe().select("layer", "table_name", "row_count").distinct().show(truncate=False)
 
 
+def _grant(options: argparse.Namespace) -> None:
+    """Give readers a role, in place of the one they have."""
+    _warehouse(options).access.grant(options.role, *options.readers)
+
+
+def _revoke(options: argparse.Namespace) -> None:
+    """Leave readers without a role."""
+    _warehouse(options).access.revoke(*options.readers)
+
+
+def _attach(options: argparse.Namespace) -> None:
+    """Put a row policy on a deployed table."""
+    policy = RowPolicy(options.rule, tuple(options.columns))
+    Deployment(_warehouse(options)).attach_policy(options.table, options.policy, policy)
+
+
+def _detach(options: argparse.Namespace) -> None:
+    """Take a row policy off a deployed table."""
+    Deployment(_warehouse(options)).detach_policy(options.table, options.policy)
+
+
+def _access(options: argparse.Namespace) -> None:
+    """List the readers' roles and the tables' policies."""
+    access = _warehouse(options).access
+    for reader, role in access.roles().orderBy("reader").toLocalIterator():
+        print(f"{reader}: {role}")
+    for (table, name), policy in access.policies().items():
+        print(f"{table}, {name}: {policy.condition('role')}")
+
+
 def _nightly(options: argparse.Namespace) -> int:
     """Ingest landed crawls, rebuild the derived tables and apply the gates."""
     report = nightly_run(build_session(), options.data, options.location, options.clock)
@@ -88,11 +123,11 @@ def _append(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Bring the clean and pair tables up to date with the stored log."""
-    warehouse = Warehouse(build_session(), options.location, buckets=options.buckets)
+    warehouse = _warehouse(options)
     if options.full:
         refresh_derived(warehouse, warehouse.log.read())
     else:
-        IncrementalRefresh(warehouse).catch_up()
+        LogFollower(warehouse).catch_up()
 
 
 def _retract(options: argparse.Namespace) -> None:
@@ -107,6 +142,13 @@ def _merge(options: argparse.Namespace) -> None:
     print(f"stored {refresh_merged(warehouse, warehouse.log.read(), documents)} artists")
 
 
+def _evaluate(options: argparse.Namespace) -> None:
+    """Compare the stored vectors with those of another encoder, changing nothing."""
+    warehouse = _warehouse(options)
+    clean, stored = warehouse.clean.read(), warehouse.embeddings.read()
+    compare_encoders(clean, stored, options.encoder).orderBy("popularity_tier", "encoder").show()
+
+
 def _migrate(options: argparse.Namespace) -> None:
     """Embed every row of the vector table again with another encoder."""
     warehouse = _warehouse(options)
@@ -118,26 +160,31 @@ def _migrate(options: argparse.Namespace) -> None:
 def _embed(options: argparse.Namespace) -> None:
     """Embed the new and changed biographies of the stored clean table."""
     warehouse = _warehouse(options)
-    require_encoder(warehouse, options.encoder)
-    clean = warehouse.clean.read()
-    count = merge_embeddings(warehouse.embeddings, clean, options.clock, options.encoder)
+    write = bootstrap_embeddings if options.missing_only else merge_embeddings
+    count = write(warehouse.embeddings, warehouse.clean.read(), options.clock, options.encoder)
     print(f"embedded {count} biographies")
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Keep a table current from the files that arrive in a folder."""
-    warehouse = Warehouse(build_session(), options.location, buckets=options.buckets)
+    """Keep a table current from the stored log, or from the files that arrive in a folder."""
+    warehouse = _warehouse(options)
     start, schema = STREAMS[options.job]
-    rows = stream_folder(warehouse.spark, options.source, schema, options.files_per_batch)
+    if options.source:
+        rows = stream_folder(warehouse.spark, options.source, schema, options.files_per_batch)
+    elif options.job in LANDING_STREAMS:
+        raise SystemExit(f"the {options.job} stream needs a --source")
+    else:
+        rows = warehouse.log.stream(options.files_per_batch)
     own = {"encoder": options.encoder} if options.job == "embeddings" else {}
     start(rows, warehouse, lag=None if options.once else options.lag, **own).awaitTermination()
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    """List the version folders that earlier runs left behind and no reader needs."""
+    """List the folders that earlier runs left behind and nobody needs any more."""
     warehouse = _warehouse(options)
-    for table in (warehouse.log, warehouse.clean, warehouse.pairs, warehouse.embeddings):
-        for path in table.superseded_paths():
+    tables = (warehouse.log, warehouse.clean, warehouse.pairs, warehouse.embeddings)
+    for paths in (*(table.superseded_paths() for table in tables), abandoned_states(warehouse)):
+        for path in paths:
             print(path)
 
 
@@ -172,7 +219,9 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder of the input tables"},
         "--location": {"required": True, "help": "folder of the stored tables"},
         "--clock": {"type": _clock, "default": datetime.now(UTC), "help": "ISO time; default now"},
-        "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "a power of two"},
+        "readers": {"nargs": "+", "metavar": "reader", "help": "as current_user() names it"},
+        "table": {"help": "a deployed table, without its namespace"},
+        "policy": {"help": "the policy's name"},
         "--encoder": {
             "type": pkgutil.resolve_name,
             "default": "tagflow.operators.vectors.embedding:hashed_words",
@@ -190,24 +239,34 @@ def _parser() -> argparse.ArgumentParser:
     deploy = command(_deploy, "--location")
     deploy.add_argument("--data", help="folder of tables to load into base tables that are empty")
     deploy.add_argument("--prefix", default="", help="put before the two namespaces' names")
+    command(_grant, "--location", "readers").add_argument("--role", required=True)
+    command(_revoke, "--location", "readers")
+    attach = command(_attach, "--location", "table", "policy")
+    attach.add_argument("--rule", required=True, help="SQL over {role} and columns {0}, {1}, ...")
+    attach.add_argument("--columns", nargs="*", default=[])
+    command(_detach, "--location", "table", "policy")
+    command(_access, "--location")
     command(_nightly, "--data", "--location", "--clock")
     command(_append, "--data", "--location").add_argument(
         "--batch", help="a name under which the rows are appended at most once"
     )
-    command(_refresh, "--location", "--buckets").add_argument(
+    command(_refresh, "--location").add_argument(
         "--full", action="store_true", help="rebuild from the whole log"
     )
     chosen = command(_retract, "--location").add_mutually_exclusive_group(required=True)
     chosen.add_argument("--runs", nargs="+", metavar="RUN_ID", help="the runs to retract")
     chosen.add_argument("--crashed", action="store_true", help="all runs that the ledger lacks")
     command(_merge, "--data", "--location")
-    command(_embed, "--location", "--clock", "--encoder")
+    command(_embed, "--location", "--clock", "--encoder").add_argument(
+        "--missing-only", action="store_true", help="leave stored names alone"
+    )
+    command(_evaluate, "--location", "--encoder")
     command(_migrate, "--location", "--clock").add_argument(
         "--encoder", **shared["--encoder"], required=True
     )
-    stream = command(_stream, "--location", "--buckets", "--encoder")
+    stream = command(_stream, "--location", "--encoder")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--source", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--source", help="folder in which Parquet files arrive; default the log")
     stream.add_argument("--lag", default=DEFAULT_LAG, help="time between batches")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--once", action="store_true", help="work off what is there, then stop")

@@ -1,24 +1,19 @@
-"""Row policies: rules that decide which rows of a table a reader's role may see.
-
-A policy is a filter. It protects nothing from someone who can read the Parquet files themselves.
-"""
+"""Row policies: rules that decide which rows of a table a reader's role may see."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
 # The roles that see every tag pair, and the artists a pair needs before other roles see it.
 PRIVILEGED_ROLES = ("ACCOUNTADMIN", "DSS_ROLE")
 MIN_PUBLIC_ARTISTS = 10
 
-ROLE_VARIABLE = "session.reader_role"
-
 
 @dataclass(frozen=True)
 class RowPolicy:
-    """A SQL condition bound to columns of a table; a row is shown where it is true.
+    """A SQL condition bound to columns of a table; a row is shown only where it is true.
 
-    In `rule`, `{role}` stands for the reader's role and `{0}`, `{1}`, ... for the `columns`.
+    In `rule`, `{0}`, `{1}`, ... stand for the `columns`, and `{role}` for the reader's role, which
+    is null for a reader who has none.
     """
 
     rule: str
@@ -29,30 +24,15 @@ class RowPolicy:
         return self.rule.format(*(f"`{name}`" for name in self.columns), role=role_sql)
 
 
-PAIR_VISIBILITY = RowPolicy(
-    f"{{role}} IN {PRIVILEGED_ROLES} OR {{0}} >= {MIN_PUBLIC_ARTISTS}", ("artist_count",)
-)
-
+def unless_privileged(rule: str, *columns: str) -> RowPolicy:
+    """A policy that shows privileged roles every row, and all other readers those of the rule."""
+    return RowPolicy(f"{{role}} IN {PRIVILEGED_ROLES} OR ({rule})", columns)
 
-def apply_row_policy(table: DataFrame, policy: RowPolicy, view: str) -> None:
-    """As `policy_view`, for rows that have no name in the catalog."""
-    table.createOrReplaceTempView(f"{view}_unfiltered")
-    policy_view(table.sparkSession, f"{view}_unfiltered", policy, view)
 
-
-def policy_view(spark: SparkSession, table_name: str, policy: RowPolicy, view: str) -> None:
-    """Offer a table as a temporary view that applies the policy on every read.
-
-    The session has no role afterwards, until `use_role` gives it one.
-    """
-    use_role(spark, None)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {view} AS "
-        f"SELECT * FROM {table_name} WHERE {policy.condition(ROLE_VARIABLE)}"
-    )
+PAIR_VISIBILITY = unless_privileged(f"{{0}} >= {MIN_PUBLIC_ARTISTS}", "artist_count")
 
 
-def use_role(spark: SparkSession, role: str | None) -> None:
-    """Set the role under which this session reads policy views from now on."""
-    spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING")
-    spark.sql(f"SET VARIABLE {ROLE_VARIABLE} = :role", args={"role": role})
+def apply_row_policy(rows_sql: str, policies: Iterable[RowPolicy], role_sql: str) -> str:
+    """A query for those rows of another one that every policy shows to the role."""
+    conditions = " AND ".join(f"({policy.condition(role_sql)}\n)" for policy in policies)
+    return f"SELECT * FROM ({rows_sql}) WHERE {conditions}" if conditions else rows_sql

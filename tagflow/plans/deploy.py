@@ -1,21 +1,29 @@
-"""Setting up a warehouse and naming its tables in the Spark catalog, for readers who use SQL."""
+"""Setting up a warehouse and naming its tables in the Spark catalog, for readers who use SQL.
+
+Each name is a persistent view with the table's policies built in, and there is no unfiltered name.
+So a session that shares the catalog is filtered without doing anything.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.policy import policy_view
+from tagflow.operators.policy import RowPolicy, apply_row_policy
 from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE
 from tagflow.plans.refresh import refresh_derived
-from tagflow.plans.warehouse import ANALYTICS, RAW, Warehouse
+from tagflow.plans.warehouse import ANALYTICS, CLEAN, PAIRS, RAW, Warehouse
 from tagflow.sources import catalog
 from tagflow.sources.folders import Folder
 
 BASE_TABLES = ("artists_raw", "run_ledger", "artist_embeddings")
-DERIVED_TABLES = ("artists_clean", "tag_co_occurrence")
-VISIBLE_PAIRS = "visible_tag_pairs"
+DERIVED_TABLES = (CLEAN, PAIRS)
+
+
+class InvalidPolicy(ValueError):
+    """A rule is no condition over its table that every session can evaluate."""
 
 
 class Deployment:
@@ -24,49 +32,66 @@ class Deployment:
     def __init__(self, warehouse: Warehouse, prefix: str = ""):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.access = warehouse.access
         self.prefix = prefix
 
     def deploy(self, data_dir: str | None = None) -> None:
         """Create what is absent, loading base tables from `data_dir`, and rebuild derived tables.
 
-        Base tables that exist keep their rows, so this is safe to run again.
+        Base tables that exist keep their rows, and roles and policies stay as they are, so this is
+        safe to run again.
         """
         if data_dir:
             self.warehouse.load(data_dir, *BASE_TABLES)
+        self.warehouse.log.create()
+        self.register(BASE_TABLES)
+        refresh_derived(self.warehouse, self.warehouse.log.read())
+        self.register(DERIVED_TABLES)
+
+    def register(self, names: Sequence[str] = (*BASE_TABLES, *DERIVED_TABLES)) -> None:
+        """Enter stored tables in this session's catalog, without reading or writing a row."""
+        self.access.store_policies(self.access.policies())
+        self.warehouse.record_deployment(self.prefix)
         for layer in (RAW, ANALYTICS):
             path = catalog.quoted(Folder(self.spark, f"{self.warehouse.location}/{layer}").uri)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {path}")
-        self._register(BASE_TABLES)
-        refresh_derived(self.warehouse, self.warehouse.log.read())
-        self._register(DERIVED_TABLES)
-        self.warehouse.record_deployment(self.prefix)
-        self.attach_policy()
+        for name in names:
+            _, table = self.warehouse.published[name]
+            table.check_schema()
+            query = self.warehouse.view_sql(name)
+            metrics = self._metric_properties(name)
+            catalog.enter_view(self.spark, self.full_name(name), query, table.schema, metrics)
 
-    def attach_policy(self) -> None:
-        """Offer the pair table to this session as `visible_tag_pairs`, behind the prefix.
+    def attach_policy(self, table: str, name: str, policy: RowPolicy) -> None:
+        """Put a policy on a table, beside its others or in place of the one with this name.
 
-        A role belongs to a session, and Spark lets only temporary views depend on one. Readers'
-        sessions therefore call this once, and then `use_role`.
+        A rule that does not fit the table raises InvalidPolicy, and nothing changes.
         """
-        pairs, view = self.full_name("tag_co_occurrence"), self.served_name("tag_co_occurrence")
-        policy_view(self.spark, pairs, self.warehouse.pair_policy, view)
-
-    def served_name(self, name: str) -> str:
-        """The SQL name that readers are given for a table: that of its policy view, if any."""
-        return self.prefix + VISIBLE_PAIRS if name == "tag_co_occurrence" else self.full_name(name)
+        self._check(table, policy)
+        self.access.store_policies({**self.access.policies(), (table, name): policy})
+        self.warehouse.renew_views(table)
+
+    def detach_policy(self, table: str, name: str) -> None:
+        """Take a policy off a table. Not even a standard one returns with the next deployment."""
+        policies = self.access.policies()
+        if policies.pop((table, name), None) is None:
+            raise KeyError(f"{table} has no policy {name}")
+        self.access.store_policies(policies)
+        self.warehouse.renew_views(table)
 
     def full_name(self, name: str) -> str:
         """A table's name in SQL."""
         return self.warehouse.sql_name(self.prefix, name)
 
     def describe(self) -> DataFrame:
-        """One row per column of the tables as the catalog has them, with the table's row count."""
+        """One row per column as the catalog has it, with the number of rows stored, seen or not."""
         described = []
-        for name, (layer, _) in self.warehouse.published.items():
-            table = self.spark.table(self.full_name(name))
-            types = F.create_map(*(F.lit(text) for column in table.dtypes for text in column))
+        for name, (layer, stored) in self.warehouse.published.items():
+            listed = self.spark.table(self.full_name(name)).dtypes
+            types = F.create_map(*(F.lit(text) for column in listed for text in column))
+            size = stored.read().agg(F.count("*").alias("row_count"))
             described.append(
-                table.agg(F.count("*").alias("row_count")).select(
+                size.select(
                     F.lit(layer).alias("layer"),
                     F.lit(name).alias("table_name"),
                     F.posexplode(types).alias("place", "column_name", "data_type"),
@@ -78,19 +103,23 @@ class Deployment:
             "layer", "table_name", "column_name", column_no, "data_type", "row_count"
         )
 
-    def _register(self, names: Sequence[str]) -> None:
-        for name in names:
-            _, table = self.warehouse.published[name]
-            catalog.enter(table, self.full_name(name), self._attachments(name))
-
-    def _attachments(self, name: str) -> dict[str, str]:
-        """Table properties that tell SQL readers which metrics and policy the jobs apply."""
-        monitored_as = {"artists_raw": LOG_TABLE, "artists_clean": CLEAN_TABLE}.get(name)
-        properties = {
+    def _check(self, table: str, policy: RowPolicy) -> None:
+        """Analyse the rule in a new session, which has no temporary function or variable."""
+        if table not in self.warehouse.published:
+            raise InvalidPolicy(f"there is no deployed table {table}")
+        session, role = self.spark.newSession(), "(SELECT CAST(NULL AS STRING))"
+        rows_sql = catalog.no_rows_sql(self.warehouse.published[table][1].schema)
+        try:
+            session.sql(rows_sql).select(*policy.columns).where(policy.condition(role))
+            session.sql(apply_row_policy(rows_sql, [policy], role))
+        except (AnalysisException, LookupError, ValueError) as error:
+            raise InvalidPolicy(f"{policy.rule!r} does not fit {table}: {error}") from error
+
+    def _metric_properties(self, name: str) -> dict[str, str]:
+        """Table properties that tell SQL readers which metrics the jobs measure."""
+        monitored_as = {"artists_raw": LOG_TABLE, CLEAN: CLEAN_TABLE}.get(name)
+        return {
             f"tagflow.metric.{each.metric.name}": ",".join(each.columns)
             for each in self.warehouse.metrics
             if each.table_name == monitored_as
         }
-        if name == "tag_co_occurrence":
-            properties["tagflow.rowPolicy"] = self.warehouse.pair_policy.condition("role")
-        return properties

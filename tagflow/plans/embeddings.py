@@ -1,10 +1,19 @@
-"""Keeping the stored biography vectors current while calling the encoder as little as possible."""
+"""Keeping the stored biography vectors current while calling the encoder as little as possible.
 
+Vectors of different encoders cannot be compared, so the table records the fingerprint of its own.
+The record is published in the same step as the vectors, and every write here checks it first.
+"""
+
+from collections.abc import Callable
+from dataclasses import asdict
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.functions.text import has_text
+from tagflow.operators.skew import prefilter
 from tagflow.operators.vectors.embedding import (
     Encoder,
     hashed_words,
@@ -12,9 +21,42 @@ from tagflow.operators.vectors.embedding import (
     outdated_bios,
     vector_rows,
 )
+from tagflow.operators.vectors.fingerprint import Fingerprint
+from tagflow.sources.scratch import write_scratch
 from tagflow.sources.stored import AppendLog, KeyedTable
 
 
+class EncoderMismatch(ValueError):
+    """The vector table was made by another encoder than the one that is to add to it."""
+
+
+class EncoderRecord(NamedTuple):
+    """A table's encoder. If the table came filled and without a record, it has not `made_all`."""
+
+    fingerprint: Fingerprint
+    made_all: bool
+
+    def as_properties(self) -> dict:
+        return {"encoder": asdict(self.fingerprint), "made_all": self.made_all}
+
+
+def stored_encoder(table: KeyedTable) -> EncoderRecord | None:
+    """The record of a vector table, which it has from its first bootstrap, merge or migration."""
+    noted = table.properties()
+    return EncoderRecord(Fingerprint(**noted["encoder"]), noted["made_all"]) if noted else None
+
+
+def require_encoder(table: KeyedTable, encoder: Encoder) -> EncoderRecord:
+    """The record to store with an encoder's vectors; EncoderMismatch if the table is another's."""
+    offered, stored = Fingerprint.of(table.spark, encoder), stored_encoder(table)
+    if stored and not stored.fingerprint.matches(offered):
+        raise EncoderMismatch(
+            f"the vectors in {table.folder.path} come from {stored.fingerprint.name}, "
+            f"and this {offered.name} gives others; migrate the table to change its encoder"
+        )
+    return stored or EncoderRecord(offered, table.read().select("artist_name").isEmpty())
+
+
 def bootstrap_embeddings(
     table: KeyedTable,
     clean: DataFrame,
@@ -22,8 +64,11 @@ def bootstrap_embeddings(
     encoder: Encoder = hashed_words,
     batch: str | None = None,
 ) -> int:
-    """Embed the artists not stored yet, creating the table if need be; returns how many."""
-    return table.merge(vector_rows(missing_bios(clean, table.read()), clock, encoder), batch)
+    """Embed the artists not stored yet, creating the table if need be; returns how many.
+
+    Any encoder but the table's raises EncoderMismatch, even with nothing to embed.
+    """
+    return _embed(table, lambda stored: missing_bios(clean, stored), clock, encoder, batch)
 
 
 def merge_embeddings(
@@ -33,8 +78,40 @@ def merge_embeddings(
     encoder: Encoder = hashed_words,
     batch: str | None = None,
 ) -> int:
-    """Embed new and changed biographies and upsert them; returns how many. Nothing is deleted."""
-    return table.merge(vector_rows(outdated_bios(clean, table.read()), clock, encoder), batch)
+    """Embed new and changed biographies and upsert them; returns how many. Nothing is deleted.
+
+    Any encoder but the table's raises EncoderMismatch, even with nothing to embed.
+    """
+    return _embed(table, lambda stored: outdated_bios(clean, stored), clock, encoder, batch)
+
+
+def merge_changed_artists(
+    table: KeyedTable, changed: DataFrame, clock: datetime, encoder: Encoder = hashed_words
+) -> int:
+    """As `merge_embeddings`, for some clean rows. The hashes of other names are not shuffled."""
+    bios = changed.where(has_text("bio_summary")).select("artist_name", "bio_summary", "run_id")
+    touched = write_scratch(bios)
+
+    def outdated(stored: DataFrame) -> DataFrame:
+        names = touched.rows.select("artist_name")
+        known = prefilter(stored, F.col("artist_name"), names, touched.count)
+        return outdated_bios(touched.rows, known if touched.count else known.limit(0))
+
+    count = _embed(table, outdated, clock, encoder, batch=None)
+    touched.discard()
+    return count
+
+
+def _embed(
+    table: KeyedTable,
+    choose_bios: Callable[[DataFrame], DataFrame],
+    clock: datetime,
+    encoder: Encoder,
+    batch: str | None,
+) -> int:
+    record = require_encoder(table, encoder)
+    rows = vector_rows(choose_bios(table.read()), clock, encoder)
+    return table.merge(rows, batch, properties=record.as_properties())
 
 
 def set_aside(quarantine: AppendLog, vectors: DataFrame) -> int:

@@ -1,7 +1,7 @@
-"""Moving the vector table to another encoder, and remembering which encoder filled it.
+"""Moving the vector table to another encoder.
 
 Vectors of different encoders cannot be compared, so every row is embedded again or leaves. The
-table is replaced in one step: readers see the old vectors or the new ones, never a mixture.
+table and the record of its encoder are replaced in one step, so readers never see a mixture.
 """
 
 from datetime import datetime
@@ -12,20 +12,11 @@ from pyspark.sql import functions as F
 from tagflow.functions.times import instant
 from tagflow.operators.skew import spread_join
 from tagflow.operators.vectors.embedding import Encoder, embed_text
+from tagflow.operators.vectors.fingerprint import Fingerprint
 from tagflow.operators.vectors.recovery import LOST, recover_biographies
-from tagflow.plans.embeddings import set_aside
+from tagflow.plans.embeddings import EncoderRecord, set_aside
 from tagflow.plans.warehouse import Warehouse
-from tagflow.schemas import TEXT, columns
 from tagflow.sources.scratch import write_scratch
-from tagflow.sources.stored import KeyedTable, new_batch_name
-from tagflow.sources.tables import literal_table
-
-# The table was made by `encoder` if it holds `batch`, and by `fallback` if it does not.
-_RECORD = columns(batch=TEXT, encoder=TEXT, fallback=TEXT)
-
-
-class EncoderMismatch(ValueError):
-    """The vector table was made by another encoder than the one that is to add to it."""
 
 
 def migrate_embeddings(
@@ -36,6 +27,7 @@ def migrate_embeddings(
     Rows whose biography is lost are moved to `warehouse.lost_vectors` as they are. The encoder sees
     each distinct text once, so equal texts get equal vectors even if it is not deterministic.
     """
+    record = EncoderRecord(Fingerprint.of(warehouse.spark, encoder), made_all=True)
     stored, is_lost = warehouse.embeddings.read(), F.col("origin") == LOST
     origins, texts = recover_biographies(stored, clean, log)
     lost = stored.join(origins.where(is_lost), "artist_name", "left_semi")
@@ -45,41 +37,8 @@ def migrate_embeddings(
         origins.where(~is_lost), vectors.rows, ["bio_hash"], spread_by="artist_name"
     )
 
-    batch, name = new_batch_name(), encoder_name(encoder)
     set_aside(warehouse.lost_vectors, lost)
-    _write_record(warehouse, batch, name, fallback=stored_encoder(warehouse))
-    warehouse.embeddings.replace(migrated.withColumn("embedded_at", instant(clock)), batch)
-    _write_record(warehouse, batch, name, fallback=name)
+    stamped = migrated.withColumn("embedded_at", instant(clock))
+    warehouse.embeddings.replace(stamped, properties=record.as_properties())
     vectors.discard()
     return origins.select("artist_name", "origin")
-
-
-def encoder_name(encoder: Encoder) -> str:
-    """An encoder's `name` attribute, or else `module:name` of its function or class."""
-    defined = encoder if hasattr(encoder, "__qualname__") else type(encoder)
-    return getattr(encoder, "name", None) or f"{defined.__module__}:{defined.__qualname__}"
-
-
-def stored_encoder(warehouse: Warehouse) -> str | None:
-    """The name of the encoder that made the vector table; unknown before the first migration."""
-    record = _record(warehouse)
-    if not record.exists():
-        return None
-    batch, encoder, fallback = record.read().first()
-    return encoder if warehouse.embeddings.has_batch(batch) else fallback
-
-
-def require_encoder(warehouse: Warehouse, encoder: Encoder) -> None:
-    """Raise EncoderMismatch if the vector table is known to come from another encoder."""
-    stored, offered = stored_encoder(warehouse), encoder_name(encoder)
-    if stored not in (None, offered):
-        raise EncoderMismatch(f"the stored vectors come from {stored}, not {offered}")
-
-
-def _record(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.spark, warehouse.state_path("encoder"), _RECORD, ["batch"])
-
-
-def _write_record(warehouse: Warehouse, batch: str, encoder: str, fallback: str | None) -> None:
-    row = literal_table(warehouse.spark, [(batch, encoder, fallback)], _RECORD)
-    _record(warehouse).replace(row)

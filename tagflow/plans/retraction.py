@@ -1,27 +1,42 @@
 """Taking crashed or bad runs back out of the log, and repairing what was built on them.
 
-Rows go to quarantine before they leave a table, and the log changes last. Until it does, it still
-holds the runs, so a retraction that stopped anywhere is finished by starting it again.
+Only the parts of the log that hold the runs are written again, and only the artists that the runs
+touched are worked out again. Rows go to quarantine before they leave a table, and the log is
+corrected in one step, so a retraction that stopped anywhere is finished by starting it again.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.skew import spread_join
+from tagflow.operators.cleaning import (
+    artist_key,
+    clean_without_text,
+    describe_winners,
+    latest_per_artist,
+    tagged_or_seed,
+    valid_observations,
+)
+from tagflow.operators.cooccurrence import tag_co_occurrence
+from tagflow.operators.skew import prefilter, spread_join
 from tagflow.plans.embeddings import set_aside
 from tagflow.plans.ingest import append_runs
-from tagflow.plans.refresh import refresh_derived
-from tagflow.plans.warehouse import Warehouse
+from tagflow.plans.warehouse import AUDIENCES, CLEAN, PAIRS, Warehouse
 from tagflow.schemas import TEXT, VECTOR, columns
 from tagflow.sources.scratch import materialize, write_scratch
-from tagflow.sources.stored import MAX_BROADCAST_KEY_BYTES, new_batch_name
+from tagflow.sources.stored import new_batch_name
 from tagflow.sources.tables import literal_table
+from tagflow.streaming.follower import LogFollower
+
+MAX_BROADCAST_KEY_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_RUN = 32
 
+logger = logging.getLogger(__name__)
+
 
 class _Runs:
     """A set of run ids by which log and vector rows are split.
@@ -56,36 +71,77 @@ class _Runs:
 def retract_runs(warehouse: Warehouse, run_ids: Collection[str] | None = None) -> DataFrame:
     """Retract the named runs, or else all that the ledger lacks, and count what each table lost.
 
-    Their log rows and the vectors made from them move to the quarantine tables. Both derived tables
-    are rebuilt from the rest, so older rows win again and artists or pairs can return.
+    Their log rows and the vectors made from them move to the quarantine tables. In the derived
+    tables, older rows win again and artists or pairs can return. A derived table that a live stream
+    maintains is left to that stream's next batch, and has no row in the result.
     """
-    tables = (warehouse.log, warehouse.embeddings, warehouse.clean, warehouse.pairs)
-    log, vectors, clean, pairs = (table.read() for table in tables)
-    runs = _quarantine_log_rows(warehouse, _chosen_runs(warehouse, run_ids))
-
-    retracted = runs.own(vectors, "source_run_id")
-    set_aside(warehouse.retracted_vectors, retracted)
-    keys_only = retracted.withColumn("bio_embedding", F.lit(None).cast(VECTOR))
-    warehouse.embeddings.merge(keys_only, deleted=F.lit(True))
-    if not runs.own(log).isEmpty():
-        refresh_derived(warehouse, runs.others(log))
-        warehouse.log.edit(runs.others)
-
-    effects = {
-        "artists_raw": _removals(log, warehouse.log.read()),
-        "artist_embeddings": _removals(vectors, warehouse.embeddings.read()),
-        "artists_clean": _changes(clean, warehouse.clean.read(), warehouse.clean.key, "listeners"),
-        "tag_co_occurrence": _changes(
-            pairs.drop("avg_listeners"),
-            warehouse.pairs.read(),
-            warehouse.pairs.key,
-            "total_listeners",
-        ),
-    }
+    base = {"artists_raw": warehouse.log, "artist_embeddings": warehouse.embeddings}
+    sizes = {name: table.read().count() for name, table in base.items()}
+    before = {name: table.read().drop("avg_listeners") for name, table in warehouse.derived.items()}
+    followers = {name: LogFollower.keeping(warehouse, name) for name in warehouse.derived}
+    unkept = [n for n, table in warehouse.derived.items() if table.exists() and not followers[n]]
+
+    _take_out(warehouse, _chosen_runs(warehouse, run_ids), unkept)
+    for follower in {tuple(each.tables): each for each in followers.values() if each}.values():
+        if follower.is_live():
+            logger.warning("a live stream will repair %s", " and ".join(follower.tables))
+            before = {name: rows for name, rows in before.items() if name not in follower.tables}
+        else:
+            follower.catch_up()
+
+    effects = {name: _removals(sizes[name], table.read()) for name, table in base.items()}
+    for name, rows in before.items():
+        table = warehouse.derived[name]
+        effects[name] = _changes(rows, table.read(), table.key, AUDIENCES[name])
     named = [row.select(F.lit(name).alias("table_name"), "*") for name, row in effects.items()]
     return materialize(reduce(DataFrame.unionByName, named))
 
 
+def _take_out(warehouse: Warehouse, chosen: DataFrame, tables: Collection[str]) -> None:
+    """Remove runs from the vectors, from the named derived tables and, last, from the log."""
+    log, quarantine = warehouse.log, warehouse.retracted_rows
+    # Until the log is corrected, what a stopped attempt has quarantined is still in it.
+    position, prefix = log.position(), f"after{log.last_correction()}-"
+    attempts = [name for name in quarantine.batches() if name.startswith(prefix)]
+    copied = quarantine.read_batches(attempts)
+    runs = _Runs(chosen.union(copied.select("run_id")))
+
+    parts = [row.part for row in runs.own(log.with_parts()).select("part").distinct().collect()]
+    held = log.with_parts().where(F.col("part").isin(parts)).drop("part")
+    retracted = runs.own(held)
+    uncopied = retracted.exceptAll(copied) if attempts else retracted
+    quarantine.append(uncopied, prefix + new_batch_name())
+
+    if warehouse.embeddings.exists():
+        vectors = runs.own(warehouse.embeddings.read(), "source_run_id")
+        set_aside(warehouse.retracted_vectors, vectors)
+        keys_only = vectors.withColumn("bio_embedding", F.lit(None).cast(VECTOR))
+        warehouse.embeddings.merge(keys_only, deleted=F.lit(True))
+    if not parts:
+        return
+
+    remaining = runs.others(log.read())
+    standing = write_scratch(_standing_winners(retracted, remaining))
+    if CLEAN in tables:
+        warehouse.clean.merge(describe_winners(standing.rows), deleted=~tagged_or_seed())
+    if PAIRS in tables:
+        clean = warehouse.clean.read() if CLEAN in tables else clean_without_text(remaining)
+        warehouse.pairs.replace(tag_co_occurrence(clean))
+    log.correct(parts, runs.others(held), standing.rows, at=position)
+    standing.discard()
+
+
+def _standing_winners(retracted: DataFrame, remaining: DataFrame) -> DataFrame:
+    """For each artist with a retracted row, its best remaining one, or else just a name."""
+    named = valid_observations(retracted).groupBy(artist_key()).agg(F.min("artist_name"))
+    touched = write_scratch(named.toDF("artist_key", "any_name"))
+    keys = touched.rows.select("artist_key")
+    rows = prefilter(valid_observations(remaining), artist_key(), keys, touched.count)
+    standing = touched.rows.join(latest_per_artist(rows), "artist_key", "left")
+    name = F.coalesce("artist_name", "any_name")
+    return standing.withColumn("artist_name", name).fillna({"source_rank": 0})
+
+
 def _chosen_runs(warehouse: Warehouse, run_ids: Collection[str] | None) -> DataFrame:
     if run_ids is not None:
         return literal_table(warehouse.spark, [(name,) for name in run_ids], columns(run_id=TEXT))
@@ -95,23 +151,10 @@ def _chosen_runs(warehouse: Warehouse, run_ids: Collection[str] | None) -> DataF
     return logged.join(warehouse.ledger.read(), "run_id", "left_anti")
 
 
-def _quarantine_log_rows(warehouse: Warehouse, chosen: DataFrame) -> _Runs:
-    """Copy the runs' log rows to quarantine. Returns the runs, and those of a stopped attempt."""
-    quarantine, prefix = warehouse.retracted_rows, f"edition{warehouse.log.edition()}-"
-    attempts = [name for name in quarantine.batches() if name.startswith(prefix)]
-    copied = quarantine.read_batches(attempts)
-    runs = _Runs(chosen.union(copied.select("run_id")))
-    rows = runs.own(warehouse.log.read())
-    quarantine.append(rows.exceptAll(copied) if attempts else rows, prefix + new_batch_name())
-    return runs
-
-
-def _removals(before: DataFrame, after: DataFrame) -> DataFrame:
+def _removals(before: int, after: DataFrame) -> DataFrame:
     """The counts for a table that can only lose rows. No column is read."""
-    is_old = F.col("is_old")
-    both = before.select(F.lit(True).alias("is_old")).union(after.select(F.lit(False)))
-    old, new, none = F.count_if(is_old), F.count_if(~is_old), F.lit(0)
-    return both.agg(*_counts(old, none, none, old - new, new, F.lit(None)))
+    old, new, none = F.lit(before), F.count("*"), F.lit(0)
+    return after.agg(*_counts(old, none, none, old - new, new, F.lit(None)))
 
 
 def _changes(before: DataFrame, after: DataFrame, key: Sequence[str], audience: str) -> DataFrame:

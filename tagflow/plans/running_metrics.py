@@ -1,78 +1,143 @@
-"""Keeping additive quality metrics current from what each batch changes.
+"""Measuring the attached quality metrics after every batch, from what the batch has changed.
 
-The log only grows, so a batch's totals are added. In the clean table a batch replaces rows, so
-those of the replaced rows are taken off, which are read from the buckets that the batch touches.
+Additive metrics, as all standard ones are, are running totals: those of the rows that a batch adds
+go on, and those of the rows that it removes come off. Any other metric reads its whole table.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tagflow.operators.cleaning import artist_key
-from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, AttachedMetric, metric_totals
-from tagflow.operators.skew import prefilter
+from pyspark.sql.types import StructType
+
+from tagflow.operators.quality import (
+    CLEAN_TABLE,
+    LOG_TABLE,
+    AttachedMetric,
+    as_measurements,
+    metric_totals,
+)
 from tagflow.plans.warehouse import Warehouse
-from tagflow.schemas import DOUBLE, LONG, TEXT, columns
-from tagflow.sources.buckets import slots_of
-from tagflow.sources.scratch import write_scratch
-from tagflow.sources.stored import DELETED, KeyedTable
+from tagflow.schemas import ARTISTS_RAW, DOUBLE, LONG, TEXT, columns
+from tagflow.sources.run_log import RunLog
+from tagflow.sources.stored import AppendLog, KeyedTable
 
-_METRIC = ("metric_name", "table_name")
+_METRIC, _SUMS = ("metric_name", "table_name"), ("amount", "rows")
 _TOTALS = columns(metric_name=TEXT, table_name=TEXT, amount=DOUBLE, rows=LONG)
 
 
-def log_totals(
-    warehouse: Warehouse, attached: Sequence[AttachedMetric], rows: DataFrame, batch: str
-) -> DataFrame:
-    """The totals over all log rows received, these included. A batch counts once."""
-    totals = _totals_table(warehouse, "log")
-    if not totals.has_batch(batch):
-        totals.replace(_added(totals.read(), metric_totals({LOG_TABLE: rows}, attached)), batch)
-    return totals.read()
+class _Totals:
+    """The stored totals of one table's additive metrics, and the state of it that they describe."""
+
+    def __init__(self, warehouse: Warehouse, home: str, table_name: str):
+        attached = [each for each in warehouse.metrics if each.table_name == table_name]
+        self.table_name = table_name
+        self.additive = [each for each in attached if each.metric.additive]
+        self.others = [each for each in attached if not each.metric.additive]
+        self._names = sorted(f"{each.metric.name}{each.columns}" for each in self.additive)
+        self._stored = KeyedTable(warehouse.spark, f"{home}/{table_name.lower()}", _TOTALS, _METRIC)
+
+    def described(self) -> str | int | None:
+        """The state of the table, unless nothing is stored for the metrics now attached."""
+        noted = self._stored.properties()
+        return noted["state"] if noted.get("metrics") == self._names else None
+
+    def restart(self, state: str | int, rows: DataFrame) -> None:
+        if self.additive:
+            self._store(state, self._over(rows))
+
+    def advance(self, state: str | int, added: DataFrame, removed: DataFrame | None = None) -> None:
+        if self.additive:
+            negated = {name: -F.col(name) for name in _SUMS}
+            taken_off = [] if removed is None else [self._over(removed).withColumns(negated)]
+            self._store(state, self._stored.read(), self._over(added), *taken_off)
 
+    def read(self) -> DataFrame:
+        attached = F.col("metric_name").isin([each.metric.name for each in self.additive])
+        return self._stored.read().where(attached)
 
-def clean_totals(warehouse: Warehouse, attached: Sequence[AttachedMetric], batch: str) -> DataFrame:
-    """The totals over the clean table, into which `batch` has just been merged.
+    def _over(self, rows: DataFrame) -> DataFrame:
+        return metric_totals({self.table_name: rows}, self.additive)
 
-    They are stored under the name of the table's last write. The whole table is read only if they
-    do not describe it as it stood before: at first, after another job's write, or for a new metric.
+    def _store(self, state: str | int, *parts: DataFrame) -> None:
+        sums = (F.sum(name).alias(name) for name in _SUMS)
+        totals = reduce(DataFrame.unionByName, parts).groupBy(*_METRIC).agg(*sums)
+        self._stored.replace(totals, properties={"state": state, "metrics": self._names})
+
+
+class RunningMetrics:
+    """The metrics of a warehouse whose clean table follows a stream. Totals are kept in `home`.
+
+    If the stream reads a stored `log`, that is what the log's metrics describe. Otherwise they
+    describe the rows received, which are retained only as far as a metric is not additive.
     """
-    clean, totals = warehouse.clean, _totals_table(warehouse, "clean")
-
-    def over(rows: DataFrame) -> DataFrame:
-        return metric_totals({CLEAN_TABLE: rows}, attached)
-
-    writes = clean.batches()
-    if not writes:
-        return over(clean.read())
-    stored = {row.metric_name for row in totals.read().select("metric_name").collect()}
-    described = totals.batches()[-1] if stored == {each.metric.name for each in attached} else None
-
-    if writes[-2:] == [described, batch]:
-        changes = clean.changes(batch)
-        touched = write_scratch(changes.select(artist_key()), slots=slots_of("artist_key"))
-        before = clean.read(before=batch, slots=touched.measured["slots"])
-        replaced = (
-            prefilter(before, artist_key(), touched.rows, touched.count)
-            .select("*", artist_key())
-            .join(touched.rows, "artist_key", "left_semi")
-        )
-        taken_off = over(replaced).withColumns({name: -F.col(name) for name in ("amount", "rows")})
-        written = over(changes.where(~F.col(DELETED)))
-        totals.replace(_added(totals.read(), taken_off, written), batch)
-        touched.discard()
-    elif writes[-1] != described:
-        totals.replace(_added(over(clean.read())), writes[-1])
-    return totals.read()
-
-
-def _totals_table(warehouse: Warehouse, name: str) -> KeyedTable:
-    path = warehouse.state_path(f"{name}_metric_totals")
-    return KeyedTable(warehouse.spark, path, _TOTALS, _METRIC)
-
-
-def _added(*totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("amount", "rows"))
-    return reduce(DataFrame.unionByName, totals).groupBy(*_METRIC).agg(*sums)
+
+    def __init__(self, warehouse: Warehouse, home: str, log: RunLog | None):
+        self.warehouse, self.log = warehouse, log
+        self._of_log = _Totals(warehouse, f"{home}/metric_totals", LOG_TABLE)
+        self._of_clean = _Totals(warehouse, f"{home}/metric_totals", CLEAN_TABLE)
+        self.log_columns = _columns_of(self._of_log.additive + self._of_log.others).names
+        retained = _columns_of(self._of_log.others)
+        self._retained = AppendLog(warehouse.spark, f"{home}/measured_rows", retained)
+
+    def record(
+        self,
+        now: datetime,
+        batch: str,
+        added: DataFrame,
+        removed: DataFrame,
+        received: DataFrame | None = None,
+    ) -> None:
+        """Append one measurement of every metric, once per batch.
+
+        The clean table has just gained `added` and lost `removed` under the name `batch`. It is
+        read only if the totals do not describe it as it was before: at first, or for a new metric.
+        """
+        clean, totals = self.warehouse.clean, self._of_clean
+        if clean.batches()[-2:] == [totals.described(), batch]:
+            totals.advance(batch, added, removed)
+        elif clean.last_batch() != totals.described():
+            totals.restart(clean.last_batch(), clean.read())
+        while True:
+            position = self.log and self.log.position()
+            try:
+                log = self._stored_rows(position) if self.log else self._received(received, batch)
+                return self._append(now, batch, log)
+            except Py4JJavaError:
+                # A correction may have replaced files while they were being read.
+                if not self.log or self.log.last_correction() <= position:
+                    raise
+
+    def _stored_rows(self, position: int) -> DataFrame:
+        """Count the stored log's new entries in, or all of it after a correction."""
+        seen, whole = self._of_log.described(), self.log.read_entries(0, position)
+        if seen is None or seen < self.log.last_correction():
+            self._of_log.restart(position, whole)
+        elif seen < position:
+            self._of_log.advance(position, self.log.read_entries(seen, position))
+        return whole
+
+    def _received(self, rows: DataFrame, batch: str) -> DataFrame:
+        if self._of_log.described() != batch:
+            self._of_log.advance(batch, rows)
+        if self._of_log.others:
+            self._retained.append(rows, batch)
+        return self._retained.read()
+
+    def _append(self, now: datetime, batch: str, log: DataFrame) -> None:
+        parts = [self._of_log.read(), self._of_clean.read()]
+        if self._of_log.others:
+            parts.append(metric_totals({LOG_TABLE: log}, self._of_log.others))
+        if self._of_clean.others:
+            clean = self.warehouse.clean.read()
+            parts.append(metric_totals({CLEAN_TABLE: clean}, self._of_clean.others))
+        measured = as_measurements(reduce(DataFrame.union, parts), now, self.warehouse.metrics)
+        self.warehouse.measurements.append(measured.coalesce(1), batch)
+
+
+def _columns_of(attached: Sequence[AttachedMetric]) -> StructType:
+    watched = {"run_id"} | {name for each in attached for name in each.columns}
+    return StructType([field for field in ARTISTS_RAW if field.name in watched])

@@ -4,24 +4,27 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from tagflow import schemas
 from tagflow.operators.cooccurrence import PAIR
 from tagflow.operators.gates import STANDARD_ROW_RULES, RowCountRule
-from tagflow.operators.policy import PAIR_VISIBILITY, RowPolicy
 from tagflow.operators.quality import STANDARD_METRICS, AttachedMetric
+from tagflow.plans.access import Access
 from tagflow.session import concurrently
-from tagflow.sources import catalog
-from tagflow.sources.editions import EditedLog
+from tagflow.sources.catalog import redefine_view
 from tagflow.sources.folders import Folder
-from tagflow.sources.stored import AppendLog, KeyedTable
+from tagflow.sources.run_log import RunLog
+from tagflow.sources.stored import AppendLog, KeyedTable, StoredTable
 from tagflow.sources.tables import scan_table
 
 RAW = "raw"
 ANALYTICS = "analytics"
 INITIAL_LOAD = "initial"
-DEFAULT_BUCKETS = 16
+
+# The names of the derived tables, and the column in which each counts listeners.
+CLEAN = "artists_clean"
+PAIRS = "tag_co_occurrence"
+AUDIENCES = {CLEAN: "listeners", PAIRS: "total_listeners"}
 
 _PREFIX_MARK = "prefix="
 
@@ -30,11 +33,9 @@ class Warehouse:
     """All tables under one location.
 
     The `raw` layer holds what ingestion wrote, `analytics` what is derived from it, `quarantine`
-    the rows that were taken out of either, and `state` what jobs need in order to resume. Nothing
-    is read or written until a job asks for it.
-
-    Tables that are maintained batch by batch are split into `buckets`, a power of two. A batch
-    reads only the buckets of its keys, so a large catalogue should have many.
+    the rows that were taken out of either, `access` the roles and policies of SQL readers, and
+    `state` what jobs need in order to resume. Jobs read every row, whatever the policies hide.
+    Nothing is read or written until a job asks for it.
     """
 
     def __init__(
@@ -43,26 +44,21 @@ class Warehouse:
         location: str,
         metrics: Sequence[AttachedMetric] = STANDARD_METRICS,
         row_rules: Mapping[str, RowCountRule] = STANDARD_ROW_RULES,
-        pair_policy: RowPolicy = PAIR_VISIBILITY,
-        buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.location = location
         self.metrics = metrics
         self.row_rules = row_rules
-        self.pair_policy = pair_policy
-        self.buckets = buckets
+        self.access = Access(spark, f"{location}/access")
 
         raw, analytics = f"{location}/{RAW}", f"{location}/{ANALYTICS}"
-        self.log = EditedLog(spark, f"{raw}/artists_raw", schemas.ARTISTS_RAW)
+        self.log = RunLog(spark, f"{raw}/artists_raw")
         self.ledger = AppendLog(spark, f"{raw}/run_ledger", schemas.RUN_LEDGER)
         self.measurements = AppendLog(spark, f"{analytics}/metric_results", schemas.METRIC_RESULTS)
         self.clean = KeyedTable(
-            spark, f"{analytics}/artists_clean", schemas.ARTISTS_CLEAN, ["upper(artist_name)"]
-        )
-        self.pairs = KeyedTable(
-            spark, f"{analytics}/tag_co_occurrence", schemas.TAG_CO_OCCURRENCE, PAIR
+            spark, f"{analytics}/{CLEAN}", schemas.ARTISTS_CLEAN, ["upper(artist_name)"]
         )
+        self.pairs = KeyedTable(spark, f"{analytics}/{PAIRS}", schemas.TAG_CO_OCCURRENCE, PAIR)
         self.embeddings = KeyedTable(
             spark, f"{analytics}/artist_embeddings", schemas.ARTIST_EMBEDDINGS, ["artist_name"]
         )
@@ -73,28 +69,36 @@ class Warehouse:
         self.retracted_rows = AppendLog(spark, f"{quarantine}/retracted_rows", schemas.ARTISTS_RAW)
         self.retracted_vectors = AppendLog(spark, f"{quarantine}/retracted_vectors", vectors)
         self.lost_vectors = AppendLog(spark, f"{quarantine}/lost_vectors", vectors)
-        self.published: dict[str, tuple[str, AppendLog | KeyedTable]] = {
+        self.published: dict[str, tuple[str, StoredTable]] = {
             "artists_raw": (RAW, self.log),
             "run_ledger": (RAW, self.ledger),
             "artist_embeddings": (ANALYTICS, self.embeddings),
-            "artists_clean": (ANALYTICS, self.clean),
-            "tag_co_occurrence": (ANALYTICS, self.pairs),
+            CLEAN: (ANALYTICS, self.clean),
+            PAIRS: (ANALYTICS, self.pairs),
         }
+        self.derived = {CLEAN: self.clean, PAIRS: self.pairs}
         self._deployments = Folder(spark, self.state_path("deployments"))
         for name, (_, table) in self.published.items():
-            table.after_write = partial(self._update_catalog, name)
+            table.after_write = partial(self.renew_views, name)
 
     def sql_name(self, prefix: str, name: str) -> str:
         """What a published table is called in the deployment with this prefix."""
         return f"`{prefix}{self.published[name][0]}`.{name}"
 
+    def view_sql(self, name: str) -> str:
+        """What SQL readers get of a published table: its current rows, behind its policies."""
+        return self.access.guarded_sql(name, self.published[name][1].rows_sql())
+
     def record_deployment(self, prefix: str) -> None:
-        """From now on, every job that writes a published table keeps its catalog entry current."""
+        """From now on, every job that writes a published table keeps its view current."""
         (self._deployments / f"{_PREFIX_MARK}{prefix}").create()
 
-    def state_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
-        """A table that a job keeps for itself and reads bucket by bucket."""
-        return KeyedTable(self.spark, self.state_path(name), schema, key).in_buckets(self.buckets)
+    def renew_views(self, name: str) -> None:
+        """Have a table's view in every deployment follow a change of its rows or policies."""
+        for mark in self._deployments.names():
+            view = self.sql_name(mark.removeprefix(_PREFIX_MARK), name)
+            if self.spark.catalog.tableExists(view):
+                redefine_view(self.spark, view, self.view_sql(name))
 
     def state_path(self, name: str) -> str:
         """Where a job keeps a table or checkpoint of its own."""
@@ -103,22 +107,17 @@ class Warehouse:
     def load(self, data_dir: str, *names: str) -> None:
         """Copy the named input tables in as the first contents of their stored tables.
 
-        A table that already holds rows is left alone, and a missing input loads nothing.
+        A table that already holds rows is left alone, and a missing input loads nothing. Nothing is
+        known of the encoder behind loaded vectors.
         """
         concurrently(self.spark, *(partial(self._load, data_dir, name) for name in names))
 
-    def _update_catalog(self, name: str) -> None:
-        for mark in self._deployments.names():
-            entry = self.sql_name(mark.removeprefix(_PREFIX_MARK), name)
-            if self.spark.catalog.tableExists(entry):
-                catalog.update(self.published[name][1], entry)
-
     def _load(self, data_dir: str, name: str) -> None:
         table, write = {
             "artists_raw": (self.log, self.log.append),
             "run_ledger": (self.ledger, self.ledger.append),
             "metric_results": (self.measurements, self.measurements.append),
-            "artist_embeddings": (self.embeddings, self.embeddings.replace),
+            "artist_embeddings": (self.embeddings, partial(self.embeddings.replace, properties={})),
         }[name]
         if table.read().isEmpty():
             write(scan_table(self.spark, data_dir, name, missing_ok=True), INITIAL_LOAD)

@@ -2,17 +2,22 @@
 
 from datetime import datetime
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.times import instant
 from tagflow.operators import cleaning, cooccurrence
-from tagflow.operators.policy import PRIVILEGED_ROLES, apply_row_policy, use_role
-from tagflow.plans.deploy import Deployment
+from tagflow.operators.policy import PRIVILEGED_ROLES
 from tagflow.plans.refresh import refresh_clean, refresh_derived
-from tagflow.queries.common import LAST_MONTH, fresh_warehouse, read_log, read_tagged
+from tagflow.plans.warehouse import PAIRS
+from tagflow.queries.common import (
+    LAST_MONTH,
+    fresh_deployment,
+    fresh_warehouse,
+    read_log,
+    read_tagged,
+)
 from tagflow.schemas import ARTISTS_RAW
 from tagflow.sources.scratch import materialize
 
@@ -126,7 +131,7 @@ UNION ALL SELECT 2, * FROM ({_BUILD_SIZES_SQL})"""
 
 def deploy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy and load the five tables, deploy again without loading, and list their columns."""
-    deployment = Deployment(fresh_warehouse(spark, data_dir), prefix=f"trial_{uuid4().hex}_")
+    deployment = fresh_deployment(spark, data_dir)
     deployment.deploy(data_dir)
     deployment.deploy()
     return deployment.describe()
@@ -135,15 +140,15 @@ def deploy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def visible_pairs_by_role(
     spark: SparkSession, data_dir: str, roles: tuple[str, ...] = READER_ROLES
 ) -> DataFrame:
-    """The pair table as each role sees it through the row policy's view."""
-    warehouse, view = fresh_warehouse(spark, data_dir), "visible_tag_pairs"
-    warehouse.pairs.replace(cooccurrence.tag_co_occurrence(read_tagged(spark, data_dir)))
-    apply_row_policy(warehouse.pairs.read(), warehouse.pair_policy, view)
+    """The deployed pair table as a reader sees it who is given each of the roles in turn."""
+    deployment = fresh_deployment(spark, data_dir)
+    deployment.warehouse.pairs.replace(cooccurrence.tag_co_occurrence(read_tagged(spark, data_dir)))
+    deployment.register([PAIRS])
     readings = []
     for role in roles:
-        use_role(spark, role)
-        readings.append(spark.table(view).select(F.lit(role).alias("reader_role"), "*"))
-    use_role(spark, None)
+        deployment.access.grant(role, deployment.access.own_name)
+        visible = materialize(spark.table(deployment.full_name(PAIRS)))
+        readings.append(visible.select(F.lit(role).alias("reader_role"), "*"))
     return reduce(DataFrame.unionByName, readings)
 
 

@@ -1,10 +1,12 @@
 """What the named queries share."""
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.operators.cleaning import artists_clean, clean_without_text
+from tagflow.plans.deploy import Deployment
 from tagflow.plans.warehouse import Warehouse
 from tagflow.sources.scratch import fresh_location
 from tagflow.sources.tables import scan_table
@@ -43,3 +45,8 @@ def fresh_warehouse(spark: SparkSession, data_dir: str, *loaded: str) -> Warehou
     warehouse = Warehouse(spark, fresh_location(spark, "warehouse"))
     warehouse.load(data_dir, *loaded)
     return warehouse
+
+
+def fresh_deployment(spark: SparkSession, data_dir: str, *loaded: str) -> Deployment:
+    """A `fresh_warehouse` that is to be deployed under names which nobody else uses."""
+    return Deployment(fresh_warehouse(spark, data_dir, *loaded), prefix=f"trial_{uuid4().hex}_")

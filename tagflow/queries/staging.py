@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.operators.differences import clean_changes, pair_changes
 from tagflow.plans import ingest
-from tagflow.plans.incremental import CLEAN, PAIRS, IncrementalRefresh, clean_changes, pair_changes
-from tagflow.plans.warehouse import INITIAL_LOAD
+from tagflow.plans.warehouse import CLEAN, INITIAL_LOAD, PAIRS
 from tagflow.queries.catalogue import ARTISTS_CLEAN_SQL, TAG_CO_OCCURRENCE_SQL, with_log_sql
-from tagflow.queries.common import fresh_warehouse, read_log
-from tagflow.sources.staging import accepted_rows, conform_rows
+from tagflow.queries.common import fresh_warehouse
+from tagflow.sources.staging import conform_rows
 from tagflow.sources.tables import scan_table
+from tagflow.streaming.follower import LogFollower
 
 logger = logging.getLogger(__name__)
 
@@ -72,16 +73,18 @@ FROM (SELECT *, false AS appended FROM artists_raw UNION ALL SELECT *, true FROM
 GROUP BY run_id"""
 
 
-def _apply_staged_batch(spark: SparkSession, data_dir: str, refresh: IncrementalRefresh) -> str:
-    refresh.apply(read_log(spark, data_dir))
-    return refresh.apply(accepted_rows(conform_staged_rows(spark, data_dir)))
+def _before_staged_batch(spark: SparkSession, data_dir: str, table: str) -> LogFollower:
+    """The follower of a table that is built from the log, to which the staged rows then came."""
+    warehouse = fresh_warehouse(spark, data_dir, "artists_raw")
+    follower = LogFollower(warehouse, [table], measure=False)
+    follower.catch_up()
+    ingest.append_observations(warehouse.log, scan_table(spark, data_dir, "staged_artists"))
+    return follower
 
 
 def incremental_clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the staged batch to a stored clean table, and list the artists that it changes."""
-    warehouse = fresh_warehouse(spark, data_dir)
-    batch = _apply_staged_batch(spark, data_dir, IncrementalRefresh(warehouse, [CLEAN]))
-    return clean_changes(warehouse.clean, batch)
+    return clean_changes(_before_staged_batch(spark, data_dir, CLEAN).catch_up())
 
 
 INCREMENTAL_CLEAN_CHANGES_SQL = f"""
@@ -99,9 +102,10 @@ FROM gone FULL JOIN come ON upper(gone.artist_name) = upper(come.artist_name)"""
 
 def incremental_pair_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the staged batch to a stored pair table, and list every pair before and after."""
-    warehouse = fresh_warehouse(spark, data_dir)
-    batch = _apply_staged_batch(spark, data_dir, IncrementalRefresh(warehouse, [PAIRS]))
-    return pair_changes(warehouse.pairs, batch)
+    follower = _before_staged_batch(spark, data_dir, PAIRS)
+    before = follower.warehouse.pairs.read()
+    follower.catch_up()
+    return pair_changes(before, follower.warehouse.pairs.read())
 
 
 INCREMENTAL_PAIR_CHANGES_SQL = f"""

@@ -1,118 +1,38 @@
-"""Looking after stored tables: serving them through updates, retracting runs, changing encoder."""
+"""Looking after stored tables: retracting runs, also under a stream, and changing encoder."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
-from uuid import uuid4
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.times import instant
-from tagflow.operators.policy import use_role
+from tagflow.operators.cleaning import artists_clean
+from tagflow.operators.skew import spread_join
 from tagflow.operators.vectors.embedding import Encoder, hashed_words
+from tagflow.operators.vectors.fingerprint import Fingerprint
 from tagflow.plans import retraction
-from tagflow.plans.deploy import Deployment
-from tagflow.plans.incremental import IncrementalRefresh
+from tagflow.plans.embeddings import (
+    EncoderMismatch,
+    bootstrap_embeddings,
+    merge_embeddings,
+    stored_encoder,
+)
 from tagflow.plans.migration import migrate_embeddings
 from tagflow.plans.refresh import refresh_derived
-from tagflow.plans.warehouse import Warehouse
-from tagflow.queries.catalogue import (
-    ARTISTS_CLEAN_SQL,
-    READER_ROLES,
-    TAG_CO_OCCURRENCE_SQL,
-    VISIBLE_PAIRS_BY_ROLE_SQL,
-    with_log_sql,
-)
+from tagflow.plans.warehouse import CLEAN, PAIRS
+from tagflow.queries.catalogue import ARTISTS_CLEAN_SQL, TAG_CO_OCCURRENCE_SQL, with_log_sql
 from tagflow.queries.common import AS_OF, AS_OF_SQL, fresh_warehouse, read_clean, read_log
-from tagflow.queries.staging import GROWN_LOG_SQL, conform_staged_rows
 from tagflow.queries.vectors import EMBEDDABLE_BIOS_SQL
 from tagflow.schemas import INT, LONG, TEXT, columns
-from tagflow.sources.staging import accepted_rows
 from tagflow.sources.tables import literal_table
-from tagflow.streaming.catalogue import stream_catalogue
-from tagflow.streaming.sources import replay_rows
+from tagflow.streaming.follower import LogFollower
 
-# Where the log is cut between the first load, a batch, a full refresh and a stream.
-STAGE_ENDS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (3, 4, 5))
+# Where the queries here cut the log into what comes first and what comes later.
+MARCH, MAY = (datetime(2025, month, 1, tzinfo=UTC) for month in (3, 5))
 
-SERVED_SIZES = columns(
-    stage_no=INT, reader_role=TEXT, table_name=TEXT, row_count=LONG, listeners_sum=LONG
-)
-_AUDIENCES = {"artists_clean": "listeners", "tag_co_occurrence": "total_listeners"}
-
-
-def serve_deployed_tables(
-    spark: SparkSession,
-    data_dir: str,
-    stage_ends: Sequence[datetime] = STAGE_ENDS,
-    roles: Sequence[str] = READER_ROLES,
-) -> DataFrame:
-    """Deploy once, update in every way, and size what each role's SQL sees after each stage.
-
-    The log arrives as the first load, an incremental batch, a full refresh and a stream; the staged
-    rows follow as another batch. The reader has a session of its own and never reconnects.
-    """
-    warehouse, log = fresh_warehouse(spark, data_dir), read_log(spark, data_dir)
-    prefix, incremental = f"trial_{uuid4().hex}_", IncrementalRefresh(warehouse)
-    ends_passed = sum((F.col("run_ts") >= instant(end)).cast("int") for end in stage_ends)
-    loaded, batched, refreshed, streamed = (log.where(ends_passed == n) for n in range(4))
-
-    warehouse.log.append(loaded)
-    Deployment(warehouse, prefix).deploy()
-    reader = Deployment(Warehouse(spark.newSession(), warehouse.location), prefix)
-    reader.attach_policy()
-    seen = [_sizes_by_role(reader, roles)]
-
-    warehouse.log.append(batched)
-    incremental.catch_up()
-    seen.append(_sizes_by_role(reader, roles))
-
-    warehouse.log.append(refreshed)
-    refresh_derived(warehouse, warehouse.log.read())
-    seen.append(_sizes_by_role(reader, roles))
-
-    stream_catalogue(replay_rows(streamed), warehouse, lag=None).awaitTermination()
-    seen.append(_sizes_by_role(reader, roles))
-
-    warehouse.log.append(accepted_rows(conform_staged_rows(spark, data_dir)))
-    incremental.catch_up()
-    seen.append(_sizes_by_role(reader, roles))
-
-    rows = [(stage_no, *size) for stage_no, sizes in enumerate(seen, start=1) for size in sizes]
-    return literal_table(spark, rows, SERVED_SIZES)
-
-
-def _sizes_by_role(reader: Deployment, roles: Sequence[str]) -> list[tuple]:
-    """One row per role and derived table, as the reader's session finds them now."""
-    sizes = []
-    for role in roles:
-        use_role(reader.spark, role)
-        for name, audience in _AUDIENCES.items():
-            table = reader.spark.table(reader.served_name(name))
-            listeners = F.coalesce(F.sum(audience), F.lit(0))
-            sizes.append(table.agg(F.lit(role), F.lit(name), F.count("*"), listeners))
-    return reduce(DataFrame.union, sizes).collect()
-
-
-_SERVED_SIZES_SQL = f"""
-WITH readers AS (SELECT unnest({list(READER_ROLES)}) AS reader_role)
-SELECT reader_role, 'artists_clean' AS table_name, count(listeners) AS row_count,
-       coalesce(sum(listeners), 0)::BIGINT AS listeners_sum
-FROM readers LEFT JOIN ({ARTISTS_CLEAN_SQL}) ON true GROUP BY reader_role
-UNION ALL
-SELECT reader_role, 'tag_co_occurrence', count(tag_a), coalesce(sum(total_listeners), 0)::BIGINT
-FROM readers LEFT JOIN ({VISIBLE_PAIRS_BY_ROLE_SQL}) USING (reader_role) GROUP BY reader_role"""
-
-_STAGE_LOGS_SQL = (
-    *(f"FROM artists_raw WHERE run_ts < TIMESTAMPTZ '{end.isoformat()}'" for end in STAGE_ENDS),
-    "FROM artists_raw",
-    GROWN_LOG_SQL,
-)
-
-SERVE_DEPLOYED_TABLES_SQL = "\nUNION ALL\n".join(
-    f"SELECT {stage_no} AS stage_no, * FROM ({with_log_sql(_SERVED_SIZES_SQL, log)})"
-    for stage_no, log in enumerate(_STAGE_LOGS_SQL, start=1)
+LIFECYCLE = columns(
+    step_no=INT, status=TEXT, inserted=LONG, updated=LONG, encoder=TEXT, row_count=LONG
 )
 
 
@@ -153,6 +73,50 @@ UNION ALL {_repair_sql("artists_clean", ARTISTS_CLEAN_SQL, "upper(artist_name)",
 UNION ALL {_repair_sql("tag_co_occurrence", _PAIR_COUNTS_SQL, "tag_a, tag_b", "total_listeners")}"""
 
 
+def follow_corrected_log(
+    spark: SparkSession, data_dir: str, late_before: datetime = MARCH, lag: str = "1 second"
+) -> DataFrame:
+    """The rows of both derived tables, kept by one live stream while runs are retracted under it.
+
+    The log first receives the rows of crashed runs and all recent ones. The crashed runs are then
+    retracted, and the older rows arrive late.
+    """
+    warehouse = fresh_warehouse(spark, data_dir, "run_ledger")
+    finished = warehouse.ledger.read().select("run_id", F.lit(True).alias("finished")).distinct()
+    log = read_log(spark, data_dir)
+    marked = spread_join(log, finished, ["run_id"], spread_by="artist_name", how="left")
+    is_late = F.isnotnull("finished") & (F.col("run_ts") < instant(late_before))
+
+    stream = LogFollower(warehouse).follow(lag)
+    try:
+        warehouse.log.append(marked.where(~is_late))
+        stream.processAllAvailable()
+        retraction.retract_runs(warehouse)
+        stream.processAllAvailable()
+        warehouse.log.append(marked.where(is_late))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    artists = warehouse.clean.read().select(
+        F.lit(CLEAN), "artist_name", F.lit(""), "run_id", "listeners", F.lit(1)
+    )
+    pairs = warehouse.pairs.read().select(
+        F.lit(PAIRS), "tag_a", "tag_b", F.lit(None), "total_listeners", "artist_count"
+    )
+    names = ("table_name", "key_a", "key_b", "run_id", "listeners", "artist_count")
+    return artists.union(pairs).toDF(*names)
+
+
+FOLLOW_CORRECTED_LOG_SQL = f"""
+SELECT 'artists_clean' AS table_name, artist_name AS key_a, '' AS key_b, run_id, listeners,
+       1::BIGINT AS artist_count
+FROM ({with_log_sql(ARTISTS_CLEAN_SQL, _RECORDED_LOG_SQL)})
+UNION ALL
+SELECT 'tag_co_occurrence', tag_a, tag_b, NULL, total_listeners, artist_count
+FROM ({with_log_sql(TAG_CO_OCCURRENCE_SQL, _RECORDED_LOG_SQL)})"""
+
+
 def encoder_migration(
     spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words, clock: datetime = AS_OF
 ) -> DataFrame:
@@ -177,3 +141,73 @@ SELECT artist_name,
        CASE origin WHEN 'clean' THEN b.run_id WHEN 'log' THEN e.source_run_id END AS source_run_id
 FROM artist_embeddings e LEFT JOIN ({EMBEDDABLE_BIOS_SQL}) b USING (artist_name)
 LEFT JOIN logged ON e.bio_hash = logged_hash"""
+
+
+def vector_table_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    first: Encoder = partial(hashed_words, seed=0),
+    second: Encoder = partial(hashed_words, seed=1),
+    clock: datetime = AS_OF,
+) -> DataFrame:
+    """Load, merge and migrate a new vector table with two encoders, and report each attempt.
+
+    The `first` encoder, A, loads the table, and the `second`, B, is refused until the table has
+    been migrated to it. From then on A is refused. The log grows between the attempts.
+    """
+    warehouse, whole = fresh_warehouse(spark, data_dir), read_log(spark, data_dir)
+    early, later = (whole.where(F.col("run_ts") < instant(end)) for end in (MARCH, MAY))
+    table = warehouse.embeddings
+
+    def bootstrap(log: DataFrame, encoder: Encoder) -> int:
+        return bootstrap_embeddings(table, artists_clean(log), clock, encoder)
+
+    def merge(log: DataFrame, encoder: Encoder) -> int:
+        return merge_embeddings(table, artists_clean(log), clock, encoder)
+
+    def migrate(log: DataFrame, encoder: Encoder) -> int:
+        migrate_embeddings(warehouse, artists_clean(log), log, clock, encoder)
+        return table.read().count()
+
+    attempts = [
+        (bootstrap, early, first),
+        (bootstrap, later, second),
+        (merge, later, second),
+        (merge, later, first),
+        (migrate, later, second),
+        (merge, whole, first),
+        (merge, whole, second),
+    ]
+    known = {"A": Fingerprint.of(spark, first), "B": Fingerprint.of(spark, second)}
+    report, row_count = [], 0
+    for step_no, (write, log, encoder) in enumerate(attempts, start=1):
+        try:
+            status, written = "done", write(log, encoder)
+        except EncoderMismatch:
+            status, written = "refused", 0
+        rows_before, row_count = row_count, table.read().count()
+        inserted, recorded = max(row_count - rows_before, 0), stored_encoder(table).fingerprint
+        label = next(name for name, fingerprint in known.items() if recorded.matches(fingerprint))
+        report.append((step_no, status, inserted, written - inserted, label, row_count))
+    return literal_table(spark, report, LIFECYCLE)
+
+
+def _bios_before_sql(end: datetime) -> str:
+    log = f"FROM artists_raw WHERE run_ts < TIMESTAMPTZ '{end.isoformat()}'"
+    return f"SELECT artist_name, bio_hash FROM ({with_log_sql(EMBEDDABLE_BIOS_SQL, log)})"
+
+
+VECTOR_TABLE_LIFECYCLE_SQL = f"""
+WITH hashes AS (
+    SELECT a.bio_hash AS loaded, coalesce(b.bio_hash, loaded) AS merged,
+           coalesce(c.bio_hash, merged) AS final
+    FROM ({_bios_before_sql(MARCH)}) a FULL JOIN ({_bios_before_sql(MAY)}) b USING (artist_name)
+    FULL JOIN ({EMBEDDABLE_BIOS_SQL}) c USING (artist_name)),
+steps AS (
+    SELECT step_no, [NULL, loaded, loaded, loaded, merged, merged, merged, final] AS held
+    FROM range(1, 8) AS numbers(step_no) LEFT JOIN hashes ON true)
+SELECT step_no::INT AS step_no, if(step_no IN (2, 3, 6), 'refused', 'done') AS status,
+       count(held[step_no + 1]) - count(held[step_no]) AS inserted,
+       count(held[step_no]) FILTER (step_no = 5 OR held[step_no] <> held[step_no + 1]) AS updated,
+       if(step_no < 5, 'A', 'B') AS encoder, count(held[step_no + 1]) AS row_count
+FROM steps GROUP BY steps.step_no"""

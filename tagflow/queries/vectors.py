@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from tagflow.operators import phrase_search
 from tagflow.operators.vectors import clusters, embedding, search
+from tagflow.operators.vectors.evaluation import compare_encoders
 from tagflow.operators.vectors.index import VectorIndex, all_neighbours
 from tagflow.operators.vectors.packed import usable_vectors
+from tagflow.operators.vectors.schedule import replay_merges
 from tagflow.plans.embeddings import bootstrap_embeddings, merge_actions, merge_embeddings
-from tagflow.queries.catalogue import ARTISTS_CLEAN_SQL
-from tagflow.queries.common import AS_OF, AS_OF_SQL, fresh_warehouse, read_clean, read_tagged
+from tagflow.queries.catalogue import ARTISTS_CLEAN_SQL, VALID_ROWS_SQL
+from tagflow.queries.common import (
+    AS_OF,
+    AS_OF_SQL,
+    fresh_warehouse,
+    read_clean,
+    read_log,
+    read_tagged,
+)
 from tagflow.schemas import DOUBLE, INT, TEXT, columns
 from tagflow.sources.scratch import fresh_location
 from tagflow.sources.stored import KeyedTable, new_batch_name
@@ -96,6 +105,53 @@ SELECT artist_name,
 FROM artist_embeddings e FULL JOIN ({EMBEDDABLE_BIOS_SQL}) b USING (artist_name)"""
 
 
+def embedding_schedule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What daily, weekly and monthly merges would have embedded, and how stale each had left it."""
+    return replay_merges(read_log(spark, data_dir))
+
+
+EMBEDDING_SCHEDULE_REPLAY_SQL = f"""
+WITH periods AS (
+    SELECT DISTINCT cadence, date_trunc(cadence, timezone('UTC', run_ts))::DATE AS period_start,
+           (period_start + ('1 ' || cadence)::INTERVAL)::DATE AS merged_at
+    FROM artists_raw, (VALUES ('day'), ('week'), ('month')) AS cadences(cadence)),
+nights AS (
+    SELECT *, period_start + unnest(generate_series(1, merged_at - period_start))::INT AS midnight
+    FROM periods),
+winners AS (
+    FROM (SELECT DISTINCT midnight FROM nights)
+    JOIN ({VALID_ROWS_SQL}) ON timezone('UTC', run_ts) < midnight
+    QUALIFY place = min(place) OVER (PARTITION BY midnight, artist_key)),
+sources AS MATERIALIZED (
+    SELECT nights.*, artist_name, sha256(bio_summary) AS bio_hash, length(bio_summary) AS chars
+    FROM nights JOIN winners USING (midnight)
+    WHERE (source = 'chart_seed' OR len(tag_list) > 0) AND trim(bio_summary, ' ') <> ''),
+outdated AS (
+    SELECT s.cadence, s.period_start, s.chars, s.midnight = s.merged_at AS is_merge,
+           stored.bio_hash IS NULL AS is_new
+    FROM sources s ASOF LEFT JOIN (FROM sources WHERE midnight = merged_at) stored
+        ON s.cadence = stored.cadence AND s.artist_name = stored.artist_name
+        AND s.midnight > stored.midnight
+    WHERE s.bio_hash IS DISTINCT FROM stored.bio_hash),
+merges AS (
+    SELECT cadence, period_start, count(*) FILTER (is_merge AND is_new) AS inserted,
+           count(*) FILTER (is_merge AND NOT is_new) AS updated,
+           coalesce(sum(chars) FILTER (is_merge), 0)::BIGINT AS embedded_chars,
+           count(*) FILTER (NOT is_merge) AS stale_days
+    FROM periods LEFT JOIN outdated USING (cadence, period_start) GROUP BY ALL)
+SELECT * EXCLUDE (stale_days),
+       (sum(inserted) OVER (PARTITION BY cadence ORDER BY period_start))::BIGINT AS stored_rows,
+       stale_days
+FROM merges"""
+
+
+def encoder_evaluation(
+    spark: SparkSession, data_dir: str, candidate: embedding.Encoder = embedding.hashed_words
+) -> DataFrame:
+    """How well nearest artists agree in their tags, under the stored vectors and a candidate's."""
+    return compare_encoders(read_clean(spark, data_dir), _stored(spark, data_dir), candidate)
+
+
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact similarity search: the ten nearest stored vectors for each request."""
     return search.similar_artists(_stored(spark, data_dir), _requests(spark, data_dir))

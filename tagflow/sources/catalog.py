@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
 from tagflow.schemas import require_columns
-from tagflow.sources.stored import DELETED, AppendLog, KeyedTable
 
 
 def quoted(text: str) -> str:
@@ -11,55 +13,31 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def enter(table: AppendLog | KeyedTable, name: str, properties: Mapping[str, str]) -> None:
-    """Create the catalog entry if it is absent, and have it show the table's current rows.
+def files_sql(file_format: str, path: str) -> str:
+    """Files as a table in SQL. Unlike those of a catalog table, they are listed for every query."""
+    return f"{file_format}.`{path.replace('`', '``')}`"
+
+
+def no_rows_sql(schema: StructType) -> str:
+    """A query with these columns that returns nothing."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return f"SELECT {', '.join(nulls)} WHERE false"
+
 
-    A log is an external table. A keyed table is a view over its current folders, so that a merge
-    shows at once without a rewrite. Another schema raises SchemaMismatch and is left as it is.
-    """
-    spark, is_view = table.spark, isinstance(table, KeyedTable)
-    table.check_schema()
-    if is_view and not table.exists():
-        table.compact()
+def enter_view(
+    spark: SparkSession, name: str, query: str, schema: StructType, properties: Mapping[str, str]
+) -> None:
+    """Create a persistent view, or redefine it. Another schema raises SchemaMismatch and stays."""
     if spark.catalog.tableExists(name):
-        require_columns(spark.table(name).schema, table.schema, name)
-        update(table, name)
-    elif is_view:
-        spark.sql(f"CREATE VIEW {name} AS {_current_rows(table)}")
+        require_columns(spark.table(name).schema, schema, name)
+        redefine_view(spark, name, query)
     else:
-        table.folder.create()
-        spark.sql(
-            f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(table.folder.uri)}"
-        )
+        spark.sql(f"CREATE VIEW {name} AS {query}")
     if properties:
         listed = ", ".join(f"{quoted(key)} = {quoted(value)}" for key, value in properties.items())
-        spark.sql(f"ALTER {'VIEW' if is_view else 'TABLE'} {name} SET TBLPROPERTIES ({listed})")
-
-
-def update(table: AppendLog | KeyedTable, name: str) -> None:
-    """Have an existing entry show what has just been written."""
-    if isinstance(table, KeyedTable):
-        table.spark.sql(f"ALTER VIEW {name} AS {_current_rows(table)}")
-    else:
-        table.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(table.folder.uri)}")
-        table.spark.catalog.refreshTable(name)
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({listed})")
 
 
-def _current_rows(table: KeyedTable) -> str:
-    """What `KeyedTable.read` returns, as SQL."""
-    full, *change_sets = (f"parquet.`{path.replace('`', '``')}`" for path in table.current_paths())
-    columns, key = ", ".join(table.schema.names), f"struct({', '.join(table.key)})"
-    if not change_sets:
-        return f"SELECT {columns} FROM {full}"
-    changes = " UNION ALL ".join(
-        f"SELECT {columns}, {DELETED}, {key} AS _key, {number} AS _number FROM {source}"
-        for number, source in enumerate(change_sets)
-    )
-    return f"""
-        SELECT {columns} FROM {full} ANTI JOIN (SELECT _key FROM ({changes})) ON {key} = _key
-        UNION ALL
-        SELECT {columns}
-        FROM (SELECT *, row_number() OVER (PARTITION BY _key ORDER BY _number DESC) AS _age
-              FROM ({changes}))
-        WHERE _age = 1 AND NOT {DELETED}"""
+def redefine_view(spark: SparkSession, name: str, query: str) -> None:
+    """Change what a view shows, in one step and for every session."""
+    spark.sql(f"ALTER VIEW {name} AS {query}")

@@ -1,6 +1,7 @@
 """Folder operations on whichever file system Spark is configured for."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,16 @@ class Folder:
         """Whether the path is a file, or a folder with an entry that Spark would read."""
         return any(self._entries())
 
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file. One that exists is never overwritten."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def _entries(self) -> Iterator[str]:
         for status in self._fs.listStatus(self._path) if self.exists() else ():
             if not (name := status.getPath().getName()).startswith(("_", ".")):
@@ -71,6 +82,11 @@ class OwnFolder(Folder):
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
+    def remove_entry(self, name: str) -> None:
+        """Remove one of the things that this run has written into the folder."""
+        if name in self.names():
+            self._fs.delete((self / name)._path, True)
+
     def remove_at_exit(self) -> None:
         """Create the folder now and have it removed when the application ends."""
         self.create()

@@ -5,28 +5,27 @@ leaves the table as it was. Appends and merges carry a batch name, and one that
 not written again, so a job or stream can be restarted. A table has one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Callable, Collection, Iterable, Sequence
-from copy import copy
+from collections.abc import Callable, Collection, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagflow.schemas import FLAG, require_columns
-from tagflow.sources.buckets import bucket_names, bucketed_writer, paths_holding
+from tagflow.sources.catalog import files_sql, no_rows_sql
 from tagflow.sources.folders import Folder, OwnFolder
-from tagflow.sources.tables import empty_table, scan_parquet
+from tagflow.sources.tables import empty_table
 
 DELETED = "deleted"
-# Changed keys up to this size are broadcast, which spares a read the shuffle of the whole table.
-MAX_BROADCAST_KEY_BYTES = 32 * 1024 * 1024
-_KEY_OVERHEAD_BYTES = 32
 
-# The versions that this run has written, by path. No others are ever removed.
+_PROPERTIES = "_properties.json"
+
+# The folders that this run has published, by path. No others are ever removed.
 _written: dict[str, OwnFolder] = {}
 
 
@@ -35,25 +34,23 @@ def new_batch_name() -> str:
     return uuid4().hex
 
 
-def _checked_name(batch: str | None) -> str:
+def checked_name(batch: str | None) -> str:
+    """The batch's name, or a new one."""
     if batch and not re.fullmatch(r"[\w.-]+", batch):
         raise ValueError(f"a batch name becomes a folder name, which {batch!r} cannot")
     return batch or new_batch_name()
 
 
-class _ParquetTable:
+class StoredTable:
+    """A folder with a declared schema, to which each write adds one sub-folder."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self._home = Folder(spark, path)
+        self.folder = Folder(spark, path)
         self.schema = schema
         self.after_write: Callable[[], None] = lambda: None
         self._schema_checked = False
 
-    @property
-    def folder(self) -> Folder:
-        """Where the table's current contents lie."""
-        return self._home
-
     def exists(self) -> bool:
         """Whether anything has been stored."""
         return self.folder.holds_data()
@@ -63,12 +60,22 @@ class _ParquetTable:
         if not self._schema_checked:
             newest_first = (self.folder / name for name in reversed(self.folder.names()))
             if filled := next(filter(Folder.holds_data, newest_first), None):
-                scan_parquet(self.spark, self.schema, filled.path)
+                found = self.spark.read.parquet(filled.path).schema
+                require_columns(found, self.schema, filled.path)
             self._schema_checked = True
 
+    def rows_sql(self) -> str:
+        """A query for the current rows, by which a view can show them."""
+        if not self.exists():
+            return no_rows_sql(self.schema)
+        return f"SELECT {', '.join(self.schema.names)} FROM {files_sql('parquet', self.folder.uri)}"
+
     def _path(self, name: str) -> str:
         return f"{self.folder.path}/{name}"
 
+    def _own(self, name: str) -> OwnFolder | None:
+        return _written.get(self._path(name))
+
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
         if not paths:
             return empty_table(self.spark, schema)
@@ -76,35 +83,38 @@ class _ParquetTable:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write_hidden(
-        self, rows: DataFrame, schema: StructType, key: Sequence[str] = (), buckets: int = 1
-    ) -> tuple[OwnFolder, int, int]:
-        """Write rows out of sight, refusing null keys. Also counts them and their key bytes."""
+        self, rows: DataFrame, schema: StructType, filled: Sequence[str] = (), **partitions: Column
+    ) -> tuple[OwnFolder, int]:
+        """Write and count rows out of sight. The expressions in `filled` must not be null."""
         self.check_schema()
         require_columns(rows.schema, schema, f"rows for {self.folder.path}")
         hidden, written = OwnFolder(self.folder, "_pending"), Observation()
-        parts = [F.expr(part) for part in key]
-        size = F.octet_length(F.concat_ws("", *(part.cast("string") for part in parts)))
-        observed = rows.select(schema.names).observe(
-            written,
-            F.count("*").alias("*"),
-            F.sum(size + _KEY_OVERHEAD_BYTES).alias("*bytes"),
-            *(F.count(part).alias(name) for name, part in zip(key, parts)),
-        )
-        writer = bucketed_writer(observed, parts[0], buckets) if key else observed.write
-        writer.parquet(hidden.path)
+        rows = rows.select(schema.names)
+        if partitions:
+            rows = rows.withColumns(partitions).hint("rebalance", *partitions)
+        counted = rows.observe(written, *(F.expr(f"count({e})").alias(e) for e in ("*", *filled)))
+        counted.write.partitionBy(list(partitions)).parquet(hidden.path)
         if not hidden.holds_data():
-            empty_table(self.spark, schema).write.parquet(hidden.path, mode="append")
-            return hidden, 0, 0
+            return hidden, 0
         counts = written.get
-        for part in key:
+        for part in filled:
             if counts[part] < counts["*"]:
                 hidden.remove()
                 raise ValueError(f"{part} must not be null in {self.folder.path}")
-        return hidden, counts["*"], counts["*bytes"] or 0
+        return hidden, counts["*"]
+
+    def _publish(self, hidden: OwnFolder, name: str) -> None:
+        hidden.publish(self.folder / name)
+        _written[hidden.path] = hidden
+        self.after_write()
 
+    def _discard(self, name: str) -> None:
+        if own := _written.pop(self._path(name), None):
+            own.remove()
 
-class AppendLog(_ParquetTable):
-    """A table that only grows, by one sub-folder per batch. Any Parquet reader can read it."""
+
+class AppendLog(StoredTable):
+    """A table that grows by one sub-folder per batch. Any Parquet reader can read it."""
 
     _PREFIX = "batch="
 
@@ -127,51 +137,43 @@ class AppendLog(_ParquetTable):
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return how many. An empty or already stored batch writes nothing."""
-        target = self.folder / f"{self._PREFIX}{_checked_name(batch)}"
-        if target.exists():
+        batch = checked_name(batch)
+        if self.has_batch(batch):
+            self.after_write()
             return 0
-        hidden, count, _ = self._write_hidden(rows, self.schema)
+        hidden, count = self._write_hidden(rows, self.schema)
         if count:
-            hidden.publish(target)
-            self.after_write()
+            self._publish(hidden, self._PREFIX + batch)
         else:
             hidden.remove()
         return count
 
+    def discard_before(self, batch: str) -> None:
+        """Free the batches with smaller names, as far as this run has written them."""
+        for name in self.batches():
+            if name < batch:
+                self._discard(self._PREFIX + name)
+
 
 class _Version(NamedTuple):
-    number: int
+    number: str
     kind: str
-    key_bytes: int
     batch: str
 
-    @classmethod
-    def parse(cls, name: str) -> "_Version":
-        number, kind, key_bytes, batch = name.split(".", 3)
-        return cls(int(number), kind, int(key_bytes), batch)
-
     @property
     def name(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.key_bytes}.{self.batch}"
+        return ".".join(self)
 
 
-def _layers_of(versions: Iterable[_Version]) -> tuple[_Version | None, list[_Version]]:
-    """The last full copy and the change sets that apply to it."""
-    full, change_sets = None, []
-    for version in versions:
-        if version.kind == "full":
-            full, change_sets = version, []
-        else:
-            change_sets = [version] if version.kind == "folded" else [*change_sets, version]
-    return full, change_sets
+def _since_last_copy(versions: Sequence[_Version]) -> Sequence[_Version]:
+    return versions[max((n for n, v in enumerate(versions) if v.kind == "full"), default=0) :]
 
 
-class KeyedTable(_ParquetTable):
+class KeyedTable(StoredTable):
     """A table with one row per key: a full copy, followed by folders of changed rows.
 
-    A merge writes only what changed. After `max_change_sets` merges the changes are folded into
-    one set, or into a new full copy once they have grown to half its size. `key` holds SQL
-    expressions over the columns.
+    A merge writes only what changed, and every `max_change_sets` merges are followed by a new full
+    copy. `key` holds SQL expressions over the columns.
     """
 
     def __init__(
@@ -180,132 +182,119 @@ class KeyedTable(_ParquetTable):
         path: str,
         schema: StructType,
         key: Sequence[str],
-        max_change_sets: int = 12,
+        max_change_sets: int = 24,
     ):
         super().__init__(spark, path, schema)
         self.key = tuple(key)
         self.max_change_sets = max_change_sets
         self._change_schema = StructType(list(schema)).add(DELETED, FLAG)
-        self._buckets = 1
-
-    def in_buckets(self, buckets: int) -> "KeyedTable":
-        """The same table, written in buckets of the first key, which reads can then skip."""
-        table = copy(self)
-        table._buckets = buckets
-        return table
 
     def batches(self) -> list[str]:
         """The names of the stored batches, oldest first."""
         return list(dict.fromkeys(version.batch for version in self._versions()))
 
+    def last_batch(self) -> str:
+        """The name of the last write, which is empty before the first."""
+        return next((version.batch for version in reversed(self._versions())), "")
+
     def has_batch(self, batch: str) -> bool:
         """Whether the batch is stored. One that changed nothing never is."""
         return batch in self.batches()
 
-    def read(self, before: str | None = None, slots: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the named batch was stored.
-
-        Given the `slots_of` some first keys, buckets without any of these are not read. Rows of
-        other keys may then be missing or out of date, and are for the caller to drop.
-        """
-        full, change_sets = self._layers(before)
-        if full is None:
-            return empty_table(self.spark, self.schema)
-        rows = self._scan(self.schema, *paths_holding(self.folder / full.name, slots))
-        paths = [path for v in change_sets for path in paths_holding(self.folder / v.name, slots)]
-        if not paths:
-            return rows
-        keys = {f"_key{place}": F.expr(part) for place, part in enumerate(self.key)}
-        changes = self._scan(self._change_schema, *paths)
-        touched = changes.withColumns(keys).select(*keys)
-        if sum(version.key_bytes for version in change_sets) <= MAX_BROADCAST_KEY_BYTES:
-            touched = F.broadcast(touched)
-        untouched = rows.withColumns(keys).join(touched, list(keys), "left_anti")
-        newest = self._newest(changes) if len(change_sets) > 1 else changes
-        changed = newest.where(~F.col(DELETED))
-        return untouched.select(self.schema.names).unionByName(changed.select(self.schema.names))
+    def properties(self) -> dict:
+        """What writers have noted about the rows. It is published in the same step as they are."""
+        for version in self._versions()[-1:]:
+            if (noted := self.folder / version.name / _PROPERTIES).exists():
+                return json.loads(noted.read_text())
+        return {}
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the named batch was stored."""
+        versions = _since_last_copy(self._versions(before))
+        if len(versions) < 2:
+            return self._scan(self.schema, *(self._path(version.name) for version in versions))
+        self.check_schema()
+        return self.spark.sql(self.rows_sql(before))
+
+    def rows_sql(self, before: str | None = None) -> str:
+        names = [version.name for version in _since_last_copy(self._versions(before))]
+        if not names:
+            return no_rows_sql(self.schema)
+        columns, key = ", ".join(self.schema.names), f"struct({', '.join(self.key)})"
+        copied = f"SELECT {columns} FROM {files_sql('parquet', f'{self.folder.uri}/{names[0]}')}"
+        if len(names) == 1:
+            return copied
+        changed = files_sql("parquet", f"{self.folder.uri}/{{{','.join(names[1:])}}}")
+        return f"""
+            WITH changes AS (SELECT *, {key} AS _key, _metadata.file_path AS _file FROM {changed})
+            {copied} ANTI JOIN (SELECT _key FROM changes) ON {key} = _key
+            UNION ALL
+            SELECT {columns}
+            FROM (SELECT *, row_number() OVER (PARTITION BY _key ORDER BY _file DESC) AS _age
+                  FROM changes)
+            WHERE _age = 1 AND NOT {DELETED}"""
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that a batch wrote, with `deleted` telling removals from upserts."""
-        version = next((v for v in self._versions() if v.batch == batch), None)
-        if version is None:
-            return empty_table(self.spark, self._change_schema)
-        rows = self._scan(self._change_schema, self._path(version.name))
-        return rows.withColumn(DELETED, F.lit(False)) if version.kind == "full" else rows
+        names = [version.name for version in self._versions() if version.batch == batch]
+        return self._scan(self._change_schema, *map(self._path, names[:1])).fillna({DELETED: False})
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Store `rows` as the whole table and return their number."""
-        return self._store(rows, self.schema, "full", _checked_name(batch))
+    def replace(
+        self, rows: DataFrame, batch: str | None = None, properties: dict | None = None
+    ) -> int:
+        """Store `rows` as the whole table and return their number. Properties stay unless given."""
+        return self._store(rows, "full", checked_name(batch), properties)
 
     def merge(
-        self, rows: DataFrame, batch: str | None = None, deleted: Column | None = None
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        deleted: Column | None = None,
+        properties: dict | None = None,
     ) -> int:
         """Upsert rows by key, removing the keys of those for which `deleted` holds.
 
         Returns the number of rows written, which is 0 for a batch that is already stored.
         """
-        batch = _checked_name(batch)
+        batch = checked_name(batch)
         if self.has_batch(batch):
+            self.after_write()
             return 0
         changes = rows.withColumn(DELETED, F.lit(False) if deleted is None else deleted)
-        full, change_sets = self._layers()
-        if full is None:
-            return self.replace(changes.where(~F.col(DELETED)), batch)
-        count = self._store(changes, self._change_schema, "changes", batch)
-        if count and len(change_sets) + 1 >= self.max_change_sets:
-            self._fold(batch)
+        if not self.exists():
+            return self.replace(changes.where(~F.col(DELETED)), batch, properties)
+        count = self._store(changes, "changes", batch, properties)
+        if len(_since_last_copy(self._versions())) > self.max_change_sets:
+            self.replace(self.read(), self.last_batch())
         return count
 
-    def compact(self) -> None:
-        """Store the current rows as a single full copy."""
-        self.replace(self.read(), next(reversed(self.batches()), None))
-
-    def is_bucketed(self) -> bool:
-        """Whether reads can skip parts of the full copy."""
-        full, _ = self._layers()
-        return full is not None and bool(bucket_names(self.folder / full.name))
-
-    def current_paths(self) -> list[str]:
-        """The folders of the full copy and of the change sets after it."""
-        full, change_sets = self._layers()
-        return [(self.folder / version.name).uri for version in (full, *change_sets) if version]
-
     def superseded_paths(self) -> list[str]:
         """The folders that neither the current contents need nor the previous ones."""
-        versions = self._versions()
-        newest = max((n for n, v in enumerate(versions) if v.kind != "changes"), default=0)
-        full, change_sets = _layers_of(versions[:newest])
-        return [self._path(v.name) for v in versions[:newest] if v not in (full, *change_sets)]
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        by_age = Window.partitionBy(*map(F.expr, self.key)).orderBy(F.desc("_version"))
-        dated = changes.withColumn("_version", F.col("_metadata.file_path"))
-        return dated.withColumn("_age", F.row_number().over(by_age)).where(F.col("_age") == 1)
-
-    def _fold(self, batch: str) -> None:
-        full, change_sets = self._layers()
-        if 2 * sum(version.key_bytes for version in change_sets) >= full.key_bytes:
-            self.compact()
-        else:
-            changes = self._scan(self._change_schema, *(self._path(v.name) for v in change_sets))
-            self._store(self._newest(changes), self._change_schema, "folded", batch)
-
-    def _versions(self) -> list[_Version]:
-        return [_Version.parse(name) for name in self.folder.names()]
+        return [self._path(version.name) for version in self._superseded()]
 
-    def _layers(self, before: str | None = None) -> tuple[_Version | None, list[_Version]]:
-        return _layers_of(takewhile(lambda version: version.batch != before, self._versions()))
-
-    def _store(self, rows: DataFrame, schema: StructType, kind: str, batch: str) -> int:
-        hidden, count, key_bytes = self._write_hidden(rows, schema, self.key, self._buckets)
-        if kind == "changes" and not count:
+    def _superseded(self) -> Sequence[_Version]:
+        versions = self._versions()
+        for _ in ("current", "previous"):
+            versions = versions[: len(versions) - len(_since_last_copy(versions))]
+        return versions
+
+    def _versions(self, before: str | None = None) -> list[_Version]:
+        versions = (_Version(*name.split(".", 2)) for name in self.folder.names())
+        return list(takewhile(lambda version: version.batch != before, versions))
+
+    def _store(self, rows: DataFrame, kind: str, batch: str, properties: dict | None) -> int:
+        schema, noted = self.schema if kind == "full" else self._change_schema, self.properties()
+        properties = noted if properties is None else properties
+        hidden, count = self._write_hidden(rows, schema, self.key)
+        if kind == "changes" and not count and properties == noted:
             hidden.remove()
             return 0
-        number = max((version.number + 1 for version in self._versions()), default=0)
-        hidden.publish(self.folder / _Version(number, kind, key_bytes, batch).name)
-        _written[hidden.path] = hidden
-        self.after_write()
-        for path in self.superseded_paths():
-            if own := _written.pop(path, None):
-                own.remove()
+        if not hidden.holds_data():
+            empty_table(self.spark, schema).write.parquet(hidden.path, mode="append")
+        if properties:
+            (hidden / _PROPERTIES).write_text(json.dumps(properties))
+        number = max((int(version.number) + 1 for version in self._versions()), default=0)
+        self._publish(hidden, _Version(f"{number:010d}", kind, batch).name)
+        for version in self._superseded():
+            self._discard(version.name)
         return count

@@ -1,4 +1,7 @@
-"""Streams that report on the log as it grows: daily activity, and a feed of changes."""
+"""Streams that report on the log as it grows: daily activity, and a feed of changes.
+
+A retraction stops them. Started again on the stored log, they build their tables anew.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,34 +9,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagflow.functions.times import utc_date
 from tagflow.operators.changes import is_change
-from tagflow.operators.cleaning import artist_key, is_valid_observation, precedence, winner_type
-from tagflow.operators.history import CHANGE_EVENTS, enriched_observations, timeline_steps
-from tagflow.operators.series import Series
-from tagflow.operators.skew import prefilter
+from tagflow.operators.cleaning import artist_key, is_valid_observation
+from tagflow.operators.history import CHANGE_EVENTS
 from tagflow.plans.warehouse import ANALYTICS, Warehouse
-from tagflow.schemas import DATE, INSTANT, LONG, TEXT, columns
-from tagflow.sources.buckets import slots_of
-from tagflow.sources.scratch import write_scratch
+from tagflow.schemas import DATE, LONG, TEXT, columns
 from tagflow.sources.stored import KeyedTable
-from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates
+from tagflow.streaming.sinks import DEFAULT_LAG, batch_number, merge_updates, until_retraction
+from tagflow.streaming.state import revised_steps
 
 DAILY_ACTIVITY = columns(
     run_day=DATE, source=TEXT, row_count=LONG, invalid_rows=LONG, artists=LONG, runs=LONG
 )
-_TIMELINES = columns(artist_key=TEXT, run_ts=INSTANT, winner=winner_type("tags"))
-_ENTRY = ("artist_key", "run_ts")
+_GROUP = ["run_day", "source"]
 
 
 def activity_table(warehouse: Warehouse) -> KeyedTable:
     """The summary per day and source."""
     path = f"{warehouse.location}/{ANALYTICS}/daily_activity"
-    return KeyedTable(warehouse.spark, path, DAILY_ACTIVITY, ["run_day", "source"])
+    return KeyedTable(warehouse.spark, path, DAILY_ACTIVITY, _GROUP)
 
 
 def events_table(warehouse: Warehouse) -> KeyedTable:
     """The feed of audience jumps and tag changes."""
     path = f"{warehouse.location}/{ANALYTICS}/change_events"
-    return KeyedTable(warehouse.spark, path, CHANGE_EVENTS, _ENTRY)
+    return KeyedTable(warehouse.spark, path, CHANGE_EVENTS, ["artist_key", "run_ts"])
 
 
 def stream_daily_activity(
@@ -45,7 +44,25 @@ def stream_daily_activity(
     task. An aggregation notes instead when each artist and run of a day first and last arrived;
     those for which both are the current batch are new, and are added to the stored counts.
     """
-    summary, group = activity_table(warehouse), ["run_day", "source"]
+    summary = activity_table(warehouse)
+
+    def apply(updated: DataFrame, batch: str) -> None:
+        running, distinct = ("row_count", "invalid_rows"), ("artists", "runs")
+        counter, afresh = F.col("counter"), batch_number(batch) == 0
+        news = updated.groupBy(*_GROUP).agg(
+            *(F.max(F.when(counter == "rows", F.col(name))).alias(name) for name in running),
+            *(F.count_if((counter == name) & F.col("is_new")).alias(name) for name in distinct),
+        )
+        if not afresh:
+            stored = summary.read().select(*_GROUP, F.struct(*distinct).alias("stored"))
+            sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in distinct}
+            news = news.join(stored, _GROUP, "left").withColumns(sums)
+        merge_updates(news, summary, batch, afresh=afresh)
+
+    return until_retraction(log, _tallies, apply, warehouse, "activity_stream", lag)
+
+
+def _tallies(log: DataFrame) -> DataFrame:
     valid = is_valid_observation()
     members = F.create_map(
         F.lit("rows"),
@@ -55,7 +72,7 @@ def stream_daily_activity(
         F.lit("runs"),
         "run_id",
     )
-    tallies = (
+    return (
         log.select(
             utc_date("run_ts").alias("run_day"),
             F.coalesce("source", F.lit("unknown")).alias("source"),
@@ -64,7 +81,7 @@ def stream_daily_activity(
             F.explode(members).alias("counter", "member"),
         )
         .where(F.isnotnull("member"))
-        .groupBy(*group, "counter", "member")
+        .groupBy(*_GROUP, "counter", "member")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~F.col("valid")).alias("invalid_rows"),
@@ -72,59 +89,19 @@ def stream_daily_activity(
         )
     )
 
-    def apply(updated: DataFrame, batch: str) -> None:
-        running, distinct = ("row_count", "invalid_rows"), ("artists", "runs")
-        counter = F.col("counter")
-        news = updated.groupBy(*group).agg(
-            *(F.max(F.when(counter == "rows", F.col(name))).alias(name) for name in running),
-            *(F.count_if((counter == name) & F.col("is_new")).alias(name) for name in distinct),
-        )
-        stored = summary.read().select(*group, F.struct(*distinct).alias("stored"))
-        totals = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in distinct}
-        merge_updates(news.join(stored, group, "left").withColumns(totals), summary, batch)
-
-    return for_each_batch(tallies, apply, warehouse.state_path("activity_stream"), lag)
-
 
 def stream_change_events(
     log: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG
 ) -> StreamingQuery:
     """Keep the change feed current, revising or withdrawing events when sightings arrive late.
 
-    Timelines are kept in a table. A new or displaced entry can affect only its own event and that
-    of the entry after it, so only those are written.
+    Timelines are kept in the state store. A new or displaced entry can affect only its own event
+    and that of the entry after it, so only those are written.
     """
-    events = events_table(warehouse)
-    timelines = warehouse.state_table("timelines", _TIMELINES, _ENTRY)
-
-    def apply(rows: DataFrame, batch: str) -> None:
-        arrived = write_scratch(
-            enriched_observations(rows)
-            .groupBy(artist_key(), "run_ts")
-            .agg(F.max(precedence("tags")).alias("arrived")),
-            slots=slots_of("artist_key"),
-        )
-        stored = timelines.read(slots=arrived.measured["slots"])
-        touched = arrived.rows.select("artist_key")
-        known = prefilter(stored, F.col("artist_key"), touched, arrived.count)
-        entries = write_scratch(
-            known.join(arrived.rows, list(_ENTRY), "full").select(
-                *_ENTRY,
-                F.greatest("winner", "arrived").alias("winner"),
-                F.isnotnull("winner").alias("was_known"),
-                (~F.greatest("winner", "arrived").eqNullSafe(F.col("winner"))).alias("is_new"),
-            )
-        )
-        flags = ("was_known", "is_new")
-        series = Series.drawn_from(entries.rows, ["artist_key"], "run_ts")
-        flagged = entries.rows.select("artist_key", "winner.*", *flags)
-        steps = timeline_steps(flagged, series, *flags)
-        listed = F.isnotnull("previous") & is_change()
-        revised = (F.col("is_new") | F.col("previous.is_new")) & (listed | F.col("was_known"))
-        # The timelines go last: once they hold the batch, a replay finds nothing new in it.
-        events.merge(steps.where(revised), batch, deleted=~listed)
-        timelines.merge(entries.rows.where("is_new"), batch)
-        arrived.discard()
-        entries.discard()
-
-    return for_each_batch(log, apply, warehouse.state_path("event_stream"), lag)
+    events, listed = events_table(warehouse), F.isnotnull("previous_ts") & is_change()
+
+    def apply(steps: DataFrame, batch: str) -> None:
+        revised = steps.where(listed | F.col("was_known"))
+        merge_updates(revised, events, batch, deleted=~listed, afresh=batch_number(batch) == 0)
+
+    return until_retraction(log, revised_steps, apply, warehouse, "event_stream", lag)

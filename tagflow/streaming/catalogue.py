@@ -1,17 +1,12 @@
-"""Streams that keep a warehouse's derived tables current as the log grows.
+"""Streams that keep a warehouse's derived tables current as the log changes.
 
 The winner of an artist depends on its rows' times and never on their arrival, so there are no
-watermarks: no row is too late. State is one row per artist.
+watermarks: no row is too late. Given the stream of a stored log, each also follows its retractions.
 """
 
-from collections.abc import Callable
-from datetime import UTC, datetime
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tagflow.operators.cleaning import (
     describe_winners,
@@ -19,27 +14,18 @@ from tagflow.operators.cleaning import (
     tagged_or_seed,
     valid_observations,
 )
-from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, as_measurements, metric_totals
-from tagflow.operators.skew import prefilter
-from tagflow.operators.vectors.embedding import Encoder, hashed_words, outdated_bios, vector_rows
-from tagflow.plans.incremental import CLEAN, PAIRS, IncrementalRefresh
-from tagflow.plans.migration import require_encoder
-from tagflow.plans.running_metrics import clean_totals, log_totals
-from tagflow.plans.warehouse import Warehouse
-from tagflow.schemas import ARTISTS_RAW
-from tagflow.sources.buckets import slots_of
-from tagflow.sources.scratch import write_scratch
-from tagflow.sources.stored import AppendLog
-from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates
-
-Clock = Callable[[], datetime]
-
-
-def _now() -> datetime:
-    return datetime.now(UTC)
+from tagflow.operators.differences import SIGN
+from tagflow.operators.vectors.embedding import Encoder, hashed_words
+from tagflow.plans.embeddings import merge_changed_artists, require_encoder
+from tagflow.plans.warehouse import CLEAN, PAIRS, Warehouse
+from tagflow.sources.run_log import RunLog
+from tagflow.streaming.follower import Clock, LogFollower, utc_now
+from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates, until_retraction
+from tagflow.streaming.state import signed_changes
 
 
 def _changed_winners(log: DataFrame) -> DataFrame:
+    """Where no row is ever taken back, Spark's own aggregation does without Python."""
     return describe_winners(latest_per_artist(valid_observations(log)))
 
 
@@ -47,74 +33,55 @@ def stream_artists_clean(
     log: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG
 ) -> StreamingQuery:
     """Keep the clean table current. A batch reads and writes only the artists that it touches."""
+    if RunLog.behind(log):
+        return LogFollower(warehouse, [CLEAN], measure=False).start(log, lag)
 
     def apply(winners: DataFrame, batch: str) -> None:
         merge_updates(winners, warehouse.clean, batch, deleted=~tagged_or_seed())
 
-    return for_each_batch(_changed_winners(log), apply, warehouse.state_path("clean_stream"), lag)
+    return until_retraction(log, _changed_winners, apply, warehouse, "clean_stream", lag)
 
 
 def stream_tag_co_occurrence(
     log: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG
 ) -> StreamingQuery:
     """Keep the pair table current, taking back what retagged or removed artists had added."""
-    refresh = IncrementalRefresh(warehouse, [PAIRS])
-    return for_each_batch(log, refresh.apply, warehouse.state_path("pair_stream"), lag)
+    return LogFollower(warehouse, [PAIRS], measure=False).start(log, lag)
 
 
-def stream_catalogue(
-    sightings: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG
+def stream_metrics(
+    log: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG, clock: Clock = utc_now
 ) -> StreamingQuery:
-    """Append arriving rows to the warehouse's log, and keep both derived tables current.
+    """After each change to the log, measure the attached metrics over everything received so far.
 
-    Its state is that of incremental batches, so it can take turns with them and full refreshes.
+    This stream keeps the clean table current itself, so it takes the place of
+    `stream_artists_clean`.
     """
-    refresh = IncrementalRefresh(warehouse)
+    return LogFollower(warehouse, [CLEAN], clock=clock).start(log, lag)
 
-    def apply(rows: DataFrame, batch: str) -> None:
-        warehouse.log.append(rows, batch)
-        refresh.catch_up()
 
-    return for_each_batch(sightings, apply, warehouse.state_path("catalogue_stream"), lag)
+def stream_derived_tables(
+    log: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG, clock: Clock = utc_now
+) -> StreamingQuery:
+    """Keep both derived tables current, and measure the attached metrics after each change."""
+    return LogFollower(warehouse, clock=clock).start(log, lag)
 
 
-def stream_metrics(
-    log: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG, clock: Clock = _now
+def stream_catalogue(
+    sightings: DataFrame, warehouse: Warehouse, lag: str | None = DEFAULT_LAG
 ) -> StreamingQuery:
-    """After each batch with rows, measure the attached metrics over everything received so far.
+    """Append arriving rows to the warehouse's log, and have both derived tables catch up with it.
 
-    This stream keeps the clean table current itself, so it takes the place of
-    `stream_artists_clean`. Additive metrics, as all standard ones are, come from running totals.
-    Any other reads its whole table after each batch; log rows are retained only in its columns.
+    Its state is that of incremental batches, so it can take turns with them and full refreshes.
     """
-    refresh = IncrementalRefresh(warehouse, [CLEAN])
-    of_log, of_clean = (
-        [m for m in warehouse.metrics if m.table_name == name and m.metric.additive]
-        for name in (LOG_TABLE, CLEAN_TABLE)
-    )
-    others = [m for m in warehouse.metrics if m not in of_log + of_clean]
-    watched = {name for m in others if m.table_name == LOG_TABLE for name in ("run_id", *m.columns)}
-    schema = StructType([field for field in ARTISTS_RAW if field.name in watched])
-    received = AppendLog(warehouse.spark, warehouse.state_path("measured_rows"), schema)
+    if RunLog.behind(sightings):
+        raise ValueError("these rows are in a log already; use stream_derived_tables")
 
     def apply(rows: DataFrame, batch: str) -> None:
-        if rows.isEmpty():
-            return
-        now, totals = clock(), []
-        merged = refresh.apply(rows, batch)
-        if watched:
-            received.append(rows, batch)
-        if of_log:
-            totals.append(log_totals(warehouse, of_log, rows, batch))
-        if of_clean:
-            totals.append(clean_totals(warehouse, of_clean, merged))
-        if others:
-            tables = {LOG_TABLE: received.read(), CLEAN_TABLE: warehouse.clean.read()}
-            totals.append(metric_totals(tables, others))
-        measured = as_measurements(reduce(DataFrame.unionByName, totals), now, warehouse.metrics)
-        warehouse.measurements.append(measured.coalesce(1), batch)
-
-    return for_each_batch(log, apply, warehouse.state_path("metric_stream"), lag)
+        warehouse.log.append(rows, batch)
+        LogFollower(warehouse).catch_up()
+
+    return for_each_batch(sightings, apply, warehouse.state_path("catalogue_stream"), lag)
 
 
 def stream_embedding_merge(
@@ -122,22 +89,21 @@ def stream_embedding_merge(
     warehouse: Warehouse,
     lag: str | None = DEFAULT_LAG,
     encoder: Encoder = hashed_words,
-    clock: Clock = _now,
+    clock: Clock = utc_now,
 ) -> StreamingQuery:
-    """Keep the vector table current, embedding only the biographies that a batch changes."""
-    require_encoder(warehouse, encoder)
-    table = warehouse.embeddings.in_buckets(warehouse.buckets)
-    if warehouse.buckets > 1 and table.exists() and not table.is_bucketed():
-        table.compact()
+    """Keep the vector table current, embedding only the biographies that a batch changes.
 
-    def apply(winners: DataFrame, batch: str) -> None:
-        bios = winners.where(tagged_or_seed()).select("artist_name", "bio_summary", "run_id")
-        touched = write_scratch(bios, slots=slots_of("artist_name"))
-        names = touched.rows.select("artist_name")
-        stored = table.read(slots=touched.measured["slots"])
-        known = prefilter(stored, F.col("artist_name"), names, touched.count)
-        table.merge(vector_rows(outdated_bios(touched.rows, known), clock(), encoder), batch)
-        touched.discard()
-
-    checkpoint = warehouse.state_path("embedding_stream")
-    return for_each_batch(_changed_winners(log), apply, checkpoint, lag)
+    The encoder is checked before every batch, so a migration ends a stream of the earlier one.
+    """
+    require_encoder(warehouse.embeddings, encoder)
+
+    def apply(clean_rows: DataFrame, batch: str) -> None:
+        merge_changed_artists(warehouse.embeddings, clean_rows, clock(), encoder)
+
+    def clean_rows(rows: DataFrame) -> DataFrame:
+        return _changed_winners(rows).where(tagged_or_seed())
+
+    if not RunLog.behind(log):
+        return until_retraction(log, clean_rows, apply, warehouse, "embedding_stream", lag)
+    added = signed_changes(log).where(F.col(SIGN) > 0)
+    return for_each_batch(added, apply, warehouse.state_path("embedding_follower"), lag)

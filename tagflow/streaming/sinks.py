@@ -3,15 +3,26 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagflow.plans.warehouse import Warehouse
+from tagflow.sources.folders import Folder
+from tagflow.sources.journal import Journal
+from tagflow.sources.run_log import POSITION, RESETS, RunLog
 from tagflow.sources.stored import KeyedTable
 
 DEFAULT_LAG = "1 hour"
 
+Apply = Callable[[DataFrame, str], object]
+
+
+class StaleState(RuntimeError):
+    """A stream's state no longer matches the log or the tables, so the stream must not go on."""
+
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], checkpoint: str, lag: str | None
+    stream: DataFrame, apply: Apply, checkpoint: str, lag: str | None
 ) -> StreamingQuery:
     """Start calling `apply` with each batch and a name that is the same if the batch is replayed.
 
@@ -27,12 +38,64 @@ def for_each_batch(
     return writer.trigger(**trigger).foreachBatch(run).start()
 
 
+def batch_number(batch: str) -> int:
+    """Which batch of its stream a name belongs to, from 0."""
+    return int(batch.rpartition("-")[2])
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a stream without a lag. It does not outlive a caller that is interrupted."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def until_retraction(
+    log: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    apply: Apply,
+    warehouse: Warehouse,
+    name: str,
+    lag: str | None,
+) -> StreamingQuery:
+    """As `for_each_batch`, for an aggregation of log rows whose state cannot take a row back.
+
+    The first batch after a retraction raises StaleState. Started again, a stream of a stored log
+    begins a new state from its first entry. Any other source may still hold the retracted rows, so
+    its stream goes on being refused.
+    """
+    if stored := RunLog.behind(log):
+        since = log.schema[POSITION].metadata["last_correction"]
+        log, name = log.where(~F.col(RESETS)), f"{name}_after_{since}"
+    else:
+        stored = warehouse.log
+        origin = Journal(Folder(warehouse.spark, warehouse.state_path(f"starts/{name}")))
+        if not origin.last():
+            origin.append({"last_correction": stored.last_correction()})
+        since = origin.last()["last_correction"]
+
+    def guarded(rows: DataFrame, batch: str) -> None:
+        if stored.last_correction() != since:
+            raise StaleState(f"runs were retracted from {stored.folder.path} under this stream")
+        apply(rows, batch)
+
+    return for_each_batch(aggregate(log), guarded, warehouse.state_path(name), lag)
+
+
 def merge_updates(
-    rows: DataFrame, table: KeyedTable, batch: str, deleted: Column | None = None
+    rows: DataFrame,
+    table: KeyedTable,
+    batch: str,
+    deleted: Column | None = None,
+    afresh: bool = False,
 ) -> None:
-    """Merge a batch of rows that a streaming aggregation has updated into a keyed table."""
+    """Merge what a stateful stream has updated into a table or, if `afresh`, replace the table."""
     if table.has_batch(batch):
-        # The aggregation commits its state only if the replayed batch is read again.
+        # The stream commits its state only if the replayed batch is read again.
         rows.write.format("noop").mode("append").save()
+        table.after_write()
+    elif afresh:
+        table.replace(rows if deleted is None else rows.where(~deleted), batch)
     else:
         table.merge(rows, batch, deleted)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tagflow.schemas import INPUT_TABLES
 from tagflow.sources.folders import Folder
+from tagflow.sources.run_log import RunLog
 from tagflow.sources.scratch import write_scratch
 from tagflow.sources.tables import scan_table, table_path
 
@@ -16,7 +17,12 @@ _REPLAY_FILE_BYTES = 8 * 1024 * 1024
 def stream_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files in a folder and its sub-folders, including those that arrive later."""
+    """The Parquet files in a folder and its sub-folders, including those that arrive later.
+
+    The folder of a stored log is read by `RunLog.stream`, so that its corrections are seen too.
+    """
+    if RunLog.lies_in(Folder(spark, path)):
+        return RunLog(spark, path).stream(files_per_batch)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

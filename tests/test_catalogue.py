@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tagflow.operators.cleaning import artists_clean, clean_without_text
 from tagflow.operators.cooccurrence import pair_up, tag_co_occurrence
-from tagflow.operators.policy import PAIR_VISIBILITY, RowPolicy, apply_row_policy, use_role
 from tagflow.sources.tables import scan_table
 from tests.comparison import assert_same_rows
 from tests.rows import sighting, table, tuples
@@ -62,19 +61,3 @@ def test_long_lists_count_in_full(spark):
     tags = [f"tag{number}" for number in range(300)]
     log = table(spark, [sighting(name, tags=[*tags, name]) for name in "abc"])
     assert tag_co_occurrence(artists_clean(log)).count() == 300 * 299 // 2
-
-
-def test_policy_view_follows_the_role_on_every_read(spark):
-    apply_row_policy(spark.range(9, 11).toDF("artist_count"), PAIR_VISIBILITY, "guarded")
-    seen = {}
-    for role in ("ACCOUNTADMIN", "accountadmin", "x' OR true --", None):
-        use_role(spark, role)
-        seen[role] = spark.sql("SELECT * FROM guarded").count()
-    assert list(seen.values()) == [2, 1, 1, 1]
-
-
-def test_users_can_attach_their_own_policy(spark):
-    owned = RowPolicy("{role} = {0} AND {1} > 100", ("source", "listeners"))
-    apply_row_policy(table(spark, LOG), owned, "own_rows")
-    use_role(spark, "chart_seed")
-    assert tuples(spark.table("own_rows"), "artist_name") == [("Eps",)]

@@ -4,7 +4,7 @@ import pytest
 
 from tagflow import cli
 from tagflow.config import EMBEDDING_DIMS
-from tagflow.plans.migration import EncoderMismatch
+from tagflow.plans.embeddings import EncoderMismatch
 from tests.rows import day, sighting, table, write_tables
 
 
@@ -51,17 +51,31 @@ def other_encoder(texts):
     return [[1.0] * EMBEDDING_DIMS for _ in texts]
 
 
-def test_upkeep_commands_work_on_the_stored_tables(spark, run, warehouse, tmp_path):
+def test_upkeep_commands_work_on_the_stored_tables(spark, run, warehouse, tmp_path, monkeypatch):
     rows = [sighting("A", bio_summary="loud"), sighting("B", run_id="bad")]
-    warehouse.log.append(table(spark, rows))
+    warehouse.log.append(table(spark, rows), "first")
+    monkeypatch.setattr("tagflow.sources.stored._written", {})
     location = ("--location", warehouse.location)
     run("refresh", *location)
     assert warehouse.clean.read().count() == 2
     run("retract", *location, "--runs", "bad")
-    assert run("superseded", *location)[1] == f"{warehouse.location}/raw/artists_raw\n"
+    replaced = f"{warehouse.log.folder.path}/entry=0000000001_append_first/run_date=2025-01-01"
+    assert run("superseded", *location)[1] == f"{replaced}\n"
+    run("stream", "derived", *location, "--once")
     data = ("--data", write_tables(tmp_path / "input", api_responses=[]))
     assert run("merge", *data, *location) == (0, "stored 1 artists\n")
-    run("embed", *location)
+    run("embed", *location, "--missing-only")
+    assert "candidate" in run("evaluate", *location, "--encoder", f"{__name__}:other_encoder")[1]
     run("migrate", *location, "--encoder", f"{__name__}:other_encoder")
     with pytest.raises(EncoderMismatch, match="other_encoder"):
         run("embed", *location)
+
+
+def test_roles_and_policies_are_managed_by_command(run, warehouse):
+    location = ("--location", warehouse.location)
+    run("grant", "ann", "bo", "--role", "EDITOR", *location)
+    run("revoke", "bo", *location)
+    rule = ("--rule", "{0} > 9", "--columns", "listeners")
+    run("attach", "artists_clean", "large", *rule, *location)
+    run("detach", "tag_co_occurrence", "pair_visibility", *location)
+    assert run("access", *location)[1] == "ann: EDITOR\nartists_clean, large: `listeners` > 9\n"

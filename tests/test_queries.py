@@ -29,6 +29,8 @@ NEED_SAMPLE_TABLES = (
     "artist_documents",
     "artists_clean",
     "crawl_timing",
+    "embedding_schedule_replay",
+    "follow_corrected_log",
     "frequent_tag_sets",
     "merged_catalogue",
     "retract_runs",

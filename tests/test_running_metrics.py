@@ -1,19 +1,24 @@
-"""Running totals of the clean table equal a measurement of the whole table."""
-
-from datetime import UTC, datetime
+"""Running totals equal a measurement of the whole tables."""
 
 from pyspark.sql import functions as F
 
-from tagflow.operators.quality import CLEAN_TABLE, STANDARD_METRICS, Metric, as_measurements
-from tagflow.plans.incremental import CLEAN, IncrementalRefresh
+from tagflow.operators.quality import (
+    CLEAN_TABLE,
+    LOG_TABLE,
+    STANDARD_METRICS,
+    Metric,
+    latest_measurements,
+)
 from tagflow.plans.refresh import refresh_clean
-from tagflow.plans.running_metrics import clean_totals
-from tagflow.sources.stored import KeyedTable
+from tagflow.plans.warehouse import CLEAN
+from tagflow.streaming.follower import LogFollower
 from tests.rows import sighting, table, tuples
 
-CLOCK = datetime(2025, 7, 1, tzinfo=UTC)
-STANDARD = [each for each in STANDARD_METRICS if each.table_name == CLEAN_TABLE]
-AUDIENCE = Metric("AUDIENCE", F.sum, additive=True).on(CLEAN_TABLE, "listeners")
+OWN_METRICS = (
+    Metric("AUDIENCE", F.sum, additive=True).on(CLEAN_TABLE, "listeners"),
+    Metric("LARGEST", F.max).on(CLEAN_TABLE, "listeners"),
+    Metric("LOGGED", F.count, additive=True).on(LOG_TABLE, "mbid"),
+)
 FEW, MANY = 200, 5_000_000
 
 
@@ -21,46 +26,33 @@ def artist(name, day, listeners, tags=("a",)):
     return sighting(name, day, list(tags), listeners=listeners)
 
 
-def merge(warehouse, rows):
-    return IncrementalRefresh(warehouse, [CLEAN]).apply(table(warehouse.spark, rows))
-
-
-def niche_rate_and_audience(warehouse, batch, attached=(*STANDARD, AUDIENCE)):
-    measured = as_measurements(clean_totals(warehouse, attached, batch), CLOCK, attached)
-    values = dict(tuples(measured, "metric_name", "value"))
+def measured_after(warehouse, rows, own=OWN_METRICS):
+    """The niche rate and the values of `own`, once the rows have been appended and followed."""
+    warehouse.metrics = [*STANDARD_METRICS, *own]
+    warehouse.log.append(table(warehouse.spark, rows))
+    LogFollower(warehouse, [CLEAN]).catch_up()
+    latest = latest_measurements(warehouse.measurements.read())
+    values = dict(tuples(latest, "metric_name", "value"))
     assert values["DMF_DUPLICATE_ARTISTS"] == values["DMF_UNTAGGED_NON_SEEDS"] == 0
-    return values["DMF_NICHE_RATE"], values.get("AUDIENCE")
-
-
-def test_replaced_rows_are_taken_off_once_and_only_their_buckets_are_read(warehouse, monkeypatch):
-    first = merge(warehouse, [artist(f"n{number}", 1, FEW) for number in range(41)])
-    assert niche_rate_and_audience(warehouse, first) == (100, 41 * FEW)
-    second = merge(warehouse, [artist("N0", 2, MANY), artist("n1", 2, FEW, tags=())])
-
-    read, buckets = KeyedTable.read, set()
+    return values["DMF_NICHE_RATE"], *(values[each.metric.name] for each in own)
 
-    def noting_buckets(stored, **options):
-        rows = read(stored, **options)
-        buckets.update(path.split("/")[-2] for path in rows.inputFiles() if "bucket_of" in path)
-        return rows
 
-    monkeypatch.setattr(KeyedTable, "read", noting_buckets)
-    for _ in range(2):
-        assert niche_rate_and_audience(warehouse, second) == (97.5, 39 * FEW + MANY)
-    assert 1 <= len(buckets) <= 2
+def test_replaced_rows_are_taken_off_once(warehouse):
+    first = [artist(f"n{number}", 1, FEW) for number in range(41)]
+    assert measured_after(warehouse, first) == (100, 41 * FEW, FEW, 41)
+    second = [artist("N0", 2, MANY), artist("n1", 2, FEW, tags=())]
+    for logged in (43, 45):
+        assert measured_after(warehouse, second) == (97.5, 39 * FEW + MANY, MANY, logged)
 
 
 def test_the_table_is_measured_afresh_after_another_job_replaced_it(warehouse):
-    first = merge(warehouse, [artist("gone", 1, FEW)])
-    assert niche_rate_and_audience(warehouse, first) == (100, FEW)
-    warehouse.log.append(table(warehouse.spark, [artist("big", 1, MANY)]))
+    assert measured_after(warehouse, [artist("gone", 1, FEW)]) == (100, FEW, FEW, 1)
+    unfollowed = [artist("big", 1, MANY), artist("gone", 2, FEW, tags=())]
+    warehouse.log.append(table(warehouse.spark, unfollowed))
     refresh_clean(warehouse, warehouse.log.read())
-    second = merge(warehouse, [artist("small", 2, FEW)])
-    assert niche_rate_and_audience(warehouse, second) == (50, FEW + MANY)
+    assert measured_after(warehouse, [artist("small", 2, FEW)]) == (50, FEW + MANY, MANY, 4)
 
 
 def test_a_metric_attached_later_covers_the_earlier_rows(warehouse):
-    first = merge(warehouse, [artist("small", 1, FEW)])
-    assert niche_rate_and_audience(warehouse, first, STANDARD) == (100, None)
-    second = merge(warehouse, [artist("big", 2, MANY)])
-    assert niche_rate_and_audience(warehouse, second) == (50, FEW + MANY)
+    assert measured_after(warehouse, [artist("small", 1, FEW)], own=()) == (100,)
+    assert measured_after(warehouse, [artist("big", 2, MANY)]) == (50, FEW + MANY, MANY, 2)

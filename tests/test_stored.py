@@ -6,15 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tagflow.operators.policy import use_role
 from tagflow.plans.deploy import Deployment
-from tagflow.plans.incremental import IncrementalRefresh
 from tagflow.plans.refresh import refresh_derived
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import LONG, TEXT, SchemaMismatch, columns
 from tagflow.sources.scratch import shared_folder, write_scratch
 from tagflow.sources.stored import AppendLog, KeyedTable
 from tagflow.sources.tables import scan_table
+from tagflow.streaming.follower import LogFollower
 from tests.comparison import assert_same_rows
 from tests.rows import sighting, table, tuples, write_tables
 
@@ -61,9 +60,7 @@ def test_log_takes_a_batch_once_and_never_half(spark, tmp_path):
     assert tuples(spark.read.parquet(log.folder.path), "name") == [("a",), ("c",)]
 
 
-@pytest.mark.parametrize("broadcast", [0, 10_000])
-def test_merges_upsert_and_delete_across_compactions(spark, tmp_path, monkeypatch, broadcast):
-    monkeypatch.setattr("tagflow.sources.stored.MAX_BROADCAST_KEY_BYTES", broadcast)
+def test_merges_upsert_and_delete_across_compactions(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["upper(name)"], max_change_sets=3)
     batches = [
         {"a": 1, "b": 1, "c": None},
@@ -106,15 +103,16 @@ def test_a_run_removes_only_versions_that_it_wrote_itself(spark, tmp_path, monke
     assert stored.superseded_paths() == [f"{path}/{min(os.listdir(path))}"]
 
 
-def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["name"], 2).in_buckets(4)
+def test_small_changes_are_stored_without_rewriting_the_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["name"])
     expected = {f"n{number}": 0 for number in range(50)}
-    stored.replace(rows(spark, **expected))
-    full_copy = stored.current_paths()[0]
+    stored.replace(rows(spark, **expected), properties={"made_by": "hand"})
+    full_copy = set(stored.read().inputFiles())
     for batch in {"n1": 1}, {"n2": None}, {"n1": 2}, {"new": 3}:
         stored.merge(rows(spark, **batch), deleted=F.isnull("value"))
         expected |= batch
-    assert stored.current_paths()[0] == full_copy and len(stored.current_paths()) == 2
+    assert full_copy < set(stored.read().inputFiles())
+    assert stored.properties() == {"made_by": "hand"}
     assert dict(tuples(stored.read())) == {k: v for k, v in expected.items() if v is not None}
 
 
@@ -133,16 +131,17 @@ def test_deploying_again_keeps_base_tables_and_rebuilds_derived_ones(spark, ware
         ("raw", "artists_raw", "run_id", 3),
         ("raw", "run_ledger", "run_id", 0),
     ]
-    for role, visible in {"ACCOUNTADMIN": 1, "ANALYST": 0, None: 0}.items():
-        use_role(spark, role)
-        assert spark.table("twice_visible_tag_pairs").count() == visible
+    assert spark.table("twice_analytics.tag_co_occurrence").isEmpty()
+    for role, visible in {"ACCOUNTADMIN": 1, "ANALYST": 0}.items():
+        warehouse.access.grant(role, warehouse.access.own_name)
+        assert spark.table("twice_analytics.tag_co_occurrence").count() == visible
     properties = dict(tuples(spark.sql("SHOW TBLPROPERTIES twice_analytics.artists_clean")))
     assert properties["tagflow.metric.DMF_UNTAGGED_NON_SEEDS"] == "tag_count,source"
 
 
 def test_sql_readers_see_every_later_write(spark, warehouse):
     Deployment(warehouse, prefix="live_").deploy()
-    use_role(spark, "ACCOUNTADMIN")
+    warehouse.access.grant("ACCOUNTADMIN", warehouse.access.own_name)
     later = Warehouse(spark, warehouse.location)
     for count, name in enumerate("wxyz", start=1):
         later.log.append(table(spark, [sighting(name, tags=["a", "b"])]))
@@ -150,9 +149,10 @@ def test_sql_readers_see_every_later_write(spark, warehouse):
         for entry in ("live_raw.artists_raw", "live_analytics.artists_clean"):
             assert spark.table(entry).count() == count
     for batch in [sighting("W", 1, [])], [sighting("X", 1, ["a", "b"], listeners=5_000)]:
-        IncrementalRefresh(later).apply(table(spark, batch))
+        later.log.append(table(spark, batch))
+        LogFollower(later).catch_up()
     assert_same_rows(spark.table("live_analytics.artists_clean"), later.clean.read())
-    assert tuples(spark.table("live_visible_tag_pairs"), "total_listeners") == [(7_000,)]
+    assert tuples(spark.table("live_analytics.tag_co_occurrence"), "total_listeners") == [(7_000,)]
 
 
 def test_deploying_over_another_schema_fails_and_drops_nothing(spark, warehouse):

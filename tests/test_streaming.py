@@ -1,27 +1,26 @@
-"""Maintained tables equal a full rebuild after late rows, retractions, stops and replays."""
+"""Maintained tables equal a full rebuild after late rows, removals, stops and replays."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.cooccurrence import tag_co_occurrence
 from tagflow.operators.history import artist_change_events
-from tagflow.operators.quality import LOG_TABLE, STANDARD_METRICS, Metric
-from tagflow.plans.incremental import IncrementalRefresh, StateOutOfReach
+from tagflow.operators.quality import LOG_TABLE, STANDARD_METRICS, Metric, latest_measurements
 from tagflow.plans.refresh import refresh_derived
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import API_RESPONSES, ARTISTS_RAW, STAGED_ARTISTS
-from tagflow.sources.folders import OwnFolder
-from tagflow.sources.stored import KeyedTable
 from tagflow.streaming import activity, catalogue, landing
+from tagflow.streaming.follower import LogFollower, StateOutOfReach
 from tagflow.streaming.sources import stream_folder
 from tests.comparison import assert_same_rows
 from tests.odd_tables import odd_log
 from tests.rows import arrow_table, artist_page, sighting, table, tuples
+from tests.stops import stopped_after_writes
 
 BATCHES = [
     [sighting(name, 1, ["a", "b"]) for name in "wxy"] + [sighting("z", 9, ["c", "d"])],
@@ -36,18 +35,8 @@ def whole_log(spark):
     return table(spark, [row for batch in BATCHES for row in batch])
 
 
-def stop_after_next_write(patch):
-    publish = OwnFolder.publish
-
-    def publish_and_stop(folder, target):
-        publish(folder, target)
-        raise InterruptedError("made-up stop")
-
-    patch.setattr(OwnFolder, "publish", publish_and_stop)
-
-
 @pytest.fixture
-def feed(spark, warehouse, tmp_path, monkeypatch):
+def feed(spark, warehouse, tmp_path):
     """Runs a job over batches. It is stopped right after its second batch's first write."""
 
     def run(job, batches=BATCHES, schema=ARTISTS_RAW):
@@ -63,10 +52,8 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
             if number != 1:
                 start()
                 continue
-            with monkeypatch.context() as patch:
-                stop_after_next_write(patch)
-                with pytest.raises(StreamingQueryException, match="made-up stop"):
-                    start()
+            with stopped_after_writes():
+                start()
 
     return run
 
@@ -148,31 +135,38 @@ def test_stream_with_a_lag_follows_the_stored_log(spark, warehouse):
     assert_same_rows(warehouse.clean.read(), artists_clean(warehouse.log.read()))
 
 
-def test_half_applied_batch_is_completed_before_the_next(spark, warehouse, monkeypatch):
-    log = odd_log(random.Random(5), rows=300)
+def test_a_batch_that_stops_after_each_of_its_writes_is_applied_once(spark, warehouse):
+    log, follower = odd_log(random.Random(5), rows=300), LogFollower(warehouse)
     first, second, third = (table(spark, log[start::3]) for start in range(3))
-    refresh = IncrementalRefresh(warehouse)
-    refresh.apply(first)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after_next_write(patch)
-        refresh.apply(second)
-    refresh.apply(third)
+    warehouse.log.append(first)
+    follower.catch_up()
+    warehouse.log.append(second)
+    for _ in ("feed", "clean", "differences", "pairs", "clean totals", "log totals", "results"):
+        with stopped_after_writes():
+            follower.catch_up()
+    warehouse.log.append(third)
+    follower.catch_up()
     rebuilt = artists_clean(table(spark, log))
     assert_same_rows(warehouse.clean.read(), rebuilt)
     assert_same_rows(warehouse.pairs.read(), tag_co_occurrence(rebuilt))
+    blank_names = warehouse.measurements.read().where("metric_name = 'DMF_NULL_ARTIST_NAME'")
+    assert sorted(tuples(blank_names, "value")) == [
+        (sum(not (row["artist_name"] or "").strip(" ") for n in range(parts) for row in log[n::3]),)
+        for parts in (1, 2, 3)
+    ]
 
     written = warehouse.clean.batches(), warehouse.pairs.batches()
-    refresh.apply(second)
+    warehouse.log.append(second)
+    assert follower.catch_up().isEmpty()
     assert (warehouse.clean.batches(), warehouse.pairs.batches()) == written
 
 
 def test_batches_and_full_refreshes_can_alternate(spark, warehouse):
-    log, refresh = odd_log(random.Random(6), rows=400), IncrementalRefresh(warehouse)
+    log = odd_log(random.Random(6), rows=400)
     for step in range(4):
-        rows = table(spark, log[step::4])
-        warehouse.log.append(rows)
+        warehouse.log.append(table(spark, log[step::4]))
         if step % 2:
-            refresh.apply(rows)
+            LogFollower(warehouse, measure=False).catch_up()
         else:
             refresh_derived(warehouse, warehouse.log.read())
         rebuilt = artists_clean(warehouse.log.read())
@@ -180,34 +174,34 @@ def test_batches_and_full_refreshes_can_alternate(spark, warehouse):
         assert_same_rows(warehouse.pairs.read(), tag_co_occurrence(rebuilt))
 
 
-def test_tables_built_from_an_unknown_log_are_left_alone(spark, warehouse):
+def test_tables_built_from_an_unknown_log_are_left_alone(spark, warehouse, tmp_path):
     refresh_derived(warehouse, table(spark, BATCHES[0]))
-    with pytest.raises(StateOutOfReach):
-        IncrementalRefresh(warehouse).apply(table(spark, BATCHES[1]))
+    warehouse.log.append(table(spark, BATCHES[1]))
+    for source in (warehouse.log.stream(), stream_folder(spark, str(tmp_path), ARTISTS_RAW)):
+        with pytest.raises(StateOutOfReach):
+            catalogue.stream_derived_tables(source, warehouse, lag=None)
     assert (warehouse.clean.read().count(), warehouse.pairs.read().count()) == (4, 1)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        catalogue.stream_tag_co_occurrence,
-        catalogue.stream_embedding_merge,
-        activity.stream_change_events,
-    ],
-)
-def test_a_batch_of_one_artist_reads_one_bucket(spark, warehouse, tmp_path, monkeypatch, job):
-    def run(name, rows):
-        pq.write_table(arrow_table(rows, ARTISTS_RAW), source / name)
-        job(stream_folder(spark, str(source), ARTISTS_RAW), warehouse, lag=None).awaitTermination()
-
-    def read_and_note(stored, **options):
-        rows = read(stored, **options)
-        shares.append(len(rows.inputFiles()) / len(read(stored).inputFiles()))
-        return rows
-
-    source, read, shares = tmp_path / "source", KeyedTable.read, []
-    source.mkdir()
-    run("all", [sighting(f"act {n}", tags=[f"a{n}", "z"], bio_summary="old") for n in range(200)])
-    monkeypatch.setattr(KeyedTable, "read", read_and_note)
-    run("one", [sighting("act 7", 1, ["a7", "y"], bio_summary="new")])
-    assert shares and 0 < min(shares) <= max(shares) <= 1 / warehouse.buckets
+def test_a_batch_of_a_thousand_artists_reads_no_stored_row(spark, warehouse):
+    def arrive(on, tag, listeners):
+        acts = [sighting(f"n{n}", on, [tag, f"{n % 7}"], listeners=listeners) for n in range(1_000)]
+        warehouse.log.append(table(spark, [*acts, sighting(f"only {on}", on)]))
+        LogFollower(warehouse).catch_up()
+        activity.stream_change_events(warehouse.log.stream(), warehouse, None).awaitTermination()
+
+    arrive(1, "old", 1_000)
+    folders = (Path(stored.folder.path) for stored in (warehouse.log, *warehouse.derived.values()))
+    intact = {path: path.read_bytes() for folder in folders for path in folder.rglob("*.parquet")}
+    for path in intact:
+        path.write_bytes(b"damaged on purpose, so that any read fails")
+    arrive(2, "new", 50_000)
+    for path, contents in intact.items():
+        path.write_bytes(contents)
+
+    log = warehouse.log.read()
+    assert_same_rows(warehouse.clean.read(), artists_clean(log))
+    assert_same_rows(warehouse.pairs.read(), tag_co_occurrence(artists_clean(log)))
+    assert_same_rows(activity.events_table(warehouse).read(), artist_change_events(log))
+    measured = tuples(latest_measurements(warehouse.measurements.read()), "metric_name", "value")
+    assert dict(measured)["DMF_NICHE_RATE"] == 0.2

@@ -1,28 +1,27 @@
 """Serving, retracting and migrating stored tables, also when a job stops between two writes."""
 
 import hashlib
-from contextlib import contextmanager
 from itertools import permutations
 
 import numpy as np
 import pytest
 
 from tagflow.config import EMBEDDING_DIMS
-from tagflow.operators.policy import use_role
 from tagflow.operators.vectors.embedding import hashed_words
 from tagflow.plans import migration, retraction
 from tagflow.plans.deploy import Deployment
-from tagflow.plans.incremental import IncrementalRefresh
-from tagflow.plans.migration import EncoderMismatch, require_encoder, stored_encoder
+from tagflow.plans.embeddings import EncoderMismatch, require_encoder, stored_encoder
 from tagflow.plans.refresh import refresh_derived
 from tagflow.plans.retraction import retract_runs
 from tagflow.plans.warehouse import Warehouse
 from tagflow.queries import upkeep
 from tagflow.schemas import ARTIST_EMBEDDINGS, ARTISTS_RAW
 from tagflow.streaming.catalogue import stream_catalogue
+from tagflow.streaming.follower import LogFollower
 from tagflow.streaming.sources import stream_folder
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import day, sighting, table, tuples
+from tests.stops import stopped_at
 
 DEFAULT_ENCODER = "tagflow.operators.vectors.embedding:hashed_words"
 
@@ -35,18 +34,6 @@ BAD_ROWS = [
 ]
 
 
-@contextmanager
-def stopped_at(owner, method):
-    """Expect the enclosed job to stop where it calls this method."""
-
-    def stop(*arguments, **named):
-        raise InterruptedError
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(owner, method, stop)
-        yield
-
-
 def vector(name, bio=None, run_id=None):
     return {
         "artist_name": name,
@@ -92,8 +79,9 @@ def test_stopped_retraction_is_finished_without_loss_or_repeats(spark, spoilt):
     for owner, method in [
         (spoilt.retracted_vectors, "append"),
         (spoilt.embeddings, "merge"),
+        (spoilt.clean, "merge"),
         (spoilt.pairs, "replace"),
-        (spoilt.log, "edit"),
+        (spoilt.log, "correct"),
     ]:
         with stopped_at(owner, method):
             retract_runs(spoilt, ["bad"])
@@ -107,17 +95,15 @@ def test_stopped_retraction_is_finished_without_loss_or_repeats(spark, spoilt):
 
 def test_log_goes_on_after_a_retraction(spark, spoilt):
     Deployment(spoilt, prefix="mended_").deploy()
-    IncrementalRefresh(spoilt).catch_up()
-    first_edition = spoilt.log.folder.path
+    LogFollower(spoilt).catch_up()
     retract_runs(Warehouse(spark, spoilt.location), ["bad"])
     assert spark.table("mended_raw.artists_raw").count() == 3
-    assert spoilt.log.superseded_paths() == [first_edition]
     assert spoilt.log.batches() == ["007", "only-bad"]
     assert spoilt.log.append(table(spark, BAD_ROWS[1:]), "only-bad") == 0
 
     later = Warehouse(spark, spoilt.location)
     later.log.append(table(spark, [sighting("y", 0.5, ["a", "b"], listeners=2_000)]), "new")
-    IncrementalRefresh(later).catch_up()
+    LogFollower(later).catch_up()
     assert spark.table("mended_raw.artists_raw").count() == 4
     assert spark.table("mended_analytics.tag_co_occurrence").first().total_listeners == 4_000
 
@@ -129,14 +115,13 @@ def test_retracting_every_run_leaves_only_the_vector_without_a_run(spark, spoilt
 
 
 def test_every_kind_of_update_may_follow_every_other(spark, tmp_path):
-    warehouse, inbox = Warehouse(spark, str(tmp_path / "w"), buckets=1), str(tmp_path / "inbox")
+    warehouse, inbox = Warehouse(spark, str(tmp_path / "w")), str(tmp_path / "inbox")
     Deployment(warehouse, prefix="mixed_").deploy()
-    reader = Deployment(Warehouse(spark.newSession(), warehouse.location), prefix="mixed_")
-    reader.attach_policy()
+    reader = spark.newSession()
 
     def batch(rows):
         warehouse.log.append(rows)
-        IncrementalRefresh(warehouse).catch_up()
+        LogFollower(warehouse).catch_up()
 
     def full(rows):
         warehouse.log.append(rows)
@@ -154,18 +139,17 @@ def test_every_kind_of_update_may_follow_every_other(spark, tmp_path):
         too_late = sighting(f"n{artists - 1}", -1, [])
         update(table(spark, [sighting(f"n{artists}", 1, ["a", "b"]), too_late]))
         for role, is_shown in {"DSS_ROLE": True, "ANALYST": artists >= 10}.items():
-            use_role(reader.spark, role)
-            pairs = reader.spark.table("mixed_visible_tag_pairs")
+            warehouse.access.grant(role, warehouse.access.own_name)
+            pairs = reader.table("mixed_analytics.tag_co_occurrence")
             assert tuples(pairs, "artist_count") == [(artists,)] * is_shown
-        assert reader.spark.table("mixed_analytics.artists_clean").count() == artists
+        assert reader.table("mixed_analytics.artists_clean").count() == artists
 
 
 def test_stopped_update_leaves_tables_readable_and_is_caught_up(spark, warehouse):
     Deployment(warehouse, prefix="halted_").deploy()
-    refresh = IncrementalRefresh(warehouse)
-    refresh.catch_up()
+    refresh = LogFollower(warehouse)
     warehouse.log.append(table(spark, GOOD_ROWS))
-    with stopped_at(refresh.pairs, "merge"):
+    with stopped_at(warehouse.pairs, "replace"):
         refresh.catch_up()
     assert spark.table("halted_analytics.artists_clean").count() == 3
     assert spark.table("halted_analytics.tag_co_occurrence").isEmpty()
@@ -221,9 +205,9 @@ def test_migration_recovers_biographies_and_sets_lost_rows_aside(spark, warehous
 
     for _ in range(2):
         warehouse.embeddings.replace(warehouse.embeddings.read())
-    require_encoder(warehouse, unsteady)
+    assert stored_encoder(warehouse.embeddings).made_all
     with pytest.raises(EncoderMismatch, match="unsteady-1"):
-        require_encoder(warehouse, hashed_words)
+        require_encoder(warehouse.embeddings, hashed_words)
 
 
 def test_stopped_migration_leaves_the_earlier_table_and_record(spark, warehouse, migrate):
@@ -232,11 +216,11 @@ def test_stopped_migration_leaves_the_earlier_table_and_record(spark, warehouse,
     with stopped_at(warehouse.embeddings, "replace"):
         migrate(hashed_words)
     assert_same_rows(warehouse.embeddings.read(), table(spark, OLD_VECTORS, ARTIST_EMBEDDINGS))
-    assert stored_encoder(warehouse) is None
+    assert stored_encoder(warehouse.embeddings) is None
 
     with stopped_at(warehouse.embeddings, "after_write"):
         migrate(hashed_words)
-    assert stored_encoder(warehouse) == DEFAULT_ENCODER
+    assert stored_encoder(warehouse.embeddings).fingerprint.name == DEFAULT_ENCODER
     assert warehouse.embeddings.read().count() == warehouse.lost_vectors.read().count() == 3
 
 

@@ -10,6 +10,7 @@ from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.phrase_search import bio_vector_search
 from tagflow.operators.vectors import clusters, search
 from tagflow.operators.vectors.embedding import embed_biographies, hashed_words
+from tagflow.operators.vectors.fingerprint import PROBES
 from tagflow.operators.vectors.index import VectorIndex
 from tagflow.operators.vectors.packed import usable_vectors
 from tagflow.plans.embeddings import bootstrap_embeddings, merge_embeddings
@@ -67,7 +68,7 @@ def test_encoder_sees_only_new_and_changed_biographies(spark, warehouse):
     calls, stored = spark.sparkContext.accumulator(0), warehouse.embeddings
 
     def counting(texts):
-        calls.add(len(texts))
+        calls.add(sum(text not in PROBES for text in texts))
         return hashed_words(texts)
 
     before = clean_with(spark, same="a", changed="b", emptied="c", blank=" ")
