@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # Elements that group blocks, and all elements that start a new line.
@@ -40,10 +40,13 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment "
-    "comments consent cookie cookies copyright disclaimer discussion foot footer gdpr masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "comments consent cookie cookies foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo replies reply respond sidebar signup sponsor "
+    "sponsored subscribe toolbar topbar".split()
+)
+# Words that also name parts of articles. They tell furniture only as the whole of a class name.
+DOUBTFUL_WORDS = frozenset(
+    "copyright disclaimer discussion recommended related share sharing social widget".split()
 )
 
 # Names that tell what an element has or is about, not what it is.
@@ -57,7 +60,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Block:
     """A block element, which holds the lines from `first` up to `stop`.
 
-    `furniture` is certain, from its tag, role or invisibility; `suspect` only from its names.
+    It is `furniture` by its tag, role or invisibility. It is `named` as furniture if it is a form
+    or says so itself, and `doubtful` if a name only hints at it.
     """
 
     tag: str
@@ -66,19 +70,46 @@ class Block:
     stop: int = 0
     classes: str = ""
     furniture: bool = False
-    suspect: bool = False
+    named: bool = False
+    doubtful: bool = False
     is_header: bool = False
     is_main: bool = False
+    children: list["Block"] = field(default_factory=list)
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Line:
-    """The text of one block, its characters outside links, and the tags since the last line."""
+    """The text of one block, its characters outside links, and the tags since the last line.
 
+    It is `worded` unless all its words are links, and `named` if all lie in inline furniture.
+    """
+
+    number: int
     text: str
     plain: int
     tags: int
     block: Block
+    worded: bool
+    named: bool
+
+
+@dataclass(slots=True)
+class _Span:
+    """An inline element that is open until its end tag, or the end of the block it began in."""
+
+    tag: str = ""
+    depth: int = 0
+    nesting: int = 0
+
+    def start(self, tag: str, depth: int, opens: bool) -> None:
+        if self.depth:
+            self.nesting += tag == self.tag
+        elif opens:
+            self.tag, self.depth, self.nesting = tag, depth, 1
+
+    def end(self, tag: str) -> None:
+        self.nesting -= tag == self.tag
+        self.depth *= self.nesting > 0
 
 
 class LineReader(HTMLParser):
@@ -91,9 +122,8 @@ class LineReader(HTMLParser):
         self._open, self._open_tags = self.blocks[:], Counter()
         self._pieces: list[str] = []
         self._linked = self._tags = 0
-        # A link or an unread element ends with its end tag, or with the block it began in.
-        self._link_depth = self._unread_depth = self._unread_nesting = 0
-        self._unread_tag = ""
+        self._has_own_words = self._has_unnamed_text = False
+        self._link, self._unread, self._named = _Span(), _Span(), _Span()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = {name: value or "" for name, value in attrs}
@@ -101,15 +131,12 @@ class LineReader(HTMLParser):
             self._start_block(tag, given)
         elif tag in ("br", "hr"):
             self._end_line()
-        elif self._unread_depth:
-            self._unread_nesting += tag == self._unread_tag
-        elif tag in VOID or tag in ("html", "head", "body"):
-            pass
-        elif tag in UNREAD or _is_furniture(given) or _names(given) & FURNITURE_WORDS:
-            if tag in UNREAD or not self._open_tags["pre"]:
-                self._unread_tag, self._unread_depth, self._unread_nesting = tag, len(self._open), 1
-        elif tag == "a" and "href" in given:
-            self._link_depth = len(self._open)
+        elif tag not in VOID and tag not in ("html", "head", "body"):
+            depth, is_prose = len(self._open), bool(given) and not self._open_tags["pre"]
+            self._unread.start(tag, depth, tag in UNREAD or is_prose and _is_furniture(given))
+            self._named.start(tag, depth, is_prose and bool(_names(given) & FURNITURE_WORDS))
+            if tag == "a":
+                self._link = _Span(tag, depth * ("href" in given), 1)
         self._tags += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -117,17 +144,19 @@ class LineReader(HTMLParser):
         if self._open_tags[tag]:
             while self._end_block() != tag:
                 pass
-        elif self._unread_depth and tag == self._unread_tag:
-            self._unread_nesting -= 1
-            self._unread_depth *= self._unread_nesting > 0
-        elif tag == "a":
-            self._link_depth = 0
+        else:
+            for span in (self._link, self._unread, self._named):
+                span.end(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._unread_depth:
-            self._pieces.append(data)
-            if self._link_depth:
-                self._linked += len(" ".join(data.split()))
+        if self._unread.depth:
+            return
+        self._pieces.append(data)
+        if self._link.depth:
+            self._linked += len(" ".join(data.split()))
+        elif not self._has_own_words:
+            self._has_own_words = any(map(str.isalpha, data))
+        self._has_unnamed_text |= not (self._named.depth or data.isspace())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...]>` as a comment, as browsers do; the base class rejects unknown kinds."""
@@ -147,16 +176,19 @@ class LineReader(HTMLParser):
         block = Block(tag, self._open[-1], len(self.lines), classes=given.get("class", ""))
         names = _names(given) | _declared_names(given) if tag in CONTAINERS else _names(given)
         block.furniture = tag in FURNITURE_TAGS or _is_furniture(given)
-        block.suspect = tag == "form" or bool(names & FURNITURE_WORDS)
+        says_so = names & FURNITURE_WORDS or DOUBTFUL_WORDS.intersection(block.classes.split())
+        block.named = tag == "form" or bool(says_so)
+        block.doubtful = bool(names & DOUBTFUL_WORDS)
         block.is_header = tag == "header" or "header" in names
         block.is_main = tag in ("article", "main") or given.get("role") in ("article", "main")
+        block.parent.children.append(block)
         self.blocks.append(block)
         self._open.append(block)
         self._open_tags[tag] += 1
 
     def _end_block(self) -> str:
-        self._unread_depth *= self._unread_depth < len(self._open)
-        self._link_depth *= self._link_depth < len(self._open)
+        for span in (self._link, self._unread, self._named):
+            span.depth *= span.depth < len(self._open)
         self._end_line()
         block = self._open.pop()
         block.stop = len(self.lines)
@@ -164,13 +196,15 @@ class LineReader(HTMLParser):
         return block.tag
 
     def _end_line(self) -> None:
-        if self._unread_depth or not self._pieces:
+        if self._unread.depth or not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            plain = max(0, len(text) - self._linked)
-            self.lines.append(Line(text, plain, self._tags, self._open[-1]))
+            worded, block = self._has_own_words or not self._linked, self._open[-1]
+            plain, named = max(0, len(text) - self._linked) * worded, not self._has_unnamed_text
+            self.lines.append(Line(len(self.lines), text, plain, self._tags, block, worded, named))
             self._tags = 0
         self._pieces, self._linked = [], 0
+        self._has_own_words = self._has_unnamed_text = False
 
 
 def _names(given: dict[str, str]) -> set[str]:

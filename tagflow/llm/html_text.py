@@ -1,13 +1,15 @@
 """Main-text extraction from web pages by tag ratios (Weninger, Hsu and Han, 2010).
 
 Each line gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel and
-split into two clusters by a threshold. The densest region of content lines is the article, and it
-is widened to the edges of its element, so that a short heading or last sentence is not lost.
+split into two clusters by a threshold. The upper cluster decides which element is the article, and
+which of the boxes, links and ends inside that element belong to it.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import compress
+from math import prod
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,9 +19,11 @@ from tagflow.llm.html_lines import CONTAINERS, HEADINGS, Block, Line, LineReader
 
 SIGMA = 1.0
 
-# How much more a region counts if it is marked as the article, and if it follows the title.
-_MARKED_WEIGHT, _TITLED_WEIGHT = 50, 8
-_FORM_LINES = 8
+# What is left of a line's density in a box with a doubtful name, in a bare division among
+# paragraphs, and in a division that stands apart from the paragraphs of an unmarked article.
+_DOUBTFUL, _BARE, _APART = 0.7, 0.55, 0.1
+# How much more an element counts if it is marked as the article, and for each hint that it is.
+_MARKED_WEIGHT, _HINT_WEIGHT = 500, 8
 
 # Decimal references with more digits than Python converts; they name no character.
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
@@ -36,7 +40,7 @@ def extract_main_text(
 
     Null or empty HTML and pages without prose give the empty text. Broken markup is read as far as
     it makes sense, and of equally dense regions the first is taken. Every row stays, repeated ones
-    too, with its other columns. Nothing is shuffled.
+    too, with its other columns, and an empty table gives no rows. Nothing is shuffled.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
@@ -54,18 +58,13 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     unmarked = html.removeprefix("\N{BYTE ORDER MARK}")
     reader.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", unmarked))
     reader.close()
-    lines, places = reader.lines, _places(reader.blocks, reader.lines)
-    prose = [places[line.block].allows(line) for line in lines]
-    ratios = np.array([line.plain / max(line.tags, 1) for line in lines]) * prose
-    if not ratios.any():
+    places = _places(reader.blocks, reader.lines)
+    lines = [line for line in reader.lines if places[line.block].allows(line)]
+    if not any(line.plain for line in lines):
         return ""
-    content = np.flatnonzero(upper_cluster(smooth(np.log1p(ratios), sigma), ratios > 0))
-    first, stop = _article_range(reader.blocks, places, [lines[i] for i in content], lines)
-    while first and (not prose[first - 1] or lines[first - 1].block.tag in HEADINGS):
-        if places[lines[first].block].article is not places[lines[first - 1].block].article:
-            break
-        first -= 1
-    return "\n".join(lines[i].text for i in range(first, stop) if prose[i])
+    sections = _article_elements(reader.blocks, places, lines, sigma)
+    inside = [line for line in lines if sections[0].first <= line.number < sections[-1].stop]
+    return "\n".join(line.text for line in _article_lines(sections, places, inside, sigma))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -77,50 +76,64 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 def upper_cluster(values: np.ndarray, eligible: np.ndarray) -> np.ndarray:
     """Two-means on a line, with the lower centre held at 0: which eligible values are high."""
-    high = eligible
-    while not (narrowed := high & (values >= values[high].mean() / 2))[high].all():
-        high = narrowed
+    high = eligible & (values >= values[eligible].max() / 2)
+    while (widened := eligible & (values >= values[high].mean() / 2)).sum() > high.sum():
+        high = widened
     return high
 
 
+def _densities(lines: list[Line], weights: list[float]) -> np.ndarray:
+    """The ratios on a scale on which one very long paragraph does not drown the others."""
+    return np.log1p([line.plain / max(line.tags, 1) for line in lines]) * weights
+
+
 @dataclass(slots=True)
 class _Place:
-    """What a block's ancestors say about it; `holder` is the container that groups it."""
+    """What a block's ancestors say about it.
+
+    `holder` is the container that groups it, and `box` the nearest one with a doubtful name.
+    """
 
     holder: Block
     article: Block | None = None
+    box: Block | None = None
     furniture: bool = False
     in_main: bool = False
     in_header: bool = False
 
     def allows(self, line: Line) -> bool:
         """Whether the line could be part of an article. Of its header, only headings are."""
-        heading = line.block.tag in HEADINGS
-        if self.furniture or self.in_header and not (self.in_main and heading):
-            return False
-        in_sentence = line.block.tag == "p" and line.plain * 8 > len(line.text)
-        return line.plain * 2 > len(line.text) or in_sentence or heading and self.in_main
+        is_title = self.in_main and line.block.tag in HEADINGS
+        return not (self.furniture or line.named or self.in_header and not is_title)
 
 
 def _places(blocks: list[Block], lines: list[Line]) -> dict[Block, _Place]:
     plain = offsets_of([line.plain for line in lines])
     titles = offsets_of([line.block.tag == "h1" for line in lines])
-    main = next((block for block in blocks if block.tag == "main"), None)
+    mains = [block for block in blocks if block.is_main and block.first < block.stop]
+    main = next((block for block in mains if block.tag == "main"), None)
+
+    def holds(block: Block, part: Block | None) -> bool:
+        return part is not None and block.first <= part.first and part.stop <= block.stop
+
+    def is_most_of(block: Block, whole: Block) -> bool:
+        return 2 * (plain[block.stop] - plain[block.first]) > plain[whole.stop] - plain[whole.first]
 
     def wraps_article(block: Block) -> bool:
-        """Whether a block that looks like furniture holds the main part, or the title and more."""
-        if main and block.first <= main.first < main.stop <= block.stop:
-            return True
-        mostly = 2 * (plain[block.stop] - plain[block.first]) > plain[-1]
+        """Whether a block that is named as furniture holds the article all the same."""
         if titles[block.stop] > titles[block.first]:
-            return mostly or block.is_main
+            return block.is_main or holds(block, main) or is_most_of(block, blocks[0])
         # Some frameworks put the whole page into one form.
-        return block.tag == "form" and mostly and block.stop - block.first > _FORM_LINES
+        if block.tag == "form":
+            return holds(block, mains[0]) if mains else is_most_of(block, blocks[0])
+        follows_title = block.first and lines[block.first - 1].block.tag == "h1"
+        is_body = follows_title and block.stop > block.first + 1 and is_most_of(block, block.parent)
+        return is_body or holds(block, main)
 
     places = {blocks[0]: _Place(blocks[0])}
     for block in blocks[1:]:
         above = places[block.parent]
-        wrapper = (block.suspect or block.is_header) and wraps_article(block)
+        wrapper = (block.named or block.is_header) and wraps_article(block)
         is_paragraph = block.stop == block.first + 1 and lines[block.first].block is block
         groups = block.is_main or block.tag in CONTAINERS and not is_paragraph
         # An article inside an article is a reader's comment on it.
@@ -128,31 +141,43 @@ def _places(blocks: list[Block], lines: list[Line]) -> dict[Block, _Place]:
         places[block] = _Place(
             block if groups else above.holder,
             block if block.tag == "article" else above.article,
-            above.furniture or block.furniture or comment or block.suspect and not wrapper,
+            None if block.is_main else block if block.doubtful else above.box,
+            above.furniture or block.furniture or comment or block.named and not wrapper,
             above.in_main or block.is_main,
             above.in_header or block.is_header and not wrapper,
         )
     return places
 
 
-def _article_range(
-    blocks: list[Block], places: dict[Block, _Place], content: list[Line], lines: list[Line]
-) -> tuple[int, int]:
-    """The lines of the element that holds the most content, with its sibling sections."""
-    mass, count = Counter(), Counter()
-    for line in content:
-        place = places[line.block]
-        mass[place.article or place.holder] += line.plain
-        count[place.article or place.holder] += 1
-
-    titles = (line for line in lines if line.block.tag == "h1" and places[line.block].allows(line))
-    title = next(titles, None)
-    after = (line for line in content if title and line.block.stop > title.block.stop)
-    opening = next((places[line.block] for line in after), None)
+def _article_elements(
+    blocks: list[Block], places: dict[Block, _Place], lines: list[Line], sigma: float
+) -> list[Block]:
+    """The element that holds the most content, with its sibling sections."""
+    found = [places[line.block] for line in lines]
+    owners = [place.article or place.holder for place in found]
+    densities = _densities(lines, [_DOUBTFUL if place.box else 1 for place in found])
+    smoothed, marked = smooth(densities, sigma), (densities > 0) & [p.in_main for p in found]
+    content = upper_cluster(smoothed, densities > 0)
+    if marked.any():
+        content |= upper_cluster(smoothed, marked)
+
+    # The title is the first heading of the highest rank. A heading opens the next content.
+    headings = [line for line in lines if line.block.tag in HEADINGS]
+    title = min(headings, key=lambda line: line.block.tag, default=None)
+    mass, count, headed, titled, waiting = Counter(), Counter(), set(), None, []
+    for line, owner, is_content in zip(lines, owners, content):
+        if is_content:
+            mass[owner] += line.plain
+            count[owner] += 1
+        if line.block.tag in HEADINGS:
+            waiting.append(line)
+        elif waiting and is_content:
+            headed.add(owner)
+            titled, waiting = owner if title in waiting else titled, []
 
     def weight(block: Block) -> int:
-        titled = opening is not None and block is (opening.article or opening.holder)
-        return mass[block] * _MARKED_WEIGHT ** places[block].in_main * _TITLED_WEIGHT**titled
+        hints = (block is titled) + (block in headed or bool(block.classes))
+        return mass[block] * _MARKED_WEIGHT ** places[block].in_main * _HINT_WEIGHT**hints
 
     best = max(mass, key=weight)
     while not best.is_main and best.parent and best.parent.parent:
@@ -165,7 +190,75 @@ def _article_range(
         alike = (block.parent, block.tag, block.classes) == (best.parent, best.tag, best.classes)
         if not alike or best.is_main:
             return False
-        return block.tag == "section" or count[block] >= (1 if block.classes else 2)
+        runs_on = bool(block.classes) or block in headed or best is not titled and count[block] > 1
+        return block.tag == "section" or count[block] > 0 and runs_on
 
     sections = [block for block in blocks if block is best or continues(block)]
-    return sections[0].first, sections[-1].stop
+    # Headings that lead up to the element are its own, whatever links stand between.
+    for line in reversed([line for line in lines if line.number < sections[0].first]):
+        is_heading = line.block.tag in HEADINGS
+        if places[line.block].article is not places[best].article or line.worded and not is_heading:
+            break
+        if is_heading and (line.worded or places[line.block].in_main):
+            sections.insert(0, line.block)
+    return sections
+
+
+def _article_lines(
+    sections: list[Block], places: dict[Block, _Place], lines: list[Line], sigma: float
+) -> list[Line]:
+    """The content lines of the article's elements, and the thin ones that read on from them.
+
+    A box stays or goes as a whole, by whether it has a content line. So does a division before the
+    first content line or after the last. A line of nothing but links must be content itself.
+    """
+    apart, found = _divisions_apart(sections[-1], places, lines), [places[n.block] for n in lines]
+    bare_lead = Counter()
+    for line, place in zip(lines, found):
+        bare_lead[place.holder] += line.plain if line.block.tag == "div" else -line.plain
+    weights, boxes = [], []
+    for line, place in zip(lines, found):
+        is_bare = line.block.tag == "div" and line.block is not place.holder
+        doubts = {
+            _APART: line.number in apart and line.block,
+            _BARE: is_bare and bare_lead[place.holder] < 0 and line.block,
+            _DOUBTFUL: place.box is not places[sections[-1]].box and place.box,
+        }
+        weights.append(prod(weight for weight, box in doubts.items() if box))
+        boxes.append(next(filter(None, doubts.values()), None))
+    # Dense neighbours lift a thin line, unless there is a doubt about it.
+    densities = _densities(lines, weights)
+    lifted = np.maximum(densities, smooth(densities, sigma) * np.equal(weights, 1))
+    content = upper_cluster(lifted, np.ones(len(lines), bool))
+
+    first, last = np.flatnonzero(content)[[0, -1]]
+    dense = {*sections, *compress(boxes, content), *(p.holder for p in compress(found, content))}
+    worded_lists = {line.block.parent for line in lines if line.worded and line.block.tag == "li"}
+
+    def reads_on(index: int, line: Line) -> bool:
+        holder, tag = found[index].holder, line.block.tag
+        if not (line.worded or tag in HEADINGS or line.block.parent in worded_lists):
+            return False
+        if boxes[index]:
+            return boxes[index] in dense or tag == "h1"
+        is_loose = holder.tag == "div" and holder not in dense and tag in ("p", "div")
+        return first < index < last or not is_loose
+
+    return [line for index, line in enumerate(lines) if content[index] or reads_on(index, line)]
+
+
+def _divisions_apart(root: Block, places: dict[Block, _Place], lines: list[Line]) -> set[int]:
+    """The lines of divisions that surround an article which has no element to itself.
+
+    These are all divisions beside paragraphs that lie directly in the body, and elsewhere several
+    nameless ones after the last paragraph.
+    """
+    own = [n.number for n in lines if n.block.tag == "p" and places[n.block].holder is root]
+    if root.is_main or not own:
+        return set()
+    divisions = [each for each in root.children if each.tag == "div" and each.first < each.stop]
+    if root.parent:
+        divisions = [each for each in divisions if each.first > own[-1] and not each.classes]
+    covered = {number for each in divisions for number in range(each.first, each.stop)}
+    has_heading = any(line.block.tag in HEADINGS and line.number in covered for line in lines)
+    return set() if root.parent and (len(divisions) < 2 or has_heading) else covered

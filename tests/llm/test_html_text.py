@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tagflow.llm import html_text
 from tagflow.llm.html_text import extract_main_text, main_text, smooth, upper_cluster
 from tagflow.llm.queries import page_texts, read_table
 from tests.llm.corpus import frame, prose, with_clashing
@@ -42,6 +43,20 @@ LAYOUTS = {
         <form><label>Your name</label><button>Send</button></form></div></form>""",
     "teasers": f"""<main><article><h1>Title</h1>{BODY}{LINKS}</article>
         <article><h2>Next</h2><p>{OTHER}</p></article></main>""",
+    "page builder": f"""<article><h1>Title</h1><div class="builder-widget-wrap">
+        <div class="builder-widget-container">{BODY}</div></div></article>""",
+    "body with an unlucky name": f"""<article><h1>Title</h1><div class="text ad-free">{BODY}</div>
+        <div class="comments"><p>{OTHER}</p></div></article>""",
+    "sections with doubtful ids": f"""<article><h1>Title</h1><section id="related-work">
+        <p>{ONE}</p></section><section id="discussion"><h2>Short.</h2><p>{TWO}</p><p>End.</p>
+        </section><div class="share-box"><p>Tell a friend</p></div></article>""",
+    "directly in the body": f"""<div>Home | News | Sport</div><div>We use cookies to give you the
+        best experience of our site, and by going on you agree to that.</div><h1>Title</h1>
+        <p>{ONE}</p><div>Buy now</div><p>Short.</p><p>{TWO}</p><p>End.</p>
+        <div><p>© 2031 Nobody</p></div>{COMMENTS}""",
+    "thin boxes in the article": f"""<article><div><p>3 min</p></div><h1>Title</h1><p>{ONE}</p>
+        <div>Buy now</div><span class="ad">{OTHER}</span><p>Short.</p>{LINKS}<p>{TWO}</p>
+        <p>End.</p><div><p>Print</p></div></article>""",
 }
 
 
@@ -67,6 +82,46 @@ def test_text_of_blocks(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div>{post}</div><div>{comments}</div>",
+        "<div>{post}</div><div>{paragraphs}</div>",
+        "<div>{post}{comments}</div>",
+        "{post}<div>{paragraphs}</div>",
+    ],
+)
+def test_a_short_post_is_not_outweighed_by_nameless_comments(page):
+    post, paragraphs = f"<h2>A title</h2><p>{ONE[:120]}.</p>", f"<p>{OTHER} {OTHER}</p>" * 6
+    html = page.format(post=post, comments=COMMENTS, paragraphs=paragraphs)
+    assert main_text(f"<body>{html}</body>") == f"A title\n{ONE[:120]}."
+
+
+def test_links_and_names_take_no_words_out_of_the_article():
+    page = f"""<article><p>She met <a class="related-link" href=x>the mayor</a> on
+        <span class="share-quote promo">Monday</span> in town.</p><p>{ONE}</p>
+        <ul><li><a href=x>Two cups of flour</a>, sifted<li><a href=x>Salt</a></ul></article>"""
+    expected = f"She met the mayor on Monday in town.\n{ONE}\nTwo cups of flour, sifted\nSalt"
+    assert main_text(page) == expected
+
+
+def test_both_smoothing_and_the_threshold_decide_a_page(monkeypatch):
+    page = f"""<article><p>{ONE}</p><p><a href=x>The full report</a></p><p>{TWO}</p>
+        <p>{OTHER}</p><div>Buy now</div>{LINKS}</article>"""
+    assert main_text(page) == f"{ONE}\nThe full report\n{TWO}\n{OTHER}"
+    with monkeypatch.context() as patch:
+        patch.setattr(html_text, "smooth", lambda values, sigma: values)
+        assert main_text(page) == f"{ONE}\n{TWO}\n{OTHER}"
+    monkeypatch.setattr(html_text, "upper_cluster", lambda values, eligible: eligible)
+    assert "Buy now\nSection 0" in main_text(page)
+
+
+@pytest.mark.parametrize("paragraphs", [1, 2, 8, 9])
+def test_a_page_wide_form_keeps_an_article_of_any_length(paragraphs):
+    page = f"<body><form>{LINKS}{f'<p>{ONE}</p>' * paragraphs}</form></body>"
+    assert main_text(page) == "\n".join([ONE] * paragraphs)
+
+
 @pytest.mark.parametrize("wrapper", ['<div class="has-sidebar tag-social">', "<form>"])
 def test_a_wrapper_around_an_article_without_a_title_is_no_furniture(wrapper):
     assert main_text(f"{wrapper}{LINKS}<div>{BODY}</div>") == ARTICLE.removeprefix("Title\n")
