@@ -99,6 +99,31 @@ TEXTS = {
     "Zlib": _ZLIB,
 }
 
+# The words with which those texts begin.
+OPENING_WORDS = sorted({" ".join(text.split()[:3]).rstrip(",") for text in TEXTS.values()})
+
+# The canonical digests of long licences: as published, and up to the end of their terms.
+WHOLE_TEXT_DIGESTS = [
+    ("Apache-2.0", "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2"),
+    ("Apache-2.0", "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe"),
+    ("CC0-1.0", "908f7e4cf2d7bd3b70c816f652cefc83b24cc66abf27bceef5b28d9cdd4a148e"),
+    ("GFDL-1.2-only", "450e2698788e3550bf5ab60a4f03c29aa9e03b79b536585688be1cdc0e2fbc68"),
+    ("GFDL-1.3-only", "a269956cc1194192b181852bba2d9cc08c2a3fbbb90c77ad9c0f52fb330536d7"),
+    ("GPL-1.0-only", "c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b"),
+    ("GPL-1.0-only", "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4"),
+    ("GPL-2.0-only", "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b"),
+    ("GPL-2.0-only", "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39"),
+    ("GPL-3.0-only", "819b06c3996f37850917e7a4bd9811c4ff2e4e1b9fa0722a8cfb495eab6588cf"),
+    ("GPL-3.0-only", "8c24ccf35998bd73317aa0801f6e6cbd865514baf55f246a48a8e890d1abc3d1"),
+    ("LGPL-2.0-only", "62c306bba7828a02209a0800a2da19ae063811f86f71a2638a0ef1d8b335004f"),
+    ("LGPL-2.0-only", "2894b2cb46a2c83844eec54a57337498c55bc0779fe2dbdd14bc94a567a3c32e"),
+    ("LGPL-2.1-only", "b62d04c0ab535d82cb96aefa3f4237155d798a1f839aca5ae98ba49f03f3bc7b"),
+    ("LGPL-2.1-only", "303c35384a2d8ff561e8480f4d8bc87bd79ea2d92d62ba0b24d22e2c1f88f1e3"),
+    ("LGPL-3.0-only", "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45"),
+    ("MPL-1.1", "a1ea0c4b634aa7b4256d56525c941092a1facf7d3e96c4ecb68ba71bc6744f7d"),
+    ("MPL-2.0", "2dca1486b3652fa5c4043c17f6755fcb372a3ea6a1721c5c6dcf83806278116b"),
+]
+
 # What a title or a one-line notice calls each licence.
 NAMES = {
     "0BSD": ["BSD Zero Clause License"],

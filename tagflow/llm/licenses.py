@@ -5,7 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.llm.batches import text_of
-from tagflow.llm.license_texts import known_wordings
+from tagflow.llm.license_texts import OPENING_WORDS, WHOLE_TEXT_DIGESTS, known_wordings
+from tagflow.operators.skew import spread_join
 from tagflow.sources.scratch import write_scratch
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -31,39 +32,58 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
-# Comment marks may precede a copyright statement or a list number. A line that merely begins with
-# the word "copyright", as a rewrapped licence may, is no statement.
-_LINE_START = r"\n[^\p{L}\p{N}©(\n]*+"
-_COPYRIGHT_LINE = (
-    rf"{_LINE_START}(?:copyright[ \t:]*+(?:©|\(c\)|\d{{4}}|[<\[{{])|©|\(c\) *+\d{{4}})[^\n]*+"
-    rf"(?:{_LINE_START}all rights reserved)?"
+_GAP = r"[^\p{L}\p{N}©(\n]*+"
+_ANY_GAP = r"[^\p{L}\p{N}]++"
+
+# A copyright statement opens its line, after any comment marks, with a sign, a year, a placeholder
+# or a name. These words after "Copyright" are no name, but a licence's own as it was wrapped.
+_NO_NAME = "Act|And|Holder|Law|Licen[cs]e|Notice|Owner|Statement|Treaty"
+_STATEMENT_START = (
+    r"(?:(?i:copyright[ \t:]*+(?:©|\(c\)|\d{4}|[<\[{])|©|\(c\) *+\d{4})"
+    rf"|Copyright[ \t:]++(?:by |the )?(?!(?:{_NO_NAME})s?\b)\p{{Lu}})"
+)
+# It ends with its line, with its sentence, or where a licence begins.
+_STATEMENT_END = (
+    r"(?<!\b\p{Lu})(?<!\b[DM]r)\.[ \t]++(?!Inc|Ltd|KG|Copyright)(?=\p{Lu})|(?=\n|\z)"
+    rf"|(?=(?i:{'|'.join(OPENING_WORDS)}))"
 )
-_LIST_NUMBER = rf"{_LINE_START}\(?(?:\d{{1,2}}|[a-h]|i{{1,3}})[.)][ \t]"
+_RESERVED = rf"{_GAP}(?:\n{_GAP})?(?i:all{_ANY_GAP}rights{_ANY_GAP}reserved)"
+_STATEMENT = rf"\n{_GAP}{_STATEMENT_START}[^\n]*?(?:{_STATEMENT_END})(?:{_RESERVED})?"
+_LIST_NUMBER = rf"\n{_GAP}\(?(?:\d{{1,2}}|[a-h]|i{{1,3}})[.)][ \t]"
 _PUNCTUATION = r"[^\p{L}\p{N}\n ]++"
 
 
 def canonical_lines(text: Column) -> Column:
     """The non-empty lines in lower case, as bare words in their standard spelling.
 
-    Copyright statements, with an "all rights reserved" under them, and list numbers are dropped.
+    Copyright statements, with an "all rights reserved" after them, and list numbers are dropped.
+    Whatever else stands on a statement's line stays.
     """
-    words = F.concat(F.lit("\n"), F.replace(F.lower(text), F.lit("&"), F.lit(" and ")))
-    words = F.regexp_replace(words, f"{_COPYRIGHT_LINE}|{_LIST_NUMBER}", "\n")
+    words = F.lower(F.regexp_replace(F.concat(F.lit("\n"), text), _STATEMENT, "\n"))
+    words = F.regexp_replace(F.replace(words, F.lit("&"), F.lit(" and ")), _LIST_NUMBER, "\n")
     words = F.regexp_replace(F.regexp_replace(words, _PUNCTUATION, " "), "  +", " ")
-    for variant, standard in EQUIVALENT_SPELLINGS.items():
-        words = F.replace(words, F.lit(variant), F.lit(standard))
+    words = _respelt(words, EQUIVALENT_SPELLINGS)
     return F.array_remove(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), "")
 
 
 def canonical_digest(lines: Column) -> Column:
     """The SHA-256 of canonical lines, whatever the places at which they were wrapped."""
-    return F.sha2(F.array_join(lines, " "), 256)
+    spaced = {variant: word for variant, word in EQUIVALENT_SPELLINGS.items() if " " in variant}
+    return F.sha2(_respelt(F.array_join(lines, " "), spaced), 256)
+
+
+def _respelt(words: Column, spellings: dict[str, str]) -> Column:
+    for variant, standard in spellings.items():
+        words = F.replace(words, F.lit(variant), F.lit(standard))
+    return words
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as rows (license, text). Add rows to it to recognise more."""
-    licenses, texts = zip(*known_wordings())
-    return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
+    """The built-in catalogue: a `license` with a `text`, or with the canonical `digest` of one."""
+    rows = [{"license": name, "text": text} for name, text in known_wordings()]
+    rows += [{"license": name, "digest": digest} for name, digest in WHOLE_TEXT_DIGESTS]
+    schema = pa.schema(dict.fromkeys(("license", "text", "digest"), pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def scan_licenses(
@@ -77,16 +97,18 @@ def scan_licenses(
 
     `license` names the licence that the entire text is, or is null; one changed word makes it
     null. `notices` lists, sorted, those that an entire line of the text states. If several licences
-    share a wording, the first by name stands for it.
+    share a wording, the first by name stands for it. A `catalogue` of one's own has the columns of
+    `standard_licenses`, of which `digest` may be left out.
 
     A null text is empty and matches nothing. Rows with the same id, null included, and the same
     digest give one row. Other columns are not read, and an empty table gives no rows.
     """
     catalogue = standard_licenses(docs.sparkSession) if catalogue is None else catalogue
-    wordings = catalogue.select("license", canonical_lines(text_of("text")).alias("lines"))
+    given = F.col("digest") if "digest" in catalogue.columns else F.lit(None)
+    wordings = catalogue.withColumn("lines", canonical_lines(text_of("text")))
     known = write_scratch(
-        wordings.where(F.size("lines") > 0)
-        .groupBy(canonical_digest(F.col("lines")).alias("probe"))
+        wordings.where(given.isNotNull() | (F.size("lines") > 0))
+        .groupBy(F.coalesce(given, canonical_digest(F.col("lines"))).alias("probe"))
         .agg(F.min("license").alias("found")),
         size=F.sum(F.octet_length(F.concat("probe", "found"))),
     )
@@ -97,12 +119,17 @@ def scan_licenses(
     digest = F.explode(F.array(canonical_digest(F.col("lines"))))
     probes = F.array_prepend(F.transform("lines", lambda line: F.sha2(line, 256)), F.col("digest"))
     entire = F.col("line") == 0
-    return (
+    probed = (
         docs.select(F.col(id_column).alias("id"), lines.alias("lines"))
         .select("id", "lines", digest.alias("digest"))
         .select("id", "digest", F.posexplode(probes).alias("line", "probe"))
-        .join(F.broadcast(known.rows) if small else known.rows, "probe", "left")
-        .where(entire | F.isnotnull("found"))
+    )
+    if small:
+        looked_up = probed.join(F.broadcast(known.rows), "probe", "left")
+    else:
+        looked_up = spread_join(probed, known.rows, ["probe"], spread_by="id", how="left")
+    return (
+        looked_up.where(entire | F.isnotnull("found"))
         .groupBy(F.col("id").alias(id_column), "digest")
         .agg(
             F.max(F.when(entire, F.col("found"))).alias("license"),

@@ -1,15 +1,20 @@
 """Licence scans. Copyright holders and altered licence texts are made up for these tests."""
 
+import hashlib
 import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
-from tagflow.llm.license_texts import RESERVED, TEXTS
-from tagflow.llm.licenses import scan_licenses
+from tagflow.llm.license_texts import RESERVED, TEXTS, WHOLE_TEXT_DIGESTS, known_wordings
+from tagflow.llm.licenses import EQUIVALENT_SPELLINGS, scan_licenses
+from tagflow.llm.queries import document_licenses
 from tests.llm.corpus import documents, frame, with_clashing
 from tests.rows import tuples
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def as_comment(text, width):
     lines = (textwrap.wrap(" ".join(part.split()), width) for part in re.split(r"\n(?=\d\.)", text))
@@ -38,6 +43,57 @@ def test_spelling_and_bullets_do_not_matter_but_words_do(spark):
     assert found == dict(enumerate(texts.values()))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_found_by_their_digests(spark):
+    cases = []
+    for name in dict(WHOLE_TEXT_DIGESTS):
+        text = (SYSTEM_LICENSES / name.removesuffix(".0-only").removesuffix("-only")).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.replace("License", "Licence"), "# ").replace("\n", "\r\n")
+        cases += [(name, text), (name, terms), (name, f"Copyright 2031 Nobody\n{commented}")]
+    names, texts = zip(*cases)
+    found = dict(tuples(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license"))
+    assert found == dict(enumerate(names))
+
+
+def test_only_the_copyright_statement_is_left_out(spark):
+    mit = " ".join(TEXTS["MIT"].split())
+    texts = {
+        f"Copyright Jane Doe\n{mit}": "MIT",
+        f"Copyright (c) 2020 J. Doe Co. Ltd. and others. All rights reserved. {mit}": "MIT",
+        f"Copyright 2020 Jane Doe <jane@example.org> {mit}": "MIT",
+        mit.replace("copyright notice", "\nCopyright Notice"): "MIT",
+        f"Copyright 2020 Jane Doe. No commercial use.\n{mit}": None,
+    }
+    found = dict(tuples(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license"))
+    assert found == dict(enumerate(texts.values()))
+
+
+def plain_lines(text):
+    """The canonical lines of a text whose copyright statements have a sign or a year."""
+    for line in (text or "").split("\n"):
+        line = re.sub(r"^\W*(Copyright (\(c\)|©|\d{4})|©).*?(\. (?=[A-Z])|$)", "©", line)
+        line = re.sub(r"^©all rights reserved", "", line.lower().replace("&", " and "))
+        line = re.sub(r"^[^\w©(]*\(?(\d\d?|[a-h]|i{1,3})[.)][ \t]", "", line)
+        line = " ".join(re.findall(r"[^\W_]+", line))
+        for variant, standard in EQUIVALENT_SPELLINGS.items():
+            line = line.replace(variant, standard)
+        if line:
+            yield line
+
+
+def test_sample_equals_a_plain_lookup(spark, sample_dir, sample_docs):
+    known = {" ".join(plain_lines(text)): name for name, text in sorted(known_wordings())[::-1]}
+    expected = []
+    for key, text in tuples(sample_docs, "doc_id", "text"):
+        whole = " ".join(plain_lines(text))
+        notices = ",".join(sorted({known[line] for line in plain_lines(text) if line in known}))
+        digest = hashlib.sha256(whole.encode()).hexdigest()
+        expected.append((key, digest, known.get(whole), notices))
+    assert any(row[-1] for row in expected)
+    assert tuples(document_licenses(spark, sample_dir)) == expected
+
+
 def test_notices_are_whole_lines_anywhere_in_a_long_text(spark):
     filler = "some ordinary words\n" * 50_000
     rows = [
