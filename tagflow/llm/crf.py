@@ -6,7 +6,7 @@ McCallum and Pereira, 2001). All functions work on many texts at once.
 """
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +18,10 @@ from tagflow.llm.batches import cut_bytes, flat_bytes, offsets_of, ranges
 FEATURE_BITS = 17
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
-LEXICON_MIN_COUNT = 4
+WORDS_PER_RUN = 24
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_CHAINS_PER_STEP, _WORDS_PER_RUN, _LEARNING_RATE = 192, 24, 0.25
+_CHAINS_PER_STEP, _LEARNING_RATE = 192, 0.25
 
 
 @dataclass(frozen=True)
@@ -156,20 +156,33 @@ def forward_backward(
     return forward.take(places, axis=0), expected * moves
 
 
-def fit(texts: Sequence[str], labels: Sequence[str], steps: int, seed: int) -> LanguageModel:
-    """Maximise by AdaGrad the likelihood of chains spliced from monolingual texts."""
-    languages, label_of_text = np.unique(np.array(labels, object), return_inverse=True)
-    words, count = Words.of(texts), len(languages)
-    label_of_word = np.repeat(label_of_text, words.counts)
+def draw_runs(text: str, words: Words, count: int, seed: int) -> Iterator[str]:
+    """Stretches of a few words from anywhere in one text."""
+    random, total = np.random.default_rng(seed), len(words.starts)
+    lengths = np.minimum(random.integers(1, WORDS_PER_RUN, count, endpoint=True), total)
+    for first, length in zip(random.integers(total - lengths + 1), lengths) if total else ():
+        yield text[words.starts[first] : words.ends[first + length - 1]]
 
-    distinct = words.spellings.dictionary_encode()
-    seen = np.zeros((len(distinct.dictionary), count), np.int32)
-    np.add.at(seen, (distinct.indices.to_numpy(), label_of_word), 1)
-    common = (seen >= LEXICON_MIN_COUNT).any(axis=1)
-    listed = np.vstack([seen[common] >= LEXICON_MIN_COUNT, np.zeros(count, bool)])
+
+def fit(
+    runs: Sequence[tuple[str, str]], word_lists: Sequence[tuple[str, bytes]], steps: int, seed: int
+) -> LanguageModel:
+    """Maximise by AdaGrad the likelihood of chains spliced from monolingual runs of words.
+
+    Runs, and the spellings on the languages' word lists, each come after their language.
+    """
+    labels = np.array([label for label, _ in runs], object)
+    languages, label_of_run = np.unique(labels, return_inverse=True)
+    words, count = Words.of([text for _, text in runs]), len(languages)
+    label_of_word = np.repeat(label_of_run, words.counts)
+
+    lexicon = pa.array([word for _, word in word_lists], pa.large_binary()).dictionary_encode()
+    listed = np.zeros((len(lexicon.dictionary) + 1, count), bool)
+    listing = np.searchsorted(languages, np.array([label for label, _ in word_lists], object))
+    listed[lexicon.indices.to_numpy(), listing] = True
 
     weights = [np.zeros((rows, count), np.float32) for rows in (1 << FEATURE_BITS, count, count)]
-    model = LanguageModel(list(languages), distinct.dictionary.filter(common), listed, *weights)
+    model = LanguageModel(list(languages), lexicon.dictionary, listed, *weights)
     squares = [np.full_like(table, 1e-2) for table in weights]
     random = np.random.default_rng(seed)
     for _ in range(steps if len(label_of_word) else 0):
@@ -183,11 +196,9 @@ def fit(texts: Sequence[str], labels: Sequence[str], steps: int, seed: int) -> L
 
 
 def _spliced_chains(counts: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """Chains that each join runs of words from two random texts: the words, and the lengths."""
-    texts = random.choice(np.flatnonzero(counts), 2 * _CHAINS_PER_STEP)
-    runs = np.minimum(random.integers(1, _WORDS_PER_RUN, len(texts), endpoint=True), counts[texts])
-    starts = offsets_of(counts)[texts] + random.integers(counts[texts] - runs + 1)
-    return ranges(starts, runs), runs.reshape(-1, 2).sum(axis=1)
+    """Chains that each join two random runs: their words, and their lengths."""
+    runs = random.choice(np.flatnonzero(counts), 2 * _CHAINS_PER_STEP)
+    return ranges(offsets_of(counts)[runs], counts[runs]), counts[runs].reshape(-1, 2).sum(axis=1)
 
 
 def _gradient(

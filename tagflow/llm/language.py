@@ -1,27 +1,35 @@
 """Language identification of whole documents and of the stretches inside code-switched ones."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.batches import SLICE_SIZE, annotate, offsets_of, text_of
-from tagflow.llm.crf import LanguageModel, Words, fit
+from tagflow.llm.batches import SLICE_SIZE, annotate, map_batches, offsets_of, text_of
+from tagflow.llm.crf import LanguageModel, Words, draw_runs, fit
 from tagflow.operators.skew import top_per_group
+from tagflow.sources.scratch import write_scratch
 
 UNDETERMINED = "und"
 HAS_LETTER = r"\p{L}"
 
 # A model holds half a megabyte of weights per language and is broadcast.
 MAX_LANGUAGES = 256
+MAX_TRAINING_BYTES = 256 * 1024 * 1024
+LEXICON_MIN_DOCS = 4
 _LOTS = 2**52
+_SAMPLED = "label string, run string, word binary"
 
 
 def train_language_model(
     labelled: DataFrame,
     *,
     docs_per_language: int = 1000,
-    excerpt_chars: int = 1000,
+    runs_per_doc: int = 16,
+    lexicon_words: int = 5000,
     steps: int = 120,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -31,9 +39,13 @@ def train_language_model(
     """Learn the languages of documents that each carry one label.
 
     The model is fitted on a bounded sample: `docs_per_language` documents drawn by hash from all
-    that have the label, and from each one excerpt of `excerpt_chars` at a drawn place. Ids only
-    feed that hash. Rows without a label or without a letter teach nothing, and if no other row is
-    given the model knows no language. More than `MAX_LANGUAGES` labels are refused.
+    that have the label. Ids only feed that hash. Tasks read those documents whole. They count the
+    words, of which each language lists its `lexicon_words` commonest, and draw `runs_per_doc` runs
+    of words from anywhere in each text to train on. Only the lists and the runs are collected.
+
+    Rows without a label or without a letter teach nothing, and if no other row is given the model
+    knows no language. More than `MAX_LANGUAGES` labels are refused, and so are runs and lists of
+    more than `MAX_TRAINING_BYTES`.
     """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("label"),
@@ -48,12 +60,42 @@ def train_language_model(
     enough = 1.25 * docs_per_language + 50
     chances = F.create_map(*(F.lit(part) for label, n in counts for part in (label, enough / n)))
     likely = rows.where(F.col("draw") / _LOTS < chances.cast("map<string, double>")[F.col("label")])
-    places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", (F.col("draw") % places + 1).cast("int"), excerpt_chars)
-    excerpts = likely.select("label", "draw", excerpt.alias("excerpt"))
-    drawn = top_per_group(excerpts, ["label"], ["draw"], docs_per_language)
-    sample = sorted({(row.label, row.excerpt) for row in drawn.collect()})
-    return fit([text for _, text in sample], [label for label, _ in sample], steps, seed)
+    drawn = top_per_group(likely, ["label"], ["draw"], docs_per_language).drop("rank").distinct()
+    read = partial(_read_sample, runs_per_doc=runs_per_doc)
+    found = write_scratch(map_batches(drawn.repartition("draw"), read, _SAMPLED))
+    holders = found.rows.dropna(subset="word").groupBy("label", "word").count()
+    frequent = holders.where(F.col("count") >= LEXICON_MIN_DOCS)
+    listed = top_per_group(frequent, ["label"], [F.desc("count"), "word"], lexicon_words)
+    lessons = write_scratch(
+        found.rows.dropna(subset="run").unionByName(listed, allowMissingColumns=True),
+        size=F.sum(F.coalesce(F.octet_length("run"), F.length("word"))),
+    )
+    if (lessons.measured["size"] or 0) > MAX_TRAINING_BYTES:
+        raise ValueError("the sample is too large to fit on; draw fewer documents or runs")
+    runs, word_lists = (
+        sorted(lessons.rows.select("label", name).dropna().collect()) for name in ("run", "word")
+    )
+    found.discard()
+    lessons.discard()
+    return fit(runs, word_lists, steps, seed)
+
+
+def _read_sample(batches: Iterator[pa.RecordBatch], runs_per_doc: int) -> Iterator[pa.RecordBatch]:
+    """Of each document, one row for every distinct `word` and one for every drawn `run`."""
+    for batch in batches:
+        parts = []
+        for row in batch.to_pylist():
+            words = Words.of([row["text"]])
+            runs = pa.array(draw_runs(row["text"], words, runs_per_doc, row["draw"]), pa.string())
+            distinct = words.spellings.unique().cast(pa.binary())
+            columns = {
+                "label": pa.repeat(row["label"], len(runs) + len(distinct)),
+                "run": pa.concat_arrays([runs, pa.nulls(len(distinct), pa.string())]),
+                "word": pa.concat_arrays([pa.nulls(len(runs), pa.binary()), distinct]),
+            }
+            parts.append(pa.record_batch(columns))
+        if parts:
+            yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
 
 
 def identify_languages(

@@ -2,13 +2,14 @@
 
 import random
 import zlib
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from tagflow.llm import language
-from tagflow.llm.crf import Words, forward_backward
+from tagflow.llm.crf import Features, Words, forward_backward
 from tagflow.llm.language import identify_languages, keep_identified, train_language_model
 from tagflow.llm.queries import document_languages, learn_languages
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing
@@ -24,7 +25,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return train_language_model(with_clashing(labelled, "label draw excerpt rank"), steps=40)
+    return train_language_model(with_clashing(labelled, "label draw run word rank"), steps=40)
 
 
 def test_forward_backward_equals_summing_over_all_labellings():
@@ -64,6 +65,43 @@ def test_an_unknown_word_takes_the_language_of_its_neighbours(model):
     assert [model.languages[label] for label in labels] == ["north"] * 3 + ["south"] * 3
 
 
+def test_predictions_equal_summing_over_all_labellings(spark, model):
+    texts = ["thing osado", "ado ble ка st", "q ñawh x", "er er os os ли"]
+    rows = identify_languages(documents(spark, enumerate(texts)), model)
+    for number, predicted, score in tuples(rows, "doc_id", "lang_pred", "score"):
+        scores = model.scores(Features(Words.of([texts[number]]).spellings, model.lexicon))
+        shares = np.zeros(3)
+        for path in product(range(3), repeat=len(scores)):
+            moves = sum(model.transitions[move] for move in pairwise(path))
+            weight = np.exp(float(scores[range(len(path)), path].sum() + moves))
+            shares += weight * np.bincount(path, minlength=3)
+        assert predicted == model.languages[shares.argmax()]
+        assert score == pytest.approx(shares.max() / shares.sum(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    tables = ("feature_weights", "lexicon_weights", "transitions")
+    undecided = replace(model, **{name: 0 * getattr(model, name) for name in tables})
+    tied = identify_languages(documents(spark, [(1, "thing whble")]), undecided)
+    assert tuples(tied, "lang_pred", "score") == [("east", 0.33333)]
+
+
+def test_training_learns_from_every_part_of_long_texts(spark):
+    # Each text has five long parts, in letters that no other part and no other language uses.
+    draw, letters = random.Random(3), {"first": "abcdefghij", "second": "klmnopqrst"}
+
+    def part(name, number, words):
+        pair = letters[name][2 * number : 2 * number + 2]
+        return " ".join("".join(draw.choices(pair, k=5)) for _ in range(words))
+
+    names = [*letters] * 4
+    rows = [(k, " ".join(part(n, p, 4_000) for p in range(5)), n) for k, n in enumerate(names)]
+    learned = train_language_model(documents(spark, rows), steps=20)
+    asked = documents(spark, [(p, part(name, p, 5), name) for name in letters for p in range(5)])
+    assert identify_languages(asked, learned).where("lang_pred <> lang OR score < 0.9").isEmpty()
+    assert len(learned.lexicon) == 2 * 5 * 2**5
+
+
 def test_odd_rows_and_a_very_long_text(spark, model):
     draw = random.Random(2)
     long = f"{prose(draw, 20_000, 'north')} {prose(draw, 60_000, 'east')}"
