@@ -52,8 +52,7 @@ class Rotation:
             signs = (unit_rows(_matrix(vectors)) - self.mean) @ self.axes > 0
             return [pack(np.packbits(signs, axis=1))]
 
-        fitting = rows.where(F.size("vector") == len(self.mean))
-        return annotate(fitting, [F.col("vector")], compute, "code binary")
+        return annotate(rows, [F.col("vector")], compute, "code binary")
 
 
 def usable(vector: Column) -> Column:
@@ -84,25 +83,27 @@ def nearest_vectors(
     inside it is asked again with a wider one, until it has `k` or has seen every item.
 
     Scores are exact, in double precision, and ties go to the smaller id. An item with the query's
-    own id is no match. Rows take no part if their id is null, their vector is not `usable`, or its
-    length is not the commonest among the items. An id counts once, with its smallest vector. Other
+    own id is no match. Rows take no part if their id is null or their vector is not `usable`.
+    Vectors of different lengths are refused. An id counts once, with its smallest vector. Other
     columns are not read, and an empty table on either side gives no rows.
     """
     vector, columns = usable(F.col(vector_column)), ("query_id", "rank", "id", "score")
-    stock = write_scratch(
-        one_per_id(items, id_column, vector, "vector"),
-        dimensions=F.mode(F.size("vector"), deterministic=True),
+    sizes = {"shortest": F.min(F.size("vector")), "longest": F.max(F.size("vector"))}
+    stock, wanted = (
+        write_scratch(one_per_id(rows, id_column, vector, "vector"), **sizes)
+        for rows in (items, queries)
     )
+    if len({*stock.measured.values(), *wanted.measured.values()} - {None}) > 1:
+        raise ValueError("all vectors must have the same length")
     if not stock.count:
         nothing = empty_table(items.sparkSession, from_arrow_schema(_MATCHES))
         return _best(nothing, k).select(*columns).withColumnRenamed("id", id_column)
 
-    dimensions = stock.measured["dimensions"]
-    sample = _draw(stock.rows.where(F.size("vector") == dimensions), fit_rows, seed)
-    rotation = Rotation.learn(_matrix(sample["vector"]), bits, seed)
-    indexed = write_scratch(rotation.encode(stock.rows))
+    dimensions = stock.measured["longest"]
+    rotation = Rotation.learn(_matrix(_draw(stock.rows, fit_rows, seed)["vector"]), bits, seed)
+    indexed, asked = (write_scratch(rotation.encode(table.rows)) for table in (stock, wanted))
     stock.discard()
-    asked = write_scratch(rotation.encode(one_per_id(queries, id_column, vector, "vector")))
+    wanted.discard()
     radius = _calibrate(indexed.rows, _draw(asked.rows, calibration_queries, seed + 1), k, recall)
 
     rows_per_task = max(1, _COMPONENTS_PER_TASK // dimensions)

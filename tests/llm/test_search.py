@@ -122,7 +122,7 @@ def test_recall_does_not_depend_on_the_shape_or_the_shards(spark, shape):
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 1, 1]]
+    unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [(1, [1, 0]), (2, [-2, 0]), (3, [-2, 0]), (3, [-2, 0]), (None, [1, 1])]
     items = frame(spark, [*rows, *enumerate(unusable, 10)], VECTORS)
     items = with_clashing(items, "id vector code score")
@@ -131,3 +131,10 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     for sides in (items.limit(0), items), (items, items.limit(0)), [items.where("vec_id = 1")] * 2:
         nothing = nearest_vectors(*sides)
         assert nothing.isEmpty() and nothing.dtypes == found.dtypes
+
+
+def test_vectors_of_different_lengths_are_refused(spark):
+    mixed = frame(spark, [(1, [1, 0]), (2, [0, 1]), (3, [1, 1, 1])], VECTORS)
+    for sides in (mixed, mixed.where("vec_id = 1")), (mixed.where("vec_id < 3"), mixed):
+        with pytest.raises(ValueError, match="same length"):
+            nearest_vectors(*sides)
