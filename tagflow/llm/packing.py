@@ -1,20 +1,30 @@
-"""Best-fit-decreasing packing of pieces into training sequences (Ding et al., 2024)."""
+"""Best-fit-decreasing packing of pieces into training sequences (Ding et al., 2024).
+
+Pieces of one length are interchangeable, and so are bins with the same room. So the one packing of
+a whole corpus is worked out on its histogram of lengths, whose size depends on the capacity alone.
+Each piece then finds its place from its rank among those of its length.
+"""
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
-from math import ceil
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
 
+from tagflow.operators.skew import running_total
 from tagflow.sources.scratch import write_scratch
 
-PIECES_PER_SHARD = 65_536
+
+class Stretch(NamedTuple):
+    """Consecutive bins that each take `per_bin` pieces of one length, from the same offset on."""
+
+    first_bin: int
+    bins: int
+    per_bin: int
+    offset: int
 
 
 class Bins:
@@ -28,24 +38,40 @@ class Bins:
         self.capacity, self.count = capacity, 0
         self.leaves = 1 << capacity.bit_length()
         self.tree = [0] * (2 * self.leaves)
-        self.by_room: dict[int, list[int]] = defaultdict(list)
-
-    def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into the tightest bin that takes it, or a new one: the bin and the offset."""
+        self.by_room: dict[int, list[range]] = defaultdict(list)
+
+    def place(self, length: int, pieces: int) -> Iterator[Stretch]:
+        """Put each of some equal pieces into the tightest bin that takes it, or into a new one.
+
+        A bin stays the tightest until it takes no more, so whole ranges of bins fill up alike.
+        """
+        while pieces:
+            room = self._tightest(length)
+            per_bin = min((room or self.capacity) // length, pieces)
+            filled = self._take(room, pieces // per_bin)
+            room, pieces = room or self.capacity, pieces - per_bin * len(filled)
+            if left := room - per_bin * length:
+                self.by_room[left].append(filled)
+                self._update(left)
+            yield Stretch(filled.start, len(filled), per_bin, self.capacity - room)
+
+    def _tightest(self, length: int) -> int:
         if self.tree[1] < length:
-            number, room = self.count, self.capacity
-            self.count += 1
-        else:
-            node = 1
-            while node < self.leaves:
-                node = 2 * node + (self.tree[2 * node] < length)
-            room = node - self.leaves
-            number = self.by_room[room].pop()
-            self._update(room)
-        if room > length:
-            self.by_room[room - length].append(number)
-            self._update(room - length)
-        return number, self.capacity - room
+            return 0
+        node = 1
+        while node < self.leaves:
+            node = 2 * node + (self.tree[2 * node] < length)
+        return node - self.leaves
+
+    def _take(self, room: int, most: int) -> range:
+        if not room:
+            self.count += most
+            return range(self.count - most, self.count)
+        bins = self.by_room[room].pop()
+        if len(bins) > most:
+            self.by_room[room].append(bins[most:])
+        self._update(room)
+        return bins[:most]
 
     def _update(self, room: int) -> None:
         node, largest = self.leaves + room, room if self.by_room[room] else 0
@@ -54,36 +80,51 @@ class Bins:
             node, largest = node // 2, max(largest, self.tree[node ^ 1])
 
 
-def pack_best_fit(
-    pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD
-) -> DataFrame:
+def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to every piece, by its `length`, a `sequence_id` and its gapless `offset` there.
 
-    Pieces are dealt evenly into shards, so that each has the corpus's mix of lengths, and packed
-    longest first. A shard wastes about one sequence more than a single packing would.
-
-    Equal lengths are taken in the order of the simple columns, and repeated rows each get a place.
+    The sequences are those of a single pass over all pieces, longest first, however many there are.
+    Equal lengths are taken in the order in which they come, and repeated rows each get a place.
     A length that is null, below 1 or above `capacity` is refused. Columns of the two names are
     replaced, and an empty table gives no rows.
     """
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    stored = write_scratch(pieces.drop("sequence_id", "offset"), misfits=F.count_if(~fits))
+    wrapped = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"),
+        F.col("length").cast("long"),
+        F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    stored = write_scratch(wrapped, misfits=F.count_if(~fits))
     if stored.measured["misfits"]:
         raise ValueError(f"every length must lie between 1 and {capacity}")
-    shards = stored.rows.repartition(max(1, ceil(stored.count / pieces_per_shard)))
-    simple = [field.name for field in shards.schema if isinstance(field.dataType, AtomicType)]
-    ordered = shards.sortWithinPartitions(F.desc("length"), *simple)
-    schema = StructType([*ordered.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return ordered.mapInArrow(partial(_pack_shard, capacity=capacity), schema)
-
-
-def _pack_shard(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    bins, first_id = Bins(capacity), TaskContext.get().partitionId() << 32
-    for batch in batches:
-        places = [bins.place(length) for length in batch["length"].to_pylist()]
-        numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
-        numbered = batch.append_column("sequence_id", pa.array(first_id + numbers))
-        yield numbered.append_column("offset", pa.array(offsets))
+    histogram = dict(stored.rows.groupBy("length").count().collect())
+    plan = pieces.sparkSession.sparkContext.broadcast(_plan(histogram, capacity))
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        longer, firsts, stretches = plan.value
+        numbers = longer[lengths.to_numpy()] + ranks.to_numpy() - 1
+        own = np.searchsorted(firsts, numbers, "right") - 1
+        stretch = Stretch(*stretches[own].T)
+        bins, before = np.divmod(numbers - firsts[own], stretch.per_bin)
+        places = [stretch.first_bin + bins, stretch.offset + before * lengths.to_numpy()]
+        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
+
+    ranked = running_total(
+        stored.rows, ["length"], ["serial"], bucket=F.col("part"), value=F.lit(1), name="rank"
+    )
+    return ranked.withColumn("place", place("length", "rank")).select("piece.*", "place.*")
+
+
+def _plan(histogram: Mapping[int, int], capacity: int) -> tuple[np.ndarray, ...]:
+    """By length, the number of longer pieces; by stretch, that of earlier ones; the stretches."""
+    bins, longer, stretches, placed = Bins(capacity), np.zeros(capacity + 1, np.int64), [], 0
+    for length, count in sorted(histogram.items(), reverse=True):
+        longer[length], placed = placed, placed + count
+        stretches += bins.place(length, count)
+    firsts = np.cumsum([0, *(stretch.bins * stretch.per_bin for stretch in stretches)])
+    return longer, firsts, np.array(stretches, np.int64)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from bisect import bisect_left, insort
 from collections import defaultdict
 from math import ceil
 from pathlib import Path
@@ -43,15 +44,21 @@ def count_gapless_sequences(packed, capacity):
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(1, 40).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c)))))
-def test_each_piece_goes_into_the_tightest_bin(case):
-    capacity, lengths = case
+@given(st.integers(1, 40), st.lists(st.tuples(st.integers(1, 40), st.integers(1, 30))))
+def test_each_piece_goes_into_the_tightest_bin(capacity, groups):
     bins, rooms = Bins(capacity), {}
-    for length in lengths:
-        tightest = min((room for room in rooms.values() if room >= length), default=capacity)
-        number, offset = bins.place(length)
-        assert rooms.get(number, capacity) == tightest == capacity - offset
-        rooms[number] = tightest - length
+    for length, pieces in groups:
+        length = min(length, capacity)
+        places = [
+            (each.first_bin + n // each.per_bin, each.offset + n % each.per_bin * length)
+            for each in bins.place(length, pieces)
+            for n in range(each.bins * each.per_bin)
+        ]
+        assert len(places) == pieces
+        for number, offset in places:
+            tightest = min((room for room in rooms.values() if room >= length), default=capacity)
+            assert rooms.get(number, capacity) == tightest == capacity - offset
+            rooms[number] = tightest - length
 
 
 TRICKY = [*" \t\n\x1c\x85\xa0'sΣİé\u03011.", "<|endoftext|>", "<|startoftext|>", "word"]
@@ -87,7 +94,7 @@ def test_odd_rows_end_up_in_assembled_sequences(spark):
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), 64, 1)
     assert tuples(pieces) == sorted(plain_pieces(rows, 64), key=repr)
 
-    packed = pack_best_fit(with_clashing(pieces, "offset sequence_id"), 64, pieces_per_shard=200)
+    packed = pack_best_fit(with_clashing(pieces, "offset sequence_id"), 64)
     sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
     assert count_gapless_sequences(packed, 64) == len(sequences)
     assert packed.count() == pieces.count()
@@ -95,10 +102,15 @@ def test_odd_rows_end_up_in_assembled_sequences(spark):
         assert sequences[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"])
 
 
-def test_shards_cost_about_one_sequence_each(spark):
-    lengths = np.random.default_rng(0).geometric(0.02, 6_000).clip(1, 256).tolist()
-    packed = pack_best_fit(frame(spark, zip(lengths), "length long"), 256, pieces_per_shard=1_000)
-    assert count_gapless_sequences(packed, 256) <= sum(lengths) / 256 + 6
+def test_many_pieces_take_as_many_sequences_as_one_plain_pass(spark):
+    lengths, rooms, opened = np.random.default_rng(0).integers(1, 4_097, 327_680), [], 0
+    for length in sorted(lengths.tolist(), reverse=True):
+        tightest = bisect_left(rooms, length)
+        opened += tightest == len(rooms)
+        if left := (rooms.pop(tightest) if tightest < len(rooms) else 4_096) - length:
+            insort(rooms, left)
+    pieces = spark.createDataFrame(pa.table({"length": lengths})).repartition(5)
+    assert count_gapless_sequences(pack_best_fit(pieces, 4_096), 4_096) == opened
 
 
 def test_empty_table_and_pieces_that_cannot_fit(spark):
