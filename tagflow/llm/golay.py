@@ -8,7 +8,7 @@ bit have opposite parities, so they share an index.
 Three errors either leave one segment intact and another with one error at most, or fall one into
 each segment. Keys of the first kind pair an exact segment with an index of another; keys of the
 second kind combine an index of each. That is about 50 keys per fingerprint, and two unrelated
-fingerprints share one with a chance of about 2 ** -27.
+fingerprints share 2 ** -23 keys on average.
 """
 
 from itertools import combinations, permutations

@@ -26,7 +26,8 @@ def sample_pieces(
     bytes. `lossless` tells that decoding the ids gave the text back.
 
     Null and empty texts have no ids. A null key is a key like any other, and repeated rows get the
-    same ids. Columns of the two names are replaced. Only the submitting machine reads `model_file`.
+    same ids. Columns of the two names are replaced, and an empty table gives no rows. Only the
+    submitting machine reads `model_file`.
     """
     if not 0 <= alpha <= 10:
         raise ValueError("alpha must lie between 0 and 10")

@@ -67,7 +67,8 @@ def remove_repeats(
 
     There is one row per input row. Null, empty and shorter texts have no spans, and a null text
     keeps no bytes. Ids may be null or repeated; a repeated row is a copy like any other. Columns
-    named `spans` or `kept` are replaced. Copies of a fragment are told by a 128-bit hash.
+    named `spans` or `kept` are replaced, and an empty table gives no rows. Copies of a fragment
+    are told by a 128-bit hash.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -121,7 +121,7 @@ def near_duplicate_groups(
 
     Fingerprints within `max_distance` bits are linked, and links chain. Null and blank texts have
     the fingerprint 0 and link like any other. Repeated rows are all returned. A null id names a
-    component only if it holds no other. Other columns are not read.
+    component only if it holds no other. Other columns are not read; an empty table gives no rows.
     """
     return _with_leaders(docs, shingle_words, max_distance, id_column, text_column).select(
         F.col("key.id").alias(id_column), "fingerprint", F.col("leader.id").alias("component_id")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -90,6 +91,18 @@ def test_digests_need_no_python_on_the_executors(spark):
     assert "Python" not in digests._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sample_digests_equal_those_of_the_given_rows(spark, sample_dir):
+    given, expected = read_table(spark, sample_dir, "conversations"), []
+    rows = sorted(tuples(given, "conv_id", "turn", "role", "text"))
+    for conv_id, turns in groupby(rows, lambda row: row[0]):
+        said = [(role, text or "") for _, _, role, text in turns]
+        listed = "".join(f"{role}\n{text}\n" for role, text in said)
+        trained = "".join(text for role, text in said if role == "assistant")
+        sums = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained)]
+        expected.append((conv_id, len(said), sums[0], len(trained), sums[1]))
+    assert sorted(tuples(conversation_digests(given).drop("formatted_chars"))) == expected
+
+
 def test_the_command_line_stores_a_jobs_result(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("tagflow.llm.__main__.build_session", lambda: spark)
     main(["formatted_chats", sample_dir, str(tmp_path / "chats")])

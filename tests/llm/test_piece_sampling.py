@@ -77,7 +77,7 @@ def test_draw_depends_on_key_and_seed_alone(spark, model_file):
 
 
 def test_odd_rows_survive_the_round_trip(spark, model_file):
-    texts = [None, "", "  ", "a▁b", "𓀀\0", "a" * 5_000, prose(random.Random(1), 600_000)]
+    texts = [None, "", "  ", "a▁b", "𓀀\0", "=" * 200_000, prose(random.Random(1), 600_000)]
     docs = with_clashing(documents(spark, enumerate(texts)), "ids lossless")
     decoded = decode_pieces(sample_pieces(docs, model_file), model_file)
     expected = [(number, text or "", True) for number, text in enumerate(texts)]

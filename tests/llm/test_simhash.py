@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -58,11 +59,13 @@ def test_every_pattern_of_up_to_three_errors_shares_a_key(base):
 
 
 def test_unrelated_fingerprints_hardly_share_keys():
-    keys, _ = fuzzy_keys(np.random.default_rng(0).integers(-(2**63), 2**63, 20_000))
+    keys, _ = fuzzy_keys(np.random.default_rng(0).integers(-(2**63), 2**63, 200_000))
     # Half of all segments are odd, and 1,771 in 2,048 of those lie between six codewords.
     indices = 1 + 5 * 1_771 / 2_048 / 2
-    assert len(keys) / 20_000 == pytest.approx(6 * indices + indices**3, rel=0.02)
-    assert len(keys) - len(set(keys)) < 40
+    assert len(keys) / 200_000 == pytest.approx(6 * indices + indices**3, rel=0.02)
+    holders = np.unique(keys, return_counts=True)[1]
+    meetings = (holders * (holders - 1) // 2).sum()
+    assert np.log2(meetings / comb(200_000, 2)) == pytest.approx(-23, abs=0.3)
 
 
 @pytest.mark.parametrize(("max_distance", "block_rows"), [(3, 2048), (3, 16), (1, 16)])
