@@ -23,7 +23,8 @@ from tagflow.sources.scratch import write_scratch
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null ones too, and those with no majority language.
 
-    The languages are learned from the labelled documents. A missing label is no reason to go.
+    The languages are learned from the labelled documents. A missing label is no reason to go. A
+    text is judged by all of its words however long it is, and repeated rows stay or go together.
     """
     return keep_identified(docs, queries.learn_languages(docs))
 
@@ -31,7 +32,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies and near copies, the one with the smallest id.
 
-    Repeated rows are copies, and null and blank texts are copies of each other.
+    Repeated rows are copies, and null and blank texts are copies of each other. A very long text
+    is fingerprinted whole, and among equal ids the hash of the text decides.
     """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
@@ -39,14 +41,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long string that still occurs twice, and count the characters again.
 
-    A document of which nothing is left goes. Null and empty texts stay as they are.
+    A document of which nothing is left goes. Null and empty texts stay as they are. A very long
+    text is searched whole, and repeated rows are repeats of each other.
     """
     stripped = strip_repeats(docs, queries.REPEAT_BYTES)
     return stripped.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document a place; a null or empty text is its end token alone."""
+    """Give every piece of every document a place; a null or empty text is its end token alone.
+
+    A very long text becomes several pieces, and repeated rows each get places of their own.
+    """
     return queries.packing_plan(docs)
 
 
