@@ -13,17 +13,15 @@ from tagflow.functions.tags import tag_set
 from tagflow.operators.cooccurrence import pair_up
 from tagflow.operators.network.graph import Network
 from tagflow.operators.tag_stats import artists_per_tag
-from tagflow.operators.vectors.index import all_neighbours
+from tagflow.operators.vectors.index import VectorIndex
 from tagflow.operators.vectors.packed import unpacked
-from tagflow.operators.vectors.search import nearest
 from tagflow.operators.vectors.sums import Terms, sum_vectors
-from tagflow.sources.scratch import Scratch, materialize, write_scratch
+from tagflow.sources.scratch import Scratch, materialize, scratch_folder, write_scratch
 
 TAG_DIMS = 64
 
 _DIFFUSION_STEPS = 4
 _OWN_PULL = 0.1
-_INDEXED_NEIGHBOURS = 20
 
 
 @dataclass(frozen=True)
@@ -86,25 +84,13 @@ def _random_vectors(tags: list[str]) -> np.ndarray:
 def tag_vectors(clean: DataFrame) -> DataFrame:
     """Each tag's vector, and the most similar tag with which it shares no artist.
 
-    Most tags find that one among their nearest in an index. The others are compared with all tags
-    but their partners. So `alike_tag` and its cosine `alike_score` are null only for a tag that has
-    no partner, or no other tag that is none.
+    That one is searched in an index, among the tags that are no partners. `alike_tag` and its
+    cosine `alike_score` are null only for a tag that has no partner, or no other tag that is none.
     """
     space = TagSpace.learn(clean)
-    vectors, links = space.vectors.rows, space.network.links.select("tag", "other")
-    neighbours = all_neighbours(vectors, _INDEXED_NEIGHBOURS, recall=0.8)
-    indexed = materialize(
-        neighbours.toDF("tag", "rank", "other", "score")
-        .join(links, ["tag", "other"], "left_anti")
-        .join(space.network.tags, "tag", "left_semi")
-        .groupBy("tag")
-        .agg(
-            F.min_by("other", "rank").alias("alike_tag"),
-            F.min_by("score", "rank").alias("alike_score"),
-        )
-    )
-    surrounded = materialize(space.network.tags.join(indexed, "tag", "left_anti").select("tag"))
-    queries = vectors.join(surrounded.toDF("name"), "name").withColumn("query", F.col("name"))
-    partners = space.network.attach(links, surrounded).toDF("query", "name")
-    compared = nearest(queries, vectors, 1, excluded=materialize(partners)).drop("rank")
-    return space.listed().join(indexed.union(compared), "tag", "left")
+    index = VectorIndex.build(space.vectors.rows, scratch_folder(clean.sparkSession).path)
+    linked = space.vectors.rows.join(space.network.tags.select("tag").toDF("name"), "name")
+    partners = space.network.links.select("tag", "other").toDF("query", "name")
+    alike = index.nearest_allowed(linked.withColumn("query", F.col("name")), partners, recall=0.9)
+    named = alike.drop("rank").toDF("tag", "alike_tag", "alike_score")
+    return space.listed().join(named, "tag", "left")

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import pack, unit_rows, unpack
-from tagflow.operators.skew import top_per_group
+from tagflow.operators.skew import spread_join, top_per_group
 from tagflow.operators.vectors.cells import Cells
 from tagflow.operators.vectors.search import BLOCK_ROWS, match_cells, nearest, rank_matches
 from tagflow.schemas import BYTES, DOUBLE, INT, LONG, TEXT, columns
-from tagflow.sources.scratch import materialize, scratch_folder, write_scratch
+from tagflow.sources.scratch import materialize, read_together, scratch_folder, write_scratch
 
 _VECTORS = columns(name=TEXT, vector=BYTES, cell=INT)
 # Row n also holds the n-th centre of each level, if there is one, and the recall that looking into
@@ -92,10 +92,34 @@ class VectorIndex:
         A query travels once to each cell that it visits. Where vectors have so little structure
         that it would travel less to every block of the table, the search is exact instead.
         """
-        spark, depth = queries.sparkSession, self.depth_for(recall, count)
+        depth = self.depth_for(recall, count)
         blocks = math.ceil(self.cell_sizes.sum() / BLOCK_ROWS)
         if not depth or depth > max(blocks, _SHALLOW):
             return nearest(queries, self.vectors.drop("cell"), count)
+        return self._probe(queries, count, depth)
+
+    def nearest_allowed(self, queries: DataFrame, excluded: DataFrame, recall: float) -> DataFrame:
+        """Each query's best match, but for the pairs of `query` and `name` in `excluded`.
+
+        A query whose cells hold nothing else looks into twice as many, until it has found a match
+        or has been everywhere. So one that excludes few names never goes far.
+        """
+        waiting, depth, found = write_scratch(queries), self.depth_for(recall, 1), []
+        if not (waiting.count and depth):
+            return nearest(queries.limit(0), self.vectors.drop("cell").limit(0), 1)
+        homes = self.vectors.select("name", "cell")
+        barred = materialize(spread_join(excluded, homes, ["name"], spread_by="query"))
+        while True:
+            found.append(write_scratch(self._probe(waiting.rows, 1, depth, barred)))
+            if found[-1].count == waiting.count or depth == len(self.cells):
+                return read_together(found)
+            waiting = write_scratch(waiting.rows.join(found[-1].rows, "query", "left_anti"))
+            depth = min(2 * depth, len(self.cells))
+
+    def _probe(
+        self, queries: DataFrame, count: int, depth: int, excluded: DataFrame | None = None
+    ) -> DataFrame:
+        spark = queries.sparkSession
         with self.cells.routing(spark, depth) as nearest_cells:
             routed = materialize(queries.withColumn("cells", nearest_cells))
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
@@ -109,6 +133,7 @@ class VectorIndex:
             visits.join(F.broadcast(sizes), "cell"),
             candidates.join(F.broadcast(sizes), "cell"),
             count,
+            excluded=excluded,
         )
         return rank_matches(matches, count)
 

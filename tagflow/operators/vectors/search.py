@@ -32,15 +32,13 @@ def nearest(
     candidates: DataFrame,
     count: int,
     max_broadcast: int = MAX_BROADCAST_QUERIES,
-    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """The `count` best candidates of each query, as `query`, `rank`, `similar_name` and `score`.
 
     If both sides have a `tags` column, only candidates that share a tag with the query compete.
-    The pairs of `query` and candidate `name` in `excluded` do not compete.
     """
     asked = write_scratch(queries)
-    if asked.count <= max_broadcast and excluded is None:
+    if asked.count <= max_broadcast:
         # Spark broadcasts what a function refers to, and frees it with the plan.
         shared = asked.rows.toArrow()
 
@@ -53,7 +51,7 @@ def nearest(
     offered = write_scratch(candidates)
     sizes = {"cell": F.lit(0), "queries": F.lit(asked.count), "candidates": F.lit(offered.count)}
     sides = asked.rows.withColumns(sizes), offered.rows.withColumns(sizes)
-    return rank_matches(match_cells(*sides, count, excluded=excluded), count)
+    return rank_matches(match_cells(*sides, count), count)
 
 
 def match_cells(
@@ -67,6 +65,7 @@ def match_cells(
 
     Both sides carry their cell's number of `queries` and `candidates`. A large cell is cut into
     blocks of about `block_rows` on each side, and every two blocks meet in a group of their own.
+    `excluded` lists a `query` with the `name` and `cell` of each candidate that does not compete.
     """
 
     def blocks(size: str) -> Column:
@@ -85,7 +84,7 @@ def match_cells(
         # A query takes to each block only the names that could be in it.
         visit, sizes = ["query", "cell", "candidate_block"], queries.drop("name", "vector")
         barred = (
-            spread_join(excluded, sizes, ["query"], spread_by="name")
+            spread_join(excluded, sizes, ["query", "cell"], spread_by="name")
             .withColumn("candidate_block", one_block("candidates", "name"))
             .groupBy(*visit)
             .agg(F.collect_list("name").alias("barred"))

@@ -68,14 +68,14 @@ def test_encoder_sees_only_new_and_changed_biographies(spark, warehouse):
     calls, stored = spark.sparkContext.accumulator(0), warehouse.embeddings
 
     def counting(texts):
-        calls.add(sum(text not in PROBES for text in texts))
+        calls.add(len(texts))
         return hashed_words(texts)
 
     before = clean_with(spark, same="a", changed="b", emptied="c", blank=" ")
     after = clean_with(spark, same="a", changed="B", emptied="", new="d")
     assert [bootstrap_embeddings(stored, before, day(1), counting) for _ in "12"] == [3, 0]
     assert [merge_embeddings(stored, after, day(2), counting) for _ in "12"] == [2, 0]
-    assert calls.value == 5
+    assert calls.value == 5 + 4 * len(PROBES)
     assert tuples(stored.read(), "artist_name", "embedded_at") == [
         ("changed", day(2)),
         ("emptied", day(1)),
@@ -145,11 +145,30 @@ def test_excluded_pairs_do_not_compete_in_any_block(spark):
     packed = usable_vectors(table(spark, stored_rows(matrix), ARTIST_EMBEDDINGS))
     sized = packed.withColumns({"cell": F.lit(0), "queries": F.lit(1), "candidates": F.lit(60)})
     query = sized.where("name = '0000'").withColumn("query", F.lit("q"))
-    excluded = packed.where("name < '0058'").select(F.lit("q").alias("query"), "name")
+    excluded = sized.where("name < '0058'").select(F.lit("q").alias("query"), "name", "cell")
     matches = search.match_cells(query, sized, 1, block_rows=10, excluded=excluded)
     assert tuples(matches, "similar_name") == [("0058",), ("0059",)]
 
 
+def test_only_a_query_that_excludes_its_own_cells_looks_further(spark, tmp_path, monkeypatch):
+    matrix = blobs(400, centres=8, spread=0.1)
+    packed = usable_vectors(table(spark, stored_rows(matrix), ARTIST_EMBEDDINGS))
+    index, probe, probes = VectorIndex.build(packed, str(tmp_path), cells=8), VectorIndex._probe, []
+
+    def noting(index, queries, count, depth, excluded):
+        probes.append(queries.count())
+        return probe(index, queries, count, depth, excluded)
+
+    monkeypatch.setattr(VectorIndex, "_probe", noting)
+    order = [f"{row:04d}" for row in np.argsort(-unit_rows(matrix) @ matrix[0])]
+    queries = packed.where("name = '0000'").withColumn("query", F.explode(F.lit(["few", "most"])))
+    allowed = F.when(F.col("query") == "few", F.lit(order[3:])).otherwise(F.lit(order[-1:]))
+    names = queries.select("query", F.explode(F.array_except(F.lit(order), allowed)).alias("name"))
+    found = index.nearest_allowed(queries, names, recall=0.99)
+    assert tuples(found, "query", "similar_name") == [("few", order[3]), ("most", order[-1])]
+    assert probes[0] == 2 and set(probes[1:]) == {1}
+
+
 def test_indexed_search_answers_the_same_requests(spark, sample_dir):
     exact = records(vectors.similar_artists(spark, sample_dir))
     found = records(vectors.similar_artists_indexed(spark, sample_dir))
