@@ -74,7 +74,8 @@ class Access:
     def guarded_sql(self, table: str, rows_sql: str) -> str:
         """A query for those rows of a table that its policies show to whoever runs the query."""
         attached = [policy for (name, _), policy in self.policies().items() if name == table]
-        grants = f"FROM ({self._history_sql()}) WHERE reader = current_user()"
+        # The draw is optimised away, but its seed keeps a read from matching another's cached rows.
+        grants = f"FROM ({self._history_sql()}) WHERE reader = current_user() AND rand() >= 0"
         return apply_row_policy(rows_sql, attached, f"(SELECT max_by(role, change_no) {grants})")
 
     def _record(self, role: str | None, readers: tuple[str, ...]) -> None:

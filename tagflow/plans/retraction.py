@@ -118,6 +118,7 @@ def _take_out(warehouse: Warehouse, chosen: DataFrame, tables: Collection[str])
         keys_only = vectors.withColumn("bio_embedding", F.lit(None).cast(VECTOR))
         warehouse.embeddings.merge(keys_only, deleted=F.lit(True))
     if not parts:
+        log.after_write()
         return
 
     remaining = runs.others(log.read())

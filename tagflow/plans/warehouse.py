@@ -95,10 +95,13 @@ class Warehouse:
 
     def renew_views(self, name: str) -> None:
         """Have a table's view in every deployment follow a change of its rows or policies."""
-        for mark in self._deployments.names():
-            view = self.sql_name(mark.removeprefix(_PREFIX_MARK), name)
-            if self.spark.catalog.tableExists(view):
-                redefine_view(self.spark, view, self.view_sql(name))
+        prefixes = (mark.removeprefix(_PREFIX_MARK) for mark in self._deployments.names())
+        named = (self.sql_name(prefix, name) for prefix in prefixes)
+        views, shown = list(filter(self.spark.catalog.tableExists, named)), None
+        # Looking again keeps a writer from undoing a policy that was attached meanwhile.
+        while views and shown != (shown := self.view_sql(name)):
+            for view in views:
+                redefine_view(self.spark, view, shown)
 
     def state_path(self, name: str) -> str:
         """Where a job keeps a table or checkpoint of its own."""

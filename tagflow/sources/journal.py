@@ -13,7 +13,8 @@ class Journal:
 
     def append(self, *records: dict) -> None:
         """Store records, all at once, each with the `change_no` that puts changes in order."""
-        number, hidden = len(self.folder.names()) + 1, OwnFolder(self.folder, "_pending")
+        numbers = (int(name.removesuffix(".json")) for name in self.folder.names())
+        number, hidden = max(numbers, default=0) + 1, OwnFolder(self.folder, "_pending")
         lines = (json.dumps({**record, "change_no": number}) + "\n" for record in records)
         hidden.write_text("".join(lines))
         hidden.publish(self.folder / f"{number:010d}.json")

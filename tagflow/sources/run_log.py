@@ -31,6 +31,7 @@ RESETS = "resets"
 _APPEND, _CORRECTION = "append", "correction"
 _MARK, _STANDING, _REPLACES = "_run_log", "_standing", "_replaces.json"
 _PLACED = StructType([*ARTISTS_RAW, *columns(entry=TEXT, run_date=DATE)])
+_POSITION_SQL = "CAST(substring(entry, 1, 10) AS BIGINT)"
 _PART_SQL = "concat(substring(entry, 1, 10), '/run_date=', CAST(run_date AS STRING))"
 
 
@@ -103,8 +104,7 @@ class RunLog(StoredTable):
 
     def read_entries(self, after: int, through: int) -> DataFrame:
         """The rows in a range of entries, as they stood when the last of those had been made."""
-        later = F.substring("entry", 1, 10).cast("long") > after
-        return self._placed(through).where(later).select(self.schema.names)
+        return self._placed(through).where(f"{_POSITION_SQL} > {after}").select(self.schema.names)
 
     def read_batches(self, batches: Collection[str]) -> DataFrame:
         """The rows of the named batches, but for the parts that a correction has taken over."""
@@ -120,7 +120,10 @@ class RunLog(StoredTable):
         replaced = self._replaced(entries)
         if all(part in replaced for part, _, _ in self._parts(entries[::-1])):
             return no_rows_sql(self.schema)
-        return f"{super().rows_sql()} WHERE {_is_current_sql(replaced)}"
+        # The query sees later appends, but must not add a later correction to what it replaces.
+        is_append = f"split_part(entry, '_', 2) = '{_APPEND}'"
+        is_known = f"({is_append} OR {_POSITION_SQL} <= {entries[-1].position})"
+        return f"{super().rows_sql()} WHERE {is_known} AND {_is_current_sql(replaced)}"
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The log as a stream that sees every later append and correction.

@@ -55,6 +55,34 @@ def test_an_open_session_follows_the_role_on_every_read(spark, deployed):
     assert [*counts, seen(deployed, PAIRS, session=session)] == [2, 1, 1, 2, 1]
 
 
+def test_rows_that_a_privileged_reader_cached_are_not_served_to_another(spark, deployed):
+    deployed.access.grant("ACCOUNTADMIN", "bo")
+    with logged_in_as(spark, "bo"):
+        cached = spark.table(deployed.full_name(PAIRS)).cache()
+        assert cached.count() == 2
+    assert seen(deployed, PAIRS) == 1
+    cached.unpersist()
+
+
+def test_a_writer_does_not_undo_a_policy_that_is_attached_meanwhile(spark, deployed):
+    writer, attachments = Warehouse(spark, deployed.warehouse.location), ["hide_niche"]
+
+    def overtaken(name):
+        query = deployed.warehouse.view_sql(name)
+        if attachments:
+            deployed.attach_policy(CLEAN, attachments.pop(), HIDE_NICHE)
+        return query
+
+    writer.view_sql = overtaken
+    writer.clean.replace(writer.clean.read())
+    assert seen(deployed, CLEAN) == 9
+
+
+def test_a_readers_filter_still_reaches_the_files(spark, deployed):
+    asked = spark.table(deployed.full_name(PAIRS)).where("tag_a = 'a'")
+    assert "EqualTo(tag_a,a)" in asked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_each_reader_has_one_role_and_changes_are_kept(deployed):
     deployed.access.grant("DSS_ROLE", "ann", "bo", "cy")
     deployed.access.grant("ANALYST", "bo")

@@ -95,6 +95,7 @@ def test_stopped_retraction_is_finished_without_loss_or_repeats(spark, spoilt):
 
 def test_log_goes_on_after_a_retraction(spark, spoilt):
     Deployment(spoilt, prefix="mended_").deploy()
+    spoilt.access.grant("DSS_ROLE", spoilt.access.own_name)
     LogFollower(spoilt).catch_up()
     retract_runs(Warehouse(spark, spoilt.location), ["bad"])
     assert spark.table("mended_raw.artists_raw").count() == 3
@@ -108,6 +109,17 @@ def test_log_goes_on_after_a_retraction(spark, spoilt):
     assert spark.table("mended_analytics.tag_co_occurrence").first().total_listeners == 4_000
 
 
+def test_a_stop_right_after_the_correction_shows_sql_readers_no_row_twice(spark, spoilt):
+    spoilt.log.append(table(spark, [sighting("same date", 1), BAD_ROWS[0]]))
+    Deployment(spoilt, prefix="between_").register()
+    with stopped_at(spoilt.log, "after_write"):
+        retract_runs(spoilt, ["bad"])
+    assert spark.table("between_raw.artists_raw").count() == 9
+    retract_runs(spoilt, ["bad"])
+    assert spark.table("between_raw.artists_raw").count() == 4
+    assert spoilt.retracted_rows.read().count() == 5
+
+
 def test_retracting_every_run_leaves_only_the_vector_without_a_run(spark, spoilt):
     filled = retract_runs(spoilt, ["bad", "good"]).where("rows_after > 0")
     assert tuples(filled, "table_name", "rows_after") == [("artist_embeddings", 1)]
@@ -147,6 +159,7 @@ def test_every_kind_of_update_may_follow_every_other(spark, tmp_path):
 
 def test_stopped_update_leaves_tables_readable_and_is_caught_up(spark, warehouse):
     Deployment(warehouse, prefix="halted_").deploy()
+    warehouse.access.grant("DSS_ROLE", warehouse.access.own_name)
     refresh = LogFollower(warehouse)
     warehouse.log.append(table(spark, GOOD_ROWS))
     with stopped_at(warehouse.pairs, "replace"):
