@@ -83,21 +83,16 @@ class LogFollower:
     def keeping(cls, warehouse: Warehouse, table: str) -> "LogFollower | None":
         """The follower of the warehouse's own log that is in charge of a table, if there is one."""
         start = _starts(warehouse, table).last()
-        if not start or start["log"] != warehouse.log.folder.uri:
-            return None
-        follower = cls(warehouse, start["found"], start["measure"])
-        written = warehouse.derived[table].last_batch()
-        is_beginning = written == start["found"][table] and follower.is_live()
-        return follower if is_beginning or written.startswith(start["state"]) else None
+        if start and start["log"] == warehouse.log.folder.uri and _holds(start, warehouse, table):
+            return cls(warehouse, start["found"], start["measure"])
+        return None
 
     def is_live(self) -> bool:
         """Whether a stream with a lag is running on the tables, in this application or another."""
-        starts = (_starts(self.warehouse, table).last() for table in self.tables)
-        paths = {start["presence"] for start in starts if start} - {None}
         spark = self.warehouse.spark
         return any(
             _started[path].isActive if path in _started else Folder(spark, path).exists()
-            for path in paths
+            for path in self._presences()
         )
 
     def follow(self, lag: str | None = DEFAULT_LAG) -> StreamingQuery:
@@ -123,10 +118,14 @@ class LogFollower:
         Thread(target=_remove_after, args=(query, presence), daemon=True).start()
         return query
 
+    def _presences(self) -> set[str]:
+        starts = (_starts(self.warehouse, table).last() for table in self.tables)
+        return {start["presence"] for start in starts if start} - {None}
+
     def _prepare(self, rows: DataFrame, presence: str | None) -> "_Run":
-        """Resume the state that wrote all tables last, or else begin a new one."""
+        """Resume the last state if no other job has written a table since, or begin a new one."""
         log, earlier = RunLog.behind(rows), _starts(self.warehouse, min(self.tables)).last()
-        if earlier and earlier["presence"] in _started and self.is_live():
+        if any(_started[path].isActive for path in self._presences() & _started.keys()):
             raise RuntimeError(f"a stream already maintains tables in {self.warehouse.location}")
         found = {name: table.last_batch() for name, table in self.tables.items()}
         start = {"log": log and log.folder.uri, "measure": self.measure, "found": found}
@@ -135,7 +134,7 @@ class LogFollower:
             earlier
             and (earlier["log"], earlier["found"].keys()) == (start["log"], found.keys())
             and (log or earlier["measure"] == self.measure)
-            and all(batch.startswith(earlier["state"]) for batch in found.values())
+            and all(_holds(earlier, self.warehouse, table) for table in self.tables)
         ):
             state = earlier["state"]
         else:
@@ -187,8 +186,22 @@ class _Run:
         for passed_on in (self.feed, self.differences):
             passed_on.discard_before(self._name(max(number - 1, 0) * _MAX_ATTEMPTS))
 
-        both = write_scratch(output) if "received" in output.columns else None
-        signed = both.rows.where(F.isnotnull(SIGN)).drop("received") if both else output
+        if "received" not in output.columns:
+            self._update(output, number)
+            return
+        both = write_scratch(output, received=F.count_if(F.isnull(SIGN)))
+        received = both.rows.where(F.isnull(SIGN)).select("received.*")
+        signed = both.rows.where(F.isnotnull(SIGN)).drop("received")
+        self._update(signed, number, received, is_empty=not both.measured["received"])
+        both.discard()
+
+    def _update(
+        self,
+        signed: DataFrame,
+        number: int,
+        received: DataFrame | None = None,
+        is_empty: bool = False,
+    ) -> None:
         for serial in self._record(signed, number):
             name = self._name(serial)
             changes = self.feed.read_batches([name])
@@ -197,12 +210,9 @@ class _Run:
             if PAIRS in self.tables:
                 self._update_pairs(changes, serial)
             self.applied.append(name)
-        received = both and both.rows.where(F.isnull(SIGN)).select("received.*")
-        if self.metrics and not (both and received.isEmpty()):
+        if self.metrics and not is_empty:
             added, removed = (changes.where(F.col(SIGN) == sign) for sign in (1, -1))
             self.metrics.record(self.clock(), name, added, removed, received)
-        if both:
-            both.discard()
 
     def _record(self, signed: DataFrame, number: int) -> range:
         """Write a batch's changes to the feed, and return the serial numbers that they are under.
@@ -265,9 +275,16 @@ def abandoned_states(warehouse: Warehouse) -> list[str]:
 
 
 def _starts(warehouse: Warehouse, table: str) -> Journal:
+    """Every start of a follower of the table, with the last writes that it `found`."""
     return Journal(Folder(warehouse.spark, warehouse.state_path(f"starts/{table}")))
 
 
+def _holds(start: dict, warehouse: Warehouse, table: str) -> bool:
+    """Whether no other job has written the table since that start."""
+    written = warehouse.derived[table].last_batch()
+    return written.startswith(start["state"]) or written == start["found"][table]
+
+
 def _remove_after(query: StreamingQuery, presence: OwnFolder) -> None:
     """Withdraw a stream's presence once it has ended. Its errors are for whoever started it."""
     with suppress(Py4JError, ConnectionError):

@@ -161,6 +161,19 @@ def test_a_batch_that_stops_after_each_of_its_writes_is_applied_once(spark, ware
     assert (warehouse.clean.batches(), warehouse.pairs.batches()) == written
 
 
+def test_a_stream_that_stops_between_its_first_two_tables_goes_on(spark, warehouse, tmp_path):
+    def start():
+        source = stream_folder(spark, str(tmp_path / "source"), ARTISTS_RAW)
+        catalogue.stream_derived_tables(source, warehouse, lag=None).awaitTermination()
+
+    table(spark, BATCHES[0]).write.parquet(str(tmp_path / "source"))
+    with stopped_after_writes(2):
+        start()
+    assert warehouse.clean.exists() and not warehouse.pairs.exists()
+    start()
+    assert (warehouse.clean.read().count(), warehouse.pairs.read().count()) == (4, 1)
+
+
 def test_batches_and_full_refreshes_can_alternate(spark, warehouse):
     log = odd_log(random.Random(6), rows=400)
     for step in range(4):
