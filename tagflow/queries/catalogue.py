@@ -1,7 +1,7 @@
 """The clean table and the pair table: building, storing, deploying and serving them."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tagflow.queries.common import (
     read_tagged,
 )
 from tagflow.schemas import ARTISTS_RAW
+from tagflow.session import concurrently
 from tagflow.sources.scratch import materialize
 
 READER_ROLES = (*PRIVILEGED_ROLES, "ANALYST")
@@ -147,9 +148,9 @@ def visible_pairs_by_role(
     readings = []
     for role in roles:
         deployment.access.grant(role, deployment.access.own_name)
-        visible = materialize(spark.table(deployment.full_name(PAIRS)))
-        readings.append(visible.select(F.lit(role).alias("reader_role"), "*"))
-    return reduce(DataFrame.unionByName, readings)
+        visible = spark.table(deployment.full_name(PAIRS))
+        readings.append(partial(materialize, visible.select(F.lit(role).alias("reader_role"), "*")))
+    return reduce(DataFrame.unionByName, concurrently(spark, *readings))
 
 
 VISIBLE_PAIRS_BY_ROLE_SQL = f"""
