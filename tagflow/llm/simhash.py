@@ -143,8 +143,9 @@ def drop_near_duplicates(
     grouped = _with_leaders(docs, shingle_words, max_distance, id_column, text_column)
     key = unused_name()
     leaders = grouped.select(F.col("leader").alias(key)).distinct()
-    keyed = docs.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
-    return keyed.join(leaders, key).drop(key)
+    # If the join had to cast the key to the stored type, it would shuffle the texts a second time.
+    own_key = row_key(id_column, text_column).cast(leaders.schema[key].dataType)
+    return docs.withColumn(key, own_key).dropDuplicates([key]).join(leaders, key).drop(key)
 
 
 def _with_leaders(

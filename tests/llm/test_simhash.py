@@ -98,6 +98,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert tuples(near_duplicate_groups(docs), "doc_id", "component_id") == groups
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Join \[cast", plan), "a cast join key shuffles the texts twice"
     assert tuples(kept, "doc_id", "text") == [(1, None), (3, long), (5, other), (None, lone)]
 
 
