@@ -70,9 +70,9 @@ def enriched_observations(log: DataFrame) -> DataFrame:
     return valid_observations(log).where(~F.col("source").eqNullSafe(CHART_SEED))
 
 
-def timeline_steps(entries: DataFrame, series: Series, *carried: str) -> DataFrame:
+def timeline_steps(entries: DataFrame, series: Series) -> DataFrame:
     """Each timeline entry compared with the one before it, which is null for an artist's first."""
-    values = ("listeners", "tags", *carried)
+    values = ("listeners", "tags")
     parsed = describe_winners(entries).select("artist_key", "run_ts", *values)
     steps = series.with_previous(parsed, *values).withColumns(
         {

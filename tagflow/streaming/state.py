@@ -39,6 +39,11 @@ from tagflow.sources.run_log import POSITION, RESETS
 _CHUNK_ROWS = 32_768
 _WEEK_MICROS = timedelta(weeks=1) // timedelta(microseconds=1)
 
+# A worker hands states back only along with output. So a key without news yields an empty row, or
+# the states of a large batch that changes nothing would pile up in memory.
+_NO_CHANGE = pd.DataFrame({SIGN: [0], "row": [None]})
+_NO_STEP = pd.DataFrame({"old": [None], "new": [None], "was_known": [False]})
+
 
 def signed_changes(log: DataFrame, through: str = "source") -> DataFrame:
     """How a stream of log rows changes the clean table, as clean rows with a `sign`.
@@ -62,7 +67,7 @@ def signed_changes(log: DataFrame, through: str = "source") -> DataFrame:
         "update",
         GroupStateTimeout.NoTimeout,
     )
-    winners = changes.select(SIGN, _from_json("row", through).alias("row")).select(SIGN, "row.*")
+    winners = changes.dropna().withColumn("row", _from_json("row", through)).select(SIGN, "row.*")
     described = describe_winners(winners.withColumn("run_ts", F.timestamp_micros("run_ts")))
     kept = [name for name in ARTISTS_CLEAN.names if name in described.columns]
     return described.where(tagged_or_seed()).select(SIGN, *kept)
@@ -93,6 +98,8 @@ def follow_winner(
     if new != old or floor != old_floor:
         signs = [-1] * len(old) + [1] * len(new)
         yield pd.DataFrame({SIGN: signs, "row": [json.dumps(row) for row in old + new]})
+    else:
+        yield _NO_CHANGE
 
 
 def revised_steps(log: DataFrame) -> DataFrame:
@@ -112,7 +119,7 @@ def revised_steps(log: DataFrame) -> DataFrame:
         "update",
         GroupStateTimeout.NoTimeout,
     )
-    parsed = revised.withColumn("old", _from_json("old", "tags"))
+    parsed = revised.dropna(subset="new").withColumn("old", _from_json("old", "tags"))
     steps = parsed.withColumn("new", _from_json("new", "tags")).select(
         "new.artist_name",
         "new.listeners",
@@ -154,8 +161,7 @@ def follow_timeline(
         for time, (old, new) in own_steps(held).items()
         if before.get(time) != (old, new)
     ]
-    if changed:
-        yield pd.DataFrame(changed, columns=["old", "new", "was_known"])
+    yield pd.DataFrame(changed, columns=_NO_STEP.columns) if changed else _NO_STEP
 
 
 def _contenders(rows: DataFrame, through: str, *carried: str) -> DataFrame:

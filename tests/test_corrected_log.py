@@ -115,7 +115,7 @@ def test_the_winner_does_not_depend_on_the_order_in_which_changes_arrive(changes
     state.update = lambda value: vars(state).update(exists=True, get=value)
     for offer in offers:
         for emitted in follow_winner(("X",), [pd.DataFrame({"offer": [offer]})], state):
-            for sign, row in emitted.itertuples(index=False):
+            for sign, row in emitted.dropna().itertuples(index=False):
                 (table_rows.append if sign > 0 else table_rows.remove)(json.loads(row))
     assert table_rows == (best if changes else [])
 
