@@ -221,16 +221,20 @@ class KeyedTable(StoredTable):
         if not names:
             return no_rows_sql(self.schema)
         columns, key = ", ".join(self.schema.names), f"struct({', '.join(self.key)})"
-        copied = f"SELECT {columns} FROM {files_sql('parquet', f'{self.folder.uri}/{names[0]}')}"
-        if len(names) == 1:
+        full, *change_sets = (files_sql("parquet", f"{self.folder.uri}/{name}") for name in names)
+        copied = f"SELECT {columns} FROM {full}"
+        if not change_sets:
             return copied
-        changed = files_sql("parquet", f"{self.folder.uri}/{{{','.join(names[1:])}}}")
+        changes = " UNION ALL ".join(
+            f"SELECT *, {key} AS _key, {number} AS _number FROM {files}"
+            for number, files in enumerate(change_sets)
+        )
         return f"""
-            WITH changes AS (SELECT *, {key} AS _key, _metadata.file_path AS _file FROM {changed})
+            WITH changes AS ({changes})
             {copied} ANTI JOIN (SELECT _key FROM changes) ON {key} = _key
             UNION ALL
             SELECT {columns}
-            FROM (SELECT *, row_number() OVER (PARTITION BY _key ORDER BY _file DESC) AS _age
+            FROM (SELECT *, row_number() OVER (PARTITION BY _key ORDER BY _number DESC) AS _age
                   FROM changes)
             WHERE _age = 1 AND NOT {DELETED}"""
 
