@@ -1,16 +1,23 @@
-"""Rebuilding the derived tables from the whole log, and measuring the result."""
+"""Rebuilding or repairing the derived tables without a stream, and measuring the result."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tagflow.operators.cleaning import artists_clean
+from tagflow.operators.cleaning import artist_key, artists_clean
 from tagflow.operators.cooccurrence import tag_co_occurrence
+from tagflow.operators.differences import SIGN
 from tagflow.operators.merging import merged_catalogue
+from tagflow.operators.pair_repair import is_listed, revised_pairs
 from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, as_expected, measure_tables
 from tagflow.plans.warehouse import Warehouse
 from tagflow.sources.stored import new_batch_name
 
+# In the name of a write to the pair table, this precedes the version of the clean table behind it.
+_BUILT_FROM = "-from-"
+
 
 def refresh_clean(warehouse: Warehouse, log: DataFrame) -> int:
     """Replace the stored clean table and return its number of rows."""
@@ -19,7 +26,37 @@ def refresh_clean(warehouse: Warehouse, log: DataFrame) -> int:
 
 def refresh_pairs(warehouse: Warehouse) -> int:
     """Replace the stored pair table from the stored clean table and return its number of rows."""
-    return warehouse.pairs.replace(tag_co_occurrence(warehouse.clean.read()))
+    clean = warehouse.clean
+    return warehouse.pairs.replace(tag_co_occurrence(clean.read()), _pairs_batch(clean.version()))
+
+
+def repair_pairs(warehouse: Warehouse) -> int:
+    """Have the pair table follow the merges into the clean table; returns the rows written.
+
+    Only changed pairs are written. If the pairs were not built from the stored clean table, or that
+    was replaced since, they are rebuilt.
+    """
+    clean, pairs = warehouse.clean, warehouse.pairs
+    merges = clean.merges_after(pairs.last_batch().partition(_BUILT_FROM)[2])
+    if merges is None:
+        return refresh_pairs(warehouse)
+    if not merges:
+        pairs.after_write()
+        return 0
+    touched = reduce(DataFrame.union, map(clean.changes, merges)).select(artist_key())
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        narrow = rows.select(artist_key(), "tags", "listeners", F.lit(sign).alias(SIGN))
+        return narrow.join(touched, "artist_key", "left_semi")
+
+    current = clean.read()
+    changes = signed(clean.read(before=merges[0]), -1).union(signed(current, 1))
+    revised = revised_pairs(pairs.read(), changes, current)
+    return pairs.merge(revised, _pairs_batch(clean.version()), ~is_listed(F.col("artist_count")))
+
+
+def _pairs_batch(clean_version: str) -> str:
+    return new_batch_name() + _BUILT_FROM + clean_version
 
 
 def refresh_derived(warehouse: Warehouse, log: DataFrame) -> None:

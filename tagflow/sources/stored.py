@@ -8,7 +8,7 @@ not written again, so a job or stream can be restarted. A table has one writer a
 import json
 import re
 from collections.abc import Callable, Collection, Sequence
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagflow.schemas import FLAG, require_columns
+from tagflow.schemas import FLAG, TEXT, require_columns
 from tagflow.sources.catalog import files_sql, no_rows_sql
 from tagflow.sources.folders import Folder, OwnFolder
 from tagflow.sources.tables import empty_table
@@ -135,6 +135,18 @@ class AppendLog(StoredTable):
         paths = [self._path(self._PREFIX + name) for name in batches if self.has_batch(name)]
         return self._scan(self.schema, *paths)
 
+    def with_batches(self) -> DataFrame:
+        """All rows, each with the name of its `batch`."""
+        named = StructType(list(self.schema)).add("batch", TEXT)
+        if not self.exists():
+            return empty_table(self.spark, named)
+        return self.spark.read.schema(named).parquet(self.folder.path)
+
+    def stream(self) -> DataFrame:
+        """All batches as a stream. Those that it has passed may be discarded while it runs."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._path(f"{self._PREFIX}*"))
+
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return how many. An empty or already stored batch writes nothing."""
         batch = checked_name(batch)
@@ -164,6 +176,10 @@ class _Version(NamedTuple):
     def name(self) -> str:
         return ".".join(self)
 
+    def only_copies(self, before: "_Version") -> bool:
+        """Whether this is the full copy that follows a merge now and then, and changes no row."""
+        return (before.kind, self.kind, before.batch) == ("changes", "full", self.batch)
+
 
 def _since_last_copy(versions: Sequence[_Version]) -> Sequence[_Version]:
     return versions[max((n for n, v in enumerate(versions) if v.kind == "full"), default=0) :]
@@ -201,6 +217,18 @@ class KeyedTable(StoredTable):
         """Whether the batch is stored. One that changed nothing never is."""
         return batch in self.batches()
 
+    def version(self) -> str:
+        """A name for the present contents, which is empty before the first write."""
+        return next((version.number for version in reversed(self._versions())), "")
+
+    def merges_after(self, version: str) -> list[str] | None:
+        """The batches merged since a version, or None if it is not kept or was replaced since."""
+        kept = [v for v in self._versions()[len(self._superseded()) :] if v.number >= version]
+        later = [new for old, new in pairwise(kept) if not new.only_copies(old)]
+        if not kept or kept[0].number != version or any(v.kind == "full" for v in later):
+            return None
+        return [v.batch for v in later]
+
     def properties(self) -> dict:
         """What writers have noted about the rows. It is published in the same step as they are."""
         for version in self._versions()[-1:]:
