@@ -10,20 +10,16 @@ none of the published tables. An incremental refresh is the same stream, run unt
 """
 
 from collections.abc import Callable, Collection
-from contextlib import suppress
 from datetime import UTC, datetime
-from threading import Thread
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagflow.config import MIN_PAIR_ARTISTS
 from tagflow.operators.cleaning import artist_key
-from tagflow.operators.cooccurrence import PAIR, PAIR_TOTALS, pair_totals, with_average
+from tagflow.operators.cooccurrence import PAIR, PAIR_TOTALS, with_average
 from tagflow.operators.differences import SIGN, net_changes
+from tagflow.operators.pair_repair import is_listed, pair_differences
 from tagflow.plans.running_metrics import RunningMetrics
 from tagflow.plans.warehouse import CLEAN, PAIRS, Warehouse
 from tagflow.schemas import ARTISTS_CLEAN, LONG, TEXT, columns
@@ -35,13 +31,14 @@ from tagflow.sources.stored import AppendLog, KeyedTable, new_batch_name
 from tagflow.sources.tables import empty_table
 from tagflow.streaming.sinks import (
     DEFAULT_LAG,
+    SideStream,
     StaleState,
     batch_number,
     for_each_batch,
     merge_updates,
     run_to_end,
+    when_ended,
 )
-from tagflow.streaming.sources import stream_folder
 from tagflow.streaming.state import signed_changes
 
 Clock = Callable[[], datetime]
@@ -115,7 +112,7 @@ class LogFollower:
         presence = OwnFolder(Folder(log.sparkSession, self.warehouse.state_path("live")), "stream")
         query = _started[presence.uri] = self._prepare(log, presence.uri).start(lag)
         presence.remove_at_exit()
-        Thread(target=_remove_after, args=(query, presence), daemon=True).start()
+        when_ended(query, presence.remove)
         return query
 
     def _presences(self) -> set[str]:
@@ -168,6 +165,9 @@ class _Run:
         self.output = signed_changes(rows, "source" if CLEAN in self.tables else "tags")
         self.feed = AppendLog(self.spark, f"{self.home}/changes", self.output.schema)
         self.differences = AppendLog(self.spark, f"{self.home}/pair_differences", _DIFFERENCES)
+        self.totals = SideStream(
+            self.differences, _summed, self._publish_pairs, f"{self.home}/pair_totals"
+        )
         self.applied: list[str] = []
         self.metrics, log = None, RunLog.behind(rows)
         if follower.measure:
@@ -177,7 +177,7 @@ class _Run:
             self.output = self.output.unionByName(received, allowMissingColumns=True)
 
     def start(self, lag: str | None) -> StreamingQuery:
-        return for_each_batch(self.output, self._apply, f"{self.home}/winners", lag)
+        return for_each_batch(self.output, self._apply, f"{self.home}/winners", lag, self.totals)
 
     def _apply(self, output: DataFrame, batch: str) -> None:
         number = batch_number(batch)
@@ -240,25 +240,19 @@ class _Run:
     def _update_pairs(self, changes: DataFrame, serial: int) -> None:
         """Sum up what the changes do to each pair, and have a second stream add it to its total."""
         pairs, name = self.tables[PAIRS], self._name(serial)
-        moved = pair_totals(changes, F.col(SIGN)).where(F.greatest(*map(F.abs, PAIR_TOTALS)) > 0)
-        self.differences.append(moved.withColumn("serial", F.lit(serial).cast(LONG)), name)
-
-        def publish(updated: DataFrame, batch: str) -> None:
-            now = F.col("artist_count")
-            affected = updated.where(_is_listed(now) | _is_listed(now - F.col("gained")))
-            afresh, batch = not self._wrote_last(pairs), f"{self.state}-{batch_number(batch)}"
-            merge_updates(with_average(affected), pairs, batch, ~_is_listed(now), afresh)
-
+        moved = pair_differences(changes).withColumn("serial", F.lit(serial).cast(LONG))
+        self.differences.append(moved, name)
         if self.differences.has_batch(name):
-            differences = stream_folder(self.spark, self.differences.folder.path, _DIFFERENCES)
-            totals = differences.groupBy(*PAIR).agg(
-                *(F.sum(total).alias(total) for total in PAIR_TOTALS),
-                F.max_by("artist_count", "serial").alias("gained"),
-            )
-            run_to_end(for_each_batch(totals, publish, f"{self.home}/pair_totals", lag=None))
+            self.totals.drain()
         if not self._wrote_last(pairs):
             pairs.replace(empty_table(self.spark, pairs.schema), name)
 
+    def _publish_pairs(self, updated: DataFrame, batch: str) -> None:
+        pairs, now = self.tables[PAIRS], F.col("artist_count")
+        affected = updated.where(is_listed(now) | is_listed(now - F.col("gained")))
+        afresh, name = not self._wrote_last(pairs), f"{self.state}-{batch_number(batch)}"
+        merge_updates(with_average(affected), pairs, name, ~is_listed(now), afresh)
+
     def _name(self, serial: int) -> str:
         return f"{self.state}-{serial:014d}"
 
@@ -285,13 +279,9 @@ def _holds(start: dict, warehouse: Warehouse, table: str) -> bool:
     return written.startswith(start["state"]) or written == start["found"][table]
 
 
-def _remove_after(query: StreamingQuery, presence: OwnFolder) -> None:
-    """Withdraw a stream's presence once it has ended. Its errors are for whoever started it."""
-    with suppress(Py4JError, ConnectionError):
-        with suppress(PySparkException):
-            query.awaitTermination()
-        presence.remove()
-
-
-def _is_listed(artists: Column) -> Column:
-    return artists >= MIN_PAIR_ARTISTS
+def _summed(differences: DataFrame) -> DataFrame:
+    """Each pair's totals, and the artists that it has `gained` by its last difference."""
+    return differences.groupBy(*PAIR).agg(
+        *(F.sum(total).alias(total) for total in PAIR_TOTALS),
+        F.max_by("artist_count", "serial").alias("gained"),
+    )

@@ -1,7 +1,11 @@
 """Running a stream into stored tables, so that a restart neither loses nor repeats a batch."""
 
 from collections.abc import Callable
+from contextlib import suppress
+from threading import Thread
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +14,12 @@ from tagflow.plans.warehouse import Warehouse
 from tagflow.sources.folders import Folder
 from tagflow.sources.journal import Journal
 from tagflow.sources.run_log import POSITION, RESETS, RunLog
-from tagflow.sources.stored import KeyedTable
+from tagflow.sources.stored import AppendLog, KeyedTable
 
 DEFAULT_LAG = "1 hour"
 
+_FEED_POLL = "200 milliseconds"
+
 Apply = Callable[[DataFrame, str], object]
 
 
@@ -21,21 +27,81 @@ class StaleState(RuntimeError):
     """A stream's state no longer matches the log or the tables, so the stream must not go on."""
 
 
+class SideStream:
+    """A second stateful step, which the batches of a stream reach through a stored feed.
+
+    It starts with the first batch that needs it and runs as long as that stream. So executors load
+    its state once, and a later batch costs only the keys that it names.
+    """
+
+    def __init__(
+        self,
+        feed: AppendLog,
+        aggregate: Callable[[DataFrame], DataFrame],
+        apply: Apply,
+        checkpoint: str,
+    ):
+        self._feed, self._aggregate = feed, aggregate
+        self._apply, self._checkpoint = apply, checkpoint
+        self._query: StreamingQuery | None = None
+
+    def drain(self) -> None:
+        """Wait until all that is in the feed has been applied."""
+        if not self._query:
+            updates = self._aggregate(self._feed.stream())
+            self._query = for_each_batch(updates, self._apply, self._checkpoint, _FEED_POLL)
+        else:
+            # This wait can end with a look at the feed that began before it was filled.
+            self._query.processAllAvailable()
+        self._query.processAllAvailable()
+        if not self._query.isActive:
+            raise StaleState(f"the stream of {self._feed.folder.path} was stopped; start again")
+
+    def stop(self) -> None:
+        if self._query:
+            self._query.stop()
+
+
 def for_each_batch(
-    stream: DataFrame, apply: Apply, checkpoint: str, lag: str | None
+    stream: DataFrame,
+    apply: Apply,
+    checkpoint: str,
+    lag: str | None,
+    side: SideStream | None = None,
 ) -> StreamingQuery:
     """Start calling `apply` with each batch and a name that is the same if the batch is replayed.
 
     A batch starts every `lag`. With a lag of None, the stream works off what is there and ends.
+    The `side` stream that `apply` feeds ends with this one, and before any error is reported.
     """
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, f"{stream_id}-{number:08d}")
+        try:
+            apply(rows, f"{stream_id}-{number:08d}")
+        except Exception:
+            if side:
+                side.stop()
+            raise
 
     trigger = {"processingTime": lag} if lag else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(run).start()
+    query = writer.trigger(**trigger).foreachBatch(run).start()
+    if side:
+        when_ended(query, side.stop)
+    return query
+
+
+def when_ended(query: StreamingQuery, tidy_up: Callable[[], None]) -> None:
+    """Have something done once a stream has ended. Its errors are for whoever started it."""
+
+    def wait() -> None:
+        with suppress(Py4JError, ConnectionError):
+            with suppress(PySparkException):
+                query.awaitTermination()
+            tidy_up()
+
+    Thread(target=wait, daemon=True).start()
 
 
 def batch_number(batch: str) -> int:
@@ -58,6 +124,7 @@ def until_retraction(
     warehouse: Warehouse,
     name: str,
     lag: str | None,
+    side: SideStream | None = None,
 ) -> StreamingQuery:
     """As `for_each_batch`, for an aggregation of log rows whose state cannot take a row back.
 
@@ -80,7 +147,7 @@ def until_retraction(
             raise StaleState(f"runs were retracted from {stored.folder.path} under this stream")
         apply(rows, batch)
 
-    return for_each_batch(aggregate(log), guarded, warehouse.state_path(name), lag)
+    return for_each_batch(aggregate(log), guarded, warehouse.state_path(name), lag, side)
 
 
 def merge_updates(
