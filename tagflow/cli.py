@@ -18,7 +18,7 @@ from tagflow.plans.ingest import append_observations
 from tagflow.plans.migration import migrate_embeddings
 from tagflow.plans.nightly import has_failed, nightly_run
 from tagflow.plans.refresh import refresh_derived, refresh_merged
-from tagflow.plans.retraction import retract_runs
+from tagflow.plans.retraction import quarantined_rows, restore_runs, retract_runs
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import API_RESPONSES, ARTISTS_RAW, STAGED_ARTISTS
 from tagflow.session import build_session
@@ -135,6 +135,18 @@ def _retract(options: argparse.Namespace) -> None:
     retract_runs(_warehouse(options), options.runs).show(truncate=False)
 
 
+def _quarantine(options: argparse.Namespace) -> None:
+    """List the runs that have been retracted and not restored."""
+    waiting = quarantined_rows(_warehouse(options)).groupBy("run_id").count()
+    for run_id, count in waiting.orderBy("run_id").toLocalIterator():
+        print(f"{run_id}: {count} rows")
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Put retracted runs back into the log, and repair the tables built on it."""
+    restore_runs(_warehouse(options), options.runs).show(truncate=False)
+
+
 def _merge(options: argparse.Namespace) -> None:
     """Store one record per real artist, joining clean rows that are confirmed aliases."""
     warehouse = _warehouse(options)
@@ -256,6 +268,10 @@ def _parser() -> argparse.ArgumentParser:
     chosen = command(_retract, "--location").add_mutually_exclusive_group(required=True)
     chosen.add_argument("--runs", nargs="+", metavar="RUN_ID", help="the runs to retract")
     chosen.add_argument("--crashed", action="store_true", help="all runs that the ledger lacks")
+    command(_quarantine, "--location")
+    chosen = command(_restore, "--location").add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--runs", nargs="+", metavar="RUN_ID", help="the runs to restore")
+    chosen.add_argument("--all", action="store_true", help="all runs in quarantine")
     command(_merge, "--data", "--location")
     command(_embed, "--location", "--clock", "--encoder").add_argument(
         "--missing-only", action="store_true", help="leave stored names alone"

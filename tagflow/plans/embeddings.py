@@ -4,6 +4,8 @@ Vectors of different encoders cannot be compared, so the table records the finge
 The record is published in the same step as the vectors, and every write here checks it first.
 """
 
+import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.text import has_text
-from tagflow.operators.skew import prefilter
+from tagflow.operators.skew import prefilter, top_per_group
 from tagflow.operators.vectors.embedding import (
     Encoder,
     hashed_words,
@@ -23,7 +25,8 @@ from tagflow.operators.vectors.embedding import (
 )
 from tagflow.operators.vectors.fingerprint import Fingerprint
 from tagflow.sources.scratch import write_scratch
-from tagflow.sources.stored import AppendLog, KeyedTable
+from tagflow.sources.stored import AppendLog, KeyedTable, new_batch_name
+from tagflow.sources.tables import empty_table
 
 
 class EncoderMismatch(ValueError):
@@ -68,7 +71,7 @@ def bootstrap_embeddings(
 
     Any encoder but the table's raises EncoderMismatch, even with nothing to embed.
     """
-    return _embed(table, lambda stored: missing_bios(clean, stored), clock, encoder, batch)
+    return _embed(table, missing_bios(clean, table.read()), clock, encoder, batch)
 
 
 def merge_embeddings(
@@ -82,43 +85,67 @@ def merge_embeddings(
 
     Any encoder but the table's raises EncoderMismatch, even with nothing to embed.
     """
-    return _embed(table, lambda stored: outdated_bios(clean, stored), clock, encoder, batch)
+    return _embed(table, outdated_bios(clean, table.read()), clock, encoder, batch)
 
 
 def merge_changed_artists(
-    table: KeyedTable, changed: DataFrame, clock: datetime, encoder: Encoder = hashed_words
+    table: KeyedTable,
+    changed: DataFrame,
+    clock: datetime,
+    encoder: Encoder = hashed_words,
+    look_up: Callable[[DataFrame], DataFrame] | None = None,
 ) -> int:
-    """As `merge_embeddings`, for some clean rows. The hashes of other names are not shuffled."""
+    """As `merge_embeddings`, for some clean rows. The hashes of other names are not shuffled.
+
+    Given a way to `look_up` the stored hashes of names, they are not even read.
+    """
     bios = changed.where(has_text("bio_summary")).select("artist_name", "bio_summary", "run_id")
     touched = write_scratch(bios)
-
-    def outdated(stored: DataFrame) -> DataFrame:
-        names = touched.rows.select("artist_name")
-        known = prefilter(stored, F.col("artist_name"), names, touched.count)
-        return outdated_bios(touched.rows, known if touched.count else known.limit(0))
-
-    count = _embed(table, outdated, clock, encoder, batch=None)
+    names = touched.rows.select("artist_name")
+    if not touched.count:
+        known = empty_table(table.spark, table.schema)
+    elif look_up:
+        known = look_up(names)
+    else:
+        known = prefilter(table.read(), F.col("artist_name"), names, touched.count)
+    count = _embed(table, outdated_bios(touched.rows, known), clock, encoder, batch=None)
     touched.discard()
     return count
 
 
 def _embed(
-    table: KeyedTable,
-    choose_bios: Callable[[DataFrame], DataFrame],
-    clock: datetime,
-    encoder: Encoder,
-    batch: str | None,
+    table: KeyedTable, bios: DataFrame, clock: datetime, encoder: Encoder, batch: str | None
 ) -> int:
     record = require_encoder(table, encoder)
-    rows = vector_rows(choose_bios(table.read()), clock, encoder)
-    return table.merge(rows, batch, properties=record.as_properties())
+    return table.merge(vector_rows(bios, clock, encoder), batch, properties=record.as_properties())
 
 
-def set_aside(quarantine: AppendLog, vectors: DataFrame) -> int:
+def set_aside(quarantine: AppendLog, table: KeyedTable, vectors: DataFrame) -> int:
     """Keep rows that are about to leave the vector table, unless an earlier attempt kept them."""
     identity = F.struct("artist_name", "bio_hash", "embedded_at", "source_run_id").alias("identity")
-    kept = quarantine.read().select(identity)
-    return quarantine.append(vectors.select("*", identity).join(kept, "identity", "left_anti"))
+    kept = fitting_vectors(quarantine, table).select(identity)
+    new = vectors.select("*", identity).join(kept, "identity", "left_anti")
+    return quarantine.append(new, _encoder_prefix(table) + new_batch_name())
+
+
+def fitting_vectors(quarantine: AppendLog, table: KeyedTable) -> DataFrame:
+    """The rows that were set aside while the table had the encoder that it has now."""
+    prefix = _encoder_prefix(table)
+    return quarantine.read_batches([n for n in quarantine.batches() if n.startswith(prefix)])
+
+
+def take_back(table: KeyedTable, vectors: DataFrame) -> int:
+    """Store the newest of some `fitting_vectors` for each name that has none; returns how many."""
+    missing = vectors.join(table.read(), "artist_name", "left_anti")
+    newest_first = [F.desc("embedded_at"), "bio_hash", "source_run_id"]
+    return table.merge(top_per_group(missing, ["artist_name"], newest_first, 1))
+
+
+def _encoder_prefix(table: KeyedTable) -> str:
+    """The same for as long as the table's vectors are of one encoder, or of unknown origin."""
+    record = stored_encoder(table)
+    maker = asdict(record.fingerprint) if record and record.made_all else None
+    return hashlib.sha256(json.dumps(maker).encode()).hexdigest()[:16] + "-"
 
 
 def merge_actions(table: KeyedTable, batch: str) -> DataFrame:

@@ -37,7 +37,7 @@ def migrate_embeddings(
         origins.where(~is_lost), vectors.rows, ["bio_hash"], spread_by="artist_name"
     )
 
-    set_aside(warehouse.lost_vectors, lost)
+    set_aside(warehouse.lost_vectors, warehouse.embeddings, lost)
     stamped = migrated.withColumn("embedded_at", instant(clock))
     warehouse.embeddings.replace(stamped, properties=record.as_properties())
     vectors.discard()

@@ -1,13 +1,13 @@
-"""Taking crashed or bad runs back out of the log, and repairing what was built on them.
+"""Taking runs out of the log or putting them back, and repairing what was built on them.
 
-Only the parts of the log that hold the runs are written again, and only the artists that the runs
-touched are worked out again. Rows go to quarantine before they leave a table, and the log is
-corrected in one step, so a retraction that stopped anywhere is finished by starting it again.
+Only the parts of the log that hold the runs are written again, and only the artists and pairs that
+the runs touched are worked out again. Rows go to quarantine before they leave a table, and the log
+changes in one step, so a job that stopped anywhere is finished by starting it again.
 """
 
 import logging
-from collections.abc import Collection, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ from tagflow.operators.cleaning import (
 )
 from tagflow.operators.cooccurrence import tag_co_occurrence
 from tagflow.operators.skew import prefilter, spread_join
-from tagflow.plans.embeddings import set_aside
+from tagflow.plans.embeddings import fitting_vectors, set_aside, take_back
 from tagflow.plans.ingest import append_runs
+from tagflow.plans.refresh import repair_pairs
 from tagflow.plans.warehouse import AUDIENCES, CLEAN, PAIRS, Warehouse
 from tagflow.schemas import TEXT, VECTOR, columns
 from tagflow.sources.scratch import materialize, write_scratch
@@ -31,6 +32,7 @@ from tagflow.sources.stored import new_batch_name
 from tagflow.sources.tables import literal_table
 from tagflow.streaming.follower import LogFollower
 
+MAX_LISTED_RUNS = 1_000
 MAX_BROADCAST_KEY_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_RUN = 32
@@ -38,18 +40,24 @@ _BYTES_PER_RUN = 32
 logger = logging.getLogger(__name__)
 
 
+class RetractionUnfinished(RuntimeError):
+    """A retraction has stopped halfway, so some quarantined rows are still in the log."""
+
+
 class _Runs:
     """A set of run ids by which log and vector rows are split.
 
-    Ids within `MAX_BROADCAST_KEY_BYTES` are broadcast, so no row is shuffled. More are joined, with
-    large runs salted.
+    Up to `MAX_LISTED_RUNS` are a filter, by which Parquet skips the row groups without them. Ids
+    within `MAX_BROADCAST_KEY_BYTES` are broadcast. More are joined, with large runs salted.
     """
 
     def __init__(self, ids: DataFrame):
         size = F.sum(F.octet_length("run_id") + _BYTES_PER_RUN)
-        written = write_scratch(ids.distinct(), size=size)
-        self._ids = written.rows
+        written = write_scratch(ids.dropna().distinct(), size=size)
+        self._ids, self._listed = written.rows, None
         self._is_small = (written.measured["size"] or 0) <= MAX_BROADCAST_KEY_BYTES
+        if self._is_small and written.count <= MAX_LISTED_RUNS:
+            self._listed = [row.run_id for row in written.rows.collect()]
 
     def own(self, rows: DataFrame, column: str = "run_id") -> DataFrame:
         """The rows that these runs wrote."""
@@ -60,6 +68,9 @@ class _Runs:
         return self._join(rows, "run_id", "left_anti")
 
     def _join(self, rows: DataFrame, column: str, how: str) -> DataFrame:
+        if self._listed is not None:
+            is_own = F.col(column).isin(self._listed)
+            return rows.where(is_own if how == "left_semi" else ~is_own)
         ids = self._ids.toDF(column)
         if self._is_small:
             joined = rows.join(F.broadcast(ids), column, how)
@@ -75,13 +86,47 @@ def retract_runs(warehouse: Warehouse, run_ids: Collection[str] | None = None) -
     tables, older rows win again and artists or pairs can return. A derived table that a live stream
     maintains is left to that stream's next batch, and has no row in the result.
     """
+    chosen = _crashed_runs(warehouse) if run_ids is None else _named_runs(warehouse, run_ids)
+    return _with_repairs(warehouse, partial(_take_out, warehouse, chosen))
+
+
+def restore_runs(
+    warehouse: Warehouse, run_ids: Collection[str] | DataFrame | None = None
+) -> DataFrame:
+    """Undo the retraction of the named runs, or else of all, with the counts of `retract_runs`.
+
+    Their rows are appended to the log, so every stream follows. A run that is not in quarantine
+    adds nothing. A vector returns only if its name has got no other meanwhile and the table has
+    kept its encoder; the next merge embeds the rest. The quarantine keeps its rows as history.
+    """
+    if _stopped_attempts(warehouse):
+        raise RetractionUnfinished(f"finish the retraction in {warehouse.location} first")
+    if run_ids is None:
+        of_vectors = warehouse.retracted_vectors.read().select("source_run_id")
+        run_ids = warehouse.retracted_rows.read().select("run_id").union(of_vectors)
+    return _with_repairs(warehouse, partial(_put_back, warehouse, _named_runs(warehouse, run_ids)))
+
+
+def quarantined_rows(warehouse: Warehouse) -> DataFrame:
+    """The retracted log rows that have not been restored, each with the name of its `retraction`.
+
+    A restoration is recorded first, and counts from the moment that the log has its batch.
+    """
+    finished = set(warehouse.restorations.batches()) & set(warehouse.log.batches())
+    restored = warehouse.restorations.read_batches(sorted(finished))
+    rows = warehouse.retracted_rows.with_batches().withColumnRenamed("batch", "retraction")
+    return spread_join(rows, restored, restored.columns, spread_by="artist_name", how="left_anti")
+
+
+def _with_repairs(warehouse: Warehouse, change: Callable[[Collection[str]], None]) -> DataFrame:
+    """Make a change, which repairs the derived tables it is given; their followers do the rest."""
     base = {"artists_raw": warehouse.log, "artist_embeddings": warehouse.embeddings}
     sizes = {name: table.read().count() for name, table in base.items()}
     before = {name: table.read().drop("avg_listeners") for name, table in warehouse.derived.items()}
     followers = {name: LogFollower.keeping(warehouse, name) for name in warehouse.derived}
     unkept = [n for n, table in warehouse.derived.items() if table.exists() and not followers[n]]
 
-    _take_out(warehouse, _chosen_runs(warehouse, run_ids), unkept)
+    change(unkept)
     for follower in {tuple(each.tables): each for each in followers.values() if each}.values():
         if follower.is_live():
             logger.warning("a live stream will repair %s", " and ".join(follower.tables))
@@ -89,7 +134,7 @@ def retract_runs(warehouse: Warehouse, run_ids: Collection[str] | None = None) -
         else:
             follower.catch_up()
 
-    effects = {name: _removals(sizes[name], table.read()) for name, table in base.items()}
+    effects = {name: _resized(sizes[name], table.read()) for name, table in base.items()}
     for name, rows in before.items():
         table = warehouse.derived[name]
         effects[name] = _changes(rows, table.read(), table.key, AUDIENCES[name])
@@ -100,9 +145,7 @@ def retract_runs(warehouse: Warehouse, run_ids: Collection[str] | None = None) -
 def _take_out(warehouse: Warehouse, chosen: DataFrame, tables: Collection[str]) -> None:
     """Remove runs from the vectors, from the named derived tables and, last, from the log."""
     log, quarantine = warehouse.log, warehouse.retracted_rows
-    # Until the log is corrected, what a stopped attempt has quarantined is still in it.
-    position, prefix = log.position(), f"after{log.last_correction()}-"
-    attempts = [name for name in quarantine.batches() if name.startswith(prefix)]
+    position, attempts = log.position(), _stopped_attempts(warehouse)
     copied = quarantine.read_batches(attempts)
     runs = _Runs(chosen.union(copied.select("run_id")))
 
@@ -110,11 +153,11 @@ def _take_out(warehouse: Warehouse, chosen: DataFrame, tables: Collection[str])
     held = log.with_parts().where(F.col("part").isin(parts)).drop("part")
     retracted = runs.own(held)
     uncopied = retracted.exceptAll(copied) if attempts else retracted
-    quarantine.append(uncopied, prefix + new_batch_name())
+    quarantine.append(uncopied, _attempt_prefix(warehouse) + new_batch_name())
 
     if warehouse.embeddings.exists():
         vectors = runs.own(warehouse.embeddings.read(), "source_run_id")
-        set_aside(warehouse.retracted_vectors, vectors)
+        set_aside(warehouse.retracted_vectors, warehouse.embeddings, vectors)
         keys_only = vectors.withColumn("bio_embedding", F.lit(None).cast(VECTOR))
         warehouse.embeddings.merge(keys_only, deleted=F.lit(True))
     if not parts:
@@ -123,39 +166,80 @@ def _take_out(warehouse: Warehouse, chosen: DataFrame, tables: Collection[str])
 
     remaining = runs.others(log.read())
     standing = write_scratch(_standing_winners(retracted, remaining))
-    if CLEAN in tables:
-        warehouse.clean.merge(describe_winners(standing.rows), deleted=~tagged_or_seed())
-    if PAIRS in tables:
-        clean = warehouse.clean.read() if CLEAN in tables else clean_without_text(remaining)
-        warehouse.pairs.replace(tag_co_occurrence(clean))
+    _repair(warehouse, tables, standing.rows, remaining)
     log.correct(parts, runs.others(held), standing.rows, at=position)
     standing.discard()
 
 
-def _standing_winners(retracted: DataFrame, remaining: DataFrame) -> DataFrame:
-    """For each artist with a retracted row, its best remaining one, or else just a name."""
-    named = valid_observations(retracted).groupBy(artist_key()).agg(F.min("artist_name"))
+def _put_back(warehouse: Warehouse, chosen: DataFrame, tables: Collection[str]) -> None:
+    """Return runs to the vectors, to the log and, last, to the named derived tables."""
+    log, runs, batch = warehouse.log, _Runs(chosen), f"restored-{new_batch_name()}"
+    if warehouse.embeddings.exists():
+        fitting = fitting_vectors(warehouse.retracted_vectors, warehouse.embeddings)
+        take_back(warehouse.embeddings, runs.own(fitting, "source_run_id"))
+
+    waiting = runs.own(quarantined_rows(warehouse))
+    if warehouse.restorations.append(waiting.select("retraction", "run_id").distinct(), batch):
+        log.append(waiting, batch)
+    else:
+        log.after_write()
+    if tables:
+        # Rows that are back already count too, since an attempt may have stopped just here.
+        returned = runs.own(warehouse.retracted_rows.read())
+        _repair(warehouse, tables, _standing_winners(returned, log.read()), log.read())
+
+
+def _repair(
+    warehouse: Warehouse, tables: Collection[str], winners: DataFrame, log: DataFrame
+) -> None:
+    """Give some artists new winners in the named derived tables, which are those of `log`."""
+    if CLEAN in tables:
+        warehouse.clean.merge(describe_winners(winners), deleted=~tagged_or_seed())
+        if PAIRS in tables:
+            repair_pairs(warehouse)
+    elif PAIRS in tables:
+        warehouse.pairs.replace(tag_co_occurrence(clean_without_text(log)))
+
+
+def _attempt_prefix(warehouse: Warehouse) -> str:
+    return f"after{warehouse.log.last_correction()}-"
+
+
+def _stopped_attempts(warehouse: Warehouse) -> list[str]:
+    """The batches of the quarantine whose rows are still in the log, which was not corrected."""
+    prefix = _attempt_prefix(warehouse)
+    return [name for name in warehouse.retracted_rows.batches() if name.startswith(prefix)]
+
+
+def _standing_winners(moved: DataFrame, log: DataFrame) -> DataFrame:
+    """For each artist with a moved row, its best one in the log, or else just a name."""
+    named = valid_observations(moved).groupBy(artist_key()).agg(F.min("artist_name"))
     touched = write_scratch(named.toDF("artist_key", "any_name"))
     keys = touched.rows.select("artist_key")
-    rows = prefilter(valid_observations(remaining), artist_key(), keys, touched.count)
+    rows = prefilter(valid_observations(log), artist_key(), keys, touched.count)
     standing = touched.rows.join(latest_per_artist(rows), "artist_key", "left")
     name = F.coalesce("artist_name", "any_name")
     return standing.withColumn("artist_name", name).fillna({"source_rank": 0})
 
 
-def _chosen_runs(warehouse: Warehouse, run_ids: Collection[str] | None) -> DataFrame:
-    if run_ids is not None:
-        return literal_table(warehouse.spark, [(name,) for name in run_ids], columns(run_id=TEXT))
+def _named_runs(warehouse: Warehouse, run_ids: Collection[str] | DataFrame) -> DataFrame:
+    if isinstance(run_ids, DataFrame):
+        return run_ids.select("run_id")
+    return literal_table(warehouse.spark, [(name,) for name in run_ids], columns(run_id=TEXT))
+
+
+def _crashed_runs(warehouse: Warehouse) -> DataFrame:
     # An ingestion that only has its ledger rows left to write has not crashed.
     append_runs(warehouse)
     logged = warehouse.log.read().select("run_id").distinct()
     return logged.join(warehouse.ledger.read(), "run_id", "left_anti")
 
 
-def _removals(before: int, after: DataFrame) -> DataFrame:
-    """The counts for a table that can only lose rows. No column is read."""
+def _resized(before: int, after: DataFrame) -> DataFrame:
+    """The counts for a table that has either gained or lost rows. No column is read."""
     old, new, none = F.lit(before), F.count("*"), F.lit(0)
-    return after.agg(*_counts(old, none, none, old - new, new, F.lit(None)))
+    gained, lost = F.greatest(new - old, none), F.greatest(old - new, none)
+    return after.agg(*_counts(old, gained, none, lost, new, F.lit(None)))
 
 
 def _changes(before: DataFrame, after: DataFrame, key: Sequence[str], audience: str) -> DataFrame:

@@ -27,6 +27,8 @@ PAIRS = "tag_co_occurrence"
 AUDIENCES = {CLEAN: "listeners", PAIRS: "total_listeners"}
 
 _PREFIX_MARK = "prefix="
+# Which run has gone back to the log from which batch of the retracted rows.
+_RESTORATIONS = schemas.columns(retraction=schemas.TEXT, run_id=schemas.TEXT)
 
 
 class Warehouse:
@@ -68,6 +70,7 @@ class Warehouse:
         quarantine, vectors = f"{location}/quarantine", schemas.ARTIST_EMBEDDINGS
         self.retracted_rows = AppendLog(spark, f"{quarantine}/retracted_rows", schemas.ARTISTS_RAW)
         self.retracted_vectors = AppendLog(spark, f"{quarantine}/retracted_vectors", vectors)
+        self.restorations = AppendLog(spark, f"{quarantine}/restorations", _RESTORATIONS)
         self.lost_vectors = AppendLog(spark, f"{quarantine}/lost_vectors", vectors)
         self.published: dict[str, tuple[str, StoredTable]] = {
             "artists_raw": (RAW, self.log),

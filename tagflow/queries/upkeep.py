@@ -1,4 +1,4 @@
-"""Looking after stored tables: retracting runs, also under a stream, and changing encoder."""
+"""Looking after stored tables: retracting and restoring runs, and changing encoder."""
 
 from datetime import UTC, datetime
 from functools import partial
@@ -46,9 +46,9 @@ def retract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 _RECORDED_LOG_SQL = "FROM artists_raw SEMI JOIN run_ledger USING (run_id)"
 
 
-def _repair_sql(name: str, table: str, key: str, audience: str) -> str:
+def _repair_sql(name: str, table: str, key: str, audience: str, before: str, after: str) -> str:
     return f"""(
-    WITH o AS ({table}), n AS ({with_log_sql(table, _RECORDED_LOG_SQL)}),
+    WITH o AS ({with_log_sql(table, before)}), n AS ({with_log_sql(table, after)}),
          gone AS (SELECT {key} FROM (FROM o EXCEPT FROM n)),
          come AS (SELECT {key} FROM (FROM n EXCEPT FROM o))
     SELECT '{name}', (SELECT count(*) FROM o), (SELECT count(*) FROM (FROM come EXCEPT FROM gone)),
@@ -60,6 +60,14 @@ def _repair_sql(name: str, table: str, key: str, audience: str) -> str:
 
 _PAIR_COUNTS_SQL = f"SELECT * EXCLUDE (avg_listeners) FROM ({TAG_CO_OCCURRENCE_SQL})"
 
+
+def _repairs_sql(before: str, after: str) -> str:
+    """The counts for both derived tables when the log changes from one query to another."""
+    clean = _repair_sql(CLEAN, ARTISTS_CLEAN_SQL, "upper(artist_name)", "listeners", before, after)
+    pairs = _repair_sql(PAIRS, _PAIR_COUNTS_SQL, "tag_a, tag_b", "total_listeners", before, after)
+    return f"{clean} UNION ALL {pairs}"
+
+
 RETRACT_RUNS_SQL = f"""
 WITH crashed AS (SELECT run_id FROM artists_raw EXCEPT SELECT run_id FROM run_ledger)
 SELECT 'artists_raw' AS table_name, count(*) AS rows_before, 0::BIGINT AS inserted,
@@ -69,8 +77,41 @@ FROM artists_raw a LEFT JOIN crashed c ON a.run_id = c.run_id
 UNION ALL
 SELECT 'artist_embeddings', count(*), 0, 0, count(run_id), count(*) - count(run_id), NULL
 FROM artist_embeddings LEFT JOIN crashed ON source_run_id = run_id
-UNION ALL {_repair_sql("artists_clean", ARTISTS_CLEAN_SQL, "upper(artist_name)", "listeners")}
-UNION ALL {_repair_sql("tag_co_occurrence", _PAIR_COUNTS_SQL, "tag_a, tag_b", "total_listeners")}"""
+UNION ALL {_repairs_sql("FROM artists_raw", _RECORDED_LOG_SQL)}"""
+
+
+def restore_retracted_runs(
+    spark: SparkSession, data_dir: str, since: datetime = MARCH
+) -> DataFrame:
+    """Retract the crashed runs, put the recent ones back, and count what their return changes."""
+    warehouse = fresh_warehouse(spark, data_dir, "artists_raw", "run_ledger", "artist_embeddings")
+    retraction.retract_runs(warehouse)
+    refresh_derived(warehouse, warehouse.log.read())
+    recent = retraction.quarantined_rows(warehouse).where(F.col("run_ts") >= instant(since))
+    return retraction.restore_runs(warehouse, recent)
+
+
+_RECENT_RUNS_SQL = f"""
+SELECT run_id FROM artists_raw WHERE run_ts >= TIMESTAMPTZ '{MARCH.isoformat()}'"""
+
+_RESTORED_LOG_SQL = f"""
+FROM artists_raw WHERE run_id IN (SELECT run_id FROM run_ledger UNION {_RECENT_RUNS_SQL})"""
+
+RESTORE_RETRACTED_RUNS_SQL = f"""
+WITH crashed AS (
+    SELECT run_id AS crashed_id, run_id IN ({_RECENT_RUNS_SQL}) AS is_back
+    FROM (SELECT run_id FROM artists_raw EXCEPT SELECT run_id FROM run_ledger)),
+sizes AS (
+    SELECT 'artists_raw' AS table_name, count(*) - count(crashed_id) AS rows_before,
+           count(*) FILTER (is_back) AS inserted
+    FROM artists_raw LEFT JOIN crashed ON run_id = crashed_id
+    UNION ALL
+    SELECT 'artist_embeddings', count(*) - count(crashed_id), count(*) FILTER (is_back)
+    FROM artist_embeddings LEFT JOIN crashed ON source_run_id = crashed_id)
+SELECT *, 0::BIGINT AS updated, 0::BIGINT AS deleted, rows_before + inserted AS rows_after,
+       NULL::BIGINT AS listeners_sum
+FROM sizes
+UNION ALL {_repairs_sql(_RECORDED_LOG_SQL, _RESTORED_LOG_SQL)}"""
 
 
 def follow_corrected_log(

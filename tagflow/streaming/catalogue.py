@@ -20,6 +20,7 @@ from tagflow.plans.embeddings import merge_changed_artists, require_encoder
 from tagflow.plans.warehouse import CLEAN, PAIRS, Warehouse
 from tagflow.sources.run_log import RunLog
 from tagflow.streaming.follower import Clock, LogFollower, utc_now
+from tagflow.streaming.hashes import StoredHashes
 from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates, until_retraction
 from tagflow.streaming.state import signed_changes
 
@@ -93,17 +94,20 @@ def stream_embedding_merge(
 ) -> StreamingQuery:
     """Keep the vector table current, embedding only the biographies that a batch changes.
 
+    A batch looks its artists' stored hashes up in the state store, and does not scan the table.
     The encoder is checked before every batch, so a migration ends a stream of the earlier one.
     """
     require_encoder(warehouse.embeddings, encoder)
+    hashes = StoredHashes(warehouse.embeddings, warehouse.state_path("stored_hashes"))
+    side = hashes.stream
 
     def apply(clean_rows: DataFrame, batch: str) -> None:
-        merge_changed_artists(warehouse.embeddings, clean_rows, clock(), encoder)
+        merge_changed_artists(warehouse.embeddings, clean_rows, clock(), encoder, hashes.look_up)
 
     def clean_rows(rows: DataFrame) -> DataFrame:
         return _changed_winners(rows).where(tagged_or_seed())
 
     if not RunLog.behind(log):
-        return until_retraction(log, clean_rows, apply, warehouse, "embedding_stream", lag)
+        return until_retraction(log, clean_rows, apply, warehouse, "embedding_stream", lag, side)
     added = signed_changes(log).where(F.col(SIGN) > 0)
-    return for_each_batch(added, apply, warehouse.state_path("embedding_follower"), lag)
+    return for_each_batch(added, apply, warehouse.state_path("embedding_follower"), lag, side)

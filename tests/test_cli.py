@@ -71,6 +71,15 @@ def test_upkeep_commands_work_on_the_stored_tables(spark, run, warehouse, tmp_pa
         run("embed", *location)
 
 
+def test_quarantined_runs_are_listed_until_they_are_restored(spark, run, warehouse):
+    warehouse.log.append(table(spark, [sighting("A", run_id="one"), sighting("B", run_id="two")]))
+    location = ("--location", warehouse.location)
+    run("retract", *location, "--runs", "one", "two")
+    run("restore", *location, "--runs", "two")
+    assert run("quarantine", *location)[1] == "one: 1 rows\n"
+    assert warehouse.log.read().count() == 1
+
+
 def test_roles_and_policies_are_managed_by_command(run, warehouse):
     location = ("--location", warehouse.location)
     run("grant", "ann", "bo", "--role", "EDITOR", *location)

@@ -18,7 +18,7 @@ from tagflow.operators.cooccurrence import tag_co_occurrence
 from tagflow.operators.history import artist_change_events
 from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE, latest_measurements, measure_tables
 from tagflow.plans.refresh import refresh_derived
-from tagflow.plans.retraction import retract_runs
+from tagflow.plans.retraction import restore_runs, retract_runs
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import ARTISTS_RAW
 from tagflow.sources.run_log import POSITION, RESETS, LogChanged
@@ -120,7 +120,7 @@ def test_the_winner_does_not_depend_on_the_order_in_which_changes_arrive(changes
     assert table_rows == (best if changes else [])
 
 
-def test_a_live_stream_follows_appends_a_retraction_and_late_rows(spark, warehouse, tmp_path):
+def test_a_live_stream_follows_a_retraction_late_rows_and_a_restoration(spark, warehouse, tmp_path):
     copy = Warehouse(spark, str(tmp_path / "copy"))
     with (
         running(LogFollower(warehouse).follow("100 milliseconds")) as own,
@@ -134,6 +134,7 @@ def test_a_live_stream_follows_appends_a_retraction_and_late_rows(spark, warehou
             (lambda: warehouse.log.append(table(spark, GOOD + BAD)), GOOD + BAD),
             (lambda: retract_runs(Warehouse(spark, warehouse.location), ["bad"]), GOOD),
             (lambda: warehouse.log.append(table(spark, LATE)), GOOD + LATE),
+            (lambda: restore_runs(warehouse, ["bad"]), GOOD + LATE + BAD),
         ]:
             change()
             own.processAllAvailable()
@@ -147,7 +148,7 @@ def test_a_live_stream_follows_appends_a_retraction_and_late_rows(spark, warehou
         warehouse.log.append(table(spark, LATE))
         with pytest.raises(Exception, match="another job has written"):
             own.processAllAvailable()
-    assert warehouse.measurements.read().count() == 3 * len(warehouse.metrics)
+    assert warehouse.measurements.read().count() == 4 * len(warehouse.metrics)
 
 
 def test_a_batch_that_stopped_is_replayed_after_its_rows_were_retracted(spark, warehouse):

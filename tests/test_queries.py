@@ -33,6 +33,7 @@ NEED_SAMPLE_TABLES = (
     "follow_corrected_log",
     "frequent_tag_sets",
     "merged_catalogue",
+    "restore_retracted_runs",
     "retract_runs",
     "tag_co_occurrence",
     "tag_components",

@@ -12,7 +12,7 @@ from tagflow.plans import migration, retraction
 from tagflow.plans.deploy import Deployment
 from tagflow.plans.embeddings import EncoderMismatch, require_encoder, stored_encoder
 from tagflow.plans.refresh import refresh_derived
-from tagflow.plans.retraction import retract_runs
+from tagflow.plans.retraction import RetractionUnfinished, restore_runs, retract_runs
 from tagflow.plans.warehouse import Warehouse
 from tagflow.queries import upkeep
 from tagflow.schemas import ARTIST_EMBEDDINGS, ARTISTS_RAW
@@ -63,9 +63,10 @@ def assert_retracted(spark, warehouse, bad_rows=BAD_ROWS):
     assert tuples(warehouse.pairs.read()) == [("a", "b", 3, 3_000, 1_000.0)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
-def test_retraction_lets_older_rows_win_again(spark, spoilt, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "listed"), [(0, 0), (1_000, 0), (1_000, 2)])
+def test_retraction_lets_older_rows_win_again(spark, spoilt, monkeypatch, broadcast_bytes, listed):
     monkeypatch.setattr(retraction, "MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
+    monkeypatch.setattr(retraction, "MAX_LISTED_RUNS", listed)
     assert tuples(retract_runs(spoilt, ["bad", "GOOD"])) == [
         ("artist_embeddings", 3, 0, 0, 1, 2, None),
         ("artists_clean", 3, 1, 1, 1, 3, 3_000),
@@ -80,7 +81,7 @@ def test_stopped_retraction_is_finished_without_loss_or_repeats(spark, spoilt):
         (spoilt.retracted_vectors, "append"),
         (spoilt.embeddings, "merge"),
         (spoilt.clean, "merge"),
-        (spoilt.pairs, "replace"),
+        (spoilt.pairs, "merge"),
         (spoilt.log, "correct"),
     ]:
         with stopped_at(owner, method):
@@ -126,6 +127,52 @@ def test_retracting_every_run_leaves_only_the_vector_without_a_run(spark, spoilt
     assert Warehouse(spark, spoilt.location).log.read().isEmpty()
 
 
+def contents(warehouse):
+    return {name: tuples(stored.read()) for name, (_, stored) in warehouse.published.items()}
+
+
+def test_a_run_can_be_restored_after_each_of_its_retractions(spoilt):
+    original = contents(spoilt)
+    for chosen in (["bad", "good"], None):
+        retract_runs(spoilt, ["bad"])
+        assert retraction.quarantined_rows(spoilt).count() == len(BAD_ROWS)
+        assert tuples(restore_runs(spoilt, chosen)) == [
+            ("artist_embeddings", 2, 1, 0, 0, 3, None),
+            ("artists_clean", 3, 1, 1, 1, 3, 11_000),
+            ("artists_raw", 3, 4, 0, 0, 7, None),
+            ("tag_co_occurrence", 1, 0, 0, 1, 0, 0),
+        ]
+        assert contents(spoilt) == original
+
+
+def test_stopped_restoration_is_finished_without_loss_or_repeats(spark, spoilt):
+    original = contents(spoilt)
+    with stopped_at(spoilt.embeddings, "merge"):
+        retract_runs(spoilt, ["bad"])
+    with pytest.raises(RetractionUnfinished):
+        restore_runs(spoilt)
+    retract_runs(spoilt, ["bad"])
+    for stop in [(spoilt.log, "append"), (spoilt.clean, "merge"), (spoilt.pairs, "merge")]:
+        with stopped_at(*stop):
+            restore_runs(spoilt, ["bad"])
+    restore_runs(Warehouse(spark, spoilt.location), ["bad"])
+    assert contents(spoilt) == original and retraction.quarantined_rows(spoilt).isEmpty()
+
+
+@pytest.mark.parametrize("meanwhile", ["migrated", "embedded again"])
+def test_no_restored_vector_mixes_encoders_or_replaces_a_later_one(spark, warehouse, meanwhile):
+    warehouse.embeddings.replace(table(spark, [vector("x", "old", "bad")], ARTIST_EMBEDDINGS))
+    retract_runs(warehouse, ["bad"])
+    if meanwhile == "migrated":
+        clean, log = warehouse.clean.read(), warehouse.log.read()
+        migration.migrate_embeddings(warehouse, clean, log, day(9), hashed_words)
+    else:
+        warehouse.embeddings.merge(table(spark, [vector("x", "new", "good")], ARTIST_EMBEDDINGS))
+    before = tuples(warehouse.embeddings.read())
+    restore_runs(warehouse)
+    assert tuples(warehouse.embeddings.read()) == before
+
+
 def test_every_kind_of_update_may_follow_every_other(spark, tmp_path):
     warehouse, inbox = Warehouse(spark, str(tmp_path / "w")), str(tmp_path / "inbox")
     Deployment(warehouse, prefix="mixed_").deploy()
