@@ -8,9 +8,9 @@ of the task. Only those heaps are merged.
 import heapq
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -29,8 +29,8 @@ from tagflow.llm.batches import (
     ranges,
     text_of,
 )
-from tagflow.operators.skew import top_per_group
-from tagflow.sources.scratch import materialize, write_scratch
+from tagflow.operators.skew import salted_join, top_per_group
+from tagflow.sources.scratch import Scratch, materialize, write_scratch
 
 # A term is a run of ASCII letters, digits and anything outside ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -46,6 +46,9 @@ _FOLDED = np.array(
     np.uint8,
 )
 
+# Some documents at a time, without their texts, and each one's score for every item.
+_Scored = Iterator[tuple[pa.RecordBatch, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -90,7 +93,8 @@ def rank_documents(
 
     Whole texts count, and all statistics cover all documents. Items are searched in blocks whose
     index is checked to fit `index_bytes`; a block reads the corpus twice. An item whose distinct
-    terms alone exceed that size is refused.
+    terms alone exceed that size is split between blocks, and its partial scores are summed. Only
+    a single term of that size is refused.
 
     Only scores above 0 are listed, so null and empty texts neither find nor are found, and an empty
     table gives no rows. Equal scores rank by the integer document id, a null one first. A repeated
@@ -103,25 +107,47 @@ def rank_documents(
     asked = items.select(F.col(item_column), text_of(text_column)).toDF("item", "text").distinct()
     listed = asked.select("item", F.explode(terms_of(F.col("text"))).alias("term"))
     postings = materialize(listed.groupBy("item", "term").agg(F.count("*").alias("repeats")))
-    found = [_search(corpus, block, k, scoring) for block in _blocks(postings, index_bytes)]
+    whole, split = _blocks(postings, index_bytes)
+    keep, merge = partial(_best_of_task, k=k), partial(_merge_heaps, k=k)
+    found = [_search(corpus, block, scoring, keep, merge) for block in whole]
+    if split:
+        found.append(merge(_summed_scores(corpus, split, scoring, k)))
     ranked = reduce(DataFrame.union, found).select("item", "rank", "doc", "score")
     return ranked.toDF(item_column, "rank", id_column, "score")
 
 
-def _blocks(postings: DataFrame, index_bytes: int) -> list[DataFrame]:
-    """The postings divided between items, so that no part is larger than `index_bytes`."""
-    lot, size = F.xxhash64("item"), F.sum(F.octet_length("term") + _POSTING_BYTES)
-    by_item = postings.groupBy(lot.alias("lot")).agg(size.alias("size"))
-    sizes = write_scratch(by_item, total=F.sum("size"), largest=F.max("size"))
+def _blocks(postings: DataFrame, index_bytes: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Blocks of at most `index_bytes`: those of whole items, and those of the items too large."""
+    by_item = postings.withColumn("lot", F.xxhash64("item"))
+    sizes = _lot_sizes(by_item)
+    if not sizes.count or sizes.measured["largest"] <= index_bytes:
+        return _divided(by_item, sizes, index_bytes), []
+    sized = materialize(
+        salted_join(by_item, sizes.rows, ["lot"], weight="postings", spread_by="term")
+    )
+    fits = F.col("size") <= index_bytes
+    sides = sized.where(fits), sized.where(~fits).withColumn("lot", F.xxhash64("item", "term"))
+    whole, split = (_divided(side, _lot_sizes(side), index_bytes) for side in sides)
+    return whole, split
+
+
+def _lot_sizes(postings: DataFrame) -> Scratch:
+    size = F.sum(F.octet_length("term") + _POSTING_BYTES)
+    lots = postings.groupBy("lot").agg(size.alias("size"), F.count("*").alias("postings"))
+    return write_scratch(lots, total=F.sum("size"), largest=F.max("size"))
+
+
+def _divided(postings: DataFrame, sizes: Scratch, index_bytes: int) -> list[DataFrame]:
+    """The postings divided between their lots, so that no part is larger than `index_bytes`."""
     if not sizes.count or sizes.measured["total"] <= index_bytes:
         return [postings]
     if sizes.measured["largest"] > index_bytes:
-        raise ValueError(f"one item needs an index of {sizes.measured['largest']} bytes")
+        raise ValueError(f"one term needs an index of {sizes.measured['largest']} bytes")
     count = math.ceil(1.1 * sizes.measured["total"] / index_bytes)
     while True:
         loads = dict(sizes.rows.groupBy(F.pmod("lot", F.lit(count))).sum("size").collect())
         if max(loads.values()) <= index_bytes:
-            return [postings.where(F.pmod(lot, F.lit(count)) == block) for block in loads]
+            return [postings.where(F.pmod("lot", F.lit(count)) == block) for block in loads]
         count = math.ceil(1.25 * count)
 
 
@@ -202,10 +228,48 @@ class _Heaps:
         return pa.record_batch({"item": items.take(numbers), "doc": docs, "score": scores})
 
 
-def _search(corpus: DataFrame, postings: DataFrame, k: int, scoring: Bm25) -> DataFrame:
-    """The ranking for one block of items. It is written down, so that its index can be freed."""
+def _best_of_task(items: pa.Array, scored: _Scored, k: int) -> Iterator[pa.RecordBatch]:
+    heaps = _Heaps(len(items), k)
+    for docs, scores in scored:
+        heaps.offer(docs["doc"].fill_null(_NO_ID).to_numpy(), scores)
+    yield heaps.rows(items)
+
+
+def _every_score(items: pa.Array, scored: _Scored) -> Iterator[pa.RecordBatch]:
+    for docs, scores in scored:
+        rows, numbers = np.nonzero(scores)
+        columns = [items.take(numbers), *docs.take(rows).columns, scores[rows, numbers]]
+        yield pa.record_batch(columns, ["item", *docs.schema.names, "score"])
+
+
+def _summed_scores(corpus: DataFrame, blocks: list[DataFrame], scoring: Bm25, k: int) -> DataFrame:
+    """The scores of items whose terms lie in several blocks, where no heap can judge a part."""
+
+    def counted(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(parts.columns).count()
+
+    keyed = corpus.withColumn("text_hash", F.xxhash64("text"))
+    parts = [_search(keyed, block, scoring, _every_score, counted) for block in blocks]
+    copies = F.sequence(F.lit(1), F.least(F.max("count"), F.lit(k)))
+    summed = (
+        reduce(DataFrame.union, parts)
+        .groupBy("item", "doc", "text_hash")
+        .agg(F.sum("score").alias("score"), copies.alias("copies"))
+    )
+    return summed.withColumn("copies", F.explode("copies")).select("item", "doc", "score")
+
+
+def _search(
+    corpus: DataFrame,
+    postings: DataFrame,
+    scoring: Bm25,
+    keep: Callable[[pa.Array, _Scored], Iterator[pa.RecordBatch]],
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """What tasks `keep` of one block's scores, merged and written, so that its index is freed."""
     context = corpus.sparkSession.sparkContext
-    shared = context.broadcast(vars(_ItemIndex.of(postings.toArrow())))
+    listed = postings.select("item", "term", "repeats")
+    shared = context.broadcast(vars(_ItemIndex.of(listed.toArrow())))
     size = len(shared.value["terms"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,22 +288,23 @@ def _search(corpus: DataFrame, postings: DataFrame, k: int, scoring: Bm25) -> Da
     documents, all_terms = totals[size:].tolist()
     weights = context.broadcast(scoring.weights(totals[:size], documents))
 
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _ItemIndex(**shared.value)
-        heaps = _Heaps(len(index.items), k)
+    def scored(index: _ItemIndex, batches: Iterator[pa.RecordBatch]) -> _Scored:
         for batch in in_slices(batches, "text", SLICE_SIZE):
             sizes, rows, terms, counts = index.count_terms(batch["text"])
             if len(rows):
                 lengths = scoring.lengths(sizes, documents, all_terms)
                 worth = weights.value[terms] * scoring.gains(counts, lengths[rows])
-                ids = batch["doc"].fill_null(_NO_ID).to_numpy()
-                for scored, scores in index.scores(rows, terms, worth):
-                    heaps.offer(ids[scored], scores)
-        yield heaps.rows(index.items)
+                for places, scores in index.scores(rows, terms, worth):
+                    yield batch.drop_columns("text").take(places), scores
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _ItemIndex(**shared.value)
+        return keep(index.items, scored(index, batches))
 
     item_type = postings.schema["item"].dataType.simpleString()
-    heaps = map_batches(corpus, stream, f"item {item_type}, doc long, score long")
-    merged = materialize(_merge_heaps(heaps, k))
+    keys = ", ".join(f"{name} long" for name in corpus.columns if name != "text")
+    kept = map_batches(corpus, stream, f"item {item_type}, {keys}, score long")
+    merged = materialize(merge(kept))
     shared.destroy()
     weights.destroy()
     return merged

@@ -77,9 +77,18 @@ def test_a_term_in_nearly_every_document_scores_nothing(spark):
     assert rank_documents(docs, item_table(spark, [(0, "everywhere")])).isEmpty()
 
 
-def test_empty_tables_and_an_item_too_large_to_broadcast(spark):
+def test_an_item_too_large_to_broadcast_is_scored_in_parts(spark):
+    draw, words = random.Random(1), [f"w{number}" for number in range(60)]
+    docs = [(key % 30, " ".join(draw.choices(words, k=6))) for key in range(40)]
+    docs += [(None, " ".join(words)), (7, " ".join(words[::2])), (8, None)] * 2
+    items = [(None, " ".join(words + words[:9])), (1, "w1 w2")]
+    found = rank_documents(documents(spark, docs), item_table(spark, items), 8, index_bytes=1_500)
+    assert tuples(found) == plain_ranking(docs, items, 8)
+
+
+def test_empty_tables_and_a_term_too_large_to_broadcast(spark):
     docs, items = documents(spark, [(1, "a")]), item_table(spark, [(1, "a b c")])
     assert rank_documents(documents(spark, []), items).isEmpty()
     assert rank_documents(docs, item_table(spark, [])).isEmpty()
-    with pytest.raises(ValueError, match="one item needs"):
-        rank_documents(docs, items, index_bytes=50)
+    with pytest.raises(ValueError, match="one term needs"):
+        rank_documents(docs, item_table(spark, [(1, "a" * 50)]), index_bytes=50)
