@@ -1,14 +1,16 @@
 """Exact nearest neighbours of binary codes, by incremental multi-index hashing."""
 
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagflow.llm.cell_index import CellIndex, Layout
 from tagflow.llm.multi_index import MultiIndex, Tiling, code_matrix, matches_table, one_per_id
 from tagflow.operators.skew import top_per_group
-from tagflow.sources.scratch import write_scratch
+from tagflow.sources.scratch import Scratch, read_together, releasing_shuffles, write_scratch
 
 _MATCHES = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "distance": pa.int32()})
 
@@ -35,9 +37,10 @@ def nearest_codes(
 ) -> DataFrame:
     """Each query's `k` nearest items by Hamming distance, exactly: query_id, rank, id, distance.
 
-    In every shard the radius of one substring after another grows until the distance of the k-th
-    verified code is covered, and the shards' lists are merged. Ties go to the smaller id. An item
-    with the query's own id is no match, and a query gets all items if there are fewer than `k`.
+    The radius of one substring after another grows until the distance of the k-th verified code is
+    covered. Items that fit one shard meet each block of queries inside a task; more get an index
+    that is spread over the cluster by key. Ties go to the smaller id. An item with the query's own
+    id is no match, and a query gets all items if there are fewer than `k`.
 
     Rows whose id or code is null, or whose code is empty, take no part. An id counts once, with
     its smallest code. Codes of different lengths are refused. Other columns are not read, and an
@@ -50,11 +53,52 @@ def nearest_codes(
     ]
     if len({size for table in tables for size in table.measured.values()} - {None}) > 1:
         raise ValueError("all codes must have the same length")
-    found = tiling.search(*tables, partial(_search_shard, k=k), _MATCHES)
+    if tables[0].count > tiling.shard_rows and tables[1].count:
+        with releasing_shuffles(items.sparkSession):
+            found = _search_cells(*tables, k, tiling.shard_rows)
+    else:
+        found = tiling.search(*tables, partial(_search_shard, k=k), _MATCHES)
     ranked = top_per_group(found, ["query_id"], ["distance", "id"], k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "distance")
 
 
+def _search_cells(items: Scratch, asked: Scratch, k: int, cell_rows: int) -> DataFrame:
+    """Search in passes of ever more steps, each for the queries that are not covered yet.
+
+    A query's `bound` is its k-th distance so far over all cells, and no step beyond it is taken.
+    """
+    bits = 8 * items.measured["high"]
+    # Of equal codes only the smallest ids can win a tie, and one of them may be the query's own.
+    eligible = write_scratch(top_per_group(items.rows, ["code"], ["id"], k + 1).drop("rank"))
+    index = CellIndex(eligible.rows, Layout.of(bits, eligible.count, cell_rows))
+    eligible.discard()
+
+    is_kth, bound = F.col("rank") == k, F.col("bound")
+    kth = F.max(F.when(is_kth, F.col("cost").cast("int"))).over(Window.partitionBy("query_id"))
+    queries, uncovered = asked.rows.withColumn("bound", F.lit(bits)), asked.count
+    steps, passes = range(2 * index.layout.tables), []
+    while True:
+        found = index.search(queries, steps, k, _by_distance)
+        if passes:
+            found = found.union(passes[-1].rows.where(~F.col("covered")).select(found.columns))
+        best = top_per_group(found, ["query_id"], ["cost", "id"], k)
+        best = best.withColumn("bound", F.coalesce(kth, F.lit(bits)))
+        judged = best.withColumn("covered", bound <= steps[-1])
+        passes.append(write_scratch(judged, done=F.count_if(is_kth & F.col("covered"))))
+        uncovered -= passes[-1].measured["done"]
+        if not uncovered or steps[-1] >= bits:
+            answers = read_together(passes).where("covered")
+            return answers.select("query_id", "id", F.col("cost").cast("int").alias("distance"))
+        bounds = passes[-1].rows.where(is_kth).select(F.col("query_id").alias("id"), "bound")
+        tightened = queries.drop("bound").join(bounds, "id", "left").fillna({"bound": bits})
+        queries = write_scratch(tightened.where(bound > steps[-1])).rows
+        steps = range(steps.stop, 2 * steps.stop)
+
+
+def _by_distance(asked: pa.Table, items: pa.Table) -> Callable:
+    return lambda askers, rows, distances: distances
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     ids, index = shard["id"].to_numpy(), MultiIndex(code_matrix(shard["code"]))
     codes, found = code_matrix(block["code"]), []

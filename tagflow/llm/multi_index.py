@@ -26,7 +26,7 @@ class MultiIndex:
 
     def __init__(self, codes: np.ndarray):
         """`codes` has one row of bytes per code."""
-        self.bits, self.words = 8 * codes.shape[1], _as_words(codes).T.copy()
+        self.bits, self.words = 8 * codes.shape[1], as_words(codes).T.copy()
         self.width = min(max(len(codes).bit_length() - 1, _MIN_SUBSTRING_BITS), _MAX_SUBSTRING_BITS)
         self.substrings = np.array_split(np.arange(self.bits), ceil(self.bits / self.width))
         tables = len(self.substrings)
@@ -83,12 +83,13 @@ class MultiIndex:
 
     def _distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
         distances = np.zeros(len(rows), np.int64)
-        for column, word in zip(self.words, _as_words(code[None])[0]):
+        for column, word in zip(self.words, as_words(code[None])[0]):
             distances += np.bitwise_count(column.take(rows) ^ word)
         return distances
 
 
-def _as_words(codes: np.ndarray) -> np.ndarray:
+def as_words(codes: np.ndarray) -> np.ndarray:
+    """Rows of bytes as rows of 64-bit words, filled up with zeros."""
     padded = np.zeros((len(codes), 8 * ceil(codes.shape[1] / 8)), np.uint8)
     padded[:, : codes.shape[1]] = codes
     return padded.view(np.uint64)

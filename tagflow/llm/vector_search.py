@@ -5,9 +5,10 @@ Lazebnik, 2011). A query retrieves every code within a Hamming radius, and those
 by their exact inner product. The radius comes from measuring recall against brute force.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagflow.functions.matrices import in_chunks, pack, unit_rows
 from tagflow.llm.batches import annotate
+from tagflow.llm.cell_index import CellIndex, Layout
 from tagflow.llm.multi_index import MultiIndex, Tiling, code_matrix, matches_table, one_per_id
 from tagflow.operators.skew import top_per_group
 from tagflow.sources.scratch import Scratch, read_together, write_scratch
@@ -82,6 +84,9 @@ def nearest_vectors(
     against all items, exceed `recall` by two standard errors. A query with fewer than `k` items
     inside it is asked again with a wider one, until it has `k` or has seen every item.
 
+    Queries go to the cells of one index over all items, unless the radius is so wide that they
+    would reach more cells than there are shards. Then blocks of them meet every shard.
+
     Scores are exact, in double precision, and ties go to the smaller id. An item with the query's
     own id is no match. Rows take no part if their id is null or their vector is not `usable`.
     Vectors of different lengths are refused. An id counts once, with its smallest vector. Other
@@ -109,11 +114,18 @@ def nearest_vectors(
     rows_per_task = max(1, _COMPONENTS_PER_TASK // dimensions)
     tiling = tiling or Tiling(rows_per_task, rows_per_task)
     answers: list[Scratch] = []
+    layout, index = Layout.of(8 * ceil(bits / 8), indexed.count, tiling.shard_rows), None
     while True:
-        search = partial(_search_shard, k=k, radius=radius)
+        if asked.count and layout.reach(radius) < indexed.count / tiling.shard_rows:
+            index = index or CellIndex(indexed.rows, layout)
+            bounded = asked.rows.withColumn("bound", F.lit(radius))
+            matches = index.search(bounded, range(radius + 1), k, _by_inner_product)
+            matches = matches.select("query_id", "id", (-F.col("cost")).alias("score"))
+        else:
+            search = partial(_search_shard, k=k, radius=radius)
+            matches = tiling.search(indexed, asked, search, _MATCHES)
         found = write_scratch(
-            _best(tiling.search(indexed, asked, search, _MATCHES), k).select(*columns),
-            complete=F.count_if(F.col("rank") == k),
+            _best(matches, k).select(*columns), complete=F.count_if(F.col("rank") == k)
         )
         if radius >= bits or found.measured["complete"] == asked.count:
             return read_together([*answers, found]).withColumnRenamed("id", id_column)
@@ -177,6 +189,11 @@ def _top(scores: np.ndarray, count: int) -> np.ndarray:
     return high[np.argsort(-scores[high], kind="stable")[:count]]
 
 
+def _by_inner_product(asked: pa.Table, items: pa.Table) -> Callable:
+    queries, vectors = _matrix(asked["vector"]), _matrix(items["vector"])
+    return lambda askers, rows, distances: -np.einsum("ij,ij->i", vectors[rows], queries[askers])
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, radius: int) -> pa.Table:
     ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"])
     index, codes = MultiIndex(code_matrix(shard["code"])), code_matrix(block["code"])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagflow.llm import queries
+from tagflow.llm.cell_index import CellIndex
 from tagflow.llm.hamming_search import nearest_codes, sign_code
 from tagflow.llm.multi_index import MultiIndex, Tiling
 from tagflow.llm.vector_search import nearest_vectors
@@ -58,7 +59,20 @@ def test_index_finds_every_code_within_a_radius_and_the_nearest(size):
             assert (distances == exact[rows]).all()
 
 
-def test_top_k_is_exact_across_shards_when_a_third_are_copies(spark):
+@pytest.fixture
+def passes(monkeypatch):
+    """For each search of a spread index: the index, and how many queries it was asked."""
+    search, seen = CellIndex.search, []
+
+    def counted(index, asked, *arguments):
+        seen.append((index, asked.count()))
+        return search(index, asked, *arguments)
+
+    monkeypatch.setattr(CellIndex, "search", counted)
+    return seen
+
+
+def test_top_k_is_exact_across_shards_when_a_third_are_copies(spark, passes):
     codes = clustered_codes(600, 8)
     items = frame(spark, enumerate(map(bytes, codes)), CODES)
     expected = []
@@ -68,6 +82,9 @@ def test_top_k_is_exact_across_shards_when_a_third_are_copies(spark):
         expected += [(query, rank, row, exact[row]) for rank, row in enumerate(best, 1)]
     found = nearest_codes(items, items.where("vec_id % 50 = 0"), 7, tiling=Tiling(200, 5))
     assert sorted(tuples(found)) == expected
+    (index, at_first), (_, at_last) = passes[0], passes[-1]
+    assert index.postings.count() == (400 + 8) * index.layout.tables
+    assert at_first == 12 and at_last <= 8, "the copies are covered by the first pass"
 
 
 def test_top_k_of_odd_rows(spark):
@@ -121,6 +138,18 @@ def test_recall_does_not_depend_on_the_shape_or_the_shards(spark, shape):
     assert_same_rows(nearest_vectors(items, asked, tiling=Tiling(700, 60)), result)
 
 
+def test_a_small_radius_sends_queries_to_cells_and_changes_no_result(spark, passes):
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(60, 24)).repeat(5, axis=0) + random.normal(size=(300, 24)) / 100
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    items = frame(spark, enumerate(matrix.tolist()), VECTORS)
+    asked = items.where("vec_id % 10 = 0")
+    result = nearest_vectors(items, asked, 4, bits=24, tiling=Tiling(30, 30))
+    recall, answered = recall_of(result, range(300), matrix.astype(float), 4)
+    assert passes and recall >= 0.9 and answered == 30
+    assert_same_rows(result, nearest_vectors(items, asked, 4, bits=24))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [(1, [1, 0]), (2, [-2, 0]), (3, [-2, 0]), (3, [-2, 0]), (None, [1, 1])]
