@@ -13,12 +13,13 @@ from tagflow import queries
 from tagflow.operators.policy import RowPolicy
 from tagflow.operators.vectors.evaluation import compare_encoders
 from tagflow.plans.deploy import Deployment
-from tagflow.plans.embeddings import bootstrap_embeddings, merge_embeddings
+from tagflow.plans.embeddings import adopt_encoder, bootstrap_embeddings, merge_embeddings
 from tagflow.plans.ingest import append_observations
 from tagflow.plans.migration import migrate_embeddings
 from tagflow.plans.nightly import has_failed, nightly_run
 from tagflow.plans.refresh import refresh_derived, refresh_merged
 from tagflow.plans.retraction import quarantined_rows, restore_runs, retract_runs
+from tagflow.plans.verification import mend_derived, verify_derived
 from tagflow.plans.warehouse import Warehouse
 from tagflow.schemas import API_RESPONSES, ARTISTS_RAW, STAGED_ARTISTS
 from tagflow.session import build_session
@@ -63,7 +64,7 @@ def named_queries() -> dict[str, Query]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one sub-command and return the exit code: 1 if a gate failed, else 0."""
+    """Run one sub-command and return the exit code: 1 if a gate or check failed, else 0."""
     options = _parser().parse_args(arguments)
     return options.run(options) or 0
 
@@ -88,7 +89,11 @@ def _revoke(options: argparse.Namespace) -> None:
 def _attach(options: argparse.Namespace) -> None:
     """Put a row policy on a deployed table."""
     policy = RowPolicy(options.rule, tuple(options.columns))
-    Deployment(_warehouse(options)).attach_policy(options.table, options.policy, policy)
+    deployment = Deployment(_warehouse(options))
+    if options.dry_run:
+        _print_effects(deployment.preview({(options.table, options.policy): policy}))
+    else:
+        deployment.attach_policy(options.table, options.policy, policy)
 
 
 def _detach(options: argparse.Namespace) -> None:
@@ -105,6 +110,19 @@ def _access(options: argparse.Namespace) -> None:
         print(f"{table}, {name}: {policy.condition('role')}")
 
 
+def _hidden(options: argparse.Namespace) -> None:
+    """Count the rows that each policy hides from each role."""
+    _print_effects(Deployment(_warehouse(options)).preview(roles=options.roles))
+
+
+def _print_effects(effects: DataFrame) -> None:
+    for row in effects.orderBy("table_name", "policy", "reader_role").toLocalIterator():
+        print(
+            f"{row.table_name}, {row.policy}, {row.reader_role or 'no role'}: "
+            f"hides {row.hidden_rows} of {row.row_count} rows, {row.hidden_alone} of them alone"
+        )
+
+
 def _nightly(options: argparse.Namespace) -> int:
     """Ingest landed crawls, rebuild the derived tables and apply the gates."""
     report = nightly_run(build_session(), options.data, options.location, options.clock)
@@ -130,6 +148,23 @@ def _refresh(options: argparse.Namespace) -> None:
         LogFollower(warehouse).catch_up()
 
 
+def _verify(options: argparse.Namespace) -> int:
+    """Hold the clean and pair tables against the stored log, changing nothing."""
+    warehouse = _warehouse(options)
+    faults = verify_derived(warehouse, warehouse.log.read())
+    counts = sorted(faults.groupBy("table_name", "fault").count().collect())
+    for name, fault, count in counts:
+        print(f"{name}: {count} {fault}")
+    return int(bool(counts))
+
+
+def _mend(options: argparse.Namespace) -> None:
+    """Write again just the artists and pairs that differ from the stored log."""
+    warehouse = _warehouse(options)
+    for name, count in mend_derived(warehouse, warehouse.log.read()).items():
+        print(f"{name}: {count} mended")
+
+
 def _retract(options: argparse.Namespace) -> None:
     """Move the rows of some runs to quarantine, and repair the tables built on them."""
     retract_runs(_warehouse(options), options.runs).show(truncate=False)
@@ -169,6 +204,14 @@ def _migrate(options: argparse.Namespace) -> None:
     origins.groupBy("origin").count().show()
 
 
+def _adopt(options: argparse.Namespace) -> None:
+    """Prove that an encoder has made a loaded vector table, and refuse all others from then on."""
+    warehouse = _warehouse(options)
+    counts = adopt_encoder(warehouse.embeddings, warehouse.log.read(), options.encoder)
+    for verdict, count in sorted(counts.items()):
+        print(f"{verdict}: {count}")
+
+
 def _embed(options: argparse.Namespace) -> None:
     """Embed the new and changed biographies of the stored clean table."""
     warehouse = _warehouse(options)
@@ -256,8 +299,10 @@ def _parser() -> argparse.ArgumentParser:
     attach = command(_attach, "--location", "table", "policy")
     attach.add_argument("--rule", required=True, help="SQL over {role} and columns {0}, {1}, ...")
     attach.add_argument("--columns", nargs="*", default=[])
+    attach.add_argument("--dry-run", action="store_true", help="only count what it would hide")
     command(_detach, "--location", "table", "policy")
     command(_access, "--location")
+    command(_hidden, "--location").add_argument("--roles", nargs="+", help="default those in use")
     command(_nightly, "--data", "--location", "--clock")
     command(_append, "--data", "--location").add_argument(
         "--batch", help="a name under which the rows are appended at most once"
@@ -265,6 +310,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "--location").add_argument(
         "--full", action="store_true", help="rebuild from the whole log"
     )
+    command(_verify, "--location")
+    command(_mend, "--location")
     chosen = command(_retract, "--location").add_mutually_exclusive_group(required=True)
     chosen.add_argument("--runs", nargs="+", metavar="RUN_ID", help="the runs to retract")
     chosen.add_argument("--crashed", action="store_true", help="all runs that the ledger lacks")
@@ -276,6 +323,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_embed, "--location", "--clock", "--encoder").add_argument(
         "--missing-only", action="store_true", help="leave stored names alone"
     )
+    command(_adopt, "--location", "--encoder")
     command(_evaluate, "--location", "--encoder")
     command(_migrate, "--location", "--clock").add_argument(
         "--encoder", **shared["--encoder"], required=True

@@ -1,4 +1,6 @@
-"""What an update has done to the derived tables, row by row."""
+"""What an update has done to the derived tables, row by row, and what it has left undone."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,11 @@ from tagflow.operators.cooccurrence import PAIR
 
 SIGN = "sign"
 
+# What can be wrong with a key of a stored table.
+MISSING, SURPLUS, REPEATED, OUTDATED = "missing", "surplus", "repeated", "outdated"
+
+_WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def net_changes(signed: DataFrame) -> DataFrame:
     """Rows that were added, with a `sign` of 1, or removed, with -1, less those that cancel out."""
@@ -41,5 +48,29 @@ def pair_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.select(*PAIR, change.alias("change"), *both.columns[len(PAIR) :])
 
 
+def key_list(key: Sequence[str]) -> Column:
+    """The SQL expressions of a table's key as one list of texts, named `key`."""
+    return F.array(*(F.expr(part).cast("string") for part in key)).alias("key")
+
+
+def faulty_keys(stored: DataFrame, expected: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each `key` under which a stored table differs from the expected one, with its `fault`.
+
+    All columns are compared, but only keys and digests are shuffled.
+    """
+    written = F.to_json(F.struct(*expected.columns), _WITH_MICROSECONDS)
+    digest = F.unhex(F.md5(written))
+    sides = stored.select(key_list(key), digest.alias("stored")).unionByName(
+        expected.select(key_list(key), digest.alias("expected")), allowMissingColumns=True
+    )
+    fault = (
+        F.when(F.count("stored") == 0, MISSING)
+        .when(F.count("expected") == 0, SURPLUS)
+        .when(F.count("stored") > 1, REPEATED)
+        .when(F.max("stored") != F.max("expected"), OUTDATED)
+    )
+    return sides.groupBy("key").agg(fault.alias("fault")).dropna()
+
+
 def _change(old: str, new: str) -> Column:
     return F.when(F.isnull(old), "insert").when(F.isnull(new), "delete")

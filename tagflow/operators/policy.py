@@ -1,8 +1,11 @@
 """Row policies: rules that decide which rows of a table a reader's role may see."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 # The roles that see every tag pair, and the artists a pair needs before other roles see it.
 PRIVILEGED_ROLES = ("ACCOUNTADMIN", "DSS_ROLE")
 MIN_PUBLIC_ARTISTS = 10
@@ -35,4 +38,40 @@ PAIR_VISIBILITY = unless_privileged(f"{{0}} >= {MIN_PUBLIC_ARTISTS}", "artist_co
 def apply_row_policy(rows_sql: str, policies: Iterable[RowPolicy], role_sql: str) -> str:
     """A query for those rows of another one that every policy shows to the role."""
     conditions = " AND ".join(f"({policy.condition(role_sql)}\n)" for policy in policies)
-    return f"SELECT * FROM ({rows_sql}) WHERE {conditions}" if conditions else rows_sql
+    # Without the alias, Spark would take `WHERE (false)` for one, with a list of columns.
+    return f"SELECT * FROM ({rows_sql}) AS unguarded WHERE {conditions}" if conditions else rows_sql
+
+
+def policy_effects(
+    rows: DataFrame, policies: Mapping[str, RowPolicy], roles: Iterable[str | None]
+) -> DataFrame:
+    """What each `policy` does to each `reader_role`, from one pass over the rules' columns.
+
+    Of the table's `row_count`, the role sees `visible_rows` under all policies together. The policy
+    rejects `hidden_rows`, and `hidden_alone` of those would return if it were detached. A null role
+    stands for readers who have none. Tasks pass on one count per role and set of rejecting rules.
+    """
+    each_role = _each(roles).alias("_role")
+    rejections = (
+        F.when(F.expr(f"({policy.condition('_role')}\n) IS NOT TRUE"), name)
+        for name, policy in policies.items()
+    )
+    rejecting = F.array_compact(F.array(*rejections).cast("array<string>")).alias("rejecting")
+    counted = rows.select("*", each_role).groupBy("_role", rejecting).count()
+    no_rows = rows.sparkSession.range(1).select(each_role, F.array(), F.lit(0))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    is_hidden = F.array_contains("rejecting", F.col("policy"))
+    by_policy = counted.union(no_rows).withColumn("policy", _each(policies))
+    return by_policy.groupBy("policy", F.col("_role").alias("reader_role")).agg(
+        F.sum("count").alias("row_count"),
+        rows_where(F.size("rejecting") == 0).alias("visible_rows"),
+        rows_where(is_hidden).alias("hidden_rows"),
+        rows_where(is_hidden & (F.size("rejecting") == 1)).alias("hidden_alone"),
+    )
+
+
+def _each(names: Iterable[str | None]) -> Column:
+    return F.explode(F.lit(list(dict.fromkeys(names))).cast("array<string>"))

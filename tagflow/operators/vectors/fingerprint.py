@@ -46,9 +46,7 @@ class Fingerprint:
         """Run the encoder on the probes, inside a task as for any other text."""
         probes = literal_table(spark, list(enumerate(PROBES)), columns(number=INT, text=TEXT))
         embedded = sorted(probes.select("number", embed_text("text", encoder)).collect())
-        draws = hashlib.shake_128(b"directions").digest(EMBEDDING_DIMS * _DIRECTIONS)
-        directions = (np.frombuffer(draws, np.int8).reshape(EMBEDDING_DIMS, -1) + 0.5) / 128
-        return cls(_name(encoder), (np.array([row[1] for row in embedded]) @ directions).tolist())
+        return cls(_name(encoder), project(np.array([row[1] for row in embedded])).tolist())
 
     def matches(self, other: "Fingerprint") -> bool:
         """Whether both come from encoders that give every probe the same vector."""
@@ -57,6 +55,12 @@ class Fingerprint:
         return bool((apart <= TOLERANCE * np.linalg.norm(own, axis=1)).all())
 
 
+def project(vectors: np.ndarray) -> np.ndarray:
+    """Vectors along a few fixed random directions, which roughly keep their relative distances."""
+    draws = hashlib.shake_128(b"directions").digest(EMBEDDING_DIMS * _DIRECTIONS)
+    return vectors @ ((np.frombuffer(draws, np.int8).reshape(EMBEDDING_DIMS, -1) + 0.5) / 128)
+
+
 def _name(encoder: Encoder) -> str:
     """For messages only: the `name` attribute, or else `module:name` of the function or class."""
     called = encoder.func if isinstance(encoder, partial) else encoder

@@ -20,6 +20,8 @@ from tagflow.sources.journal import Journal
 # By table and name, the policies of a warehouse in which none has been attached or detached.
 STANDARD_POLICIES = {("tag_co_occurrence", "pair_visibility"): PAIR_VISIBILITY}
 
+MAX_LISTED_ROLES = 1_000
+
 _GRANT = "reader STRING, role STRING, change_no BIGINT, changed_at TIMESTAMP, changed_by STRING"
 
 
@@ -55,6 +57,13 @@ class Access:
         newest = F.max_by("role", "change_no").alias("role")
         return self.role_history().groupBy("reader").agg(newest).dropna()
 
+    def roles_in_use(self) -> list[str]:
+        """The roles that some reader has now. More than `MAX_LISTED_ROLES` are an error."""
+        found = self.roles().select("role").distinct().take(MAX_LISTED_ROLES + 1)
+        if len(found) > MAX_LISTED_ROLES:
+            raise ValueError(f"more than {MAX_LISTED_ROLES} roles are in use; name some of them")
+        return sorted(row.role for row in found)
+
     def policies(self) -> dict[tuple[str, str], RowPolicy]:
         """The policies in force, by table and name."""
         stored = self._policies.last()

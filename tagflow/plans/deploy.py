@@ -4,19 +4,20 @@ Each name is a persistent view with the table's policies built in, and there is
 So a session that shares the catalog is filtered without doing anything.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.policy import RowPolicy, apply_row_policy
+from tagflow.operators.policy import RowPolicy, apply_row_policy, policy_effects
 from tagflow.operators.quality import CLEAN_TABLE, LOG_TABLE
 from tagflow.plans.refresh import refresh_derived
 from tagflow.plans.warehouse import ANALYTICS, CLEAN, PAIRS, RAW, Warehouse
 from tagflow.sources import catalog
 from tagflow.sources.folders import Folder
+from tagflow.sources.tables import empty_table
 
 BASE_TABLES = ("artists_raw", "run_ledger", "artist_embeddings")
 DERIVED_TABLES = (CLEAN, PAIRS)
@@ -79,6 +80,28 @@ class Deployment:
         self.access.store_policies(policies)
         self.warehouse.renew_views(table)
 
+    def preview(
+        self,
+        proposed: Mapping[tuple[str, str], RowPolicy] | None = None,
+        roles: Sequence[str | None] | None = None,
+    ) -> DataFrame:
+        """The `policy_effects` on every table, were the `proposed` policies attached as well.
+
+        They are given by table and name, and checked as by `attach_policy`. Nothing is changed, and
+        no reader has to be given a role. By default the roles are those in use, and having none.
+        """
+        for (table, _), policy in (proposed or {}).items():
+            self._check(table, policy)
+        policies = {**self.access.policies(), **(proposed or {})}
+        roles = [None, *self.access.roles_in_use()] if roles is None else roles
+        effects = []
+        for table, (_, stored) in self.warehouse.published.items():
+            own = {name: policy for (on, name), policy in policies.items() if on == table}
+            rows = stored.read() if own else empty_table(self.spark, stored.schema)
+            counts = policy_effects(rows, own, roles)
+            effects.append(counts.select(F.lit(table).alias("table_name"), "*"))
+        return reduce(DataFrame.union, effects)
+
     def full_name(self, name: str) -> str:
         """A table's name in SQL."""
         return self.warehouse.sql_name(self.prefix, name)

@@ -24,6 +24,7 @@ from tagflow.operators.vectors.embedding import (
     vector_rows,
 )
 from tagflow.operators.vectors.fingerprint import Fingerprint
+from tagflow.operators.vectors.provenance import DIFFERENT, NO_TEXT, REPRODUCED, vector_provenance
 from tagflow.sources.scratch import write_scratch
 from tagflow.sources.stored import AppendLog, KeyedTable, new_batch_name
 from tagflow.sources.tables import empty_table
@@ -60,6 +61,26 @@ def require_encoder(table: KeyedTable, encoder: Encoder) -> EncoderRecord:
     return stored or EncoderRecord(offered, table.read().select("artist_name").isEmpty())
 
 
+def adopt_encoder(table: KeyedTable, log: DataFrame, encoder: Encoder) -> dict[str, int]:
+    """Record the encoder of a table that came filled, on proof; returns the rows per verdict.
+
+    Every stored biography is embedded again. If any vector differs, or there are vectors but none
+    can be checked, EncoderMismatch is raised and nothing changes. Otherwise other encoders are
+    refused from now on. No vector is written.
+    """
+    record = require_encoder(table, encoder)
+    verdicts = vector_provenance(table.read(), log, encoder)
+    counts = dict(verdicts.groupBy("verdict").count().collect())
+    if DIFFERENT in counts or (NO_TEXT in counts and REPRODUCED not in counts):
+        raise EncoderMismatch(
+            f"{record.fingerprint.name} does not reproduce the vectors in {table.folder.path}: "
+            f"{counts}; migrate the table to give it one encoder"
+        )
+    proven = record._replace(made_all=record.made_all or NO_TEXT not in counts)
+    table.merge(empty_table(table.spark, table.schema), properties=proven.as_properties())
+    return counts
+
+
 def bootstrap_embeddings(
     table: KeyedTable,
     clean: DataFrame,

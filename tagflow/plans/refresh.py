@@ -27,7 +27,7 @@ def refresh_clean(warehouse: Warehouse, log: DataFrame) -> int:
 def refresh_pairs(warehouse: Warehouse) -> int:
     """Replace the stored pair table from the stored clean table and return its number of rows."""
     clean = warehouse.clean
-    return warehouse.pairs.replace(tag_co_occurrence(clean.read()), _pairs_batch(clean.version()))
+    return warehouse.pairs.replace(tag_co_occurrence(clean.read()), pairs_batch(clean.version()))
 
 
 def repair_pairs(warehouse: Warehouse) -> int:
@@ -52,10 +52,11 @@ def repair_pairs(warehouse: Warehouse) -> int:
     current = clean.read()
     changes = signed(clean.read(before=merges[0]), -1).union(signed(current, 1))
     revised = revised_pairs(pairs.read(), changes, current)
-    return pairs.merge(revised, _pairs_batch(clean.version()), ~is_listed(F.col("artist_count")))
+    return pairs.merge(revised, pairs_batch(clean.version()), ~is_listed(F.col("artist_count")))
 
 
-def _pairs_batch(clean_version: str) -> str:
+def pairs_batch(clean_version: str) -> str:
+    """A name for a write that brings the pair table up to this version of the clean table."""
     return new_batch_name() + _BUILT_FROM + clean_version
 
 

@@ -33,6 +33,7 @@ from tagflow.streaming.sources import replay_rows
 STAGE_ENDS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (3, 4, 5))
 
 HIDE_NICHE = unless_privileged(f"{{0}} <> '{NICHE}'", "popularity_tier")
+HIDE_UNTAGGED = unless_privileged("{0} > 0", "tag_count")
 
 _SIZES = {"table_name": TEXT, "row_count": LONG, "listeners_sum": LONG}
 
@@ -151,6 +152,39 @@ FROM stages LEFT JOIN ({TAG_CO_OCCURRENCE_SQL}) ON privileged OR artist_count >=
 GROUP BY stage_no"""
 
 
+def policy_preview(
+    spark: SparkSession, data_dir: str, roles: Sequence[str | None] = (*READER_ROLES, None)
+) -> DataFrame:
+    """Count what the pair policy hides from each role, and what two more policies would hide.
+
+    One of those is to hide niche artists and the other artists without tags. Neither is attached.
+    """
+    deployment = fresh_deployment(spark, data_dir)
+    refresh_derived(deployment.warehouse, read_log(spark, data_dir))
+    proposed = {(CLEAN, "hide_niche"): HIDE_NICHE, (CLEAN, "hide_untagged"): HIDE_UNTAGGED}
+    return deployment.preview(proposed, roles)
+
+
+POLICY_PREVIEW_SQL = f"""
+WITH readers AS (SELECT unnest({list(READER_ROLES)}) AS reader_role UNION ALL SELECT NULL),
+artists AS (
+    SELECT popularity_tier = 'niche' AS niche, coalesce(tag_count, 0) = 0 AS untagged
+    FROM ({ARTISTS_CLEAN_SQL})),
+policies(table_name, policy) AS (
+    VALUES ('artists_clean', 'hide_niche'), ('artists_clean', 'hide_untagged'),
+           ('tag_co_occurrence', 'pair_visibility')),
+rejections(policy, by_this, by_other) AS (
+    SELECT 'hide_niche', niche, untagged FROM artists
+    UNION ALL SELECT 'hide_untagged', untagged, niche FROM artists
+    UNION ALL SELECT 'pair_visibility', artist_count < 10, false FROM ({TAG_CO_OCCURRENCE_SQL}))
+SELECT table_name, policy, reader_role, count(by_this) AS row_count,
+       count(by_this) FILTER (NOT (ordinary AND (by_this OR by_other))) AS visible_rows,
+       count(*) FILTER (ordinary AND by_this) AS hidden_rows,
+       count(*) FILTER (ordinary AND by_this AND NOT by_other) AS hidden_alone
+FROM (SELECT *, coalesce(reader_role = 'ANALYST', true) AS ordinary FROM readers, policies)
+LEFT JOIN rejections USING (policy) GROUP BY table_name, policy, reader_role"""
+
+
 def _sizes(reader: SparkSession, deployment: Deployment) -> list[tuple]:
     """One row per derived table, as a session finds it under its deployed name now."""
     sizes = [

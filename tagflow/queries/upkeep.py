@@ -1,4 +1,4 @@
-"""Looking after stored tables: retracting and restoring runs, and changing encoder."""
+"""Looking after stored tables: retracting and restoring runs, checking, and changing encoder."""
 
 from datetime import UTC, datetime
 from functools import partial
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.times import instant
 from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.skew import spread_join
+from tagflow.operators.vectors import provenance
 from tagflow.operators.vectors.embedding import Encoder, hashed_words
 from tagflow.operators.vectors.fingerprint import Fingerprint
 from tagflow.plans import retraction
@@ -20,10 +21,18 @@ from tagflow.plans.embeddings import (
 )
 from tagflow.plans.migration import migrate_embeddings
 from tagflow.plans.refresh import refresh_derived
+from tagflow.plans.verification import verify_derived
 from tagflow.plans.warehouse import CLEAN, PAIRS
 from tagflow.queries.catalogue import ARTISTS_CLEAN_SQL, TAG_CO_OCCURRENCE_SQL, with_log_sql
-from tagflow.queries.common import AS_OF, AS_OF_SQL, fresh_warehouse, read_clean, read_log
-from tagflow.queries.vectors import EMBEDDABLE_BIOS_SQL
+from tagflow.queries.common import (
+    AS_OF,
+    AS_OF_SQL,
+    LAST_MONTH,
+    fresh_warehouse,
+    read_clean,
+    read_log,
+)
+from tagflow.queries.vectors import EMBEDDABLE_BIOS_SQL, EMBEDDING_BACKLOG_SQL
 from tagflow.schemas import INT, LONG, TEXT, columns
 from tagflow.sources.tables import literal_table
 from tagflow.streaming.follower import LogFollower
@@ -158,6 +167,49 @@ SELECT 'tag_co_occurrence', tag_a, tag_b, NULL, total_listeners, artist_count
 FROM ({with_log_sql(TAG_CO_OCCURRENCE_SQL, _RECORDED_LOG_SQL)})"""
 
 
+def derived_table_faults(
+    spark: SparkSession, data_dir: str, built_before: datetime = LAST_MONTH
+) -> DataFrame:
+    """List the artists and pairs in which tables built at an earlier time differ from the log."""
+    warehouse, log = fresh_warehouse(spark, data_dir), read_log(spark, data_dir)
+    refresh_derived(warehouse, log.where(F.col("run_ts") < instant(built_before)))
+    return verify_derived(warehouse, log)
+
+
+def _faults_sql(name: str, table: str, key: str) -> str:
+    earlier = f"FROM artists_raw WHERE run_ts < TIMESTAMPTZ '{LAST_MONTH.isoformat()}'"
+    return f"""(
+    WITH o AS ({with_log_sql(table, earlier)}), n AS ({table})
+    SELECT '{name}' AS table_name, key, if(count(*) = 2, 'outdated', min(fault)) AS fault
+    FROM (SELECT [{key}] AS key, 'surplus' AS fault FROM (FROM o EXCEPT FROM n)
+          UNION ALL SELECT [{key}], 'missing' FROM (FROM n EXCEPT FROM o))
+    GROUP BY key)"""
+
+
+DERIVED_TABLE_FAULTS_SQL = f"""
+{_faults_sql(CLEAN, ARTISTS_CLEAN_SQL, "upper(artist_name)")}
+UNION ALL {_faults_sql(PAIRS, TAG_CO_OCCURRENCE_SQL, "tag_a, tag_b")}"""
+
+
+def vector_provenance(
+    spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words, clock: datetime = AS_OF
+) -> DataFrame:
+    """Merge into a copy of the vector table, and tell which of its rows the encoder reproduces."""
+    table = fresh_warehouse(spark, data_dir, "artist_embeddings").embeddings
+    merge_embeddings(table, read_clean(spark, data_dir), clock, encoder)
+    return provenance.vector_provenance(table.read(), read_log(spark, data_dir), encoder)
+
+
+# This holds where another encoder has made the given vectors.
+VECTOR_PROVENANCE_SQL = f"""
+WITH logged AS (SELECT sha256(bio_summary) FROM artists_raw WHERE trim(bio_summary, ' ') <> '')
+SELECT artist_name,
+       CASE WHEN state IN ('missing', 'stale') THEN 'reproduced'
+            WHEN NOT vector_usable THEN 'unusable'
+            WHEN e.bio_hash IN (FROM logged) THEN 'different' ELSE 'no_text' END AS verdict
+FROM ({EMBEDDING_BACKLOG_SQL}) LEFT JOIN artist_embeddings e USING (artist_name)"""
+
+
 def encoder_migration(
     spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words, clock: datetime = AS_OF
 ) -> DataFrame:

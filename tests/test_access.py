@@ -152,3 +152,29 @@ def test_a_rule_that_does_not_fit_changes_nothing(spark, deployed):
         deployed.detach_policy(CLEAN, "pair_visibility")
     assert list(deployed.access.policies().values()) == [PAIR_VISIBILITY]
     assert seen(deployed, PAIRS) == 1
+
+
+def test_a_preview_changes_nothing_and_foretells_what_readers_will_see(deployed):
+    readers = {"refresh": "ann", "x' OR true --": "bo", None: "cy"}
+    for role in filter(None, readers):
+        deployed.access.grant(role, readers[role])
+    deployed.attach_policy(CLEAN, "hide_niche", HIDE_NICHE)
+    own_rows = RowPolicy("{role} = {0} AND {1} > 50004 -- a remark", ("source", "listeners"))
+    preview = tuples(deployed.preview({(CLEAN, "own_rows"): own_rows}))
+    assert [row for row in preview if row[2] == "refresh"] == [
+        (CLEAN, "hide_niche", "refresh", 19, 4, 10, 0),
+        (CLEAN, "own_rows", "refresh", 19, 4, 15, 5),
+        (PAIRS, "pair_visibility", "refresh", 2, 1, 1, 1),
+    ]
+    assert len(preview) == 9 and seen(deployed, CLEAN) == 9
+    deployed.attach_policy(CLEAN, "own_rows", own_rows)
+    for name, role, visible in {(row[0], row[2], row[4]) for row in preview}:
+        assert seen(deployed, name, readers[role]) == visible
+
+
+def test_a_preview_without_policies_is_empty_and_one_of_a_bad_rule_is_refused(warehouse):
+    deployment = Deployment(warehouse)
+    deployment.detach_policy(PAIRS, "pair_visibility")
+    assert deployment.preview().isEmpty()
+    with pytest.raises(InvalidPolicy):
+        deployment.preview({(PAIRS, "large"): RowPolicy("{0} > 1", ("listeners",))})

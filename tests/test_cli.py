@@ -88,3 +88,16 @@ def test_roles_and_policies_are_managed_by_command(run, warehouse):
     run("attach", "artists_clean", "large", *rule, *location)
     run("detach", "tag_co_occurrence", "pair_visibility", *location)
     assert run("access", *location)[1] == "ann: EDITOR\nartists_clean, large: `listeners` > 9\n"
+
+
+def test_tables_and_policies_are_checked_by_command(spark, run, warehouse):
+    warehouse.log.append(table(spark, [sighting("A", bio_summary="loud")]))
+    location = ("--location", warehouse.location)
+    assert run("verify", *location) == (1, "artists_clean: 1 missing\n")
+    run("mend", *location)
+    assert run("verify", *location) == (0, "")
+    tried = run("attach", "artists_clean", "none", "--rule", "false", "--dry-run", *location)[1]
+    assert "artists_clean, none, no role: hides 1 of 1 rows" in tried
+    assert run("hidden", *location, "--roles", "EDITOR")[1].startswith("tag_co_occurrence")
+    run("embed", *location)
+    assert run("adopt", *location) == (0, "reproduced: 1\n")

@@ -1,5 +1,6 @@
 """One encoder behind all stored vectors, and the reports that help to choose it and its cadence."""
 
+import hashlib
 from collections import defaultdict
 from datetime import date
 from functools import partial
@@ -12,9 +13,11 @@ from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.vectors.embedding import hashed_words, vector_rows
 from tagflow.operators.vectors.evaluation import compare_encoders
 from tagflow.operators.vectors.fingerprint import Fingerprint
+from tagflow.operators.vectors.provenance import vector_provenance
 from tagflow.operators.vectors.schedule import replay_merges
 from tagflow.plans.embeddings import (
     EncoderMismatch,
+    adopt_encoder,
     bootstrap_embeddings,
     merge_changed_artists,
     merge_embeddings,
@@ -71,6 +74,44 @@ def test_a_filled_table_takes_one_encoder_and_keeps_it_through_rewrites(spark, w
     assert vectors == {"a": SECOND(["loud"])[0].tolist(), "old": None}
 
 
+def stored_vector(name, bio, encoder=FIRST, **columns):
+    vector, digest = encoder([bio])[0].tolist(), hashlib.sha256(bio.encode()).hexdigest()
+    return {"artist_name": name, "bio_embedding": vector, "bio_hash": digest, **columns}
+
+
+def test_each_vector_is_held_against_the_biography_with_its_hash(spark):
+    log = [sighting("a", bio_summary="loud"), sighting("a", 1, bio_summary="quiet")] * 2
+    stored = [
+        stored_vector("a", "loud"),
+        stored_vector("b", "loud", lambda texts: FIRST(texts) * 1.000001),
+        stored_vector("c", "loud", SECOND),
+        stored_vector("d", "quiet", lambda texts: FIRST(texts) * 1.001),
+        stored_vector("e", "never logged"),
+        stored_vector("f", "loud", bio_hash=None),
+        stored_vector("g", "loud", bio_embedding=None),
+        stored_vector("h", "loud", bio_embedding=[1.0]),
+    ]
+    found = vector_provenance(table(spark, stored, ARTIST_EMBEDDINGS), table(spark, log), FIRST)
+    verdicts = np.repeat(["reproduced", "different", "no_text", "unusable"], 2)
+    assert tuples(found) == list(zip("abcdefgh", verdicts))
+
+
+@pytest.mark.parametrize("second_bio", ["loud", "never logged"])
+def test_a_loaded_table_adopts_only_the_encoder_that_made_it(spark, warehouse, second_bio):
+    stored, log = warehouse.embeddings, table(spark, [sighting("a", bio_summary="loud")])
+    rows = [stored_vector("a", "loud"), stored_vector("b", second_bio)]
+    stored.replace(table(spark, rows, ARTIST_EMBEDDINGS))
+    for evidence, encoder in [(log, SECOND), (log.limit(0), FIRST)]:
+        with pytest.raises(EncoderMismatch, match="does not reproduce"):
+            adopt_encoder(stored, evidence, encoder)
+    assert stored_encoder(stored) is None
+    assert sum(adopt_encoder(stored, log, FIRST).values()) == stored.read().count() == 2
+    assert stored_encoder(stored).made_all == (second_bio == "loud")
+    assert stored.changes(stored.last_batch()).isEmpty()
+    with pytest.raises(EncoderMismatch):
+        merge_embeddings(stored, clean_with(spark, c="new"), day(1), SECOND)
+
+
 def test_a_migration_ends_a_stream_of_the_earlier_encoder(spark, warehouse):
     warehouse.log.append(table(spark, [sighting("a", bio_summary="loud")]))
     query = stream_embedding_merge(warehouse.log.stream(), warehouse, "100 milliseconds", FIRST)

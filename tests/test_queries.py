@@ -29,10 +29,12 @@ NEED_SAMPLE_TABLES = (
     "artist_documents",
     "artists_clean",
     "crawl_timing",
+    "derived_table_faults",
     "embedding_schedule_replay",
     "follow_corrected_log",
     "frequent_tag_sets",
     "merged_catalogue",
+    "policy_preview",
     "restore_retracted_runs",
     "retract_runs",
     "tag_co_occurrence",
@@ -41,6 +43,7 @@ NEED_SAMPLE_TABLES = (
     "tag_hops",
     "tag_triangles",
     "top_artists_per_tag",
+    "vector_provenance",
 )
 
 
