@@ -21,6 +21,8 @@ FALLING, RISING = 0, 1
 
 # A typed symbol is 2 * symbol + type. The end mark is symbol 0 and rising, which leaves 0 free.
 _AWAITED, _END_MARK = 0, 1
+# A tuple carries at most so many symbols, in at most so many bits.
+_CARRIED_SYMBOLS, _CARRIED_BITS = 6, 63
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class Workspace:
     lie in `folder`, by default the one in which Spark spills the executor's own sorts.
     """
 
-    array_bytes: int = 32 * 1024 * 1024
+    array_bytes: int = 64 * 1024 * 1024
     block: int = 1 << 16
     folder: str | None = None
 
@@ -74,17 +76,24 @@ def sort_suffixes(
 
 
 class SuffixQueue:
-    """A disk-backed priority queue of tuples (start, symbol before it, common prefix).
+    """A disk-backed priority queue of tuples (start, symbols before it, common prefix).
 
     A tuple's priority is its suffix's first symbol and then its time of arrival. The symbols have
     been counted, so each owns a stretch of the backing arrays that is only ever appended to, and
     popping reads the arrays from front to back. A `limit` of 0 carries no common prefixes.
+
+    The symbols are packed into one word, the nearest lowest. A popped tuple spends that one and
+    hands the rest to the tuple that it induces. So the text is read for the seeds, and after that
+    only where a stretch between two seeds is longer than a word holds.
     """
 
     def __init__(self, text: np.ndarray, bounds: np.ndarray, limit: int, space: Workspace):
         self.text, self.bounds, self.limit, self.space = text, bounds, limit, space
         self.start = space.zeros(len(text), _index_type(len(text)))
-        self.before = space.zeros(len(text), text.dtype)
+        self.before = space.zeros(len(text), np.int64)
+        self.bits = (len(bounds) - 2).bit_length()
+        self.depths = 1 + np.arange(min(_CARRIED_BITS // self.bits, _CARRIED_SYMBOLS))
+        self.weights = 1 << self.bits * (self.depths - 1)
         self.common = space.zeros(len(text) + 1, np.min_scalar_type(limit + 1))
         self.tail = space.zeros(len(bounds) - 1, np.int64)
         self.last_source = space.zeros(len(bounds) - 1, np.int64)
@@ -95,7 +104,8 @@ class SuffixQueue:
         for block in self.space.blocks(len(seeds)):
             starts = seeds[block]
             order, symbols, edges = _group(self.text[starts], np.arange(len(starts)))
-            self._push(symbols, edges, starts[order], shared[block][order] if self.limit else 0)
+            common = shared[block][order] if self.limit else 0
+            self._push(symbols, edges, starts[order], self._read_before(starts)[order], common)
         self._drain(FALLING)
         self._reset(RISING)
         self._turn()
@@ -124,14 +134,29 @@ class SuffixQueue:
         self.start, self.before = self.start[::-1], self.before[::-1]
         self.common = self.common[::-1]
 
+    def _read_before(self, starts: np.ndarray) -> np.ndarray:
+        return self.text.take(starts[:, None] - self.depths, mode="wrap") @ self.weights
+
+    def _handed_on(self, carried: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The symbols for induced tuples. No typed symbol is 0, so an empty word is used up."""
+        rest = carried >> self.bits
+        if len(used_up := (rest == 0).nonzero()[0]):
+            rest[used_up] = self._read_before(starts[used_up])
+        return rest
+
     def _push(
-        self, symbols: np.ndarray, edges: np.ndarray, starts: np.ndarray, common: np.ndarray | int
+        self,
+        symbols: np.ndarray,
+        edges: np.ndarray,
+        starts: np.ndarray,
+        before: np.ndarray,
+        common: np.ndarray | int,
     ) -> None:
         counts = edges[1:] - edges[:-1]
         places = (self.tail[symbols] - edges[:-1]).repeat(counts) + np.arange(len(starts))
         self.tail[symbols] += counts
         self.start[places] = starts
-        self.before[places] = self.text.take(starts - 1)
+        self.before[places] = before
         self.common[places] = common
 
     def _ready(self, front: int, reach: int) -> slice:
@@ -145,17 +170,21 @@ class SuffixQueue:
         last_place, front, reach = np.full(self.limit + 1, -1), 0, 1
         while front < len(self.text):
             run = self._ready(front, reach)
-            symbol = int(self.text[self.start[front]])
+            place = front if kind == FALLING else len(self.text) - 1 - front
+            symbol = int(self.bounds.searchsorted(place, "right")) - 1
             if awaited := self._awaited_repetitions(run, symbol, kind):
                 self._push_repetitions(run, symbol, awaited, last_place)
                 run = slice(front, run.stop + awaited)
-            before = self.before[run]
+            carried = self.before[run]
+            before = carried & ((1 << self.bits) - 1)
             inducing = (before & 1) == kind
             sources = (inducing & (before != symbol) if awaited else inducing).nonzero()[0]
             if len(sources):
                 sources, symbols, edges = _group(before[sources], sources)
                 common = self.limit and self._prefixes(run, sources, symbols, edges, last_place)
-                self._push(symbols, edges, self.start[run][sources] - 1, common)
+                starts = self.start[run][sources] - 1
+                rest = self._handed_on(carried[sources], starts)
+                self._push(symbols, edges, starts, rest, common)
             if self.limit:
                 last_place[self.common[run]] = np.arange(run.start, run.stop)
             front, reach = run.stop, min(self.space.block, 64 + max(2 * len(before), reach // 2))
@@ -185,7 +214,8 @@ class SuffixQueue:
             row = self._prefixes(run, everyone, symbols, np.array([0, len(everyone)]), last_place)
             prefixes = np.minimum(row + depths, self.limit).ravel()[: real[-1] + 1]
             common = np.minimum.reduceat(prefixes, np.append(0, real[:-1] + 1))
-        self._push(symbols, np.array([0, awaited]), grid.ravel()[real], common)
+        starts = grid.ravel()[real]
+        self._push(symbols, np.array([0, awaited]), starts, self._read_before(starts), common)
 
     def _prefixes(
         self,

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tagflow.llm.fragments import cut_fragments
-from tagflow.llm.induced_sort import Workspace, sort_suffixes
+from tagflow.llm.induced_sort import SuffixQueue, Workspace, sort_suffixes
 from tagflow.llm.queries import repeated_passages
 from tagflow.llm.repeats import Sharding, remove_repeats, strip_repeats
 from tests.llm.corpus import documents, prose, with_clashing
@@ -53,6 +53,24 @@ def test_suffixes_and_prefixes_in_memory_and_on_disk(runs, limit, space):
     assert common.tolist() == [0, *(min(length, limit) for length in shared)]
 
 
+def test_tuples_carry_the_symbols_that_their_induction_needs(monkeypatch):
+    drain = SuffixQueue._drain
+
+    def without_the_text(queue, kind):
+        stored = queue.text
+        if len(stored) == len(text):
+            queue.text = np.zeros_like(stored)
+        drain(queue, kind)
+        queue.text = stored
+
+    # A seed at every fourth place, so that no tuple runs out of symbols.
+    hills = np.random.default_rng(0).integers([1, 4, 7, 4], [4, 7, 10, 7], (300, 4))
+    text = [*hills.ravel().tolist(), 0]
+    monkeypatch.setattr(SuffixQueue, "_drain", without_the_text)
+    starts, _ = sort_suffixes(np.array(text), 258, 200, Workspace())
+    assert starts.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+
+
 def test_sorting_needs_less_memory_than_the_text_itself(tmp_path):
     half = np.random.default_rng(0).integers(1, 5, 300_000, np.uint16)
     text = np.concatenate([half, half[:500], half[::-1], np.zeros(1, np.uint16)])
