@@ -30,7 +30,7 @@ from tagflow.llm.batches import (
     text_of,
 )
 from tagflow.operators.skew import salted_join, top_per_group
-from tagflow.sources.scratch import Scratch, materialize, write_scratch
+from tagflow.sources.scratch import Scratch, materialize, read_together, write_scratch
 
 # A term is a run of ASCII letters, digits and anything outside ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -92,9 +92,9 @@ def rank_documents(
     """Each item's `k` best documents: the item's id, `rank` from 1, the document's id and `score`.
 
     Whole texts count, and all statistics cover all documents. Items are searched in blocks whose
-    index is checked to fit `index_bytes`; a block reads the corpus twice. An item whose distinct
-    terms alone exceed that size is split between blocks, and its partial scores are summed. Only
-    a single term of that size is refused.
+    index is checked to fit `index_bytes`. The corpus is read once per block, and for the statistics
+    once per `index_bytes` of distinct terms. An item whose terms alone exceed that size is split
+    between blocks, and its partial scores are summed. Only a single term of that size is refused.
 
     Only scores above 0 are listed, so null and empty texts neither find nor are found, and an empty
     table gives no rows. Equal scores rank by the integer document id, a null one first. A repeated
@@ -109,9 +109,11 @@ def rank_documents(
     postings = materialize(listed.groupBy("item", "term").agg(F.count("*").alias("repeats")))
     whole, split = _blocks(postings, index_bytes)
     keep, merge = partial(_best_of_task, k=k), partial(_merge_heaps, k=k)
-    found = [_search(corpus, block, scoring, keep, merge) for block in whole]
+    statistics = _statistics(corpus, postings, index_bytes)
+    search = partial(_search, statistics=statistics, scoring=scoring)
+    found = [search(corpus, block, keep, merge) for block in whole]
     if split:
-        found.append(merge(_summed_scores(corpus, split, scoring, k)))
+        found.append(merge(_summed_scores(corpus, split, search, k)))
     ranked = reduce(DataFrame.union, found).select("item", "rank", "doc", "score")
     return ranked.toDF(item_column, "rank", id_column, "score")
 
@@ -151,6 +153,65 @@ def _divided(postings: DataFrame, sizes: Scratch, index_bytes: int) -> list[Data
         count = math.ceil(1.25 * count)
 
 
+def _count_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each text's number of terms; and by text, those that are in `terms` with their counts."""
+    data, bounds = flat_bytes(texts)
+    folded = cut_bytes(_FOLDED.take(data), bounds).view(pa.large_string())
+    split = pc.ascii_split_whitespace(folded)
+    words, rows = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    sizes = np.bincount(rows[pc.binary_length(words).to_numpy() > 0], minlength=len(texts))
+    numbers = pc.index_in(words, terms).fill_null(-1).to_numpy()
+    pairs, counts = np.unique((rows << 32 | numbers)[numbers >= 0], return_counts=True)
+    return sizes, pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+@dataclass(frozen=True)
+class _Statistics:
+    """The documents with any term, all their terms, and the `holders` of each `term` of an item."""
+
+    documents: int
+    terms: int
+    holders: DataFrame
+
+    def holders_of(self, terms: pa.Array, postings: DataFrame) -> np.ndarray:
+        """How many documents hold each of the distinct `terms` of one block of postings."""
+        held = self.holders.join(postings.select("term").distinct(), "term").toArrow()
+        places = pc.index_in(terms, held["term"].combine_chunks().cast(terms.type))
+        return held["holders"].take(places).fill_null(0).to_numpy()
+
+
+def _statistics(corpus: DataFrame, postings: DataFrame, index_bytes: int) -> _Statistics:
+    """Count for all blocks at once. Items share most terms, so those fit in far fewer parts."""
+    vocabulary = postings.select("term").distinct().withColumn("lot", F.xxhash64("term"))
+    parts = _divided(vocabulary, _lot_sizes(vocabulary), index_bytes)
+    tallies = [_tally(corpus, part.select("term").toArrow()["term"]) for part in parts]
+    documents, terms = (tallies[0].measured[name] or 0 for name in ("documents", "terms"))
+    return _Statistics(documents, terms, read_together(tallies).select("term", "holders"))
+
+
+def _tally(corpus: DataFrame, terms: pa.ChunkedArray) -> Scratch:
+    """The `holders` of some terms. A null term stands for any, and has the corpus's `size`."""
+    context = corpus.sparkSession.sparkContext
+    shared = context.broadcast(terms.combine_chunks().cast(pa.large_string()))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders, documents, size = np.zeros(len(shared.value), np.int64), 0, 0
+        for batch in in_slices(batches, "text", SLICE_SIZE):
+            sizes, _, numbers, _ = _count_terms(batch["text"], shared.value)
+            holders += np.bincount(numbers, minlength=len(holders))
+            documents, size = documents + np.count_nonzero(sizes), size + int(sizes.sum())
+        held, names = np.flatnonzero(holders), ["term", "holders", "size"]
+        listed = shared.value.take(held).cast(pa.string())
+        yield pa.record_batch([listed, holders[held], np.zeros_like(held)], names)
+        yield pa.record_batch([pa.nulls(1, pa.string()), [documents], [size]], names)
+
+    tallies = map_batches(corpus.select("text"), tally, "term string, holders long, size long")
+    summed = tallies.groupBy("term").sum("holders", "size").toDF(*tallies.columns)
+    written = write_scratch(summed, documents=F.max("holders"), terms=F.sum("size"))
+    shared.destroy()
+    return written
+
+
 @dataclass(frozen=True)
 class _ItemIndex:
     """For term t, the entries of `holders` and `repeats` from `starts[t]` up to `starts[t + 1]`."""
@@ -171,17 +232,6 @@ class _ItemIndex:
         starts = offsets_of(np.bincount(numbers))
         return cls(items.dictionary, terms.dictionary, starts, holders, repeats)
 
-    def count_terms(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Each text's number of terms; and by text, its indexed terms with their counts."""
-        data, bounds = flat_bytes(texts)
-        folded = cut_bytes(_FOLDED.take(data), bounds).view(pa.large_string())
-        split = pc.ascii_split_whitespace(folded)
-        words, rows = split.flatten(), pc.list_parent_indices(split).to_numpy()
-        sizes = np.bincount(rows[pc.binary_length(words).to_numpy() > 0], minlength=len(texts))
-        numbers = pc.index_in(words, self.terms).fill_null(-1).to_numpy()
-        pairs, counts = np.unique((rows << 32 | numbers)[numbers >= 0], return_counts=True)
-        return sizes, pairs >> 32, pairs & 0xFFFFFFFF, counts
-
     def scores(
         self, rows: np.ndarray, terms: np.ndarray, worth: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -242,14 +292,16 @@ def _every_score(items: pa.Array, scored: _Scored) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["item", *docs.schema.names, "score"])
 
 
-def _summed_scores(corpus: DataFrame, blocks: list[DataFrame], scoring: Bm25, k: int) -> DataFrame:
+def _summed_scores(
+    corpus: DataFrame, blocks: list[DataFrame], search: Callable[..., DataFrame], k: int
+) -> DataFrame:
     """The scores of items whose terms lie in several blocks, where no heap can judge a part."""
 
     def counted(parts: DataFrame) -> DataFrame:
         return parts.groupBy(parts.columns).count()
 
     keyed = corpus.withColumn("text_hash", F.xxhash64("text"))
-    parts = [_search(keyed, block, scoring, _every_score, counted) for block in blocks]
+    parts = [search(keyed, block, _every_score, counted) for block in blocks]
     copies = F.sequence(F.lit(1), F.least(F.max("count"), F.lit(k)))
     summed = (
         reduce(DataFrame.union, parts)
@@ -262,35 +314,22 @@ def _summed_scores(corpus: DataFrame, blocks: list[DataFrame], scoring: Bm25, k:
 def _search(
     corpus: DataFrame,
     postings: DataFrame,
-    scoring: Bm25,
     keep: Callable[[pa.Array, _Scored], Iterator[pa.RecordBatch]],
     merge: Callable[[DataFrame], DataFrame],
+    statistics: _Statistics,
+    scoring: Bm25,
 ) -> DataFrame:
     """What tasks `keep` of one block's scores, merged and written, so that its index is freed."""
     context = corpus.sparkSession.sparkContext
     listed = postings.select("item", "term", "repeats")
     shared = context.broadcast(vars(_ItemIndex.of(listed.toArrow())))
-    size = len(shared.value["terms"])
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The documents that hold each term, then those that hold any, then all their terms."""
-        index, totals = _ItemIndex(**shared.value), np.zeros(size + 2, np.int64)
-        for batch in in_slices(batches, "text", SLICE_SIZE):
-            sizes, _, terms, _ = index.count_terms(batch["text"])
-            totals[:size] += np.bincount(terms, minlength=size)
-            totals[size:] += np.count_nonzero(sizes), sizes.sum()
-        yield pa.record_batch({"place": np.flatnonzero(totals), "total": totals[totals > 0]})
-
-    tallies = map_batches(corpus.select("text"), tally, "place long, total long")
-    places, sums = tallies.groupBy("place").sum("total").toArrow().columns
-    totals = np.zeros(size + 2, np.int64)
-    totals[places.to_numpy()] = sums.to_numpy()
-    documents, all_terms = totals[size:].tolist()
-    weights = context.broadcast(scoring.weights(totals[:size], documents))
+    documents, all_terms = statistics.documents, statistics.terms
+    holders = statistics.holders_of(shared.value["terms"], postings)
+    weights = context.broadcast(scoring.weights(holders, documents))
 
     def scored(index: _ItemIndex, batches: Iterator[pa.RecordBatch]) -> _Scored:
         for batch in in_slices(batches, "text", SLICE_SIZE):
-            sizes, rows, terms, counts = index.count_terms(batch["text"])
+            sizes, rows, terms, counts = _count_terms(batch["text"], index.terms)
             if len(rows):
                 lengths = scoring.lengths(sizes, documents, all_terms)
                 worth = weights.value[terms] * scoring.gains(counts, lengths[rows])

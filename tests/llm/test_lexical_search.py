@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from tagflow.llm import lexical_search
 from tagflow.llm.lexical_search import rank_documents
 from tagflow.llm.queries import BENCHMARK_MATCHES_SQL, benchmark_matches, read_table
 from tests.comparison import assert_same_rows
@@ -86,6 +87,20 @@ def test_an_item_too_large_to_broadcast_is_scored_in_parts(spark):
     assert tuples(found) == plain_ranking(docs, items, 8)
 
 
+def test_blocks_share_one_pass_for_the_statistics(spark, monkeypatch):
+    passes, map_batches = Counter(), lexical_search.map_batches
+
+    def counting(rows, function, schema):
+        passes[function.__name__] += 1
+        return map_batches(rows, function, schema)
+
+    monkeypatch.setattr(lexical_search, "map_batches", counting)
+    docs, items = [(1, "a b"), (2, "b c c"), (3, "d")], [(key, "a b c e") for key in range(5)]
+    found = rank_documents(documents(spark, docs), item_table(spark, items), index_bytes=400)
+    assert tuples(found) == plain_ranking(docs, items, 10)
+    assert passes["tally"] == 1 < passes["stream"]
+
+
 def test_empty_tables_and_a_term_too_large_to_broadcast(spark):
     docs, items = documents(spark, [(1, "a")]), item_table(spark, [(1, "a b c")])
     assert rank_documents(documents(spark, []), items).isEmpty()
