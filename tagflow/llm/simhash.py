@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import in_chunks
-from tagflow.llm.batches import annotate, bytes_of, in_slices, ranges, row_key, unused_name
+from tagflow.llm.batches import (
+    annotate,
+    bytes_of,
+    in_slices,
+    offsets_of,
+    ranges,
+    row_key,
+    unused_name,
+)
 from tagflow.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tagflow.operators.network.components import (
     EDGES_PER_CHUNK,
     connected_components,
     lowest_connected,
 )
-from tagflow.operators.skew import salted_join
+from tagflow.operators.skew import prefilter, salted_join
 from tagflow.sources.scratch import materialize, releasing_shuffles, write_scratch
 
 HASH_SEED = 42
 BLOCK_ROWS = 2048
 _SHINGLES_PER_STEP = 32_768
+# Of so many fingerprints, at most so many are sent to one key. More are only counted.
+_CHUNK_ROWS, _HOLDERS_PER_CHUNK = 8192, 64
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -62,34 +72,82 @@ def spanning_links(
     """Edges that connect distinct `fingerprint` values exactly as all close pairs would.
 
     Fingerprints that share a fuzzy key are verified against each other inside a task, which emits
-    one edge per connected fingerprint and never the pairs. A bucket of more than `block_rows` is
-    cut into blocks, and each pair of blocks is a separate piece of work.
+    one edge per connected fingerprint and never the pairs. The keys are computed and shuffled once.
+    Only crowded buckets are fetched by a second pass: they are cut into blocks of `block_rows`, and
+    each pair of blocks is a separate piece of work.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE}")
-    keyed = fingerprints.select("fingerprint").mapInArrow(_keyed, "key long, fingerprint long")
-    buckets = materialize(keyed.groupBy("key").count().where(F.col("count") > 1))
-    blocks = F.ceil(F.col("count") / block_rows)
-    dealt = salted_join(keyed, buckets, ["key"], weight="count", spread_by="fingerprint").select(
+    prints = fingerprints.select("fingerprint")
+    thinned = prints.mapInArrow(_thinly_keyed, "key long, fingerprint long, holders long")
+    ordered = thinned.repartition("key").sortWithinPartitions("key")
+    gather, is_crowded = partial(_buckets, block_rows=block_rows), F.size("members") == 0
+    shared = ordered.mapInArrow(gather, "key long, holders long, members array<long>")
+    buckets = write_scratch(shared, crowded=F.count_if(is_crowded))
+    tiles = buckets.rows.where(~is_crowded).select("members")
+    if count := buckets.measured["crowded"]:
+        crowded = buckets.rows.where(is_crowded).drop("members")
+        tiles = tiles.union(_crowded_tiles(prints, crowded, count, block_rows))
+    return tiles.mapInArrow(partial(_verified, max_distance=max_distance), "a long, b long")
+
+
+def _crowded_tiles(prints: DataFrame, crowded: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """The `members` of every pair of blocks in some buckets."""
+    keyed = prints.mapInArrow(_keyed, "key long, fingerprint long")
+    held = prefilter(keyed, F.col("key"), crowded.select("key"), count)
+    blocks = F.ceil(F.col("holders") / block_rows)
+    dealt = salted_join(held, crowded, ["key"], weight="holders", spread_by="fingerprint").select(
         "key",
         "fingerprint",
         F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
-    tiles = dealt.groupBy("key", F.least("own", "other"), F.greatest("own", "other")).agg(
-        F.collect_list("fingerprint").alias("members")
-    )
-    verify = partial(_verified, max_distance=max_distance)
-    return tiles.select("members").mapInArrow(verify, "a long, b long")
+    tiles = dealt.groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
+    return tiles.agg(F.collect_list("fingerprint").alias("members")).select("members")
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, 8192):
+    for chunk in in_chunks(batches, _CHUNK_ROWS):
         fingerprints = chunk["fingerprint"].to_numpy()
         keys, rows = fuzzy_keys(fingerprints)
         yield pa.record_batch({"key": keys, "fingerprint": fingerprints[rows]})
 
 
+def _thinly_keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As `_keyed`, but one row stands for all `holders` of a key that is common in its chunk."""
+    for keyed in _keyed(batches):
+        keyed = keyed.take(np.argsort(keyed["key"].to_numpy()))
+        starts, lengths = _runs(keyed["key"].to_numpy())
+        is_common = lengths > _HOLDERS_PER_CHUNK
+        holders = np.repeat(~is_common, lengths).astype(np.int64)
+        holders[starts[is_common]] = lengths[is_common]
+        yield keyed.append_column("holders", pa.array(holders)).filter(holders > 0)
+
+
+def _buckets(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    """Each shared key of sorted rows, with its `members` if all have come and they fit a block."""
+    waiting, past_the_end = np.empty((3, 0), np.int64), np.full((3, 1), -1)
+    arriving = (np.stack([c.to_numpy() for c in batch.columns]) for batch in batches if len(batch))
+    for rows in chain(arriving, [past_the_end]):
+        keys, fingerprints, holders = rows = np.hstack([waiting, rows])
+        starts, lengths = _runs(keys)
+        sizes = np.add.reduceat(holders, starts)
+        is_whole = (lengths == sizes) & (sizes <= block_rows)
+        # The last bucket may go on in the next batch.
+        waiting = rows[:, starts[-1] :] if is_whole[-1] else [keys[-1:], [0], sizes[-1:]]
+        is_shared = np.append(sizes[:-1] > 1, False)
+        listed = fingerprints[np.repeat(is_shared & is_whole, lengths)]
+        members = pa.ListArray.from_arrays(offsets_of((lengths * is_whole)[is_shared]), listed)
+        found = {"key": keys[starts[is_shared]], "holders": sizes[is_shared], "members": members}
+        yield pa.record_batch(found)
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and its length."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return starts, np.diff(starts, append=len(keys))
+
+
 def _verified(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare each member with the next in its tile, then the one after, in all tiles at once."""
     for batch in in_slices(batches, "members", 65_536):

@@ -80,6 +80,18 @@ def test_links_connect_what_all_close_pairs_connect(spark, max_distance, block_r
     assert smallest_reachable(values, tuples(links)) == expected
 
 
+@pytest.mark.parametrize("block_rows", [2048, 2])
+def test_buckets_span_batches_and_only_crowded_ones_need_the_keys_again(spark, block_rows):
+    session, draw = spark.newSession(), random.Random(2)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    bases = [draw.getrandbits(63) for _ in range(6)]
+    values = [base ^ flips for base in bases for flips in (0, 1, 2, 1 | 1 << 30 | 1 << 60, 7 << 40)]
+    links = spanning_links(frame(session, zip(values), "fingerprint long"), 3, block_rows)
+    close = [pair for pair in combinations(values, 2) if distance(*pair) <= 3]
+    assert smallest_reachable(values, tuples(links)) == smallest_reachable(values, close)
+    assert ("_keyed" in links._jdf.queryExecution().analyzed().toString()) == (block_rows == 2)
+
+
 def test_sample_groups_equal_brute_force(spark, sample_dir, sample_docs):
     prints = {key: plain_fingerprint(text) for key, text in tuples(sample_docs, "doc_id", "text")}
     close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
