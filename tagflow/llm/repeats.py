@@ -26,6 +26,7 @@ from tagflow.llm.batches import (
     row_key,
     unused_name,
 )
+from tagflow.llm.bypass import split_by_keys
 from tagflow.llm.fragments import cut_fragments
 from tagflow.llm.induced_sort import Workspace, sort_suffixes
 from tagflow.operators.skew import salted_join
@@ -78,14 +79,17 @@ def remove_repeats(
     with releasing_shuffles(docs.sparkSession):
         found = _repeated_ranges(texts, min_bytes, anchor_widths, sharding)
 
+    touched, untouched = split_by_keys(docs, id_column, found.rows.select("key.id"), found.count)
     found_key, found_ranges = unused_name(), unused_name()
-    joined = docs.join(found.rows.toDF(found_key, found_ranges), key == F.col(found_key), "left")
-    return annotate(
+    joined = touched.join(found.rows.toDF(found_key, found_ranges), key == F.col(found_key), "left")
+    cut = annotate(
         joined,
         [bytes_of(text_column), F.col(found_ranges)],
         partial(_cut_out, whole_characters=whole_characters),
         f"spans {_RANGES}, kept binary",
-    ).drop(found_key, found_ranges)
+    )
+    whole = untouched.withColumns({"spans": F.array().cast(_RANGES), "kept": bytes_of(text_column)})
+    return cut.drop(found_key, found_ranges).unionByName(whole)
 
 
 def strip_repeats(
@@ -141,7 +145,8 @@ def _fragments_sharing_anchors(texts: DataFrame, width: int, anchor_width: int)
     cut = partial(cut_fragments, width=width, anchor_width=anchor_width)
     fragments = write_scratch(map_batches(texts, cut, schema))
     shared = write_scratch(fragments.rows.groupBy("anchor").count().where(F.col("count") > 1))
-    sharing = salted_join(fragments.rows, shared.rows, ["anchor"], weight="count", spread_by="key")
+    likely, _ = split_by_keys(fragments.rows, "anchor", shared.rows.select("anchor"), shared.count)
+    sharing = salted_join(likely, shared.rows, ["anchor"], weight="count", spread_by="key")
     stored = write_scratch(sharing.drop("count"))
     fragments.discard()
     shared.discard()

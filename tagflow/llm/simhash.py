@@ -20,6 +20,7 @@ from tagflow.llm.batches import (
     row_key,
     unused_name,
 )
+from tagflow.llm.bypass import split_by_keys
 from tagflow.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tagflow.operators.network.components import (
     EDGES_PER_CHUNK,
@@ -197,19 +198,23 @@ def drop_near_duplicates(
     """Exactly one row of each group, the one with the smallest id, with all its columns.
 
     Where several rows have that id the hash of the text decides, and of repeated rows any stays.
+    Rows that are alone in their group go around the join that picks the others.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance, id_column, text_column)
+    rivals = write_scratch(grouped.where(F.col("members") > 1).select("key", "leader"))
+    contested, alone = split_by_keys(docs, id_column, rivals.rows.select("key.id"), rivals.count)
     key = unused_name()
-    leaders = grouped.select(F.col("leader").alias(key)).distinct()
+    losers = rivals.rows.where("key <> leader").select(F.col("key").alias(key)).distinct()
     # If the join had to cast the key to the stored type, it would shuffle the texts a second time.
-    own_key = row_key(id_column, text_column).cast(leaders.schema[key].dataType)
-    return docs.withColumn(key, own_key).dropDuplicates([key]).join(leaders, key).drop(key)
+    own_key = row_key(id_column, text_column).cast(losers.schema[key].dataType)
+    once_each = contested.withColumn(key, own_key).dropDuplicates([key])
+    return alone.union(once_each.join(losers, key, "left_anti").drop(key))
 
 
 def _with_leaders(
     docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and as `leader` the key of its group's first row."""
+    """Each row's `key` and `fingerprint`, its group's `members`, and their first as `leader`."""
     keyed = docs.select(row_key(id_column, text_column), text_column).toDF("key", "text")
     with releasing_shuffles(docs.sparkSession):
         rows = materialize(with_fingerprints(keyed, shingle_words).drop("text"))
@@ -229,8 +234,10 @@ def _with_leaders(
             )
         )
         groups = labelled.groupBy("label").agg(
-            F.count("*").alias("size"), F.min("first")["key"].alias("leader")
+            F.count("*").alias("size"),
+            F.sum("rows").alias("members"),
+            F.min("first")["key"].alias("leader"),
         )
         led = salted_join(labelled, groups, ["label"], weight="size", spread_by="fingerprint")
-        led = materialize(led.select("fingerprint", "rows", "leader"))
+        led = materialize(led.select("fingerprint", "rows", "members", "leader"))
     return salted_join(rows, led, ["fingerprint"], weight="rows", spread_by="key")
