@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagflow.llm.bypass import split_by_keys
 from tagflow.sources.scratch import Scratch, materialize, write_scratch
 
 FANOUT = 16
@@ -71,6 +72,37 @@ def build_manifest(
     return proven.select("row.*", "subroot", "root", "proof")
 
 
+def compare_manifests(
+    earlier: DataFrame,
+    later: DataFrame,
+    *,
+    leaf_column: str = "leaf",
+    source_column: str = "source",
+    order_column: str = "doc_id",
+) -> DataFrame:
+    """Each id whose rows differ between two manifests, and its `change`.
+
+    That is `added` if it has only gained rows, `removed` if it has only lost some, and otherwise
+    `changed`, as for a move to another source. Sources with equal subroots are filtered out before
+    any leaf is shuffled, and neither texts nor proofs are read.
+
+    Null ids and sources are values like any other, a repeated row counts each time, and against an
+    empty manifest every id differs. Other columns are not read.
+    """
+    columns = order_column, source_column, leaf_column, "subroot"
+    sides = earlier.select(*columns, F.lit(-1)).union(later.select(*columns, F.lit(1)))
+    signed = sides.toDF("id", "source", "leaf", "subroot", "gained")
+
+    def unmatched(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("gained").alias("gained")).where("gained <> 0")
+
+    sources = write_scratch(unmatched(signed, "source", "subroot").select("source"))
+    opened, _ = split_by_keys(signed, "source", sources.rows, sources.count)
+    change = F.when(F.min("gained") > 0, "added").when(F.max("gained") < 0, "removed")
+    by_id = unmatched(opened, "id", "source", "leaf").groupBy("id")
+    return by_id.agg(change.otherwise("changed")).toDF(order_column, "change")
+
+
 class _Forest:
     """Trees that are built side by side, from rows of a tree, an order, a leaf and a payload.
 

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tagflow.llm.merkle import build_manifest, fold_proof, leaf_hash
+from tagflow.llm.merkle import build_manifest, compare_manifests, fold_proof, leaf_hash
 from tagflow.llm.queries import LEAF_COLUMNS, document_manifest, verify_delivery
 from tests.llm.corpus import documents, frame, prose, with_clashing
 from tests.rows import records, tuples
@@ -106,3 +106,18 @@ def test_nulls_ties_copies_and_a_very_long_text(spark):
 
 def test_empty_table_has_no_manifest(spark):
     assert verify_delivery(documents(spark, []), "text").isEmpty()
+
+
+def test_two_manifests_tell_which_documents_differ(spark):
+    def manifest(rows):
+        built = plain_manifest([(key, source, digest(text)) for key, source, text in rows], 3)
+        columns = "doc_id long, source string, leaf string, subroot string"
+        return with_clashing(frame(spark, built, columns), "id gained change")
+
+    same = [(key, "ab"[key % 2], str(key)) for key in range(10, 40)]
+    earlier = manifest([*same, (1, "a", "x"), (2, None, "x"), (3, "a", "x"), (4, "a", "x")])
+    later = manifest([*same, (1, "a", "y"), (None, "c", ""), (3, "c", "x"), *[(4, "a", "x")] * 2])
+    changes = [(1, "changed"), (2, "removed"), (3, "changed"), (4, "added"), (None, "added")]
+    assert tuples(compare_manifests(earlier, later)) == changes
+    assert compare_manifests(later, later).isEmpty()
+    assert compare_manifests(earlier.limit(0), earlier).where("change = 'added'").count() == 34
