@@ -8,17 +8,19 @@ it again, until the window agrees with the tokens on both of its sides.
 
 import json
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagflow.llm.batches import annotate, cut_bytes, map_batches, text_of
-from tagflow.llm.bpe_codec import ID_TYPE, Codec, require_byte_level, starts_character
+from tagflow.llm.bpe_codec import Codec, require_byte_level
+from tagflow.llm.bpe_merges import ID_TYPE, starts_character
 
 LEAF_BYTES = 16_384
 
@@ -69,9 +71,7 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids_column: str = "ids") ->
 
 def _shared_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], Codec]:
     """A function for tasks. A Python worker builds the codec once and keeps it between them."""
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    require_byte_level(json.loads(definition))
-    shared = spark.sparkContext.broadcast({"definition": definition})
+    shared = _broadcast(spark.sparkContext, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def codec() -> Codec:
         if "codec" not in shared.value:
@@ -81,6 +81,13 @@ def _shared_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], Code
     return codec
 
 
+@lru_cache(maxsize=2)
+def _broadcast(context: SparkContext, definition: str) -> Broadcast:
+    """One for encoding and decoding, since a worker drops those that its next task does not use."""
+    require_byte_level(json.loads(definition))
+    return context.broadcast({"definition": definition})
+
+
 def _leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:
     """The leaves of long texts, dealt to all tasks. Those of a repeated row come once."""
     named = texts.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
@@ -114,14 +121,14 @@ def _concatenated(leaves: DataFrame, codec: Callable[[], Codec]) -> DataFrame:
     """Each text's ids from those of its leaves. A task holds one text's ids at a time."""
 
     def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left_halves = []
+        left_halves, concatenate = [], codec().concatenate
         for batch in batches:
             rows, whole = [], []
             listed = zip(*(batch[name].to_pylist() for name in ("leaf", "leaves", "ids")))
             for row, (leaf, count, packed) in enumerate(listed):
                 ids, place = np.frombuffer(packed, ID_TYPE), leaf
                 while place % 2:
-                    ids, place = codec().concatenate(left_halves.pop(), ids), place // 2
+                    ids, place = concatenate(left_halves.pop(), ids), place // 2
                 if leaf + 1 < count:
                     left_halves.append(ids)
                 else:

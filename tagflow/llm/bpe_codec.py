@@ -1,18 +1,20 @@
 """What one task does with a byte-level BPE vocabulary: encode, decode, and mend a join."""
 
+import json
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tagflow.functions.text import WHITE_SPACE
 from tagflow.llm.batches import cut_bytes, flat_bytes, offsets_of
+from tagflow.llm.bpe_merges import ID_TYPE, LONGEST_PIECE, Merges, Splitter, starts_character
 
-ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 500_000
 # Tokens on each side of a join: at first, and at most before the window moves on instead.
 FIRST_WINDOW, WIDEST_WINDOW = 32, 4_096
 
-_LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 1_024
 # The split pattern decides on a boundary by four characters on either side, of up to four bytes.
 _PATTERN_REACH = 16
@@ -20,6 +22,8 @@ _PATTERN_REACH = 16
 # Vocabularies write these bytes as themselves, and all others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
+_WRITTEN_AS = {byte: point for point, byte in _STAND_INS.items()}
+_ALPHABET = [chr(_WRITTEN_AS.get(byte, byte)) for byte in range(256)]
 _MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in WHITE_SPACE])
 
 
@@ -38,16 +42,11 @@ def require_byte_level(definition: dict) -> None:
         raise ValueError("the tokenizer must be plain byte-level BPE")
 
 
-def starts_character(data: np.ndarray) -> np.ndarray:
-    """Which bytes of UTF-8 are the first of their character."""
-    return data & 0xC0 != 0x80
-
-
 class Codec:
-    """A tokenizer, the bytes of each of its tokens, and the ids of words that it has met."""
+    """A tokenizer, the bytes of each of its tokens, and its merges as arrays."""
 
     def __init__(self, definition: str):
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         added = self.tokenizer.get_added_tokens_decoder()
@@ -66,6 +65,12 @@ class Codec:
         self.reach = _PATTERN_REACH + max(map(len, special.values()), default=0)
         spaced = any(b" " in token for token in special.values())
         self.spaces_split = self.tokenizer.pre_tokenizer.use_regex and not spaced
+        model, pattern = json.loads(definition)["model"], self.tokenizer.pre_tokenizer
+        self.splitter, self.merges = Splitter(pattern), None
+        if pattern.use_regex and all(token in model["vocab"] for token in _ALPHABET):
+            self.merges = Merges(model, _ALPHABET)
+        escaped = ("".join(f"\\x{byte:02x}" for byte in token) for token in special.values())
+        self.any_special = "|".join(escaped)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. No token spans a word's end, so a word is encoded once."""
@@ -129,20 +134,38 @@ class Codec:
         safe = np.flatnonzero(shared & (own[:-1] >= self.reach) & (own[1:] <= own[-1] - self.reach))
         return (safe[0], twins[safe[0]]) if len(safe) else None
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.view(pa.large_string()).to_numpy(zero_copy_only=False)
-        sizes = np.diff(flat_bytes(distinct)[1])
-        packed = np.fromiter(map(self.known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(packed, None))
-        if len(new):
-            calls = np.split(words[new], range(_WORDS_PER_CALL, len(new), _WORDS_PER_CALL))
-            ids = np.concatenate([self._encode(some.tolist()) for some in calls])
-            firsts = np.searchsorted(offsets_of(self.sizes[ids]), offsets_of(sizes[new]))
-            packed[new] = cut_bytes(ids, firsts).to_numpy(zero_copy_only=False)
-        # Common words are met early, so nothing is forgotten to make room.
-        kept = new[sizes[new] <= _LONGEST_REMEMBERED][: REMEMBERED_WORDS - len(self.known)]
-        self.known.update(zip(words[kept], packed[kept]))
-        return pa.array(packed, pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if not self.merges:
+            return self._tokenized(words)
+        if not self.any_special:
+            return self._merged(words)
+        marked = np.asarray(pc.match_substring_regex(words, self.any_special))
+        return self._tokenized_where(marked, words, otherwise=self._merged)
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(words)
+        cuts = self.splitter.cuts(data, bounds)
+        pieces = cut_bytes(data, cuts).dictionary_encode()
+        is_long = np.diff(flat_bytes(pieces.dictionary)[1]) > LONGEST_PIECE
+        ids = self._tokenized_where(is_long, pieces.dictionary, otherwise=self.merges.apply)
+        packed, ends = flat_bytes(ids.take(pieces.indices))
+        return cut_bytes(packed, ends[np.searchsorted(cuts, bounds)])
+
+    def _tokenized_where(
+        self, marked: np.ndarray, texts: pa.Array, otherwise: Callable[[pa.Array], pa.Array]
+    ) -> pa.Array:
+        if not marked.any():
+            return otherwise(texts)
+        ids = [otherwise(texts.filter(~marked)), self._tokenized(texts.filter(marked))]
+        places = np.where(marked, len(ids[0]) + np.cumsum(marked), np.cumsum(~marked)) - 1
+        return pa.concat_arrays(ids).take(places)
+
+    def _tokenized(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text, from the tokenizer itself."""
+        words = texts.view(pa.large_string()).to_numpy(zero_copy_only=False)
+        calls = np.split(words, range(_WORDS_PER_CALL, len(words), _WORDS_PER_CALL))
+        ids = np.concatenate([self._encode(some.tolist()) for some in calls])
+        return cut_bytes(ids, np.searchsorted(offsets_of(self.sizes[ids]), flat_bytes(texts)[1]))
 
     def _encode(self, texts: list[str]) -> np.ndarray:
         """The ids of some texts, each encoded by itself, end to end."""
