@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tagflow.functions.times import utc_date
 from tagflow.operators.changes import is_change
 from tagflow.operators.cleaning import artist_key, is_valid_observation
-from tagflow.operators.history import CHANGE_EVENTS
+from tagflow.operators.history import CHANGE_EVENTS, enriched_observations
 from tagflow.plans.warehouse import ANALYTICS, Warehouse
 from tagflow.schemas import DATE, LONG, TEXT, columns
-from tagflow.sources.stored import KeyedTable
+from tagflow.sources.stored import AppendLog, KeyedTable
 from tagflow.streaming.sinks import DEFAULT_LAG, batch_number, merge_updates, until_retraction
-from tagflow.streaming.state import revised_steps
+from tagflow.streaming.timelines import TIMELINE_ENTRIES, revised_steps
 
 DAILY_ACTIVITY = columns(
     run_day=DATE, source=TEXT, row_count=LONG, invalid_rows=LONG, artists=LONG, runs=LONG
@@ -95,13 +95,15 @@ def stream_change_events(
 ) -> StreamingQuery:
     """Keep the change feed current, revising or withdrawing events when sightings arrive late.
 
-    Timelines are kept in the state store. A new or displaced entry can affect only its own event
+    Timelines are kept in a stored table. A new or displaced entry can affect only its own event
     and that of the entry after it, so only those are written.
     """
     events, listed = events_table(warehouse), F.isnotnull("previous_ts") & is_change()
 
-    def apply(steps: DataFrame, batch: str) -> None:
+    def apply(sightings: DataFrame, batch: str) -> None:
+        path = warehouse.state_path(f"timelines/{batch.rpartition('-')[0]}")
+        steps = revised_steps(sightings, AppendLog(warehouse.spark, path, TIMELINE_ENTRIES), batch)
         revised = steps.where(listed | F.col("was_known"))
         merge_updates(revised, events, batch, deleted=~listed, afresh=batch_number(batch) == 0)
 
-    return until_retraction(log, revised_steps, apply, warehouse, "event_stream", lag)
+    return until_retraction(log, enriched_observations, apply, warehouse, "timeline_stream", lag)

@@ -7,9 +7,7 @@ Rows pass through the state as JSON objects whose values are in the order of the
 
 import json
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -21,8 +19,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagflow.functions.json_text import parsed_once
 from tagflow.functions.matrices import in_chunks
-from tagflow.functions.tags import parse_tags
-from tagflow.operators.changes import compare_sightings
 from tagflow.operators.cleaning import (
     artist_key,
     describe_winners,
@@ -32,17 +28,14 @@ from tagflow.operators.cleaning import (
     winner_type,
 )
 from tagflow.operators.differences import SIGN
-from tagflow.operators.history import enriched_observations
 from tagflow.schemas import ARTISTS_CLEAN, LONG, columns
 from tagflow.sources.run_log import POSITION, RESETS
 
 _CHUNK_ROWS = 32_768
-_WEEK_MICROS = timedelta(weeks=1) // timedelta(microseconds=1)
 
 # A worker hands states back only along with output. So a key without news yields an empty row, or
 # the states of a large batch that changes nothing would pile up in memory.
 _NO_CHANGE = pd.DataFrame({SIGN: [0], "row": [None]})
-_NO_STEP = pd.DataFrame({"old": [None], "new": [None], "was_known": [False]})
 
 
 def signed_changes(log: DataFrame, through: str = "source") -> DataFrame:
@@ -102,68 +95,6 @@ def follow_winner(
         yield _NO_CHANGE
 
 
-def revised_steps(log: DataFrame) -> DataFrame:
-    """The timeline entries that a stream adds or affects, each compared with the one before it.
-
-    `previous_ts` is null for an artist's first entry, and `was_known` tells whether there was an
-    entry at that time before. A timeline is kept week by week, so that none is too long for a task.
-    One more key per artist holds the ends of its weeks, and answers for the first entry of each.
-    """
-    contenders = _contenders(enriched_observations(log), "tags")
-    routed = contenders.mapInArrow(_by_week, f"{contenders.schema.toDDL()}, week string")
-    offers = routed.select("artist_key", "week", _as_json(contenders.columns[1:]).alias("offer"))
-    revised = offers.groupBy("artist_key", "week").applyInPandasWithState(
-        follow_timeline,
-        "old string, new string, was_known boolean",
-        "held string",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    parsed = revised.dropna(subset="new").withColumn("old", _from_json("old", "tags"))
-    steps = parsed.withColumn("new", _from_json("new", "tags")).select(
-        "new.artist_name",
-        "new.listeners",
-        parse_tags(F.col("new.tags")).alias("tags"),
-        F.timestamp_micros("new.run_ts").alias("run_ts"),
-        F.timestamp_micros("old.run_ts").alias("previous_ts"),
-        F.col("old.listeners").alias("old_listeners"),
-        F.col("new.listeners").alias("new_listeners"),
-        parse_tags(F.col("old.tags")).alias("old_tags"),
-        "was_known",
-    )
-    return compare_sightings(steps.select(artist_key(), "*"))
-
-
-def follow_timeline(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take in offers for one week of an artist, or for its weeks' ends, and yield changed steps."""
-    between_weeks = not key[1]
-
-    def own_steps(entries: list[dict]) -> dict[int, tuple]:
-        return {
-            new["run_ts"]: (old, new)
-            for old, new in zip([None, *entries], entries)
-            if (old is None or _week(old) != _week(new)) == between_weeks
-        }
-
-    held = known = json.loads(state.get[0]) if state.exists else []
-    for frame in frames:
-        ranked = sorted([*held, *map(json.loads, frame["offer"].tolist())], key=_rank)
-        held = list({row["run_ts"]: row for row in ranked}.values())
-        if between_weeks:
-            weeks = (list(entries) for _, entries in groupby(held, _week))
-            held = [row for entries in weeks for row in entries[:1] + entries[1:][-1:]]
-    state.update((json.dumps(held, ensure_ascii=False),))
-    before, times = own_steps(known), {row["run_ts"] for row in known}
-    changed = [
-        (old and json.dumps(old), json.dumps(new), time in times)
-        for time, (old, new) in own_steps(held).items()
-        if before.get(time) != (old, new)
-    ]
-    yield pd.DataFrame(changed, columns=_NO_STEP.columns) if changed else _NO_STEP
-
-
 def _contenders(rows: DataFrame, through: str, *carried: str) -> DataFrame:
     ranked = rows.select(artist_key(), *carried, precedence(through).alias("row"))
     spread = ranked.select("artist_key", *carried, "row.*")
@@ -184,10 +115,6 @@ def _rank(row: dict) -> list[tuple]:
     return [(value is not None, value) for value in row.values()]
 
 
-def _week(row: dict) -> int:
-    return row["run_ts"] // _WEEK_MICROS
-
-
 def _thinned(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Of each chunk of rows, the greatest for every value of the leading columns `keys`."""
     for chunk in in_chunks(batches, _CHUNK_ROWS):
@@ -196,17 +123,6 @@ def _thinned(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator
         yield from ordered.filter(_boundaries(ordered, keys)[:-1]).to_batches()
 
 
-def _by_week(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each timeline entry with its `week`, and those at the ends of one again with an empty one."""
-    for entries in _thinned(batches, ("artist_key", "run_ts")):
-        weeks = pa.array(entries["run_ts"].to_numpy() // _WEEK_MICROS).cast(pa.string())
-        routed = entries.append_column("week", weeks)
-        boundaries = _boundaries(routed, ("artist_key", "week"))
-        ends = entries.filter(boundaries[:-1] | boundaries[1:])
-        yield routed
-        yield ends.append_column("week", pa.repeat("", ends.num_rows))
-
-
 def _boundaries(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """For the place before each row and after the last, whether the keys change there."""
     changes = (pc.not_equal(rows[key][1:], rows[key][:-1]) for key in keys)
