@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tagflow.functions import worker_memory
 from tagflow.llm.worker_memory import limit_batches, then_release
 
 SLICE_SIZE = 2 * 1024 * 1024
 
+map_batches = worker_memory.map_batches
+
 
 def text_of(column: str) -> Column:
     """A text column that Python can decode: null is empty, broken UTF-8 is U+FFFD."""
@@ -69,16 +72,6 @@ def annotate(
     return rows.select("*", added).drop(*schema.names).withColumnsRenamed(names)
 
 
-def map_batches(
-    rows: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: StructType | str,
-) -> DataFrame:
-    """`mapInArrow` over batches of bounded size, in workers that shrink again after each task."""
-    limit_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: then_release(function(batches)), schema)
-
-
 def in_slices(
     batches: Iterable[pa.RecordBatch], column: str | int, size: int
 ) -> Iterator[pa.RecordBatch]:

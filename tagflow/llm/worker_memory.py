@@ -1,32 +1,10 @@
-"""Keeping Python workers small. They outlive their tasks and share the executor's memory."""
+"""The corpus operators keep their Python workers small in the same way as all others."""
 
-import ctypes
-import sys
-from collections.abc import Iterator
+from tagflow.functions.worker_memory import (
+    BATCH_BYTES,
+    BATCH_SETTING,
+    limit_batches,
+    then_release,
+)
 
-import pyarrow as pa
-from pyspark.sql import SparkSession
-
-BATCH_BYTES = 6_000_000
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Have the session send `BATCH_BYTES` at a time to Python, unless it has a limit of its own.
-
-    Spark's default is ten times that, and both sides hold a batch more than once. The setting is
-    read when a plan runs, so it has to stay in place; no result depends on it.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
-def then_release(results: Iterator) -> Iterator:
-    """Pass on a task's results, then return the memory that it has freed to the operating system.
-
-    The allocators would keep it, and a worker would stay as large as its largest task made it.
-    """
-    yield from results
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
+__all__ = ["BATCH_BYTES", "BATCH_SETTING", "limit_batches", "then_release"]

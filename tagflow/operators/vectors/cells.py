@@ -18,6 +18,7 @@ from tagflow.operators.vectors.sums import Terms, sum_vectors
 # a second level, whose few centres divide every cell of the first.
 MAX_FLAT_CELLS = 16_384
 _SCORES_AT_ONCE = 4_000_000
+_FAMILY, _SPLIT_PASSES = 4, 4
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,13 @@ class Cells:
         best = (np.argpartition(-scores, depth - 1)[:, :depth] for scores in self.closeness(points))
         return np.vstack([cells.astype(np.int32) for cells in best])
 
+    def shards(self, sizes: np.ndarray, rows: int) -> np.ndarray:
+        """For cells of these sizes, the number of a shard of near cells with about `rows` rows."""
+        coarse = np.concatenate(list(_families(self.coarse)))
+        order = (coarse[:, None] * len(self.fine) + np.arange(len(self.fine))).ravel()
+        starts = np.cumsum(sizes[order]) - sizes[order]
+        return (starts // rows)[np.argsort(order)]
+
     @contextmanager
     def routing(self, spark: SparkSession, depth: int) -> Iterator[Column]:
         """`nearest` as a column over each row's packed `vector`, to be written inside the block."""
@@ -95,3 +103,21 @@ class Cells:
         members = sums["members"].to_numpy()
         means = unpack(sums["total"], np.float64) / members[:, None]
         return Cells.flat(means[8 * members >= np.median(members)])
+
+
+def _families(centres: np.ndarray) -> Iterator[np.ndarray]:
+    """All centres' numbers, a few at a time and near ones together, by repeated 2-means."""
+    waiting = [np.arange(len(centres))]
+    while waiting:
+        members = waiting.pop()
+        points = centres[members] - centres[members].mean(axis=0)
+        side = points @ points[(points**2).sum(axis=1).argmax()] > 0
+        for _ in range(_SPLIT_PASSES):
+            if len(members) <= _FAMILY or side.all() or not side.any():
+                yield members
+                break
+            halves = members[side], members[~side]
+            one, other = points[side].mean(axis=0), points[~side].mean(axis=0)
+            side = points @ (one - other) > (one @ one - other @ other) / 2
+        else:
+            waiting += halves

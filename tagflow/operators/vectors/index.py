@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from tagflow.functions.matrices import pack, unit_rows, unpack
 from tagflow.operators.skew import spread_join, top_per_group
 from tagflow.operators.vectors.cells import Cells
-from tagflow.operators.vectors.search import BLOCK_ROWS, match_cells, nearest, rank_matches
+from tagflow.operators.vectors.search import (
+    BLOCK_ROWS,
+    MAX_BLOCK_ROWS,
+    compressed,
+    match_cells,
+    nearest,
+    rank_matches,
+)
 from tagflow.schemas import BYTES, DOUBLE, INT, LONG, TEXT, columns
 from tagflow.sources.scratch import materialize, read_together, scratch_folder, write_scratch
 
@@ -89,8 +96,9 @@ class VectorIndex:
     def search(self, queries: DataFrame, count: int, recall: float) -> DataFrame:
         """As the exact search, finding at least about the share `recall` of its matches.
 
-        A query travels once to each cell that it visits. Where vectors have so little structure
-        that it would travel less to every block of the table, the search is exact instead.
+        A query travels once to each shard, a run of neighbouring cells, in which it visits any.
+        Where vectors have so little structure that it would visit a large part of the table, the
+        search is exact instead.
         """
         depth = self.depth_for(recall, count)
         blocks = math.ceil(self.cell_sizes.sum() / BLOCK_ROWS)
@@ -121,19 +129,30 @@ class VectorIndex:
     ) -> DataFrame:
         spark = queries.sparkSession
         with self.cells.routing(spark, depth) as nearest_cells:
-            routed = materialize(queries.withColumn("cells", nearest_cells))
-        visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        load = visits.groupBy("cell").agg(F.count("*").alias("queries")).toArrow()
-        visited = load["cell"].to_numpy()
-        sizes = spark.createDataFrame(load.append_column("candidates", [self.cell_sizes[visited]]))
+            routed = materialize(compressed(queries.withColumn("visits", nearest_cells)))
+        visited = routed.select(F.explode("visits")).distinct().toArrow()[0].to_pylist()
         candidates = self.vectors
         if 2 * len(visited) < len(self.cells):
-            candidates = candidates.where(F.col("cell").isin(visited.tolist()))
+            candidates = candidates.where(F.col("cell").isin(visited))
+
+        per_core = math.ceil(self.cell_sizes.sum() / spark.sparkContext.defaultParallelism)
+        block_rows = min(max(2 * per_core, BLOCK_ROWS), MAX_BLOCK_ROWS)
+        shards = self.cells.shards(self.cell_sizes, block_rows // 2)
+        shard_of = F.split(F.lit(",".join(map(str, shards))), ",").cast("array<int>")
+        own_shard = {"home": F.col("cell"), "cell": shard_of[F.col("cell")]}
+        reached = F.array_distinct(F.transform("visits", lambda home: shard_of[home]))
+        visits = routed.withColumn("cell", F.explode(reached)).withColumn(
+            "visits", F.filter("visits", lambda home: shard_of[home] == F.col("cell"))
+        )
+        load = visits.groupBy("cell").agg(F.count("*").alias("queries")).toArrow()
+        held = np.bincount(shards, self.cell_sizes).astype(np.int64)[load["cell"].to_numpy()]
+        sizes = spark.createDataFrame(load.append_column("candidates", [held]))
         matches = match_cells(
             visits.join(F.broadcast(sizes), "cell"),
-            candidates.join(F.broadcast(sizes), "cell"),
+            candidates.withColumns(own_shard).join(F.broadcast(sizes), "cell"),
             count,
-            excluded=excluded,
+            block_rows,
+            None if excluded is None else excluded.withColumns(own_shard),
         )
         return rank_matches(matches, count)
 

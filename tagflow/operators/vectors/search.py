@@ -5,7 +5,15 @@ matches, so pairs never become rows. Queries have `query`, `name` and `vector`;
 same name is never a match.
 """
 
-from collections.abc import Iterator
+import math
+import os
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.config import NICHE
+from tagflow.functions.compression import compress, decompress
 from tagflow.functions.matrices import in_chunks, unit_rows, unpack
 from tagflow.functions.tags import tag_set
+from tagflow.functions.worker_memory import map_batches
 from tagflow.operators.cleaning import artist_key
 from tagflow.operators.skew import spread_join, top_per_group
 from tagflow.operators.vectors.packed import CHUNK_ROWS, usable_vectors
@@ -24,7 +34,14 @@ from tagflow.sources.scratch import materialize, write_scratch
 # About 6 MB of queries; with more than these, both sides are shuffled in blocks instead.
 MAX_BROADCAST_QUERIES = 2_048
 BLOCK_ROWS = 8_192
+# A task keeps this many candidates at most, beyond `_SHELF_BYTES` on its local disk.
+MAX_BLOCK_ROWS = 524_288
+_SHELF_BYTES = 16 * 1024 * 1024
 _SCORE_DECIMALS = 6
+_MEETING = ("cell", "query_block", "candidate_block")
+
+# The rows of some queries, the candidates that they meet, and those candidates' vectors.
+Piece = tuple[np.ndarray, pa.Table, np.ndarray]
 
 
 def nearest(
@@ -43,15 +60,32 @@ def nearest(
         shared = asked.rows.toArrow()
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_chunks(batches, BLOCK_ROWS):
-                yield from _best_matches(shared, block, count).to_batches()
+            everyone, blocks = np.arange(shared.num_rows), in_chunks(batches, CHUNK_ROWS // 2)
+            units = unit_rows(unpack(shared["vector"])) if shared.num_rows else np.empty((0, 0))
+            pieces = ((everyone, block, unpack(block["vector"])) for block in blocks)
+            yield from _best_matches(shared, units, pieces, count)
 
-        return rank_matches(candidates.mapInArrow(scan, _match_schema(queries)), count)
+        return rank_matches(map_batches(candidates, scan, _match_schema(queries)), count)
 
     offered = write_scratch(candidates)
     sizes = {"cell": F.lit(0), "queries": F.lit(asked.count), "candidates": F.lit(offered.count)}
     sides = asked.rows.withColumns(sizes), offered.rows.withColumns(sizes)
-    return rank_matches(match_cells(*sides, count), count)
+    # Each side is copied once per block of the other, so blocks are as large as keeps cores busy.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    block_rows = max(math.isqrt(asked.count * offered.count // cores) + 1, BLOCK_ROWS)
+    return rank_matches(match_cells(*sides, count, min(block_rows, MAX_BLOCK_ROWS)), count)
+
+
+def compressed(rows: DataFrame) -> DataFrame:
+    """Rows with `compressed` in place of `vector`, the form in which they travel to a meeting."""
+
+    @F.arrow_udf("binary")
+    def shrunk(vectors: pa.Array) -> pa.Array:
+        return pa.array(map(compress, vectors.to_pylist()), pa.binary())
+
+    if "vector" not in rows.columns:
+        return rows
+    return rows.withColumn("compressed", shrunk("vector")).drop("vector")
 
 
 def match_cells(
@@ -66,6 +100,7 @@ def match_cells(
     Both sides carry their cell's number of `queries` and `candidates`. A large cell is cut into
     blocks of about `block_rows` on each side, and every two blocks meet in a group of their own.
     `excluded` lists a `query` with the `name` and `cell` of each candidate that does not compete.
+    If candidates have a numbered `home`, a query meets only the homes that it lists in `visits`.
     """
 
     def blocks(size: str) -> Column:
@@ -77,12 +112,15 @@ def match_cells(
     def every_block(size: str) -> Column:
         return F.explode(F.sequence(F.lit(0), blocks(size) - 1))
 
-    group = ("cell", "query_block", "candidate_block")
-    left = queries.withColumn("query_block", one_block("queries", "query"))
+    if "home" not in candidates.columns:
+        queries = queries.withColumn("visits", F.array(F.lit(0)))
+        candidates = candidates.withColumn("home", F.lit(0))
+    left = compressed(queries).withColumn("query_block", one_block("queries", "query"))
     left = left.withColumn("candidate_block", every_block("candidates"))
     if excluded is not None:
         # A query takes to each block only the names that could be in it.
-        visit, sizes = ["query", "cell", "candidate_block"], queries.drop("name", "vector")
+        visit = ["query", "cell", "candidate_block"]
+        sizes = queries.select("query", "cell", "candidates")
         barred = (
             spread_join(excluded, sizes, ["query", "cell"], spread_by="name")
             .withColumn("candidate_block", one_block("candidates", "name"))
@@ -90,14 +128,13 @@ def match_cells(
             .agg(F.collect_list("name").alias("barred"))
         )
         left = left.join(barred, visit, "left")
-    right = candidates.withColumn("candidate_block", one_block("candidates", "name"))
+    right = compressed(candidates).withColumn("candidate_block", one_block("candidates", "name"))
     right = right.withColumn("query_block", every_block("queries"))
-    # If both sides come from one table, a cogroup loses the columns that they have in common.
-    right = right.toDF(*right.columns)
-    meetings = left.groupBy(*group).cogroup(right.groupBy(*group))
-    return meetings.applyInArrow(
-        lambda asked, block: _best_matches(asked, block, count), _match_schema(queries)
-    )
+    # Queries have no home, so they follow the candidates; those with the same visits stay together.
+    both = right.unionByName(left.withColumn("home", F.lit(-1)), allowMissingColumns=True)
+    order = [*_MEETING, F.desc("home"), F.array_min("visits")]
+    meetings = both.repartition(*_MEETING).sortWithinPartitions(*order)
+    return map_batches(meetings, partial(_meet, count=count), _match_schema(queries))
 
 
 def rank_matches(matches: DataFrame, count: int) -> DataFrame:
@@ -112,31 +149,98 @@ def _match_schema(queries: DataFrame) -> str:
     return f"query {query_type}, similar_name string, score double"
 
 
-def _best_matches(queries: pa.Table, block: pa.Table, count: int) -> pa.Table:
-    """The best `count` candidates of a block for each query, or one more."""
-    asking, found, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    if block.num_rows:
-        units = unit_rows(unpack(block["vector"]))
-        name_order = pc.rank(block["name"].combine_chunks()).to_numpy() / (block.num_rows + 1)
-        keep = min(count + 1, block.num_rows)
-        for start in range(0, queries.num_rows, CHUNK_ROWS // 4):
-            part = queries.slice(start, CHUNK_ROWS // 4)
-            cosines = unit_rows(unpack(part["vector"])) @ units.T
-            cost = name_order - np.rint(cosines * 10**_SCORE_DECIMALS)
-            if "tags" in block.column_names:
-                cost[~_share_a_tag(part["tags"], block["tags"])] = np.inf
-            if "barred" in part.column_names:
-                cost[_places_of(part["barred"], block["name"])] = np.inf
-            rows = np.repeat(np.arange(part.num_rows), keep)
-            columns = np.argpartition(cost, keep - 1, axis=1)[:, :keep].ravel()
-            allowed = np.isfinite(cost[rows, columns])
-            asking.append(start + rows[allowed])
-            found.append(columns[allowed])
-            scores.append(cosines[rows, columns][allowed])
-    askers = queries.select(["query", "name"]).take(np.concatenate(asking))
-    names = block["name"].take(np.concatenate(found))
-    matches = {"query": askers["query"], "similar_name": names, "score": np.concatenate(scores)}
-    return pa.table(matches).filter(pc.not_equal(askers["name"], names))
+def _meet(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Put each meeting's candidates on a shelf, home by home, and stream its queries past them."""
+    folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None
+    for _, meeting in groupby(_stretches(batches), lambda stretch: stretch[0]):
+        with SpooledTemporaryFile(_SHELF_BYTES, dir=folder) as shelf:
+            places = defaultdict(list)
+            for home, stretches in groupby(meeting, lambda stretch: stretch[1]):
+                rows = (stretch[2] for stretch in stretches)
+                if home >= 0:
+                    for block in in_chunks(rows, CHUNK_ROWS):
+                        labels = block.select(sorted({"name", "tags"} & {*block.column_names}))
+                        places[home].append(shelf.tell())
+                        # A slice would be pickled with all of the batch that it was cut from.
+                        pickle.dump((labels.take(np.arange(len(block))), _expanded(block)), shelf)
+                    continue
+                for asked in in_chunks(rows, 2 * CHUNK_ROWS):
+                    units = unit_rows(_expanded(asked).astype(np.float64))
+                    yield from _best_matches(asked, units, _visited(asked, shelf, places), count)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, int, pa.RecordBatch]]:
+    """Sorted batches cut wherever the meeting or the home changes, each part with those two."""
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy() for name in (*_MEETING, "home")])
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for start, stop in pairwise([0, *changes, len(batch)]):
+            *meeting, home = keys[start].tolist()
+            yield meeting, home, batch.slice(start, stop - start)
+
+
+def _expanded(rows: pa.Table) -> np.ndarray:
+    data = b"".join(map(decompress, rows["compressed"].to_pylist()))
+    return np.frombuffer(data, np.float32).reshape(rows.num_rows, -1)
+
+
+def _visited(queries: pa.Table, shelf: IO[bytes], places: dict[int, list]) -> Iterator[Piece]:
+    visits = queries["visits"].combine_chunks()
+    homes, visitors = pc.list_flatten(visits).to_numpy(), pc.list_parent_indices(visits).to_numpy()
+    for home in np.unique(homes).tolist():
+        for place in places[home]:
+            shelf.seek(place)
+            block, vectors = pickle.load(shelf)
+            yield visitors[homes == home], block, vectors.astype(np.float64)
+
+
+def _best_matches(
+    queries: pa.Table, units: np.ndarray, pieces: Iterable[Piece], count: int
+) -> list[pa.RecordBatch]:
+    """The best `count` candidates of all pieces for each query, or one more."""
+    found, waiting = [], 0
+    for piece in pieces:
+        for matches in _piece_matches(queries, units, piece, count + 1):
+            found.append(matches)
+            waiting += matches.num_rows
+        if waiting > 8 * (count + 1) * queries.num_rows:
+            found, waiting = [_leading(pa.concat_tables(found), count + 1)], 0
+    if not found:
+        return []
+    best = _leading(pa.concat_tables(found), count + 1)
+    return best.set_column(0, "query", queries["query"].take(best["row"])).to_batches()
+
+
+def _piece_matches(
+    queries: pa.Table, units: np.ndarray, piece: Piece, count: int
+) -> Iterator[pa.Table]:
+    visitors, block, vectors = piece
+    offered, names = unit_rows(vectors), block["name"].combine_chunks()
+    name_order, keep = pc.rank(names).to_numpy() / (len(names) + 1), min(count, len(names))
+    for start in range(0, len(visitors), CHUNK_ROWS // 4):
+        part = visitors[start : start + CHUNK_ROWS // 4]
+        cosines = units[part] @ offered.T
+        cost = name_order - np.rint(cosines * 10**_SCORE_DECIMALS)
+        if "tags" in block.column_names:
+            cost[~_share_a_tag(queries["tags"].take(part), block["tags"])] = np.inf
+        if "barred" in queries.column_names:
+            cost[_places_of(queries["barred"].take(part), block["name"])] = np.inf
+        rows = np.repeat(np.arange(len(part)), keep)
+        columns = np.argpartition(cost, keep - 1, axis=1)[:, :keep].ravel()
+        allowed = np.isfinite(cost[rows, columns])
+        rows, columns = rows[allowed], columns[allowed]
+        matches = [part[rows], names.take(columns), cosines[rows, columns]]
+        is_other = pc.not_equal(queries["name"].take(matches[0]), matches[1])
+        yield pa.table(matches, ["row", "similar_name", "score"]).filter(is_other)
+
+
+def _leading(matches: pa.Table, count: int) -> pa.Table:
+    """The first `count` matches of each `row`, in the order of `rank_matches`."""
+    cost = 0 - np.rint(matches["score"].to_numpy() * 10**_SCORE_DECIMALS)
+    keys = [(name, "ascending") for name in ("row", "cost", "similar_name")]
+    order = pc.sort_indices(matches.append_column("cost", [cost]).combine_chunks(), keys).to_numpy()
+    rows = matches["row"].to_numpy()[order]
+    return matches.take(order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count])
 
 
 def _places_of(lists: pa.ChunkedArray, names: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
