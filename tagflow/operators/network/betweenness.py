@@ -1,25 +1,42 @@
 """Which tags lie on the shortest chains between others.
 
-This is Brandes' algorithm from many sources at once. A tag carries a packed vector with one value
-per source, so a link is followed once per distance instead of once per source. A level has a row
-for each tag at that distance from some source, and its `paths` count the shortest chains from each
-such source and are 0 for the others.
+This is Brandes' algorithm from many sources at once, over blocks of tags that are close in the
+network. A block's level is a matrix with a row per tag and a column per source. It counts the
+shortest chains to the tags at that distance, and is 0 for the others.
+
+Links inside a block are followed where it lies. Those between two blocks form stars around their
+ends with more links, and a star travels as one row: the sum over its tags on the sending side.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
-from tagflow.functions.matrices import in_chunks, pack, unpack
-from tagflow.operators.network.graph import Network
-from tagflow.operators.vectors.sums import Terms, sum_vectors
+from tagflow.functions.compression import compress, decompress
+from tagflow.functions.worker_memory import map_batches
+from tagflow.operators.network.graph import TAGS_PER_BLOCK, Network
+from tagflow.schemas import BYTES, DOUBLE, INT, columns
 from tagflow.sources.scratch import Scratch, materialize, read_together, write_scratch
 
 # A tag's vector has this many values at most; more sources are searched one group after another.
 _SOURCES_AT_ONCE = 1_024
+_BLOCKS_PER_TASK = 16
+
+# What a `peer` sends to a `block`. To itself it sends its whole matrix, and its tags' `sums`.
+_MESSAGES = columns(block=INT, peer=INT, values=BYTES, sums=ArrayType(DOUBLE))
+_ROUTE, _SENT, _HELD = range(3)
+
+# From a block's tag numbers, what has arrived and what it holds: its next matrix and sums.
+Step = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | None]]
 
 
 def sources_needed(tags: int, tolerance: float, risk: float) -> int:
@@ -36,74 +53,146 @@ def bridge_tags(network: Network, tolerance: float = 0.05, risk: float = 0.01) -
     The `sources_needed` are drawn by hash: about 3,800 for a million tags. The result is exact if
     there are no more tags than that.
     """
-    # Levels are mostly zeros, so their size on disk is no guide to whether they can be broadcast.
-    links = materialize(network.link_lists().select("tag", "others")).hint("merge")
     size, sources = network.size, sources_needed(network.size, tolerance, risk)
-    drawn = network.tags.select("tag").orderBy(F.xxhash64("tag"), "tag").limit(sources).toArrow()
-
-    @F.arrow_udf("double")
-    def dependency(paths: pa.Array, onward: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", _values(paths), _values(onward)))
+    if size < 3:
+        return network.tags.select("tag", "degree", F.lit(0.0).alias("betweenness"))
+    tags = network.numbered()
+    routes = materialize(_routes(network, tags))
+    drawn = tags.orderBy(F.xxhash64("tag"), "tag").limit(sources).select("number").toArrow()
+    numbers = np.sort(drawn["number"].to_numpy())
 
     sums: list[Scratch] = []
-    for group in in_chunks(drawn.to_batches(), _SOURCES_AT_ONCE):
-        start = group.append_column("paths", pack(np.eye(group.num_rows)))
-        levels = _count_paths(links, links.sparkSession.createDataFrame(start).coalesce(1))
-        if traced := _trace_back(links, levels):
-            passed = read_together(traced).where(F.isnotnull("onward")).groupBy("tag")
-            total = F.sum(dependency("paths", "onward")).alias("sum")
-            sums.append(write_scratch(passed.agg(total)))
+    for group in np.split(numbers, range(_SOURCES_AT_ONCE, sources, _SOURCES_AT_ONCE)):
+        search = _Search(routes, size, group)
+        if traced := search.trace_back(search.count_paths()):
+            passed = read_together(traced).select("block", F.posexplode("sums"))
+            number = F.col("block").cast("long") * TAGS_PER_BLOCK + F.col("pos")
+            total = passed.groupBy(number.alias("number")).agg(F.sum("col").alias("sum"))
+            sums.append(write_scratch(total))
         for level in traced:
             level.discard()
-    if not sums:
-        return network.tags.select("tag", "degree", F.lit(0.0).alias("betweenness"))
     share = F.least(F.sum("sum") * (size / sources / (size - 1) / (size - 2)), F.lit(1.0))
-    estimates = read_together(sums).groupBy("tag").agg(share.alias("betweenness"))
-    return network.tags.select("tag", "degree").join(estimates, "tag", "left").fillna(0.0)
+    estimates = read_together(sums).groupBy("number").agg(share.alias("betweenness"))
+    return tags.join(estimates, "number", "left").select("tag", "degree", "betweenness").fillna(0.0)
 
 
-def _count_paths(links: DataFrame, start: DataFrame) -> list[Scratch]:
-    """The levels of a breadth-first search from each source."""
+def _routes(network: Network, tags: DataFrame) -> DataFrame:
+    """Per `block` and `peer`, the `slots` of the block's tags with the `centres` of their stars.
 
-    def terms(chunk: pa.Table) -> Terms:
-        paths = _values(chunk["paths"])
-        cancels = chunk["reached"].to_numpy()[:, None] & (paths > 0)
-        return Terms.listed(np.where(cancels, -np.inf, paths), chunk["others"])
-
-    levels = [write_scratch(start)]
-    while levels[-1].count:
-        # A neighbour was reached in one of the last two levels or not at all. If it was, it sends
-        # itself minus infinity, which cancels whatever arrives now.
-        reached = read_together(levels[-2:]).select("paths", F.array("tag"), F.lit(True))
-        sent = levels[-1].rows.join(links, "tag").select("paths", "others", F.lit(False))
-        rows = sent.union(reached).toDF("paths", "others", "reached")
-        arrived = sum_vectors(rows, terms, finish=lambda totals: np.maximum(totals, 0))
-        levels.append(write_scratch(arrived.drop("members").toDF("tag", "paths")))
-    return levels[:-1]
-
-
-def _trace_back(links: DataFrame, levels: list[Scratch]) -> list[Scratch]:
-    """The inner levels with `onward`: per chain that arrives, its share in those that go on.
-
-    It is null for a tag through which none goes on.
+    Inside a block, the centre is the slot at the other end of the link.
     """
-
-    def terms(chunk: pa.Table) -> Terms:
-        paths = _values(chunk["paths"])
-        onward = _values(chunk["onward"].fill_null(bytes(paths[0].nbytes)))
-        shares = np.where(paths > 0, 1 / np.maximum(paths, 1) + onward, 0)
-        return Terms.listed(shares, chunk["others"])
-
-    traced: list[Scratch] = []
-    farther = levels[-1].rows.withColumn("onward", F.lit(None).cast("binary"))
-    for level in reversed(levels[1:-1]):
-        returned = sum_vectors(farther.join(links, "tag"), terms)
-        onward = returned.drop("members").toDF("tag", "onward").hint("merge")
-        traced.append(write_scratch(level.rows.join(onward, "tag", "left")))
-        farther = traced[-1].rows
-        level.discard()
-    return traced
-
-
-def _values(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return unpack(packed, np.float64)
+    links = network.between(tags.select("tag", F.struct("degree", "number").alias("group")))
+    own, other = F.col("group.number"), F.col("other_group.number")
+    block, peer = (F.floor(number / TAGS_PER_BLOCK).cast(INT) for number in (own, other))
+    larger = F.greatest("group", "other_group")["number"]
+    centre = F.when(block == peer, other % TAGS_PER_BLOCK).otherwise(larger)
+    ends = F.struct((own % TAGS_PER_BLOCK).cast(INT).alias("slot"), centre.alias("centre"))
+    listed = links.groupBy(block.alias("block"), peer.alias("peer")).agg(
+        F.sort_array(F.collect_set(ends)).alias("ends")
+    )
+    routes = listed.select("block", "peer", "ends.slot", "ends.centre", F.lit(_ROUTE))
+    return routes.toDF("block", "peer", "slots", "centres", "kind")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A breadth-first search from each of some numbered tags, in a network of `size` tags."""
+
+    routes: DataFrame
+    size: int
+    sources: np.ndarray
+
+    def count_paths(self) -> list[Scratch]:
+        """The levels, each with its messages to the next."""
+        levels = [self._exchange(partial(_start, self.sources), [], [])]
+        while levels[-1].count:
+            # A neighbour was reached in one of the last two levels or not at all.
+            levels.append(self._exchange(_advance, levels[-1:], levels[-2:]))
+        return levels[:-1]
+
+    def trace_back(self, levels: list[Scratch]) -> list[Scratch]:
+        """Per level but the first, the `sums` of its tags' shares in the chains that go on."""
+        traced: list[Scratch] = []
+        for level in reversed(levels[1:]):
+            traced.append(self._exchange(_retreat, traced[-1:], [level]))
+            level.discard()
+        return traced
+
+    def _exchange(self, step: Step, sent: list[Scratch], held: list[Scratch]) -> Scratch:
+        rows = self.routes
+        for kind, parts in ((_SENT, sent), (_HELD, held)):
+            if parts:
+                added = read_together(parts).drop("sums").withColumn("kind", F.lit(kind))
+                added = added.where("block = peer") if kind == _HELD else added
+                rows = rows.unionByName(added, allowMissingColumns=True)
+        # Levels are mostly zeros, so their size on disk is no guide to how many tasks they need.
+        blocks = math.ceil(self.size / TAGS_PER_BLOCK)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(blocks, cores * math.ceil(blocks / cores / _BLOCKS_PER_TASK))
+        dealt = rows.repartitionById(tasks, "block").sortWithinPartitions("block", "peer", "kind")
+        shape = min(self.size, TAGS_PER_BLOCK), len(self.sources)
+        return write_scratch(map_batches(dealt, partial(_step_blocks, step, shape), _MESSAGES))
+
+
+def _start(sources: np.ndarray, numbers: np.ndarray, *_: np.ndarray) -> tuple[np.ndarray, None]:
+    return (numbers[:, None] == sources).astype(np.float64), None
+
+
+def _advance(_: np.ndarray, arrived: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, None]:
+    np.putmask(arrived, reached > 0, 0)
+    return arrived, None
+
+
+def _retreat(_: np.ndarray, onward: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`onward` is, per chain that arrives at a tag, its share in those that go on."""
+    shares, reached = np.zeros_like(paths), np.flatnonzero(paths > 0)
+    shares.ravel()[reached] = 1 / paths.take(reached) + onward.take(reached)
+    return shares, np.einsum("ij,ij->i", paths, onward)
+
+
+def _step_blocks(
+    step: Step, shape: tuple[int, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add up each block's messages as they stream past, take its step, and send the result on."""
+    schema, (height, width) = to_arrow_schema(_MESSAGES), shape
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for block, given in groupby(rows, lambda row: row["block"].as_py()):
+        routes, arrived, held = {}, np.zeros(shape), np.zeros(shape)
+        for row in given:
+            peer, kind = row["peer"].as_py(), row["kind"].as_py()
+            if kind == _ROUTE:
+                slots, centres = (np.array(row[name].values) for name in ("slots", "centres"))
+                stars = centres if peer == block else np.unique(centres, return_inverse=True)[1]
+                routes[peer] = slots, stars, height if peer == block else stars.max() + 1
+            elif kind == _HELD:
+                _fill(held, row["values"].as_py())
+            else:
+                slots, stars, count = routes[peer]
+                _add(arrived, slots, _fill(np.zeros((count, width)), row["values"].as_py()), stars)
+        matrix, sums = step(block * height + np.arange(height), arrived, held)
+        is_live = matrix.any(axis=1)
+        if is_live.any():
+            yield pa.record_batch([[block], [block], [_sparse(matrix)], [sums]], schema=schema)
+        for peer, (slots, stars, count) in routes.items():
+            if peer != block and (sending := is_live[slots]).any():
+                message = np.zeros((count, width))
+                _add(message, stars[sending], matrix, slots[sending])
+                yield pa.record_batch([[peer], [block], [_sparse(message)], [None]], schema=schema)
+
+
+def _add(totals: np.ndarray, targets: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> None:
+    for target, row in zip(targets.tolist(), rows.tolist()):
+        total = totals[target]
+        total += matrix[row]
+
+
+def _sparse(matrix: np.ndarray) -> bytes:
+    """The values that are not 0, and then a bit per place that tells where they belong."""
+    filled = matrix != 0
+    return compress(matrix[filled].tobytes() + np.packbits(filled).tobytes())
+
+
+def _fill(matrix: np.ndarray, sparse: bytes) -> np.ndarray:
+    values, bits = np.split(np.frombuffer(decompress(sparse), np.uint8), [-matrix.size // 8])
+    matrix.ravel()[np.unpackbits(bits, count=matrix.size).view(bool)] = values.view(np.float64)
+    return matrix

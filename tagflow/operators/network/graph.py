@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.skew import HotKeys
+from tagflow.operators.skew import HotKeys, number_rows
 from tagflow.sources.scratch import materialize, write_scratch
 
 LINKS_PER_SALT = 50_000
+TAGS_PER_BLOCK = 2_048
 _LINKS_PER_LIST = 1_000
 
 
@@ -66,6 +67,23 @@ class Network:
         """Each row of `values` once per link of its `tag`, with the link's `other` and `weight`."""
         return self.attach(self.links, values)
 
+    def numbered(self) -> DataFrame:
+        """Each `tag` with its `degree`, `strength` and a `number` from 0 that is near its family's.
+
+        A tag follows its closest partner, and that one its own, towards two that chose each other.
+        Tags that end at the same two are a family. No result depends on how good the families are.
+        """
+        closeness = F.struct(F.try_divide("weight", F.sqrt("strength")), "tag")
+        chosen = self.send(self.tags).groupBy("other").agg(F.max(closeness)["tag"])
+        closest = materialize(chosen.toDF("at", "next"))
+        walk = closest.toDF("tag", "at")
+        for _ in range(2):
+            walk = walk.join(closest, "at").select("tag", "at", "next").toDF("tag", "last", "at")
+        place = F.struct(F.least("last", "at").alias("family"), "tag").alias("place")
+        placed = materialize(self.tags.join(walk.select("tag", place), "tag"))
+        numbered = number_rows(placed, [], "place", "number").drop("place")
+        return materialize(numbered.withColumn("number", F.col("number") - 1))
+
     def link_lists(self) -> DataFrame:
         """Each tag's links as lists of `others` and `weights`; a hub has several such rows."""
         part = F.pmod(F.xxhash64("other"), F.ceil(F.col("degree") / _LINKS_PER_LIST))
