@@ -22,7 +22,7 @@ from tagflow.sources.run_log import RunLog
 from tagflow.streaming.follower import Clock, LogFollower, utc_now
 from tagflow.streaming.hashes import StoredHashes
 from tagflow.streaming.sinks import DEFAULT_LAG, for_each_batch, merge_updates, until_retraction
-from tagflow.streaming.state import signed_changes
+from tagflow.streaming.state import STATE_BUCKETS, signed_changes
 
 
 def _changed_winners(log: DataFrame) -> DataFrame:
@@ -110,4 +110,5 @@ def stream_embedding_merge(
     if not RunLog.behind(log):
         return until_retraction(log, clean_rows, apply, warehouse, "embedding_stream", lag, side)
     added = signed_changes(log).where(F.col(SIGN) > 0)
-    return for_each_batch(added, apply, warehouse.state_path("embedding_follower"), lag, side)
+    checkpoint = warehouse.state_path(f"embedding_follower_{STATE_BUCKETS}")
+    return for_each_batch(added, apply, checkpoint, lag, side)

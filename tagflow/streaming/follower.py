@@ -39,7 +39,7 @@ from tagflow.streaming.sinks import (
     run_to_end,
     when_ended,
 )
-from tagflow.streaming.state import signed_changes
+from tagflow.streaming.state import STATE_BUCKETS, signed_changes
 
 Clock = Callable[[], datetime]
 
@@ -126,9 +126,11 @@ class LogFollower:
             raise RuntimeError(f"a stream already maintains tables in {self.warehouse.location}")
         found = {name: table.last_batch() for name, table in self.tables.items()}
         start = {"log": log and log.folder.uri, "measure": self.measure, "found": found}
+        start["buckets"] = STATE_BUCKETS
         # Without a stored log to read again, metrics cannot begin in the middle of a stream.
         if (
             earlier
+            and earlier.get("buckets") == STATE_BUCKETS
             and (earlier["log"], earlier["found"].keys()) == (start["log"], found.keys())
             and (log or earlier["measure"] == self.measure)
             and all(_holds(earlier, self.warehouse, table) for table in self.tables)

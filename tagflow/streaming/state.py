@@ -1,11 +1,14 @@
 """What streams remember of each artist, in Spark's state store.
 
-A batch looks up the artists that it names and no others. Keyed state has no partial aggregation, so
-each task first cuts its own rows down to those that can matter, and a hot artist arrives thinned.
+Handing a key to Python costs as much as a hundred rows, so artists share keys, their buckets. A
+batch looks up the buckets that it names and no others, and decodes only its own artists' rows.
+Keyed state has no partial aggregation, so each task first cuts its own rows down to those that can
+matter, and a hot artist arrives thinned.
 Rows pass through the state as JSON objects whose values are in the order of their precedence.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tagflow.functions.compression import compress, decompress
 from tagflow.functions.json_text import parsed_once
 from tagflow.functions.matrices import in_chunks
 from tagflow.operators.cleaning import (
@@ -31,6 +35,9 @@ from tagflow.operators.differences import SIGN
 from tagflow.schemas import ARTISTS_CLEAN, LONG, columns
 from tagflow.sources.run_log import POSITION, RESETS
 
+# A checkpoint is valid only for the number that it was written with.
+STATE_BUCKETS = 4_096
+
 _CHUNK_ROWS = 32_768
 
 # A worker hands states back only along with output. So a key without news yields an empty row, or
@@ -52,11 +59,12 @@ def signed_changes(log: DataFrame, through: str = "source") -> DataFrame:
     best = contenders.mapInArrow(
         partial(_thinned, keys=("artist_key", POSITION, RESETS)), contenders.schema
     )
-    offers = best.select("artist_key", _as_json(best.columns[1:]).alias("offer"))
-    changes = offers.groupBy("artist_key").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("artist_key"), F.lit(STATE_BUCKETS)).alias("bucket")
+    offers = best.select(bucket, _as_json(best.columns).alias("offer"))
+    changes = offers.groupBy("bucket").applyInPandasWithState(
         follow_winner,
         f"{SIGN} int, row string",
-        "held string",
+        "held binary",
         "update",
         GroupStateTimeout.NoTimeout,
     )
@@ -69,30 +77,50 @@ def signed_changes(log: DataFrame, through: str = "source") -> DataFrame:
 def follow_winner(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take in one artist's offers, and yield its old and new winner if they differ or were reset.
+    """Take in a key's offers, and yield the old and new winners that differ or were reset.
 
-    The state is the position of the last reset and the rows that can still win: the winner, and any
-    weaker row from a later position, which a reset that is still on its way would leave standing.
+    An offer is for the artist of its `artist_key` or, if it has none, for that of the key itself.
     """
-    floor, held = json.loads(state.get[0]) if state.exists else (0, [])
-    old_floor, old = floor, [row for _, row in held[:1]]
+    stored = json.loads(decompress(state.get[0])) if state.exists else {}
+    before, after = {}, {}
     for frame in frames:
-        for row in map(json.loads, frame["offer"].tolist()):
-            position = row.pop(POSITION)
-            floor = max(floor, position * row.pop(RESETS))
-            if row["listeners"] is not None:
-                held.append((position, row))
-        ranked, held = sorted(held, key=lambda e: (_rank(e[1]), e[0]), reverse=True), []
-        for position, row in ranked:
-            if position >= floor and (not held or position > held[-1][0]):
-                held.append((position, row))
-    state.update((json.dumps([floor, held], ensure_ascii=False),))
-    new = [row for _, row in held[:1]]
-    if new != old or floor != old_floor:
-        signs = [-1] * len(old) + [1] * len(new)
-        yield pd.DataFrame({SIGN: signs, "row": [json.dumps(row) for row in old + new]})
-    else:
-        yield _NO_CHANGE
+        offered = defaultdict(list)
+        for row in json.loads(f"[{','.join(frame['offer'].tolist())}]"):
+            offered[row.pop("artist_key", key[0])].append(row)
+        for artist, rows in offered.items():
+            if artist not in before:
+                before[artist] = after[artist] = json.loads(stored.get(artist, "[0, []]"))
+            after[artist] = _standing(*after[artist], rows)
+    changes = []
+    for artist, (floor, held) in after.items():
+        if after[artist] == before[artist]:
+            continue
+        stored[artist] = json.dumps(after[artist])
+        old_floor, old_held = before[artist]
+        old, new = ([row for _, row in rows[:1]] for rows in (old_held, held))
+        if new != old or floor != old_floor:
+            changes += zip([-1] * len(old) + [1] * len(new), map(json.dumps, old + new))
+    if after != before:
+        state.update((compress(json.dumps(stored).encode()),))
+    yield pd.DataFrame(changes, columns=_NO_CHANGE.columns) if changes else _NO_CHANGE
+
+
+def _standing(floor: int, held: list[list], offers: list[dict]) -> list:
+    """An artist's state after some offers.
+
+    It is the position of the last reset and the rows that can still win: the winner, and any
+    weaker row from a later position, which a reset that is still on its way would leave standing.
+    """
+    entries, held = list(held), []
+    for row in offers:
+        position = row.pop(POSITION)
+        floor = max(floor, position * row.pop(RESETS))
+        if row["listeners"] is not None:
+            entries.append([position, row])
+    for position, row in sorted(entries, key=lambda e: (_rank(e[1]), e[0]), reverse=True):
+        if position >= floor and (not held or position > held[-1][0]):
+            held.append([position, row])
+    return [floor, held]
 
 
 def _contenders(rows: DataFrame, through: str, *carried: str) -> DataFrame:
