@@ -34,11 +34,23 @@ def pack(matrix: np.ndarray) -> pa.Array:
 
 def unpack(rows: Iterable, dtype: type = np.float32) -> np.ndarray:
     """One or more packed vectors of equal length as a matrix in double precision."""
-    packed = rows.to_pylist() if isinstance(rows, pa.Array | pa.ChunkedArray) else list(rows)
+    if isinstance(rows, pa.Array | pa.ChunkedArray):
+        parts = rows.chunks if isinstance(rows, pa.ChunkedArray) else [rows]
+        views = [np.frombuffer(_end_to_end(part), dtype) for part in parts if len(part)]
+        return np.concatenate(views, dtype=np.float64).reshape(len(rows), -1)
+    packed = list(rows)
     values = np.frombuffer(b"".join(packed), dtype)
     return values.reshape(len(packed), -1).astype(np.float64, copy=False)
 
 
+def _end_to_end(values: pa.Array) -> pa.Buffer:
+    """The bytes of all values where they lie, without a copy."""
+    _, offsets, data = values.buffers()
+    width = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    bounds = np.frombuffer(offsets, width, values.offset + len(values) + 1)
+    return data[int(bounds[values.offset]) : int(bounds[-1])]
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as a list of single-precision values."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

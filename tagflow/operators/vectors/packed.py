@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagflow.config import EMBEDDING_DIMS
 from tagflow.functions.matrices import as_lists, pack, unit_rows, unpack
+from tagflow.functions.worker_memory import map_batches
 from tagflow.schemas import VECTOR
 
 CHUNK_ROWS = 2_048
@@ -34,7 +35,7 @@ def usable_vectors(
             yield pa.record_batch({"name": batch[0].filter(usable), "vector": pack(matrix[usable])})
 
     sized = rows.where(F.array_size(vector) == dims).select(name, vector)
-    return sized.mapInArrow(keep_usable, "name string, vector binary")
+    return map_batches(sized, keep_usable, "name string, vector binary")
 
 
 def sample_vectors(vectors: DataFrame, count: int, seed: int = 0) -> np.ndarray:
