@@ -37,6 +37,7 @@ from tagflow.streaming.sinks import (
     for_each_batch,
     merge_updates,
     run_to_end,
+    state_on_disk,
     when_ended,
 )
 from tagflow.streaming.state import STATE_BUCKETS, signed_changes
@@ -245,7 +246,8 @@ class _Run:
         moved = pair_differences(changes).withColumn("serial", F.lit(serial).cast(LONG))
         self.differences.append(moved, name)
         if self.differences.has_batch(name):
-            self.totals.drain()
+            with state_on_disk(self.spark):
+                self.totals.drain()
         if not self._wrote_last(pairs):
             pairs.replace(empty_table(self.spark, pairs.schema), name)
 

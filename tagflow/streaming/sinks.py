@@ -1,16 +1,17 @@
 """Running a stream into stored tables, so that a restart neither loses nor repeats a batch."""
 
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from threading import Thread
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagflow.plans.warehouse import Warehouse
+from tagflow.session import RECOMMENDED_SETTINGS
 from tagflow.sources.folders import Folder
 from tagflow.sources.journal import Journal
 from tagflow.sources.run_log import POSITION, RESETS, RunLog
@@ -19,6 +20,12 @@ from tagflow.sources.stored import AppendLog, KeyedTable
 DEFAULT_LAG = "1 hour"
 
 _FEED_POLL = "200 milliseconds"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK = {
+    **{name: value for name, value in RECOMMENDED_SETTINGS.items() if _STATE_STORE in name},
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+}
 
 Apply = Callable[[DataFrame, str], object]
 
@@ -92,6 +99,24 @@ def for_each_batch(
     return query
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have new streams keep their state in RocksDB, unless the session has chosen a store.
+
+    Spark's default store holds two versions of every key on the executors' heaps. A stream that
+    has a checkpoint stays with the store that it began with.
+    """
+    is_chosen = spark.conf.get(f"{_STATE_STORE}.providerClass", None) is not None
+    added = [] if is_chosen else [name for name in _ON_DISK if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, _ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def when_ended(query: StreamingQuery, tidy_up: Callable[[], None]) -> None:
     """Have something done once a stream has ended. Its errors are for whoever started it."""
 
