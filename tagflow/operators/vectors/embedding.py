@@ -16,12 +16,16 @@ from tagflow.config import EMBEDDING_DIMS
 from tagflow.functions.matrices import as_lists, unit_rows
 from tagflow.functions.text import bio_hash, has_text
 from tagflow.functions.times import instant
+from tagflow.functions.worker_memory import then_release
 from tagflow.schemas import VECTOR
 
 # Takes a batch of texts and returns one vector for each. It is pickled and called inside tasks, so
 # a large model should be loaded on the first call and kept.
 Encoder = Callable[[Sequence[str]], ArrayLike]
 
+# A vector is far larger than a short text, so a bound on the bytes of a batch is not enough.
+TEXTS_PER_CALL = 1_024
+
 _WORD = re.compile(r"\w+")
 
 
@@ -47,9 +51,9 @@ def embed_text(
 ) -> Column:
     """The vector of a non-null text. The job fails unless it has `dims` finite values."""
 
-    @F.arrow_udf(VECTOR)
-    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+    def vectors(batch: pa.Array) -> Iterator[pa.Array]:
+        for start in range(0, len(batch), TEXTS_PER_CALL):
+            texts = batch.slice(start, TEXTS_PER_CALL)
             matrix = np.asarray(encoder(texts.to_pylist()), np.float32)
             if matrix.shape != (len(texts), dims) or not np.isfinite(matrix).all():
                 raise ValueError(
@@ -58,6 +62,10 @@ def embed_text(
                 )
             yield as_lists(matrix)
 
+    @F.arrow_udf(VECTOR)
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(chain.from_iterable(map(vectors, batches)))
+
     return embed(text)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagflow.config import EMBEDDING_DIMS
 from tagflow.functions.matrices import as_lists
+from tagflow.functions.worker_memory import limit_batches, then_release
 from tagflow.operators.skew import ROWS_PER_SALT, HotKeys, prefilter
 from tagflow.operators.vectors.embedding import (
     Encoder,
@@ -32,6 +33,7 @@ def vector_provenance(stored: DataFrame, log: DataFrame, encoder: Encoder) -> Da
     encoder sees each distinct text once. Vectors are compared by the projections and tolerance of
     a fingerprint, so no whole one is shuffled.
     """
+    limit_batches(stored.sparkSession)
     hashed = stored.fillna({"bio_hash": ""})
     wanted = write_scratch(hashed.groupBy("bio_hash").count())
     hashes = wanted.rows.select("bio_hash")
@@ -58,13 +60,15 @@ def vector_provenance(stored: DataFrame, log: DataFrame, encoder: Encoder) -> Da
 def _projected(vector: Column) -> Column:
     """A null vector is projected to zeros."""
 
+    def of_batch(lists: pa.Array) -> pa.Array:
+        matrix = np.zeros((len(lists), EMBEDDING_DIMS), np.float32)
+        filled = lists.is_valid().to_numpy(zero_copy_only=False)
+        matrix[filled] = lists.flatten().to_numpy().reshape(-1, EMBEDDING_DIMS)
+        return as_lists(project(matrix).astype(np.float32))
+
     @F.arrow_udf(VECTOR)
     def projected(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            matrix = np.zeros((len(lists), EMBEDDING_DIMS), np.float32)
-            filled = lists.is_valid().to_numpy(zero_copy_only=False)
-            matrix[filled] = lists.flatten().to_numpy().reshape(-1, EMBEDDING_DIMS)
-            yield as_lists(project(matrix).astype(np.float32))
+        return then_release(map(of_batch, batches))
 
     return projected(vector)
 

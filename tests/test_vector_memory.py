@@ -4,9 +4,14 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import pack, unpack
+from tagflow.operators.cleaning import artists_clean
+from tagflow.operators.vectors.embedding import embed_biographies, hashed_words
+from tagflow.operators.vectors.provenance import vector_provenance
+from tests.rows import sighting, table, tuples
 
 
 def one_task_of_vectors(spark, count):
@@ -22,3 +27,24 @@ def test_unpacking_makes_no_copy_but_the_matrix():
     unpacked, (_, peak) = unpack(rows), tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert np.array_equal(unpacked, matrix) and peak < 1.1 * unpacked.nbytes
+
+
+@pytest.fixture
+def many_biographies(spark):
+    return table(spark, [sighting(f"n{n}", bio_summary=f"act {n}") for n in range(1_500)])
+
+
+@pytest.fixture
+def small_encoder():
+    def encode(texts):
+        if len(texts) > 1_024:
+            raise MemoryError(f"{len(texts)} texts at once")
+        return hashed_words(texts)
+
+    return encode
+
+
+def test_provenance_embeds_a_slice_at_a_time(many_biographies, small_encoder):
+    stored = embed_biographies(artists_clean(many_biographies))
+    verdicts = vector_provenance(stored, many_biographies, small_encoder)
+    assert tuples(verdicts.groupBy("verdict").count()) == [("reproduced", 1_500)]
