@@ -31,6 +31,7 @@ class TagSpace:
     tags: DataFrame
     vectors: Scratch
     network: Network
+    link_lists: DataFrame
 
     @classmethod
     def learn(cls, clean: DataFrame) -> "TagSpace":
@@ -47,8 +48,13 @@ class TagSpace:
         network = Network.of(pairs.groupBy("a", "b").agg(F.sum("weight")))
 
         pulls = F.transform("weights", lambda weight: weight / F.sqrt("strength")).alias("pulls")
-        to_itself = tags.select("tag", F.array("tag"), F.array(_OWN_PULL * F.sqrt("artists")))
-        links = materialize(network.link_lists().select("tag", "others", pulls).union(to_itself))
+        link_lists = materialize(network.link_lists())
+        linked = link_lists.select("tag", "block", "others", pulls)
+        homes = tags.join(linked.groupBy("tag").agg(F.min("block").alias("block")), "tag", "left")
+        own_pull = F.array(_OWN_PULL * F.sqrt("artists"))
+        block = F.coalesce("block", F.xxhash64("tag"))
+        to_itself = homes.select("tag", block, F.array("tag"), own_pull).toDF(*linked.columns)
+        links = linked.union(materialize(to_itself))
 
         def terms(chunk: pa.Table) -> Terms:
             if "total" in chunk.column_names:
@@ -57,17 +63,21 @@ class TagSpace:
                 vectors = _random_vectors(chunk["tag"].to_pylist())
             return Terms.listed(vectors, chunk["others"], chunk["pulls"])
 
-        mixed = sum_vectors(links, terms, finish=unit_rows)
+        def mix(senders: DataFrame) -> DataFrame:
+            """Most links of a block end in it, so its terms add up before they are shuffled."""
+            by_block = senders.repartition("block").sortWithinPartitions("block")
+            return sum_vectors(by_block, terms, finish=unit_rows)
+
+        mixed = mix(links)
         for _ in range(_DIFFUSION_STEPS - 1):
-            senders = links.join(mixed.withColumnRenamed("key", "tag"), "tag")
-            mixed = sum_vectors(senders, terms, finish=unit_rows)
+            mixed = mix(links.join(mixed.withColumnRenamed("key", "tag"), "tag"))
 
         @F.arrow_udf("binary")
         def single_precision(totals: pa.Array) -> pa.Array:
             return pack(unpack(totals, np.float64).astype(np.float32))
 
         vectors = mixed.select("key", single_precision("total")).toDF("name", "vector")
-        return cls(tags, write_scratch(vectors), network)
+        return cls(tags, write_scratch(vectors), network, link_lists)
 
     def listed(self) -> DataFrame:
         """Each `tag` with its `artists` and its `vector` as a list."""

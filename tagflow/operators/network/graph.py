@@ -85,11 +85,20 @@ class Network:
         return materialize(numbered.withColumn("number", F.col("number") - 1))
 
     def link_lists(self) -> DataFrame:
-        """Each tag's links as lists of `others` and `weights`; a hub has several such rows."""
-        part = F.pmod(F.xxhash64("other"), F.ceil(F.col("degree") / _LINKS_PER_LIST))
-        lists = self.send(self.tags).groupBy("tag", "strength", part)
+        """Each tag's links as lists of `others` and `weights`, in one row per `block`.
+
+        Both directions of a link lie in the block of its end with fewer links. So most tags are in
+        few blocks, and a hub is in each block once, however many partners it has there.
+        """
+        groups = self.numbered().select("tag", F.struct("degree", "number", "strength"))
+        links = self.between(groups.toDF("tag", "group"))
+        lower, higher = F.least("group", "other_group"), F.greatest("group", "other_group")
+        part = F.pmod(higher["number"], F.ceil(lower["degree"] / _LINKS_PER_LIST))
+        block = F.floor(lower["number"] / TAGS_PER_BLOCK) + part * self.size
+        lists = links.groupBy("tag", "group.strength", block.alias("block"))
         return lists.agg(F.collect_list(F.struct("other", "weight")).alias("links")).select(
             "tag",
+            "block",
             "strength",
             F.col("links.other").alias("others"),
             F.col("links.weight").alias("weights"),
