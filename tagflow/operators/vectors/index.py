@@ -37,6 +37,8 @@ _CELLS = columns(cell=INT, coarse=BYTES, fine=BYTES, candidates=LONG, recall=DOU
 _SHALLOW = 4
 _CALIBRATION_QUERIES = 256
 _CALIBRATION_NEIGHBOURS = 10
+# Digests of much-copied vectors are broadcast up to this number.
+_MAX_CROWDS = 250_000
 # A search skips the row groups of cells that it does not visit, so they are kept small.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
@@ -199,9 +201,20 @@ def all_neighbours(vectors: DataFrame, count: int = 10, recall: float = 0.9) ->
     be anyone's neighbour. Only those are indexed, while every vector is searched for.
     """
     everyone = write_scratch(vectors)
-    copies = everyone.rows.withColumn("digest", F.unhex(F.md5("vector")))
-    contenders = top_per_group(copies, ["digest"], ["name"], count + 1).select("name", "vector")
+    contenders = _first_copies(everyone.rows, count + 1).select("name", "vector")
     index = VectorIndex.build(contenders, scratch_folder(vectors.sparkSession).path)
     matches = index.search(everyone.rows.withColumn("query", F.col("name")), count, recall)
     everyone.discard()
     return matches
+
+
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors the first `count` by name. Only those with more copies are shuffled."""
+    copies = vectors.withColumn("digest", F.unhex(F.md5("vector")))
+    crowds = write_scratch(copies.groupBy("digest").count().where(F.col("count") > count))
+    if not crowds.count:
+        return vectors
+    if crowds.count > _MAX_CROWDS:
+        return top_per_group(copies, ["digest"], ["name"], count)
+    crowded, rare = (copies.join(F.broadcast(crowds.rows), "digest", h) for h in ("semi", "anti"))
+    return rare.unionByName(top_per_group(crowded, ["digest"], ["name"], count).drop("rank"))

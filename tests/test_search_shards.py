@@ -37,3 +37,14 @@ def test_a_query_travels_once_to_all_its_cells_in_a_shard(spark, monkeypatch):
     expected = [(f"{row:04}", f"{other:04}") for row, other in enumerate(best)]
     assert tuples(found, "query", "similar_name") == expected
     assert copies == [(240, 4)]
+
+
+def test_only_vectors_with_too_many_copies_are_ranked(spark, monkeypatch):
+    rank, ranked = index.top_per_group, []
+    monkeypatch.setattr(index, "top_per_group", lambda r, *o: ranked.append(r) or rank(r, *o))
+    vectors = packed(spark, np.eye(4, dtype=np.float32)[[0, 0, 1, 0, 1, 2, 0]])
+    for limit, shuffled in ((1, 4), (0, 7)):
+        monkeypatch.setattr(index, "_MAX_CROWDS", limit)
+        kept = tuples(index._first_copies(vectors, 2), "name")
+        assert kept == [(f"{row:04}",) for row in (0, 1, 2, 4, 5)]
+        assert ranked.pop().count() == shuffled
