@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import pack, unpack
 from tagflow.operators.cleaning import artists_clean
+from tagflow.operators.phrase_search import bio_vector_search
 from tagflow.operators.vectors.embedding import embed_biographies, hashed_words
 from tagflow.operators.vectors.provenance import vector_provenance
+from tagflow.schemas import SEARCH_REQUESTS
 from tests.rows import sighting, table, tuples
 
 
@@ -48,3 +50,9 @@ def test_provenance_embeds_a_slice_at_a_time(many_biographies, small_encoder):
     stored = embed_biographies(artists_clean(many_biographies))
     verdicts = vector_provenance(stored, many_biographies, small_encoder)
     assert tuples(verdicts.groupBy("verdict").count()) == [("reproduced", 1_500)]
+
+
+def test_a_phrase_search_embeds_a_slice_at_a_time(spark, many_biographies, small_encoder):
+    requests = table(spark, [{"request_id": 1, "phrase": "act 1499"}], SEARCH_REQUESTS)
+    found = bio_vector_search(artists_clean(many_biographies), requests, small_encoder)
+    assert dict(tuples(found, "artist_name", "score"))["n1499"] == pytest.approx(1)
