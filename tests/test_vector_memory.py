@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.matrices import pack, unpack
 from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.phrase_search import bio_vector_search
+from tagflow.operators.vectors import search
 from tagflow.operators.vectors.embedding import embed_biographies, hashed_words
 from tagflow.operators.vectors.provenance import vector_provenance
 from tagflow.schemas import SEARCH_REQUESTS
@@ -56,3 +57,12 @@ def test_a_phrase_search_embeds_a_slice_at_a_time(spark, many_biographies, small
     requests = table(spark, [{"request_id": 1, "phrase": "act 1499"}], SEARCH_REQUESTS)
     found = bio_vector_search(artists_clean(many_biographies), requests, small_encoder)
     assert dict(tuples(found, "artist_name", "score"))["n1499"] == pytest.approx(1)
+
+
+def test_a_task_keeps_one_list_of_matches_that_share_a_tag(spark, monkeypatch):
+    monkeypatch.setattr(search, "rank_matches", lambda matches, count: matches)
+    vectors = one_task_of_vectors(spark, 9_000)
+    candidates = vectors.withColumn("tags", F.array(F.substring("name", 4, 1)))
+    queries = candidates.where("name = '8997'").withColumn("query", F.lit(1))
+    matches = search.nearest(queries, candidates, 2)
+    assert tuples(matches, "similar_name") == [("0007",), ("0017",), ("0027",)]
