@@ -5,12 +5,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import in_chunks
 from tagflow.operators.learning.tag_space import TagSpace
-from tagflow.operators.network.graph import Network
 from tagflow.operators.vectors.cells import Cells
 from tagflow.sources.scratch import materialize
 
@@ -43,23 +43,24 @@ def tag_map_layout(clean: DataFrame) -> DataFrame:
         )
     )
     for step in range(max(2, math.ceil(math.log2(count / regions)))):
-        places = materialize(_refine(places, space.network, *("xy", "yx")[step % 2]))
+        places = materialize(_refine(places, space.link_lists, *("xy", "yx")[step % 2]))
     return places
 
 
-def _refine(places: DataFrame, network: Network, across: str, along: str) -> DataFrame:
+def _refine(places: DataFrame, link_lists: DataFrame, across: str, along: str) -> DataFrame:
     """Aim each tag at its partners, the nearer ones above all, and settle it among its neighbours.
 
     Neighbours are found by cutting the map into strips, and those into patches of equally many
     tags. Strips change direction from step to step, so no border stays.
     """
-    # Sending a place along a link and turning the link round gives each tag its partners' places.
-    partners = network.send(places.drop("artists")).select("other", "tag", "weight", "x", "y")
-    linked = network.attach(partners.toDF("tag", "other", "weight", "to_x", "to_y"), places)
-    gap = F.hypot(F.col("to_x") - F.col("x"), F.col("to_y") - F.col("y"))
-    pull = F.col("weight") / (1 + gap)
-    aims = linked.groupBy("tag").agg(
-        *((F.sum(pull * F.col(aim)) / F.sum(pull)).alias(aim) for aim in ("to_x", "to_y"))
+    # Links go both ways within a block, so the places of its own tags are all that it needs.
+    members = link_lists.select("block", "tag").join(places.drop("artists"), "tag")
+    # If both sides come from one table, a cogroup loses the columns that they have in common.
+    lists = link_lists.select("block", "tag", "others", "weights")
+    blocks = members.groupBy("block").cogroup(lists.toDF(*lists.columns).groupBy("block"))
+    pulled = blocks.applyInArrow(_pulls, "tag string, pull double, to_x double, to_y double")
+    aims = pulled.groupBy("tag").agg(
+        *((F.sum(aim) / F.sum("pull")).alias(aim) for aim in ("to_x", "to_y"))
     )
     order = [F.floor(F.col(across) / math.sqrt(_TAGS_PER_PATCH)), along, "tag"]
     return (
@@ -71,6 +72,18 @@ def _refine(places: DataFrame, network: Network, across: str, along: str) -> Dat
     )
 
 
+def _pulls(members: pa.Table, lists: pa.Table) -> pa.Table:
+    """Per tag of a block, the sum of its partners' pulls, and of their places weighted by those."""
+    names, others = members["tag"].combine_chunks(), lists["others"].combine_chunks()
+    points = members["x"].to_numpy() + 1j * members["y"].to_numpy()
+    rows = pc.list_parent_indices(others).to_numpy()
+    own = points[pc.index_in(lists["tag"], names).to_numpy()]
+    aims = points[pc.index_in(pc.list_flatten(others), names).to_numpy()]
+    pulls = pc.list_flatten(lists["weights"]).to_numpy() / (1 + abs(aims - own[rows]))
+    sums = [np.bincount(rows, pulls * factor) for factor in (1, aims.real, aims.imag)]
+    return pa.table([lists["tag"], *sums], ["tag", "pull", "to_x", "to_y"])
+
+
 def _settle_patches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for patch in in_chunks(batches, _TAGS_PER_PATCH):
         points = patch["x"].to_numpy() + 1j * patch["y"].to_numpy()

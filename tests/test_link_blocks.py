@@ -2,6 +2,10 @@
 
 from itertools import combinations
 
+import pyarrow as pa
+import pytest
+
+from tagflow.operators.learning import tag_map
 from tagflow.operators.network import graph
 from tests.rows import tuples
 from tests.test_network import pairs_of
@@ -17,3 +21,11 @@ def test_a_family_shares_a_block_and_every_link_goes_both_ways_in_it(spark, monk
     assert sorted(link[1:] for link in links) == sorted(edges + [(b, a, w) for a, b, w in edges])
     assert set(links) == {(block, b, a, weight) for block, a, b, weight in links}
     assert len({row[0] for row in rows}) >= 4 and len(rows) < 1.25 * 81
+
+
+def test_a_block_adds_up_its_pulls_from_one_place_per_tag():
+    members = pa.table({"tag": ["c", "b", "a"], "x": [0.0, 3.0, 0.0], "y": [1.0, 4.0, 0.0]})
+    others, weights = [["b", "c"], ["a"], ["a"]], [[6.0, 4.0], [6.0], [4.0]]
+    lists = pa.table({"tag": ["a", "b", "c"], "others": others, "weights": weights})
+    pulled = [tuple(row.values()) for row in tag_map._pulls(members, lists).to_pylist()]
+    assert pulled == [("a", pytest.approx(3), 3, 6), ("b", 1, 0, 0), ("c", 2, 0, 0)]
