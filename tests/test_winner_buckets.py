@@ -1,9 +1,11 @@
 """Artists share the keys of a stream's state, so Python is not called once for each."""
 
 from tagflow.operators.cleaning import artists_clean
+from tagflow.operators.quality import latest_measurements
 from tagflow.streaming import catalogue, state
+from tagflow.streaming.sources import replay_rows
 from tests.comparison import assert_same_rows
-from tests.rows import sighting, table
+from tests.rows import sighting, table, tuples
 
 
 def keys_updated(query):
@@ -19,3 +21,12 @@ def test_artists_of_one_bucket_keep_their_own_winners(spark, warehouse, monkeypa
         query = catalogue.stream_artists_clean(warehouse.log.stream(), warehouse, lag=None)
         assert keys_updated(query) == 3
     assert_same_rows(warehouse.clean.read(), artists_clean(warehouse.log.read()))
+
+
+def test_metrics_count_artists_and_not_their_buckets(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(state, "STATE_BUCKETS", 3)
+    rows = [sighting(f"n{n}", listeners=1_000 if n % 4 else 10**6) for n in range(80)]
+    stream = replay_rows(table(spark, rows).repartition(2))
+    assert keys_updated(catalogue.stream_metrics(stream, warehouse, lag=None)) == 3
+    measured = tuples(latest_measurements(warehouse.measurements.read()), "metric_name", "value")
+    assert dict(measured)["DMF_NICHE_RATE"] == 75
