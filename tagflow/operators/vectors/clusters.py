@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import in_chunks, unit_rows, unpack
 from tagflow.functions.tags import tag_set
+from tagflow.functions.worker_memory import map_batches
 from tagflow.operators.skew import HotKeys
 from tagflow.operators.vectors.packed import CHUNK_ROWS, usable_vectors
 from tagflow.operators.vectors.seeding import draw_far_vectors, nearest_centre, seed_centres
@@ -90,12 +91,13 @@ def tag_fit_scores(embeddings: DataFrame, clean: DataFrame, min_members: int = 3
     totals = materialize(totals.where(F.col("members") >= min_members))
     hot = HotKeys.of(totals, ["tag"], "members", _MEMBERS_PER_SALT)
     members = hot.deal(artists.select("name", "vector", F.explode("tags").alias("tag")), "name")
-    return (
+    ordered = (
         members.unionByName(hot.copy(totals), allowMissingColumns=True)
         .repartition("tag", "_salt")
         .sortWithinPartitions("tag", F.isnull("members"))
-        .mapInArrow(_score_members, "artist_name string, tag string, members bigint, fit double")
     )
+    schema = "artist_name string, tag string, members bigint, fit double"
+    return map_batches(ordered, _score_members, schema)
 
 
 def _score_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tagflow.functions.matrices import in_chunks, pack, unpack
+from tagflow.functions.worker_memory import map_batches
 from tagflow.operators.vectors.packed import CHUNK_ROWS
 
 
@@ -80,8 +81,8 @@ def sum_vectors(
             last_key = [sums[-1:]]
         yield from map(finished, last_key)
 
-    partial = rows.mapInArrow(partial_sums, schema)
-    return partial.repartition("key").sortWithinPartitions("key").mapInArrow(whole_sums, schema)
+    partial = map_batches(rows, partial_sums, schema)
+    return map_batches(partial.repartition("key").sortWithinPartitions("key"), whole_sums, schema)
 
 
 def _add_up(terms: Terms) -> Iterator[tuple[pa.Array, list[np.ndarray], np.ndarray]]:

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagflow.functions.matrices import pack, unpack
+from tagflow.functions.worker_memory import BATCH_BYTES
 from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.phrase_search import bio_vector_search
 from tagflow.operators.vectors import search
 from tagflow.operators.vectors.embedding import embed_biographies, hashed_words
 from tagflow.operators.vectors.provenance import vector_provenance
+from tagflow.operators.vectors.sums import Terms, sum_vectors
 from tagflow.schemas import SEARCH_REQUESTS
 from tests.rows import sighting, table, tuples
 
@@ -66,3 +68,13 @@ def test_a_task_keeps_one_list_of_matches_that_share_a_tag(spark, monkeypatch):
     queries = candidates.where("name = '8997'").withColumn("query", F.lit(1))
     matches = search.nearest(queries, candidates, 2)
     assert tuples(matches, "similar_name") == [("0007",), ("0017",), ("0027",)]
+
+
+def test_sums_receive_batches_of_bounded_size(spark):
+    def by_largest_batch(chunk):
+        largest = max(batch.nbytes for batch in chunk.to_batches())
+        return Terms.one_each(unpack(chunk["vector"]), np.full(chunk.num_rows, largest))
+
+    sums = sum_vectors(one_task_of_vectors(spark, 5_000), by_largest_batch, "bigint")
+    [(largest, members)] = tuples(sums, "key", "members")
+    assert members == 5_000 and largest < 1.1 * BATCH_BYTES
