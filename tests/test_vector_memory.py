@@ -15,8 +15,9 @@ from tagflow.operators.vectors import search
 from tagflow.operators.vectors.embedding import embed_biographies, hashed_words
 from tagflow.operators.vectors.provenance import vector_provenance
 from tagflow.operators.vectors.sums import Terms, sum_vectors
+from tagflow.plans.embeddings import bootstrap_embeddings
 from tagflow.schemas import SEARCH_REQUESTS
-from tests.rows import sighting, table, tuples
+from tests.rows import day, sighting, table, tuples
 
 
 def one_task_of_vectors(spark, count):
@@ -78,3 +79,8 @@ def test_sums_receive_batches_of_bounded_size(spark):
     sums = sum_vectors(one_task_of_vectors(spark, 5_000), by_largest_batch, "bigint")
     [(largest, members)] = tuples(sums, "key", "members")
     assert members == 5_000 and largest < 1.1 * BATCH_BYTES
+
+
+def test_the_vector_table_is_filled_a_slice_at_a_time(warehouse, many_biographies, small_encoder):
+    clean = artists_clean(many_biographies)
+    assert bootstrap_embeddings(warehouse.embeddings, clean, day(1), small_encoder) == 1_500
