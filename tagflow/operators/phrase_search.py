@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.text import has_text, search_terms, words
 from tagflow.operators.skew import ROWS_PER_SALT, HotKeys, top_per_group
-from tagflow.operators.vectors.embedding import Encoder, embed_biographies, embed_text, hashed_words
-from tagflow.operators.vectors.packed import usable_vectors
+from tagflow.operators.vectors.embedding import Encoder, embeddable_bios, hashed_words, text_vectors
 from tagflow.operators.vectors.search import nearest
 from tagflow.sources.scratch import materialize, write_scratch
 
@@ -113,12 +112,11 @@ def bio_vector_search(
     Both go through the same encoder, so this understands as much of their meaning as that does.
     A biography with a cosine of 0 or less is no match.
     """
-    phrases = requests.where(has_text("phrase")).select(
-        F.col("request_id").cast("string"), embed_text("phrase", encoder).alias("embedding")
-    )
     # A phrase is no artist, so it goes by a name that excludes none from its matches.
-    queries = usable_vectors(phrases, "request_id", "embedding").select(
-        F.col("name").cast("bigint").alias("query"), F.lit("").alias("name"), "vector"
+    phrases = requests.where(has_text("phrase")).select(
+        F.col("request_id").cast("bigint").alias("query"), F.lit("").alias("name"), "phrase"
     )
-    matches = nearest(queries, usable_vectors(embed_biographies(clean, encoder)), count)
+    bios = embeddable_bios(clean).select(F.col("artist_name").alias("name"), "bio_summary")
+    queries = text_vectors(phrases, "phrase", encoder).packed()
+    matches = nearest(queries, text_vectors(bios, "bio_summary", encoder), count)
     return matches.toDF("request_id", "rank", "artist_name", "score").where(F.round("score", 6) > 0)

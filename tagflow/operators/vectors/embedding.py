@@ -17,6 +17,7 @@ from tagflow.functions.matrices import as_lists, unit_rows
 from tagflow.functions.text import bio_hash, has_text
 from tagflow.functions.times import instant
 from tagflow.functions.worker_memory import then_release
+from tagflow.operators.vectors.packed import VectorSource, pack_usable
 from tagflow.schemas import VECTOR
 
 # Takes a batch of texts and returns one vector for each. It is pickled and called inside tasks, so
@@ -51,24 +52,41 @@ def embed_text(
 ) -> Column:
     """The vector of a non-null text. The job fails unless it has `dims` finite values."""
 
-    def vectors(batch: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(batch), TEXTS_PER_CALL):
-            texts = batch.slice(start, TEXTS_PER_CALL)
-            matrix = np.asarray(encoder(texts.to_pylist()), np.float32)
-            if matrix.shape != (len(texts), dims) or not np.isfinite(matrix).all():
-                raise ValueError(
-                    f"the encoder must return {dims} finite values per text, "
-                    f"but returned shape {matrix.shape} for {len(texts)} texts"
-                )
-            yield as_lists(matrix)
-
     @F.arrow_udf(VECTOR)
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return then_release(chain.from_iterable(map(vectors, batches)))
+        return then_release(as_lists(_encoded(texts, encoder, dims)) for texts in _slices(batches))
 
     return embed(text)
 
 
+def text_vectors(
+    rows: DataFrame, text: str, encoder: Encoder = hashed_words, dims: int = EMBEDDING_DIMS
+) -> VectorSource:
+    """The rows with the vector of `embed_text` in place of their text, unless it is all zero."""
+
+    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            yield pack_usable(part, _encoded(part["vector"], encoder, dims))
+
+    return VectorSource(rows.withColumnRenamed(text, "vector"), embed)
+
+
+def _slices(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_PER_CALL):
+            yield batch.slice(start, TEXTS_PER_CALL)
+
+
+def _encoded(texts: pa.Array, encoder: Encoder, dims: int) -> np.ndarray:
+    matrix = np.asarray(encoder(texts.to_pylist()), np.float32)
+    if matrix.shape != (len(texts), dims) or not np.isfinite(matrix).all():
+        raise ValueError(
+            f"the encoder must return {dims} finite values per text, "
+            f"but returned shape {matrix.shape} for {len(texts)} texts"
+        )
+    return matrix
+
+
 def embeddable_bios(clean: DataFrame) -> DataFrame:
     """The clean artists that have a biography, with its `bio_hash`."""
     return clean.where(has_text("bio_summary")).select(

@@ -3,7 +3,8 @@
 Such a table has a unique `name` and a `vector`: the bytes of its single-precision values.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,22 @@ from tagflow.schemas import VECTOR
 CHUNK_ROWS = 2_048
 
 
+class VectorSource(NamedTuple):
+    """Rows, and the step that turns their `vector` column into packed vectors, batch by batch.
+
+    Every Python step of a task takes a worker process of its own. An operator that runs this one
+    within its own step saves that process, and the vectors' way to Spark and back.
+    """
+
+    rows: DataFrame
+    step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+    def packed(self) -> DataFrame:
+        """The table of packed vectors."""
+        schema = self.rows.withColumn("vector", F.lit(None).cast("binary")).schema
+        return map_batches(self.rows, self.step, schema)
+
+
 def usable_vectors(
     rows: DataFrame,
     name: str = "artist_name",
@@ -29,13 +46,21 @@ def usable_vectors(
 
     def keep_usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pc.list_flatten(batch[1]).to_numpy(zero_copy_only=False)
-            matrix = values.astype(np.float32, copy=False).reshape(-1, dims)
-            usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
-            yield pa.record_batch({"name": batch[0].filter(usable), "vector": pack(matrix[usable])})
+            # For a filter of its own, Spark would compute a derived vector a second time.
+            sized = pc.equal(pc.list_value_length(batch["vector"]), dims)
+            kept = batch if sized.true_count == len(batch) else batch.filter(sized)
+            values = pc.list_flatten(kept["vector"]).to_numpy(zero_copy_only=False)
+            yield pack_usable(kept, values.astype(np.float32, copy=False).reshape(-1, dims))
+
+    return VectorSource(rows.select(name, vector).toDF("name", "vector"), keep_usable).packed()
+
 
-    sized = rows.where(F.array_size(vector) == dims).select(name, vector)
-    return map_batches(sized, keep_usable, "name string, vector binary")
+def pack_usable(batch: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:
+    """A batch with the rows of a matrix as its `vector`, where they are finite and not all zero."""
+    usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+    place = batch.schema.get_field_index("vector")
+    labels = batch.remove_column(place).filter(usable)
+    return labels.add_column(place, "vector", pack(matrix if usable.all() else matrix[usable]))
 
 
 def sample_vectors(vectors: DataFrame, count: int, seed: int = 0) -> np.ndarray:

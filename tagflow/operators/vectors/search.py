@@ -28,7 +28,7 @@ from tagflow.functions.tags import tag_set
 from tagflow.functions.worker_memory import map_batches
 from tagflow.operators.cleaning import artist_key
 from tagflow.operators.skew import spread_join, top_per_group
-from tagflow.operators.vectors.packed import CHUNK_ROWS, usable_vectors
+from tagflow.operators.vectors.packed import CHUNK_ROWS, VectorSource, usable_vectors
 from tagflow.sources.scratch import materialize, write_scratch
 
 # About 6 MB of queries; with more than these, both sides are shuffled in blocks instead.
@@ -46,28 +46,30 @@ Piece = tuple[np.ndarray, pa.Table, np.ndarray]
 
 def nearest(
     queries: DataFrame,
-    candidates: DataFrame,
+    candidates: DataFrame | VectorSource,
     count: int,
     max_broadcast: int = MAX_BROADCAST_QUERIES,
 ) -> DataFrame:
     """The `count` best candidates of each query, as `query`, `rank`, `similar_name` and `score`.
 
     If both sides have a `tags` column, only candidates that share a tag with the query compete.
+    The vectors of a `VectorSource` are made in the worker that scans them.
     """
-    asked = write_scratch(queries)
+    asked, is_source = write_scratch(queries), isinstance(candidates, VectorSource)
     if asked.count <= max_broadcast:
+        rows, step = candidates if is_source else (candidates, iter)
         # Spark broadcasts what a function refers to, and frees it with the plan.
         shared = asked.rows.toArrow()
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            everyone, blocks = np.arange(shared.num_rows), in_chunks(batches, CHUNK_ROWS // 2)
+            everyone, blocks = np.arange(shared.num_rows), in_chunks(step(batches), CHUNK_ROWS // 2)
             units = unit_rows(unpack(shared["vector"])) if shared.num_rows else np.empty((0, 0))
             pieces = ((everyone, block, unpack(block["vector"])) for block in blocks)
             yield from _best_matches(shared, units, pieces, count)
 
-        return rank_matches(map_batches(candidates, scan, _match_schema(queries)), count)
+        return rank_matches(map_batches(rows, scan, _match_schema(queries)), count)
 
-    offered = write_scratch(candidates)
+    offered = write_scratch(candidates.packed() if is_source else candidates)
     sizes = {"cell": F.lit(0), "queries": F.lit(asked.count), "candidates": F.lit(offered.count)}
     sides = asked.rows.withColumns(sizes), offered.rows.withColumns(sizes)
     # Each side is copied once per block of the other, so blocks are as large as keeps cores busy.

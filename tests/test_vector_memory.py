@@ -1,5 +1,6 @@
 """Vector jobs hold a bounded part of a task's rows in Python, however many it has."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -12,7 +13,8 @@ from tagflow.functions.worker_memory import BATCH_BYTES
 from tagflow.operators.cleaning import artists_clean
 from tagflow.operators.phrase_search import bio_vector_search
 from tagflow.operators.vectors import search
-from tagflow.operators.vectors.embedding import embed_biographies, hashed_words
+from tagflow.operators.vectors.embedding import embed_biographies, hashed_words, text_vectors
+from tagflow.operators.vectors.packed import usable_vectors
 from tagflow.operators.vectors.provenance import vector_provenance
 from tagflow.operators.vectors.sums import Terms, sum_vectors
 from tagflow.plans.embeddings import bootstrap_embeddings
@@ -26,6 +28,11 @@ def one_task_of_vectors(spark, count):
     return spark.newSession().range(count, numPartitions=1).select(name, vector)
 
 
+def python_steps(rows, capsys):
+    rows.explain()
+    return len(re.findall("MapInArrow|ArrowEvalPython", capsys.readouterr().out))
+
+
 def test_unpacking_makes_no_copy_but_the_matrix():
     matrix = np.arange(1_000 * 768, dtype=np.float32).reshape(1_000, 768)
     rows = pa.chunked_array([pack(matrix)[:300], pack(matrix)[:0], pack(matrix)[300:]])
@@ -84,3 +91,32 @@ def test_sums_receive_batches_of_bounded_size(spark):
 def test_the_vector_table_is_filled_a_slice_at_a_time(warehouse, many_biographies, small_encoder):
     clean = artists_clean(many_biographies)
     assert bootstrap_embeddings(warehouse.embeddings, clean, day(1), small_encoder) == 1_500
+
+
+def test_a_phrase_search_embeds_each_text_once_in_one_worker(spark, many_biographies, capsys):
+    seen, clean = spark.sparkContext.accumulator(0), artists_clean(many_biographies)
+
+    def counting(texts):
+        seen.add(len(texts))
+        return hashed_words(texts)
+
+    requests = table(spark, [{"request_id": 1, "phrase": "act 1499"}], SEARCH_REQUESTS)
+    found = bio_vector_search(clean, requests, counting)
+    assert python_steps(found, capsys) == 1
+    assert (len(found.collect()), seen.value) == (10, 1_501)
+
+
+def test_packing_does_not_compute_a_vector_again(many_biographies, capsys):
+    packed = usable_vectors(embed_biographies(artists_clean(many_biographies)))
+    assert python_steps(packed, capsys) == 2
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1])
+def test_texts_with_a_zero_vector_take_no_part(spark, max_broadcast):
+    def by_length(texts):
+        return np.tri(768, k=-1)[[len(text) for text in texts]]
+
+    texts = spark.sql("VALUES ('a', ''), ('b', 'x'), ('c', 'xxxx') AS texts(name, text)")
+    source = text_vectors(texts, "text", by_length)
+    queries = source.packed().where("name <> 'c'").withColumn("query", F.col("name"))
+    assert tuples(search.nearest(queries, source, 5, max_broadcast)) == [("b", 1, "c", 0.5)]
