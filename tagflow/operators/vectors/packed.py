@@ -18,6 +18,8 @@ from tagflow.functions.worker_memory import map_batches
 from tagflow.schemas import VECTOR
 
 CHUNK_ROWS = 2_048
+# Checking and packing copy the values several times, so they take few rows at once.
+_PACKING_ROWS = 256
 
 
 class VectorSource(NamedTuple):
@@ -30,6 +32,10 @@ class VectorSource(NamedTuple):
     rows: DataFrame
     step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+    def join(self, labels: DataFrame) -> "VectorSource":
+        """Only the rows whose `name` is in `labels`, with the other columns of that table."""
+        return self._replace(rows=self.rows.join(labels, "name"))
+
     def packed(self) -> DataFrame:
         """The table of packed vectors."""
         schema = self.rows.withColumn("vector", F.lit(None).cast("binary")).schema
@@ -43,16 +49,27 @@ def usable_vectors(
     dims: int = EMBEDDING_DIMS,
 ) -> DataFrame:
     """The rows whose vector has `dims` finite values, not all zero, as packed vectors."""
+    return listed_vectors(rows, name, vector, dims).packed()
+
+
+def listed_vectors(
+    rows: DataFrame,
+    name: str = "artist_name",
+    vector: str = "bio_embedding",
+    dims: int = EMBEDDING_DIMS,
+) -> VectorSource:
+    """The source of `usable_vectors`, whose vectors are still lists and not yet checked."""
 
     def keep_usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # For a filter of its own, Spark would compute a derived vector a second time.
-            sized = pc.equal(pc.list_value_length(batch["vector"]), dims)
-            kept = batch if sized.true_count == len(batch) else batch.filter(sized)
-            values = pc.list_flatten(kept["vector"]).to_numpy(zero_copy_only=False)
-            yield pack_usable(kept, values.astype(np.float32, copy=False).reshape(-1, dims))
-
-    return VectorSource(rows.select(name, vector).toDF("name", "vector"), keep_usable).packed()
+            for start in range(0, len(batch), _PACKING_ROWS):
+                part = batch.slice(start, _PACKING_ROWS)
+                # For a filter of its own, Spark would compute a derived vector a second time.
+                sized = part.filter(pc.equal(pc.list_value_length(part["vector"]), dims))
+                values = pc.list_flatten(sized["vector"]).to_numpy(zero_copy_only=False)
+                yield pack_usable(sized, values.astype(np.float32, copy=False).reshape(-1, dims))
+
+    return VectorSource(rows.select(name, vector).toDF("name", "vector"), keep_usable)
 
 
 def pack_usable(batch: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:

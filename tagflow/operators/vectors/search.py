@@ -27,8 +27,13 @@ from tagflow.functions.matrices import in_chunks, unit_rows, unpack
 from tagflow.functions.tags import tag_set
 from tagflow.functions.worker_memory import map_batches
 from tagflow.operators.cleaning import artist_key
-from tagflow.operators.skew import spread_join, top_per_group
-from tagflow.operators.vectors.packed import CHUNK_ROWS, VectorSource, usable_vectors
+from tagflow.operators.skew import prefilter, spread_join, top_per_group
+from tagflow.operators.vectors.packed import (
+    CHUNK_ROWS,
+    VectorSource,
+    listed_vectors,
+    usable_vectors,
+)
 from tagflow.sources.scratch import materialize, write_scratch
 
 # About 6 MB of queries; with more than these, both sides are shuffled in blocks instead.
@@ -280,7 +285,7 @@ def request_vectors(embeddings: DataFrame, requests: DataFrame) -> DataFrame:
 
 def similar_artists(embeddings: DataFrame, requests: DataFrame, count: int = 10) -> DataFrame:
     """For each request, the artists whose stored vectors are nearest to the requested artist's."""
-    matches = nearest(request_vectors(embeddings, requests), usable_vectors(embeddings), count)
+    matches = nearest(request_vectors(embeddings, requests), listed_vectors(embeddings), count)
     return matches.withColumnRenamed("query", "request_id")
 
 
@@ -302,7 +307,8 @@ def similar_niche_artists(
     probes = materialize(requested.join(artists, "artist_key").select("query", "name", "tags"))
     queries = request_vectors(embeddings, requests).drop("name").join(probes, "query")
     niche = artists.where(F.col("popularity_tier") == NICHE).select("name", "tags", "listeners")
-    candidates = usable_vectors(embeddings).join(niche.drop("listeners"), "name")
+    offered = prefilter(embeddings, F.col("artist_name"), niche.select("name"), niche.count())
+    candidates = listed_vectors(offered).join(niche.drop("listeners"))
     shared_tags = F.array_size(F.array_intersect("tags", "probe_tags"))
     return (
         nearest(queries, candidates, count)

@@ -18,7 +18,7 @@ from tagflow.operators.vectors.packed import usable_vectors
 from tagflow.operators.vectors.provenance import vector_provenance
 from tagflow.operators.vectors.sums import Terms, sum_vectors
 from tagflow.plans.embeddings import bootstrap_embeddings
-from tagflow.schemas import SEARCH_REQUESTS
+from tagflow.schemas import ARTIST_EMBEDDINGS, SEARCH_REQUESTS
 from tests.rows import day, sighting, table, tuples
 
 
@@ -120,3 +120,18 @@ def test_texts_with_a_zero_vector_take_no_part(spark, max_broadcast):
     source = text_vectors(texts, "text", by_length)
     queries = source.packed().where("name <> 'c'").withColumn("query", F.col("name"))
     assert tuples(search.nearest(queries, source, 5, max_broadcast)) == [("b", 1, "c", 0.5)]
+
+
+def test_stored_vectors_are_checked_and_scanned_in_one_worker(spark, capsys):
+    ones = [1.0] * 768
+    unusable = {"absent": None, "short": ones[1:], "gap": [None, *ones[1:]], "zero": [0.0] * 768}
+    vectors = {"asked": ones, **unusable, "famous": ones, "small": ones}
+    rows = [{"artist_name": name, "bio_embedding": vector} for name, vector in vectors.items()]
+    log = [sighting(n, 0, ["a"], listeners=10**7 if n == "famous" else 200) for n in vectors]
+    stored, clean = table(spark, rows, ARTIST_EMBEDDINGS), artists_clean(table(spark, log))
+    requests = table(spark, [{"request_id": 1, "artist_name": "asked"}], SEARCH_REQUESTS)
+    niche = search.similar_niche_artists(stored, clean, requests)
+    anyone = search.similar_artists(stored, requests)
+    assert python_steps(niche, capsys) == python_steps(anyone, capsys) == 1
+    assert tuples(niche, "similar_name") == [("small",)]
+    assert tuples(anyone, "similar_name") == [("famous",), ("small",)]
