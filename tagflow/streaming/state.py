@@ -5,9 +5,11 @@ batch looks up the buckets that it names and no others, and decodes only its own
 Keyed state has no partial aggregation, so each task first cuts its own rows down to those that can
 matter, and a hot artist arrives thinned.
 Rows pass through the state as JSON objects whose values are in the order of their precedence.
+The first is the time, which nearly always decides, so a row stays the text that it came as.
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -40,11 +42,28 @@ STATE_BUCKETS = 4_096
 
 _CHUNK_ROWS = 32_768
 
+# The first field of a row. No text can imitate it, as JSON escapes the quotes inside a string.
+_ROW_START = '"run_ts":'
+
 # A worker hands states back only along with output. So a key without news yields an empty row, or
 # the states of a large batch that changes nothing would pile up in memory.
 _NO_CHANGE = pd.DataFrame({SIGN: [0], "row": [None]})
 
 
+class _Row(str):
+    """A row as JSON text, which is decoded only to rank it against another."""
+
+    __slots__ = ()
+
+    def __lt__(self, other: str) -> bool:
+        return _rank(json.loads(self)) < _rank(json.loads(other))
+
+
+# A row between its time and its position in the log; the greatest entry is the winner.
+_Entry = tuple[float, _Row, int]
+_Standing = tuple[int, list[_Entry]]
+
+
 def signed_changes(log: DataFrame, through: str = "source") -> DataFrame:
     """How a stream of log rows changes the clean table, as clean rows with a `sign`.
 
@@ -85,42 +104,68 @@ def follow_winner(
     before, after = {}, {}
     for frame in frames:
         offered = defaultdict(list)
-        for row in json.loads(f"[{','.join(frame['offer'].tolist())}]"):
-            offered[row.pop("artist_key", key[0])].append(row)
-        for artist, rows in offered.items():
+        for head, row in _opened(frame["offer"].tolist()):
+            offered[head.get("artist_key", key[0])].append((head, row))
+        for artist, offers in offered.items():
             if artist not in before:
-                before[artist] = after[artist] = json.loads(stored.get(artist, "[0, []]"))
-            after[artist] = _standing(*after[artist], rows)
+                known = _loaded(stored[artist]) if artist in stored else (0, [])
+                before[artist] = after[artist] = known
+            after[artist] = _standing(*after[artist], offers)
     changes = []
     for artist, (floor, held) in after.items():
         if after[artist] == before[artist]:
             continue
-        stored[artist] = json.dumps(after[artist])
+        stored[artist] = _saved(floor, held)
         old_floor, old_held = before[artist]
-        old, new = ([row for _, row in rows[:1]] for rows in (old_held, held))
+        old, new = ([str(row) for _, row, _ in entries[:1]] for entries in (old_held, held))
         if new != old or floor != old_floor:
-            changes += zip([-1] * len(old) + [1] * len(new), map(json.dumps, old + new))
+            changes += zip([-1] * len(old) + [1] * len(new), old + new)
     if after != before:
         state.update((compress(json.dumps(stored).encode()),))
     yield pd.DataFrame(changes, columns=_NO_CHANGE.columns) if changes else _NO_CHANGE
 
 
-def _standing(floor: int, held: list[list], offers: list[dict]) -> list:
+def _standing(floor: int, held: list[_Entry], offers: list[tuple[dict, _Row]]) -> _Standing:
     """An artist's state after some offers.
 
     It is the position of the last reset and the rows that can still win: the winner, and any
     weaker row from a later position, which a reset that is still on its way would leave standing.
     """
     entries, held = list(held), []
-    for row in offers:
-        position = row.pop(POSITION)
-        floor = max(floor, position * row.pop(RESETS))
-        if row["listeners"] is not None:
-            entries.append([position, row])
-    for position, row in sorted(entries, key=lambda e: (_rank(e[1]), e[0]), reverse=True):
-        if position >= floor and (not held or position > held[-1][0]):
-            held.append([position, row])
-    return [floor, held]
+    for head, row in offers:
+        floor = max(floor, head[POSITION] * head[RESETS])
+        if not head[RESETS] or json.loads(row)["listeners"] is not None:
+            entries.append((_time(head), row, head[POSITION]))
+    for time, row, position in sorted(entries, reverse=True):
+        if position >= floor and (not held or position > held[-1][2]):
+            held.append((time, row, position))
+    return floor, held
+
+
+def _opened(offers: list[str]) -> Iterator[tuple[dict, _Row]]:
+    """Each offer's fields up to its time, and its row."""
+    heads, rows = [], []
+    for offer in offers:
+        start = offer.index(_ROW_START)
+        heads.append(offer[: offer.index(",", start)] + "}")
+        rows.append(_Row("{" + offer[start:]))
+    return zip(json.loads(f"[{','.join(heads)}]"), rows)
+
+
+def _saved(floor: int, held: list[_Entry]) -> str:
+    """An artist's state as JSON: the last reset, and a list of positions with their rows."""
+    entries = ", ".join([f"[{position}, {row}]" for _, row, position in held])
+    return f"[{floor}, [{entries}]]"
+
+
+def _loaded(saved: str) -> _Standing:
+    (floor, held), (_, *parts) = json.loads(saved), saved.split(_ROW_START)
+    rows = [_Row("{" + _ROW_START + part[: part.rindex("}") + 1]) for part in parts]
+    return floor, [(_time(fields), row, position) for (position, fields), row in zip(held, rows)]
+
+
+def _time(fields: dict) -> float:
+    return -math.inf if fields["run_ts"] is None else fields["run_ts"]
 
 
 def _contenders(rows: DataFrame, through: str, *carried: str) -> DataFrame:
