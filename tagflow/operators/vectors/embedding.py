@@ -16,7 +16,7 @@ from tagflow.config import EMBEDDING_DIMS
 from tagflow.functions.matrices import as_lists, unit_rows
 from tagflow.functions.text import bio_hash, has_text
 from tagflow.functions.times import instant
-from tagflow.functions.worker_memory import then_release
+from tagflow.functions.worker_memory import limit_batches, then_release
 from tagflow.operators.vectors.packed import VectorSource, pack_usable
 from tagflow.schemas import VECTOR
 
@@ -94,10 +94,16 @@ def embeddable_bios(clean: DataFrame) -> DataFrame:
     )
 
 
+def with_embedding(bios: DataFrame, encoder: Encoder = hashed_words) -> DataFrame:
+    """Add the `bio_embedding` of each `bio_summary`. Long texts go to Python in smaller batches."""
+    limit_batches(bios.sparkSession)
+    return bios.withColumn("bio_embedding", embed_text("bio_summary", encoder))
+
+
 def embed_biographies(clean: DataFrame, encoder: Encoder = hashed_words) -> DataFrame:
     """A vector for every biography in the clean table."""
-    vector = embed_text("bio_summary", encoder).alias("bio_embedding")
-    return embeddable_bios(clean).select("artist_name", "bio_hash", vector)
+    embedded = with_embedding(embeddable_bios(clean), encoder)
+    return embedded.select("artist_name", "bio_hash", "bio_embedding")
 
 
 def missing_bios(clean: DataFrame, stored: DataFrame) -> DataFrame:
@@ -113,9 +119,9 @@ def outdated_bios(clean: DataFrame, stored: DataFrame) -> DataFrame:
 
 def vector_rows(bios: DataFrame, clock: datetime, encoder: Encoder = hashed_words) -> DataFrame:
     """Biographies as rows of the vector table."""
-    return bios.select(
+    return with_embedding(bios, encoder).select(
         "artist_name",
-        embed_text("bio_summary", encoder).alias("bio_embedding"),
+        "bio_embedding",
         "bio_hash",
         instant(clock).alias("embedded_at"),
         F.col("run_id").alias("source_run_id"),

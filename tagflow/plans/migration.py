@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.times import instant
 from tagflow.operators.skew import spread_join
-from tagflow.operators.vectors.embedding import Encoder, embed_text
+from tagflow.operators.vectors.embedding import Encoder, with_embedding
 from tagflow.operators.vectors.fingerprint import Fingerprint
 from tagflow.operators.vectors.recovery import LOST, recover_biographies
 from tagflow.plans.embeddings import EncoderRecord, set_aside
@@ -31,8 +31,7 @@ def migrate_embeddings(
     stored, is_lost = warehouse.embeddings.read(), F.col("origin") == LOST
     origins, texts = recover_biographies(stored, clean, log)
     lost = stored.join(origins.where(is_lost), "artist_name", "left_semi")
-    vector = embed_text("bio_summary", encoder).alias("bio_embedding")
-    vectors = write_scratch(texts.select("bio_hash", vector))
+    vectors = write_scratch(with_embedding(texts, encoder).select("bio_hash", "bio_embedding"))
     migrated = spread_join(
         origins.where(~is_lost), vectors.rows, ["bio_hash"], spread_by="artist_name"
     )
